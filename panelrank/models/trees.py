@@ -1,0 +1,73 @@
+"""Fitted trees as plain arrays, for use inside tasks.
+
+An MLlib ensemble can be neither cut to its best round nor asked for each tree's output in one
+pass, and both are needed to stop early. Trees are therefore copied out of MLlib once grown.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.regression import RandomForestRegressionModel
+
+# Tasks receive this module with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NO_SPLIT = -1
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A complete binary tree, level by level: the children of node i are 2i + 1 and 2i + 2.
+
+    A node above the last level that is really a leaf has the feature ``NO_SPLIT``, and all the
+    leaves beneath it hold its value.
+    """
+
+    features: list[int]
+    thresholds: list[float]
+    leaves: list[float]
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The tree's output for each row of a feature matrix."""
+        features, thresholds = np.array(self.features), np.array(self.thresholds)
+        values = matrix.ravel()
+        row_starts = np.arange(0, matrix.size, matrix.shape[1])
+        nodes = np.zeros(len(matrix), dtype=np.intp)
+        for _ in range(len(self.leaves).bit_length() - 1):
+            nodes = 2 * nodes + 1 + (values[row_starts + features[nodes]] > thresholds[nodes])
+        return np.array(self.leaves)[nodes - len(features)]
+
+
+def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:
+    """Copy a forest's trees from its full description, which lists their nodes in preorder."""
+    nodes = iter(_NODE.findall(forest.toDebugString))
+    return [_next_tree(nodes, forest.getMaxDepth()) for _ in range(forest.getNumTrees)]
+
+
+def feature_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """View an Arrow column of feature arrays as a matrix with one row each."""
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _next_tree(nodes: Iterator[tuple[str, str, str]], depth: int) -> Tree:
+    n_splits = 2**depth - 1
+    tree = Tree([NO_SPLIT] * n_splits, [0.0] * n_splits, [])
+
+    def read(node: int, n_leaves: int) -> None:
+        feature, threshold, value = next(nodes)
+        if value:
+            tree.leaves.extend([float(value)] * n_leaves)
+            return
+        tree.features[node], tree.thresholds[node] = int(feature), float(threshold)
+        read(2 * node + 1, n_leaves // 2)
+        read(2 * node + 2, n_leaves // 2)
+
+    read(0, 2**depth)
+    return tree
