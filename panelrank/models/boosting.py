@@ -18,7 +18,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.columns import KEY, LABEL
+from panelrank.columns import CODE, DATE, LABEL
 from panelrank.functions.numeric import finite
 from panelrank.models.curves import Score, early_stop, scores_by_tree
 from panelrank.models.model import BoostedModel, filled_features
@@ -31,7 +31,7 @@ from panelrank.storage import checkpoint
 log = logging.getLogger(__name__)
 
 _STAGES_PER_CHECKPOINT = 4
-_MIN_ROWS_PER_TASK = 8_000
+_MIN_ROW_VISITS_PER_TASK = 200_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -68,7 +68,7 @@ def boost(
         raise ValueError(f"the preset {preset.name} stops early and needs validation rows")
 
     model, train_rows = _constant_model(train, features, preset)
-    training = _Sample(_in_repeatable_order(train, train_rows), model, trace_training)
+    training = _Sample(_in_repeatable_order(train, train_rows, preset), model, trace_training)
     validation = _Sample(valid, model, traced=True) if valid is not None else None
     samples = [sample for sample in (training, validation) if sample]
 
@@ -140,14 +140,17 @@ def _constant_model(
     return model, n_rows
 
 
-def _in_repeatable_order(train: DataFrame, n_rows: int) -> DataFrame:
+def _in_repeatable_order(train: DataFrame, n_rows: int, preset: Preset) -> DataFrame:
     """Lay rows out by key, since MLlib draws its samples by position within a partition.
 
-    Every task sends histograms for every tree node, so few rows are better off in few tasks.
+    A security's consecutive bars mostly fall into the same histogram bins, which makes this order
+    the kindest to processor caches. Every task sends histograms for every tree node, so little
+    work is better off in few tasks.
     """
     cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_rows // _MIN_ROWS_PER_TASK), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
+    worthwhile = n_rows * preset.trees_per_stage // _MIN_ROW_VISITS_PER_TASK
+    tasks = max(min(cores, worthwhile), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    return train.repartition(tasks, CODE).sortWithinPartitions(CODE, DATE)
 
 
 def _grow_stage(rows: DataFrame, preset: Preset, rounds_done: int) -> RandomForestRegressionModel:

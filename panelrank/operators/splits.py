@@ -112,3 +112,8 @@ def with_cohort(rows: DataFrame, train_cohort: DataFrame) -> DataFrame:
     """Add ``cohort``: train for the securities of ``train_cohort``, valid for all others."""
     members = train_cohort.selectExpr(CODE, "'train' AS cohort")
     return rows.join(members, CODE, "left").fillna({"cohort": "valid"})
+
+
+def _draw(seed: int) -> str:
+    """A bar's random number, uniform over all bigints."""
+    return f"xxhash64({seed}L, {DATE}, {CODE})"
