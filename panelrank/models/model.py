@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import PREDICTION
 from panelrank.models.trees import Tree, feature_matrix
+from panelrank.session import local_frame
 from panelrank.storage import exists, read_text, write_text
 
 MODEL_FILE = "model.json"
@@ -65,7 +66,8 @@ class BoostedModel:
         splits = Counter(feature for tree in self.trees for feature in tree.features)
         counts = {name: float(splits[index]) for index, name in enumerate(self.features)}
         ordered = sorted(counts, key=lambda name: (-counts[name], name))
-        return spark.createDataFrame(
+        return local_frame(
+            spark,
             [(name, counts[name], place) for place, name in enumerate(ordered, 1)],
             "feature string, importance double, place int",
         )

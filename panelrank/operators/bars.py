@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, DELIVERY, KEY, LABEL, SEQ, TRADE_VALUES
 from panelrank.functions.numeric import finite, finite_or_zero
-from panelrank.operators.groups import first_per_key
+from panelrank.operators.groups import first_per_key, hot_values, is_small
 
 OLDEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE}"
 NEWEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE} DESC"
 ON_TIME = f"{DELIVERY} = {DATE}"
 
+# More rows than any security has trading days, so most of them must be repeats.
+HOT_SECURITY_ROWS = 50_000
+
 
 def null_non_finite(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN and infinities into NULL, by default in every double column."""
@@ -45,20 +48,25 @@ def served_bars(feed: DataFrame) -> DataFrame:
     return first_delivered(feed.where(ON_TIME).drop(DELIVERY))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Append frames by column name; a column that a frame lacks is NULL in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+def bars_by_security(*sources: DataFrame, hot_rows: int = HOT_SECURITY_ROWS) -> DataFrame:
+    """The bars of price sources, placed by security for the windows that follow.
 
-
-def merge_bars(sources: Iterable[DataFrame]) -> DataFrame:
-    """Merge tables of bars. Per key, the bar of the source listed first wins, whole.
-
-    The result is partitioned by security, so windows over it need no further shuffle.
+    Per key the source listed first wins, whole, and within a source the least ``row_seq``.
+    Repeats are dropped in the same shuffle that the windows need anyway. Only securities with
+    more than about ``hot_rows`` rows are reduced to bars beforehand, so that none floods a task.
     """
-    stacked = union_all(
-        bars.selectExpr("*", f"{priority} AS _priority") for priority, bars in enumerate(sources)
+    rows = union_all(
+        _without_hot_repeats(source.drop("row_id"), hot_rows).selectExpr("*", f"{n} AS _priority")
+        for n, source in enumerate(sources)
     )
-    return first_per_key(stacked.repartition(CODE), KEY, "_priority").drop("_priority")
+    previous_date = F.expr(f"lag({DATE}) OVER ({OLDEST_FIRST}, _priority, {SEQ})")
+    bars = rows.withColumn("_previous", previous_date).where(f"_previous IS DISTINCT FROM {DATE}")
+    return null_non_finite(bars.drop("_priority", "_previous"))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Append frames by column name; a column that a frame lacks is NULL in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def labelled(bars: DataFrame) -> DataFrame:
@@ -85,3 +93,12 @@ def on_dates(rows: DataFrame, dates: Sequence[datetime.date], column: str = DATE
     """Keep the rows of some dates, by a filter that reaches the scan and skips other files."""
     literals = ", ".join(f"DATE '{date}'" for date in dates)
     return rows.where(f"{column} IN ({literals})" if dates else "false")
+
+
+def _without_hot_repeats(rows: DataFrame, hot_rows: int) -> DataFrame:
+    """Reduce the hot securities to bars, or all of them if that is the cheaper way."""
+    hot = None if is_small(rows) else hot_values(rows, CODE, hot_rows)
+    if hot is None:
+        return first_per_key(rows, KEY, SEQ)
+    is_hot = F.col(CODE).isin(hot)
+    return first_per_key(rows.where(is_hot), KEY, SEQ).unionByName(rows.where(~is_hot))

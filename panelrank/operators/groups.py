@@ -15,6 +15,9 @@ from panelrank.storage import materialize
 
 Order = Sequence[Column | str]
 
+# Rows that the sample is expected to hold of a value that is just hot.
+_HOT_SAMPLE_ROWS = 50
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether every table behind a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -37,6 +40,17 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(*[F.expr(f"min_by(`{v}`, {order}) AS `{v}`") for v in values])
 
 
+def hot_values(rows: DataFrame, column: str, min_rows: int, limit: int = 1000) -> list | None:
+    """The values found in about ``min_rows`` rows or more; ``None`` if there are over ``limit``.
+
+    They are estimated from a sample of one column, so use them to choose a plan, not a result.
+    """
+    sample = rows.select(column).sample(min(1.0, _HOT_SAMPLE_ROWS / min_rows), seed=0)
+    hot = sample.groupBy(column).count().where(F.col("count") >= min(_HOT_SAMPLE_ROWS, min_rows))
+    values = [row[column] for row in hot.orderBy(column).limit(limit + 1).collect()]
+    return values if len(values) <= limit else None
+
+
 def number_rows(
     rows: DataFrame, by: Sequence[str], order: Order, position: str, size: str | None = None
 ) -> DataFrame:

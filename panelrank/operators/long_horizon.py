@@ -4,9 +4,10 @@ They normally run along each security's history. ``sequence``, a SQL window defi
 run along any other bounded sequence of bars.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, DATE, KEY, SEQ, TRADE_VALUES
@@ -15,13 +16,13 @@ from panelrank.operators.adjustment import carried_forward
 from panelrank.operators.bars import OLDEST_FIRST, null_non_finite, zero_non_finite
 from panelrank.operators.groups import number_rows, top_rows
 
-# Bars in each horizon.
-HORIZONS = {"1month": 20, "2month": 40, "3month": 60}
-LONG_LOOKBACK = max(HORIZONS.values())
+MONTHS = (1, 2, 3)
+BARS_PER_MONTH = 20
+LONG_LOOKBACK = max(MONTHS) * BARS_PER_MONTH
 
-LONG_RETURNS = tuple(f"return_{horizon}" for horizon in HORIZONS)
-VOLATILITIES = tuple(f"volatility_{horizon}" for horizon in HORIZONS)
-AVERAGE_GAPS = tuple(f"ma_gap_{horizon}" for horizon in HORIZONS)
+LONG_RETURNS = tuple(f"return_{months}month" for months in MONTHS)
+VOLATILITIES = tuple(f"volatility_{months}month" for months in MONTHS)
+AVERAGE_GAPS = tuple(f"ma_gap_{months}month" for months in MONTHS)
 LONG_FEATURES = (*LONG_RETURNS, *VOLATILITIES, *AVERAGE_GAPS)
 SERVING_FEATURES = (*TRADE_VALUES, *LONG_FEATURES)
 
@@ -29,42 +30,61 @@ SERVING_FEATURES = (*TRADE_VALUES, *LONG_FEATURES)
 def with_long_returns(
     bars: DataFrame,
     sequence: str = OLDEST_FIRST,
-    horizons: Mapping[str, int] = HORIZONS,
+    month: int = BARS_PER_MONTH,
     fill_gaps: bool = False,
 ) -> DataFrame:
     """Add ``return_*``. With ``fill_gaps`` a missing close first takes the one before it."""
     close = carried_forward(CLOSE, sequence) if fill_gaps else F.col(CLOSE)
     returns = {
-        f"return_{horizon}": simple_return("_close", f"lag(_close, {span}) OVER ({sequence})")
-        for horizon, span in horizons.items()
+        name: simple_return("_close", f"lag(_close, {months * month}) OVER ({sequence})")
+        for name, months in zip(LONG_RETURNS, MONTHS)
     }
     with_returns = bars.withColumn("_close", close).withColumns(returns).drop("_close")
     return null_non_finite(with_returns, returns)
 
 
 def with_log_volatility(
-    bars: DataFrame, sequence: str = OLDEST_FIRST, horizons: Mapping[str, int] = HORIZONS
+    bars: DataFrame, sequence: str = OLDEST_FIRST, month: int = BARS_PER_MONTH
 ) -> DataFrame:
-    """Add ``volatility_*``, the sample deviation of a full window of log price changes."""
-    volatilities = {
-        f"volatility_{horizon}": F.expr(_over_full_window("stddev_samp", "_change", sequence, span))
-        for horizon, span in horizons.items()
+    """Add ``volatility_*``, the sample deviation of a full window of log price changes.
+
+    A window's variation is that within its months plus that between their means. Every term is a
+    square, so nothing cancels and a constant price gives exactly 0.
+    """
+
+    def volatility(months: int) -> Column:
+        within = " + ".join(_last_months("_variance", months, sequence, month))
+        pairs = combinations(_last_months("_mean", months, sequence, month), 2)
+        between = "".join(f" + pow({a} - {b}, 2) / {months}" for a, b in pairs)
+        return F.expr(f"sqrt(({within}{between}) * {month} / {months * month - 1})")
+
+    monthly = {
+        "_mean": _over_full_month("avg", "_change", sequence, month),
+        "_variance": _over_full_month("var_pop", "_change", sequence, month),
     }
-    change = F.expr(f"ln({CLOSE}) - ln(lag({CLOSE}) OVER ({sequence}))")
-    return bars.withColumn("_change", change).withColumns(volatilities).drop("_change")
+    return (
+        bars.withColumn("_change", F.expr(f"ln({CLOSE}) - ln(lag({CLOSE}) OVER ({sequence}))"))
+        .withColumns(monthly)
+        .withColumns({name: volatility(months) for name, months in zip(VOLATILITIES, MONTHS)})
+        .drop("_change", *monthly)
+    )
 
 
 def with_moving_average_gap(
-    bars: DataFrame, sequence: str = OLDEST_FIRST, horizons: Mapping[str, int] = HORIZONS
+    bars: DataFrame, sequence: str = OLDEST_FIRST, month: int = BARS_PER_MONTH
 ) -> DataFrame:
     """Add ``ma_gap_*``, the plain ratio of the close to its mean over a full window."""
-    gaps = {
-        f"ma_gap_{horizon}": F.expr(
-            f"try_divide({CLOSE}, {_over_full_window('avg', CLOSE, sequence, span)})"
-        )
-        for horizon, span in horizons.items()
-    }
-    return null_non_finite(bars.withColumns(gaps), gaps)
+
+    def gap(months: int) -> Column:
+        total = " + ".join(_last_months("_mean", months, sequence, month))
+        return F.expr(f"try_divide({CLOSE}, ({total}) / {months})")
+
+    return (
+        bars.withColumn("_mean", _over_full_month("avg", CLOSE, sequence, month))
+        .withColumns({name: gap(months) for name, months in zip(AVERAGE_GAPS, MONTHS)})
+        .drop("_mean")
+        .transform(null_non_finite, AVERAGE_GAPS)
+    )
 
 
 def with_long_features(bars: DataFrame, sequence: str = OLDEST_FIRST) -> DataFrame:
@@ -105,6 +125,15 @@ def recent_closes(bars: DataFrame) -> DataFrame:
     return latest.drop("_age")
 
 
-def _over_full_window(aggregate: str, value: str, sequence: str, span: int) -> str:
-    over = f"OVER ({sequence} ROWS {span - 1} PRECEDING)"
-    return f"IF(count({value}) {over} = {span}, {aggregate}({value}) {over}, NULL)"
+def _over_full_month(aggregate: str, value: str, sequence: str, month: int) -> Column:
+    over = f"OVER ({sequence} ROWS {month - 1} PRECEDING)"
+    return F.expr(f"IF(count({value}) {over} = {month}, {aggregate}({value}) {over}, NULL)")
+
+
+def _last_months(monthly: str, months: int, sequence: str, month: int) -> list[str]:
+    """A one-month aggregate now, a month ago, and so on.
+
+    Spark walks through a sliding frame anew for every row. Building the longer windows from
+    lagged months visits 20 bars per row instead of 120.
+    """
+    return [monthly, *[f"lag({monthly}, {n * month}) OVER ({sequence})" for n in range(1, months)]]

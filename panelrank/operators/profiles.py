@@ -1,8 +1,4 @@
-"""Distributions of features and scores.
-
-All features are summarised side by side in one pass. Only the summaries are turned into one row
-per feature, never the rows themselves.
-"""
+"""Distributions of features and scores. Each takes one pass and shuffles only partial summaries."""
 
 from collections.abc import Sequence
 
@@ -19,19 +15,20 @@ QUANTILE_ACCURACY = 1000
 
 def feature_profile(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, its gaps, range and mean, and its correlation with the label."""
-    profiles = [
-        F.expr(
-            f"""struct(
-                '{name}' AS feature,
-                count({name}) AS n_values,
-                count(*) - count({name}) AS n_nulls,
-                double(min({name})) AS min_value,
-                double(max({name})) AS max_value,
-                avg({name}) AS mean_value)"""
-        ).withField("label_pearson", pearson(name, LABEL))
-        for name in features
-    ]
-    return labelled.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    values = labelled.selectExpr(
+        LABEL, f"posexplode(array({', '.join(features)})) AS (feature_no, value)"
+    )
+    profiles = values.groupBy("feature_no").agg(
+        F.expr("count(value) AS n_values"),
+        F.expr("count(*) - count(value) AS n_nulls"),
+        F.expr("double(min(value)) AS min_value"),
+        F.expr("double(max(value)) AS max_value"),
+        F.expr("avg(value) AS mean_value"),
+        pearson("value", LABEL).alias("label_pearson"),
+    )
+    names = labelled.sparkSession.tvf.posexplode(F.lit(list(features))).toDF("feature_no", "feature")
+    named = names.join(profiles, "feature_no", "left").drop("feature_no")
+    return named.fillna(0, ["n_values", "n_nulls"])
 
 
 def approximate_quantiles(

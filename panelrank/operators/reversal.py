@@ -24,6 +24,7 @@ DIVIDEND_PENALTY = 100.0
 RULE_INPUTS = (CLOSE, FACTOR, DIVIDEND)
 RULE_FEATURES = ("return_1day", "dividend_indicator", "rule_score")
 
+_EARLIER_BARS = ("_previous", "_older")
 _HAS_PRICE = f"({CLOSE} != 0 AND {FACTOR} IS NOT NULL)"
 
 
@@ -35,7 +36,7 @@ def with_restated_rule_score(bars: DataFrame, penalty: float = DIVIDEND_PENALTY)
 
 def with_rule_score(bars: DataFrame, penalty: float = DIVIDEND_PENALTY) -> DataFrame:
     """Add the rule's features as they were known on each bar's day; later bars change nothing."""
-    return _with_score(_with_earlier_bars(bars), _return_as_known(), penalty).drop("_earlier")
+    return _with_score(_with_earlier_bars(bars), _return_as_known(), penalty).drop(*_EARLIER_BARS)
 
 
 def lowest_scoring_quotes(
@@ -54,7 +55,7 @@ def lowest_scoring_quotes(
         F.expr("true AS _served"),
     )
     context = _with_earlier_bars(union_all([history, served]), f"coalesce(_least_factor, {FACTOR})")
-    candidates = lookup(quotes, context.where("_served").select(*KEY, "_earlier"), KEY, SEQ)
+    candidates = lookup(quotes, context.where("_served").select(*KEY, *_EARLIER_BARS), KEY, SEQ)
     return (
         _with_score(candidates, _return_as_known(), penalty)
         .groupBy(*KEY)
@@ -98,36 +99,28 @@ def _with_score(bars: DataFrame, daily_return: Column, penalty: float) -> DataFr
 
 
 def _with_earlier_bars(bars: DataFrame, least_factor: str = FACTOR) -> DataFrame:
-    """Add ``_earlier``: the bars to search, newest first, for the previous day's price.
+    """Add the ``_previous`` bar and those ``_older`` ones that may have to stand in for it.
 
-    The search stops at the first price that does not round to 0. A close is *safe* if even all
-    of the security's shrinking splits together leave it at 0.1 or more, and no search passes a
-    safe close. Apart from the previous bar, the list therefore needs only splits and the prices
-    just before an unsafe bar: a handful of entries instead of the whole history.
+    The search for an earlier price stops at the first that does not round to 0. A close is *safe*
+    if even all of the security's shrinking splits together leave it at 0.1 or more, and no search
+    passes a safe close. The list therefore needs only splits and the prices just before an unsafe
+    bar: a handful of entries instead of the whole history.
     """
     shrink = F.product(F.expr(f"least(nullif(abs({least_factor}), 0), 1D)"))
     is_safe = f"({_HAS_PRICE} AND abs({CLOSE}) * _shrink >= 0.1D) IS TRUE"
     is_needed = f"{FACTOR} != 1 OR ({_HAS_PRICE} AND NOT lead({is_safe}) OVER ({OLDEST_FIRST}))"
     bar = f"named_struct('close', {CLOSE}, 'factor', {FACTOR})"
     older = f"OVER ({OLDEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"
-    earlier = f"""array_prepend(
-        reverse(collect_list(IF(_needed, {bar}, NULL)) {older}),
-        lag({bar}) OVER ({OLDEST_FIRST}))"""
-    whole_history = (
-        Window.partitionBy(CODE)
-        .orderBy(DATE)
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
     return (
-        bars.withColumn("_shrink", shrink.over(whole_history))
-        .withColumn("_needed", F.expr(is_needed))
-        .withColumn("_earlier", F.expr(earlier))
+        bars.withColumn("_shrink", shrink.over(Window.partitionBy(CODE)))
+        .selectExpr("*", f"{is_needed} AS _needed", f"lag({bar}) OVER ({OLDEST_FIRST}) AS _previous")
+        .selectExpr("*", f"collect_list(IF(_needed, {bar}, NULL)) {older} AS _older")
         .drop("_shrink", "_needed")
     )
 
 
 def _return_as_known() -> Column:
-    """The bar's price over the latest price in ``_earlier``, both restated up to this bar."""
+    """The bar's price over the latest earlier price, both restated up to this bar."""
 
     def look_back(search: Column, bar: Column) -> Column:
         product = search["product"] * bar["factor"]
@@ -137,5 +130,8 @@ def _return_as_known() -> Column:
         )
 
     start = F.expr(f"named_struct('product', {FACTOR}, 'price', double(NULL))")
-    previous_price = F.aggregate("_earlier", start, look_back)["price"]
-    return F.try_divide(quoted_price(F.expr(f"{FACTOR} * {CLOSE}")), previous_price) - 1
+    earlier_price = F.coalesce(
+        quoted_price(F.expr(f"{FACTOR} * _previous.factor * _previous.close")),
+        F.aggregate(F.expr("reverse(array_append(_older, _previous))"), start, look_back)["price"],
+    )
+    return F.try_divide(quoted_price(F.expr(f"{FACTOR} * {CLOSE}")), earlier_price) - 1

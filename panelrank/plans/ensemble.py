@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from panelrank.columns import KEY, LABEL, MODEL, PREDICTION, SCORE, SEQ, TRADE_VALUES
 from panelrank.models.model import BoostedModel
-from panelrank.operators.bars import first_delivered, union_all
+from panelrank.operators.bars import bars_by_security, first_delivered, union_all
 from panelrank.operators.long_horizon import with_long_features
 from panelrank.operators.ranking import (
     DEFAULT_BLEND,
@@ -25,7 +25,7 @@ from panelrank.operators.template import requested_keys
 
 def train_cohort(prices: DataFrame, size: int = COHORT_SIZE) -> DataFrame:
     """Codes of the securities on which the serving model is trained."""
-    return narrowest_cohort(label_ranges(first_delivered(prices)), size)
+    return narrowest_cohort(label_ranges(bars_by_security(prices)), size)
 
 
 def with_served_rule_score(served: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def blended_ranking(
 
 def historical_ranks(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """Each outside model's past ranks, the rule's ranks of the same securities, and the labels."""
-    rule = with_rule_score(first_delivered(prices)).select(*KEY, "rule_score", LABEL)
+    rule = with_rule_score(bars_by_security(prices)).select(*KEY, "rule_score", LABEL)
     rows = first_delivered(scores, [MODEL]).join(rule, [*KEY], "left")
     return rank_by_rule(rank_first_seen(rows, name="model_rank", by=[MODEL]), by=[MODEL])
 

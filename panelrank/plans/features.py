@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from panelrank.columns import BAR_VALUES, CODE, DATE, DIVIDEND, FACTOR, KEY, LABEL, SPLIT
 from panelrank.functions.numeric import clean_factor
 from panelrank.operators.adjustment import with_adjusted_close
-from panelrank.operators.bars import NEWEST_FIRST, complete, first_delivered, labelled, union_all
+from panelrank.operators.bars import (
+    NEWEST_FIRST,
+    bars_by_security,
+    complete,
+    first_delivered,
+    labelled,
+    union_all,
+)
 from panelrank.operators.long_horizon import (
     SERVING_FEATURES,
     with_adjacent_row_features,
@@ -82,7 +89,7 @@ def with_features(bars: DataFrame, stock_list: DataFrame) -> DataFrame:
 
 def labelled_features(market: Market) -> DataFrame:
     """The batch features and the label of every labelled bar in the price history."""
-    featured = with_features(first_delivered(market.read(PRICES)), market.read(STOCK_LIST))
+    featured = with_features(bars_by_security(market.read(PRICES)), market.read(STOCK_LIST))
     return labelled(featured).select(DATE, *FEATURES, LABEL)
 
 
@@ -96,8 +103,10 @@ def serving_features(prices: DataFrame, adjacent_rows: bool = False) -> DataFram
 
     Windows follow each security, or with ``adjacent_rows`` the order of the source.
     """
-    bars = complete(first_delivered(prices))
-    featured = with_adjacent_row_features(bars) if adjacent_rows else with_long_features(bars)
+    if adjacent_rows:
+        featured = with_adjacent_row_features(complete(first_delivered(prices)))
+    else:
+        featured = with_long_features(complete(bars_by_security(prices)))
     return featured.select(*KEY, *SERVING_FEATURES, LABEL)
 
 
@@ -138,7 +147,7 @@ class FeatureStore:
 
     def build(self, prices: DataFrame, stock_list: DataFrame) -> None:
         """Compute the table from scratch and record its feature names."""
-        featured = with_features(first_delivered(prices), stock_list)
+        featured = with_features(bars_by_security(prices), stock_list)
         self._table.replace(featured.select(*self._COLUMNS))
         write_feature_names(self._spark, self._folder, FEATURES)
 

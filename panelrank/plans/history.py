@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import BAR_VALUES, DATE, DELIVERY, KEY, LABEL
-from panelrank.operators.bars import distinct_dates, first_delivered, merge_bars, on_dates
+from panelrank.columns import BAR_VALUES, DATE, DELIVERY, KEY, LABEL, SEQ
+from panelrank.operators.bars import bars_by_security, distinct_dates, first_delivered, on_dates
 from panelrank.operators.reversal import RULE_INPUTS
 from panelrank.operators.securities import security_dimension
 from panelrank.sources.bar_table import BarTable
@@ -68,13 +68,13 @@ def ingest_files(files: DataFrame, folder: str, with_label: bool = True) -> Data
 
 def scoring_prices(market: Market, dates: Sequence[datetime.date]) -> DataFrame:
     """Label-free bars on the dates to be ranked. The feed beats the supplement, if there is one."""
-    sources = [FEED, SUPPLEMENT] if market.has(SUPPLEMENT) else [FEED]
-    return merge_bars(
-        first_delivered(on_dates(market.read(table), dates)).select(
-            *KEY, *BAR_VALUES, F.lit(table).alias("source_name")
-        )
-        for table in sources
-    )
+    tables = [FEED, SUPPLEMENT] if market.has(SUPPLEMENT) else [FEED]
+    sources = [
+        on_dates(market.read(table), dates).selectExpr(*KEY, SEQ, *BAR_VALUES, f"{n} AS _source")
+        for n, table in enumerate(tables)
+    ]
+    source_name = F.get(F.lit(tables), "_source").alias("source_name")
+    return bars_by_security(*sources).select(*KEY, SEQ, *BAR_VALUES, source_name)
 
 
 def history_before_feed(
@@ -92,16 +92,10 @@ def history_before(
 
     ``None`` lifts either bound. The supplement is required, and beats the training prices.
     """
-
-    def bars(table: str) -> DataFrame:
-        rows = market.read(table)
-        if cutoff:
-            rows = rows.where(f"{DATE} >= DATE '{cutoff}'")
-        if first_day:
-            rows = rows.where(f"{DATE} < DATE '{first_day}'")
-        return first_delivered(rows).select(*KEY, *RULE_INPUTS)
-
-    return merge_bars([bars(SUPPLEMENT), bars(PRICES)])
+    in_range = f"""{DATE} >= DATE '{cutoff or datetime.date.min}'
+        AND {DATE} < DATE '{first_day or datetime.date.max}'"""
+    sources = [market.read(table).where(in_range) for table in (SUPPLEMENT, PRICES)]
+    return bars_by_security(*sources).select(*KEY, *RULE_INPUTS)
 
 
 class PriceHistory:

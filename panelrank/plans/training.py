@@ -26,7 +26,7 @@ from panelrank.operators.splits import (
 )
 from panelrank.plans.backtests import backtest, forecast_metrics
 from panelrank.plans.features import FEATURES
-from panelrank.session import run_together
+from panelrank.session import local_frame, run_together
 from panelrank.sources.reports import write_metrics
 from panelrank.storage import materialize, write_table
 
@@ -118,7 +118,7 @@ def fit_cohort_model(
     fit = boost(train, SERVING_FEATURES, preset, valid, trace_training)
     kept = [(preset.name, fit.best_round, fit.valid_curve[fit.best_round - 1].pearson)]
     schema = f"{MODEL} string, best_round int, valid_pearson double"
-    write_metrics(spark.createDataFrame(kept, schema).coalesce(1), folder)
+    write_metrics(local_frame(spark, kept, schema), folder)
     fit.model.save(spark, folder)
     return fit, valid
 
@@ -130,7 +130,8 @@ def learning_curve(spark: SparkSession, fit: Fit, preset: Preset, valid_name: st
         (n, preset.round_limit, getattr(train, metric), getattr(valid, metric), n == fit.best_round)
         for n, (train, valid) in enumerate(zip(fit.train_curve, fit.valid_curve, strict=True), 1)
     ]
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         rows,
         f"round_no int, round_limit int, train_{metric} double, {valid_name}_{metric} double,"
         " is_best boolean",
@@ -179,4 +180,4 @@ def walk_forward(table: DataFrame, preset: Preset = PRIMARY, days: int = HOLDOUT
 
     folds = walk_forward_folds(distinct_dates(table), days)
     results = run_together(spark, *[partial(validate, fold) for fold in folds])
-    return spark.createDataFrame(results, _FOLD_SCHEMA)
+    return local_frame(spark, results, _FOLD_SCHEMA)

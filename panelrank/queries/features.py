@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.columns import CLOSE, DATE, DIVIDEND, KEY, SEQ
 from panelrank.operators import adjustment, long_horizon, reversal, securities, short_horizon
-from panelrank.operators.bars import complete, first_delivered, served_bars
+from panelrank.operators.bars import bars_by_security, complete, first_delivered, served_bars
 from panelrank.plans.batch_scoring import requested_features
 from panelrank.plans.features import (
     FeatureStore,
@@ -18,8 +18,8 @@ from panelrank.storage import output_folder, write_table
 
 
 def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the training prices."""
-    return first_delivered(Market(spark, data_dir).read(PRICES))
+    """The bars of the training prices, placed by security."""
+    return bars_by_security(Market(spark, data_dir).read(PRICES))
 
 
 def adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, intraday return, flags and calendar features, which need one bar only."""
-    return short_horizon.with_bar_features(history_bars(spark, data_dir)).select(
+    bars = first_delivered(Market(spark, data_dir).read(PRICES))
+    return short_horizon.with_bar_features(bars).select(
         *KEY,
         "high_low_spread",
         "close_open_return",
@@ -146,8 +147,8 @@ def long_horizon_features(
 
 def long_features_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine long features over adjacent complete bars of the whole training file."""
-    bars = complete(history_bars(spark, data_dir)).select(*KEY, SEQ, CLOSE)
-    return long_horizon.with_adjacent_row_features(bars).drop(CLOSE)
+    bars = complete(first_delivered(Market(spark, data_dir).read(PRICES)))
+    return long_horizon.with_adjacent_row_features(bars.select(*KEY, SEQ, CLOSE)).drop(CLOSE)
 
 
 def long_features_within_day(spark: SparkSession, data_dir: str) -> DataFrame:

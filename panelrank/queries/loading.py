@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelrank.columns import SEQ
 from panelrank.operators.bars import distinct_dates
 from panelrank.plans.history import (
     HISTORY_CUTOFF,
@@ -27,7 +28,7 @@ def ingest_price_files(
 def merge_scoring_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label-free bar per key on the template's dates, from the feed or else the supplement."""
     market = Market(spark, data_dir)
-    return scoring_prices(market, distinct_dates(market.read(TEMPLATE)))
+    return scoring_prices(market, distinct_dates(market.read(TEMPLATE))).drop(SEQ)
 
 
 def upsert_price_history(

@@ -14,7 +14,7 @@ from panelrank.models.boosting import boost
 from panelrank.models.model import BoostedModel
 from panelrank.models.presets import COHORT, FALLBACK, PRIMARY, PRIMARY_FINAL, SHALLOW
 from panelrank.operators import splits
-from panelrank.operators.bars import first_delivered, labelled, merge_bars, union_all
+from panelrank.operators.bars import bars_by_security, first_delivered, labelled, union_all
 from panelrank.operators.ranking import rank_by_score
 from panelrank.plans import experiments, training
 from panelrank.plans.baseline import QUICK_TRIAL_ROWS, RunOptions, run_baseline
@@ -33,16 +33,14 @@ def holdout_split(
     spark: SparkSession, data_dir: str, holdout_days: int = splits.HOLDOUT_DAYS
 ) -> DataFrame:
     """Labelled bars split by time: the last dates for validation, the rest for training."""
-    labels = labelled(history_bars(spark, data_dir)).select(*KEY, LABEL)
-    return splits.with_holdout_split(labels, holdout_days)
+    return splits.with_holdout_split(_labels(Market(spark, data_dir)), holdout_days)
 
 
 def training_row_cap(
     spark: SparkSession, data_dir: str, caps: Sequence[int | None] = ROW_CAPS
 ) -> DataFrame:
     """For each cap, a repeatable sample of exactly that many training bars."""
-    labels = materialize(labelled(history_bars(spark, data_dir)).select(*KEY, LABEL))
-    train, _ = splits.train_and_holdout(labels)
+    train, _ = splits.train_and_holdout(materialize(_labels(Market(spark, data_dir))))
     return union_all(
         splits.cap_rows(train, cap).select(F.lit(cap).cast("bigint").alias("row_cap"), "*")
         for cap in caps
@@ -149,7 +147,7 @@ def saved_model_scoring(
     folder = output_folder(spark, output_dir, "saved_model_scoring")
     model = _final_model(market, folder, final_rounds)
     last_trained = market.read(PRICES).agg(F.max(DATE)).first()[0]
-    bars = merge_bars(first_delivered(market.read(table)) for table in (SUPPLEMENT, PRICES))
+    bars = bars_by_security(market.read(SUPPLEMENT), market.read(PRICES))
     later = with_features(bars, market.read(STOCK_LIST)).where(F.col(DATE) > last_trained)
     forecasts = model.predict(later).select(*KEY, LABEL, PREDICTION)
     return write_table(rank_by_score(forecasts, PREDICTION), folder, "predictions")
@@ -242,6 +240,10 @@ def close_change_ranking(
     return validation.ranking()
 
 
+def _labels(market: Market) -> DataFrame:
+    return labelled(first_delivered(market.read(PRICES))).select(*KEY, LABEL)
+
+
 def _save_final_model(table: DataFrame, folder: str, rounds: int | None) -> None:
     fit = training.fit_final_model(table, PRIMARY_FINAL.limited_to(rounds))
     fit.model.save(table.sparkSession, folder)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.columns import KEY
-from panelrank.operators.bars import merge_bars
+from panelrank.operators.bars import union_all
+from panelrank.operators.groups import first_per_key
 from panelrank.storage import write_table, written_tables
 
 _SNAPSHOT = "snapshot"
@@ -40,7 +41,7 @@ class BarTable:
         snapshot, *changes = [self._read(revision) for revision in revisions]
         if not changes:
             return snapshot
-        changed = merge_bars(reversed(changes)) if len(changes) > 1 else changes[0]
+        changed = _newest_per_key(changes) if len(changes) > 1 else changes[0]
         return changed.unionByName(snapshot.join(changed, [*KEY], "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
@@ -69,3 +70,8 @@ class BarTable:
         revisions = self._revisions()
         number = int(revisions[-1].split("-")[0]) + 1 if revisions else 0
         write_table(rows, self.folder, f"{number:08d}-{uuid.uuid4().hex[:8]}-{kind}")
+
+
+def _newest_per_key(changes: list[DataFrame]) -> DataFrame:
+    aged = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(reversed(changes)))
+    return first_per_key(union_all(aged), KEY, "_age").drop("_age")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import KEY, RANK, SEQ
+from panelrank.columns import CODE, KEY, RANK, SEQ
 from panelrank.operators.groups import first_per_key, lookup, number_rows
 from panelrank.operators.validation import InvalidRankingError
 from panelrank.sources.layouts import (
@@ -89,8 +89,13 @@ def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] =
 
 
 def _fail_on(rows: DataFrame, problem: Column) -> DataFrame:
-    """Fail at the first row with a problem. As a filter, the check survives column pruning."""
-    return rows.where(F.assert_true(problem.isNull(), problem).isNull())
+    """Make reading a row's code fail if the row has a problem.
+
+    A filter would be pushed beneath the parsing, and repeat it for every column that it checks.
+    """
+    return rows.withColumn(
+        CODE, F.when(problem.isNull(), F.col(CODE)).otherwise(F.raise_error(problem))
+    )
 
 
 def _names(layout: Sequence[CsvColumn]) -> list[str]:

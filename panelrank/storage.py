@@ -88,6 +88,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(target)
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file, such as a model or a list of names."""
     file_system, path = _resolve(spark, location)

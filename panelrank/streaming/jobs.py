@@ -1,19 +1,22 @@
 """Daily jobs that keep tables current: prices, features, delivery counts and live scores."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, DATE, DELIVERY, FACTOR, KEY, SUBMISSION
 from panelrank.operators.adjustment import with_rounded_adjusted_close
 from panelrank.operators.audits import delivery_counts
-from panelrank.operators.bars import union_all
+from panelrank.operators.bars import distinct_dates, union_all
 from panelrank.operators.long_horizon import LONG_FEATURES, recent_closes
 from panelrank.operators.portfolio import with_running_sharpe
 from panelrank.plans.backtests import submitted_spreads
 from panelrank.plans.ensemble import with_served_long_features
 from panelrank.sources.bar_table import BarTable
 from panelrank.sources.market import KEY_SCHEMA, VALUE_SCHEMA
-from panelrank.streaming.daily import CarriedState, DailyJob, FeedJob, ServedBatch
+from panelrank.streaming.daily import Batch, CarriedState, DailyJob, FeedJob, ServedBatch
 
 CLOSES_SCHEMA = f"{KEY_SCHEMA}, {CLOSE} double"
 
@@ -32,10 +35,12 @@ class DeliveryAudit(DailyJob):
 
     schema = """delivery_date date, n_rows bigint, n_served bigint, n_repeated bigint,
         n_late bigint, n_replayed bigint, max_days_late int"""
-    date_column = DELIVERY
+    partition_column = DELIVERY
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.publish(delivery_counts(batch))
+    def process(self, batch: Batch) -> Sequence[datetime.date]:
+        rows = batch.rows.where(batch.is_open(DELIVERY))
+        self.publish(delivery_counts(rows))
+        return distinct_dates(rows, DELIVERY)
 
 
 class LongFeatures(FeedJob):
@@ -71,8 +76,6 @@ class AdjustedHistory(FeedJob):
         return self._table.read().drop(FACTOR)
 
     def serve(self, batch: ServedBatch) -> None:
-        if not batch.dates:
-            return
         earlier = self._table.read().where(F.col(DATE) < batch.dates[0])
         splitting = batch.bars.where(f"{FACTOR} != 1").select(CODE)
         restated = self._adjusted(union_all([earlier, batch.bars]).join(splitting, CODE, "left_semi"))
@@ -95,16 +98,15 @@ class RunningSharpe(DailyJob):
 
     _SPREADS = f"{SUBMISSION} bigint, {DATE} date, spread_return double"
     schema = f"{_SPREADS}, n_days bigint, running_sharpe double"
+    arrival_column = DATE
 
     def __init__(self, spark: SparkSession, folder: str, prices: DataFrame) -> None:
         super().__init__(spark, folder)
         self._prices = prices
-        schema = f"{self._SPREADS}, batch_id bigint"
-        self._spreads = CarriedState(spark, f"{folder}/spreads", schema, lambda spreads: spreads)
-        self._spreads.seed(spark.createDataFrame([], schema))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = submitted_spreads(batch, self._prices).selectExpr("*", f"{batch_id}L AS batch_id")
-        self._spreads.advance(new, batch_id)
-        series = with_running_sharpe(self._spreads.before(batch_id + 1), [SUBMISSION])
-        self.publish(series.where(f"batch_id = {batch_id}"))
+        self._spreads = CarriedState(spark, f"{folder}/spreads", self._SPREADS, lambda rows: rows)
+
+    def process(self, batch: Batch) -> Sequence[datetime.date]:
+        ranks = batch.rows.where(batch.is_open(DATE))
+        spreads = self._spreads.advance(submitted_spreads(ranks, self._prices), batch.id)
+        self.publish(with_running_sharpe(spreads, [SUBMISSION]).where(batch.is_open(DATE)))
+        return distinct_dates(ranks)
