@@ -30,7 +30,6 @@ from panelrank.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-_STAGES_PER_CHECKPOINT = 4
 _MIN_ROW_VISITS_PER_TASK = 200_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -74,15 +73,19 @@ def boost(
 
     trees: list[Tree] = []
     best_round = last_round = None
-    while len(trees) < preset.round_limit and last_round is None:
-        forest = _grow_stage(training.rows, preset, len(trees))
-        stage = trees_of(forest)
-        run_together(train.sparkSession, *[partial(each.add, forest, stage) for each in samples])
-        trees += stage
-        if preset.patience:
-            losses = (score.loss(preset.metric) for score in validation.curve)
-            best_round, last_round = early_stop(losses, preset.patience)
-        log.info("%s: %d trees grown, best so far %s", preset.name, len(trees), best_round)
+    try:
+        while len(trees) < preset.round_limit and last_round is None:
+            forest = _grow_stage(training.rows, preset, len(trees))
+            stage = trees_of(forest)
+            run_together(train.sparkSession, *[partial(s.add, forest, stage) for s in samples])
+            trees += stage
+            if preset.patience:
+                losses = (score.loss(preset.metric) for score in validation.curve)
+                best_round, last_round = early_stop(losses, preset.patience)
+            log.info("%s: %d rounds, keeping %d", preset.name, len(trees), best_round or len(trees))
+    finally:
+        for sample in samples:
+            sample.release()
 
     return Fit(
         replace(model, trees=trees[:best_round]),
@@ -95,7 +98,9 @@ def boost(
 class _Sample:
     """Rows with the model's ``fitted`` value so far and, if traced, its score after each round.
 
-    Labels and fitted values are held relative to the model's base.
+    Labels and fitted values are held relative to the model's base. The rows are checkpointed
+    once and each stage's values are cached, so a lost executor costs only the time to apply the
+    trees again.
     """
 
     def __init__(self, bars: DataFrame, model: BoostedModel, traced: bool) -> None:
@@ -109,18 +114,20 @@ class _Sample:
         self.curve: list[Score] = []
         self._traced = traced
         self._rate = model.learning_rate
-        self._stages = 0
+        self._cached: list[DataFrame] = []
 
     def add(self, forest: RandomForestRegressionModel, trees: Sequence[Tree]) -> None:
         if self._traced:
             arrays = self.rows.withColumn("features", vector_to_array("features"))
             self.curve += scores_by_tree(arrays, trees, self._rate)
-        self.rows = forest.transform(self.rows).selectExpr(
-            "features", "label", f"fitted + {self._rate * len(trees)!r}D * prediction AS fitted"
-        )
-        self._stages += 1
-        if self._stages % _STAGES_PER_CHECKPOINT == 0:
-            self.rows = checkpoint(self.rows)
+        self.release(keep=1)
+        fitted = f"fitted + {self._rate * len(trees)!r}D * prediction AS fitted"
+        self.rows = forest.transform(self.rows).selectExpr("features", "label", fitted).persist()
+        self._cached.append(self.rows)
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
 
 
 def _constant_model(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import DATE, LABEL, SCORE
 from panelrank.functions.statistics import pearson
+from panelrank.session import local_frame
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # An estimated quantile is off by at most one row in this many.
@@ -15,18 +16,19 @@ QUANTILE_ACCURACY = 1000
 
 def feature_profile(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature, its gaps, range and mean, and its correlation with the label."""
-    values = labelled.selectExpr(
-        LABEL, f"posexplode(array({', '.join(features)})) AS (feature_no, value)"
-    )
-    profiles = values.groupBy("feature_no").agg(
-        F.expr("count(value) AS n_values"),
-        F.expr("count(*) - count(value) AS n_nulls"),
-        F.expr("double(min(value)) AS min_value"),
-        F.expr("double(max(value)) AS max_value"),
-        F.expr("avg(value) AS mean_value"),
-        pearson("value", LABEL).alias("label_pearson"),
+    profiles = (
+        _feature_values(labelled, features, [LABEL])
+        .groupBy("feature_no")
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("count(*) - count(value) AS n_nulls"),
+            F.expr("min(value) AS min_value"),
+            F.expr("max(value) AS max_value"),
+            F.expr("avg(value) AS mean_value"),
+            pearson("value", LABEL).alias("label_pearson"),
+        )
     )
-    names = labelled.sparkSession.tvf.posexplode(F.lit(list(features))).toDF("feature_no", "feature")
+    names = local_frame(labelled.sparkSession, enumerate(features), "feature_no int, feature string")
     named = names.join(profiles, "feature_no", "left").drop("feature_no")
     return named.fillna(0, ["n_values", "n_nulls"])
 
@@ -38,18 +40,15 @@ def approximate_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """Per group, feature and percentile, the exact number of values and an estimated quantile."""
-    shares = f"array({', '.join(f'{pct / 100}D' for pct in percentiles)})"
-    summaries = ", ".join(
-        f"""struct(
-            '{name}' AS feature,
-            count({name}) AS n_values,
-            approx_percentile(double({name}), {shares}, {QUANTILE_ACCURACY}) AS quantiles)"""
-        for name in features
-    )
+    shares = [pct / 100 for pct in percentiles]
     return (
-        rows.groupBy(*by)
-        .agg(F.expr(f"array({summaries}) AS summaries"))
-        .select(*by, F.inline("summaries"))
+        _feature_values(rows, features, by)
+        .groupBy(*by, "feature_no")
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .withColumn("feature", F.get(F.lit(list(features)), "feature_no"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
         .selectExpr(*by, "feature", "pct", "n_values", "quantiles[place] AS approx_value")
     )
@@ -67,3 +66,9 @@ def approximate_daily_median(
             F.expr(f"approx_percentile({score}, 0.5D, {QUANTILE_ACCURACY}) AS approx_median"),
         )
     )
+
+
+def _feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per value. Spark compiles a narrow aggregate, but not one over all columns at once."""
+    values = ", ".join(f"double({name})" for name in features)
+    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import CODE, DATE, LABEL, SUBMISSION
 from panelrank.functions.parsing import iso_date
 from panelrank.functions.statistics import sharpe_ratio
-from panelrank.operators.bars import distinct_dates, on_dates, with_labels
+from panelrank.operators.bars import distinct_dates, on_dates, union_all, with_labels
 from panelrank.operators.groups import number_rows
 from panelrank.operators.portfolio import (
     daily_spreads,
@@ -18,6 +18,7 @@ from panelrank.operators.portfolio import (
 )
 from panelrank.operators.ranking import BlendWeights
 from panelrank.operators.validation import IS_VALID
+from panelrank.session import local_frame
 
 GIVEN_RANK = "given_rank"
 UNKNOWN_SECTOR = -1.0
@@ -58,17 +59,16 @@ def forecast_metrics(labelled: DataFrame, forecast: str, by: Sequence[str] = ())
 
 def signal_summary(labelled: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Backtest each column in ``signals`` on its own, higher being better."""
-    values = labelled.unpivot([DATE, CODE, LABEL], list(signals), "feature", "value")
-    return spread_summary(spreads_by(values, "-value", ["feature"]), ["feature"])
+    values = F.posexplode(F.array(*signals)).alias("signal_no", "value")
+    spreads = spreads_by(labelled.select(DATE, CODE, LABEL, values), "-value", ["signal_no"])
+    named = spreads.withColumn("feature", F.get(F.lit(list(signals)), "signal_no"))
+    return _summary_by(named, "feature", always=signals)
 
 
 def monthly_summary(spreads: DataFrame) -> DataFrame:
     """Summarise a spread series per calendar month and, as the period ``all``, as a whole."""
     periods = F.explode(F.array(F.substring(iso_date(DATE), 1, 7), F.lit("all")))
-    days = spreads.select(periods.alias("period_name"), "spread_return")
-    # A NULL day is not counted, but keeps the period in the summary of an empty series.
-    blank_day = spreads.sparkSession.sql("SELECT 'all', double(NULL)")
-    return spread_summary(days.union(blank_day), ["period_name"])
+    return _summary_by(spreads.withColumn("period_name", periods), "period_name", always=["all"])
 
 
 def size_sweep(
@@ -144,6 +144,12 @@ def sector_contributions(
     )
 
 
+def _summary_by(spreads: DataFrame, name: str, always: Sequence[str]) -> DataFrame:
+    """Summarise by a text column, with a row for the values in ``always`` even without a spread."""
+    blank_days = local_frame(spreads.sparkSession, zip(always), f"{name} string")
+    return spread_summary(union_all([spreads, blank_days]), [name])
+
+
 def _labelled_legs(submissions: DataFrame, prices: DataFrame) -> DataFrame:
     """Legs are picked before labels are joined, so at most 400 rows a day enter the join."""
     return with_labels(submitted_legs(submissions), on_dates(prices, distinct_dates(submissions)))
