@@ -16,6 +16,7 @@ from panelrank.session import local_frame
 from panelrank.storage import exists, read_text, write_text
 
 MODEL_FILE = "model.json"
+_SAVED_MARKER = "_MODEL_SAVED"
 
 
 def filled_features(fill_values: Mapping[str, float]) -> Column:
@@ -75,11 +76,12 @@ class BoostedModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, with its feature names and fill values, in ``folder``."""
         write_text(spark, f"{folder}/{MODEL_FILE}", json.dumps(asdict(self)))
+        write_text(spark, f"{folder}/{_SAVED_MARKER}", "")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether ``folder`` holds a model."""
-        return exists(spark, f"{folder}/{MODEL_FILE}")
+        """Whether ``folder`` holds a model that was saved to the end."""
+        return exists(spark, f"{folder}/{_SAVED_MARKER}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "BoostedModel":

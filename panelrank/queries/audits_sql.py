@@ -85,13 +85,12 @@ SELECT submission_id, count(*) AS n_rows, count(DISTINCT trade_date) AS n_dates,
 FROM submissions JOIN dates USING (submission_id, trade_date) GROUP BY submission_id"""
 
 _FEATURE_NAMES = [name.strip() for name in features_sql.FEATURE_LIST.split(",")]
-_FEATURE_VALUES = f"""
-SELECT split_name, target_return, unnest({_FEATURE_NAMES}) AS feature, unnest(features) AS value
-FROM ({features_sql.FEATURE_MATRIX})"""
-
 FEATURE_PROFILE = f"""
 SELECT feature, count(value) AS n_values, count(*) - count(value) AS n_nulls,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
        CASE WHEN min(value) < max(value) AND isfinite(corr(value, target_return))
             THEN corr(value, target_return) END AS label_pearson
-FROM ({_FEATURE_VALUES}) GROUP BY feature"""
+FROM (SELECT unnest({_FEATURE_NAMES}) AS feature)
+LEFT JOIN (SELECT target_return, unnest({_FEATURE_NAMES}) AS feature, unnest(features) AS value
+           FROM ({features_sql.FEATURE_MATRIX})) USING (feature)
+GROUP BY feature"""

@@ -60,11 +60,14 @@ WITH spreads AS MATERIALIZED ({_spreads(_labelled(RULE_FEATURES_AS_KNOWN), "rule
 SELECT strftime(trade_date, '%Y-%m') AS period_name, {SUMMARY} FROM spreads GROUP BY ALL
 UNION ALL SELECT 'all', {SUMMARY} FROM spreads"""
 
-_SIGNALS = f"""
+_SIGNALS = "ret_1,ret_2,ret_5,ret_10,ret_20,volume_ratio_20,high_low_spread,close_open_return"
+_SIGNAL_VALUES = f"""
 SELECT {KEY}, target_return, feature, value FROM ({_LABELLED_FEATURES})
-UNPIVOT INCLUDE NULLS (value FOR feature IN (
-    ret_1, ret_2, ret_5, ret_10, ret_20, volume_ratio_20, high_low_spread, close_open_return))"""
-SIGNAL_SUMMARY = _summary(_SIGNALS, "value DESC", "feature")
+UNPIVOT INCLUDE NULLS (value FOR feature IN ({_SIGNALS}))"""
+SIGNAL_SUMMARY = f"""
+SELECT feature, coalesce(n_days, 0) AS n_days, mean_spread, sharpe
+FROM (SELECT unnest(split('{_SIGNALS}', ',')) AS feature)
+LEFT JOIN ({_summary(_SIGNAL_VALUES, "value DESC", "feature")}) USING (feature)"""
 
 MODEL_SPREADS = _spreads(_FORECASTS, "score DESC", "model_name, trade_date")
 

@@ -27,15 +27,17 @@ SERVED_HISTORY = f"FROM ({SEED_HISTORY}) UNION ALL BY NAME FROM ({SERVED_BARS})"
 
 def _neutralised(scores: str) -> str:
     return f"""
-    WITH marked AS (
-        SELECT *, list_sort(list(score) FILTER (score NOT NULL) OVER (PARTITION BY trade_date)) AS s,
-               securities_code IN (
-                   SELECT securities_code FROM ({RANGE_COHORTS}) WHERE cohort = 'train') AS in_cohort
-        FROM ({scores})),
+    WITH scores AS ({scores}),
+    days AS (
+        SELECT trade_date, list(score ORDER BY score) FILTER (score NOT NULL) AS s
+        FROM scores GROUP BY trade_date),
+    medians AS (
+        SELECT trade_date, (s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) / 2 AS day_median FROM days),
+    cohort AS (SELECT securities_code FROM ({RANGE_COHORTS}) WHERE cohort = 'train'),
     replaced AS (
-        SELECT *, (s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) / 2 AS day_median,
+        SELECT *, securities_code IN (FROM cohort) AS in_cohort,
                CASE WHEN in_cohort THEN day_median ELSE score END AS neutral_score
-        FROM marked)
+        FROM scores JOIN medians USING (trade_date))
     SELECT {KEY}, score, day_median, in_cohort, neutral_score,
            {position("neutral_score DESC NULLS LAST, row_seq")} AS rank_no
     FROM replaced"""
