@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import CODE, DATE, DELIVERY, KEY, LABEL, SEQ, TRADE_VALUES
 from panelrank.functions.numeric import finite, finite_or_zero
 from panelrank.operators.groups import first_per_key, hot_values, is_small
+from panelrank.storage import materialize
 
 OLDEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE}"
 NEWEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE} DESC"
@@ -95,6 +96,49 @@ def on_dates(rows: DataFrame, dates: Sequence[datetime.date], column: str = DATE
     return rows.where(f"{column} IN ({literals})" if dates else "false")
 
 
+def labelled_dates(prices: DataFrame) -> list[datetime.date]:
+    """The dates on which any bar has a label, in order, without shuffling the prices.
+
+    A date's very first row is surely a bar, and nearly always has a label. Bars are made only for
+    the dates on which it has none although another row does.
+    """
+    labels = null_non_finite(prices.select(*KEY, SEQ, LABEL))
+    days = (
+        labels.groupBy(DATE)
+        .agg(F.expr(f"min_by({LABEL}, {SEQ}) AS first"), F.expr(f"count({LABEL}) AS n_labels"))
+        .where("n_labels > 0")
+        .collect()
+    )
+    certain = [day[DATE] for day in days if day["first"] is not None]
+    doubtful = on_dates(labels, [day[DATE] for day in days if day["first"] is None])
+    return sorted(certain + distinct_dates(labelled(first_delivered(doubtful))))
+
+
+def recent_history(
+    history: DataFrame, first_day: datetime.date, needs: DataFrame, usual_need: int
+) -> DataFrame:
+    """Leave out the old rows of a history, but not those that ``needs`` asks for.
+
+    All rows from ``first_day`` on are kept and, for each code in ``needs``, at least its last
+    ``n_bars`` bars before that day. Twice ``usual_need`` dates cover most securities. Only the
+    others, such as those long halted, keep their older rows, so little is left to shuffle.
+    """
+    if is_small(history):
+        return history
+    earlier = distinct_dates(history.where(F.col(DATE) < first_day))
+    if len(earlier) <= 2 * usual_need:
+        return history
+    is_recent = F.col(DATE) >= earlier[-2 * usual_need]
+    found = history.where(is_recent & (F.col(DATE) < first_day)).select(*KEY).distinct()
+    wanting = (
+        needs.join(found.groupBy(CODE).count(), CODE, "left")
+        .where("coalesce(count, 0) < n_bars")
+        .select(CODE)
+    )
+    older = history.where(~is_recent).join(materialize(wanting), CODE, "left_semi")
+    return history.where(is_recent).unionByName(materialize(older))
+
+
 def _without_hot_repeats(rows: DataFrame, hot_rows: int) -> DataFrame:
     """Reduce the hot securities to bars, or all of them if that is the cheaper way."""
     hot = None if is_small(rows) else hot_values(rows, CODE, hot_rows)

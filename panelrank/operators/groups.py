@@ -25,9 +25,7 @@ def is_small(frame: DataFrame) -> bool:
     What Spark would copy to every executor also fits one task. The check reads sizes from the
     plan and runs no job; a source of unknown size counts as large.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(sources.apply(i).stats().sizeInBytes() <= limit for i in range(sources.size()))
+    return _largest_source_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
@@ -89,21 +87,30 @@ def number_rows(
 
 
 def top_rows(
-    rows: DataFrame, by: Sequence[str], order: Order, count: int, position: str
+    rows: DataFrame, by: Sequence[str], order: Order, count: int, position: str, fan_in: int = 512
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group, with their ``position`` from 0.
 
     Up to its group limit threshold, Spark cuts every group to ``count`` rows within each task,
-    before the shuffle. Longer heads are numbered slice by slice.
+    before the shuffle. If over ``fan_in`` tasks would then send their rows to one, they are first
+    merged and cut in sets of that many. Longer heads are numbered slice by slice.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if count > threshold:
+
+    def head(candidates: DataFrame, group: Sequence[str]) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn(position, number).where(f"{position} <= {count}")
+
+    settings = _settings(rows)
+    scan_tasks = _largest_source_bytes(rows) // settings.filesMaxPartitionBytes()
+    has_many_tasks = max(scan_tasks, settings.numShufflePartitions()) > fan_in
+    if not by and not has_many_tasks:
+        rows = rows.orderBy(*order).limit(count)
+    elif count > settings.windowGroupLimitThreshold():
         return number_rows(rows, by, order, position).where(f"{position} < {count}")
-    return (
-        rows.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-        .where(f"{position} <= {count}")
-        .withColumn(position, F.expr(f"{position} - 1L"))
-    )
+    elif has_many_tasks:
+        task_sets = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {fan_in}"))
+        rows = head(task_sets, [*by, "_tasks"]).drop("_tasks")
+    return head(rows, by).withColumn(position, F.expr(f"{position} - 1L"))
 
 
 def with_median(
@@ -135,7 +142,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     """
     if is_small(table):
         return rows.join(F.broadcast(table), [*key], "left")
-    salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salts = _settings(rows).numShufflePartitions()
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     copies = salted.select(*key, "_salt").distinct().join(table, [*key])
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
+
+
+def _settings(frame: DataFrame):
+    """The session's SQL settings, with sizes already parsed into bytes."""
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _largest_source_bytes(frame: DataFrame) -> int:
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))

@@ -10,11 +10,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.columns import CLOSE, CODE, DATE, KEY, SEQ, TRADE_VALUES
+from panelrank.columns import CLOSE, KEY, SEQ, TRADE_VALUES
 from panelrank.functions.numeric import simple_return
 from panelrank.operators.adjustment import carried_forward
-from panelrank.operators.bars import OLDEST_FIRST, null_non_finite, zero_non_finite
-from panelrank.operators.groups import number_rows, top_rows
+from panelrank.operators.bars import NEWEST_FIRST, OLDEST_FIRST, null_non_finite, zero_non_finite
+from panelrank.operators.groups import number_rows
 
 MONTHS = (1, 2, 3)
 BARS_PER_MONTH = 20
@@ -121,8 +121,8 @@ def with_adjacent_row_features(
 
 def recent_closes(bars: DataFrame) -> DataFrame:
     """Reduce history to the closes on which the features of later bars depend."""
-    latest = top_rows(bars.select(*KEY, CLOSE), [CODE], [F.desc(DATE)], LONG_LOOKBACK, "_age")
-    return latest.drop("_age")
+    aged = bars.selectExpr(*KEY, CLOSE, f"row_number() OVER ({NEWEST_FIRST}) AS _age")
+    return aged.where(f"_age <= {LONG_LOOKBACK}").drop("_age")
 
 
 def _over_full_month(aggregate: str, value: str, sequence: str, month: int) -> Column:

@@ -27,9 +27,17 @@ class Fold(NamedTuple):
     end: datetime.date
 
 
-def with_holdout_split(labelled: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Add ``split_name``: holdout on the last ``holdout_days`` distinct dates, else train."""
-    dates = distinct_dates(labelled)
+def with_holdout_split(
+    labelled: DataFrame,
+    holdout_days: int = HOLDOUT_DAYS,
+    dates: Sequence[datetime.date] | None = None,
+) -> DataFrame:
+    """Add ``split_name``: holdout on the last ``holdout_days`` distinct dates, else train.
+
+    Passing the sorted ``dates`` of the rows saves the pass that finds them.
+    """
+    if dates is None:
+        dates = distinct_dates(labelled)
     if not 1 <= holdout_days < len(dates):
         raise ValueError(
             f"the holdout needs at least 1 date and fewer than the {len(dates)} labelled dates, "
@@ -96,15 +104,15 @@ def label_ranges(bars: DataFrame) -> DataFrame:
 def narrowest_cohort(ranges: DataFrame, size: int = COHORT_SIZE) -> DataFrame:
     """Codes of the ``size`` securities with the narrowest range, but at most half of them all.
 
-    That is the first half of the first ``2 * size``, which a top-k finds without a full sort.
+    That is the first half of the first ``2 * size``. The closing limit drops nothing; it tells
+    Spark the cohort's size bound, so that joins with it can broadcast.
     """
-    order = ["target_range", CODE]
     return (
-        ranges.orderBy(*order)
-        .limit(2 * size)
-        .withColumn("_share", F.cume_dist().over(Window.orderBy(*order)))
+        top_rows(ranges, [], ["target_range", CODE], 2 * size, "_position")
+        .withColumn("_share", F.cume_dist().over(Window.orderBy("_position")))
         .where("_share <= 0.5")
         .select(CODE)
+        .limit(size)
     )
 
 

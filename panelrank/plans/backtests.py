@@ -11,6 +11,8 @@ from panelrank.functions.statistics import sharpe_ratio
 from panelrank.operators.bars import distinct_dates, on_dates, union_all, with_labels
 from panelrank.operators.groups import number_rows
 from panelrank.operators.portfolio import (
+    PORTFOLIO_SIZE,
+    WEIGHT_RATIO,
     daily_spreads,
     portfolio_legs,
     spread_summary,
@@ -24,17 +26,33 @@ GIVEN_RANK = "given_rank"
 UNKNOWN_SECTOR = -1.0
 
 
-def spreads_by(labelled: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+def spreads_by(
+    labelled: DataFrame,
+    order: str,
+    by: Sequence[str] = (),
+    size: int = PORTFOLIO_SIZE,
+    weight_ratio: float = WEIGHT_RATIO,
+) -> DataFrame:
     """The daily spread of going long the rows with the least ``order`` and short the greatest."""
-    rows = labelled.selectExpr(*by, DATE, CODE, LABEL, f"{order} AS _order")
-    return daily_spreads(portfolio_legs(rows, "_order", by), by)
+    return daily_spreads(portfolio_legs(labelled, order, by, size, weight_ratio), by)
 
 
-def backtest(labelled: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
+def backtest(
+    labelled: DataFrame,
+    order: str,
+    by: Sequence[str] = (),
+    size: int = PORTFOLIO_SIZE,
+    weight_ratio: float = WEIGHT_RATIO,
+) -> DataFrame:
     """:func:`spreads_by`, together with the size of each day's cross-section."""
-    sizes = labelled.groupBy(*by, DATE).agg(F.expr("count(*) AS n_securities"))
-    spreads = spreads_by(labelled, order, by).select(*by, DATE, "leg_size", "spread_return")
-    return sizes.join(spreads, [*by, DATE])
+    # Counting through the order makes both branches read the same columns, and so share shuffles.
+    n_securities = F.expr(f"count({order}) + count_if(({order}) IS NULL) AS n_securities")
+    spreads = spreads_by(labelled, order, by, size, weight_ratio)
+    return (
+        labelled.groupBy(*by, DATE)
+        .agg(n_securities)
+        .join(spreads.select(*by, DATE, "leg_size", "spread_return"), [*by, DATE])
+    )
 
 
 def forecast_metrics(labelled: DataFrame, forecast: str, by: Sequence[str] = ()) -> DataFrame:

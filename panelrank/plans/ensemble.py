@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 
 from panelrank.columns import KEY, LABEL, MODEL, PREDICTION, SCORE, SEQ, TRADE_VALUES
 from panelrank.models.model import BoostedModel
-from panelrank.operators.bars import bars_by_security, first_delivered, union_all
+from panelrank.operators.bars import (
+    bars_by_security,
+    distinct_dates,
+    first_delivered,
+    on_dates,
+    union_all,
+)
 from panelrank.operators.long_horizon import with_long_features
 from panelrank.operators.ranking import (
     DEFAULT_BLEND,
@@ -74,6 +80,7 @@ def blended_ranking(
 def historical_ranks(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """Each outside model's past ranks, the rule's ranks of the same securities, and the labels."""
     rule = with_rule_score(bars_by_security(prices)).select(*KEY, "rule_score", LABEL)
+    rule = on_dates(rule, distinct_dates(scores))
     rows = first_delivered(scores, [MODEL]).join(rule, [*KEY], "left")
     return rank_by_rule(rank_first_seen(rows, name="model_rank", by=[MODEL]), by=[MODEL])
 

@@ -1,5 +1,8 @@
 """The feature tables: 32 features for the batch model and 14 for the serving model."""
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from panelrank.operators.bars import (
     complete,
     first_delivered,
     labelled,
+    labelled_dates,
+    recent_history,
     union_all,
 )
 from panelrank.operators.long_horizon import (
@@ -93,11 +98,30 @@ def labelled_features(market: Market) -> DataFrame:
     return labelled(featured).select(DATE, *FEATURES, LABEL)
 
 
+def split_features(market: Market, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """:func:`labelled_features`, each row marked as train or holdout."""
+    dates = labelled_dates(market.read(PRICES))
+    return with_holdout_split(labelled_features(market), holdout_days, dates)
+
+
 def training_table(market: Market) -> DataFrame:
     """:func:`labelled_features`, computed once for jobs that read it many times."""
     return materialize(labelled_features(market))
 
 
+def features_since(
+    first_day: datetime.date, sources: Sequence[DataFrame], stock_list: DataFrame
+) -> DataFrame:
+    """The merged bars of price sources from ``first_day`` on, with the 32 batch features.
+
+    Splits reach only backward and windows only a month back, so older history is left out.
+    """
+    codes = union_all(rows.where(F.col(DATE) >= first_day).select(CODE) for rows in sources)
+    needs = codes.distinct().withColumn("n_bars", F.lit(SHORT_LOOKBACK))
+    bars = bars_by_security(*[recent_history(s, first_day, needs, SHORT_LOOKBACK) for s in sources])
+    return _affected_features(bars.withColumn("_affected", F.col(DATE) >= first_day), stock_list)
+
+
 def serving_features(prices: DataFrame, adjacent_rows: bool = False) -> DataFrame:
     """The serving model's dense training table. Incomplete bars take no place in its windows.
 
@@ -110,11 +134,9 @@ def serving_features(prices: DataFrame, adjacent_rows: bool = False) -> DataFram
     return featured.select(*KEY, *SERVING_FEATURES, LABEL)
 
 
-def export_feature_matrix(
-    table: DataFrame, folder: str, holdout_days: int = HOLDOUT_DAYS
-) -> DataFrame:
-    """Write labelled bars as feature arrays, a folder per split, and return them as read back."""
-    matrix = with_holdout_split(table, holdout_days).selectExpr(
+def export_feature_matrix(table: DataFrame, folder: str) -> DataFrame:
+    """Write :func:`split_features` as arrays, a folder per split, and return them as read back."""
+    matrix = table.selectExpr(
         *KEY,
         f"array({', '.join(f'double({name})' for name in FEATURES)}) AS features",
         f"{' + '.join(f'int({name} IS NULL)' for name in FEATURES)} AS n_missing",
@@ -157,21 +179,35 @@ class FeatureStore:
         For most securities those are the rows from the first new bar on, which need only a month
         of earlier bars. A new or changed split restates the security's whole history.
         """
+        first_day = prices.agg(F.min(DATE)).first()[0]
+        if first_day is None:
+            return
         new = first_delivered(prices).select(*KEY, *BAR_VALUES, LABEL)
-        stored = (
-            self._table.read()
-            .withColumn(DIVIDEND, F.expr(f"IF(dividend_flag = 1, {DIVIDEND}, NULL)"))
-            .withColumn("supervision_flag", F.expr("supervision_flag = 1"))
-            .select(*new.columns)
+        stored = self._bars()
+        may_split = f"bool_or({FACTOR} != 0 AND {FACTOR} != 1)"
+        needs = (
+            new.unionByName(stored.where(F.col(DATE) >= first_day))
+            .groupBy(CODE)
+            .agg(F.expr(f"IF({may_split}, double('inf'), {SHORT_LOOKBACK}) AS n_bars"))
         )
-        affected = with_features(_bars_to_recompute(stored, new), stock_list).where("_affected")
-        self._table.upsert(affected.select(*self._COLUMNS))
+        merged = _merge_new_bars(recent_history(stored, first_day, needs, SHORT_LOOKBACK), new)
+        self._table.upsert(_affected_features(merged, stock_list).select(*self._COLUMNS))
+
+    def _bars(self) -> DataFrame:
+        as_delivered = {
+            DIVIDEND: F.expr(f"IF(dividend_flag = 1, {DIVIDEND}, NULL)"),
+            "supervision_flag": F.expr("supervision_flag = 1"),
+        }
+        return self._table.read().withColumns(as_delivered).select(*KEY, *BAR_VALUES, LABEL)
 
 
-def _bars_to_recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The merged bars whose features change, marked ``_affected``, and those they look back on."""
+def _merge_new_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Lay new bars over stored ones, marking as ``_affected`` those whose features change."""
     values = [name for name in new.columns if name not in KEY]
-    merged = (
+    stored_factor = "coalesce(max(IF(_new, NULL, _factor)), 1)"
+    history = f"OVER ({NEWEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    first_new = f"min(IF(_new, {DATE}, NULL)) {history}"
+    return (
         union_all([stored.selectExpr("*", "false AS _new"), new.selectExpr("*", "true AS _new")])
         .repartition(CODE)
         .withColumn("_factor", clean_factor(FACTOR))
@@ -179,17 +215,14 @@ def _bars_to_recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
         .agg(
             *[F.expr(f"max_by({name}, _new) AS {name}") for name in values],
             F.expr("max(_new) AS _new"),
-            F.expr(
-                "max_by(_factor, _new) != coalesce(max(IF(_new, NULL, _factor)), 1) AS _new_split"
-            ),
+            F.expr(f"max_by(_factor, _new) != {stored_factor} AS _new_split"),
         )
+        .withColumn("_affected", F.expr(f"max(_new_split) {history} OR {DATE} >= {first_new}"))
     )
-    history = f"OVER ({NEWEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    first_new = f"min(IF(_new, {DATE}, NULL)) {history}"
-    affected = f"max(_new_split) {history} OR ({DATE} >= {first_new}) IS TRUE"
-    needed = f"max(_affected) OVER ({NEWEST_FIRST} ROWS {SHORT_LOOKBACK} PRECEDING)"
-    return (
-        merged.withColumn("_affected", F.expr(affected))
-        .withColumn("_needed", F.expr(needed))
-        .where("_needed")
-    )
+
+
+def _affected_features(bars: DataFrame, stock_list: DataFrame) -> DataFrame:
+    """Features of each security's latest bars, marked ``_affected``, from just the bars needed."""
+    later = f"lag(_affected, {SHORT_LOOKBACK}, true) OVER ({NEWEST_FIRST})"
+    needed = bars.withColumn("_needed", F.expr(later)).where("_needed")
+    return with_features(needed, stock_list).where("_affected").drop("_needed", "_affected")

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelrank.columns import MODEL, SPLIT, SUBMISSION
 from panelrank.operators import audits, profiles
 from panelrank.operators.bars import first_delivered
-from panelrank.operators.splits import with_holdout_split
 from panelrank.operators.validation import approximate_profile, ranking_checks, require_valid
 from panelrank.plans.backtests import GIVEN_RANK
-from panelrank.plans.features import FEATURES, labelled_features
+from panelrank.plans.features import FEATURES, labelled_features, split_features
 from panelrank.queries.features import history_bars
 from panelrank.sources.market import (
     BACKTEST_SCORES,
@@ -76,7 +75,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the 32 features in the training and holdout sets, to reveal drift."""
-    table = with_holdout_split(labelled_features(Market(spark, data_dir)))
+    table = split_features(Market(spark, data_dir))
     return profiles.approximate_quantiles(table, FEATURES, [SPLIT])
 
 

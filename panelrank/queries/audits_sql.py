@@ -86,7 +86,7 @@ FROM submissions JOIN dates USING (submission_id, trade_date) GROUP BY submissio
 
 _FEATURE_NAMES = [name.strip() for name in features_sql.FEATURE_LIST.split(",")]
 FEATURE_PROFILE = f"""
-SELECT feature, count(value) AS n_values, count(*) - count(value) AS n_nulls,
+SELECT feature, count(value) AS n_values, count(target_return) - count(value) AS n_nulls,
        min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value,
        CASE WHEN min(value) < max(value) AND isfinite(corr(value, target_return))
             THEN corr(value, target_return) END AS label_pearson

@@ -9,8 +9,8 @@ from panelrank.plans.batch_scoring import requested_features
 from panelrank.plans.features import (
     FeatureStore,
     export_feature_matrix,
-    labelled_features,
     serving_features,
+    split_features,
 )
 from panelrank.sources.market import FEED, PRICES, STOCK_LIST, SUPPLEMENT, Market
 from panelrank.sources.reports import write_feature_names
@@ -100,7 +100,7 @@ def incremental_feature_refresh(
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export labelled bars as feature arrays, split into a training and a holdout set."""
     folder = output_folder(spark, output_dir, "feature_matrix")
-    return export_feature_matrix(labelled_features(Market(spark, data_dir)), folder)
+    return export_feature_matrix(split_features(Market(spark, data_dir)), folder)
 
 
 def scoring_features(

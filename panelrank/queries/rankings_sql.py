@@ -33,11 +33,11 @@ def _neutralised(scores: str) -> str:
         FROM scores GROUP BY trade_date),
     medians AS (
         SELECT trade_date, (s[(len(s) + 1) // 2] + s[len(s) // 2 + 1]) / 2 AS day_median FROM days),
-    cohort AS (SELECT securities_code FROM ({RANGE_COHORTS}) WHERE cohort = 'train'),
     replaced AS (
-        SELECT *, securities_code IN (FROM cohort) AS in_cohort,
+        SELECT *, coalesce(cohort = 'train', false) AS in_cohort,
                CASE WHEN in_cohort THEN day_median ELSE score END AS neutral_score
-        FROM scores JOIN medians USING (trade_date))
+        FROM scores JOIN medians USING (trade_date)
+        LEFT JOIN ({RANGE_COHORTS}) USING (securities_code))
     SELECT {KEY}, score, day_median, in_cohort, neutral_score,
            {position("neutral_score DESC NULLS LAST, row_seq")} AS rank_no
     FROM replaced"""

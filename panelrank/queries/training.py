@@ -14,12 +14,12 @@ from panelrank.models.boosting import boost
 from panelrank.models.model import BoostedModel
 from panelrank.models.presets import COHORT, FALLBACK, PRIMARY, PRIMARY_FINAL, SHALLOW
 from panelrank.operators import splits
-from panelrank.operators.bars import bars_by_security, first_delivered, labelled, union_all
+from panelrank.operators.bars import first_delivered, labelled, labelled_dates, union_all
 from panelrank.operators.ranking import rank_by_score
 from panelrank.plans import experiments, training
 from panelrank.plans.baseline import QUICK_TRIAL_ROWS, RunOptions, run_baseline
 from panelrank.plans.batch_scoring import publish_forecasts
-from panelrank.plans.features import FEATURES, serving_features, training_table, with_features
+from panelrank.plans.features import FEATURES, features_since, serving_features, training_table
 from panelrank.queries.features import history_bars
 from panelrank.sources.market import PRICES, STOCK_LIST, SUPPLEMENT, Market
 from panelrank.sources.reports import write_importance
@@ -33,7 +33,9 @@ def holdout_split(
     spark: SparkSession, data_dir: str, holdout_days: int = splits.HOLDOUT_DAYS
 ) -> DataFrame:
     """Labelled bars split by time: the last dates for validation, the rest for training."""
-    return splits.with_holdout_split(_labels(Market(spark, data_dir)), holdout_days)
+    market = Market(spark, data_dir)
+    dates = labelled_dates(market.read(PRICES))
+    return splits.with_holdout_split(_labels(market), holdout_days, dates)
 
 
 def training_row_cap(
@@ -146,9 +148,9 @@ def saved_model_scoring(
     market = Market(spark, data_dir)
     folder = output_folder(spark, output_dir, "saved_model_scoring")
     model = _final_model(market, folder, final_rounds)
-    last_trained = market.read(PRICES).agg(F.max(DATE)).first()[0]
-    bars = bars_by_security(market.read(SUPPLEMENT), market.read(PRICES))
-    later = with_features(bars, market.read(STOCK_LIST)).where(F.col(DATE) > last_trained)
+    prices = market.read(PRICES)
+    first_day = prices.agg(F.date_add(F.max(DATE), 1)).first()[0]
+    later = features_since(first_day, [market.read(SUPPLEMENT), prices], market.read(STOCK_LIST))
     forecasts = model.predict(later).select(*KEY, LABEL, PREDICTION)
     return write_table(rank_by_score(forecasts, PREDICTION), folder, "predictions")
 

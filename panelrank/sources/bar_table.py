@@ -48,14 +48,15 @@ class BarTable:
         """Make ``rows`` the whole table."""
         self._write(rows, _SNAPSHOT)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with new keys and replace, whole, those with stored keys.
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert rows with new keys, replace those with stored keys, and return them as written.
 
         After ``max_changes`` upserts they are folded into a new snapshot, to keep reads cheap.
         """
-        self._write(rows, _CHANGES if self.exists() else _SNAPSHOT)
+        written = self._write(rows, _CHANGES if self.exists() else _SNAPSHOT)
         if len(self._revisions()) > self.max_changes:
             self.replace(self.read())
+        return written
 
     def _revisions(self) -> list[str]:
         """The latest snapshot and the changes since, oldest first."""
@@ -66,10 +67,10 @@ class BarTable:
     def _read(self, revision: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{revision}")
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         revisions = self._revisions()
         number = int(revisions[-1].split("-")[0]) + 1 if revisions else 0
-        write_table(rows, self.folder, f"{number:08d}-{uuid.uuid4().hex[:8]}-{kind}")
+        return write_table(rows, self.folder, f"{number:08d}-{uuid.uuid4().hex[:8]}-{kind}")
 
 
 def _newest_per_key(changes: list[DataFrame]) -> DataFrame:

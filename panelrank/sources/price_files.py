@@ -19,11 +19,9 @@ _LINES_PER_CHUNK = 1024
 
 def with_header(files: DataFrame, text: str) -> DataFrame:
     """Add ``header``, the names in the first line of ``text``; none if it is empty or broken."""
-    first_line = rf"regexp_extract({text}, r'(?s)\A\x{{FEFF}}?(.*?)(?:\r?\n|\z)')"
-    return (
-        files.withColumn("header", F.expr(f"nullif({first_line}, '')"))
-        .withColumn("header", F.coalesce(csv_fields("header"), F.array()))
-    )
+    first_line = F.regexp_replace(F.substring_index(text, "\n", 1), r"\A\uFEFF|\r\z", "")
+    lines = files.withColumn("header", F.nullif(first_line, F.lit("")))
+    return lines.withColumn("header", F.coalesce(csv_fields("header"), F.array()))
 
 
 def header_binding() -> Column:

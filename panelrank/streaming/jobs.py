@@ -10,6 +10,7 @@ from panelrank.columns import CLOSE, CODE, DATE, DELIVERY, FACTOR, KEY, SUBMISSI
 from panelrank.operators.adjustment import with_rounded_adjusted_close
 from panelrank.operators.audits import delivery_counts
 from panelrank.operators.bars import distinct_dates, union_all
+from panelrank.operators.groups import first_per_key
 from panelrank.operators.long_horizon import LONG_FEATURES, recent_closes
 from panelrank.operators.portfolio import with_running_sharpe
 from panelrank.plans.backtests import submitted_spreads
@@ -70,27 +71,26 @@ class AdjustedHistory(FeedJob):
         super().__init__(spark, folder)
         self._table = BarTable(spark, f"{folder}/published", self.schema)
         if not self._table.exists():
-            self._table.replace(self._adjusted(history))
+            self._table.replace(_adjusted(history))
+        latest_schema = f"{KEY_SCHEMA}, adjusted_close double"
+        self._latest = CarriedState(spark, f"{folder}/latest_prices", latest_schema, _latest_prices)
+        self._latest.seed(self._table.read())
 
     def published(self) -> DataFrame:
         return self._table.read().drop(FACTOR)
 
     def serve(self, batch: ServedBatch) -> None:
-        earlier = self._table.read().where(F.col(DATE) < batch.dates[0])
         splitting = batch.bars.where(f"{FACTOR} != 1").select(CODE)
-        restated = self._adjusted(union_all([earlier, batch.bars]).join(splitting, CODE, "left_semi"))
-        latest = earlier.groupBy(CODE).agg(F.expr(f"max_by(adjusted_close, {DATE}) AS _latest"))
+        earlier = self._table.read().where(F.col(DATE) < batch.dates[0])
+        restated = _adjusted(union_all([earlier, batch.bars]).join(splitting, CODE, "left_semi"))
+        latest = self._latest.before(batch.id).selectExpr(CODE, "adjusted_close AS _latest")
         appended = (
-            self._adjusted(batch.bars.join(splitting, CODE, "left_anti"))
+            _adjusted(batch.bars.join(splitting, CODE, "left_anti"))
             .join(latest, CODE, "left")
             .withColumn("adjusted_close", F.coalesce("adjusted_close", "_latest"))
             .drop("_latest")
         )
-        self._table.upsert(restated.unionByName(appended))
-
-    @staticmethod
-    def _adjusted(bars: DataFrame) -> DataFrame:
-        return with_rounded_adjusted_close(bars.select(*KEY, CLOSE, FACTOR)).drop("is_filled")
+        self._latest.advance(self._table.upsert(restated.unionByName(appended)), batch.id)
 
 
 class RunningSharpe(DailyJob):
@@ -110,3 +110,11 @@ class RunningSharpe(DailyJob):
         spreads = self._spreads.advance(submitted_spreads(ranks, self._prices), batch.id)
         self.publish(with_running_sharpe(spreads, [SUBMISSION]).where(batch.is_open(DATE)))
         return distinct_dates(ranks)
+
+
+def _adjusted(bars: DataFrame) -> DataFrame:
+    return with_rounded_adjusted_close(bars.select(*KEY, CLOSE, FACTOR)).drop("is_filled")
+
+
+def _latest_prices(bars: DataFrame) -> DataFrame:
+    return first_per_key(bars.select(*KEY, "adjusted_close"), [CODE], f"-unix_date({DATE})")

@@ -8,7 +8,9 @@ from panelrank.operators.bars import (
     distinct_dates,
     first_delivered,
     labelled,
+    labelled_dates,
     on_dates,
+    recent_history,
     served_bars,
     zero_non_finite,
 )
@@ -69,3 +71,22 @@ def test_undefined_values_can_be_set_to_zero(spark):
 def test_rows_are_kept_by_date(spark, days):
     dates = [day(n) for n in days]
     assert distinct_dates(on_dates(history(spark, x=[1.0, 2.0, 3.0]), dates)) == dates
+
+
+def test_a_label_on_a_repeat_does_not_make_its_date_labelled(spark):
+    rows = [
+        (day(0), 1, 1, 0.1),
+        (day(1), 1, 2, None), (day(1), 1, 3, 0.1),
+        (day(2), 1, 4, NAN), (day(2), 2, 5, 0.0),
+        (day(3), 1, 6, INF),
+    ]
+    prices = local_frame(spark, rows, f"{KEY_SCHEMA}, row_seq bigint, target_return double")
+    assert labelled_dates(prices) == [day(0), day(2)]
+
+
+def test_recent_history_reaches_further_back_only_where_it_must(wide_spark):
+    days = {1: range(12), 2: [0, 1, 9, 9, 9, 11], 3: range(12), 4: [0, 1]}
+    rows = [(day(n), code, 0, 1.0) for code, numbers in days.items() for n in numbers]
+    needs = local_frame(wide_spark, [(1, 2), (2, 2), (3, 99)], "securities_code bigint, n_bars int")
+    kept = recent_history(local_frame(wide_spark, rows, SCHEMA), day(10), needs, usual_need=2)
+    assert sorted(kept.collect()) == sorted(r for r in rows if r[1] in (2, 3) or r[0] >= day(6))

@@ -60,15 +60,15 @@ def test_a_hot_group_is_spread_over_several_tasks(wide_spark, rows):
     assert max(slices) < len(rows) / 3
 
 
+@pytest.mark.parametrize("by", [["grp"], []])
+@pytest.mark.parametrize("fan_in", [2, 512])
 @pytest.mark.parametrize("count", [0, 3, 5_000])
-def test_top_rows_are_the_head_of_each_group(either_spark, rows, count):
-    top = top_rows(local_frame(either_spark, rows, SCHEMA), ["grp"], best_first(), count, "position")
-    expected = {
-        (row_id, position)
-        for name in {r[0] for r in rows}
-        for position, row_id in enumerate(in_order([r for r in rows if r[0] == name])[:count])
-    }
-    assert {(row.id, row.position) for row in top.collect()} == expected
+def test_top_rows_are_the_head_of_each_group(wide_spark, rows, by, fan_in, count):
+    frame = local_frame(wide_spark, rows, SCHEMA)
+    top = top_rows(frame, by, best_first(), count, "position", fan_in)
+    groups = [[r for r in rows if r[0] == name] for name in {r[0] for r in rows}] if by else [rows]
+    expected = [pair for group in groups for pair in enumerate(in_order(group)[:count])]
+    assert sorted((row.position, row.id) for row in top.collect()) == sorted(expected)
 
 
 def test_median_is_exact(either_spark, rows):
