@@ -2,8 +2,8 @@
 
 A date's cross-section grows with the market, and one republished quote can make up a third of a
 table, so no group is assumed to fit one task. Each operation here reduces rows before they are
-shuffled or spreads a group over many tasks. A plain window or a broadcast is used only where
-:func:`is_small` has checked the input.
+shuffled or spreads a group over many tasks. A plain window or a broadcast is used only after a
+check of the size.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,12 @@ from panelrank.storage import materialize
 
 Order = Sequence[Column | str]
 
+# The session setting for the most rows of one group that a single task may take, and its default.
+MAX_GROUP_ROWS_SETTING = "spark.panelrank.maxGroupRows"
+MAX_GROUP_ROWS = 200_000
+# The most tasks whose partial results a single task may merge.
+FAN_IN = 512
+
 # Rows that the sample is expected to hold of a value that is just hot.
 _HOT_SAMPLE_ROWS = 50
 
@@ -28,6 +34,11 @@ def is_small(frame: DataFrame) -> bool:
     return _largest_source_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Store a frame that comes from large tables, to compute it once and learn its true size."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Keep, whole, the row of each key with the least ``order``. Rows that tie must be copies.
 
@@ -54,40 +65,57 @@ def number_rows(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and optionally the group's ``size``.
 
-    ``order`` should tell all rows of a group apart. Large inputs, and whole tables, are sorted
-    into ranges and stored. A group then lies in consecutive slices, and a row's position is its
-    place in its slice plus the group's rows in the slices before.
+    ``order`` should tell all rows of a group apart. Unless every group is known to fit a task,
+    the rows are sorted into ranges, which cuts a large group into consecutive slices.
     """
-    if by and is_small(rows):
+    if _groups_fit_a_task(rows, by):
         group = Window.partitionBy(*by)
         numbers = {position: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1}
         return rows.withColumns(numbers | ({size: F.count("*").over(group)} if size else {}))
+    sliced = rows.orderBy(*by, *order).withColumn("_slice", F.spark_partition_id())
+    return number_slices(sliced, by, ["_slice"], position, size).drop("_slice")
+
 
-    # Storing the sorted rows fixes the ids, which a second evaluation would assign differently.
-    ids = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    sliced = materialize(rows.orderBy(*by, *order).withColumns(ids))
-    run = F.struct("_slice", *by).alias("_run")
-    slices = Window.partitionBy(*by)
-    rows_before = F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_rows")
+def number_slices(
+    rows: DataFrame,
+    by: Sequence[str],
+    slice_key: Sequence[str],
+    position: str,
+    size: str | None = None,
+) -> DataFrame:
+    """Number rows that come in slices, each in order within one task, without moving them.
+
+    A row's position is its place in its slice plus its group's rows in the slices with a lower
+    ``slice_key``. The rows are stored first, since a second evaluation might slice them otherwise.
+    """
+    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    run = F.struct(*slice_key, *by).alias("_run")
+    group = Window.partitionBy(*by)
+    rows_before = F.sum("_rows").over(group.orderBy(*slice_key)) - F.col("_rows")
     offsets = (
-        sliced.groupBy("_slice", *by)
+        stored.groupBy(*slice_key, *by)
         .agg(F.expr("min(_id) AS _first_id"), F.expr("count(*) AS _rows"))
         .select(
             run,
             (rows_before - F.col("_first_id")).alias("_offset"),
-            *([F.sum("_rows").over(slices).alias(size)] if size else []),
+            *([F.sum("_rows").over(group).alias(size)] if size else []),
         )
     )
     return (
-        sliced.select("*", run)
-        .join(materialize(offsets), "_run")
+        stored.select("*", run)
+        .join(materialize_if_large(offsets), "_run")
         .withColumn(position, F.expr("_id + _offset"))
-        .drop("_run", "_slice", "_id", "_offset")
+        .drop("_run", "_id", "_offset")
     )
 
 
 def top_rows(
-    rows: DataFrame, by: Sequence[str], order: Order, count: int, position: str, fan_in: int = 512
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    count: int,
+    position: str,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group, with their ``position`` from 0.
 
@@ -100,12 +128,10 @@ def top_rows(
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(position, number).where(f"{position} <= {count}")
 
-    settings = _settings(rows)
-    scan_tasks = _largest_source_bytes(rows) // settings.filesMaxPartitionBytes()
-    has_many_tasks = max(scan_tasks, settings.numShufflePartitions()) > fan_in
+    has_many_tasks = _expected_tasks(rows) > fan_in
     if not by and not has_many_tasks:
         rows = rows.orderBy(*order).limit(count)
-    elif count > settings.windowGroupLimitThreshold():
+    elif count > _settings(rows).windowGroupLimitThreshold():
         return number_rows(rows, by, order, position).where(f"{position} < {count}")
     elif has_many_tasks:
         task_sets = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {fan_in}"))
@@ -118,11 +144,11 @@ def with_median(
 ) -> DataFrame:
     """Add the exact median of each group's non-null values.
 
-    ``spread_by`` tells a group's rows apart, so that a run of equal values is spread too.
+    ``spread_by`` tells a group's rows apart, so that a run of equal values is spread too. Large
+    groups take two passes over the rows, so store those first if they are costly to compute.
     """
-    if is_small(rows):
+    if _groups_fit_a_task(rows, by):
         return rows.withColumn(name, F.median(value).over(Window.partitionBy(*by)))
-    rows = materialize(rows)
     values = rows.select(*by, value, spread_by).where(f"{value} IS NOT NULL")
     group = F.struct(*by).alias("_group")
     medians = (
@@ -148,6 +174,24 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
+def _groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether a plain window will do. With many tasks to fill, counting is not worth a pass."""
+    if not by:
+        return False
+    if is_small(rows):
+        return True
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+    if limit == 0 or _expected_tasks(rows) > FAN_IN:
+        return False
+    return rows.groupBy(*by).count().where(f"count > {limit}").isEmpty()
+
+
+def _expected_tasks(frame: DataFrame) -> int:
+    settings = _settings(frame)
+    scan_tasks = _largest_source_bytes(frame) // settings.filesMaxPartitionBytes()
+    return max(scan_tasks, settings.numShufflePartitions())
+
+
 def _settings(frame: DataFrame):
     """The session's SQL settings, with sizes already parsed into bytes."""
     return frame.sparkSession._jsparkSession.sessionState().conf()

@@ -15,6 +15,7 @@ from panelrank.operators.bars import (
     on_dates,
     union_all,
 )
+from panelrank.operators.groups import materialize_if_large
 from panelrank.operators.long_horizon import with_long_features
 from panelrank.operators.ranking import (
     DEFAULT_BLEND,
@@ -31,7 +32,7 @@ from panelrank.operators.template import requested_keys
 
 def train_cohort(prices: DataFrame, size: int = COHORT_SIZE) -> DataFrame:
     """Codes of the securities on which the serving model is trained."""
-    return narrowest_cohort(label_ranges(bars_by_security(prices)), size)
+    return materialize_if_large(narrowest_cohort(label_ranges(bars_by_security(prices)), size))
 
 
 def with_served_rule_score(served: DataFrame, history: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def blended_ranking(
 
     The two ranks run over all served bars; a requested key without a bar comes last.
     """
-    scores = scored.select(*KEY, SEQ, score, "rule_score")
+    scores = materialize_if_large(scored.select(*KEY, SEQ, score, "rule_score"))
     ranks = rank_by_rule(with_model_rank(scores, cohort, score))
     ranks = ranks.select(*KEY, score, "model_rank", "rule_rank")
     return rank_by_blend(requested_keys(template).join(ranks, [*KEY], "left"), weights)
@@ -81,7 +82,7 @@ def historical_ranks(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """Each outside model's past ranks, the rule's ranks of the same securities, and the labels."""
     rule = with_rule_score(bars_by_security(prices)).select(*KEY, "rule_score", LABEL)
     rule = on_dates(rule, distinct_dates(scores))
-    rows = first_delivered(scores, [MODEL]).join(rule, [*KEY], "left")
+    rows = materialize_if_large(first_delivered(scores, [MODEL]).join(rule, [*KEY], "left"))
     return rank_by_rule(rank_first_seen(rows, name="model_rank", by=[MODEL]), by=[MODEL])
 
 

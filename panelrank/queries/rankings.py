@@ -14,6 +14,7 @@ from panelrank.operators.bars import (
     served_bars,
     union_all,
 )
+from panelrank.operators.groups import materialize_if_large
 from panelrank.operators.reversal import RULE_FEATURES, lowest_scoring_quotes
 from panelrank.plans import ensemble
 from panelrank.plans.batch_scoring import publish_scores, report_unmet
@@ -65,7 +66,7 @@ def lowest_rule_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each served day by the lowest rule score among each security's quotes."""
     market = Market(spark, data_dir)
     quotes = lowest_scoring_quotes(history_before_feed(market), market.read(FEED))
-    return ranking.rank_by_rule(quotes)
+    return ranking.rank_by_rule(materialize_if_large(quotes))
 
 
 def blend_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, KEY, RANK, SEQ
-from panelrank.operators.groups import first_per_key, lookup, number_rows
+from panelrank.operators.groups import first_per_key, lookup, number_slices
 from panelrank.operators.validation import InvalidRankingError
 from panelrank.sources.layouts import (
     PRICE_LAYOUT,
@@ -63,15 +63,10 @@ def _read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> Da
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
     """Add ``_file`` and ``row_seq`` to a file scan, within whose splits rows come in order."""
-    located = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _in_split",
-    )
-    return number_rows(located, [], ["_file", "_split", "_in_split"], SEQ).drop(
-        "_split", "_in_split"
+    splits = scan.selectExpr(
+        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
     )
+    return number_slices(splits, [], ["_file", "_split"], SEQ).drop("_split")
 
 
 def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] = ()) -> DataFrame:
@@ -82,9 +77,9 @@ def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] =
         f"WHEN {c.is_invalid} THEN concat('invalid {c.header}: ', coalesce({c.raw}, 'no value'))"
         for c in layout
     )
-    typed = fields.select(
-        *keep, *[field_text(f"`{column.header}`").alias(column.raw) for column in layout]
-    ).withColumns({column.name: column.parse(column.raw) for column in layout})
+    texts = [f"{field_text(f'`{column.header}`')} AS {column.raw}" for column in layout]
+    values = {column.name: column.parse(column.raw) for column in layout}
+    typed = fields.selectExpr(*keep, *texts).withColumns(values)
     return _fail_on(typed, F.expr(f"CASE {problems} END")).select(*keep, *_names(layout))
 
 

@@ -45,10 +45,8 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, layout: Sequence[CsvColumn] = PRICE_LAYOUT) -> DataFrame:
     """Add the typed columns of ``layout`` to lines, and the ``reason`` if one must be rejected."""
-    texts = {
-        column.raw: field_text(f"get(_fields, binding.places[{PRICE_LAYOUT.index(column)}])")
-        for column in layout
-    }
+    known_fields = f"transform(binding.places, place -> {field_text('get(_fields, place)')})"
+    texts = {column.raw: F.expr(f"_known[{PRICE_LAYOUT.index(column)}]") for column in layout}
     bad_values = " ".join(f"WHEN {c.is_invalid} THEN 'invalid {c.header}'" for c in layout)
     reason = f"""CASE
         WHEN _fields IS NULL THEN 'broken quoting'
@@ -57,10 +55,11 @@ def parse_lines(lines: DataFrame, layout: Sequence[CsvColumn] = PRICE_LAYOUT) ->
     END"""
     return (
         lines.withColumn("_fields", csv_fields("line"))
+        .withColumn("_known", F.expr(known_fields))
         .withColumns(texts)
         .withColumns({column.name: column.parse(column.raw) for column in layout})
         .withColumn("reason", F.expr(reason))
-        .drop("binding", "_fields", *texts)
+        .drop("binding", "_fields", "_known", *texts)
     )
 
 

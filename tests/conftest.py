@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from panelrank.operators.groups import MAX_GROUP_ROWS_SETTING
 from panelrank.session import build_session
 from tests.rough_market import write_rough_market
 
@@ -27,6 +28,7 @@ def wide_spark(spark) -> SparkSession:
     """A session in which no input counts as small, so that every job runs its large-scale plan."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "0")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")

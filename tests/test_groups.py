@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrank.operators.groups import (
+    MAX_GROUP_ROWS_SETTING,
     first_per_key,
     hot_values,
     is_small,
@@ -54,10 +55,19 @@ def test_no_rows_get_no_numbers(either_spark):
     assert numbered.count() == 0
 
 
-def test_a_hot_group_is_spread_over_several_tasks(wide_spark, rows):
-    numbered = number_rows(local_frame(wide_spark, rows, SCHEMA), ["grp"], best_first(), "position")
-    slices = [wide_spark.read.parquet(path).count() for path in numbered.inputFiles()]
-    assert max(slices) < len(rows) / 3
+def test_a_group_is_spread_over_several_tasks_once_it_exceeds_the_limit(spark, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def slice_sizes(limit: int) -> list[int]:
+        session.conf.set(MAX_GROUP_ROWS_SETTING, str(limit))
+        numbered = number_rows(local_frame(session, rows, SCHEMA), ["grp"], best_first(), "position")
+        return [session.read.parquet(path).count() for path in numbered.inputFiles()]
+
+    hot_rows = sum(row[0] == "hot" for row in rows)
+    assert slice_sizes(hot_rows) == []
+    assert max(slice_sizes(hot_rows - 1)) < hot_rows / 4
 
 
 @pytest.mark.parametrize("by", [["grp"], []])
