@@ -28,7 +28,8 @@ def feature_profile(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
             pearson("value", LABEL).alias("label_pearson"),
         )
     )
-    names = local_frame(labelled.sparkSession, enumerate(features), "feature_no int, feature string")
+    spark = labelled.sparkSession
+    names = local_frame(spark, enumerate(features), "feature_no int, feature string")
     named = names.join(profiles, "feature_no", "left").drop("feature_no")
     return named.fillna(0, ["n_values", "n_nulls"])
 
@@ -69,6 +70,6 @@ def approximate_daily_median(
 
 
 def _feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """One row per value. Spark compiles a narrow aggregate, but not one over all columns at once."""
+    """One row per value. A narrow aggregate compiles, whereas one over all columns does not."""
     values = ", ".join(f"double({name})" for name in features)
     return rows.selectExpr(*keep, f"posexplode(array({values})) AS (feature_no, value)")

@@ -8,7 +8,7 @@ forms: *restated* with every split, and *as known* on each day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrank.columns import CLOSE, CODE, DATE, DIVIDEND, FACTOR, KEY, SEQ
+from panelrank.columns import CLOSE, CODE, DIVIDEND, FACTOR, KEY, SEQ
 from panelrank.functions.numeric import finite_or_zero, quoted_price, simple_return
 from panelrank.operators.adjustment import with_rounded_adjusted_close
 from panelrank.operators.bars import (
@@ -93,7 +93,8 @@ def _with_score(bars: DataFrame, daily_return: Column, penalty: float) -> DataFr
     indicator = F.expr(f"IF({DIVIDEND} > 0, 1D, coalesce({DIVIDEND}, 0D))")
     return (
         bars.withColumn("return_1day", daily_return)
-        .withColumns({"return_1day": finite_or_zero("return_1day"), "dividend_indicator": indicator})
+        .withColumn("return_1day", finite_or_zero("return_1day"))
+        .withColumn("dividend_indicator", indicator)
         .withColumn("rule_score", F.expr(f"return_1day + {penalty}D * dividend_indicator"))
     )
 
@@ -110,10 +111,11 @@ def _with_earlier_bars(bars: DataFrame, least_factor: str = FACTOR) -> DataFrame
     is_safe = f"({_HAS_PRICE} AND abs({CLOSE}) * _shrink >= 0.1D) IS TRUE"
     is_needed = f"{FACTOR} != 1 OR ({_HAS_PRICE} AND NOT lead({is_safe}) OVER ({OLDEST_FIRST}))"
     bar = f"named_struct('close', {CLOSE}, 'factor', {FACTOR})"
+    previous = f"lag({bar}) OVER ({OLDEST_FIRST})"
     older = f"OVER ({OLDEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"
     return (
         bars.withColumn("_shrink", shrink.over(Window.partitionBy(CODE)))
-        .selectExpr("*", f"{is_needed} AS _needed", f"lag({bar}) OVER ({OLDEST_FIRST}) AS _previous")
+        .selectExpr("*", f"{is_needed} AS _needed", f"{previous} AS _previous")
         .selectExpr("*", f"collect_list(IF(_needed, {bar}, NULL)) {older} AS _older")
         .drop("_shrink", "_needed")
     )

@@ -47,7 +47,8 @@ WITH histories AS (
            count(*) FILTER (adjustment_factor NOT IN (0, 1)) AS n_splits
     FROM ({BARS}) GROUP BY securities_code),
 codes AS (SELECT securities_code FROM stock_list UNION SELECT securities_code FROM stock_prices)
-SELECT c.securities_code, c.securities_code IN (SELECT securities_code FROM stock_list) AS is_listed,
+SELECT c.securities_code,
+       c.securities_code IN (SELECT securities_code FROM stock_list) AS is_listed,
        (SELECT count(*) FROM stock_prices p WHERE p.securities_code = c.securities_code) AS n_rows,
        coalesce(h.n_bars, 0) AS n_bars, first_date, last_date,
        (SELECT count(DISTINCT trade_date) FROM stock_prices

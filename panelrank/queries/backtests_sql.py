@@ -103,7 +103,8 @@ SIZE_SWEEP = _summary(
 )
 
 _WEIGHTED = f"""
-SELECT *, unnest([0, 35, 50, 65, 100]) AS model_weight_pct FROM ({_labelled(BLENDED_MODEL_RANKS)})"""
+SELECT *, unnest([0, 35, 50, 65, 100]) AS model_weight_pct
+FROM ({_labelled(BLENDED_MODEL_RANKS)})"""
 WEIGHT_SWEEP = _summary(
     _WEIGHTED,
     "model_weight_pct / 100 * model_rank + (100 - model_weight_pct) / 100 * rule_rank",
@@ -144,6 +145,7 @@ SELECT submission_id, coalesce(d.sector17_code, -1) AS sector17_code,
        count(*) FILTER (side = 'long') AS n_long, count(*) FILTER (side = 'short') AS n_short,
        sum(IF(side = 'long', earned, -earned)) AS contribution
 FROM ({_POSITIONS})
-SEMI JOIN (FROM ({SUBMITTED_SPREADS}) WHERE spread_return NOT NULL) USING (submission_id, trade_date)
+SEMI JOIN (FROM ({SUBMITTED_SPREADS}) WHERE spread_return NOT NULL)
+    USING (submission_id, trade_date)
 LEFT JOIN ({DIMENSION}) d USING (securities_code)
 GROUP BY ALL"""

@@ -82,7 +82,8 @@ def rounded_closes_of(bars: str) -> str:
     return f"""
     WITH factors AS (
         SELECT *, CASE WHEN adjustment_factor NOT NULL
-                       THEN {_product_from_newest("adjustment_factor != 1")} END AS cumulative_factor
+                       THEN {_product_from_newest("adjustment_factor != 1")}
+                  END AS cumulative_factor
         FROM ({bars})),
     priced AS (SELECT *, {_quoted("cumulative_factor * close_price")} AS own_price FROM factors)
     SELECT *, last_value(own_price IGNORE NULLS) {_SO_FAR} AS adjusted_close FROM priced"""
@@ -93,8 +94,9 @@ def long_features_of(bars: str, sequence: str = BY_SECURITY, undefined: str = "N
     features = {}
     for name, k in _MONTHS.items():
         over = f"OVER ({sequence} ROWS {k - 1} PRECEDING)"
+        earlier_close = f"lag(close_price, {k}) OVER ({sequence})"
         features |= {
-            f"return_{name}": f"close_price / nullif(lag(close_price, {k}) OVER ({sequence}), 0) - 1",
+            f"return_{name}": f"close_price / nullif({earlier_close}, 0) - 1",
             f"volatility_{name}": f"""CASE WHEN count(change) {over} = {k}
                 THEN stddev_samp(change) {over} END""",
             f"ma_gap_{name}": f"""CASE WHEN count(close_price) {over} = {k}

@@ -34,7 +34,7 @@ def merge_scoring_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the training prices, merge in the supplement and then the feed, and read it all back."""
+    """Store the training prices, merge in the supplement and then the feed, and read them back."""
     market = Market(spark, data_dir)
     history = PriceHistory(spark, output_folder(spark, output_dir, "upsert_price_history"))
     for table in (PRICES, SUPPLEMENT, FEED):

@@ -17,8 +17,10 @@ CSV_TEXTS = (
     "",
     "Date,SecuritiesCode",
     f"{_HEADER},SupervisionFlag,Target\nr1,2021-04-01,1,1,2,.5,1.5e0,100.0,1.,,tRuE,-0.01\n",
-    "﻿Date,SecuritiesCode,Close\r\n2021-04-01, 7 ,NA\r\n\r\n2021-02-30,7,1\r\n2021-04-02,+8,inf",
-    'Close,"Date",Note,SecuritiesCode,Close\n"1.5","2021-04-01","a, ""b""",9,x\n1,2021-04-01,"a,9,2',
+    "\ufeffDate,SecuritiesCode,Close\r\n2021-04-01, 7 ,NA\r\n\r\n"
+    "2021-02-30,7,1\r\n2021-04-02,+8,inf",
+    'Close,"Date",Note,SecuritiesCode,Close\n"1.5","2021-04-01","a, ""b""",9,x\n'
+    '1,2021-04-01,"a,9,2',
     'RowId,Date,SecuritiesCode\n"",2021-04-01,1\n"a""",2021-04-01,1\na"b,2021-04-01,1\n"a"b,,1',
     "Date,SecuritiesCode,Volume\nDate,SecuritiesCode,Volume\n2021-04-01,1,1.5\n2021-04-01,1\n \n",
     "Date,SecuritiesCode,Open\n2021-4-1,1,1\n2021-04-01,1.0,1\n2021-04-01,1,1e999\n2021-04-01,1,1d",

@@ -40,7 +40,7 @@ def ranking_lines(folder: str) -> list[str]:
 
 
 def test_price_columns_are_bound_by_name_in_each_file(either_spark, folder):
-    file_with(folder, "﻿Close,Note,SecuritiesCode,Date\r\n10.5,x,1,2022-01-03\r\n", "a.csv")
+    file_with(folder, "\ufeffClose,Note,SecuritiesCode,Date\r\n10.5,x,1,2022-01-03\r\n", "a.csv")
     file_with(folder, 'Date,SecuritiesCode,Volume,Target\n\n2022-01-03,"1",1200.0,NaN', "b.csv")
     prices = read_price_csv(either_spark, folder).orderBy("row_seq")
     found = prices.select("trade_date", "securities_code", "close_price", "volume", "target_return")
@@ -145,7 +145,7 @@ def test_a_ranking_file_needs_the_exact_header(spark, folder):
 
 def test_the_metrics_report_nests_its_checks_and_spells_out_nulls(spark, rough_market, folder):
     run_metrics_report(spark, rough_market, folder)
-    lines = [line for p in Path(folder).glob("metrics/*.json") for line in p.read_text().splitlines()]
+    lines = "".join(path.read_text() for path in Path(folder).glob("metrics/*.json")).splitlines()
     (silent,) = [record for record in map(json.loads, lines) if record["model_name"] == "silent"]
     assert silent["validation_sharpe"] is None and silent["validation_rmse"] is None
     assert silent["submission_checks"]["rank_zero_based_per_date"] is True

@@ -62,7 +62,8 @@ def test_a_group_is_spread_over_several_tasks_once_it_exceeds_the_limit(spark, r
 
     def slice_sizes(limit: int) -> list[int]:
         session.conf.set(MAX_GROUP_ROWS_SETTING, str(limit))
-        numbered = number_rows(local_frame(session, rows, SCHEMA), ["grp"], best_first(), "position")
+        frame = local_frame(session, rows, SCHEMA)
+        numbered = number_rows(frame, ["grp"], best_first(), "position")
         return [session.read.parquet(path).count() for path in numbered.inputFiles()]
 
     hot_rows = sum(row[0] == "hot" for row in rows)

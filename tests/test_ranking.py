@@ -100,7 +100,8 @@ def test_legs_are_cut_to_size_on_wide_dates(either_spark, size):
     labels = [((n * 37) % 101) / 1000 for n in range(1_500)]
     weights = [2 - position / (size - 1) for position in range(size)]
     expected = sum(w * (labels[n] - labels[-1 - n]) for n, w in enumerate(weights)) / 1.5
-    assert spreads(cross_section(either_spark, target_return=labels), size=size) == approx([expected])
+    rows = cross_section(either_spark, target_return=labels)
+    assert spreads(rows, size=size) == approx([expected])
 
 
 @FEW_EXAMPLES
