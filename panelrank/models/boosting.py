@@ -30,7 +30,8 @@ from panelrank.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-_MIN_ROW_VISITS_PER_TASK = 200_000
+_STAGES_PER_CHECKPOINT = 12
+_MIN_ROW_VISITS_PER_TASK = 80_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -58,8 +59,8 @@ def boost(
 ) -> Fit:
     """Fit a model to labelled bars. Validation rows only decide which round is kept.
 
-    The result does not depend on how the input is ordered or split. ``trace_training`` also
-    records the curve on the training rows, at the price of one more pass per stage.
+    For a given number of cores, the result does not depend on how the input is ordered or split.
+    ``trace_training`` also records the curve on the training rows, in one more pass per stage.
     """
     if preset.set_aside_share:
         train, valid = set_aside(train, preset.set_aside_share, preset.seed)
@@ -98,9 +99,9 @@ def boost(
 class _Sample:
     """Rows with the model's ``fitted`` value so far and, if traced, its score after each round.
 
-    Labels and fitted values are held relative to the model's base. The rows are checkpointed
-    once and each stage's values are cached, so a lost executor costs only the time to apply the
-    trees again.
+    Labels and fitted values are held relative to the model's base. Each stage's values are cached,
+    and now and then checkpointed, which keeps the lineage short. A lost executor costs only the
+    time to apply the latest trees again.
     """
 
     def __init__(self, bars: DataFrame, model: BoostedModel, traced: bool) -> None:
@@ -114,6 +115,7 @@ class _Sample:
         self.curve: list[Score] = []
         self._traced = traced
         self._rate = model.learning_rate
+        self._stages = 0
         self._cached: list[DataFrame] = []
 
     def add(self, forest: RandomForestRegressionModel, trees: Sequence[Tree]) -> None:
@@ -122,8 +124,12 @@ class _Sample:
             self.curve += scores_by_tree(arrays, trees, self._rate)
         self.release(keep=1)
         fitted = f"fitted + {self._rate * len(trees)!r}D * prediction AS fitted"
-        self.rows = forest.transform(self.rows).selectExpr("features", "label", fitted).persist()
-        self._cached.append(self.rows)
+        self.rows = forest.transform(self.rows).selectExpr("features", "label", fitted)
+        self._stages += 1
+        if self._stages % _STAGES_PER_CHECKPOINT == 0:
+            self.rows = checkpoint(self.rows)
+        else:
+            self._cached.append(self.rows.persist())
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:

@@ -78,9 +78,11 @@ def test_trees_depend_on_neither_partitioning_nor_validation_rows(sides, fit):
 
 
 def test_growing_trees_in_stages_is_as_accurate_as_one_at_a_time(sides, fit):
-    classical = replace(PRESET, stage_step=0, round_limit=9)
+    classical = replace(PRESET, stage_step=0, round_limit=14, patience=None)
     one_at_a_time = boost(sides[0], FEATURES, classical, sides[1])
-    assert fit.valid_curve[8].rmse < 1.02 * one_at_a_time.valid_curve[8].rmse
+    assert one_at_a_time.valid_curve[-1] == approx(measured(one_at_a_time.model, sides[1]))
+    for index in (8, 13):
+        assert fit.valid_curve[index].rmse < 1.02 * one_at_a_time.valid_curve[index].rmse
 
 
 def test_a_preset_that_sets_rows_aside_ignores_the_holdout(sides):
