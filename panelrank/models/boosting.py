@@ -142,13 +142,13 @@ def _constant_model(
     """The model before its first round, and the number of training rows.
 
     MLlib's trees cannot take gaps, so a gap becomes the feature's training mean. Means are cut to
-    single precision, which hides the order in which their sums were taken.
+    seven digits, which hides the order in which their sums were taken.
     """
     means = [F.avg(finite(name)) for name in (LABEL, *features)]
     n_rows, *found = train.agg(F.count("*"), *means).first()
     if n_rows == 0:
         raise ValueError(f"there are no rows to train the {preset.name} model on")
-    base, *fills = (float(np.float32(mean or 0.0)) for mean in found)
+    base, *fills = (float(f"{mean or 0:.7g}") for mean in found)
     model = BoostedModel(preset.name, dict(zip(features, fills)), base, preset.learning_rate, [])
     return model, n_rows
 

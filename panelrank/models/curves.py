@@ -72,7 +72,7 @@ def scores_by_tree(rows: DataFrame, trees: Sequence[Tree], learning_rate: float)
         .groupBy("tree")
         .agg(*[F.sum(moment) for moment in _MOMENTS])
     )
-    return [_score(*sums) for _, *sums in sorted(totals.collect())]
+    return [_score(*sums) for _, *sums in sorted(totals.collect())] or [Score()] * len(trees)
 
 
 def _score(n: float, y: float, p: float, yy: float, pp: float, yp: float) -> Score:

@@ -140,9 +140,10 @@ def recent_history(
 
 
 def _without_hot_repeats(rows: DataFrame, hot_rows: int) -> DataFrame:
-    """Reduce the hot securities to bars, or all of them if that is the cheaper way."""
+    """Reduce the hot securities to bars, or all of them if there are few rows or many are hot."""
     hot = None if is_small(rows) else hot_values(rows, CODE, hot_rows)
     if hot is None:
         return first_per_key(rows, KEY, SEQ)
     is_hot = F.col(CODE).isin(hot)
-    return first_per_key(rows.where(is_hot), KEY, SEQ).unionByName(rows.where(~is_hot))
+    others = rows.where(~is_hot.eqNullSafe(True))
+    return first_per_key(rows.where(is_hot), KEY, SEQ).unionByName(others)

@@ -16,7 +16,7 @@ HOLDOUT_DAYS = 60
 COHORT_SIZE = 1000
 SEED = 42
 
-_DRAW_BUCKET_BITS = 12
+_DRAW_BUCKET_BITS = 8
 
 
 class Fold(NamedTuple):

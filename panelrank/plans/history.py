@@ -10,6 +10,7 @@ from panelrank.columns import BAR_VALUES, DATE, DELIVERY, KEY, LABEL, SEQ
 from panelrank.operators.bars import bars_by_security, distinct_dates, first_delivered, on_dates
 from panelrank.operators.reversal import RULE_INPUTS
 from panelrank.operators.securities import security_dimension
+from panelrank.operators.template import with_repeat_flag
 from panelrank.sources.bar_table import BarTable
 from panelrank.sources.csv_files import read_price_csv, read_stock_list_csv, read_template_csv
 from panelrank.sources.layouts import PRICE_LAYOUT, UNLABELLED_PRICE_LAYOUT
@@ -53,6 +54,11 @@ def load_security_dimension(spark: SparkSession, path: str, folder: str) -> Data
     return write_table(security_dimension(read_stock_list_csv(spark, path)), folder, "securities")
 
 
+def load_template(spark: SparkSession, path: str) -> DataFrame:
+    """Read the template from CSV, with each row's ``template_pos`` from 0 and repeats marked."""
+    return with_repeat_flag(read_template_csv(spark, path)).withColumnRenamed(SEQ, "template_pos")
+
+
 def ingest_files(files: DataFrame, folder: str, with_label: bool = True) -> DataFrame:
     """Parse archived price files into ``prices``, which is returned, and ``rejected_lines``."""
     layout = PRICE_LAYOUT if with_label else UNLABELLED_PRICE_LAYOUT

@@ -1,7 +1,7 @@
 """Strict readers for CSV files on storage. Columns are bound by header name, never by position.
 
-A path may be a file, a folder or a pattern. Where order matters, ``row_seq`` rises with the
-lines, files being taken in name order. An invalid value fails the job that reads it.
+A path may be a file, a folder or a pattern. Where order matters, ``row_seq`` counts the lines
+from 0, files being taken in name order. An invalid value fails the job that reads it.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, KEY, RANK, SEQ
-from panelrank.operators.groups import first_per_key, lookup, number_slices
+from panelrank.operators.groups import first_per_key, lookup, materialize_if_large, number_slices
 from panelrank.operators.validation import InvalidRankingError
 from panelrank.sources.layouts import (
     PRICE_LAYOUT,
@@ -31,7 +31,8 @@ def read_price_csv(spark: SparkSession, path: str, with_label: bool = True) -> D
     headers = with_header(first_per_key(lines, ["_file"], SEQ), "line").select(
         "_file", F.col(SEQ).alias("_header_seq"), header_binding()
     )
-    data_lines = lookup(lines, headers, ["_file"], SEQ).where(f"{SEQ} > _header_seq AND line != ''")
+    bound_lines = lookup(lines, materialize_if_large(headers), ["_file"], SEQ)
+    data_lines = bound_lines.where(f"{SEQ} > _header_seq AND line != ''")
     problem = F.expr("concat(reason, ' in ', _file, ': ', line)")
     return _fail_on(parse_lines(data_lines, layout), problem).select(SEQ, *_names(layout))
 

@@ -6,6 +6,9 @@ Every path goes through Hadoop's file system layer, so it may name HDFS or an ob
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -43,19 +48,36 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into an intermediate table that lasts until the application ends.
+    """Compute a frame once into an intermediate table in the shared folder.
 
     The result survives the loss of executors, can be read column by column, and has a true
-    size, from which Spark decides whether to broadcast it.
+    size, from which Spark decides whether to broadcast it. It lasts until the end of the
+    enclosing :func:`intermediate_scope`, or else of the application.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "intermediate")
     frame.write.parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
+    _scoped_tables.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def intermediate_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that :func:`materialize` makes in a block, for jobs that never end."""
+    made: list[str] = []
+    token = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for folder in made:
+            file_system, path = _resolve(spark, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage in the shared folder, keeping its partitions and row order."""
     shared_folder(frame.sparkSession)

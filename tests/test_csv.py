@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from panelrank.operators.template import MissingRanksError, number_template
+from panelrank.operators.template import MissingRanksError
 from panelrank.operators.validation import InvalidRankingError
 from panelrank.plans.batch_scoring import publish_scores
-from panelrank.plans.history import load_security_dimension
+from panelrank.plans.history import load_security_dimension, load_template
 from panelrank.queries.backtests import run_metrics_report
 from panelrank.queries.loading import ingest_price_files
 from panelrank.sources.csv_files import (
@@ -62,10 +62,8 @@ def test_template_order_survives_file_splits(spark, folder):
     for name, part in (("a.csv", codes[:100]), ("b.csv", codes[100:])):
         lines = ["Rank,SecuritiesCode,Date", *[f"0,{code},2022-01-03" for code in part]]
         file_with(folder, "\n".join(lines), name)
-    template = number_template(read_template_csv(session, folder))
-    assert [(r.securities_code, r.is_repeat) for r in sorted(template.collect())] == [
-        (code, n >= 250) for n, code in enumerate(codes)
-    ]
+    template = sorted(load_template(session, folder).collect())
+    assert template == [(n, day(0), code, n >= 250) for n, code in enumerate(codes)]
 
 
 @pytest.mark.parametrize("line", ["2022-02-30,1", "2022-1-3,1", "2022-01-03,1.5", "2022-01-03,"])

@@ -99,6 +99,11 @@ def test_constant_labels_have_no_correlation_and_keep_the_first_round(sides):
     assert [score.pearson for score in fit.valid_curve] == [None] * 3 and fit.best_round == 1
 
 
+def test_without_validation_rows_patience_still_runs_out(sides):
+    fit = boost(sides[0], FEATURES, replace(PRESET, patience=2), sides[1].limit(0))
+    assert fit.best_round == 1 and len(fit.valid_curve) == 3
+
+
 def test_impossible_fits_are_refused(sides):
     with pytest.raises(ValueError, match="needs validation rows"):
         boost(sides[0], FEATURES, PRESET)
