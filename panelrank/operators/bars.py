@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, DELIVERY, KEY, LABEL, SEQ, TRADE_VALUES
 from panelrank.functions.numeric import finite, finite_or_zero
-from panelrank.operators.groups import first_per_key, hot_values, is_small
+from panelrank.operators.groups import first_per_key, hot_values
+from panelrank.sizes import is_small
 from panelrank.storage import materialize
 
 OLDEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE}"
@@ -49,18 +50,21 @@ def served_bars(feed: DataFrame) -> DataFrame:
     return first_delivered(feed.where(ON_TIME).drop(DELIVERY))
 
 
-def bars_by_security(*sources: DataFrame, hot_rows: int = HOT_SECURITY_ROWS) -> DataFrame:
+def bars_by_security(
+    *sources: DataFrame, sequence: str = OLDEST_FIRST, hot_rows: int = HOT_SECURITY_ROWS
+) -> DataFrame:
     """The bars of price sources, placed by security for the windows that follow.
 
     Per key the source listed first wins, whole, and within a source the least ``row_seq``.
-    Repeats are dropped in the same shuffle that the windows need anyway. Only securities with
-    more than about ``hot_rows`` rows are reduced to bars beforehand, so that none floods a task.
+    Repeats are dropped in the shuffle that the windows need anyway, and in their sort too if they
+    follow the same ``sequence``. Only securities with more than about ``hot_rows`` rows are
+    reduced to bars beforehand, so that none floods a task.
     """
     rows = union_all(
         _without_hot_repeats(source.drop("row_id"), hot_rows).selectExpr("*", f"{n} AS _priority")
         for n, source in enumerate(sources)
     )
-    previous_date = F.expr(f"lag({DATE}) OVER ({OLDEST_FIRST}, _priority, {SEQ})")
+    previous_date = F.expr(f"lag({DATE}) OVER ({sequence}, _priority, {SEQ})")
     bars = rows.withColumn("_previous", previous_date).where(f"_previous IS DISTINCT FROM {DATE}")
     return null_non_finite(bars.drop("_priority", "_previous"))
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.sizes import expected_tasks, is_small, shuffle_partitions
 from panelrank.storage import materialize
 
 Order = Sequence[Column | str]
@@ -23,15 +24,7 @@ FAN_IN = 512
 
 # Rows that the sample is expected to hold of a value that is just hot.
 _HOT_SAMPLE_ROWS = 50
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether every table behind a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    What Spark would copy to every executor also fits one task. The check reads sizes from the
-    plan and runs no job; a source of unknown size counts as large.
-    """
-    return _largest_source_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
@@ -128,10 +121,10 @@ def top_rows(
         number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn(position, number).where(f"{position} <= {count}")
 
-    has_many_tasks = _expected_tasks(rows) > fan_in
+    has_many_tasks = expected_tasks(rows) > fan_in
     if not by and not has_many_tasks:
         rows = rows.orderBy(*order).limit(count)
-    elif count > _settings(rows).windowGroupLimitThreshold():
+    elif count > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         return number_rows(rows, by, order, position).where(f"{position} < {count}")
     elif has_many_tasks:
         task_sets = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {fan_in}"))
@@ -168,7 +161,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     """
     if is_small(table):
         return rows.join(F.broadcast(table), [*key], "left")
-    salts = _settings(rows).numShufflePartitions()
+    salts = shuffle_partitions(rows)
     salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
     copies = salted.select(*key, "_salt").distinct().join(table, [*key])
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
@@ -181,22 +174,6 @@ def _groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
     if is_small(rows):
         return True
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
-    if limit == 0 or _expected_tasks(rows) > FAN_IN:
+    if limit == 0 or expected_tasks(rows) > FAN_IN:
         return False
     return rows.groupBy(*by).count().where(f"count > {limit}").isEmpty()
-
-
-def _expected_tasks(frame: DataFrame) -> int:
-    settings = _settings(frame)
-    scan_tasks = _largest_source_bytes(frame) // settings.filesMaxPartitionBytes()
-    return max(scan_tasks, settings.numShufflePartitions())
-
-
-def _settings(frame: DataFrame):
-    """The session's SQL settings, with sizes already parsed into bytes."""
-    return frame.sparkSession._jsparkSession.sessionState().conf()
-
-
-def _largest_source_bytes(frame: DataFrame) -> int:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(i).stats().sizeInBytes() for i in range(sources.size()))

@@ -5,7 +5,6 @@ run along any other bounded sequence of bars.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from panelrank.functions.numeric import simple_return
 from panelrank.operators.adjustment import carried_forward
 from panelrank.operators.bars import NEWEST_FIRST, OLDEST_FIRST, null_non_finite, zero_non_finite
 from panelrank.operators.groups import number_rows
+from panelrank.operators.rolling import Rolling, with_rolling
 
 MONTHS = (1, 2, 3)
 BARS_PER_MONTH = 20
@@ -26,6 +26,8 @@ AVERAGE_GAPS = tuple(f"ma_gap_{months}month" for months in MONTHS)
 LONG_FEATURES = (*LONG_RETURNS, *VOLATILITIES, *AVERAGE_GAPS)
 SERVING_FEATURES = (*TRADE_VALUES, *LONG_FEATURES)
 
+_AVERAGES = tuple(f"_average_{months}month" for months in MONTHS)
+
 
 def with_long_returns(
     bars: DataFrame,
@@ -35,10 +37,7 @@ def with_long_returns(
 ) -> DataFrame:
     """Add ``return_*``. With ``fill_gaps`` a missing close first takes the one before it."""
     close = carried_forward(CLOSE, sequence) if fill_gaps else F.col(CLOSE)
-    returns = {
-        name: simple_return("_close", f"lag(_close, {months * month}) OVER ({sequence})")
-        for name, months in zip(LONG_RETURNS, MONTHS)
-    }
+    returns = _returns("_close", sequence, month)
     with_returns = bars.withColumn("_close", close).withColumns(returns).drop("_close")
     return null_non_finite(with_returns, returns)
 
@@ -46,53 +45,27 @@ def with_long_returns(
 def with_log_volatility(
     bars: DataFrame, sequence: str = OLDEST_FIRST, month: int = BARS_PER_MONTH
 ) -> DataFrame:
-    """Add ``volatility_*``, the sample deviation of a full window of log price changes.
-
-    A window's variation is that within its months plus that between their means. Every term is a
-    square, so nothing cancels and a constant price gives exactly 0.
-    """
-
-    def volatility(months: int) -> Column:
-        within = " + ".join(_last_months("_variance", months, sequence, month))
-        pairs = combinations(_last_months("_mean", months, sequence, month), 2)
-        between = "".join(f" + pow({a} - {b}, 2) / {months}" for a, b in pairs)
-        return F.expr(f"sqrt(({within}{between}) * {month} / {months * month - 1})")
-
-    monthly = {
-        "_mean": _over_full_month("avg", "_change", sequence, month),
-        "_variance": _over_full_month("var_pop", "_change", sequence, month),
-    }
-    return (
-        bars.withColumn("_change", F.expr(f"ln({CLOSE}) - ln(lag({CLOSE}) OVER ({sequence}))"))
-        .withColumns(monthly)
-        .withColumns({name: volatility(months) for name, months in zip(VOLATILITIES, MONTHS)})
-        .drop("_change", *monthly)
-    )
+    """Add ``volatility_*``, the sample deviation of a full window of log price changes."""
+    changes = bars.withColumn("_change", _log_change(sequence))
+    return with_rolling(changes, _volatilities(month), sequence).drop("_change")
 
 
 def with_moving_average_gap(
     bars: DataFrame, sequence: str = OLDEST_FIRST, month: int = BARS_PER_MONTH
 ) -> DataFrame:
     """Add ``ma_gap_*``, the plain ratio of the close to its mean over a full window."""
-
-    def gap(months: int) -> Column:
-        total = " + ".join(_last_months("_mean", months, sequence, month))
-        return F.expr(f"try_divide({CLOSE}, ({total}) / {months})")
-
-    return (
-        bars.withColumn("_mean", _over_full_month("avg", CLOSE, sequence, month))
-        .withColumns({name: gap(months) for name, months in zip(AVERAGE_GAPS, MONTHS)})
-        .drop("_mean")
-        .transform(null_non_finite, AVERAGE_GAPS)
-    )
+    gaps = _gaps_from_averages(with_rolling(bars, _averages(month), sequence))
+    return null_non_finite(gaps, AVERAGE_GAPS)
 
 
 def with_long_features(bars: DataFrame, sequence: str = OLDEST_FIRST) -> DataFrame:
-    """Add all nine features, with 0 wherever one is undefined."""
+    """Add all nine features in shared window passes, with 0 wherever one is undefined."""
+    month = BARS_PER_MONTH
     return (
-        bars.transform(with_long_returns, sequence)
-        .transform(with_log_volatility, sequence)
-        .transform(with_moving_average_gap, sequence)
+        bars.withColumns(_returns(CLOSE, sequence, month) | {"_change": _log_change(sequence)})
+        .transform(with_rolling, _volatilities(month) | _averages(month), sequence)
+        .transform(_gaps_from_averages)
+        .drop("_change")
         .transform(zero_non_finite, LONG_FEATURES)
     )
 
@@ -125,15 +98,27 @@ def recent_closes(bars: DataFrame) -> DataFrame:
     return aged.where(f"_age <= {LONG_LOOKBACK}").drop("_age")
 
 
-def _over_full_month(aggregate: str, value: str, sequence: str, month: int) -> Column:
-    over = f"OVER ({sequence} ROWS {month - 1} PRECEDING)"
-    return F.expr(f"IF(count({value}) {over} = {month}, {aggregate}({value}) {over}, NULL)")
+def _returns(close: str, sequence: str, month: int) -> dict[str, Column]:
+    return {
+        name: simple_return(close, f"lag({close}, {months * month}) OVER ({sequence})")
+        for name, months in zip(LONG_RETURNS, MONTHS)
+    }
 
 
-def _last_months(monthly: str, months: int, sequence: str, month: int) -> list[str]:
-    """A one-month aggregate now, a month ago, and so on.
+def _log_change(sequence: str) -> Column:
+    return F.expr(f"ln({CLOSE}) - ln(lag({CLOSE}) OVER ({sequence}))")
 
-    Spark walks through a sliding frame anew for every row. Building the longer windows from
-    lagged months visits 20 bars per row instead of 120.
-    """
-    return [monthly, *[f"lag({monthly}, {n * month}) OVER ({sequence})" for n in range(1, months)]]
+
+def _volatilities(month: int) -> dict[str, Rolling]:
+    spans = (months * month for months in MONTHS)
+    return {name: Rolling("std", "_change", span, span) for name, span in zip(VOLATILITIES, spans)}
+
+
+def _averages(month: int) -> dict[str, Rolling]:
+    spans = (months * month for months in MONTHS)
+    return {name: Rolling("mean", CLOSE, span, span) for name, span in zip(_AVERAGES, spans)}
+
+
+def _gaps_from_averages(bars: DataFrame) -> DataFrame:
+    gaps = {name: F.try_divide(CLOSE, average) for name, average in zip(AVERAGE_GAPS, _AVERAGES)}
+    return bars.withColumns(gaps).drop(*_AVERAGES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import DATE, DIVIDEND
 from panelrank.functions.numeric import finite, simple_return
 from panelrank.operators.bars import NEWEST_FIRST, null_non_finite
+from panelrank.operators.rolling import Rolling, with_rolling
 
 RETURN_SPANS = (1, 2, 5, 10, 20)
 # Bars in a window of daily returns, and how many of them must have a value.
@@ -37,22 +38,21 @@ def with_return_statistics(
     bars: DataFrame, spans: Mapping[int, int] = STATISTIC_SPANS
 ) -> DataFrame:
     """Add ``ret_mean_k`` and the sample deviation ``ret_std_k`` of the previous k ``ret_1``."""
-    statistics = {
-        f"ret_{name}_{span}": _over_previous_bars(aggregate, "ret_1", span, min_values)
-        for name, aggregate in (("mean", "avg"), ("std", "stddev_samp"))
-        for span, min_values in spans.items()
-    }
-    return null_non_finite(bars.withColumns(statistics), statistics)
+    return _over_previous_bars(bars, _return_statistics(spans))
 
 
 def with_volume_ratio(
     bars: DataFrame, span: int = VOLUME_SPAN, min_values: int = VOLUME_MIN_VALUES
 ) -> DataFrame:
     """Add ``volume_mean_k`` over the previous k bars and ``volume_ratio_k``, the volume over it."""
-    mean = f"volume_mean_{span}"
-    return bars.withColumn(mean, _over_previous_bars("avg", "volume", span, min_values)).withColumn(
-        f"volume_ratio_{span}", F.try_divide("volume", mean)
-    )
+    with_mean = _over_previous_bars(bars, _volume_mean(span, min_values))
+    return with_mean.withColumns(_volume_ratio(span))
+
+
+def with_recent_statistics(bars: DataFrame) -> DataFrame:
+    """Add the usual return statistics and volume ratio together, for the cost of one of them."""
+    wanted = _return_statistics(STATISTIC_SPANS) | _volume_mean(VOLUME_SPAN, VOLUME_MIN_VALUES)
+    return _over_previous_bars(bars, wanted).withColumns(_volume_ratio(VOLUME_SPAN))
 
 
 def with_bar_features(bars: DataFrame) -> DataFrame:
@@ -73,6 +73,21 @@ def with_bar_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def _over_previous_bars(aggregate: str, value: str, span: int, min_values: int) -> Column:
-    over = f"OVER ({NEWEST_FIRST} ROWS BETWEEN 1 FOLLOWING AND {span} FOLLOWING)"
-    return F.expr(f"IF(count({value}) {over} >= {min_values}, {aggregate}({value}) {over}, NULL)")
+def _return_statistics(spans: Mapping[int, int]) -> dict[str, Rolling]:
+    return {
+        f"ret_{statistic}_{span}": Rolling(statistic, "ret_1", span, min_values)
+        for statistic in ("mean", "std")
+        for span, min_values in spans.items()
+    }
+
+
+def _volume_mean(span: int, min_values: int) -> dict[str, Rolling]:
+    return {f"volume_mean_{span}": Rolling("mean", "volume", span, min_values)}
+
+
+def _volume_ratio(span: int) -> dict[str, Column]:
+    return {f"volume_ratio_{span}": F.try_divide("volume", f"volume_mean_{span}")}
+
+
+def _over_previous_bars(bars: DataFrame, statistics: Mapping[str, Rolling]) -> DataFrame:
+    return null_non_finite(with_rolling(bars, statistics, NEWEST_FIRST, following=True), statistics)

@@ -28,15 +28,14 @@ from panelrank.operators.securities import security_dimension, with_security_fea
 from panelrank.operators.short_horizon import (
     SHORT_LOOKBACK,
     with_bar_features,
-    with_return_statistics,
+    with_recent_statistics,
     with_short_returns,
-    with_volume_ratio,
 )
 from panelrank.operators.splits import HOLDOUT_DAYS, with_holdout_split
 from panelrank.sources.bar_table import BarTable
 from panelrank.sources.market import PRICES, STOCK_LIST, Market
 from panelrank.sources.reports import write_feature_names
-from panelrank.storage import materialize
+from panelrank.storage import claim, materialize
 
 # The batch model's features in order, with their types. Codes and sectors are plain numbers.
 _FEATURE_TYPES = {
@@ -81,8 +80,7 @@ def with_price_features(bars: DataFrame) -> DataFrame:
     return (
         bars.transform(with_adjusted_close)
         .transform(with_short_returns)
-        .transform(with_return_statistics)
-        .transform(with_volume_ratio)
+        .transform(with_recent_statistics)
         .transform(with_bar_features)
     )
 
@@ -94,8 +92,8 @@ def with_features(bars: DataFrame, stock_list: DataFrame) -> DataFrame:
 
 def labelled_features(market: Market) -> DataFrame:
     """The batch features and the label of every labelled bar in the price history."""
-    featured = with_features(bars_by_security(market.read(PRICES)), market.read(STOCK_LIST))
-    return labelled(featured).select(DATE, *FEATURES, LABEL)
+    bars = bars_by_security(market.read(PRICES), sequence=NEWEST_FIRST)
+    return labelled(with_features(bars, market.read(STOCK_LIST))).select(DATE, *FEATURES, LABEL)
 
 
 def split_features(market: Market, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -118,7 +116,8 @@ def features_since(
     """
     codes = union_all(rows.where(F.col(DATE) >= first_day).select(CODE) for rows in sources)
     needs = codes.distinct().withColumn("n_bars", F.lit(SHORT_LOOKBACK))
-    bars = bars_by_security(*[recent_history(s, first_day, needs, SHORT_LOOKBACK) for s in sources])
+    recent = [recent_history(rows, first_day, needs, SHORT_LOOKBACK) for rows in sources]
+    bars = bars_by_security(*recent, sequence=NEWEST_FIRST)
     return _affected_features(bars.withColumn("_affected", F.col(DATE) >= first_day), stock_list)
 
 
@@ -143,9 +142,10 @@ def export_feature_matrix(table: DataFrame, folder: str) -> DataFrame:
         LABEL,
         SPLIT,
     )
-    matrix.write.parquet(f"{folder}/matrix", mode="overwrite", partitionBy=SPLIT)
+    path = claim(table.sparkSession, folder, "matrix")
+    matrix.write.parquet(path, mode="overwrite", partitionBy=SPLIT)
     write_feature_names(table.sparkSession, folder, FEATURES)
-    return table.sparkSession.read.schema(matrix.schema).parquet(f"{folder}/matrix")
+    return table.sparkSession.read.schema(matrix.schema).parquet(path)
 
 
 class FeatureStore:
@@ -169,7 +169,7 @@ class FeatureStore:
 
     def build(self, prices: DataFrame, stock_list: DataFrame) -> None:
         """Compute the table from scratch and record its feature names."""
-        featured = with_features(bars_by_security(prices), stock_list)
+        featured = with_features(bars_by_security(prices, sequence=NEWEST_FIRST), stock_list)
         self._table.replace(featured.select(*self._COLUMNS))
         write_feature_names(self._spark, self._folder, FEATURES)
 

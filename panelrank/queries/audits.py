@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.columns import MODEL, SPLIT, SUBMISSION
 from panelrank.operators import audits, profiles
-from panelrank.operators.bars import first_delivered
+from panelrank.operators.bars import NEWEST_FIRST, first_delivered
 from panelrank.operators.validation import approximate_profile, ranking_checks, require_valid
 from panelrank.plans.backtests import GIVEN_RANK
 from panelrank.plans.features import FEATURES, labelled_features, split_features
@@ -52,7 +52,7 @@ def security_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjustment_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per security, where the two adjusted closes part and how far hindsight moves its returns."""
-    return audits.adjustment_disagreements(history_bars(spark, data_dir))
+    return audits.adjustment_disagreements(history_bars(spark, data_dir, NEWEST_FIRST))
 
 
 def validate_submissions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import CODE, DATE, KEY, LABEL, MODEL, RANK, SCORE, SUBMISSION
 from panelrank.functions.statistics import pearson, rmse
 from panelrank.operators.bars import (
+    NEWEST_FIRST,
     distinct_dates,
     first_delivered,
     labelled,
@@ -50,7 +51,7 @@ def reversal_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The daily return of buying losers and shorting winners. Its Sharpe ratio is reported."""
-    bars = labelled(with_price_features(history_bars(spark, data_dir)))
+    bars = labelled(with_price_features(history_bars(spark, data_dir, NEWEST_FIRST)))
     folder = output_folder(spark, output_dir, "reversal_backtest")
     spreads = write_table(backtests.backtest(bars, "ret_1"), folder, "daily_spreads")
     write_metrics(spread_summary(spreads), folder)
@@ -65,7 +66,7 @@ def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return, volume and range feature as a ranking signal of its own."""
-    bars = labelled(with_price_features(history_bars(spark, data_dir)))
+    bars = labelled(with_price_features(history_bars(spark, data_dir, NEWEST_FIRST)))
     return backtests.signal_summary(bars, SIGNALS).drop("std_spread")
 
 

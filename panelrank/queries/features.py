@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelrank.columns import CLOSE, DATE, DIVIDEND, KEY, SEQ
 from panelrank.operators import adjustment, long_horizon, reversal, securities, short_horizon
-from panelrank.operators.bars import bars_by_security, complete, first_delivered, served_bars
+from panelrank.operators.bars import (
+    NEWEST_FIRST,
+    OLDEST_FIRST,
+    bars_by_security,
+    complete,
+    first_delivered,
+    served_bars,
+)
 from panelrank.plans.batch_scoring import requested_features
 from panelrank.plans.features import (
     FeatureStore,
@@ -17,20 +24,20 @@ from panelrank.sources.reports import write_feature_names
 from panelrank.storage import output_folder, write_table
 
 
-def history_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the training prices, placed by security."""
-    return bars_by_security(Market(spark, data_dir).read(PRICES))
+def history_bars(spark: SparkSession, data_dir: str, sequence: str = OLDEST_FIRST) -> DataFrame:
+    """The bars of the training prices, placed and sorted for windows along ``sequence``."""
+    return bars_by_security(Market(spark, data_dir).read(PRICES), sequence=sequence)
 
 
 def adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every close restated for later splits, so that prices compare across time."""
-    bars = adjustment.with_adjusted_close(history_bars(spark, data_dir))
+    bars = adjustment.with_adjusted_close(history_bars(spark, data_dir, NEWEST_FIRST))
     return bars.select(*KEY, CLOSE, "cumulative_factor", "adjusted_close")
 
 
 def adjusted_close_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes restated as the reversal rule sees them: rounded to 0.1, with gaps filled."""
-    bars = adjustment.with_rounded_adjusted_close(history_bars(spark, data_dir))
+    bars = adjustment.with_rounded_adjusted_close(history_bars(spark, data_dir, NEWEST_FIRST))
     return bars.select(*KEY, "cumulative_factor", "adjusted_close", "is_filled")
 
 
@@ -54,7 +61,8 @@ def lagged_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's volume against the security's mean over the previous 20 bars."""
-    return short_horizon.with_volume_ratio(history_bars(spark, data_dir).select(*KEY, "volume"))
+    bars = history_bars(spark, data_dir, NEWEST_FIRST)
+    return short_horizon.with_volume_ratio(bars.select(*KEY, "volume"))
 
 
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +167,7 @@ def long_features_within_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_features_restated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reversal rule's inputs and score, over history restated for every split now known."""
-    bars = reversal.with_restated_rule_score(history_bars(spark, data_dir))
+    bars = reversal.with_restated_rule_score(history_bars(spark, data_dir, NEWEST_FIRST))
     return bars.select(*KEY, *reversal.RULE_FEATURES)
 
 

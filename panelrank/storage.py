@@ -16,6 +16,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's file listings pass over names that start with an underscore.
+_CLAIMS = "_claims"
+
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
@@ -84,9 +87,23 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the output ``name`` in ``folder``, which a repeated write may then replace.
+
+    The first write leaves a mark beside the path. Whatever lies there without that mark belongs
+    to someone else, and raises ``FileExistsError`` instead of being replaced.
+    """
+    path, mark = f"{folder}/{name}", f"{folder}/{_CLAIMS}/{name}"
+    if not exists(spark, mark):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not an output of these jobs; choose another folder")
+        write_text(spark, mark, "")
+    return path
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a frame as the Parquet table ``name`` in ``folder`` and return it as read back."""
-    path = f"{folder}/{name}"
+    path = claim(frame.sparkSession, folder, name)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

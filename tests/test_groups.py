@@ -10,13 +10,13 @@ from panelrank.operators.groups import (
     MAX_GROUP_ROWS_SETTING,
     first_per_key,
     hot_values,
-    is_small,
     lookup,
     number_rows,
     top_rows,
     with_median,
 )
 from panelrank.session import local_frame
+from panelrank.sizes import is_small
 from panelrank.storage import materialize
 
 SCHEMA = "grp string, id bigint, value double"
@@ -114,3 +114,12 @@ def test_only_inputs_of_known_small_size_are_small(spark):
     assert is_small(stored.join(stored, "id"))
     assert not is_small(stored.join(spark.range(10**9), "id"))
     assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint"))
+
+
+@pytest.mark.parametrize(
+    ("threshold", "small"), [("8000", True), ("7999b", False), ("7k", False), ("8KB", True)]
+)
+def test_the_size_threshold_may_have_a_unit(spark, threshold, small):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert is_small(session.range(1_000)) == small

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from panelrank.plans.features import labelled_features
+from panelrank.plans.features import labelled_features, serving_features
 from panelrank.queries import backtests, features, loading, rankings
-from panelrank.sources.market import Market
+from panelrank.sources.market import PRICES, Market
 
 
 @pytest.fixture
@@ -55,3 +55,19 @@ def test_legs_are_cut_before_the_shuffle(plan_of):
 def test_no_date_goes_to_a_single_task(plan_of, job):
     plan = plan_of(job)
     assert ["trade_date"] not in shuffle_keys(plan) and "Window" not in plan
+
+
+@pytest.mark.parametrize(
+    "table", [labelled_features, lambda market: serving_features(market.read(PRICES))]
+)
+def test_feature_code_is_small_enough_for_the_jvm_to_compile(spark, small_market, capsys, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table(Market(session, small_market)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("job", [features.lagged_return_stats, features.log_volatility])
+def test_repeats_are_dropped_in_the_sort_that_the_windows_need(plan_of, job):
+    assert len(re.findall(r"^\(\d+\) Sort$", plan_of(job), re.MULTILINE)) == 1
