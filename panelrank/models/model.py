@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import PREDICTION
 from panelrank.models.trees import Tree, feature_matrix
 from panelrank.session import local_frame
-from panelrank.storage import exists, read_text, write_text
+from panelrank.storage import claim, exists, read_text, write_text
 
 MODEL_FILE = "model.json"
 _SAVED_MARKER = "_MODEL_SAVED"
@@ -75,7 +75,7 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model, with its feature names and fill values, in ``folder``."""
-        write_text(spark, f"{folder}/{MODEL_FILE}", json.dumps(asdict(self)))
+        write_text(spark, claim(spark, folder, MODEL_FILE), json.dumps(asdict(self)))
         write_text(spark, f"{folder}/{_SAVED_MARKER}", "")
 
     @staticmethod

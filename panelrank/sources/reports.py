@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import KEY, RANK, TEMPLATE_SEQ
 from panelrank.operators.validation import CHECKS, ranking_checks, require_valid
 from panelrank.sources.layouts import RANKING_LAYOUT
-from panelrank.storage import materialize, read_text, write_text
+from panelrank.storage import claim, materialize, read_text, write_text
 
 RANKING = "ranking"
 IMPORTANCE = "feature_importance"
@@ -30,8 +30,9 @@ def write_ranking(ranking: DataFrame, folder: str, single_file: bool = False) ->
     lines = ranking.orderBy(TEMPLATE_SEQ).selectExpr(
         *[f"{column.name} AS {column.header}" for column in RANKING_LAYOUT]
     )
+    path = claim(ranking.sparkSession, folder, RANKING)
     (lines.coalesce(1) if single_file else lines).write.csv(
-        f"{folder}/{RANKING}", mode="overwrite", header=True, dateFormat="yyyy-MM-dd"
+        path, mode="overwrite", header=True, dateFormat="yyyy-MM-dd"
     )
     return checks.select(*CHECKS)
 
@@ -39,7 +40,7 @@ def write_ranking(ranking: DataFrame, folder: str, single_file: bool = False) ->
 def write_importance(importance: DataFrame, folder: str) -> None:
     """Write a model's features, one line each, from the most important down."""
     lines = importance.coalesce(1).sortWithinPartitions("place").select("feature", "importance")
-    lines.write.csv(f"{folder}/{IMPORTANCE}", mode="overwrite", header=True)
+    lines.write.csv(claim(lines.sparkSession, folder, IMPORTANCE), mode="overwrite", header=True)
 
 
 def write_metrics(metrics: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +52,9 @@ def write_metrics(metrics: DataFrame, folder: str) -> DataFrame:
     records = metrics
     if has_checks:
         records = metrics.withColumn(_NESTED_CHECKS, F.struct(*CHECKS)).drop(*CHECKS)
-    records.write.json(f"{folder}/{METRICS}", mode="overwrite", ignoreNullFields=False)
-    stored = metrics.sparkSession.read.json(f"{folder}/{METRICS}", records.schema)
+    path = claim(metrics.sparkSession, folder, METRICS)
+    records.write.json(path, mode="overwrite", ignoreNullFields=False)
+    stored = metrics.sparkSession.read.json(path, records.schema)
     if has_checks:
         stored = stored.select("*", f"{_NESTED_CHECKS}.*")
     return stored.select(*metrics.columns)
@@ -60,7 +62,7 @@ def write_metrics(metrics: DataFrame, folder: str) -> DataFrame:
 
 def write_feature_names(spark: SparkSession, folder: str, features: Sequence[str]) -> None:
     """Record which columns of a stored table are its features, in order."""
-    write_text(spark, f"{folder}/{FEATURE_NAMES}", json.dumps(list(features)))
+    write_text(spark, claim(spark, folder, FEATURE_NAMES), json.dumps(list(features)))
 
 
 def read_feature_names(spark: SparkSession, folder: str) -> tuple[str, ...]:

@@ -79,6 +79,12 @@ class AdjustedHistory(FeedJob):
     def published(self) -> DataFrame:
         return self._table.read().drop(FACTOR)
 
+    def process(self, batch: Batch) -> Sequence[datetime.date]:
+        served_dates = super().process(batch)
+        if not served_dates:
+            self._latest.pass_on(batch.id)
+        return served_dates
+
     def serve(self, batch: ServedBatch) -> None:
         splitting = batch.bars.where(f"{FACTOR} != 1").select(CODE)
         earlier = self._table.read().where(F.col(DATE) < batch.dates[0])

@@ -14,6 +14,7 @@ from panelrank.storage import (
     move,
     read_text,
     shared_folder,
+    write_table,
     write_text,
 )
 
@@ -48,3 +49,12 @@ def test_a_move_never_replaces_anything(spark, folder):
         move(spark, f"{folder}/a", f"{folder}/b")
     move(spark, f"{folder}/a", f"{folder}/c")
     assert [read_text(spark, f"{folder}/{name}") for name in "bc"] == ["kept", "終値"]
+
+
+def test_a_write_replaces_an_earlier_output_but_nothing_else(spark, folder):
+    write_table(spark.range(5), folder, "ours")
+    assert write_table(spark.range(3), folder, "ours").count() == 3
+    write_text(spark, f"{folder}/theirs/notes.txt", "kept")
+    with pytest.raises(FileExistsError, match="theirs"):
+        write_table(spark.range(3), folder, "theirs")
+    assert read_text(spark, f"{folder}/theirs/notes.txt") == "kept"
