@@ -4,6 +4,11 @@
 unshrunk and scans the data once per level of every tree. So boosting runs in stages instead: each
 stage has MLlib grow several trees at once on bootstrap samples of the current residuals, and adds
 each of them with the learning rate. A preset of 3,000 rounds then takes 25 stages.
+
+Bootstrap samples of many rows are nearly alike, yet each costs a visit to every row. So large
+training sets are dealt into random *shares*, and a stage's trees are divided among them, as in
+stochastic gradient boosting. Every row still counts in every stage, but a stage costs no more
+visits than a single tree once there are as many shares as trees.
 """
 
 import logging
@@ -11,25 +16,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, LABEL
 from panelrank.functions.numeric import finite
 from panelrank.models.curves import Score, early_stop, scores_by_tree
-from panelrank.models.model import BoostedModel, filled_features
+from panelrank.models.model import BoostedModel, filled_features, sum_of_trees
 from panelrank.models.presets import Preset
 from panelrank.models.trees import Tree, trees_of
-from panelrank.operators.splits import set_aside
+from panelrank.operators.splits import random_share, set_aside
 from panelrank.session import run_together
 from panelrank.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
+_SHARE = "share"
 _STAGES_PER_CHECKPOINT = 12
 _MIN_ROW_VISITS_PER_TASK = 80_000
 _MAX_ROWS_PER_TASK = 2_000_000
@@ -59,7 +66,7 @@ def boost(
 ) -> Fit:
     """Fit a model to labelled bars. Validation rows only decide which round is kept.
 
-    For a given number of cores, the result does not depend on how the input is ordered or split.
+    On a given set of executors, the result does not depend on how the input is ordered or split.
     ``trace_training`` also records the curve on the training rows, in one more pass per stage.
     """
     if preset.set_aside_share:
@@ -68,7 +75,8 @@ def boost(
         raise ValueError(f"the preset {preset.name} stops early and needs validation rows")
 
     model, train_rows = _constant_model(train, features, preset)
-    training = _Sample(_in_repeatable_order(train, train_rows, preset), model, trace_training)
+    layout = _Layout.of(train, train_rows, preset)
+    training = _Sample(layout.arrange(train, preset.seed), model, trace_training, keep=[_SHARE])
     validation = _Sample(valid, model, traced=True) if valid is not None else None
     samples = [sample for sample in (training, validation) if sample]
 
@@ -76,9 +84,8 @@ def boost(
     best_round = last_round = None
     try:
         while len(trees) < preset.round_limit and last_round is None:
-            forest = _grow_stage(training.rows, preset, len(trees))
-            stage = trees_of(forest)
-            run_together(train.sparkSession, *[partial(s.add, forest, stage) for s in samples])
+            stage = _grow_stage(training.rows, layout, preset, len(trees))
+            run_together(train.sparkSession, *[partial(s.add, stage) for s in samples])
             trees += stage
             if preset.patience:
                 losses = (score.loss(preset.metric) for score in validation.curve)
@@ -104,12 +111,15 @@ class _Sample:
     time to apply the latest trees again.
     """
 
-    def __init__(self, bars: DataFrame, model: BoostedModel, traced: bool) -> None:
+    def __init__(
+        self, bars: DataFrame, model: BoostedModel, traced: bool, keep: Sequence[str] = ()
+    ) -> None:
         self.rows = checkpoint(
             bars.select(
                 array_to_vector(filled_features(model.fill_values)).alias("features"),
                 F.expr(f"{LABEL} - {model.base!r}D AS label"),
                 F.expr("0D AS fitted"),
+                *keep,
             )
         )
         self.curve: list[Score] = []
@@ -118,13 +128,13 @@ class _Sample:
         self._stages = 0
         self._cached: list[DataFrame] = []
 
-    def add(self, forest: RandomForestRegressionModel, trees: Sequence[Tree]) -> None:
+    def add(self, trees: Sequence[Tree]) -> None:
+        array = vector_to_array("features")
         if self._traced:
-            arrays = self.rows.withColumn("features", vector_to_array("features"))
-            self.curve += scores_by_tree(arrays, trees, self._rate)
+            self.curve += scores_by_tree(self.rows.withColumn("features", array), trees, self._rate)
         self.release(keep=1)
-        fitted = f"fitted + {self._rate * len(trees)!r}D * prediction AS fitted"
-        self.rows = forest.transform(self.rows).selectExpr("features", "label", fitted)
+        step = self._rate * sum_of_trees(trees, array)
+        self.rows = self.rows.withColumn("fitted", F.col("fitted") + step)
         self._stages += 1
         if self._stages % _STAGES_PER_CHECKPOINT == 0:
             self.rows = checkpoint(self.rows)
@@ -153,28 +163,60 @@ def _constant_model(
     return model, n_rows
 
 
-def _in_repeatable_order(train: DataFrame, n_rows: int, preset: Preset) -> DataFrame:
-    """Lay rows out by key, since MLlib draws its samples by position within a partition.
+class _Layout(NamedTuple):
+    """How many tasks hold the training rows, and into how many shares the rows are dealt."""
 
-    A security's consecutive bars mostly fall into the same histogram bins, which makes this order
-    the kindest to processor caches. Every task sends histograms for every tree node, so little
-    work is better off in few tasks.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    worthwhile = n_rows * preset.trees_per_stage // _MIN_ROW_VISITS_PER_TASK
-    tasks = max(min(cores, worthwhile), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    return train.repartition(tasks, CODE).sortWithinPartitions(CODE, DATE)
+    tasks: int
+    shares: int
+
+    @classmethod
+    def of(cls, train: DataFrame, n_rows: int, preset: Preset) -> "_Layout":
+        """Every task sends histograms for every tree node, so little work takes few tasks."""
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        worthwhile = n_rows * preset.trees_per_stage // _MIN_ROW_VISITS_PER_TASK
+        tasks = max(min(cores, worthwhile), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+        return cls(tasks, max(1, min(preset.trees_per_stage, n_rows // preset.min_share_rows)))
+
+    def arrange(self, train: DataFrame, seed: int) -> DataFrame:
+        """Lay rows out by key, since MLlib draws its samples by position within a partition.
+
+        Each share lies together, so that a scan of the cache skips the others. A security's
+        consecutive bars mostly fall into the same histogram bins, which suits processor caches.
+        """
+        dealt = train.withColumn(_SHARE, random_share(self.shares, seed))
+        return dealt.repartition(self.tasks, CODE).sortWithinPartitions(_SHARE, CODE, DATE)
+
+
+def _grow_stage(rows: DataFrame, layout: _Layout, preset: Preset, rounds_done: int) -> list[Tree]:
+    """Grow one forest per share, side by side. A short last stage pools shares, so none is idle."""
+    n_trees = min(preset.trees_per_stage, preset.round_limit - rounds_done)
+    n_forests = min(layout.shares, n_trees)
+    seeds = np.random.default_rng([preset.seed, rounds_done]).integers(2**62, size=n_forests)
+    if n_forests == 1:
+        return _grow_forest(rows, preset, n_trees, int(seeds[0]))
+
+    def grow(forest: int) -> list[Tree]:
+        own_rows = rows.where(F.col(_SHARE).isin(*range(forest, layout.shares, n_forests)))
+        own_rows = own_rows.coalesce(math.ceil(layout.tasks / n_forests))
+        own_trees = len(range(forest, n_trees, n_forests))
+        return _grow_forest(own_rows, preset, own_trees, int(seeds[forest]))
+
+    # Fill the cache with all tasks first, or the fits would queue up for each of its partitions.
+    rows.count()
+    fits = [partial(grow, forest) for forest in range(n_forests)]
+    forests = run_together(rows.sparkSession, *fits, at_once=n_forests)
+    return [forests[n % n_forests][n // n_forests] for n in range(n_trees)]
 
 
-def _grow_stage(rows: DataFrame, preset: Preset, rounds_done: int) -> RandomForestRegressionModel:
+def _grow_forest(rows: DataFrame, preset: Preset, n_trees: int, seed: int) -> list[Tree]:
     learner = RandomForestRegressor(
         labelCol="residual",
-        numTrees=min(preset.trees_per_stage, preset.round_limit - rounds_done),
-        bootstrap=preset.trees_per_stage > 1,
+        numTrees=n_trees,
+        bootstrap=n_trees > 1,
         maxDepth=preset.max_depth,
         maxBins=preset.max_bins,
         minInstancesPerNode=preset.min_leaf_rows,
         featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
-        seed=int(np.random.default_rng([preset.seed, rounds_done]).integers(2**62)),
+        seed=seed,
     )
-    return learner.fit(rows.selectExpr("features", "label - fitted AS residual"))
+    return trees_of(learner.fit(rows.selectExpr("features", "label - fitted AS residual")))

@@ -59,7 +59,7 @@ def scores_by_tree(rows: DataFrame, trees: Sequence[Tree], learning_rate: float)
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(trees), len(_MOMENTS)))
         for batch in batches:
-            matrix = feature_matrix(batch["features"], len(batch["features"][0]))
+            matrix = feature_matrix(batch["features"])
             y, p = batch["label"].to_numpy(), batch["fitted"].to_numpy()
             y_sum, yy_sum = y.sum(), (y * y).sum()
             for index, tree in enumerate(trees):

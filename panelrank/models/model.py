@@ -28,6 +28,17 @@ def filled_features(fill_values: Mapping[str, float]) -> Column:
     return F.expr(f"array({', '.join(elements)})")
 
 
+def sum_of_trees(trees: Sequence[Tree], features: Column) -> Column:
+    """The sum of the trees' outputs for an array of features without gaps."""
+
+    @F.arrow_udf("double")
+    def tree_outputs(vectors: pa.Array) -> pa.Array:
+        matrix = feature_matrix(vectors)
+        return pa.array(sum((tree.predict(matrix) for tree in trees), np.zeros(len(matrix))))
+
+    return tree_outputs(features)
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     """Predicts ``base`` plus ``learning_rate`` times the sum of its trees.
@@ -52,14 +63,7 @@ class BoostedModel:
         absent = [feature for feature in self.features if feature not in rows.columns]
         if absent:
             raise ValueError(f"the rows lack features of the model: {', '.join(absent)}")
-        trees, width = self.trees, len(self.features)
-
-        @F.arrow_udf("double")
-        def sum_of_trees(vectors: pa.Array) -> pa.Array:
-            matrix = feature_matrix(vectors, width)
-            return pa.array(sum((tree.predict(matrix) for tree in trees), np.zeros(len(matrix))))
-
-        total = sum_of_trees(filled_features(self.fill_values))
+        total = sum_of_trees(self.trees, filled_features(self.fill_values))
         return rows.withColumn(name, total * self.learning_rate + self.base)
 
     def importance(self, spark: SparkSession) -> DataFrame:

@@ -17,6 +17,9 @@ class Preset:
     ``stage_step`` is how far the model may move before residuals are recomputed, as a sum of
     learning rates. The trees of one stage grow together, in the same passes over the data. A
     value no greater than the learning rate gives classical boosting, one tree at a time.
+
+    A stage's trees divide the training rows among them, in shares of at least ``min_share_rows``.
+    A value above the number of rows lets every tree draw on all of them.
     """
 
     name: str
@@ -30,6 +33,7 @@ class Preset:
     min_leaf_rows: int = 20
     max_bins: int = 32
     stage_step: float = 0.6
+    min_share_rows: int = 30_000
     seed: int = SEED
 
     def __post_init__(self) -> None:

@@ -51,9 +51,9 @@ def trees_of(forest: RandomForestRegressionModel) -> list[Tree]:
     return [_next_tree(nodes, forest.getMaxDepth()) for _ in range(forest.getNumTrees)]
 
 
-def feature_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+def feature_matrix(vectors: pa.ListArray) -> np.ndarray:
     """View an Arrow column of feature arrays as a matrix with one row each."""
-    return vectors.flatten().to_numpy().reshape(-1, width)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _next_tree(nodes: Iterator[tuple[str, str, str]], depth: int) -> Tree:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, KEY, LABEL, SPLIT
@@ -71,6 +71,11 @@ def set_aside(bars: DataFrame, share: float, seed: int = SEED) -> tuple[DataFram
     return bars.where(f"NOT {is_aside}"), bars.where(is_aside)
 
 
+def random_share(shares: int, seed: int = SEED) -> Column:
+    """Which of ``shares`` equal random shares, numbered from 0, a bar belongs to."""
+    return F.expr(f"int(pmod({_draw(seed)}, {shares}))")
+
+
 def cap_rows(bars: DataFrame, cap: int | None, seed: int = SEED) -> DataFrame:
     """Draw exactly ``cap`` bars uniformly without replacement. ``None`` or 0 keeps them all.
 

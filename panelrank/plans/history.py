@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import BAR_VALUES, DATE, DELIVERY, KEY, LABEL, SEQ
-from panelrank.operators.bars import bars_by_security, distinct_dates, first_delivered, on_dates
+from panelrank.operators.bars import (
+    NEWEST_FIRST,
+    bars_by_security,
+    distinct_dates,
+    first_delivered,
+    on_dates,
+)
 from panelrank.operators.reversal import RULE_INPUTS
 from panelrank.operators.securities import security_dimension
 from panelrank.operators.template import with_repeat_flag
@@ -101,7 +107,7 @@ def history_before(
     in_range = f"""{DATE} >= DATE '{cutoff or datetime.date.min}'
         AND {DATE} < DATE '{first_day or datetime.date.max}'"""
     sources = [market.read(table).where(in_range) for table in (SUPPLEMENT, PRICES)]
-    return bars_by_security(*sources).select(*KEY, *RULE_INPUTS)
+    return bars_by_security(*sources, sequence=NEWEST_FIRST).select(*KEY, *RULE_INPUTS)
 
 
 class PriceHistory:

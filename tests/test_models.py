@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pytest import approx
 
 from panelrank.columns import LABEL, PREDICTION
 from panelrank.functions.statistics import pearson, rmse
-from panelrank.models import presets
+from panelrank.models import boosting, presets
 from panelrank.models.boosting import boost
 from panelrank.models.curves import early_stop
 from panelrank.models.model import BoostedModel
@@ -85,6 +86,31 @@ def test_growing_trees_in_stages_is_as_accurate_as_one_at_a_time(sides, fit):
         assert fit.valid_curve[index].rmse < 1.02 * one_at_a_time.valid_curve[index].rmse
 
 
+def test_trees_on_shares_of_the_rows_are_as_accurate_and_as_repeatable(sides, fit):
+    in_shares = replace(PRESET, min_share_rows=700, round_limit=14, patience=None)
+    shared = boost(sides[0], FEATURES, in_shares, sides[1])
+    assert shared.valid_curve[-1] == approx(measured(shared.model, sides[1]))
+    assert shared.valid_curve[-1].rmse < 1.02 * fit.valid_curve[13].rmse
+    again = boost(sides[0].repartition(7), FEATURES, in_shares.limited_to(6))
+    assert again.model.trees == shared.model.trees[:6] != fit.model.trees[:6]
+
+
+def test_every_stage_learns_from_every_row_exactly_once(sides, monkeypatch):
+    grow_forest, forests = boosting._grow_forest, []
+
+    def record(rows, preset, n_trees, seed):
+        forests.append([row.features[0] for row in rows.collect()])
+        return grow_forest(rows, preset, n_trees, seed)
+
+    monkeypatch.setattr(boosting, "_grow_forest", record)
+    preset = replace(PRESET, learning_rate=0.1, min_share_rows=500, round_limit=9, patience=None)
+    assert boost(sides[0], FEATURES, preset).best_round == 9
+    full_stage, short_stage = forests[:4], forests[4:]
+    assert len(short_stage) == 3
+    for stage in (full_stage, short_stage):
+        assert sorted(chain(*stage)) == sorted(column(sides[0], "noise"))
+
+
 def test_a_preset_that_sets_rows_aside_ignores_the_holdout(sides):
     preset = replace(PRESET, set_aside_share=0.1, round_limit=3)
     spoiled = sides[1].withColumn(LABEL, F.lit(99.0))
