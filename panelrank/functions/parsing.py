@@ -21,10 +21,9 @@ def parse_text(text: str) -> Column:
 
 def parse_decimal(text: str) -> Column:
     """A finite ASCII decimal number; sign, leading zeros, fraction and exponent are allowed."""
-    number = f"try_cast({text} AS double)"
-    return F.expr(
-        f"CASE WHEN {_matches(text, _DECIMAL)} AND abs({number}) < double('inf') THEN {number} END"
-    )
+    number = F.expr(f"CASE WHEN {_matches(text, _DECIMAL)} THEN try_cast({text} AS double) END")
+    # Infinity times 0 is NaN. Without a branch on the number, Spark parses the text only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_integer(text: str) -> Column:

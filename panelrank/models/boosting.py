@@ -126,7 +126,7 @@ class _Sample:
         self._traced = traced
         self._rate = model.learning_rate
         self._stages = 0
-        self._cached: list[DataFrame] = []
+        self._cached = [self.rows.persist()]
 
     def add(self, trees: Sequence[Tree]) -> None:
         array = vector_to_array("features")
@@ -138,8 +138,7 @@ class _Sample:
         self._stages += 1
         if self._stages % _STAGES_PER_CHECKPOINT == 0:
             self.rows = checkpoint(self.rows)
-        else:
-            self._cached.append(self.rows.persist())
+        self._cached.append(self.rows.persist())
 
     def release(self, keep: int = 0) -> None:
         while len(self._cached) > keep:
@@ -216,6 +215,7 @@ def _grow_forest(rows: DataFrame, preset: Preset, n_trees: int, seed: int) -> li
         maxDepth=preset.max_depth,
         maxBins=preset.max_bins,
         minInstancesPerNode=preset.min_leaf_rows,
+        minInfoGain=preset.min_gain,
         featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
         seed=seed,
     )

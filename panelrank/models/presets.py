@@ -14,6 +14,8 @@ class Preset:
     ``metric`` on the validation rows, and the best round is kept. With a ``set_aside_share``
     those rows are drawn from the training rows instead of being supplied.
 
+    A split must leave ``min_leaf_rows`` on both sides and lower the variance by ``min_gain``.
+
     ``stage_step`` is how far the model may move before residuals are recomputed, as a sum of
     learning rates. The trees of one stage grow together, in the same passes over the data. A
     value no greater than the learning rate gives classical boosting, one tree at a time.
@@ -31,9 +33,10 @@ class Preset:
     set_aside_share: float | None = None
     feature_share: float = 1.0
     min_leaf_rows: int = 20
+    min_gain: float = 0.0
     max_bins: int = 32
     stage_step: float = 0.6
-    min_share_rows: int = 30_000
+    min_share_rows: int = 75_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
