@@ -19,8 +19,12 @@ def is_small(frame: DataFrame) -> bool:
 
 def expected_tasks(frame: DataFrame) -> int:
     """The most tasks that are likely to compute a frame, in its scan or after a shuffle."""
-    scan_tasks = _largest_source_bytes(frame) // _bytes(frame, "spark.sql.files.maxPartitionBytes")
-    return max(scan_tasks, shuffle_partitions(frame))
+    return max(full_splits(frame), shuffle_partitions(frame))
+
+
+def full_splits(frame: DataFrame) -> int:
+    """How many whole input splits the largest table behind a frame fills."""
+    return _largest_source_bytes(frame) // _bytes(frame, "spark.sql.files.maxPartitionBytes")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

@@ -138,12 +138,20 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file, such as a model or a list of names."""
+    _write_bytes(spark, location, text.encode())
+
+
+def distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
+    """Put a file on the disk of every executor, present or future, through the shared folder.
+
+    Returns the name by which tasks find it with ``SparkFiles.get``.
+    """
+    location = new_folder(spark, purpose)
+    _write_bytes(spark, location, content)
     file_system, path = _resolve(spark, location)
-    stream = file_system.create(path)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    file_system.deleteOnExit(path)
+    spark.sparkContext.addFile(file_system.makeQualified(path).toString())
+    return path.getName()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -158,6 +166,15 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
