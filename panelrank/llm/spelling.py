@@ -1,0 +1,80 @@
+"""How words are spelled in subwords: a count-based distribution of the next subword.
+
+It follows the subwords of the current word down a trie of frequent words. Whatever share of the
+corpus lies outside the trie is given to plain subword frequencies, so every word has a probability.
+"""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from panelrank.llm.batches import list_lengths, offsets_of
+
+# Trie nodes are numbered from 2 on.
+_OFF_TRIE, _ROOT = 1, 0
+
+
+class SpellingModel:
+    """Built from the subword ids of frequent ``words`` and their ``counts``.
+
+    ``opens_word`` marks the ids that start a word; no other id does. ``rare_share`` is the share of
+    the corpus's words that are not among the frequent ones.
+    """
+
+    def __init__(
+        self, words: pa.ListArray, counts: np.ndarray, opens_word: np.ndarray, rare_share: float
+    ) -> None:
+        self._size = size = len(opens_word)
+        ids, lengths = words.flatten().to_numpy(), list_lengths(words)
+        weights = np.repeat(counts, lengths)
+        frequencies = np.bincount(ids, weights, size) + 0.1
+        self.frequencies = frequencies / frequencies.sum()
+        self._within_kind = frequencies / np.bincount(opens_word, frequencies)[1 * opens_word]
+
+        nodes = np.empty(len(ids), np.int64)
+        self._arcs = pd.Index([], dtype=np.int64)
+        for depth, at in enumerate(_by_depth(lengths)):
+            numbers, arcs = pd.factorize((nodes[at - 1] if depth else _ROOT) * size + ids[at])
+            nodes[at] = numbers + len(self._arcs) + 2
+            self._arcs = pd.Index(np.concatenate([self._arcs, arcs]))
+        self._depth = lengths.max(initial=0)
+
+        n_nodes = len(self._arcs) + 2
+        self._visits = np.bincount(nodes, weights, n_nodes)
+        self._visits[_ROOT] = counts.sum()
+        self._ends = np.bincount(nodes[offsets_of(lengths)[1:] - 1], counts, n_nodes)
+        self._rare_share = rare_share
+
+    def probabilities(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Per subword, its probability given the word so far; per word, that of stopping there.
+
+        A word's first subword has its probability given that a new word starts.
+        """
+        ids, lengths = words.flatten().to_numpy(), list_lengths(words)
+        offsets = offsets_of(lengths)
+        nodes = np.full(len(ids), _OFF_TRIE)
+        for depth, at in zip(range(self._depth), _by_depth(lengths)):
+            arcs = (nodes[at - 1] if depth else _ROOT) * self._size + ids[at].astype(np.int64)
+            nodes[at] = self._arcs.get_indexer(arcs) + 2
+
+        parents = np.roll(nodes, 1)
+        parents[offsets[:-1]] = _ROOT
+        fallback = self._within_kind[ids] * np.where(parents == _ROOT, 1, 0.5)
+        last = nodes[offsets[1:] - 1]
+        following = self._smoothed(self._visits[nodes], parents, fallback)
+        return following, self._smoothed(self._ends[last], last, 0.5)
+
+    def _smoothed(
+        self, counts: np.ndarray, nodes: np.ndarray, fallback: np.ndarray | float
+    ) -> np.ndarray:
+        unseen = self._rare_share * self._visits[nodes] + 1
+        return ((counts + unseen * fallback) / (self._visits[nodes] + unseen)).astype(np.float32)
+
+
+def _by_depth(lengths: np.ndarray):
+    """The positions of all words' first subwords, then of their second ones, and so on."""
+    offsets = offsets_of(lengths)
+    at, ends = offsets[:-1], offsets[1:]
+    while len(at):
+        yield at
+        at, ends = at[at + 1 < ends] + 1, ends[at + 1 < ends]
