@@ -1,8 +1,9 @@
 """A convolutional network over the bytes of a text, in NumPy.
 
 A text is covered by chunks that overlap by half. Learned filters slide over every byte, and each is
-max-pooled per chunk. A hidden layer describes each chunk, and the mean and the maximum of those
-descriptions over the text give one probability.
+max-pooled per chunk. Pooling hides how often a pattern occurs, so a chunk also notes its *echo*: how
+many filters peak alike in both its halves, as in text that repeats itself. A hidden layer describes
+each chunk, and the mean and the maximum of those descriptions over the text give one probability.
 """
 
 from dataclasses import dataclass
@@ -43,6 +44,7 @@ class ByteNetwork:
         weights = {
             "filters": random.normal(0, 0.1, (settings.filter_bytes, 256, filters)),
             "hidden": random.normal(0, filters**-0.5, (filters, hidden)),
+            "echo": random.normal(0, 1, hidden),
             "hidden_bias": np.zeros(hidden),
             "output": np.zeros(2 * hidden),
             "output_bias": np.zeros(1),
@@ -60,11 +62,18 @@ class ByteNetwork:
         return forward.backward((sigmoid(forward.logits) - labels) / len(labels))
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> None:
-        """Learn from labelled texts, with a step size that falls to nothing."""
+        """Learn from labelled texts, with a step size that falls to nothing.
+
+        Texts of a rare length, such as a few words, are drawn more often than their share, so that
+        even a small sample teaches the network what to make of them.
+        """
+        _, magnitudes = np.frexp(np.diff(bytes_of(texts)[1]))
+        chances = np.bincount(magnitudes)[magnitudes] ** -0.5
+        size = min(self.settings.batch_texts, len(labels))
         settings, optimiser = self.settings, Adam(self.weights)
         random = np.random.default_rng(settings.seed)
         for step in range(settings.steps if len(labels) else 0):
-            batch = random.choice(len(labels), min(settings.batch_texts, len(labels)), False)
+            batch = random.choice(len(labels), size, replace=False, p=chances / chances.sum())
             gradients = self.gradients(texts.take(batch), labels[batch].astype(np.float32))
             optimiser.step(gradients, settings.learning_rate * (1 - step / settings.steps))
 
@@ -90,8 +99,11 @@ class _Pass:
 
         self.first_halves = np.delete(np.arange(bounds[-1]), bounds[1:] - 1)
         self.n_chunks = n_halves - 1
-        self.pooled = np.maximum(self.peaks[self.first_halves], self.peaks[self.first_halves + 1])
-        self.hidden = np.tanh(self.pooled @ weights["hidden"] + weights["hidden_bias"])
+        first, second = self.peaks[self.first_halves], self.peaks[self.first_halves + 1]
+        self.pooled = np.maximum(first, second)
+        self.echo = (first == second).sum(axis=1, dtype=first.dtype) / first.shape[1] ** 0.5
+        echoed = np.outer(self.echo, weights["echo"])
+        self.hidden = np.tanh(self.pooled @ weights["hidden"] + echoed + weights["hidden_bias"])
         self.starts = offsets_of(self.n_chunks)[:-1]
         mean = np.add.reduceat(self.hidden, self.starts) / self.n_chunks[:, None]
         self.maximum = np.maximum.reduceat(self.hidden, self.starts)
@@ -139,6 +151,7 @@ class _Pass:
         return {
             "filters": np.array(by_filters, self.peaks.dtype).reshape(width, n_bytes, n_filters),
             "hidden": self.pooled.T @ by_hidden,
+            "echo": self.echo @ by_hidden,
             "hidden_bias": by_hidden.sum(axis=0),
             "output": by_logit @ self.summary,
             "output_bias": by_logit.sum(keepdims=True),
