@@ -36,10 +36,11 @@ EXCEPTIONS = (
 )
 
 # A candidate term must be in this many toxic documents, and this many times as frequent there.
-_MIN_DOCUMENTS = 2
-_MIN_LIFT = 8
+_MIN_DOCUMENTS = 3
+_MIN_LIFT = 4
+_STEM_LENGTHS = (4, 5, 6)
 _FIT_STEPS = 400
-_PENALTY = 0.003
+_PENALTY = 0.005
 _EXCEPTION = -1
 
 
@@ -47,6 +48,8 @@ _EXCEPTION = -1
 class ToxicityLexicon:
     """Words or phrases with their weights, and phrases inside which none of them counts.
 
+    A term matches whole words, or with a closing ``*`` also the beginnings of words.
+
     A text's log-odds are ``bias`` plus the weights of all its matches, scaled by
     ``reference_words / (reference_words + words)``. In a short text it is thus the matches' total
     that decides, and in a long one their density.
@@ -68,11 +71,11 @@ class ToxicityLexicon:
     ) -> "ToxicityLexicon":
         """Learn ``labels.toxic`` from a random sample of at most ``sample_rows`` documents.
 
-        The terms are the ``max_terms`` words most typical of toxic documents, and their weights a
-        logistic regression. Without toxic examples the lexicon is empty and flags nothing.
+        The terms are the ``max_terms`` words and stems most typical of toxic documents, and their
+        weights a logistic regression. Without toxic examples the lexicon is empty.
         """
         sample = store(labelled_sample(docs, labels, "toxic", sample_rows))
-        terms = _typical_words(sample, max_terms)
+        terms = _typical_terms(sample, max_terms)
         candidates = cls(dict.fromkeys(terms, 0.0), exceptions=exceptions)
         if not terms:
             return candidates
@@ -85,8 +88,8 @@ class ToxicityLexicon:
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, ``predicted`` (1 from ``threshold`` on) and the sorted ``matched_terms``.
 
-        Every row is scored on its own and without a shuffle. Terms match whole words only. A null
-        text is empty, and has the score of any text without a match.
+        Every row is scored on its own and without a shuffle. A null text is empty, and has the
+        score of any text without a match.
         """
         matcher, weights, bias = self._matcher(), np.array([*self.weights.values()]), self.bias
 
@@ -129,8 +132,9 @@ class _Matcher:
         automaton = ahocorasick.Automaton()
         for n, phrase in enumerate(pc.binary_join(folded_words(phrases), " ").to_pylist()):
             term = n if n < len(self.terms) else _EXCEPTION
+            closing = "" if term != _EXCEPTION and self.terms[n].endswith("*") else " "
             for spelling in spellings(phrase) - {""}:
-                automaton.add_word(f" {spelling} ", (term, len(spelling)))
+                automaton.add_word(f" {spelling}{closing}", (term, len(spelling + closing)))
         automaton.make_automaton()
         return automaton
 
@@ -143,20 +147,24 @@ class _Matcher:
         return [term for term, start, stop in spans if reach[bisect_right(starts, start)] < stop]
 
 
-def _typical_words(sample: DataFrame, limit: int) -> list[str]:
-    """The words in the greatest share of toxic documents against their share of the others."""
+def _typical_terms(sample: DataFrame, limit: int) -> list[str]:
+    """The terms in the greatest share of toxic documents against their share of the others."""
     n_toxic, n_rows = sample.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     words = annotate(sample, lambda piece: [folded_words(piece[TEXT])], "words array<string>")
+    stems = [f"transform(words, word -> left(word, {length}) || '*')" for length in _STEM_LENGTHS]
+    terms = F.expr(f"array_distinct(concat(words, {', '.join(stems)}))")
     lift = (F.col("toxic") / (n_toxic + 1)) / ((F.col("clean") + 1) / (n_rows - n_toxic + 1))
     typical = (
-        words.select("label", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+        words.withColumn("words", F.array_distinct("words"))
+        .select("label", F.explode_outer(terms).alias("term"))
+        .where(f"term NOT LIKE '%*' OR length(term) > {min(_STEM_LENGTHS)}")
+        .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where((F.col("toxic") >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(lift), "word")
+        .orderBy(F.desc(lift), "term")
         .limit(limit)
     )
-    return [row.word for row in typical.collect()]
+    return [row.term for row in typical.collect()]
 
 
 def _fit(sample: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
