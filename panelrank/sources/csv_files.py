@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import CODE, KEY, RANK, SEQ
+from panelrank.columns import KEY, RANK, SEQ
 from panelrank.operators.groups import first_per_key, lookup, materialize_if_large, number_slices
 from panelrank.operators.validation import InvalidRankingError
 from panelrank.sources.layouts import (
@@ -34,7 +34,8 @@ def read_price_csv(spark: SparkSession, path: str, with_label: bool = True) -> D
     bound_lines = lookup(lines, materialize_if_large(headers), ["_file"], SEQ)
     data_lines = bound_lines.where(f"{SEQ} > _header_seq AND line != ''")
     problem = F.expr("concat(reason, ' in ', _file, ': ', line)")
-    return _fail_on(parse_lines(data_lines, layout), problem).select(SEQ, *_names(layout))
+    checked = [_failing(column.name, "reason IS NOT NULL", problem) for column in layout]
+    return parse_lines(data_lines, layout).select(SEQ, *checked)
 
 
 def read_stock_list_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -74,25 +75,17 @@ def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] =
     absent = [column.header for column in layout if column.header not in fields.columns]
     if absent:
         raise ValueError(f"the CSV header lacks {', '.join(absent)}")
-    problems = " ".join(
-        f"WHEN {c.is_invalid} THEN concat('invalid {c.header}: ', coalesce({c.raw}, 'no value'))"
-        for c in layout
-    )
     texts = [f"{field_text(f'`{column.header}`')} AS {column.raw}" for column in layout]
     values = {column.name: column.parse(column.raw) for column in layout}
     typed = fields.selectExpr(*keep, *texts).withColumns(values)
-    return _fail_on(typed, F.expr(f"CASE {problems} END")).select(*keep, *_names(layout))
+    problem = "concat('invalid {0.header}: ', coalesce({0.raw}, 'no value'))".format
+    checked = [_failing(c.name, c.is_invalid, F.expr(problem(c))) for c in layout]
+    return typed.select(*keep, *checked)
 
 
-def _fail_on(rows: DataFrame, problem: Column) -> DataFrame:
-    """Make reading a row's code fail if the row has a problem.
+def _failing(name: str, is_bad: str, problem: Column) -> Column:
+    """A column that fails whoever reads it in a bad row, whichever other columns are pruned.
 
     A filter would be pushed beneath the parsing, and repeat it for every column that it checks.
     """
-    return rows.withColumn(
-        CODE, F.when(problem.isNull(), F.col(CODE)).otherwise(F.raise_error(problem))
-    )
-
-
-def _names(layout: Sequence[CsvColumn]) -> list[str]:
-    return [column.name for column in layout]
+    return F.when(F.expr(is_bad), F.raise_error(problem)).otherwise(F.col(name)).alias(name)

@@ -55,6 +55,13 @@ def test_prices_can_be_read_without_their_label(spark, folder):
         read_price_csv(spark, path).collect()
 
 
+@pytest.mark.parametrize("read", [read_template_csv, read_price_csv])
+def test_a_bad_date_fails_even_if_the_code_is_not_read(spark, folder, read):
+    path = file_with(folder, "Date,SecuritiesCode\n2021-02-30,1")
+    with pytest.raises(PySparkException, match="invalid Date"):
+        read(spark, path).select("trade_date").collect()
+
+
 def test_template_order_survives_file_splits(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
