@@ -8,7 +8,7 @@ forms: *restated* with every split, and *as known* on each day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrank.columns import CLOSE, CODE, DIVIDEND, FACTOR, KEY, SEQ
+from panelrank.columns import CLOSE, CODE, DATE, DIVIDEND, FACTOR, KEY, SEQ
 from panelrank.functions.numeric import finite_or_zero, quoted_price, simple_return
 from panelrank.operators.adjustment import with_rounded_adjusted_close
 from panelrank.operators.bars import (
@@ -25,6 +25,8 @@ RULE_INPUTS = (CLOSE, FACTOR, DIVIDEND)
 RULE_FEATURES = ("return_1day", "dividend_indicator", "rule_score")
 
 _EARLIER_BARS = ("_previous", "_older")
+# A little over the least price that does not round to 0, as products depend on their order.
+_SAFE_PRICE = 0.0501
 _HAS_PRICE = f"({CLOSE} != 0 AND {FACTOR} IS NOT NULL)"
 
 
@@ -36,7 +38,8 @@ def with_restated_rule_score(bars: DataFrame, penalty: float = DIVIDEND_PENALTY)
 
 def with_rule_score(bars: DataFrame, penalty: float = DIVIDEND_PENALTY) -> DataFrame:
     """Add the rule's features as they were known on each bar's day; later bars change nothing."""
-    return _with_score(_with_earlier_bars(bars), _return_as_known(), penalty).drop(*_EARLIER_BARS)
+    context = _with_earlier_bars(bars, FACTOR, F.isnotnull(_own_price()))
+    return _with_score(context, _return_as_known(), penalty).drop(*_EARLIER_BARS)
 
 
 def lowest_scoring_quotes(
@@ -54,7 +57,8 @@ def lowest_scoring_quotes(
         F.expr(f"min(nullif(abs({FACTOR}), 0)) AS _least_factor"),
         F.expr("true AS _served"),
     )
-    context = _with_earlier_bars(union_all([history, served]), f"coalesce(_least_factor, {FACTOR})")
+    least_factor = f"coalesce(_least_factor, {FACTOR})"
+    context = _with_earlier_bars(union_all([history, served]), least_factor, F.col("_served"))
     candidates = lookup(quotes, context.where("_served").select(*KEY, *_EARLIER_BARS), KEY, SEQ)
     return (
         _with_score(candidates, _return_as_known(), penalty)
@@ -99,28 +103,44 @@ def _with_score(bars: DataFrame, daily_return: Column, penalty: float) -> DataFr
     )
 
 
-def _with_earlier_bars(bars: DataFrame, least_factor: str = FACTOR) -> DataFrame:
+def _with_earlier_bars(bars: DataFrame, least_factor: str, is_scored: Column) -> DataFrame:
     """Add the ``_previous`` bar and those ``_older`` ones that may have to stand in for it.
 
-    The search for an earlier price stops at the first that does not round to 0. A close is *safe*
-    if even all of the security's shrinking splits together leave it at 0.1 or more, and no search
-    passes a safe close. The list therefore needs only splits and the prices just before an unsafe
-    bar: a handful of entries instead of the whole history.
+    Only a scored bar whose predecessor has no price searches further back; all others get an empty
+    list. A search stops at the first price that does not round to 0. A close is *safe* if even all
+    of the security's shrinking splits together leave it one, and no search passes a safe close. So
+    a list needs only the splits and the prices just before an unsafe bar.
     """
     shrink = F.product(F.expr(f"least(nullif(abs({least_factor}), 0), 1D)"))
-    is_safe = f"({_HAS_PRICE} AND abs({CLOSE}) * _shrink >= 0.1D) IS TRUE"
+    is_safe = f"({_HAS_PRICE} AND abs({CLOSE}) * _shrink >= {_SAFE_PRICE}D) IS TRUE"
     is_needed = f"{FACTOR} != 1 OR ({_HAS_PRICE} AND NOT lead({is_safe}) OVER ({OLDEST_FIRST}))"
-    bar = f"named_struct('close', {CLOSE}, 'factor', {FACTOR})"
+    bar = f"named_struct('date', {DATE}, 'close', {CLOSE}, 'factor', {FACTOR})"
     previous = f"lag({bar}) OVER ({OLDEST_FIRST})"
-    older = f"OVER ({OLDEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"
+    searches = F.when(is_scored & F.isnull(_previous_price(least_factor)), 1).otherwise(0)
+
+    # With the searching bars sorted last, both frames are empty for every other bar.
+    by_role = f"PARTITION BY {CODE} ORDER BY _searches RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    others = f"collect_list(IF(_needed, {bar}, NULL)) OVER ({by_role} 1 PRECEDING)"
+    peers = f"collect_list(IF(_needed AND _searches = 1, {bar}, NULL)) OVER ({by_role} CURRENT ROW)"
+    older = "sort_array(filter(_older, bar -> bar.date < _previous.date))"
     return (
         bars.withColumn("_shrink", shrink.over(Window.partitionBy(CODE)))
         .selectExpr("*", f"{is_needed} AS _needed", f"{previous} AS _previous")
-        .selectExpr("*", f"collect_list(IF(_needed, {bar}, NULL)) {older} AS _older")
-        .drop("_shrink", "_needed")
+        .withColumn("_searches", searches)
+        .withColumn("_older", F.expr(f"concat({others}, {peers})"))
+        .withColumn("_older", F.expr(older))
+        .drop("_shrink", "_needed", "_searches")
     )
 
 
+def _own_price() -> Column:
+    return quoted_price(F.expr(f"{FACTOR} * {CLOSE}"))
+
+
+def _previous_price(factor: str) -> Column:
+    return quoted_price(F.expr(f"{factor} * _previous.factor * _previous.close"))
+
+
 def _return_as_known() -> Column:
     """The bar's price over the latest earlier price, both restated up to this bar."""
 
@@ -133,7 +153,7 @@ def _return_as_known() -> Column:
 
     start = F.expr(f"named_struct('product', {FACTOR}, 'price', double(NULL))")
     earlier_price = F.coalesce(
-        quoted_price(F.expr(f"{FACTOR} * _previous.factor * _previous.close")),
+        _previous_price(FACTOR),
         F.aggregate(F.expr("reverse(array_append(_older, _previous))"), start, look_back)["price"],
     )
-    return F.try_divide(quoted_price(F.expr(f"{FACTOR} * {CLOSE}")), earlier_price) - 1
+    return F.try_divide(_own_price(), earlier_price) - 1

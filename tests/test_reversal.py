@@ -9,6 +9,7 @@ from pytest import approx
 
 from panelrank.operators.ranking import rank_by_rule
 from panelrank.operators.reversal import (
+    _with_earlier_bars,
     lowest_scoring_quotes,
     rule_memory,
     with_restated_rule_score,
@@ -88,6 +89,13 @@ def test_a_rising_price_leaves_one_bar_to_remember(spark):
     assert column(rule_memory(bars), "trade_date") == [day(3)]
 
 
+def test_only_the_bar_that_searches_gets_a_list_of_older_bars(spark):
+    factors = [1.0] * 2_999 + [0.5]
+    bars = history(spark, close_price=[0.08] * 3_000, adjustment_factor=factors)
+    listed = _with_earlier_bars(bars, "adjustment_factor", F.lit(True)).where("size(_older) > 0")
+    assert column(listed, "trade_date") == [day(2_999)]
+
+
 def test_dividend_payers_come_last(spark):
     today = [(95.0, None), (102.0, 0.0), (90.0, 5.0), (100.0, -1.0)]
     rows = [(day(0), code, 100.0, 1.0, None) for code in range(4)]
