@@ -13,12 +13,9 @@ def population_deviation(value: str) -> Column:
     return F.expr(_deviation(value))
 
 
-def sharpe_ratio(value: str, over: str = "") -> Column:
-    """Mean over population deviation, not annualised; NULL for an empty or constant series.
-
-    ``over`` is an optional ``OVER (...)`` clause, for a running ratio.
-    """
-    return F.expr(f"try_divide(avg({value}) {over}, {_deviation(value, over)})")
+def sharpe_ratio(value: str) -> Column:
+    """Mean over population deviation, not annualised; NULL for an empty or constant series."""
+    return F.expr(f"try_divide(avg({value}), {_deviation(value)})")
 
 
 def rmse(actual: str, forecast: str) -> Column:
@@ -33,5 +30,5 @@ def pearson(left: str, right: str) -> Column:
     return F.expr(f"try_divide(covar_pop({left}, {right}), {left_deviation} * {right_deviation})")
 
 
-def _deviation(value: str, over: str = "") -> str:
-    return f"IF(min({value}) {over} = max({value}) {over}, 0D, stddev_pop({value}) {over})"
+def _deviation(value: str) -> str:
+    return f"IF(min({value}) = max({value}), 0D, stddev_pop({value}))"

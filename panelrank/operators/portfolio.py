@@ -14,6 +14,9 @@ from panelrank.operators.groups import top_rows
 PORTFOLIO_SIZE = 200
 WEIGHT_RATIO = 2.0
 
+# All that a series' later Sharpe ratios need of its past. ``squares`` sums squared deviations.
+MOMENTS_SCHEMA = "n_days bigint, mean double, squares double, lowest double, highest double"
+
 
 def portfolio_legs(
     rows: DataFrame,
@@ -88,15 +91,35 @@ def spread_summary(spreads: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_running_sharpe(spreads: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``n_days`` and ``running_sharpe`` over each series up to and including the date."""
+def with_running_sharpe(spreads: DataFrame, by: Sequence[str], earlier: DataFrame) -> DataFrame:
+    """Add each series' moments and ``running_sharpe`` up to and including the date.
+
+    ``earlier`` has at most one row per series: its moments before these dates.
+    """
     so_far = f"OVER (PARTITION BY {', '.join(by)} ORDER BY {DATE} ROWS UNBOUNDED PRECEDING)"
-    return spreads.withColumns(
-        {
-            "n_days": F.expr(f"count(spread_return) {so_far}"),
-            "running_sharpe": sharpe_ratio("spread_return", so_far),
-        }
+    before = earlier.select(*by, F.struct(*earlier.drop(*by).columns).alias("_old"))
+    parts = spreads.join(before, [*by], "left").selectExpr(
+        *spreads.columns,
+        "coalesce(_old.n_days, 0) AS n_old",
+        f"count(spread_return) {so_far} AS n_new",
+        f"coalesce(_old.mean, avg(spread_return) {so_far}) AS start",
+        f"coalesce(avg(spread_return) {so_far} - _old.mean, 0) AS shift",
+        "coalesce(_old.squares, 0) AS old_squares",
+        f"coalesce(var_pop(spread_return) {so_far}, 0) AS new_variance",
+        f"least(_old.lowest, min(spread_return) {so_far}) AS lowest",
+        f"greatest(_old.highest, max(spread_return) {so_far}) AS highest",
+    )
+    new_share = "n_new / greatest(n_old + n_new, 1)"
+    moments = parts.selectExpr(
+        *spreads.columns,
+        "n_old + n_new AS n_days",
+        f"start + shift * {new_share} AS mean",
+        f"old_squares + n_new * new_variance + shift * shift * n_old * {new_share} AS squares",
+        "lowest",
+        "highest",
     )
+    ratio = F.expr("IF(lowest < highest, try_divide(mean, sqrt(squares / n_days)), NULL)")
+    return moments.withColumn("running_sharpe", ratio)
 
 
 def _leg_return(side: str) -> Column:

@@ -1,76 +1,140 @@
 """A stored table with one row per date and security that takes upserts."""
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelrank.columns import KEY
+from panelrank.columns import CODE, KEY
 from panelrank.operators.bars import union_all
 from panelrank.operators.groups import first_per_key
-from panelrank.storage import write_table, written_tables
+from panelrank.session import local_frame
+from panelrank.storage import OwnTables, partition_values, written_tables
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_BUCKET = "code_bucket"
+# A snapshot replaces the table, a fold the buckets that it holds, and changes their own keys.
+_SNAPSHOT, _FOLD, _CHANGES = "snapshot", "fold", "changes"
+
+
+class _Bucket(NamedTuple):
+    """The revision that last replaced a bucket, if any, and those that changed it since."""
+
+    base: str | None = None
+    changes: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
 class BarTable:
-    """Plain Parquet folders: a snapshot, followed by the rows that each upsert changed.
+    """Plain Parquet folders, one per revision, each divided into ``buckets`` by security.
+
+    A split restates one security on every date, so rewriting date partitions would mean rewriting
+    the table. Instead an upsert writes only its own rows, and readers lay them over the older ones.
+    A bucket that has had ``max_changes`` upserts is folded into one folder again, to keep reads
+    cheap. No file is ever altered and unfinished folders are ignored, so a job can stop at any
+    point and run again. There must be one writer at a time.
 
-    A split restates one security on every date, so rewriting the touched partitions would mean
-    rewriting the table. Instead an upsert writes only its own rows, and readers lay them over
-    the snapshot. No file is ever altered and unfinished folders are ignored, so a job can stop
-    at any point and run again. There must be one writer at a time.
+    A revision is removed once none of the last ``kept_versions`` versions of the table needs it,
+    but only by the object that wrote it. :meth:`superseded` lists those left by earlier runs.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: str
-    max_changes: int = 8
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        buckets: int = 8,
+        max_changes: int = 8,
+        kept_versions: int = 4,
+    ) -> None:
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._max_changes, self._kept_versions = max_changes, max(kept_versions, 2)
+        self._own = OwnTables(spark, folder)
+        stored = written_tables(spark, folder)
+        self._buckets = int(stored[-1].split("-")[2]) if stored else buckets
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._revisions())
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the frame."""
-        revisions = self._revisions()
-        if not revisions:
-            raise FileNotFoundError(f"no table is stored in {self.folder}")
-        snapshot, *changes = [self._read(revision) for revision in revisions]
-        if not changes:
-            return snapshot
-        changed = _newest_per_key(changes) if len(changes) > 1 else changes[0]
-        return changed.unionByName(snapshot.join(changed, [*KEY], "left_anti"))
+        return bool(written_tables(self._spark, self._folder))
+
+    def read(self, securities: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those of some ``securities``, from their buckets alone.
+
+        Later writes do not affect the frame while its version is among those kept.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"no table is stored in {self._folder}")
+        if securities is None:
+            return self._read(range(self._buckets))
+        buckets = [row[0] for row in securities.select(self._bucket()).distinct().collect()]
+        return self._read(buckets).join(securities, CODE, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert rows with new keys, replace those with stored keys, and return them as written.
-
-        After ``max_changes`` upserts they are folded into a new snapshot, to keep reads cheap.
-        """
+        """Insert rows with new keys, replace those with stored keys, and return them as written."""
         written = self._write(rows, _CHANGES if self.exists() else _SNAPSHOT)
-        if len(self._revisions()) > self.max_changes:
-            self.replace(self.read())
+        current = self._versions()[-1]
+        full = [n for n, bucket in current.items() if len(bucket.changes) >= self._max_changes]
+        if full:
+            self._write(self._read(full), _FOLD)
         return written
 
-    def _revisions(self) -> list[str]:
-        """The latest snapshot and the changes since, oldest first."""
-        names = written_tables(self.spark, self.folder)
-        snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[snapshots[-1] :] if snapshots else []
+    def superseded(self) -> list[str]:
+        """The names of the revision folders that no kept version needs."""
+        kept = [bucket for v in self._versions()[-self._kept_versions :] for bucket in v.values()]
+        needed = {name for bucket in kept for name in (bucket.base, *bucket.changes)}
+        names = written_tables(self._spark, self._folder)
+        # Even an empty snapshot is needed, to hide what came before it.
+        needed.update([name for name in names if name.endswith(_SNAPSHOT)][-1:])
+        return [name for name in names[: -self._kept_versions] if name not in needed]
+
+    def _bucket(self) -> Column:
+        # The hash by which Spark shuffles: rows placed by security fall into few buckets per task.
+        return F.pmod(F.hash(CODE), F.lit(self._buckets))
+
+    def _versions(self) -> list[dict[int, _Bucket]]:
+        """The buckets as of each revision, oldest first."""
+        held = partition_values(self._spark, self._folder, _BUCKET)
+        versions: list[dict[int, _Bucket]] = [{}]
+        for name in written_tables(self._spark, self._folder):
+            buckets = {} if name.endswith(_SNAPSHOT) else dict(versions[-1])
+            for n in map(int, held[name]):
+                base, changes = buckets.get(n, _Bucket())
+                is_change = name.endswith(_CHANGES)
+                buckets[n] = _Bucket(base, (*changes, name)) if is_change else _Bucket(name)
+            versions.append(buckets)
+        return versions
+
+    def _read(self, wanted: Collection[int]) -> DataFrame:
+        buckets = {n: bucket for n, bucket in self._versions()[-1].items() if n in wanted}
+        base = self._scan([(bucket.base, n) for n, bucket in buckets.items() if bucket.base])
+        revisions = sorted({name for bucket in buckets.values() for name in bucket.changes})
+        changes = [
+            self._scan([(name, n) for n, bucket in buckets.items() if name in bucket.changes])
+            for name in revisions
+        ]
+        if not changes:
+            return base
+        changed = _newest_per_key(changes) if len(changes) > 1 else changes[0]
+        return changed.unionByName(base.join(changed, [*KEY], "left_anti"))
 
-    def _read(self, revision: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{revision}")
+    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+        if not parts:
+            return local_frame(self._spark, [], self._schema)
+        paths = [f"{self._folder}/{name}/{_BUCKET}={n}" for name, n in parts]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        revisions = self._revisions()
-        number = int(revisions[-1].split("-")[0]) + 1 if revisions else 0
-        return write_table(rows, self.folder, f"{number:08d}-{uuid.uuid4().hex[:8]}-{kind}")
+        stored = written_tables(self._spark, self._folder)
+        number = int(stored[-1].split("-")[0]) + 1 if stored else 0
+        name = f"{number:08d}-{uuid.uuid4().hex[:8]}-{self._buckets}-{kind}"
+        written = self._own.write(rows.withColumn(_BUCKET, self._bucket()), name, _BUCKET)
+        for old in self.superseded():
+            self._own.discard(old)
+        return written.drop(_BUCKET)
 
 
 def _newest_per_key(changes: list[DataFrame]) -> DataFrame:

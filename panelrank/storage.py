@@ -6,6 +6,7 @@ Every path goes through Hadoop's file system layer, so it may name HDFS or an ob
 import logging
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -18,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Spark's file listings pass over names that start with an underscore.
 _CLAIMS = "_claims"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
@@ -32,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
-        folder = tempfile.mkdtemp(prefix="panelrank-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelrank-"))
+        return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -43,6 +46,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/panelrank/{purpose}-{uuid.uuid4().hex}"
 
 
+def application_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that is the same for all jobs of this application."""
+    return f"{shared_folder(spark).rstrip('/')}/panelrank/{spark.sparkContext.applicationId}/{name}"
+
+
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder chosen for a job's output or, if there is none, a new one."""
     folder = chosen or new_folder(spark, job)
@@ -104,11 +112,41 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Store a frame as the Parquet table ``name`` in ``folder`` and return it as read back."""
     path = claim(frame.sparkSession, folder, name)
-    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="overwrite")
+    frame.write.option(_MARK_SUCCESS, "true").parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+class OwnTables:
+    """New tables in a folder. It can remove the tables that it wrote itself, and no others."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._made: dict[str, str] = {}
+
+    def write(self, frame: DataFrame, name: str, partition_column: str) -> DataFrame:
+        """Store a frame under a name that is not taken yet, and return it as read back."""
+        location = f"{self._folder}/{name}"
+        frame.write.option(_MARK_SUCCESS, "true").parquet(location, partitionBy=partition_column)
+        self._made[name] = location
+        return self._spark.read.schema(frame.schema).parquet(location)
+
+    def discard(self, name: str) -> None:
+        """Remove the table, if it is one of those written here."""
+        if name in self._made:
+            file_system, path = _resolve(self._spark, self._made.pop(name))
+            file_system.delete(path, True)
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> dict[str, list[str]]:
+    """Per table in ``folder``, the values of ``column`` for which it has a partition."""
+    file_system, pattern = _resolve(spark, f"{folder}/*/{column}=*")
+    values = defaultdict(list)
+    for found in file_system.globStatus(pattern) or []:
+        table, partition = found.getPath().toString().split("/")[-2:]
+        values[table].append(partition.removeprefix(f"{column}="))
+    return values
+
+
 def is_written(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether :func:`write_table` ran to its end for this table."""
     return exists(spark, f"{folder}/{name}/_SUCCESS")

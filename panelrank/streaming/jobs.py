@@ -12,11 +12,12 @@ from panelrank.operators.audits import delivery_counts
 from panelrank.operators.bars import distinct_dates, union_all
 from panelrank.operators.groups import first_per_key
 from panelrank.operators.long_horizon import LONG_FEATURES, recent_closes
-from panelrank.operators.portfolio import with_running_sharpe
+from panelrank.operators.portfolio import MOMENTS_SCHEMA, with_running_sharpe
 from panelrank.plans.backtests import submitted_spreads
 from panelrank.plans.ensemble import with_served_long_features
 from panelrank.sources.bar_table import BarTable
 from panelrank.sources.market import KEY_SCHEMA, VALUE_SCHEMA
+from panelrank.storage import materialize
 from panelrank.streaming.daily import Batch, CarriedState, DailyJob, FeedJob, ServedBatch
 
 CLOSES_SCHEMA = f"{KEY_SCHEMA}, {CLOSE} double"
@@ -87,8 +88,8 @@ class AdjustedHistory(FeedJob):
 
     def serve(self, batch: ServedBatch) -> None:
         splitting = batch.bars.where(f"{FACTOR} != 1").select(CODE)
-        earlier = self._table.read().where(F.col(DATE) < batch.dates[0])
-        restated = _adjusted(union_all([earlier, batch.bars]).join(splitting, CODE, "left_semi"))
+        earlier = self._table.read(splitting).where(F.col(DATE) < batch.dates[0])
+        restated = _adjusted(union_all([earlier, batch.bars.join(splitting, CODE, "left_semi")]))
         latest = self._latest.before(batch.id).selectExpr(CODE, "adjusted_close AS _latest")
         appended = (
             _adjusted(batch.bars.join(splitting, CODE, "left_anti"))
@@ -100,21 +101,25 @@ class AdjustedHistory(FeedJob):
 
 
 class RunningSharpe(DailyJob):
-    """Scores submitted rankings as their days arrive. Its state is one spread per day and entry."""
+    """Scores submitted rankings as their days arrive. Its state is one row per submission."""
 
-    _SPREADS = f"{SUBMISSION} bigint, {DATE} date, spread_return double"
-    schema = f"{_SPREADS}, n_days bigint, running_sharpe double"
+    _KEY = f"{SUBMISSION} bigint, {DATE} date"
+    schema = f"{_KEY}, spread_return double, n_days bigint, running_sharpe double"
     arrival_column = DATE
 
     def __init__(self, spark: SparkSession, folder: str, prices: DataFrame) -> None:
         super().__init__(spark, folder)
         self._prices = prices
-        self._spreads = CarriedState(spark, f"{folder}/spreads", self._SPREADS, lambda rows: rows)
+        state_schema = f"{self._KEY}, {MOMENTS_SCHEMA}"
+        self.moments = CarriedState(spark, f"{folder}/moments", state_schema, _latest_moments)
 
     def process(self, batch: Batch) -> Sequence[datetime.date]:
         ranks = batch.rows.where(batch.is_open(DATE))
-        spreads = self._spreads.advance(submitted_spreads(ranks, self._prices), batch.id)
-        self.publish(with_running_sharpe(spreads, [SUBMISSION]).where(batch.is_open(DATE)))
+        spreads = submitted_spreads(ranks, self._prices).select(SUBMISSION, DATE, "spread_return")
+        earlier = self.moments.before(batch.id)
+        scores = materialize(with_running_sharpe(spreads, [SUBMISSION], earlier))
+        self.moments.advance(scores, batch.id)
+        self.publish(scores)
         return distinct_dates(ranks)
 
 
@@ -124,3 +129,7 @@ def _adjusted(bars: DataFrame) -> DataFrame:
 
 def _latest_prices(bars: DataFrame) -> DataFrame:
     return first_per_key(bars.select(*KEY, "adjusted_close"), [CODE], f"-unix_date({DATE})")
+
+
+def _latest_moments(scores: DataFrame) -> DataFrame:
+    return first_per_key(scores, [SUBMISSION], f"-unix_date({DATE})")

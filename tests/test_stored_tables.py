@@ -24,7 +24,8 @@ from panelrank.sources.market import (
     Market,
 )
 from panelrank.sources.reports import read_feature_names
-from tests.building import column, copy_inputs, history, read_input, write_input
+from panelrank.storage import written_tables
+from tests.building import column, copy_inputs, cross_section, history, read_input, write_input
 from tests.comparing import assert_same_rows, run_sql
 from tests.rough_market import HISTORY_DAYS, SUPPLEMENT_DAYS
 
@@ -32,7 +33,7 @@ SCHEMA = f"{KEY_SCHEMA}, x double"
 
 
 def test_upserts_replace_whole_rows_and_are_compacted(spark, folder):
-    table = BarTable(spark, folder, SCHEMA, max_changes=3)
+    table = BarTable(spark, folder, SCHEMA, buckets=1, max_changes=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     for values in ([1.0, 1.0, 1.0], [2.0, None], [3.0]):
@@ -44,12 +45,37 @@ def test_upserts_replace_whole_rows_and_are_compacted(spark, folder):
     assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
 
 
+def test_changes_to_one_security_read_and_fold_only_its_bucket(spark, folder):
+    def buckets(name: str) -> set[str]:
+        return {path.name for path in Path(folder).glob(f"*-{name}/code_bucket=*")}
+
+    table = BarTable(spark, folder, SCHEMA, max_changes=2)
+    table.replace(cross_section(spark, x=[0.0] * 60).drop("row_seq"))
+    for value in (1.0, 2.0):
+        table.upsert(history(spark, 7, x=[value]))
+    assert (len(buckets("snapshot")), len(buckets("fold"))) == (8, 1)
+    assert column(table.read(), "x") == [2 * (code == 7) for code in range(1, 61)]
+    own = BarTable(spark, folder, SCHEMA, buckets=3).read(history(spark, 7, y=[0.0]))
+    assert {Path(path).parent.name for path in own.inputFiles()} == buckets("fold")
+    assert column(own, "x") == [2]
+
+
+def test_a_writer_retires_its_own_old_revisions_and_no_others(spark, folder):
+    BarTable(spark, folder, SCHEMA).replace(history(spark, x=[0.0]))
+    (inherited,) = written_tables(spark, folder)
+    table = BarTable(spark, folder, SCHEMA, max_changes=2, kept_versions=2)
+    for value in range(1, 10):
+        table.upsert(history(spark, x=[float(value)]))
+        assert len(written_tables(spark, folder)) <= 5
+    assert column(table.read(), "x") == [9] and inherited in written_tables(spark, folder)
+
+
 def test_an_unfinished_upsert_is_never_seen(spark, folder):
     table = BarTable(spark, folder, SCHEMA)
     table.upsert(history(spark, x=[1.0, 1.0]))
     unfinished = history(spark, x=[8.0, 8.0]).write
     unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{folder}/00000001-0000-changes")
+    unfinished.parquet(f"{folder}/00000001-0000-8-changes")
     assert column(table.read(), "x") == [1, 1]
     table.upsert(history(spark, x=[2.0]))
     assert column(table.read(), "x") == [2, 1]
