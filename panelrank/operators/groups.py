@@ -6,7 +6,7 @@ shuffled or spreads a group over many tasks. A plain window or a broadcast is us
 check of the size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ MAX_GROUP_ROWS = 200_000
 # The most tasks whose partial results a single task may merge.
 FAN_IN = 512
 
+# The most rows of a narrow summary, such as one row per date, that are broadcast.
+_SUMMARY_ROWS = 100_000
 # Rows that the sample is expected to hold of a value that is just hot.
 _HOT_SAMPLE_ROWS = 50
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -32,6 +34,14 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+def joinable_summary(summary: DataFrame) -> DataFrame:
+    """A narrow aggregate as a side of a join: broadcast if it proves short, and else stored."""
+    head = summary.limit(_SUMMARY_ROWS + 1).toArrow()
+    if len(head) > _SUMMARY_ROWS:
+        return materialize(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Keep, whole, the row of each key with the least ``order``. Rows that tie must be copies.
 
@@ -62,11 +72,34 @@ def number_rows(
     the rows are sorted into ranges, which cuts a large group into consecutive slices.
     """
     if _groups_fit_a_task(rows, by):
-        group = Window.partitionBy(*by)
-        numbers = {position: F.row_number().over(group.orderBy(*order)).cast("bigint") - 1}
-        return rows.withColumns(numbers | ({size: F.count("*").over(group)} if size else {}))
-    sliced = rows.orderBy(*by, *order).withColumn("_slice", F.spark_partition_id())
-    return number_slices(sliced, by, ["_slice"], position, size).drop("_slice")
+        sizes = {size: F.count("*").over(Window.partitionBy(*by))} if size else {}
+        return rows.withColumns({position: _position_in_window(by, order)} | sizes)
+    return _number_ranges(rows, by, order, position, size)
+
+
+def number_side_by_side(
+    rows: DataFrame, by: Sequence[str], key: str, orders: Mapping[str, Sequence[Column]]
+) -> DataFrame:
+    """Add one position from 0 per entry of ``orders``. ``key`` tells a group's rows apart.
+
+    The orders are ascending, and alike in length and types. Large groups take one range sort for
+    all of them, in which each row appears once per order.
+    """
+    if _groups_fit_a_task(rows, by):
+        return rows.withColumns({name: _position_in_window(by, o) for name, o in orders.items()})
+    fields = [f"_order_{n}" for n in range(1 + len(next(iter(orders.values()))))]
+    sort_keys = [
+        F.struct(*[value.alias(field) for value, field in zip([F.lit(n), *order], fields)])
+        for n, order in enumerate(orders.values())
+    ]
+    stacked = rows.select("*", F.inline(F.array(*sort_keys)))
+    stacked = _number_ranges(stacked, [fields[0], *by], fields[1:], "_position")
+    values = [F.first(name).alias(name) for name in rows.columns if name not in (*by, key)]
+    positions = [
+        F.expr(f"max(IF({fields[0]} = {n}, _position, NULL)) AS {name}")
+        for n, name in enumerate(orders)
+    ]
+    return stacked.groupBy(*by, key).agg(*values, *positions).select(*rows.columns, *orders)
 
 
 def number_slices(
@@ -96,7 +129,7 @@ def number_slices(
     )
     return (
         stored.select("*", run)
-        .join(materialize_if_large(offsets), "_run")
+        .join(joinable_summary(offsets), "_run")
         .withColumn(position, F.expr("_id + _offset"))
         .drop("_run", "_id", "_offset")
     )
@@ -145,12 +178,12 @@ def with_median(
     values = rows.select(*by, value, spread_by).where(f"{value} IS NOT NULL")
     group = F.struct(*by).alias("_group")
     medians = (
-        number_rows(values, by, [value, spread_by], "_position", "_size")
+        _number_ranges(values, by, [value, spread_by], "_position", "_size")
         .where("_position IN ((_size - 1) DIV 2, _size DIV 2)")
         .groupBy(group)
         .agg(F.median(value).alias(name))
     )
-    return rows.select("*", group).join(materialize(medians), "_group", "left").drop("_group")
+    return rows.select("*", group).join(joinable_summary(medians), "_group", "left").drop("_group")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
@@ -167,6 +200,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str
     return salted.join(copies, [*key, "_salt"], "left").drop("_salt")
 
 
+def _position_in_window(by: Sequence[str], order: Order) -> Column:
+    return F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1
+
+
+def _number_ranges(
+    rows: DataFrame, by: Sequence[str], order: Order, position: str, size: str | None = None
+) -> DataFrame:
+    sliced = rows.orderBy(*by, *order).withColumn("_slice", F.spark_partition_id())
+    return number_slices(sliced, by, ["_slice"], position, size).drop("_slice")
+
+
 def _groups_fit_a_task(rows: DataFrame, by: Sequence[str]) -> bool:
     """Whether a plain window will do. With many tasks to fill, counting is not worth a pass."""
     if not by:

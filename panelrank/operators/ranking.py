@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, RANK, SCORE, SEQ
 from panelrank.functions.numeric import finite
-from panelrank.operators.groups import Order, number_rows, with_median
+from panelrank.operators.groups import Order, number_rows, number_side_by_side, with_median
 
 
 class BlendWeights(NamedTuple):
@@ -55,6 +55,21 @@ def rank_by_rule(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return ranked.withColumn("rule_rank", F.expr("IF(rule_score IS NULL, NULL, rule_rank)"))
 
 
+def rank_by_model_and_rule(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``model_rank`` as in :func:`rank_first_seen`, and ``rule_rank``, side by side."""
+    last = F.lit(float("inf"))
+    orders = {
+        "model_rank": [F.coalesce(0.0 - finite(score), last), F.col(SEQ)],
+        "rule_rank": [F.coalesce("rule_score", last), F.col(CODE)],
+    }
+    return number_side_by_side(rows, [*by, DATE], CODE, orders).withColumns(
+        {
+            "model_rank": F.expr("int(model_rank)"),
+            "rule_rank": F.expr("IF(rule_score IS NULL, NULL, int(rule_rank))"),
+        }
+    )
+
+
 def rank_by_blend(
     rows: DataFrame, weights: BlendWeights = DEFAULT_BLEND, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,35 +4,45 @@ Each function takes served bars of any number of days, and what it needs to know
 Batch jobs pass all days at once and streaming jobs a few at a time, with the same result.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelrank.columns import KEY, LABEL, MODEL, PREDICTION, SCORE, SEQ, TRADE_VALUES
+from panelrank.columns import DATE, KEY, LABEL, MODEL, PREDICTION, RANK, SCORE, SEQ, TRADE_VALUES
 from panelrank.models.model import BoostedModel
 from panelrank.operators.bars import (
     bars_by_security,
     distinct_dates,
     first_delivered,
+    labelled,
     on_dates,
     union_all,
 )
-from panelrank.operators.groups import materialize_if_large
+from panelrank.operators.groups import joinable_summary, materialize_if_large
 from panelrank.operators.long_horizon import with_long_features
 from panelrank.operators.ranking import (
     DEFAULT_BLEND,
     BlendWeights,
     neutralise,
     rank_by_blend,
-    rank_by_rule,
+    rank_by_model_and_rule,
     rank_first_seen,
 )
 from panelrank.operators.reversal import with_rule_score
 from panelrank.operators.splits import COHORT_SIZE, label_ranges, narrowest_cohort
 from panelrank.operators.template import requested_keys
+from panelrank.plans.backtests import spreads_by
+from panelrank.sizes import is_small
+
+# The rankings of the daily job, and the column that holds each.
+RANKINGS = {"model": "model_rank", "rule": "rule_rank", "blend": RANK}
 
 
 def train_cohort(prices: DataFrame, size: int = COHORT_SIZE) -> DataFrame:
     """Codes of the securities on which the serving model is trained."""
-    return materialize_if_large(narrowest_cohort(label_ranges(bars_by_security(prices)), size))
+    cohort = narrowest_cohort(label_ranges(bars_by_security(prices)), size)
+    return cohort if is_small(cohort) else joinable_summary(cohort)
 
 
 def with_served_rule_score(served: DataFrame, history: DataFrame) -> DataFrame:
@@ -73,17 +83,41 @@ def blended_ranking(
     The two ranks run over all served bars; a requested key without a bar comes last.
     """
     scores = materialize_if_large(scored.select(*KEY, SEQ, score, "rule_score"))
-    ranks = rank_by_rule(with_model_rank(scores, cohort, score))
+    ranks = rank_by_model_and_rule(neutralise(scores, cohort, score), "neutral_score")
     ranks = ranks.select(*KEY, score, "model_rank", "rule_rank")
     return rank_by_blend(requested_keys(template).join(ranks, [*KEY], "left"), weights)
 
 
+def replay(
+    bars: DataFrame,
+    history: DataFrame,
+    cutoff: datetime.date,
+    model: BoostedModel,
+    cohort: DataFrame,
+) -> DataFrame:
+    """Rank labelled bars as the daily job would have, had it been asked for all of them.
+
+    The model's features draw on all of ``history`` and the rule on the part from ``cutoff`` on.
+    """
+    scored = with_prediction(with_served_long_features(bars.drop(LABEL), history), model)
+    scored = with_served_rule_score(scored, history.where(F.col(DATE) >= cutoff))
+    ranks = blended_ranking(scored, cohort, bars, PREDICTION)
+    return bars.join(ranks, [*KEY]).select(*KEY, LABEL, PREDICTION, *RANKINGS.values())
+
+
+def ranking_spreads(replayed: DataFrame) -> DataFrame:
+    """Per ``ranking_name`` and date, the spread that the labelled rows of a replay earn."""
+    stacked = ", ".join(f"'{name}', {rank}" for name, rank in RANKINGS.items())
+    places = f"stack({len(RANKINGS)}, {stacked}) AS (ranking_name, place)"
+    return spreads_by(labelled(replayed).selectExpr(*KEY, LABEL, places), "place", ["ranking_name"])
+
+
 def historical_ranks(scores: DataFrame, prices: DataFrame) -> DataFrame:
     """Each outside model's past ranks, the rule's ranks of the same securities, and the labels."""
     rule = with_rule_score(bars_by_security(prices)).select(*KEY, "rule_score", LABEL)
     rule = on_dates(rule, distinct_dates(scores))
     rows = materialize_if_large(first_delivered(scores, [MODEL]).join(rule, [*KEY], "left"))
-    return rank_by_rule(rank_first_seen(rows, name="model_rank", by=[MODEL]), by=[MODEL])
+    return rank_by_model_and_rule(rows, SCORE, [MODEL])
 
 
 def _after(history: DataFrame, served: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from panelrank.plans.features import labelled_features, serving_features
 from panelrank.queries import backtests, features, loading, rankings
 from panelrank.sources.market import PRICES, Market
+from panelrank.storage import shared_folder
 
 
 @pytest.fixture
@@ -57,6 +59,15 @@ def test_no_date_goes_to_a_single_task(plan_of, job):
     assert ["trade_date"] not in shuffle_keys(plan) and "Window" not in plan
 
 
+def test_the_large_blend_stores_at_most_six_intermediate_tables(wide_spark, tiny_market):
+    def stored() -> set[Path]:
+        return set(Path(shared_folder(wide_spark)).glob("panelrank/intermediate-*"))
+
+    before = stored()
+    rankings.ensemble_ranking(wide_spark, tiny_market)
+    assert len(stored() - before) <= 6
+
+
 @pytest.mark.parametrize(
     "table", [labelled_features, lambda market: serving_features(market.read(PRICES))]
 )
