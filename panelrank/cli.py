@@ -13,11 +13,12 @@ from panelrank.models.presets import COHORT, FALLBACK, FALLBACK_FINAL, PRIMARY,
 from panelrank.operators.splits import HOLDOUT_DAYS, SEED
 from panelrank.plans.baseline import RunOptions, run_baseline
 from panelrank.plans.history import HISTORY_CUTOFF, history_before, import_csv
+from panelrank.plans.saved_models import serving_model_folder
 from panelrank.session import build_session
 from panelrank.sources.market import FEED, PRICES, SCHEMAS, STOCK_LIST, SUPPLEMENT, TEMPLATE, Market
 from panelrank.storage import write_table
 from panelrank.streaming.landing import Landing
-from panelrank.streaming.rankings import EnsembleRanking, train_once
+from panelrank.streaming.rankings import EnsembleRanking
 
 _CSV_TABLES = (PRICES, STOCK_LIST, SUPPLEMENT, FEED, TEMPLATE)
 _PRESETS = {"primary": (PRIMARY, PRIMARY_FINAL), "fallback": (FALLBACK, FALLBACK_FINAL)}
@@ -39,7 +40,7 @@ def _import(market: Market, arguments: argparse.Namespace) -> None:
 
 
 def _baseline(market: Market, arguments: argparse.Namespace) -> None:
-    validation, final = (p.limited_to(arguments.round_limit) for p in _PRESETS[arguments.preset])
+    validation, final = _PRESETS[arguments.preset]
     options = RunOptions(
         holdout_days=arguments.holdout_days,
         seed=arguments.seed,
@@ -48,14 +49,15 @@ def _baseline(market: Market, arguments: argparse.Namespace) -> None:
         final_preset=final,
         strict=arguments.strict,
         single_file=arguments.single_file,
+        round_limit=arguments.round_limit,
     )
     run_baseline(market.spark, market.folder, arguments.output, options).metrics.show(vertical=True)
 
 
 def _serve(market: Market, arguments: argparse.Namespace) -> None:
     history = history_before(market, arguments.first_day, cutoff=None)
-    model_dir = f"{arguments.output}/model"
-    train_once(market, model_dir, COHORT.limited_to(arguments.round_limit), arguments.adjacent_rows)
+    model_dir, preset = f"{arguments.output}/model", COHORT.limited_to(arguments.round_limit)
+    serving_model_folder(market, model_dir, preset, arguments.adjacent_rows)
     job = EnsembleRanking(
         market, arguments.output, model_dir, history, arguments.cutoff, arguments.adjacent_rows
     )

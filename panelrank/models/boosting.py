@@ -1,60 +1,56 @@
 """Squared-error gradient boosting with early stopping, on MLlib's distributed tree learner.
 
-``GBTRegressor`` has no patience and no choice of metric, cannot resume, leaves its first tree
-unshrunk and scans the data once per level of every tree. So boosting runs in stages instead: each
-stage has MLlib grow several trees at once on bootstrap samples of the current residuals, and adds
-each of them with the learning rate. A preset of 3,000 rounds then takes 25 stages.
-
-Bootstrap samples of many rows are nearly alike, yet each costs a visit to every row. So large
-training sets are dealt into random *shares*, and a stage's trees are divided among them, as in
-stochastic gradient boosting. Every row still counts in every stage, but a stage costs no more
-visits than a single tree once there are as many shares as trees.
+Every round adds one tree, fitted to the errors that all earlier rounds leave on all training rows.
+``GBTRegressor`` has no patience and no choice of metric, so it is run for a stretch of rounds at a
+time, and the validation curve decides whether another follows. The rows never leave the JVM.
 """
 
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, LABEL
-from panelrank.functions.numeric import finite
+from panelrank.models.bins import VECTOR, FeatureBins
 from panelrank.models.curves import Score, early_stop, scores_by_tree
-from panelrank.models.model import BoostedModel, filled_features, sum_of_trees
+from panelrank.models.model import TREE_SUM, BoostedModel, ensemble_of
 from panelrank.models.presets import Preset
-from panelrank.models.trees import Tree, trees_of
-from panelrank.operators.splits import random_share, set_aside
+from panelrank.models.rounds import grow_trees
+from panelrank.operators.splits import cap_rows, set_aside
 from panelrank.session import run_together
 from panelrank.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-_SHARE = "share"
-_STAGES_PER_CHECKPOINT = 12
-_MIN_ROW_VISITS_PER_TASK = 80_000
+# The rows from which bin edges are taken. Trees are fitted to all rows.
+BIN_SAMPLE_ROWS = 50_000
+
+_ROUNDS_AT_ONCE = 100
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model as of its best round, the rows it learned from, and one score per round tried."""
+    """A model as of its best round, the rows it learned from and set aside, and its curves.
+
+    A curve has one score per round tried.
+    """
 
     model: BoostedModel
     train_rows: int
+    aside_rows: int
     train_curve: list[Score]
     valid_curve: list[Score]
 
     @property
     def best_round(self) -> int:
         """The number of rounds kept."""
-        return len(self.model.trees)
+        return self.model.rounds
 
 
 def boost(
@@ -66,157 +62,76 @@ def boost(
 ) -> Fit:
     """Fit a model to labelled bars. Validation rows only decide which round is kept.
 
-    On a given set of executors, the result does not depend on how the input is ordered or split.
-    ``trace_training`` also records the curve on the training rows, in one more pass per stage.
+    The result depends neither on how the input is ordered or split, nor on the number of cores.
+    ``trace_training`` also records the curve on the training rows.
     """
+    spark, aside_rows = train.sparkSession, 0
     if preset.set_aside_share:
         train, valid = set_aside(train, preset.set_aside_share, preset.seed)
+        aside_rows = valid.count()
     if preset.patience and valid is None:
         raise ValueError(f"the preset {preset.name} stops early and needs validation rows")
+    train_rows, mean_label = train.agg(F.count("*"), F.avg(LABEL)).first()
+    if train_rows == 0:
+        raise ValueError(f"there are no rows to train the {preset.name} model on")
 
-    model, train_rows = _constant_model(train, features, preset)
-    layout = _Layout.of(train, train_rows, preset)
-    training = _Sample(layout.arrange(train, preset.seed), model, trace_training, keep=[_SHARE])
-    validation = _Sample(valid, model, traced=True) if valid is not None else None
+    # Seven digits hide the order in which the labels were summed.
+    base = float(f"{mean_label:.7g}")
+    bins = FeatureBins.of(cap_rows(train, BIN_SAMPLE_ROWS, preset.seed), features, preset.max_bins)
+    training = _Sample(_arranged(train, train_rows), bins, base, trace_training)
+    validation = None if valid is None else _Sample(valid, bins, base, traced=True)
     samples = [sample for sample in (training, validation) if sample]
 
-    trees: list[Tree] = []
+    trees: list[DecisionTreeRegressionModel] = []
     best_round = last_round = None
-    try:
-        while len(trees) < preset.round_limit and last_round is None:
-            stage = _grow_stage(training.rows, layout, preset, len(trees))
-            run_together(train.sparkSession, *[partial(s.add, stage) for s in samples])
-            trees += stage
-            if preset.patience:
-                losses = (score.loss(preset.metric) for score in validation.curve)
-                best_round, last_round = early_stop(losses, preset.patience)
-            log.info("%s: %d rounds, keeping %d", preset.name, len(trees), best_round or len(trees))
-    finally:
-        for sample in samples:
-            sample.release()
-
+    while len(trees) < preset.round_limit and last_round is None:
+        patience_ends = (best_round or 1) + (preset.patience or preset.round_limit)
+        until = min(len(trees) + _ROUNDS_AT_ONCE, preset.round_limit, patience_ends)
+        shape = (train_rows, len(features))
+        recent = grow_trees(training.rows, shape, preset, range(len(trees), until))
+        step = ensemble_of(spark, recent, preset.tree_weight)
+        run_together(spark, *[partial(sample.add, step) for sample in samples])
+        trees += recent
+        if preset.patience:
+            losses = (score.loss(preset.metric) for score in validation.curve)
+            best_round, last_round = early_stop(losses, preset.patience)
+        log.info("%s: %d rounds, keeping %d", preset.name, len(trees), best_round or len(trees))
+
+    ensemble = ensemble_of(spark, trees[:best_round], preset.tree_weight)
     return Fit(
-        replace(model, trees=trees[:best_round]),
+        BoostedModel(preset, bins, base, ensemble),
         train_rows,
-        training.curve[:last_round],
-        validation.curve[:last_round] if validation else [],
+        aside_rows,
+        training.curve,
+        validation.curve if validation else [],
     )
 
 
 class _Sample:
-    """Rows with the model's ``fitted`` value so far and, if traced, its score after each round.
+    """Binned rows with the model's ``fitted`` value so far and, if traced, its score by round.
 
-    Labels and fitted values are held relative to the model's base. Each stage's values are cached,
-    and now and then checkpointed, which keeps the lineage short. A lost executor costs only the
-    time to apply the latest trees again.
+    Labels and fitted values are relative to the model's base. They are checkpointed after every
+    stretch of rounds, so a lost executor costs no more than that stretch.
     """
 
-    def __init__(
-        self, bars: DataFrame, model: BoostedModel, traced: bool, keep: Sequence[str] = ()
-    ) -> None:
-        self.rows = checkpoint(
-            bars.select(
-                array_to_vector(filled_features(model.fill_values)).alias("features"),
-                F.expr(f"{LABEL} - {model.base!r}D AS label"),
-                F.expr("0D AS fitted"),
-                *keep,
-            )
-        )
+    def __init__(self, bars: DataFrame, bins: FeatureBins, base: float, traced: bool) -> None:
+        start = (VECTOR, f"{LABEL} - {base!r}D AS label", "0D AS fitted")
+        self.rows = checkpoint(bins.with_vector(bars).selectExpr(*start))
         self.curve: list[Score] = []
         self._traced = traced
-        self._rate = model.learning_rate
-        self._stages = 0
-        self._cached = [self.rows.persist()]
 
-    def add(self, trees: Sequence[Tree]) -> None:
-        array = vector_to_array("features")
+    def add(self, trees: GBTRegressionModel) -> None:
         if self._traced:
-            self.curve += scores_by_tree(self.rows.withColumn("features", array), trees, self._rate)
-        self.release(keep=1)
-        step = self._rate * sum_of_trees(trees, array)
-        self.rows = self.rows.withColumn("fitted", F.col("fitted") + step)
-        self._stages += 1
-        if self._stages % _STAGES_PER_CHECKPOINT == 0:
-            self.rows = checkpoint(self.rows)
-        self._cached.append(self.rows.persist())
-
-    def release(self, keep: int = 0) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-
-
-def _constant_model(
-    train: DataFrame, features: Sequence[str], preset: Preset
-) -> tuple[BoostedModel, int]:
-    """The model before its first round, and the number of training rows.
-
-    MLlib's trees cannot take gaps, so a gap becomes the feature's training mean. Means are cut to
-    seven digits, which hides the order in which their sums were taken.
+            self.curve += scores_by_tree(self.rows, trees)
+        fitted = f"fitted + {TREE_SUM} AS fitted"
+        self.rows = checkpoint(trees.transform(self.rows).selectExpr(VECTOR, "label", fitted))
+
+
+def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
+    """Lay the rows out by key, in a number of tasks that follows from the row count alone.
+
+    MLlib samples its candidate splits by position. Every task sends histograms for every tree
+    node, so tasks and their rows grow alike until a task is full.
     """
-    means = [F.avg(finite(name)) for name in (LABEL, *features)]
-    n_rows, *found = train.agg(F.count("*"), *means).first()
-    if n_rows == 0:
-        raise ValueError(f"there are no rows to train the {preset.name} model on")
-    base, *fills = (float(f"{mean or 0:.7g}") for mean in found)
-    model = BoostedModel(preset.name, dict(zip(features, fills)), base, preset.learning_rate, [])
-    return model, n_rows
-
-
-class _Layout(NamedTuple):
-    """How many tasks hold the training rows, and into how many shares the rows are dealt."""
-
-    tasks: int
-    shares: int
-
-    @classmethod
-    def of(cls, train: DataFrame, n_rows: int, preset: Preset) -> "_Layout":
-        """Every task sends histograms for every tree node, so little work takes few tasks."""
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        worthwhile = n_rows * preset.trees_per_stage // _MIN_ROW_VISITS_PER_TASK
-        tasks = max(min(cores, worthwhile), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-        return cls(tasks, max(1, min(preset.trees_per_stage, n_rows // preset.min_share_rows)))
-
-    def arrange(self, train: DataFrame, seed: int) -> DataFrame:
-        """Lay rows out by key, since MLlib draws its samples by position within a partition.
-
-        Each share lies together, so that a scan of the cache skips the others. A security's
-        consecutive bars mostly fall into the same histogram bins, which suits processor caches.
-        """
-        dealt = train.withColumn(_SHARE, random_share(self.shares, seed))
-        return dealt.repartition(self.tasks, CODE).sortWithinPartitions(_SHARE, CODE, DATE)
-
-
-def _grow_stage(rows: DataFrame, layout: _Layout, preset: Preset, rounds_done: int) -> list[Tree]:
-    """Grow one forest per share, side by side. A short last stage pools shares, so none is idle."""
-    n_trees = min(preset.trees_per_stage, preset.round_limit - rounds_done)
-    n_forests = min(layout.shares, n_trees)
-    seeds = np.random.default_rng([preset.seed, rounds_done]).integers(2**62, size=n_forests)
-    if n_forests == 1:
-        return _grow_forest(rows, preset, n_trees, int(seeds[0]))
-
-    def grow(forest: int) -> list[Tree]:
-        own_rows = rows.where(F.col(_SHARE).isin(*range(forest, layout.shares, n_forests)))
-        own_rows = own_rows.coalesce(math.ceil(layout.tasks / n_forests))
-        own_trees = len(range(forest, n_trees, n_forests))
-        return _grow_forest(own_rows, preset, own_trees, int(seeds[forest]))
-
-    # Fill the cache with all tasks first, or the fits would queue up for each of its partitions.
-    rows.count()
-    fits = [partial(grow, forest) for forest in range(n_forests)]
-    forests = run_together(rows.sparkSession, *fits, at_once=n_forests)
-    return [forests[n % n_forests][n // n_forests] for n in range(n_trees)]
-
-
-def _grow_forest(rows: DataFrame, preset: Preset, n_trees: int, seed: int) -> list[Tree]:
-    learner = RandomForestRegressor(
-        labelCol="residual",
-        numTrees=n_trees,
-        bootstrap=n_trees > 1,
-        maxDepth=preset.max_depth,
-        maxBins=preset.max_bins,
-        minInstancesPerNode=preset.min_leaf_rows,
-        minInfoGain=preset.min_gain,
-        featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
-        seed=seed,
-    )
-    return trees_of(learner.fit(rows.selectExpr("features", "label - fitted AS residual")))
+    tasks = math.ceil(max(math.sqrt(n_rows / 10_000), n_rows / _MAX_ROWS_PER_TASK))
+    return train.repartition(tasks, CODE).sortWithinPartitions(CODE, DATE)

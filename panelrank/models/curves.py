@@ -1,19 +1,16 @@
 """Learning curves: the error and correlation of a model after each of its rounds."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.models.trees import Tree, feature_matrix
+from panelrank.session import run_together
 
-# Sums over the label y and the prediction p, from which both measures follow.
-_MOMENTS = ("n", "y", "p", "yy", "pp", "yp")
-_MOMENT_SCHEMA = ", ".join(["tree bigint", *[f"{moment} double" for moment in _MOMENTS]])
 # A variance this small beside the mean square is rounding noise: the series is constant.
 _NOISE = 1e-12
 
@@ -50,36 +47,29 @@ def early_stop(losses: Iterable[float], patience: int) -> Stop:
     return Stop(best_round, None)
 
 
-def scores_by_tree(rows: DataFrame, trees: Sequence[Tree], learning_rate: float) -> list[Score]:
-    """Score the rows as each tree in turn is added to their predictions, in a single pass.
+def scores_by_tree(rows: DataFrame, trees: GBTRegressionModel) -> list[Score]:
+    """Score the rows as each tree in turn is added to their predictions.
 
-    ``rows`` has a ``features`` array, the ``label`` and the ``fitted`` value so far.
+    ``rows`` has the trees' feature vector, the ``label`` and the ``fitted`` value so far. MLlib
+    traces only a mean squared error. Taken from the label, from 0 and from another constant, that
+    also gives the moments of the predictions, and with them the correlation.
     """
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trees), len(_MOMENTS)))
-        for batch in batches:
-            matrix = feature_matrix(batch["features"])
-            y, p = batch["label"].to_numpy(), batch["fitted"].to_numpy()
-            y_sum, yy_sum = y.sum(), (y * y).sum()
-            for index, tree in enumerate(trees):
-                p = p + learning_rate * tree.predict(matrix)
-                sums[index] += (len(y), y_sum, p.sum(), yy_sum, (p * p).sum(), (y * p).sum())
-        yield pa.record_batch([np.arange(len(trees)), *sums.T], ["tree", *_MOMENTS])
-
-    totals = (
-        rows.mapInArrow(moments, _MOMENT_SCHEMA)
-        .groupBy("tree")
-        .agg(*[F.sum(moment) for moment in _MOMENTS])
-    )
-    return [_score(*sums) for _, *sums in sorted(totals.collect())] or [Score()] * len(trees)
-
-
-def _score(n: float, y: float, p: float, yy: float, pp: float, yp: float) -> Score:
-    if n == 0:
-        return Score()
-    rmse = math.sqrt(max(yy - 2 * yp + pp, 0.0) / n)
-    y_spread, p_spread = yy - y * y / n, pp - p * p / n
-    if y_spread <= _NOISE * yy or p_spread <= _NOISE * pp:
-        return Score(rmse)
-    return Score(rmse, (yp - y * p / n) / math.sqrt(y_spread * p_spread))
+    y, yy = rows.agg(F.avg("label"), F.expr("avg(label * label)")).first()
+    if y is None:
+        return [Score()] * trees.getNumTrees
+    scale = math.sqrt(yy) or 1.0
+
+    def squared_distances(target: str) -> list[float]:
+        shifted = rows.withColumn("label", F.expr(f"{target} - fitted"))
+        return trees.evaluateEachIteration(shifted, "squared")
+
+    targets = ("label", "0D", f"{scale!r}D")
+    traced = run_together(rows.sparkSession, *[partial(squared_distances, t) for t in targets])
+    scores = []
+    for error, pp, from_scale in zip(*traced):
+        p = (scale * scale + pp - from_scale) / (2 * scale)
+        y_spread, p_spread, covariance = yy - y * y, pp - p * p, (yy + pp - error) / 2 - y * p
+        varies = y_spread > _NOISE * yy and p_spread > _NOISE * (pp + scale * math.sqrt(pp))
+        pearson = covariance / math.sqrt(y_spread * p_spread) if varies else None
+        scores.append(Score(math.sqrt(error), pearson))
+    return scores

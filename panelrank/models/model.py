@@ -1,85 +1,113 @@
 """A fitted model: scoring, importances and storage."""
 
 import json
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Literal, NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import PREDICTION
-from panelrank.models.trees import Tree, feature_matrix
+from panelrank.models.bins import VECTOR, FeatureBins
+from panelrank.models.presets import Preset
 from panelrank.session import local_frame
 from panelrank.storage import claim, exists, read_text, write_text
 
 MODEL_FILE = "model.json"
+TREE_SUM = "_tree_sum"
+
 _SAVED_MARKER = "_MODEL_SAVED"
 
 
-def filled_features(fill_values: Mapping[str, float]) -> Column:
-    """The features as an array of doubles, each missing one replaced by its fill value."""
-    elements = (
-        f"IF(abs({name}) < double('inf'), double({name}), {fill!r}D)"
-        for name, fill in fill_values.items()
-    )
-    return F.expr(f"array({', '.join(elements)})")
+class Purpose(NamedTuple):
+    """What a saved model was trained for, and whether its features ran over adjacent rows."""
+
+    role: Literal["validation", "final", "serving"]
+    adjacent_rows: bool = False
 
 
-def sum_of_trees(trees: Sequence[Tree], features: Column) -> Column:
-    """The sum of the trees' outputs for an array of features without gaps."""
+VALIDATION = Purpose("validation")
+FINAL = Purpose("final")
 
-    @F.arrow_udf("double")
-    def tree_outputs(vectors: pa.Array) -> pa.Array:
-        matrix = feature_matrix(vectors)
-        return pa.array(sum((tree.predict(matrix) for tree in trees), np.zeros(len(matrix))))
 
-    return tree_outputs(features)
+def ensemble_of(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
+) -> GBTRegressionModel:
+    """MLlib's model of the weighted sum of some trees. PySpark does not wrap its constructor."""
+    mllib = spark._jvm.org.apache.spark.ml.regression
+    members = spark.sparkContext._gateway.new_array(mllib.DecisionTreeRegressionModel, len(trees))
+    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, len(trees))
+    for index, tree in enumerate(trees):
+        members[index], weights[index] = tree._java_obj, float(weight)
+    ensemble = mllib.GBTRegressionModel("boosted", members, weights)
+    return GBTRegressionModel(ensemble.setFeaturesCol(VECTOR).setPredictionCol(TREE_SUM))
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Predicts ``base`` plus ``learning_rate`` times the sum of its trees.
+    """Predicts ``base`` plus the output of an MLlib ensemble on the binned features, in the JVM.
 
-    ``fill_values`` names the features in order, with the value that stands in for a gap in each.
     The model's size depends on its preset alone, not on the amount of training data.
     """
 
-    name: str
-    fill_values: dict[str, float]
+    preset: Preset
+    bins: FeatureBins
     base: float
-    learning_rate: float
-    trees: list[Tree]
+    ensemble: GBTRegressionModel
+
+    @property
+    def name(self) -> str:
+        """The name of the preset."""
+        return self.preset.name
 
     @property
     def features(self) -> tuple[str, ...]:
         """The feature names in order."""
-        return tuple(self.fill_values)
+        return tuple(self.bins.edges)
+
+    @property
+    def rounds(self) -> int:
+        """The number of trees."""
+        return self.ensemble.getNumTrees
+
+    @property
+    def most_leaves(self) -> int:
+        """The number of leaves of the largest tree."""
+        return max(tree.numNodes for tree in self.ensemble.trees) // 2 + 1
 
     def predict(self, rows: DataFrame, name: str = PREDICTION) -> DataFrame:
         """Add a finite prediction to every row, also where features are missing."""
-        absent = [feature for feature in self.features if feature not in rows.columns]
-        if absent:
-            raise ValueError(f"the rows lack features of the model: {', '.join(absent)}")
-        total = sum_of_trees(self.trees, filled_features(self.fill_values))
-        return rows.withColumn(name, total * self.learning_rate + self.base)
+        scored = self.ensemble.transform(self.bins.with_vector(rows))
+        return scored.withColumn(name, F.col(TREE_SUM) + self.base).drop(VECTOR, TREE_SUM)
 
     def importance(self, spark: SparkSession) -> DataFrame:
-        """Per feature, the number of splits on it and its ``place``, ties going by name."""
-        splits = Counter(feature for tree in self.trees for feature in tree.features)
-        counts = {name: float(splits[index]) for index, name in enumerate(self.features)}
-        ordered = sorted(counts, key=lambda name: (-counts[name], name))
+        """Per feature, its share of the splits' gain and its ``place``, ties going by name."""
+        gains = dict.fromkeys(self.features, 0.0)
+        gains |= zip(self.features, self.ensemble.featureImportances.toArray().tolist())
+        ordered = sorted(gains, key=lambda name: (-gains[name], name))
         return local_frame(
             spark,
-            [(name, counts[name], place) for place, name in enumerate(ordered, 1)],
+            [(name, gains[name], place) for place, name in enumerate(ordered, 1)],
             "feature string, importance double, place int",
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model, with its feature names and fill values, in ``folder``."""
-        write_text(spark, claim(spark, folder, MODEL_FILE), json.dumps(asdict(self)))
+    def save(self, spark: SparkSession, folder: str, purpose: Purpose) -> None:
+        """Store the model in ``folder``, with its purpose, settings, features and bins."""
+        location = claim(spark, folder, MODEL_FILE)
+        trees = f"model_trees/{uuid.uuid4().hex}"
+        self.ensemble.save(f"{folder}/{trees}")
+        description = {
+            "purpose": purpose._asdict(),
+            "preset": asdict(self.preset),
+            "bin_edges": self.bins.edges,
+            "gaps": "in a bin of their own, after the last",
+            "base": self.base,
+            "trees": trees,
+        }
+        write_text(spark, location, json.dumps(description))
         write_text(spark, f"{folder}/{_SAVED_MARKER}", "")
 
     @staticmethod
@@ -88,10 +116,20 @@ class BoostedModel:
         return exists(spark, f"{folder}/{_SAVED_MARKER}")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "BoostedModel":
-        """Load a saved model, which must have been trained on exactly these features."""
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        features: Sequence[str],
+        purpose: Purpose,
+        preset: Preset | None = None,
+    ) -> "BoostedModel":
+        """Load a saved model. Other features, another purpose or, if given, preset are an error."""
         saved = json.loads(read_text(spark, f"{folder}/{MODEL_FILE}"))
-        model = cls(**{**saved, "trees": [Tree(**tree) for tree in saved["trees"]]})
-        if model.features != tuple(features):
-            raise ValueError(f"the saved model has the features {model.features}, not {features}")
-        return model
+        found = (tuple(saved["bin_edges"]), Purpose(**saved["purpose"]), Preset(**saved["preset"]))
+        wanted = {"features": tuple(features), "purpose": purpose, "preset": preset or found[-1]}
+        for actual, (aspect, expected) in zip(found, wanted.items()):
+            if actual != expected:
+                raise ValueError(f"the model in {folder} has the {aspect} {actual}, not {expected}")
+        ensemble = GBTRegressionModel.load(f"{folder}/{saved['trees']}")
+        return cls(found[-1], FeatureBins(saved["bin_edges"]), saved["base"], ensemble)

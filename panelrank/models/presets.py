@@ -15,13 +15,6 @@ class Preset:
     those rows are drawn from the training rows instead of being supplied.
 
     A split must leave ``min_leaf_rows`` on both sides and lower the variance by ``min_gain``.
-
-    ``stage_step`` is how far the model may move before residuals are recomputed, as a sum of
-    learning rates. The trees of one stage grow together, in the same passes over the data. A
-    value no greater than the learning rate gives classical boosting, one tree at a time.
-
-    A stage's trees divide the training rows among them, in shares of at least ``min_share_rows``.
-    A value above the number of rows lets every tree draw on all of them.
     """
 
     name: str
@@ -35,8 +28,6 @@ class Preset:
     min_leaf_rows: int = 20
     min_gain: float = 0.0
     max_bins: int = 32
-    stage_step: float = 0.6
-    min_share_rows: int = 75_000
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -49,9 +40,9 @@ class Preset:
         return self.max_leaves.bit_length() - 1
 
     @property
-    def trees_per_stage(self) -> int:
-        """How many trees grow on the same residuals."""
-        return max(1, round(self.stage_step / self.learning_rate))
+    def tree_weight(self) -> float:
+        """MLlib fits a tree to the gradient of the squared error, which is twice the error."""
+        return self.learning_rate / 2
 
     def limited_to(self, round_limit: int | None) -> "Preset":
         """The same settings with a lower round limit; ``None`` changes nothing."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.columns import CODE, DATE, KEY, LABEL, SPLIT
@@ -67,15 +67,10 @@ def set_aside(bars: DataFrame, share: float, seed: int = SEED) -> tuple[DataFram
 
     The draw is a hash of the seed and the key, so it depends on neither order nor partitioning.
     """
-    is_aside = f"{_draw(seed)} < {int((share - 0.5) * 2**64)}"
+    is_aside = f"{_draw(seed, 'aside')} < {int((share - 0.5) * 2**64)}"
     return bars.where(f"NOT {is_aside}"), bars.where(is_aside)
 
 
-def random_share(shares: int, seed: int = SEED) -> Column:
-    """Which of ``shares`` equal random shares, numbered from 0, a bar belongs to."""
-    return F.expr(f"int(pmod({_draw(seed)}, {shares}))")
-
-
 def cap_rows(bars: DataFrame, cap: int | None, seed: int = SEED) -> DataFrame:
     """Draw exactly ``cap`` bars uniformly without replacement. ``None`` or 0 keeps them all.
 
@@ -86,12 +81,13 @@ def cap_rows(bars: DataFrame, cap: int | None, seed: int = SEED) -> DataFrame:
         return bars
     if cap < 0:
         raise ValueError(f"the row cap cannot be negative: {cap}")
-    bucket = f"shiftright({_draw(seed)}, {64 - _DRAW_BUCKET_BITS})"
+    draw = _draw(seed, "cap")
+    bucket = f"shiftright({draw}, {64 - _DRAW_BUCKET_BITS})"
     histogram = sorted(bars.groupBy(F.expr(bucket)).count().collect())
     for (boundary, count), total in zip(histogram, accumulate(count for _, count in histogram)):
         if total > cap:
             candidates = bars.where(f"{bucket} = {boundary}")
-            order = [F.expr(_draw(seed)), *KEY]
+            order = [F.expr(draw), *KEY]
             rest = top_rows(candidates, [], order, cap - (total - count), "_position")
             return bars.where(f"{bucket} < {boundary}").unionByName(rest.drop("_position"))
     return bars
@@ -127,6 +123,6 @@ def with_cohort(rows: DataFrame, train_cohort: DataFrame) -> DataFrame:
     return rows.join(members, CODE, "left").fillna({"cohort": "valid"})
 
 
-def _draw(seed: int) -> str:
-    """A bar's random number, uniform over all bigints."""
-    return f"xxhash64({seed}L, {DATE}, {CODE})"
+def _draw(seed: int, purpose: str) -> str:
+    """A bar's random number, uniform over all bigints and independent between purposes."""
+    return f"xxhash64({seed}L, '{purpose}', {DATE}, {CODE})"

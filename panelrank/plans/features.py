@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.columns import BAR_VALUES, CODE, DATE, DIVIDEND, FACTOR, KEY, LABEL, SPLIT
@@ -121,6 +121,34 @@ def features_since(
     return _affected_features(bars.withColumn("_affected", F.col(DATE) >= first_day), stock_list)
 
 
+def last_month(bars: DataFrame) -> DataFrame:
+    """Each security's latest bars, as many as the batch features of a later bar depend on."""
+    age = F.expr(f"row_number() OVER ({NEWEST_FIRST})")
+    return bars.withColumn("_age", age).where(F.col("_age") <= SHORT_LOOKBACK).drop("_age")
+
+
+def features_as_known(served: DataFrame, history: DataFrame, stock_list: DataFrame) -> DataFrame:
+    """The 32 batch features of served bars, each from what was known on its own day.
+
+    A split must not reach the features of the days before it. So a security's served bars are cut
+    into *eras* at their splits, and each era is computed apart, with a copy of the bars before it
+    and nothing after it. The windows go by code, so the era stands in for the code meanwhile.
+    """
+    bars = union_all([served.selectExpr(*KEY, *BAR_VALUES, "true AS _served"), history])
+    splits = F.when(F.col("_served") & (clean_factor(FACTOR) != 1), 1)
+    in_order = Window.partitionBy(CODE).orderBy(DATE)
+    readers = F.collect_set(F.when(F.col("_served"), F.col("_era")))
+    eras = (
+        bars.withColumn("_era", F.count(splits).over(in_order))
+        .withColumn("_readers", readers.over(in_order.rowsBetween(0, SHORT_LOOKBACK)))
+        .withColumn("_reader", F.explode("_readers"))
+        .withColumn(CODE, F.struct(CODE, "_reader"))
+    )
+    own = with_price_features(eras).where("_served AND _reader = _era")
+    own = own.withColumn(CODE, F.col(CODE)[CODE])
+    return with_security_features(own, security_dimension(stock_list)).select(DATE, *FEATURES)
+
+
 def serving_features(prices: DataFrame, adjacent_rows: bool = False) -> DataFrame:
     """The serving model's dense training table. Incomplete bars take no place in its windows.
 

@@ -90,24 +90,34 @@ def scoring_prices(market: Market, dates: Sequence[datetime.date]) -> DataFrame:
 
 
 def history_before_feed(
-    market: Market, cutoff: datetime.date | None = HISTORY_CUTOFF
+    market: Market,
+    cutoff: datetime.date | None = HISTORY_CUTOFF,
+    values: Sequence[str] = RULE_INPUTS,
 ) -> DataFrame:
     """The bars from which serving the market's stored feed starts; see :func:`history_before`."""
     first_day = market.read(FEED).agg(F.min(DELIVERY)).first()[0]
-    return history_before(market, first_day, cutoff)
+    return history_before(market, first_day, cutoff, values)
 
 
 def history_before(
-    market: Market, first_day: datetime.date | None, cutoff: datetime.date | None = HISTORY_CUTOFF
+    market: Market,
+    first_day: datetime.date | None,
+    cutoff: datetime.date | None = HISTORY_CUTOFF,
+    values: Sequence[str] = RULE_INPUTS,
 ) -> DataFrame:
-    """Closes, factors and dividends from ``cutoff`` up to but excluding ``first_day``.
+    """The ``values`` of the bars from ``cutoff`` up to but excluding ``first_day``.
 
     ``None`` lifts either bound. The supplement is required, and beats the training prices.
     """
     in_range = f"""{DATE} >= DATE '{cutoff or datetime.date.min}'
         AND {DATE} < DATE '{first_day or datetime.date.max}'"""
     sources = [market.read(table).where(in_range) for table in (SUPPLEMENT, PRICES)]
-    return bars_by_security(*sources, sequence=NEWEST_FIRST).select(*KEY, *RULE_INPUTS)
+    return bars_by_security(*sources, sequence=NEWEST_FIRST).select(*KEY, *values)
+
+
+def day_after_training(market: Market) -> datetime.date:
+    """The first day that is later than all of the training prices."""
+    return market.read(PRICES).agg(F.date_add(F.max(DATE), 1)).first()[0] or datetime.date.min
 
 
 class PriceHistory:

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import DATE, KEY, LABEL, MODEL, PREDICTION
+from panelrank.columns import CLOSE, CODE, DATE, KEY, LABEL, MODEL, PREDICTION
+from panelrank.functions.statistics import rmse
 from panelrank.models.boosting import Fit, boost
+from panelrank.models.model import VALIDATION, BoostedModel, Purpose
 from panelrank.models.presets import COHORT, PRIMARY, PRIMARY_FINAL, Preset
 from panelrank.operators.bars import distinct_dates, union_all
 from panelrank.operators.long_horizon import SERVING_FEATURES
@@ -25,7 +27,7 @@ from panelrank.operators.splits import (
     with_cohort,
 )
 from panelrank.plans.backtests import backtest, forecast_metrics
-from panelrank.plans.features import FEATURES
+from panelrank.plans.features import FEATURES, serving_features
 from panelrank.session import local_frame, run_together
 from panelrank.sources.reports import write_metrics
 from panelrank.storage import materialize, write_table
@@ -60,7 +62,7 @@ class Validation:
     def report(self, folder: str) -> None:
         """Save the model, its daily spreads and its metrics."""
         spark = self.forecasts.sparkSession
-        self.fit.model.save(spark, folder)
+        self.fit.model.save(spark, folder, VALIDATION)
         spreads = backtest(self.forecasts, f"-{PREDICTION}")
         run_together(
             spark,
@@ -100,9 +102,10 @@ def split_by_cohort(table: DataFrame, train_cohort: DataFrame) -> tuple[DataFram
 
 
 def fit_cohort_model(
-    table: DataFrame,
+    prices: DataFrame,
     folder: str,
     preset: Preset = COHORT,
+    adjacent_rows: bool = False,
     cohort_size: int = COHORT_SIZE,
     trace_training: bool = False,
 ) -> tuple[Fit, DataFrame]:
@@ -111,18 +114,57 @@ def fit_cohort_model(
     Saves the cohort, the kept round with its correlation, and last the model, whose presence
     thus marks a finished job. Returns the fit and the other securities' rows, which stopped it.
     """
-    spark = table.sparkSession
-    table = materialize(table)
+    spark = prices.sparkSession
+    table = materialize(serving_features(prices, adjacent_rows))
     cohort = write_table(narrowest_cohort(label_ranges(table), cohort_size), folder, COHORT_TABLE)
     train, valid = split_by_cohort(table, cohort)
     fit = boost(train, SERVING_FEATURES, preset, valid, trace_training)
     kept = [(preset.name, fit.best_round, fit.valid_curve[fit.best_round - 1].pearson)]
     schema = f"{MODEL} string, best_round int, valid_pearson double"
     write_metrics(local_frame(spark, kept, schema), folder)
-    fit.model.save(spark, folder)
+    fit.model.save(spark, folder, Purpose("serving", adjacent_rows))
     return fit, valid
 
 
+def load_serving_model(
+    spark: SparkSession, folder: str, adjacent_rows: bool = False
+) -> tuple[BoostedModel, DataFrame]:
+    """The model and cohort that :func:`fit_cohort_model` saved for this kind of features."""
+    model = BoostedModel.load(spark, folder, SERVING_FEATURES, Purpose("serving", adjacent_rows))
+    return model, spark.read.schema(f"{CODE} bigint").parquet(f"{folder}/{COHORT_TABLE}")
+
+
+def gap_segments(
+    model: BoostedModel, train: DataFrame, holdout: DataFrame, stock_list: DataFrame
+) -> DataFrame:
+    """How the model forecasts holdout bars, by the first kind of gap in their features.
+
+    ``mean_shift`` is how far predictions move if every gap is filled with its training mean.
+    """
+    means = train.agg(*[F.avg(name).alias(name) for name in FEATURES]).first()
+    filled = {name: F.coalesce(name, F.lit(means[name] or 0.0)) for name in FEATURES}
+    kind = f"""CASE
+        WHEN {CLOSE} IS NULL THEN 'no_price'
+        WHEN ret_20 IS NULL THEN 'no_history'
+        WHEN _listed IS NULL THEN 'unlisted'
+        WHEN {" OR ".join(f"{name} IS NULL" for name in FEATURES)} THEN 'other'
+        ELSE 'none'
+    END"""
+    bars = holdout.join(stock_list.selectExpr(CODE, "true AS _listed"), CODE, "left")
+    scored = model.predict(bars.withColumn("gap_kind", F.expr(kind)))
+    return (
+        model.predict(scored.withColumns(filled), "_if_filled")
+        .groupBy("gap_kind")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"avg({LABEL}) AS mean_label"),
+            F.expr(f"avg({PREDICTION}) AS mean_prediction"),
+            rmse(LABEL, PREDICTION).alias("rmse"),
+            F.expr(f"avg(abs(_if_filled - {PREDICTION})) AS mean_shift"),
+        )
+    )
+
+
 def learning_curve(spark: SparkSession, fit: Fit, preset: Preset, valid_name: str) -> DataFrame:
     """One row per round of a fit that traced its training rows, by the preset's metric."""
     metric = preset.metric

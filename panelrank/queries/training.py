@@ -1,7 +1,6 @@
 """Training sets, model fits and the runs built on them.
 
-Fits that stop early use their presets in full. The final refit has no stopping rule, so these
-jobs take its number of rounds as ``final_rounds``; ``None`` gives the preset's 400.
+Every fit follows its preset in full, unless a run passes a lower ``round_limit``.
 """
 
 from collections.abc import Sequence
@@ -11,21 +10,30 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import DATE, KEY, LABEL, PREDICTION
 from panelrank.models.boosting import boost
-from panelrank.models.model import BoostedModel
-from panelrank.models.presets import COHORT, FALLBACK, PRIMARY, PRIMARY_FINAL, SHALLOW
+from panelrank.models.model import FINAL, VALIDATION
+from panelrank.models.presets import (
+    COHORT,
+    FALLBACK,
+    FALLBACK_FINAL,
+    PRIMARY,
+    PRIMARY_FINAL,
+    SHALLOW,
+)
 from panelrank.operators import splits
 from panelrank.operators.bars import first_delivered, labelled, labelled_dates, union_all
+from panelrank.operators.portfolio import spread_summary
 from panelrank.operators.ranking import rank_by_score
-from panelrank.plans import experiments, training
+from panelrank.plans import ensemble, experiments, training
 from panelrank.plans.baseline import QUICK_TRIAL_ROWS, RunOptions, run_baseline
 from panelrank.plans.batch_scoring import publish_forecasts
-from panelrank.plans.features import FEATURES, features_since, serving_features, training_table
+from panelrank.plans.features import FEATURES, features_since, training_table
+from panelrank.plans.history import HISTORY_CUTOFF, day_after_training, history_before
+from panelrank.plans.saved_models import default_folder, final_model, serving_model_folder
 from panelrank.queries.features import history_bars
 from panelrank.sources.market import PRICES, STOCK_LIST, SUPPLEMENT, Market
-from panelrank.sources.reports import write_importance
+from panelrank.sources.reports import write_importance, write_metrics
 from panelrank.storage import materialize, output_folder, write_table
 
-FINAL_ROUNDS = 50
 ROW_CAPS = (1_000, QUICK_TRIAL_ROWS)
 
 
@@ -56,31 +64,55 @@ def range_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Train on earlier dates, then predict, rank and backtest the last 60 labelled dates."""
-    validation = training.validate_on_holdout(training_table(Market(spark, data_dir)))
+    table = training_table(Market(spark, data_dir))
+    validation = training.validate_on_holdout(table, PRIMARY.limited_to(round_limit))
     validation.report(output_folder(spark, output_dir, "holdout_backtest"))
     return validation.ranking()
 
 
 def random_holdout_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """The holdout backtest with the fallback preset, whose fit never sees the holdout."""
-    validation = training.validate_on_holdout(training_table(Market(spark, data_dir)), FALLBACK)
+    table = training_table(Market(spark, data_dir))
+    validation = training.validate_on_holdout(table, FALLBACK.limited_to(round_limit))
     validation.report(output_folder(spark, output_dir, "random_holdout_fit"))
     return validation.ranking()
 
 
-def preset_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def preset_comparison(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """The two validation presets and a constant forecast on the same holdout."""
-    return training.compare_presets(training_table(Market(spark, data_dir)), [PRIMARY, FALLBACK])
+    presets = [preset.limited_to(round_limit) for preset in (PRIMARY, FALLBACK)]
+    return training.compare_presets(training_table(Market(spark, data_dir)), presets)
 
 
-def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_validation(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """The holdout backtest over successive 60-date periods, each trained on earlier dates only."""
-    return training.walk_forward(training_table(Market(spark, data_dir)))
+    table = training_table(Market(spark, data_dir))
+    return training.walk_forward(table, PRIMARY.limited_to(round_limit))
+
+
+def gap_segment_validation(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
+    """How the validation model forecasts untraded, new and unlisted securities in the holdout."""
+    market = Market(spark, data_dir)
+    train, holdout = splits.train_and_holdout(training_table(market))
+    fit = boost(train, FEATURES, PRIMARY.limited_to(round_limit), holdout)
+    return training.gap_segments(fit.model, train, holdout, market.read(STOCK_LIST))
 
 
 def early_stopping_rmse(
@@ -93,7 +125,7 @@ def early_stopping_rmse(
     preset = PRIMARY.limited_to(round_limit)
     train, holdout = splits.train_and_holdout(training_table(Market(spark, data_dir)))
     fit = boost(train, FEATURES, preset, holdout, trace_training=True)
-    fit.model.save(spark, output_folder(spark, output_dir, "early_stopping_rmse"))
+    fit.model.save(spark, output_folder(spark, output_dir, "early_stopping_rmse"), VALIDATION)
     return training.learning_curve(spark, fit, preset, "holdout")
 
 
@@ -101,26 +133,26 @@ def final_model_fit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Refit on every labelled bar, save the model and predict those bars from the saved copy."""
-    table = training_table(Market(spark, data_dir))
-    folder = output_folder(spark, output_dir, "final_model_fit")
-    _save_final_model(table, folder, final_rounds)
-    model = BoostedModel.load(spark, folder, FEATURES)
-    return model.predict(table).select(*KEY, LABEL, PREDICTION)
+    market, preset = Market(spark, data_dir), PRIMARY_FINAL.limited_to(round_limit)
+    table = training_table(market)
+    folder = output_folder(spark, output_dir or default_folder(market, preset), "final_model_fit")
+    training.fit_final_model(table, preset).model.save(spark, folder, FINAL)
+    return final_model(market, folder, preset).predict(table).select(*KEY, LABEL, PREDICTION)
 
 
 def feature_importance(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """How often the final model splits on each feature, most important first."""
-    folder = output_folder(spark, output_dir, "feature_importance")
-    importance = _final_model(Market(spark, data_dir), folder, final_rounds).importance(spark)
-    write_importance(importance, folder)
+    model = final_model(Market(spark, data_dir), output_dir, PRIMARY_FINAL.limited_to(round_limit))
+    importance = model.importance(spark)
+    write_importance(importance, output_folder(spark, output_dir, "feature_importance"))
     return importance
 
 
@@ -128,13 +160,13 @@ def batch_ranking(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rank every requested security with the final model and publish the ranking file."""
     market = Market(spark, data_dir)
     folder = output_folder(spark, output_dir, "batch_ranking")
-    model = _final_model(market, folder, final_rounds)
+    model = final_model(market, output_dir, PRIMARY_FINAL.limited_to(round_limit))
     return publish_forecasts(market, model, folder, strict).ranking
 
 
@@ -142,15 +174,14 @@ def saved_model_scoring(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Score the supplement's later dates with the saved final model, to test it out of time."""
     market = Market(spark, data_dir)
     folder = output_folder(spark, output_dir, "saved_model_scoring")
-    model = _final_model(market, folder, final_rounds)
-    prices = market.read(PRICES)
-    first_day = prices.agg(F.date_add(F.max(DATE), 1)).first()[0]
-    later = features_since(first_day, [market.read(SUPPLEMENT), prices], market.read(STOCK_LIST))
+    model = final_model(market, output_dir, PRIMARY_FINAL.limited_to(round_limit))
+    sources = [market.read(SUPPLEMENT), market.read(PRICES)]
+    later = features_since(day_after_training(market), sources, market.read(STOCK_LIST))
     forecasts = model.predict(later).select(*KEY, LABEL, PREDICTION)
     return write_table(rank_by_score(forecasts, PREDICTION), folder, "predictions")
 
@@ -162,11 +193,10 @@ def baseline_run(
     holdout_days: int = splits.HOLDOUT_DAYS,
     seed: int = splits.SEED,
     row_cap: int | None = None,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """The whole batch run. Returns its metrics record, with the checks of the published ranking."""
-    final_preset = PRIMARY_FINAL.limited_to(final_rounds)
-    options = RunOptions(holdout_days, seed, row_cap, final_preset=final_preset)
+    options = RunOptions(holdout_days, seed, row_cap, round_limit=round_limit)
     folder = output_folder(spark, output_dir, "baseline_run")
     return run_baseline(spark, data_dir, folder, options).metrics
 
@@ -176,10 +206,10 @@ def quick_trial_run(
     data_dir: str,
     output_dir: str | None = None,
     row_cap: int | None = QUICK_TRIAL_ROWS,
-    final_rounds: int | None = FINAL_ROUNDS,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """The batch run with capped training rows. Returns the rows used and the validation scores."""
-    options = RunOptions(row_cap=row_cap, final_preset=PRIMARY_FINAL.limited_to(final_rounds))
+    options = RunOptions(row_cap=row_cap, round_limit=round_limit)
     folder = output_folder(spark, output_dir, "quick_trial_run")
     run = run_baseline(spark, data_dir, folder, options)
     return run.metrics.selectExpr(
@@ -192,16 +222,71 @@ def quick_trial_run(
     )
 
 
+def fallback_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    row_cap: int | None = None,
+    round_limit: int | None = None,
+) -> DataFrame:
+    """The batch run with the fallback preset. Returns the rows and rounds used, and the scores."""
+    presets = {"validation_preset": FALLBACK, "final_preset": FALLBACK_FINAL}
+    options = RunOptions(row_cap=row_cap, round_limit=round_limit, **presets)
+    run = run_baseline(spark, data_dir, output_folder(spark, output_dir, "fallback_run"), options)
+    validated, final = run.validation.fit, run.final
+    return run.metrics.selectExpr(
+        f"{validated.train_rows + validated.aside_rows}L AS train_rows",
+        f"{validated.aside_rows}L AS train_aside",
+        f"{run.validation.forecasts.count()}L AS holdout_rows",
+        f"{final.train_rows + final.aside_rows}L AS final_rows",
+        f"{final.aside_rows}L AS final_aside",
+        f"{validated.best_round} AS train_rounds",
+        f"{final.best_round} AS final_rounds",
+        f"{final.model.most_leaves} AS max_leaves",
+        "n_rows AS ranked_rows",
+        "validation_sharpe",
+        "validation_rmse",
+    )
+
+
 def cohort_model_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Train and save the serving model, and predict the securities it was not trained on."""
-    table = serving_features(Market(spark, data_dir).read(PRICES))
-    folder = output_folder(spark, output_dir, "cohort_model_fit")
-    fit, valid = training.fit_cohort_model(table, folder)
+    market, preset = Market(spark, data_dir), COHORT.limited_to(round_limit)
+    folder = output_folder(spark, output_dir or default_folder(market, preset), "cohort_model_fit")
+    fit, valid = training.fit_cohort_model(market.read(PRICES), folder, preset)
     return fit.model.predict(valid).select(*KEY, LABEL, PREDICTION)
 
 
+def ensemble_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
+) -> DataFrame:
+    """Replay the supplement's later days, and score the serving model, the rule and their blend."""
+    market = Market(spark, data_dir)
+    first_day = day_after_training(market)
+    history = materialize(history_before(market, first_day, cutoff=None))
+    bars = materialize(first_delivered(market.read(SUPPLEMENT).where(F.col(DATE) >= first_day)))
+    model_dir = output_dir and f"{output_dir}/model"
+    model_dir = serving_model_folder(market, model_dir, COHORT.limited_to(round_limit))
+    model, cohort = training.load_serving_model(spark, model_dir)
+
+    ranks = materialize(ensemble.replay(bars, history, HISTORY_CUTOFF, model, cohort))
+    spreads = materialize(ensemble.ranking_spreads(ranks))
+    summary = spread_summary(spreads, ["ranking_name"])
+    write_metrics(summary, output_folder(spark, output_dir, "ensemble_backtest"))
+    names = list(ensemble.RANKINGS)
+    by_date = spreads.groupBy(DATE).pivot("ranking_name", names).max("spread_return")
+    by_date = by_date.toDF(DATE, *[f"{name}_spread" for name in names])
+    return ranks.join(F.broadcast(by_date), DATE, "left")
+
+
 def early_stopping_pearson(
     spark: SparkSession,
     data_dir: str,
@@ -210,49 +295,48 @@ def early_stopping_pearson(
 ) -> DataFrame:
     """Correlation in both cohorts by boosting round. The model is saved as of the best one."""
     preset = COHORT.limited_to(round_limit)
-    table = serving_features(Market(spark, data_dir).read(PRICES))
+    prices = Market(spark, data_dir).read(PRICES)
     folder = output_folder(spark, output_dir, "early_stopping_pearson")
-    fit, _ = training.fit_cohort_model(table, folder, preset, trace_training=True)
+    fit, _ = training.fit_cohort_model(prices, folder, preset, trace_training=True)
     return training.learning_curve(spark, fit, preset, "valid")
 
 
 def tail_trained_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Train on each day's highest and lowest labels only, then rank all holdout bars."""
-    validation = experiments.train_on_tails(training_table(Market(spark, data_dir)))
+    table = training_table(Market(spark, data_dir))
+    validation = experiments.train_on_tails(table, experiments.TAILS.limited_to(round_limit))
     validation.report(output_folder(spark, output_dir, "tail_trained_ranking"))
     return validation.ranking()
 
 
-def multi_seed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_seed_ranking(
+    spark: SparkSession, data_dir: str, round_limit: int | None = None
+) -> DataFrame:
     """Rank the holdout bars by the mean of shallow models on price differences, one per seed."""
     table = experiments.difference_table(Market(spark, data_dir).read(PRICES))
-    forecasts = experiments.average_over_seeds(table, experiments.DIFFERENCES)
+    preset = SHALLOW.limited_to(round_limit)
+    forecasts = experiments.average_over_seeds(table, experiments.DIFFERENCES, preset)
     return rank_by_score(forecasts, PREDICTION)
 
 
 def close_change_ranking(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Rank the holdout bars by a model whose only feature is the last change of the close."""
     table = experiments.difference_table(Market(spark, data_dir).read(PRICES))
-    validation = training.validate_on_holdout(table, SHALLOW, features=[experiments.CLOSE_CHANGE])
+    preset = SHALLOW.limited_to(round_limit)
+    validation = training.validate_on_holdout(table, preset, features=[experiments.CLOSE_CHANGE])
     validation.report(output_folder(spark, output_dir, "close_change_ranking"))
     return validation.ranking()
 
 
 def _labels(market: Market) -> DataFrame:
     return labelled(first_delivered(market.read(PRICES))).select(*KEY, LABEL)
-
-
-def _save_final_model(table: DataFrame, folder: str, rounds: int | None) -> None:
-    fit = training.fit_final_model(table, PRIMARY_FINAL.limited_to(rounds))
-    fit.model.save(table.sparkSession, folder)
-
-
-def _final_model(market: Market, folder: str, rounds: int | None) -> BoostedModel:
-    """The final model saved in ``folder``, which is fitted first if there is none."""
-    if not BoostedModel.is_saved(market.spark, folder):
-        _save_final_model(training_table(market), folder, rounds)
-    return BoostedModel.load(market.spark, folder, FEATURES)

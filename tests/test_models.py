@@ -2,22 +2,21 @@
 
 import math
 from dataclasses import replace
-from itertools import chain
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 from pytest import approx
 
 from panelrank.columns import LABEL, PREDICTION
 from panelrank.functions.statistics import pearson, rmse
 from panelrank.models import boosting, presets
+from panelrank.models.bins import VECTOR
 from panelrank.models.boosting import boost
 from panelrank.models.curves import early_stop
-from panelrank.models.model import BoostedModel
-from panelrank.models.trees import trees_of
+from panelrank.models.model import FINAL, VALIDATION, BoostedModel, ensemble_of
 from panelrank.operators.splits import train_and_holdout
 from panelrank.storage import materialize
 from tests.building import INF, NAN, column, day, history
@@ -50,6 +49,68 @@ def measured(model, bars) -> tuple[float, float]:
     return tuple(scored.agg(rmse(LABEL, PREDICTION), pearson(LABEL, PREDICTION)).first())
 
 
+def cut_to(spark, model, rounds):
+    trees = model.ensemble.trees[:rounds]
+    return replace(model, ensemble=ensemble_of(spark, trees, model.preset.tree_weight))
+
+
+def predictions(model, bars) -> list[float]:
+    return column(model.predict(bars), PREDICTION)
+
+
+def numbered_bars(spark, count: int, *values: str):
+    key = f"date_add(DATE '{day(0)}', int(id % 50)) AS trade_date", "id DIV 50 AS securities_code"
+    return spark.range(count).selectExpr(*key, *values)
+
+
+@pytest.mark.parametrize(
+    ("preset", "n_rows"),
+    [
+        (presets.PRIMARY, 200),
+        (presets.PRIMARY, 160_000),
+        (presets.PRIMARY_FINAL, 200),
+        (presets.FALLBACK, 200),
+        (presets.COHORT, 200),
+        (presets.SHALLOW, 200),
+    ],
+    ids=lambda value: getattr(value, "name", value),
+)
+def test_every_round_closes_the_stated_share_of_the_error(spark, preset, n_rows):
+    bars = numbered_bars(spark, n_rows, "double(id % 2) AS side", f"2D * (id % 2) - 1 AS {LABEL}")
+    fit = boost(bars, ["side"], replace(preset, round_limit=4, patience=None, set_aside_share=None))
+    reached = 1 - (1 - preset.learning_rate) ** 4
+    sides = history(spark, side=[0.0, 1.0])
+    assert predictions(fit.model, sides) == approx([-reached, reached], rel=1e-10)
+
+
+def test_each_tree_is_the_one_that_all_rows_errors_call_for(sides, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_AT_ONCE", 2)
+    preset = replace(PRESET, round_limit=5, patience=None, min_leaf_rows=1)
+    model = boost(sides[0], FEATURES, preset).model
+    mean = sides[0].agg(F.avg(LABEL)).first()[0]
+    assert model.base == approx(mean, rel=1e-6)
+    model = replace(model, base=mean)
+
+    rows = model.bins.with_vector(sides[0]).withColumn(PREDICTION, F.lit(mean))
+    learner = DecisionTreeRegressor(featuresCol=VECTOR, predictionCol="step", maxDepth=4)
+    for _ in range(5):
+        tree = learner.fit(rows.withColumn("label", F.col(LABEL) - F.col(PREDICTION)))
+        rows = tree.transform(rows).withColumn(PREDICTION, F.expr(f"{PREDICTION} + 0.2D * step"))
+        rows = rows.drop("step")
+    assert predictions(model, sides[0]) == approx(column(rows, PREDICTION), rel=1e-10)
+
+
+def test_a_label_that_depends_only_on_a_rare_gap_is_learned(spark):
+    values = "IF(id % 100 = 0, NULL, 5D) AS x", f"double(id % 100 = 0) AS {LABEL}"
+    model = boost(numbered_bars(spark, 3_000, *values), ["x"], presets.Preset("gap", 1, 1, 4)).model
+    assert predictions(model, history(spark, x=[5.0, 1e300, None])) == approx([0, 0, 1], abs=1e-9)
+
+
+def test_prediction_stays_in_the_jvm(sides, fit, capsys):
+    fit.model.predict(sides[1]).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_a_planted_signal_is_learned(spark, sides, fit):
     error, correlation = measured(fit.model, sides[1])
     assert error < 0.33 and correlation > 0.8
@@ -65,50 +126,20 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(fit):
 
 
 @pytest.mark.parametrize("rounds", [1, 5, None])
-def test_curves_describe_the_model_cut_to_each_round(sides, fit, rounds):
-    cut = replace(fit.model, trees=fit.model.trees[:rounds])
+def test_curves_describe_the_model_cut_to_each_round(spark, sides, fit, rounds):
+    cut = cut_to(spark, fit.model, rounds)
     for bars, curve in zip(sides, (fit.train_curve, fit.valid_curve)):
-        assert tuple(curve[len(cut.trees) - 1]) == approx(measured(cut, bars), rel=1e-9)
-
-
-def test_trees_depend_on_neither_partitioning_nor_validation_rows(sides, fit):
-    unstopped = replace(PRESET, patience=None, round_limit=6)
-    again = boost(sides[0].repartition(7), FEATURES, unstopped)
-    assert again.model == replace(fit.model, trees=fit.model.trees[:6])
-    assert boost(sides[0], FEATURES, replace(unstopped, seed=1)).model != again.model
-
+        assert tuple(curve[cut.rounds - 1]) == approx(measured(cut, bars), rel=1e-9)
 
-def test_growing_trees_in_stages_is_as_accurate_as_one_at_a_time(sides, fit):
-    classical = replace(PRESET, stage_step=0, round_limit=14, patience=None)
-    one_at_a_time = boost(sides[0], FEATURES, classical, sides[1])
-    assert one_at_a_time.valid_curve[-1] == approx(measured(one_at_a_time.model, sides[1]))
-    for index in (8, 13):
-        assert fit.valid_curve[index].rmse < 1.02 * one_at_a_time.valid_curve[index].rmse
 
-
-def test_trees_on_shares_of_the_rows_are_as_accurate_and_as_repeatable(sides, fit):
-    in_shares = replace(PRESET, min_share_rows=700, round_limit=14, patience=None)
-    shared = boost(sides[0], FEATURES, in_shares, sides[1])
-    assert shared.valid_curve[-1] == approx(measured(shared.model, sides[1]))
-    assert shared.valid_curve[-1].rmse < 1.02 * fit.valid_curve[13].rmse
-    again = boost(sides[0].repartition(7), FEATURES, in_shares.limited_to(6))
-    assert again.model.trees == shared.model.trees[:6] != fit.model.trees[:6]
-
-
-def test_every_stage_learns_from_every_row_exactly_once(sides, monkeypatch):
-    grow_forest, forests = boosting._grow_forest, []
-
-    def record(rows, preset, n_trees, seed):
-        forests.append([row.features[0] for row in rows.collect()])
-        return grow_forest(rows, preset, n_trees, seed)
-
-    monkeypatch.setattr(boosting, "_grow_forest", record)
-    preset = replace(PRESET, learning_rate=0.1, min_share_rows=500, round_limit=9, patience=None)
-    assert boost(sides[0], FEATURES, preset).best_round == 9
-    full_stage, short_stage = forests[:4], forests[4:]
-    assert len(short_stage) == 3
-    for stage in (full_stage, short_stage):
-        assert sorted(chain(*stage)) == sorted(column(sides[0], "noise"))
+def test_trees_depend_on_neither_partitioning_nor_cores_nor_validation_rows(sides, monkeypatch):
+    preset = replace(PRESET, patience=None, round_limit=3, feature_share=0.5)
+    expected = predictions(boost(sides[0], FEATURES, preset, sides[1]).model, sides[1])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1000)
+    again = boost(sides[0].repartition(7), FEATURES, preset).model
+    assert predictions(again, sides[1]) == expected
+    reseeded = boost(sides[0], FEATURES, replace(preset, seed=1)).model
+    assert predictions(reseeded, sides[1]) != expected
 
 
 def test_a_preset_that_sets_rows_aside_ignores_the_holdout(sides):
@@ -119,10 +150,11 @@ def test_a_preset_that_sets_rows_aside_ignores_the_holdout(sides):
     assert fit.valid_curve[-1].rmse < 1
 
 
-def test_constant_labels_have_no_correlation_and_keep_the_first_round(sides):
+def test_constant_labels_have_no_correlation_and_keep_the_first_round(spark, sides):
     train, valid = (bars.withColumn(LABEL, F.lit(0.1)) for bars in sides)
     fit = boost(train, FEATURES, replace(PRESET, metric="pearson", patience=2), valid)
     assert [score.pearson for score in fit.valid_curve] == [None] * 3 and fit.best_round == 1
+    assert np.isfinite(column(fit.model.importance(spark), "importance", "place")).all()
 
 
 def test_without_validation_rows_patience_still_runs_out(sides):
@@ -137,21 +169,16 @@ def test_impossible_fits_are_refused(sides):
         boost(sides[0].limit(0), FEATURES, PRESET, sides[1])
 
 
-def test_copied_trees_predict_like_the_forest(sides):
-    rows = sides[0].fillna(0).withColumn("features", array_to_vector(F.array(*FEATURES)))
-    learner = RandomForestRegressor(labelCol=LABEL, numTrees=5, maxDepth=6, minInstancesPerNode=90)
-    forest = learner.fit(rows)
-    scored = forest.transform(rows).select(*FEATURES, PREDICTION).toPandas()
-    matrix = scored[list(FEATURES)].to_numpy()
-    copied = np.mean([tree.predict(matrix) for tree in trees_of(forest)], axis=0)
-    assert copied == approx(scored[PREDICTION].to_numpy(), rel=1e-12)
-
-
-def test_a_saved_model_is_the_same_model(spark, fit, folder):
-    fit.model.save(spark, folder)
-    assert BoostedModel.load(spark, folder, FEATURES) == fit.model
+def test_a_saved_model_predicts_the_same_and_is_taken_for_no_other(spark, sides, fit, folder):
+    fit.model.save(spark, folder, VALIDATION)
+    loaded = BoostedModel.load(spark, folder, FEATURES, VALIDATION, PRESET)
+    assert predictions(loaded, sides[1]) == predictions(fit.model, sides[1])
     with pytest.raises(ValueError, match="features"):
-        BoostedModel.load(spark, folder, FEATURES[::-1])
+        BoostedModel.load(spark, folder, FEATURES[::-1], VALIDATION)
+    with pytest.raises(ValueError, match="purpose"):
+        BoostedModel.load(spark, folder, FEATURES, FINAL)
+    with pytest.raises(ValueError, match="preset"):
+        BoostedModel.load(spark, folder, FEATURES, VALIDATION, PRESET.limited_to(5))
 
 
 def test_missing_features_give_finite_predictions(spark, fit):
