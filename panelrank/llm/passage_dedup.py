@@ -6,15 +6,17 @@ then done to sliding windows of words in the units that stay. There is a window
 many to shuffle; only those whose anchor occurs twice are hashed, which loses no repeat.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.batches import Columns, annotate
+from panelrank.llm.batches import Columns, annotate, lists_of, offsets_of
 from panelrank.llm.corpus import DOC_ID, TEXT, document_key, join_documents, spare_name, store
-from panelrank.llm.passages import Passages, PassageSettings, cut_out
+from panelrank.llm.passages import Passages, PassageSettings, Span, cut_out
 
 _SPAN = "start: int, stop: int"
+_WINDOW = {"first": "int", "digest": "long", "anchor": "int", "again": "boolean"}
 
 
 def remove_repeated_passages(
@@ -34,13 +36,15 @@ def remove_repeated_passages(
     ranked = docs.select(DOC_ID, TEXT, ranking.alias("rank"))
 
     units = _units(ranked, settings)
-    long_units = _with_is_copy(units.where("digest IS NOT NULL"))
-    copies = store(long_units.where("is_copy").select("doc", "start", "stop"))
+    later = store(_later_units(units))
+    cuts = later.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("units"))
     if settings.window_words:
-        staying = units.join(copies, ["doc", "start"], "anti")
-        windows = _with_is_copy(_windows(ranked, staying, copies, settings))
-        copies = copies.union(windows.where("is_copy").select(*copies.columns))
-    return _without(docs, store(_spans_by_document(copies)))
+        suspects = _suspects(units.join(later, ["doc", "start"], "anti"), cuts)
+        cuts = cuts.join(_later_windows(docs, suspects, settings), "doc", "full")
+    else:
+        cuts = cuts.withColumn("windows", F.array().cast("array<int>"))
+    cuts = store(cuts.select("doc", F.struct("units", "windows").alias("removed_spans")))
+    return _without(docs, cuts, settings)
 
 
 def _units(ranked: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -48,65 +52,86 @@ def _units(ranked: DataFrame, settings: PassageSettings) -> DataFrame:
         return [[Passages(text, settings).units() for text in piece[TEXT].to_pylist()]]
 
     schema = f"units array<struct<{_SPAN}, digest: binary, anchors: array<long>>>"
-    return _stored_occurrences(annotate(ranked, compute, schema))
+    keyed = annotate(ranked, compute, schema).select("rank", document_key().alias("doc"), "units")
+    return store(keyed.select("rank", "doc", F.inline("units")))
 
 
-def _windows(
-    ranked: DataFrame, staying: DataFrame, copies: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """The windows that may have a copy."""
+def _later_units(units: DataFrame) -> DataFrame:
+    place = F.struct("rank", "doc", "start")
+    repeats = _with_earliest(units.where("digest IS NOT NULL"), ["digest"], place)
+    return repeats.where(place != F.col("earliest")).select("doc", "start", "stop")
 
-    def compute(piece: pa.RecordBatch) -> Columns:
-        rows = zip(*(column.to_pylist() for column in piece.columns))
-        return [[Passages(text, settings).windows(own, gone or []) for text, own, gone in rows]]
 
-    anchors = staying.select("doc", F.explode("anchors").alias("anchor"))
+def _suspects(staying: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The documents with ``anchors`` that occur twice, with their ``place`` in ranked order."""
+    anchors = staying.select("rank", "doc", F.explode("anchors").alias("anchor"))
     shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    suspects = store(
+    suspects = (
         anchors.join(shared.hint("shuffle_hash"), "anchor")
         .groupBy("doc")
-        .agg(F.collect_set("anchor").alias("anchors"))
-        .join(_spans_by_document(copies), "doc", "left")
+        .agg(F.min("rank").alias("rank"), F.collect_set("anchor").alias("anchors"))
+        .join(cuts, "doc", "left")
     )
-    texts = join_documents(ranked, suspects, "inner")
-    schema = f"units array<struct<{_SPAN}, digest: binary>>"
-    return _stored_occurrences(annotate(texts, compute, schema, ["anchors", "removed_spans"]))
+    ordered = store(suspects).orderBy("rank", "doc").drop("rank")
+    return store(ordered.withColumn("place", F.monotonically_increasing_id()))
 
 
-def _stored_occurrences(docs: DataFrame) -> DataFrame:
-    keyed = docs.select("rank", document_key().alias("doc"), "units")
-    return store(keyed.select("rank", "doc", F.inline("units")))
+def _later_windows(docs: DataFrame, suspects: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Per document, the first words of its ``windows`` that came earlier."""
 
+    def compute(piece: pa.RecordBatch) -> Columns:
+        rows = zip(*(column.to_pylist() for column in piece.columns))
+        found = [Passages(text, settings).windows(own, _spans(gone)) for text, own, gone in rows]
+        fields = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), list(_WINDOW))
+        return [lists_of(fields, offsets_of([len(firsts) for firsts, *_ in found]))]
+
+    schema = f"windows array<struct<{', '.join(map(': '.join, _WINDOW.items()))}>>"
+    texts = join_documents(docs.select(DOC_ID, TEXT), suspects, "inner")
+    listed = annotate(texts, compute, schema, ["anchors", "units"])
+    windows = store(listed.select("place", F.inline("windows")))
+    return (
+        _with_earliest(windows, ["digest", "anchor"], F.col("place"))
+        .where("again OR place != earliest")
+        .groupBy("place")
+        .agg(F.collect_set("first").alias("windows"))
+        .join(suspects.select("place", "doc"), "place")
+    )
 
-def _with_is_copy(occurrences: DataFrame) -> DataFrame:
-    """Mark all but the earliest occurrence of each digest.
 
-    Each task reduces a digest to one row before the shuffle. The result is stored, so that the
-    join back has shuffles of its own, in which Spark can split a very frequent digest.
+def _with_earliest(occurrences: DataFrame, key: list[str], place: Column) -> DataFrame:
+    """The occurrences of the keys that repeat, with the ``earliest`` place of each key.
+
+    Each task reduces a key to one row before the shuffle. The result is stored, so that the join
+    back has shuffles of its own, in which Spark can split a very frequent key.
     """
-    place = F.struct("rank", "doc", "start")
-    repeated = store(
-        occurrences.groupBy("digest")
+    repeated = (
+        occurrences.groupBy(*key)
         .agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
-    return occurrences.join(repeated, "digest").withColumn("is_copy", place != F.col("earliest"))
+    return occurrences.join(store(repeated.drop("occurrences")).hint("shuffle_hash"), key)
 
 
-def _spans_by_document(copies: DataFrame) -> DataFrame:
-    spans = F.collect_set(F.struct("start", "stop"))
-    return copies.groupBy("doc").agg(spans.alias("removed_spans"))
+def _without(docs: DataFrame, cuts: DataFrame, settings: PassageSettings) -> DataFrame:
+    def shorten(text: pa.Scalar, cut: dict | None) -> tuple[str | None, list[Span]]:
+        if cut is None:
+            return None, []
+        text, spans = text.as_py(), _spans(cut["units"])
+        if cut["windows"]:
+            spans += Passages(text, settings).spans_of(cut["windows"])
+        return cut_out(text, spans)
 
-
-def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def compute(piece: pa.RecordBatch) -> Columns:
-        rows = zip(piece[TEXT], piece["removed_spans"].to_pylist())
-        return list(zip(*(cut_out(text.as_py(), own) if own else (None, []) for text, own in rows)))
+        return list(zip(*map(shorten, piece[TEXT], piece["removed_spans"].to_pylist())))
 
     shortened = spare_name(docs, "shortened")
     schema = f"{shortened} string, removed_spans array<struct<{_SPAN}>>"
     return (
-        annotate(join_documents(docs, spans), compute, schema, ["removed_spans"])
+        annotate(join_documents(docs, cuts), compute, schema, ["removed_spans"])
         .withColumn(TEXT, F.coalesce(shortened, TEXT))
         .drop(shortened)
     )
+
+
+def _spans(listed: list[dict] | None) -> list[Span]:
+    return [(span["start"], span["stop"]) for span in listed or []]

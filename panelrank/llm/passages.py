@@ -2,8 +2,8 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from xxhash import xxh3_128_digest
@@ -13,6 +13,8 @@ from panelrank.llm.batches import CharacterTable, code_points, offsets_of, runs_
 LINE = r"\n"
 PARAGRAPH = r"\n(?:[^\S\n]*\n)+"
 
+Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -57,7 +59,7 @@ class Passages:
         self._first_words = np.searchsorted(self._starts, self._bounds)
 
     def units(self) -> list[tuple[int, int, bytes | None, list[int]]]:
-        """Per unit with words: its span, its digest unless it is short, and its windows' anchors."""
+        """Per unit with words: its span, its digest unless short, and its windows' anchors."""
         anchors = self._anchors()
         changes = np.ones(len(self._words) + 1, bool)
         changes[1 : len(anchors)] = anchors[1:] != anchors[:-1]
@@ -73,24 +75,35 @@ class Passages:
             units.append((self._bounds[n], self._bounds[n + 1], digest, own))
         return units
 
-    def windows(self, anchors: list[int], removed: list[dict]) -> list[tuple[int, int, bytes]]:
-        """Span and digest of the windows with one of these anchors that touch no removed unit.
+    def windows(self, anchors: list[int], removed: list[Span]) -> tuple[np.ndarray, ...]:
+        """The windows with one of these anchors that touch no removed unit.
 
-        A span takes in the punctuation and spaces after its last word, up to the end of the unit.
+        Returns the number of each one's first word, the two parts of its 96-bit digest, and whether
+        it repeats an earlier one of them.
         """
-        size = self._settings.window_words
+        size, own_anchors = self._settings.window_words, self._anchors()
         gone = np.zeros(len(self._words), bool)
         for span in removed:
-            gone[slice(*np.searchsorted(self._starts, [span["start"], span["stop"]]))] = True
+            gone[slice(*np.searchsorted(self._starts, span))] = True
         gone_before = offsets_of(gone)
         intact = gone_before[size:] == gone_before[:-size]
-        firsts = np.flatnonzero(intact & np.isin(self._anchors(), anchors))
-
-        last_units = np.searchsorted(self._first_words, firsts + size - 1, "right") - 1
-        next_starts = np.append(self._starts, self._bounds[-1])[firsts + size]
+        firsts = np.flatnonzero(intact & np.isin(own_anchors, anchors)).astype(np.int32)
+
+        digests = _sliding(_chained, self._words, size)[firsts].view(np.int64)
+        again = np.ones(len(firsts), bool)
+        again[np.unique(digests, return_index=True)[1]] = False
+        return firsts, digests, own_anchors[firsts].astype(np.int32), again
+
+    def spans_of(self, firsts: list[int]) -> list[Span]:
+        """The text of some windows, with the punctuation and spaces after it in the same unit."""
+        changes = np.zeros(len(self._words) + 1, int)
+        changes[firsts] += 1
+        changes[np.add(firsts, self._settings.window_words)] -= 1
+        first, after = runs_of(changes.cumsum() > 0)
+        last_units = np.searchsorted(self._first_words, after - 1, "right") - 1
+        next_starts = np.append(self._starts, self._bounds[-1])[after]
         stops = np.minimum(next_starts, self._content_ends[last_units])
-        digests = (xxh3_128_digest(self._words[first : first + size]) for first in firsts.tolist())
-        return list(zip(self._starts[firsts].tolist(), stops.tolist(), digests))
+        return list(zip(self._starts[first].tolist(), stops.tolist()))
 
     def _anchors(self) -> np.ndarray:
         """Per window, the least hash among its stretches of half its length.
@@ -101,17 +114,27 @@ class Passages:
         size = self._settings.window_words
         if size is None or len(self._words) < size:
             return np.empty(0, np.int64)
-        pairs, n_windows = size // 2, len(self._words) - size + 1
-        sums = np.zeros(len(self._words), np.uint64)
-        np.cumsum(scramble(3 * self._words[:-1] + self._words[1:]), out=sums[1:])
-        stretches = (sums[pairs:] - sums[:-pairs]).view(np.int64)
-        return reduce(np.minimum, (stretches[n : n + n_windows] for n in range(size - pairs)))
+        stretches = _sliding(_chained, self._words, size // 2 + 1).view(np.int64)
+        return _sliding(np.minimum, stretches, size - size // 2)
+
+
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return scramble(3 * left + right)
+
+
+def _sliding(combine: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """Combine every ``size`` consecutive values, doubling what is covered in each step."""
+    covered = 1
+    while covered < size:
+        step = min(covered, size - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
 
 
-def cut_out(text: str, spans: list[dict]) -> tuple[str, list[tuple[int, int]]]:
+def cut_out(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     """A text without some spans, and those spans in order, joined where they meet or overlap."""
     kept, joined, at = [], [], 0
-    for start, stop in sorted((span["start"], span["stop"]) for span in spans):
+    for start, stop in sorted(spans):
         if joined and start <= at:
             start = joined.pop()[0]
         else:
