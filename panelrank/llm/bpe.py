@@ -80,7 +80,7 @@ class BytePairCodec:
         return annotate(docs, compute, _ENCODED)
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded``, the text of ``token_ids``. A null list is empty; null ids are skipped."""
+        """Add ``decoded``, the text of ``token_ids``. Null is empty, and null ids are skipped."""
         vocabulary = self.encoder.vocabulary
 
         @F.arrow_udf("string")

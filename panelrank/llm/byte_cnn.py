@@ -1,9 +1,9 @@
 """A convolutional network over the bytes of a text, in NumPy.
 
 A text is covered by chunks that overlap by half. Learned filters slide over every byte, and each is
-max-pooled per chunk. Pooling hides how often a pattern occurs, so a chunk also notes its *echo*: how
-many filters peak alike in both its halves, as in text that repeats itself. A hidden layer describes
-each chunk, and the mean and the maximum of those descriptions over the text give one probability.
+max-pooled per chunk. Pooling hides how often a pattern occurs, so a chunk also notes its *echo*:
+how many filters peak alike in both its halves, as in text that repeats itself. A hidden layer
+describes each chunk, and the mean and the maximum of those descriptions give one probability.
 """
 
 from dataclasses import dataclass

@@ -46,7 +46,7 @@ def remove_repeated_runs(
 
 
 def _line_ids(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The repeated lines: each one's id as ``symbol``, and the ``least_run`` from it that counts."""
+    """Per repeated line, its id as ``symbol`` and the ``least_run`` from it that counts."""
     # 128 bits, since 64 would confuse some different lines in a corpus of billions.
     digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     lines = store(

@@ -58,7 +58,8 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     docs = docs.select(DOC_ID, TEXT)
     sketches = _sketches(docs, settings)
-    nodes = store(sketches.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(row) AS node")))
+    same_set = sketches.where("n_shingles > 0").groupBy("digest")
+    nodes = store(same_set.agg(F.min("row").alias("node")))
     distinct = sketches.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "semi")
     members = _neighbourhoods(distinct, settings)
     wanted = sketches.select("doc", F.col("row").alias("node")).join(members, "node", "semi")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm.bpe import BytePairCodec
+from panelrank.llm.chat import ChatFormatter
 from panelrank.llm.corpus import DOC_ID, TEXT, in_fold, read_table
 from panelrank.llm.decontamination import find_contamination
 from panelrank.llm.line_dedup import remove_repeated_runs
@@ -34,6 +35,11 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted text and token ids, with the loss on the assistant's part."""
+    return ChatFormatter().format(read_table(spark, data_dir, "conversations"))
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The classifier learned from the folder's labelled documents outside the held-out fold."""
     return QualityClassifier.fit(_documents(spark, data_dir), _training_labels(spark, data_dir))

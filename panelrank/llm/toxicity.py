@@ -51,14 +51,14 @@ class ToxicityLexicon:
     A term matches whole words, or with a closing ``*`` also the beginnings of words.
 
     A text's log-odds are ``bias`` plus the weights of all its matches, scaled by
-    ``reference_words / (reference_words + words)``. In a short text it is thus the matches' total
+    ``smoothing_words / (smoothing_words + words)``. In a short text it is thus the matches' total
     that decides, and in a long one their density.
     """
 
     weights: Mapping[str, float]
     bias: float = -4.0
     exceptions: Sequence[str] = EXCEPTIONS
-    reference_words: int = 100
+    smoothing_words: int = 100
 
     @classmethod
     def learn(
@@ -96,13 +96,14 @@ class ToxicityLexicon:
         def compute(piece: pa.RecordBatch) -> Columns:
             terms, amounts = matcher.counts(piece)
             evidence = np.array([weights[own] @ amount for own, amount in zip(terms, amounts)])
-            return sigmoid(bias + evidence), [sorted(matcher.terms[n] for n in own) for own in terms]
+            matched = [sorted(matcher.terms[n] for n in own) for own in terms]
+            return sigmoid(bias + evidence), matched
 
         scored = annotate(docs, compute, "score double, matched_terms array<string>")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def _matcher(self) -> "_Matcher":
-        return _Matcher(list(self.weights), self.exceptions, self.reference_words)
+        return _Matcher(list(self.weights), self.exceptions, self.smoothing_words)
 
 
 @dataclass
@@ -111,12 +112,12 @@ class _Matcher:
 
     terms: Sequence[str]
     exceptions: Sequence[str]
-    reference_words: int
+    smoothing_words: int
 
     def counts(self, piece: pa.RecordBatch) -> Columns:
         """Per text, the numbers of the terms in it, and their counts scaled for its length."""
         words = folded_words(piece[TEXT])
-        scales = self.reference_words / (self.reference_words + list_lengths(words))
+        scales = self.smoothing_words / (self.smoothing_words + list_lengths(words))
         terms, amounts = [], []
         for text, scale in zip(pc.binary_join(words, " ").to_pylist(), scales.tolist()):
             own: dict[int, float] = {}

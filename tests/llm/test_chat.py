@@ -50,8 +50,9 @@ def test_turns_and_masked_texts_are_read_back_from_the_ids(spark, formatter):
 
     assert len(found) == 33
     for row in found:
-        own = [(n is None, n, role or "", text or "") for c, n, role, text in rows if c == row.conv_id]
-        turns = [entry[2:] for entry in sorted(own)]
+        own = [turn for conv_id, *turn in rows if conv_id == row.conv_id]
+        ordered = sorted((n is None, n, role or "", text or "") for n, role, text in own)
+        turns = [entry[2:] for entry in ordered]
         learned = "".join(text for role, text in turns if role == "assistant")
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
         assert row[1:5] == (len(turns), digest(listed), len(learned), digest(learned))

@@ -78,11 +78,12 @@ def test_attention_learns_what_the_previous_token_cannot_tell():
     rng = random.Random(25)
     trainer = Trainer(initial_weights(np.full(END + 1, 0.1), SETTINGS), SETTINGS)
     trainer.learn(blocks_of(*[[cue, 2, 2, cue + 3] for cue in rng.choices([0, 1], k=20_000)]))
-    right, wrong = token_probabilities(trainer.weights, blocks_of([0, 2, 2, 3], [1, 2, 2, 3]), 9)[3::5]
+    asked = blocks_of([0, 2, 2, 3], [1, 2, 2, 3])
+    right, wrong = token_probabilities(trainer.weights, asked, 9)[3::5]
     assert right > 5 * wrong
 
 
-@pytest.mark.parametrize("so_far", [[0], [0, 2], [1, 3, 3, 3]], ids=["inner", "leaf", "off the trie"])
+@pytest.mark.parametrize("so_far", [[0], [0, 2], [1, 3, 3, 3]], ids=["inner", "leaf", "off"])
 def test_spelling_is_a_distribution_over_going_on_and_starting_anew(so_far):
     opens_word = np.array([True, True, False, False])
     model = SpellingModel(pa.array([[0], [0, 2], [1, 2]]), np.array([5, 3, 2]), opens_word, 0.1)

@@ -11,7 +11,8 @@ from tests.building import INF, NAN
 
 
 def embeddings(spark, rows):
-    return local_frame(spark, rows, SCHEMAS["embeddings"]).selectExpr("*", "0 AS shard", "0 AS rank")
+    vectors = local_frame(spark, rows, SCHEMAS["embeddings"])
+    return vectors.selectExpr("*", "0 AS shard", "0 AS rank")
 
 
 def true_neighbours(matrix: np.ndarray, query: int, k: int) -> set[int]:

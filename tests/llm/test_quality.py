@@ -80,5 +80,6 @@ def test_without_labels_every_score_is_one_half(spark):
 def test_the_sample_is_bounded_and_repeatable(spark):
     docs = documents(spark, [(n % 50, str(n)) for n in range(100)])
     labels = local_frame(spark, [(n, 1) for n in range(50)], LABELS)
-    drawn = [labelled_sample(d, labels, "quality", 7).collect() for d in (docs, docs.repartition(3))]
+    layouts = (docs, docs.repartition(3))
+    drawn = [labelled_sample(rows, labels, "quality", 7).collect() for rows in layouts]
     assert len(drawn[0]) == 7 and sorted(drawn[0]) == sorted(drawn[1])
