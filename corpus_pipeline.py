@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.llm.bpe import BytePairCodec
-from panelrank.llm.corpus import DOC_ID, TEXT, read_table, store, whole_text
+from panelrank.llm.corpus import DOC_ID, TEXT, read_table, whole_text
 from panelrank.llm.decontamination import find_contamination
 from panelrank.llm.line_dedup import remove_repeated_runs
 from panelrank.llm.near_dedup import drop_near_duplicates
 from panelrank.llm.queries import quality_classifier
+from panelrank.storage import intermediate_scope, output_folder, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, ``token_ids``, ``n_tokens`` and whether they decode to the text, null being empty."""
+    """Per row, ``token_ids``, ``n_tokens`` and whether they decode to the text (null: empty)."""
     encoded = BytePairCodec.compile(docs).round_trip(docs.select(DOC_ID, TEXT))
     round_trips = (F.col("decoded") == whole_text()).alias("round_trips")
     return encoded.select(DOC_ID, "n_tokens", "token_ids", round_trips)
@@ -77,12 +78,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet table of the one before."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the table of the last.
+
+    Each stage writes a Parquet table under its name, which the next one reads, and then drops its
+    working tables. Without an ``output_dir`` they go to a new folder on shared storage.
+    """
+    folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = store(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    for name, stage in STAGES:
+        with intermediate_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder, name)
+    return docs
 
 
 def _keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
