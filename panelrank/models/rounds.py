@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from panelrank.models.bins import VECTOR
 from panelrank.models.presets import Preset
+from panelrank.storage import checkpoint
 
 # MLlib takes candidate splits from a sample of 10,000 rows. At this share of the rows, the sample
 # holds 30 primers of each level on average, and lacks one less than once in 10 ** 12 fits.
@@ -49,7 +50,9 @@ def grow_trees(
         seed=random.Random(f"{preset.seed} {rounds.start}").getrandbits(62),
     )
     errors = rows.selectExpr(VECTOR, "label - fitted AS error", "1D AS weight")
-    return learner.fit(errors.union(_primers(rows.sparkSession, *shape, preset))).trees[1:]
+    # Every task of every tree level unpacks the plan behind the rows, so leave it none.
+    primed = checkpoint(errors.union(_primers(rows.sparkSession, *shape, preset)))
+    return learner.fit(primed).trees[1:]
 
 
 def _primers(spark: SparkSession, n_rows: int, n_features: int, preset: Preset) -> DataFrame:
