@@ -1,9 +1,12 @@
 """How words are spelled in subwords: a count-based distribution of the next subword.
 
-It follows the subwords of the current word down a trie of frequent words. Whatever share of the
-corpus lies outside the trie is given to plain subword frequencies, so every word has a probability.
+It follows the subwords of the current word down a trie of frequent words. Each node holds some
+probability back, in step with its ways to go on (Witten and Bell, 1991) and with the share of the
+corpus outside the trie. That goes to any subword, so every word has a probability.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -29,7 +32,6 @@ class SpellingModel:
         weights = np.repeat(counts, lengths)
         frequencies = np.bincount(ids, weights, size) + 0.1
         self.frequencies = frequencies / frequencies.sum()
-        self._within_kind = frequencies / np.bincount(opens_word, frequencies)[1 * opens_word]
 
         nodes = np.empty(len(ids), np.int64)
         self._arcs = pd.Index([], dtype=np.int64)
@@ -43,7 +45,12 @@ class SpellingModel:
         self._visits = np.bincount(nodes, weights, n_nodes)
         self._visits[_ROOT] = counts.sum()
         self._ends = np.bincount(nodes[offsets_of(lengths)[1:] - 1], counts, n_nodes)
-        self._rare_share = rare_share
+        parents, labels = np.divmod(self._arcs.to_numpy(), size)
+        self._held_back = rare_share * self._visits + np.bincount(parents, minlength=n_nodes) + 1
+
+        # A new spelling is most likely to use the subwords that follow many different prefixes.
+        variety = np.bincount(labels, minlength=size) + 0.01
+        self._within_kind = variety / np.bincount(opens_word, variety)[1 * opens_word]
 
     def probabilities(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Per subword, its probability given the word so far; per word, that of stopping there.
@@ -67,11 +74,11 @@ class SpellingModel:
     def _smoothed(
         self, counts: np.ndarray, nodes: np.ndarray, fallback: np.ndarray | float
     ) -> np.ndarray:
-        unseen = self._rare_share * self._visits[nodes] + 1
-        return ((counts + unseen * fallback) / (self._visits[nodes] + unseen)).astype(np.float32)
+        spare = self._held_back[nodes]
+        return ((counts + spare * fallback) / (self._visits[nodes] + spare)).astype(np.float32)
 
 
-def _by_depth(lengths: np.ndarray):
+def _by_depth(lengths: np.ndarray) -> Iterator[np.ndarray]:
     """The positions of all words' first subwords, then of their second ones, and so on."""
     offsets = offsets_of(lengths)
     at, ends = offsets[:-1], offsets[1:]
