@@ -14,15 +14,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from panelrank.llm.batches import list_lengths, lists_of, offsets_of, pieces, ranges
-from panelrank.llm.corpus import TEXT, whole_text
+from panelrank.llm.corpus import TEXT, store, whole_text
 from panelrank.llm.vocabulary import Vocabulary, read_tokenizer
+from panelrank.operators.groups import number_rows
 from panelrank.sizes import shuffle_partitions
 
 PART_TURNS = 1024
@@ -107,22 +108,24 @@ class ChatFormatter:
         """Turn rows of ``conv_id, turn, role, text`` into training examples.
 
         Returns ``conv_id``, ``part``, ``n_turns``, the formatted ``text``, ``token_ids`` and
-        ``loss_mask``. A conversation is one row, unless its turn numbers pass a multiple of
-        ``part_turns``. It then has one row for each such stretch, made by separate tasks. In the
-        order of ``part`` they join into exactly the text, ids and mask of the whole.
+        ``loss_mask``. A conversation is one row, unless it has over ``part_turns`` turns. It is
+        then cut into parts of that many, which separate tasks format. In the order of ``part`` they
+        join into exactly the text, ids and mask of the whole.
 
         Every row is a turn, repeated ones too. Null turn numbers come last, and ties go by role
         and text. A null role or text is empty. Rows with a null ``conv_id`` are one conversation.
         """
         turns = conversations.select(
             F.col("conv_id").cast("long"),
-            F.expr(f"turn DIV {part_turns}").alias("part"),
             "turn",
             F.coalesce("role", F.lit("")).alias("role"),
             whole_text(),
         )
-        dealt = turns.repartition(shuffle_partitions(turns), "conv_id", "part")
-        ordered = dealt.sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", TEXT)
+        ordered = (
+            _in_parts(turns, part_turns)
+            .repartition(shuffle_partitions(turns), "conv_id", "part")
+            .sortWithinPartitions("conv_id", "part", *_turn_order())
+        )
         template, tokenizer_json = self.template, self.tokenizer_json
         schema = _arrow_schema(_FORMATTED)
 
@@ -161,8 +164,7 @@ class ChatFormatter:
         divided, so a conversation's parts stream through one task, though never held together.
         """
         decoded = self.decode(examples)
-        ordered = decoded.repartition("conv_id")
-        ordered = ordered.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+        ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
         template, schema = self.template, _arrow_schema(_DIGESTS)
 
         def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +175,23 @@ class ChatFormatter:
         return ordered.mapInArrow(digests, _DIGESTS)
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", TEXT]
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of long conversations have to be numbered."""
+    counted = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = store(counted.where(F.col("count") > part_turns))
+    is_long = F.expr("conv_id <=> long_id")
+    whole = turns.join(long_ids, is_long, "anti").selectExpr("*", "0L AS part")
+    if long_ids.count() == 0:
+        return whole
+    long_turns = turns.join(long_ids, is_long, "semi")
+    numbered = number_rows(long_turns, ["conv_id"], _turn_order(), "part")
+    return whole.unionByName(numbered.withColumn("part", F.expr(f"part DIV {part_turns}")))
+
+
 def _example(
     template: ChatTemplate, tokenizer: Tokenizer, rows: Iterable[dict]
 ) -> tuple[int, str, list[int], np.ndarray]:

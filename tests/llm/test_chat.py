@@ -36,7 +36,7 @@ def test_no_content_can_pose_as_a_marker(turns):
     assert ChatTemplate().parse(text) == turns and text.count("<|") == 3 * len(turns)
 
 
-def test_turns_and_masked_texts_are_read_back_from_the_ids(spark, formatter):
+def test_turns_and_masked_texts_are_read_back_from_the_ids(either_spark, formatter):
     rng = random.Random(14)
     roles = ("user", "assistant", "assistant", "system", None)
     rows = [
@@ -46,7 +46,8 @@ def test_turns_and_masked_texts_are_read_back_from_the_ids(spark, formatter):
     ]
     rows += [rows[0], (40, 0, "assistant", None), (41, 0, "assistant", prose(rng, 100_000))]
     rng.shuffle(rows)
-    found = formatter.audit(formatter.format(conversations(spark, rows), part_turns=4)).collect()
+    examples = formatter.format(conversations(either_spark, rows), part_turns=7)
+    found = formatter.audit(examples).collect()
 
     assert len(found) == 33
     for row in found:
@@ -59,7 +60,7 @@ def test_turns_and_masked_texts_are_read_back_from_the_ids(spark, formatter):
 
 
 def test_the_parts_of_a_long_conversation_join_into_the_whole(spark, formatter):
-    rows = [(1, n, ("user", "assistant")[n % 2], f" turn {n} \n") for n in range(10)]
+    rows = [(1, n // 5 * 1000, ("user", "assistant")[n % 2], f" turn {n} \n") for n in range(10)]
     (whole,) = formatter.format(conversations(spark, rows)).collect()
     parts = formatter.format(conversations(spark, rows), part_turns=3).orderBy("part").collect()
     assert len(parts) == 4 and "".join(part.text for part in parts) == whole.text
