@@ -15,13 +15,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from panelrank.llm.batches import offsets_of, ranges
+from panelrank.llm.batches import offsets_of
 from panelrank.llm.learning import Adam, Weights
 
-_MAX_LOGIT = 25
-
 
 @dataclass(frozen=True)
 class AttentionSettings:
@@ -37,7 +34,7 @@ class AttentionSettings:
 
 
 class Blocks(NamedTuple):
-    """Texts laid out in rows of one block. ``inputs`` has one more row: the context of the first."""
+    """Texts in rows of one block. ``inputs`` has one more row: the context of the first."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -48,18 +45,19 @@ class Blocks(NamedTuple):
     @classmethod
     def of(cls, ids: np.ndarray, supplied: np.ndarray, lengths: np.ndarray, size: int) -> "Blocks":
         """Lay out texts that each close with the end token, which thus also precedes each."""
-        firsts = offsets_of(-(-lengths // size))
-        places = ranges(firsts[:-1] * size, lengths)
+        padding = -lengths % size
+        runs = np.column_stack([lengths, padding]).ravel()
+        is_token = np.repeat(np.tile([True, False], len(lengths)), runs).reshape(-1, size)
 
         def laid_out(values: np.ndarray) -> np.ndarray:
-            rows = np.zeros((firsts[-1] + 1, size), values.dtype)
-            rows.ravel()[size:][places] = values
+            rows = np.zeros((len(is_token) + 1, size), values.dtype)
+            rows[1:][is_token] = values
             return rows
 
-        opens_text = np.zeros(firsts[-1], bool)
-        opens_text[firsts[:-1]] = True
-        own = (laid_out(values)[1:] for values in (ids, supplied, np.ones(len(ids), bool)))
-        return cls(laid_out(np.roll(ids, 1)), *own, opens_text)
+        opens_text = np.zeros(len(is_token), bool)
+        opens_text[offsets_of(lengths + padding)[:-1] // size] = True
+        targets, supplied = laid_out(ids)[1:], laid_out(supplied)[1:]
+        return cls(laid_out(np.roll(ids, 1)), targets, supplied, is_token, opens_text)
 
     def batches(self, size: int) -> Iterator["Blocks"]:
         """Consecutive blocks, ``size`` at a time."""
@@ -127,7 +125,9 @@ class _Pass:
         n_blocks, size = blocks.targets.shape
         embedded = weights["embeddings"].take(blocks.inputs.ravel(), axis=0)
         self.own = embedded[size:]
-        self.windows = sliding_window_view(embedded, (2 * size, embedded.shape[1]))[::size, 0]
+        window_shape = (n_blocks, 2 * size, embedded.shape[1])
+        strides = (size * embedded.strides[0], *embedded.strides)
+        self.windows = np.ndarray(window_shape, embedded.dtype, embedded, strides=strides)
         self.queries = (self.own @ weights["query"]).reshape(n_blocks, size, -1)
 
         self.distances = np.arange(size, 2 * size)[:, None] - np.arange(2 * size)
@@ -135,28 +135,39 @@ class _Pass:
         self.affinity = _exp(self.queries @ self.windows.transpose(0, 2, 1))
         self.affinity *= causal
         self.affinity[blocks.opens_text, :, :size] = 0
-        self.scale = 1 / _row_sums(self.affinity)[:, None]
-        self.attended = (self.affinity @ self.windows).reshape(self.own.shape) * self.scale
-
-        logits = weights["output"][0].T @ self.own.T + weights["output"][1].T @ self.attended.T
-        self.gates = _exp(logits + weights["output_bias"][:, None])
-        self.gates /= self.gates.sum(axis=0)
-        self.joint = self.gates / np.append(totals, 1).astype(logits.dtype)[:, None]
-        self.joint[:-1] *= weights["emissions"].take(blocks.targets.ravel(), axis=0).T
-        self.joint[-1] *= blocks.supplied.ravel()
-        self.probability = self.joint.sum(axis=0)
+        self.scale = 1 / _row_sums(self.affinity)
+        self.attended = (self.affinity @ self.windows).reshape(self.own.shape)
+
+        # Attention is normalised only here, where the tokens lie along the fast axis.
+        self.from_context = weights["output"][1].T @ self.attended.T
+        self.from_context *= self.scale
+        logits = weights["output"][0].T @ self.own.T
+        logits += self.from_context
+        logits += weights["output_bias"][:, None]
+        self.gates = _exp(logits)
+        self.gate_sums = self.gates.sum(axis=0)
+        self.per_count = np.array([*1 / totals, 1], logits.dtype)
+        self.joint = logits
+        self.joint[:-1] = weights["emissions"].take(blocks.targets.ravel(), axis=0).T
+        self.joint[-1] = blocks.supplied.ravel()
+        self.joint *= self.gates
+        self.probability = self.per_count @ self.joint / self.gate_sums
 
     def backward(self) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """Gradients of the negative log-likelihood by the dense weights and by each input's
-        embedding, and each distribution's share in each token."""
-        weights, is_token = self.weights, self.blocks.is_token.ravel()
-        shape = self.queries.shape
-        shares = self.joint * (is_token / self.probability)
-        by_logit = (self.gates * is_token - shares).T
-
-        by_attended = by_logit @ weights["output"][1].T * self.scale
+        """The gradients of the negative log-likelihood, and the distributions' shares in tokens.
+
+        Gradients are by the dense weights, and by the embedding of each input.
+        """
+        weights, shape = self.weights, self.queries.shape
+        counted = self.blocks.is_token.ravel() / self.gate_sums
+        shares = self.joint * (counted / self.probability)
+        shares *= self.per_count[:, None]
+        by_logit = (self.gates * counted - shares).T
+        by_context = by_logit * self.scale[:, None]
+
+        by_attended = by_context @ weights["output"][1].T
         by_score = by_attended.reshape(shape) @ self.windows.transpose(0, 2, 1)
-        by_score -= _row_sums(by_attended * self.attended).reshape(*shape[:2], 1)
+        by_score -= (by_context.T * self.from_context).sum(axis=0).reshape(*shape[:2], 1)
         by_score *= self.affinity
         by_query = (by_score @ self.windows).reshape(self.own.shape)
         by_window = by_score.transpose(0, 2, 1) @ self.queries
@@ -170,14 +181,27 @@ class _Pass:
         dense = {
             "query": self.own.T @ by_query,
             "distance_bias": np.bincount(self.distances[visible], by_score.sum(axis=0)[visible]),
-            "output": np.array([self.own.T @ by_logit, self.attended.T @ by_logit]),
+            "output": np.array([self.own.T @ by_logit, self.attended.T @ by_context]),
             "output_bias": by_logit.sum(axis=0),
         }
         return dense, by_input.reshape(-1, shape[2]), shares
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    """The exponential as the 16th power of a Padé approximant, overwriting its argument.
+
+    Plain arithmetic is vectorised on every processor, unlike ``np.exp``. The result is within 0.3%
+    up to ±10, and positive and finite beyond, so every softmax stays a distribution.
+    """
+    even = np.square(logits)
+    even += 12 * 16**2
+    logits *= 6 * 16
+    ratio = even + logits
+    even -= logits
+    ratio /= even
+    for _ in range(4):
+        ratio *= ratio
+    return ratio
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from panelrank.llm.corpus import TEXT, spare_name, spread, whole_text
 
@@ -123,6 +124,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.flatten(), list_lengths(words)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    spelled = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
 def code_points(text: str) -> np.ndarray:
     """The code points of a text."""
     return np.frombuffer(text.encode("utf-32-le"), np.int32)

@@ -11,10 +11,10 @@ the model follows from the documents, not from how they are split or from the si
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ from panelrank.llm.attention import (
 from panelrank.llm.batches import (
     Columns,
     annotate,
+    hashes_of,
     list_lengths,
     lists_of,
     offsets_of,
@@ -152,7 +153,7 @@ class _Spelled(NamedTuple):
 
 
 class _Read(NamedTuple):
-    """Texts as model input. ``entries`` gives each token's place among the frequent ones, if any."""
+    """Texts as model input. ``entries`` numbers the tokens, the frequent ones lowest."""
 
     blocks: Blocks
     n_subwords: np.ndarray
@@ -169,19 +170,22 @@ class _Reader:
     ) -> None:
         self.totals = totals
         self._vocabulary, self._splitter, self._block = vocabulary, WordSplitter(), settings.block
-        self._words = words["word"].combine_chunks()
+        frequent = words["word"].combine_chunks()
+        self._hashes = pd.Index(hashes_of(frequent))
         self._counts = np.append(words["count"].to_numpy(), totals.documents)
         end = pa.array([[vocabulary.size]], pa.list_(pa.int32()))
-        self._subwords = pa.concat_arrays([self._subwords_of(self._words), end])
+        subwords = pa.concat_arrays([self._subwords_of(frequent), end])
         opens_word = np.append(pc.starts_with(vocabulary.tokens, " "), True)
         rare_share = 1 - self._counts.sum() / max(totals.tokens, 1)
-        self.spelling = SpellingModel(self._subwords, self._counts, opens_word, rare_share)
+        self.spelling = SpellingModel(subwords, self._counts, opens_word, rare_share)
+        self._frequent = self._spell(subwords)
+        self._frequent.stop_probabilities[-1] = 1
 
     def read(self, texts: pa.Array) -> _Read:
         """Look the frequent words up, and spell out the others."""
         words, n_words = split_words(texts)
         distinct = words.cast(pa.binary()).dictionary_encode()
-        places = self._places(distinct.dictionary)
+        places = self._hashes.get_indexer(hashes_of(distinct.dictionary))
         is_rare = places < 0
         places[is_rare] = len(self._counts) + np.arange(is_rare.sum())
         rare = self._spell(self._subwords_of(distinct.dictionary.filter(is_rare)))
@@ -190,7 +194,7 @@ class _Reader:
         places, word_offsets = places[distinct.indices.to_numpy()], offsets_of(n_words)
         rare_at = np.flatnonzero(places >= len(self._counts))
         rare_words = lists_of(words.take(rare_at), np.searchsorted(rare_at, word_offsets))
-        entries = np.insert(places, word_offsets[1:], len(self._words))
+        entries = np.insert(places, word_offsets[1:], len(self._hashes))
 
         lengths = known.lengths[entries]
         at, starts = ranges(offsets_of(known.lengths)[entries], lengths), offsets_of(lengths)
@@ -207,15 +211,6 @@ class _Reader:
         logs = np.add.reduceat(np.log10(2 * counts + 1), firsts)
         return read.n_tokens, np.add.reduceat(counts > 0, firsts), logs
 
-    @cached_property
-    def _frequent(self) -> _Spelled:
-        spelled = self._spell(self._subwords)
-        spelled.stop_probabilities[-1] = 1
-        return spelled
-
-    def _places(self, words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.intp)
-
     def _subwords_of(self, words: pa.Array) -> pa.ListArray:
         parts, offsets = self._splitter.split(pc.binary_join_element_wise(b" ", words, b""))
         return regroup(self._vocabulary.merge(parts), offsets)

@@ -8,9 +8,8 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_intdigest
 
-from panelrank.llm.batches import offsets_of, ranges, scramble, split_words
+from panelrank.llm.batches import hashes_of, offsets_of, ranges, scramble, split_words
 
 _SHINGLES_AT_ONCE = 1 << 14
 
@@ -54,13 +53,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's distinct shingles, as sorted 64-bit hashes. Too few words make one shingle."""
     words, n_words = split_words(texts)
     distinct = words.dictionary_encode()
-    spelled = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    hashes = hashes_of(distinct.dictionary)[distinct.indices.to_numpy()]
 
     # Zeros after each text keep its shingles from reaching into the next.
     starts = offsets_of(n_words + size - 1)
     padded = np.zeros(starts[-1] + size, np.uint64)
-    padded[ranges(starts[:-1], n_words)] = hashes[distinct.indices.to_numpy()]
+    padded[ranges(starts[:-1], n_words)] = hashes
     shingles = np.zeros(starts[-1], np.uint64)
     for shift in range(size):
         shingles = scramble(shingles + padded[shift : shift + len(shingles)])

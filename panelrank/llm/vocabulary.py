@@ -63,10 +63,10 @@ class Vocabulary:
 
         ids = self._byte_ids[data[np.repeat(short, lengths)]]
         pending, lengths = np.flatnonzero(short), lengths[short]
+        ranks = self._ranks(ids, np.arange(len(ids)))
         while len(pending):
             offsets = offsets_of(lengths)
-            ranks = np.append(self._pairs.get_indexer(ids[:-1] * self.size + ids[1:]), -1)
-            ranks[ranks < 0] = ranks[offsets[1:] - 1] = _NO_MERGE
+            ranks[offsets[1:] - 1] = _NO_MERGE
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), offsets[:-1])
             merging = best >> 32 != _NO_MERGE
             at = best[merging] & 0xFFFFFFFF
@@ -76,7 +76,13 @@ class Vocabulary:
             numbers.append(pending[~merging])
             results.append(lists_of(ids[~stays].astype(np.int32), offsets_of(lengths[~merging])))
             stays[at + 1] = False
-            ids, pending, lengths = ids[stays], pending[merging], lengths[merging] - 1
+            at -= offsets[:-1][merging]
+            ids, ranks = ids[stays], ranks[stays]
+            pending, lengths = pending[merging], lengths[merging] - 1
+
+            at += offsets_of(lengths)[:-1]
+            changed = np.concatenate([at - 1, at])
+            ranks[changed] = self._ranks(ids, changed)
         return pa.concat_arrays(results).take(np.argsort(np.concatenate(numbers)))
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -87,6 +93,11 @@ class Vocabulary:
         texts = strings_of(data, offsets[offsets_of(list_lengths(ids))])
         return [text.decode(errors="replace") for text in texts.to_pylist()]
 
+    def _ranks(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The ranks of the pairs that start at some positions."""
+        ranks = self._pairs.get_indexer(ids[at] * self.size + ids.take(at + 1, mode="clip"))
+        return np.where(ranks < 0, _NO_MERGE, ranks)
+
     @cached_property
     def _rank_of_pair(self) -> dict[tuple[int, int], int]:
         return {divmod(pair, self.size): rank for rank, pair in enumerate(self._pairs.tolist())}
