@@ -7,7 +7,8 @@
    a group of copies shares become one.
 4. Tasks count collisions within a neighbourhood, confirm pairs on their whole sets, and return one
    link per node rather than all pairs. A large neighbourhood is cut into blocks, which all get its
-   typical member. Only the members that this leaves unconnected then meet every other block.
+   typical member. Only the members that this leaves unconnected, and that have enough in common
+   with others to be linked at all, then meet the other blocks.
 5. The links' connected components are the groups.
 """
 
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from panelrank.llm.batches import Columns, annotate, lists_of
+from panelrank.llm.batches import Columns, annotate, lists_of, offsets_of
 from panelrank.llm.components import connected_components
 from panelrank.llm.corpus import DOC_ID, TEXT, document_key, join_documents, store, whole_text
 from panelrank.llm.minhash import MinHashSettings, group_sets, shingle_sets, signatures
@@ -153,6 +154,10 @@ def _components(members: DataFrame, texts: DataFrame, settings: MinHashSettings)
         .join(centre_roots, "centre", "left")
         .withColumn("in_core", F.expr("coalesce(root, node) = coalesce(centre_root, centre)"))
     )
+    unsettled = divided.where("NOT in_core").select("centre")
+    if unsettled.count() == 0:
+        return roots
+    divided = _linkable(divided.join(store(unsettled.distinct()), "centre"), texts, settings)
     sizes = divided.groupBy("centre").agg(
         blocks(F.expr("IF(in_core, NULL, weight)")).alias("stray_blocks"),
         blocks(F.expr("IF(in_core, weight, NULL)")).alias("core_blocks"),
@@ -161,11 +166,46 @@ def _components(members: DataFrame, texts: DataFrame, settings: MinHashSettings)
     tiled = divided.join(store(sizes.where("stray_blocks > 0")), "centre").withColumn(
         "block", F.when(F.col("in_core"), core_block).otherwise(own_block("stray_blocks"))
     )
-    met = "array_remove(sequence(0, stray_blocks + IF(in_core, 0, core_blocks) - 1), block)"
+    others = "array_remove(sequence(0, stray_blocks + IF(in_core, 0, core_blocks) - 1), block)"
+    met = f"IF(stray_blocks + core_blocks = 1, array(block), {others})"
     pairings = F.expr(f"transform({met}, other -> sort_array(array(block, other)))")
     return connected_components(roots.union(_links(tiled, pairings, texts, settings)))
 
 
+def _linkable(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The strays that may still have a partner, and the core members that may be one.
+
+    Shingles that no other member has add to every union and to no intersection. A node's own leave
+    it only so much ``slack`` for those of a partner. Pages that fill one template with different
+    content collide in many coordinates, but drop out here without being compared.
+    """
+
+    def compute(piece: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(piece[TEXT], settings.shingle_words)
+        return [lists_of(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))]
+
+    unshared = (
+        annotate(texts.join(members, "node", "semi"), compute, "shingles array<long>")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    percent, shared = settings.min_percent, f"(weight - {_DOCUMENT_WEIGHT} - unshared)"
+    measured = store(
+        members.join(unshared, "node", "left")
+        .fillna({"unshared": 0})
+        .withColumn("slack", F.expr(f"{shared} * {100 - percent} DIV {percent} - unshared"))
+    )
+    bounds = measured.groupBy("centre").agg(
+        F.expr("min(unshared) AS fewest"), F.expr("max(IF(in_core, NULL, slack)) AS most_slack")
+    )
+    is_linkable = "IF(in_core, unshared <= most_slack, fewest <= slack)"
+    return store(measured.join(store(bounds), "centre").where(is_linkable))
+
+
 def _links(
     members: DataFrame, tiles: Column, texts: DataFrame, settings: MinHashSettings
 ) -> DataFrame:

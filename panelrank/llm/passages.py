@@ -59,13 +59,14 @@ class Passages:
         self._first_words = np.searchsorted(self._starts, self._bounds)
 
     def units(self) -> list[tuple[int, int, bytes | None, list[int]]]:
-        """Per unit with words: its span, its digest unless short, and its windows' anchors."""
-        anchors = self._anchors()
-        changes = np.ones(len(self._words) + 1, bool)
-        changes[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-        changes[self._first_words] = True
-        at = np.flatnonzero(changes[: len(anchors)])
-        anchors, first_anchors = anchors[at].tolist(), np.searchsorted(at, self._first_words)
+        """Per unit with words: its span, its digest unless short, and the anchors in it."""
+        stretches, least = self._anchors()
+        # The anchor moves when a lesser stretch enters the window, or when it leaves the window.
+        moved = np.ones(len(least), bool)
+        moved[1:] = (least[1:] != least[:-1]) | (stretches[: len(least)] == least)[:-1]
+        reach = np.flatnonzero(moved)[:, None] + np.arange(len(stretches) - len(least) + 1)
+        at = reach[:, 0] + stretches[reach].argmin(axis=1)
+        anchors, first_anchors = stretches[at].tolist(), np.searchsorted(at, self._first_words)
 
         units = []
         for n in np.flatnonzero(np.diff(self._first_words)).tolist():
@@ -81,7 +82,7 @@ class Passages:
         Returns the number of each one's first word, the two parts of its 96-bit digest, and whether
         it repeats an earlier one of them.
         """
-        size, own_anchors = self._settings.window_words, self._anchors()
+        size, (_, own_anchors) = self._settings.window_words, self._anchors()
         gone = np.zeros(len(self._words), bool)
         for span in removed:
             gone[slice(*np.searchsorted(self._starts, span))] = True
@@ -105,17 +106,17 @@ class Passages:
         stops = np.minimum(next_starts, self._content_ends[last_units])
         return list(zip(self._starts[first].tolist(), stops.tolist()))
 
-    def _anchors(self) -> np.ndarray:
-        """Per window, the least hash among its stretches of half its length.
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all stretches of half a window, and each window's least: its *anchor*.
 
         Equal windows have equal anchors, and neighbouring windows mostly share theirs (Schleimer,
         Wilkerson and Aiken, "Winnowing", 2003).
         """
         size = self._settings.window_words
         if size is None or len(self._words) < size:
-            return np.empty(0, np.int64)
+            return np.empty(0, np.int64), np.empty(0, np.int64)
         stretches = _sliding(_chained, self._words, size // 2 + 1).view(np.int64)
-        return _sliding(np.minimum, stretches, size - size // 2)
+        return stretches, _sliding(np.minimum, stretches, size - size // 2)
 
 
 def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelrank.llm import queries
+from panelrank.llm import near_dedup, queries
 from panelrank.llm.components import connected_components
 from panelrank.llm.minhash import MinHashSettings, group_sets, shingle_sets, signatures
 from panelrank.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -89,6 +89,27 @@ def test_small_blocks_lose_no_link_and_odd_rows_have_their_stated_results(spark,
     assert bag(found.collect(), *found.columns) == Counter(expected)
 
 
+def test_of_the_pages_that_fill_one_template_only_possible_copies_meet_across_blocks(
+    spark, monkeypatch
+):
+    rng = random.Random(29)
+    template = prose(rng, 160)
+    pages = [f"{template} {prose(rng, 20)}"] + [f"{template} {prose(rng, 60)}" for _ in range(40)]
+    pages += [f"{page} end" for page in pages[1:4]]
+    link, compared = near_dedup._links, []
+
+    def counting_link(members, *arguments):
+        compared.append(members.where("NOT in_core").select("node").distinct().count())
+        return link(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_links", counting_link)
+    settings = MinHashSettings(block_shingles=3_000)
+    found = near_duplicate_groups(documents(spark, enumerate(pages)), settings).orderBy("doc_id")
+    assert [row.component_id for row in found.collect()] == brute_force_groups(pages)
+    # Apart from the centres, only the short page and the three pairs of copies can be linked.
+    assert compared[0] >= 40 and compared[1] <= 7
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     text = prose(random.Random(9), 80)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (7, None), (8, None), (8, "x")]

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from panelrank.llm.passage_dedup import remove_repeated_passages
-from panelrank.llm.passages import PARAGRAPH, PassageSettings
+from panelrank.llm.passages import PARAGRAPH, Passages, PassageSettings
 from tests.llm.building import (
     assert_given_columns_are_kept,
     documents,
@@ -49,6 +49,7 @@ def test_remaining_words_equal_a_brute_force_search(spark):
 
     rows = [(n, "".join(part() + rng.choice([" ", ".\n"]) for _ in range(7))) for n in range(50)]
     rows += [(n, rows[9][1]) for n in range(100, 130)]
+    rows += [(70, "again " * 12), (71, "tick tack tock " * 9)]
     rows += [(None, rows[0][1]), (60, None), (61, ""), rows[4], (62, prose(rng, 30_000) * 2)]
     settings = PassageSettings(min_words=5, window_words=11)
     found = remove_repeated_passages(documents(spark, rows), settings).collect()
@@ -72,6 +73,13 @@ def test_a_passage_of_fifty_words_goes_from_the_middle_of_a_line_and_a_shorter_o
     assert dict(found.collect()) == dict(rows) | {2: "Then Again"}
 
 
+def test_a_text_without_repeats_lists_few_anchors_and_none_twice():
+    rng = random.Random(28)
+    units = Passages("\n".join(prose(rng, 10) for _ in range(300)), PassageSettings()).units()
+    anchors = [anchor for *_, own in units for anchor in own]
+    assert 100 < len(anchors) == len(set(anchors)) < 300
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     rows = [(1, "Own.\n\nOne two\nthree\n \nEnd"), (2, "ONE, two three!"), (3, "one two three")]
     settings = PassageSettings(PARAGRAPH, min_words=3, window_words=None)
