@@ -76,6 +76,17 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str = "left") -> D
     return keyed.join(findings.hint("shuffle_hash"), key, how).drop(key)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Add the columns of ``summary``, an aggregate with one row per ``key``.
+
+    Spark splits a very frequent key only in a join that has shuffles of its own. Joining on the
+    key as one struct keeps it from taking over the partitions of the aggregate.
+    """
+    name = spare_name(rows, "key")
+    packed = summary.select(F.struct(*key).alias(name), *summary.drop(*key).columns)
+    return rows.join(packed, F.struct(*key) == F.col(name), how).drop(name)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -9,7 +9,7 @@ run's length. The earliest suffix of an interval is the original, and the others
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelrank.llm.corpus import TEXT, document_key, join_documents, spare_name, store
+from panelrank.llm.corpus import TEXT, document_key, join_documents, join_summary, spare_name, store
 from panelrank.llm.suffix_array import suffix_array, with_nearest
 
 MIN_LINES = 3
@@ -32,7 +32,7 @@ def remove_repeated_runs(
     """
     if min_lines < 1:
         raise ValueError(f"a run needs at least one line, not {min_lines}")
-    suffixes = store(suffix_array(_line_ids(docs, min_lines, min_chars)))
+    suffixes = suffix_array(_line_ids(docs, min_lines, min_chars), max_lcp=min_lines)
     copied = _later_copies(suffixes, min_lines).select(
         "doc", F.explode(F.expr("sequence(position, position + depth - 1)")).alias("line")
     )
@@ -48,17 +48,17 @@ def remove_repeated_runs(
 def _line_ids(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Per repeated line, its id as ``symbol`` and the ``least_run`` from it that counts."""
     # 128 bits, since 64 would confuse some different lines in a corpus of billions.
-    digest = F.struct(F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
+    digest = [F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")]
     lines = store(
         docs.select(document_key().alias("doc"), TEXT)
         .select("doc", F.posexplode(F.split(TEXT, "\n")).alias("position", "line"))
-        .select("doc", "position", digest.alias("line"), F.length("line").alias("chars"))
+        .select("doc", "position", *digest, F.length("line").alias("chars"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
-    ids = store(
-        lines.groupBy("line")
-        .count()
-        .where("count > 1")
-        .select("line", F.monotonically_increasing_id().alias("symbol"))
+    ids = (
+        lines.groupBy("high", "low")
+        .agg(F.min("number").alias("symbol"), F.count("*").alias("occurrences"))
+        .where("occurrences > 1")
     )
     in_order = Window.partitionBy("doc").orderBy("position")
     too_short = [
@@ -66,7 +66,7 @@ def _line_ids(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         for further in range(min_lines - 1)
     ]
     return (
-        lines.join(ids, "line")
+        join_summary(lines, ids, "high", "low")
         .dropDuplicates(["doc", "position"])
         .select("doc", "position", "symbol", sum(too_short, F.lit(1)).alias("least_run"))
     )
@@ -78,21 +78,23 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     A longer copy is covered by the copies of ``min_lines`` lines at each of its positions, so
     deeper intervals than that need not be visited.
     """
+    # The last suffix of a slice may open intervals of any depth. If not, it is alone in them.
+    next_lcp = F.lead("lcp", default=min_lines).over(Window.partitionBy("slice").orderBy("place"))
     members = (
-        with_nearest(suffixes, "next_lcp", F.col("lcp"), after=True)
-        .withColumn("deepest", F.least(F.greatest("lcp", "next_lcp"), F.lit(min_lines)))
+        suffixes.withColumn("deepest", F.greatest("lcp", next_lcp))
         .where("deepest >= least_run")
         .withColumn("depth", F.explode(F.sequence("least_run", "deepest")))
         .select("doc", "position", "slice", "place", "lcp", "depth")
     )
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("place"))
-    members = with_nearest(store(members), "interval", opening, by=["depth"])
-    members = members.withColumn("interval", F.coalesce(opening, "interval"))
+    members = store(
+        with_nearest(members, "interval", opening, by=["depth"]).select(
+            "doc", "position", "depth", F.coalesce(opening, "interval").alias("interval")
+        )
+    )
     origin = F.struct("doc", "position")
     originals = members.groupBy("depth", "interval").agg(F.min(origin).alias("original"))
-    # Stored, the originals need a shuffle of their own, which lets Spark split a large interval.
-    matched = members.join(store(originals), ["depth", "interval"])
-    return matched.where(origin != F.col("original"))
+    return join_summary(members, originals, "depth", "interval").where(origin != F.col("original"))
 
 
 def _without_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 The input has one row per ``symbol`` at a ``position`` of a ``doc``. Positions may be missing. A
 suffix ends at the next gap or at the end of its document.
 
-A suffix is sorted by its *key*: its first symbol, followed by the ranks of the blocks of 1, 2, 4,
-... symbols after it. Each step ranks the distinct keys so far, and appends to every key the rank of
-the suffix that starts where it ends, so doubling the length that keys cover. A stretch that is
-covered whole takes no further part. Sorts are by range, and equal suffixes are ordered by their
-origin, so even one that starts a third of all documents is spread over many tasks.
+A suffix is sorted by its *key*. Appending the key of the suffix that starts where one ends doubles
+the length that it covers, and needs only the suffix's own document. After a few doublings the keys
+are ranked over the whole corpus, and doubling goes on with those ranks in place of symbols
+(Dementiev et al., "Better External Memory Suffix Array Construction", 2008). A key is thus 8
+symbols, then the ranks of the next 7 blocks of 8, of the next 7 blocks of 64, and so on.
+
+A stretch that is covered whole takes no further part. Sorts are by range, and equal suffixes are
+ordered by their origin, so even one that starts a third of all documents is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -17,14 +20,17 @@ from pyspark.sql import functions as F
 
 from panelrank.llm.corpus import store
 
+_DOUBLINGS_PER_RANKING = 3
+_BLOCKS = 2**_DOUBLINGS_PER_RANKING
 _SUFFIX = ("doc", "position", "length", "key")
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
+def suffix_array(symbols: DataFrame, max_lcp: int = 2**31 - 1) -> DataFrame:
     """The input rows as suffixes, with their ``place`` in sorted order and their ``lcp``.
 
-    ``lcp`` counts the symbols shared with the suffix sorted just before. Places rise with gaps,
-    and fall into consecutive ``slice``s, each the size of one shuffle partition.
+    Suffixes are sorted by their whole length. ``lcp`` counts the symbols shared with the one sorted
+    just before, up to ``max_lcp``. Places rise with gaps, and fall into consecutive ``slice``s,
+    each the size of one shuffle partition.
     """
     # Stored, since a second evaluation might choose other ranges.
     suffixes = store(
@@ -32,8 +38,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         .orderBy("key", "doc", "position")
         .withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
     )
-    with_lcp = suffixes.join(_common_prefixes(suffixes), "place")
-    return with_lcp.select(*symbols.columns, "slice", "place", "lcp")
+    return _with_lcp(suffixes, max_lcp).select(*symbols.columns, "slice", "place", "lcp")
 
 
 def with_nearest(
@@ -54,6 +59,7 @@ def with_nearest(
     handed_on = (
         rows.groupBy(*by, "slice")
         .agg(closing(name, F.when(F.isnotnull(name), F.col("place"))).alias(name))
+        .repartition(1)
         .select(*by, "slice", nearest(by, "slice").alias("handed_on"))
     )
     return (
@@ -68,16 +74,15 @@ def _with_keys(symbols: DataFrame) -> DataFrame:
     """Add each suffix's ``length`` and a ``key`` that covers all of it."""
     in_order = Window.partitionBy("doc").orderBy("position")
     stretch = Window.partitionBy("doc", "stretch")
-    rows = store(
-        symbols.withColumn("stretch", F.col("position") - F.row_number().over(in_order)).select(
-            *symbols.columns,
-            F.count("*").over(stretch).alias("stretch_length"),
-            (F.max("position").over(stretch) - F.col("position") + 1).alias("length"),
-            F.array("symbol").alias("key"),
-        )
+    rows = symbols.withColumn("stretch", F.col("position") - F.row_number().over(in_order)).select(
+        *symbols.columns,
+        F.count("*").over(stretch).alias("stretch_length"),
+        (F.max("position").over(stretch) - F.col("position") + 1).alias("length"),
+        F.array("symbol").alias("key"),
+        F.col("symbol").alias("rank"),
     )
+    rows, covered = store(_doubled(rows, 1)), _BLOCKS
     longest = rows.agg(F.max("length")).first()[0] or 0
-    covered = 1
     finished = rows.where(F.col("stretch_length") <= covered)
     while covered < longest:
         rows = rows.where(F.col("stretch_length") > covered)
@@ -88,44 +93,63 @@ def _with_keys(symbols: DataFrame) -> DataFrame:
             .orderBy("key")
             .withColumn("rank", F.monotonically_increasing_id())
         )
-        following = F.when(F.col("length") > covered, F.lead("rank", covered).over(in_order))
-        doubled = F.array_compact(F.array_append("key", following))
-        rows = store(rows.join(ranks, "key", "left").withColumn("key", doubled).drop("rank"))
-        covered *= 2
+        rows = store(_doubled(rows.join(ranks, "key", "left"), covered))
+        covered *= _BLOCKS
         finished = finished.unionByName(rows.where(F.col("stretch_length") <= covered))
     return finished.drop("stretch_length")
 
 
-def _common_prefixes(suffixes: DataFrame) -> DataFrame:
-    """The ``lcp`` at each ``place``.
+def _doubled(rows: DataFrame, covered: int) -> DataFrame:
+    """Lengthen keys of ``covered`` symbols, each with its ``rank``, until the next ranking."""
+    in_order = Window.partitionBy("doc").orderBy("position")
+    rows = rows.withColumn("ranks", F.array("rank"))
+    for _ in range(_DOUBLINGS_PER_RANKING):
+        both = F.concat("ranks", F.lead("ranks", covered).over(in_order))
+        goes_on = F.col("length") > covered
+        rows = rows.withColumn("ranks", F.when(goes_on, both).otherwise(F.col("ranks")))
+        covered *= 2
+    key = F.concat("key", F.slice("ranks", 2, _BLOCKS))
+    return rows.withColumn("key", key).drop("rank", "ranks")
 
-    Two keys show the greatest power of two that their suffixes share. Both then skip that many
-    symbols and are compared again, so each step settles one binary digit of the answer.
+
+def _with_lcp(suffixes: DataFrame, max_lcp: int) -> DataFrame:
+    """Add each suffix's ``lcp``.
+
+    Two keys show how many whole blocks their suffixes share. Both then skip those and are compared
+    again, by ever smaller blocks, until they differ in a symbol.
     """
-    pairs = suffixes.select("slice", "place", F.struct(*_SUFFIX).alias("own"))
-    pairs = with_nearest(pairs, "other", F.col("own")).withColumn("lcp", F.lit(0))
-    agreement = F.zip_with("own.key", "other.key", lambda own, other: own.eqNullSafe(other))
-    equal_blocks = F.array_position(F.array_append(agreement, False), False) - 1
-    settled = None
-    while True:
-        pairs = store(
-            pairs.withColumn("shortest", F.least("own.length", "other.length"))
-            .withColumn("equal_blocks", F.coalesce(equal_blocks, F.lit(0)).cast("int"))
-            .withColumn("skip", F.expr("int(least(shiftleft(1L, equal_blocks) DIV 2, shortest))"))
-            .selectExpr(
-                "place",
-                "lcp + skip AS lcp",
-                "skip > 1 AND skip < shortest AS goes_on",
-                "struct(own.doc, own.position + skip AS position) AS own_origin",
-                "struct(other.doc, other.position + skip AS position) AS other_origin",
-            )
-        )
-        done = pairs.where("NOT goes_on").select("place", "lcp")
-        settled = done if settled is None else settled.union(done)
-        pairs = pairs.where("goes_on")
-        if pairs.count() == 0:
-            return settled
+    pairs = with_nearest(suffixes.withColumn("own", F.struct(*_SUFFIX)), "other", F.col("own"))
+    pairs = _compared(pairs.withColumn("lcp", F.lit(0)), max_lcp)
+    if max_lcp <= _BLOCKS:
+        return pairs
+    pairs = store(pairs)
+    settled = pairs.where("NOT goes_on")
+    while (pairs := pairs.where("goes_on")).count():
         for side in ("own", "other"):
             origin = F.struct("doc", "position").alias(f"{side}_origin")
             found = suffixes.select(origin, F.struct(*_SUFFIX).alias(side))
             pairs = pairs.join(found, f"{side}_origin")
+        pairs = store(_compared(pairs, max_lcp))
+        settled = settled.unionByName(pairs.where("NOT goes_on"))
+    return settled
+
+
+def _compared(pairs: DataFrame, max_lcp: int) -> DataFrame:
+    """Add the blocks that ``own`` and ``other`` share to ``lcp``, and note where both go on."""
+    agreement = F.zip_with("own.key", "other.key", lambda own, other: own.eqNullSafe(other))
+    first_difference = F.array_position(F.array_append(agreement, False), False)
+    n_equal, skip = F.col("n_equal"), F.col("skip")
+    block_length = F.pow(_BLOCKS, F.floor((n_equal - 1) / (_BLOCKS - 1)))
+    in_blocks = ((n_equal - 1) % (_BLOCKS - 1) + 1) * block_length
+    room = F.least("own.length", "other.length", max_lcp - F.col("lcp"))
+    origins = {
+        f"{side}_origin": F.expr(f"struct({side}.doc, {side}.position + skip AS position)")
+        for side in ("own", "other")
+    }
+    return (
+        pairs.withColumn("n_equal", F.coalesce(first_difference - 1, F.lit(0)))
+        .withColumn("skip", F.least(in_blocks, room).cast("int"))
+        .withColumn("goes_on", (skip >= _BLOCKS) & (skip < room))
+        .withColumns({"lcp": F.col("lcp") + skip, **origins})
+        .drop("own", "other", "n_equal", "skip")
+    )

@@ -71,6 +71,18 @@ def test_deleted_lines_equal_a_brute_force_search(wide_spark):
     assert (runs[200], runs[202], runs[204]) == ([], [(1, 6)], [(0, 1)])
 
 
+def test_suffixes_that_differ_only_after_several_rankings_are_told_apart(spark):
+    shared = random.Random(30).choices(range(2), k=150)
+    sequences = [[*shared, 1], [*shared, 0], shared[:64], shared[:129], [0] * 70]
+    rows = [(doc, *entry) for doc, own in enumerate(sequences) for entry in enumerate(own)]
+    symbols = local_frame(spark, rows, "doc long, position int, symbol long")
+    found = suffix_array(symbols, max_lcp=140).orderBy("place").collect()
+    ordered = [sequences[row.doc][row.position :] for row in found]
+    assert len(found) == len(rows) and ordered == sorted(ordered)
+    expected = [min(len(commonprefix(pair)), 140) for pair in zip([[], *ordered], ordered)]
+    assert [row.lcp for row in found] == expected
+
+
 def test_a_run_needs_a_line(spark):
     with pytest.raises(ValueError, match="at least one line"):
         remove_repeated_runs(documents(spark, []), min_lines=0)
