@@ -27,6 +27,24 @@ LEXICON_WORDS = 100_000
 _ENCODED = "token_ids array<int>, n_tokens long"
 
 
+def encode_texts(
+    texts: pa.Array, vocabulary: Vocabulary, splitter: WordSplitter, lexicon: Transducer
+) -> pa.ListArray:
+    """The ids of each text. Its words are looked up in the lexicon, or else merged."""
+    words, text_offsets = splitter.split(texts)
+    distinct = words.dictionary_encode()
+    known, looked_up = lexicon.look_up(distinct.dictionary)
+    merged = vocabulary.merge(distinct.dictionary.filter(~known))
+    place = np.where(known, np.cumsum(known), len(looked_up) + np.cumsum(~known)) - 1
+    ids = pa.concat_arrays([looked_up, merged]).take(place[distinct.indices.to_numpy()])
+    return regroup(ids, text_offsets)
+
+
+def special_words(vocabulary: Vocabulary) -> dict[bytes, list[int]]:
+    """What every lexicon must hold: the special tokens, which no merge produces."""
+    return {token.encode(): [n] for token, n in vocabulary.special_ids.items()}
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A vocabulary, and the name of the lexicon file that executors hold for it."""
@@ -37,14 +55,8 @@ class Encoder:
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        words, text_offsets = self.splitter.split(texts)
-        distinct = words.dictionary_encode()
         lexicon = Transducer.open(SparkFiles.get(self.lexicon_file))
-        known, looked_up = lexicon.look_up(distinct.dictionary)
-        merged = self.vocabulary.merge(distinct.dictionary.filter(~known))
-        place = np.where(known, np.cumsum(known), len(looked_up) + np.cumsum(~known)) - 1
-        ids = pa.concat_arrays([looked_up, merged]).take(place[distinct.indices.to_numpy()])
-        return regroup(ids, text_offsets)
+        return encode_texts(texts, self.vocabulary, self.splitter, lexicon)
 
 
 @dataclass(frozen=True)
@@ -65,8 +77,7 @@ class BytePairCodec:
         words = most_frequent(short, lexicon_words)["word"].combine_chunks()
 
         lexicon = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
-        lexicon |= {token.encode(): [n] for token, n in vocabulary.special_ids.items()}
-        content = Transducer.compile(lexicon).array.tobytes()
+        content = Transducer.compile(lexicon | special_words(vocabulary)).array.tobytes()
         return cls(Encoder(vocabulary, splitter, distribute(docs.sparkSession, "lexicon", content)))
 
     def encode(self, docs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Formatting conversations for fine-tuning: the text, its token ids and a loss mask.
 
-A conversation is rendered whole and encoded once, with each token's character offsets. The spans
-of the texts to be learned are sorted, as are the tokens, so binary search finds the tokens of each.
+A conversation is rendered whole and encoded once, with each token's byte offsets. The spans of
+the texts to be learned are sorted, as are the tokens, so binary search finds the tokens of each.
 The template's markers are special tokens, so no token straddles the edge of a text.
 """
 
@@ -20,20 +20,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from panelrank.llm.batches import list_lengths, lists_of, offsets_of, pieces, ranges
+from panelrank.llm.batches import bytes_of, list_lengths, lists_of, offsets_of, pieces, ranges
+from panelrank.llm.bpe import encode_texts, special_words
 from panelrank.llm.corpus import TEXT, store, whole_text
+from panelrank.llm.pretokens import WordSplitter
+from panelrank.llm.transducer import Transducer
 from panelrank.llm.vocabulary import Vocabulary, read_tokenizer
 from panelrank.operators.groups import number_rows
 from panelrank.sizes import shuffle_partitions
 
 PART_TURNS = 1024
 
-_FORMATTED = """conv_id long, part long, n_turns long, text string, token_ids array<int>,
-    loss_mask array<boolean>"""
-_DECODED = "conv_id long, part long, text string, loss_text string"
+_PART = "conv_id long, part long, is_whole boolean"
+_RENDERED = f"{_PART}, n_turns long, text string, span_edges array<long>"
+_FORMATTED = f"{_PART}, n_turns long, text string, token_ids array<int>, loss_mask array<boolean>"
+_DECODED = f"{_PART}, text string, loss_text string"
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
     loss_sha256 string, formatted_chars long"""
-_BATCH_SIZE = 1 << 18
+_DIGESTS_OR_TEXTS = f"{_DIGESTS}, part long, text string, loss_text string"
+_BATCH_SIZE = 1 << 20
+_EXAMPLES_AT_ONCE = 256
 
 Turn = tuple[str, str]
 
@@ -64,14 +70,14 @@ class ChatTemplate:
         return [self.start, self.separator, self.end]
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
-        """The formatted text, and the sorted spans ``[start, stop)`` that the loss covers."""
+        """The formatted text, and the sorted byte spans ``[start, stop)`` under the loss."""
         rendered, spans, length = [], [], 0
         for role, text in turns:
             head = f"{self.start}{escape(role)}{self.separator}"
             rendered.append(f"{head}{escape(text)}{self.end}")
-            start, length = length + len(head), length + len(rendered[-1])
+            start, length = length + len(head.encode()), length + len(rendered[-1].encode())
             if role in self.learned_roles:
-                spans.append((start, length if self.learn_end else length - len(self.end)))
+                spans.append((start, length if self.learn_end else length - len(self.end.encode())))
         return "".join(rendered), np.array(spans, np.int64).reshape(-1, 2)
 
     def parse(self, formatted: str) -> list[Turn]:
@@ -98,19 +104,17 @@ class ChatFormatter:
     ) -> None:
         tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_path))
         tokenizer.add_special_tokens(template.markers)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        tokenizer.post_processor = None
         self.template = template
         self.tokenizer_json = tokenizer.to_str()
+        self._codec = _MaskCodec(Vocabulary(self.tokenizer_json))
 
     def format(self, conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
         """Turn rows of ``conv_id, turn, role, text`` into training examples.
 
         Returns ``conv_id``, ``part``, ``n_turns``, the formatted ``text``, ``token_ids`` and
-        ``loss_mask``. A conversation is one row, unless it has over ``part_turns`` turns. It is
-        then cut into parts of that many, which separate tasks format. In the order of ``part`` they
-        join into exactly the text, ids and mask of the whole.
+        ``loss_mask``. A conversation is one row, which ``is_whole``, unless it has over
+        ``part_turns`` turns. It is then cut into parts of that many, which separate tasks format.
+        In the order of ``part`` they join into exactly the text, ids and mask of the whole.
 
         Every row is a turn, repeated ones too. Null turn numbers come last, and ties go by role
         and text. A null role or text is empty. Rows with a null ``conv_id`` are one conversation.
@@ -118,7 +122,7 @@ class ChatFormatter:
         turns = conversations.select(
             F.col("conv_id").cast("long"),
             "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
+            F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
             whole_text(),
         )
         ordered = (
@@ -126,53 +130,89 @@ class ChatFormatter:
             .repartition(shuffle_partitions(turns), "conv_id", "part")
             .sortWithinPartitions("conv_id", "part", *_turn_order())
         )
-        template, tokenizer_json = self.template, self.tokenizer_json
-        schema = _arrow_schema(_FORMATTED)
+        template, codec = self.template, self._codec
+        schema = _arrow_schema(_RENDERED)
 
         def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = groupby(_rows(batches), itemgetter("conv_id", "part"))
-            tokenizer = Tokenizer.from_str(tokenizer_json)
-            made = ((*key, *_example(template, tokenizer, rows)) for key, rows in parts)
-            return _batches(made, schema)
+            parts = groupby(_rows(batches), itemgetter("conv_id", "part", "is_whole"))
+            rendered = ((*key, *_rendered(template, rows)) for key, rows in parts)
+            return map(codec.encode, _batches(rendered, schema))
 
         return ordered.mapInArrow(examples, _FORMATTED)
 
     def decode(self, examples: DataFrame) -> DataFrame:
         """Read examples back from ids alone: all their ``text``, and the ``loss_text`` masked."""
-        vocabulary = Vocabulary(self.tokenizer_json)
-        schema = _arrow_schema(_DECODED)
-
-        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch["token_ids"]
-                masked = np.flatnonzero(batch["loss_mask"].flatten())
-                offsets = np.searchsorted(masked, offsets_of(list_lengths(ids)))
-                learned = lists_of(ids.flatten().take(masked), offsets)
-                for first in range(0, len(batch), 256):
-                    rows = slice(first, first + 256)
-                    decoded = vocabulary.decode(ids[rows]), vocabulary.decode(learned[rows])
-                    yield pa.record_batch([*batch[rows].columns[:2], *decoded], schema)
-
-        encoded = examples.select("conv_id", "part", "token_ids", "loss_mask")
-        return encoded.mapInArrow(texts, _DECODED)
+        return _encoded_columns(examples).mapInArrow(self._codec.decode, _DECODED)
 
     def audit(self, examples: DataFrame) -> DataFrame:
         """Per conversation, digests of what a model would see, to hold against the source rows.
 
         ``turns_sha256`` covers each turn's role and text, both followed by a line feed;
-        ``loss_chars`` and ``loss_sha256`` the unescaped text under the mask. A digest cannot be
-        divided, so a conversation's parts stream through one task, though never held together.
+        ``loss_chars`` and ``loss_sha256`` the unescaped text under the mask. A whole conversation
+        is digested where it lies. A digest cannot be divided, so the parts of a longer one stream
+        through one task, though they are never held together.
         """
-        decoded = self.decode(examples)
-        ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        template, schema = self.template, _arrow_schema(_DIGESTS)
+        template, codec = self.template, self._codec
+        mixed, schema = _arrow_schema(_DIGESTS_OR_TEXTS), _arrow_schema(_DIGESTS)
+
+        def digest_or_texts(part: dict) -> tuple:
+            if part["is_whole"]:
+                return part["conv_id"], *_digest(template, [part]), None, None, None
+            return tuple(map(part.get, mixed.names))
 
-        def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _batches(map(digest_or_texts, _rows(codec.decode(batches))), mixed)
+
+        def digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             conversations = groupby(_rows(batches), itemgetter("conv_id"))
             made = ((conv_id, *_digest(template, parts)) for conv_id, parts in conversations)
             return _batches(made, schema)
 
-        return ordered.mapInArrow(digests, _DIGESTS)
+        read = store(_encoded_columns(examples).mapInArrow(digest_whole, _DIGESTS_OR_TEXTS))
+        parts = read.where("part IS NOT NULL").repartition("conv_id")
+        divided = parts.sortWithinPartitions("conv_id", "part").mapInArrow(digest_parts, _DIGESTS)
+        return read.where("part IS NULL").select(*schema.names).union(divided)
+
+
+class _MaskCodec:
+    """Turns rendered texts and their spans into ids and masks, and those back into texts."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._splitter = WordSplitter(vocabulary.special_ids)
+        self._markers = Transducer.compile(special_words(vocabulary))
+        self._token_bytes = np.diff(bytes_of(vocabulary.tokens)[1])
+
+    def encode(self, rendered: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace the spans by ids and a mask. Offsets run on through the texts of the batch."""
+        ids = encode_texts(rendered[TEXT], self._vocabulary, self._splitter, self._markers)
+        token_offsets = offsets_of(self._token_bytes[ids.flatten().to_numpy()])
+        edges, (_, text_offsets) = rendered["span_edges"], bytes_of(rendered[TEXT])
+        edges = edges.flatten().to_numpy() + np.repeat(text_offsets[:-1], list_lengths(edges))
+
+        first = np.searchsorted(token_offsets[1:], edges[::2], "right")
+        after = np.searchsorted(token_offsets[:-1], edges[1::2], "left")
+        mask = np.zeros(len(token_offsets) - 1, bool)
+        mask[ranges(first, after - first)] = True
+        encoded = rendered.drop_columns("span_edges").append_column("token_ids", ids)
+        return encoded.append_column("loss_mask", lists_of(mask, offsets_of(list_lengths(ids))))
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ids and masks by all the text, and by the text under the mask."""
+        for batch in batches:
+            for first in range(0, len(batch), _EXAMPLES_AT_ONCE):
+                some = batch[first : first + _EXAMPLES_AT_ONCE]
+                ids, masked = some["token_ids"], np.flatnonzero(some["loss_mask"].flatten())
+                offsets = np.searchsorted(masked, offsets_of(list_lengths(ids)))
+                learned = lists_of(ids.flatten().take(masked), offsets)
+                some = some.drop_columns(["token_ids", "loss_mask"])
+                for name, own in ((TEXT, ids), ("loss_text", learned)):
+                    some = some.append_column(name, pa.array(self._vocabulary.decode(own)))
+                yield some
+
+
+def _encoded_columns(examples: DataFrame) -> DataFrame:
+    return examples.select("conv_id", "part", "is_whole", "token_ids", "loss_mask")
 
 
 def _turn_order() -> list[Column | str]:
@@ -184,26 +224,18 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     counted = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     long_ids = store(counted.where(F.col("count") > part_turns))
     is_long = F.expr("conv_id <=> long_id")
-    whole = turns.join(long_ids, is_long, "anti").selectExpr("*", "0L AS part")
+    whole = turns.join(long_ids, is_long, "anti").selectExpr("*", "0L AS part", "true AS is_whole")
     if long_ids.count() == 0:
         return whole
-    long_turns = turns.join(long_ids, is_long, "semi")
+    long_turns = turns.join(long_ids, is_long, "semi").withColumn("is_whole", F.lit(False))
     numbered = number_rows(long_turns, ["conv_id"], _turn_order(), "part")
     return whole.unionByName(numbered.withColumn("part", F.expr(f"part DIV {part_turns}")))
 
 
-def _example(
-    template: ChatTemplate, tokenizer: Tokenizer, rows: Iterable[dict]
-) -> tuple[int, str, list[int], np.ndarray]:
+def _rendered(template: ChatTemplate, rows: Iterable[dict]) -> tuple[int, str, np.ndarray]:
     turns = [(row["role"], row[TEXT]) for row in rows]
     text, spans = template.render(turns)
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)
-    first = np.searchsorted(offsets[1::2], spans[:, 0], "right")
-    after = np.searchsorted(offsets[::2], spans[:, 1], "left")
-    mask = np.zeros(len(encoding), bool)
-    mask[ranges(first, after - first)] = True
-    return len(turns), text, encoding.ids, mask
+    return len(turns), text, spans.ravel()
 
 
 def _digest(template: ChatTemplate, parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

@@ -59,6 +59,25 @@ def test_turns_and_masked_texts_are_read_back_from_the_ids(either_spark, formatt
         assert row[1:5] == (len(turns), digest(listed), len(learned), digest(learned))
 
 
+def test_ids_and_masks_equal_those_from_the_tokenizers_library(spark, formatter):
+    rng = random.Random(31)
+    rows = [
+        (n // 4, n, rng.choice(["usér", "assistant"]), "".join(rng.choices(FRAGMENTS, k=n % 11)))
+        for n in range(400)
+    ]
+    tokenizer = Tokenizer.from_str(formatter.tokenizer_json)
+    separator, end = map(tokenizer.token_to_id, formatter.template.markers[1:])
+    examples = formatter.format(conversations(spark, rows)).collect()
+    assert len(examples) == 100
+    for example in examples:
+        assert example.token_ids == tokenizer.encode(example.text, add_special_tokens=False).ids
+        roles = (role for conv_id, _, role, _ in rows if conv_id == example.conv_id)
+        learning = False
+        for token, masked in zip(example.token_ids, example.loss_mask, strict=True):
+            assert masked == (learning and token != end)
+            learning = next(roles) == "assistant" if token == separator else masked
+
+
 def test_the_parts_of_a_long_conversation_join_into_the_whole(spark, formatter):
     rows = [(1, n // 5 * 1000, ("user", "assistant")[n % 2], f" turn {n} \n") for n in range(10)]
     (whole,) = formatter.format(conversations(spark, rows)).collect()
