@@ -8,7 +8,7 @@ the neighbours of a node with very many.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.corpus import store
+from panelrank.llm.corpus import join_summary, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,23 +22,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = store(edges.where("node != root").distinct())
         if _is_star_forest(edges):
             return edges
-        edges = _small_star(store(_large_star(edges)))
+        edges = _small_star(_large_star(edges))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    joined = join_summary(edges, least, "root", how="left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of those."""
-    joined = edges.join(_least_neighbours(edges), "node")
+    joined = join_summary(edges, _least_neighbours(edges), "node")
     return joined.selectExpr("IF(root = least, node, root) AS node", "least AS root")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return store(edges.groupBy("node").agg(F.min("root").alias("least")))
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -20,12 +20,21 @@ from xxhash import xxh3_128_digest
 
 from panelrank.llm.batches import Columns, annotate, lists_of, offsets_of
 from panelrank.llm.components import connected_components
-from panelrank.llm.corpus import DOC_ID, TEXT, document_key, join_documents, store, whole_text
+from panelrank.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    document_key,
+    join_documents,
+    join_summary,
+    store,
+    whole_text,
+)
 from panelrank.llm.minhash import MinHashSettings, group_sets, shingle_sets, signatures
 from panelrank.sizes import shuffle_partitions
 
 # What a document's signature and lists cost a task, counted in shingles.
 _DOCUMENT_WEIGHT = 500
+_TILED = ["centre", "blocks", "tile", "node", "weight"]
 
 
 def near_duplicate_groups(
@@ -59,36 +68,34 @@ def drop_near_duplicates(
 def _grouped(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     docs = docs.select(DOC_ID, TEXT)
     sketches = _sketches(docs, settings)
-    same_set = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = store(same_set.agg(F.min("row").alias("node")))
-    distinct = sketches.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "semi")
-    members = _neighbourhoods(distinct, settings)
-    wanted = sketches.select("doc", F.col("row").alias("node")).join(members, "node", "semi")
+    nodes = store(
+        sketches.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles")
+        .agg(F.min("doc").alias("doc"), F.first("postings").alias("postings"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    members = _neighbourhoods(nodes, settings)
+    wanted = nodes.select("doc", "node").join(members, "node", "semi")
     texts = join_documents(docs, wanted, "inner").select("node", whole_text())
     roots = _components(members, store(texts.dropDuplicates(["node"])), settings)
 
+    rooted = nodes.select("digest", "node").join(roots, "node", "left")
     rows = store(
-        sketches.join(nodes, "digest", "left")
-        .withColumn("node", F.coalesce("node", "row"))
-        .join(roots, "node", "left")
-        .select(
+        sketches.join(rooted, "digest", "left").selectExpr(
             DOC_ID,
             "doc",
             "n_shingles",
-            F.struct(
-                F.expr("IF(n_shingles > 0, coalesce(root, node), NULL) AS root"),
-                F.expr("IF(n_shingles > 0, NULL, doc) AS alone"),
-            ).alias("group"),
+            "(coalesce(root, node) AS root, IF(n_shingles > 0, NULL, doc) AS alone) AS group",
         )
     )
     firsts = rows.groupBy("group").agg(
         F.min(DOC_ID).alias("component_id"), F.min("doc").alias("first_doc")
     )
-    return rows.join(store(firsts), "group")
+    return join_summary(rows, firsts, "group")
 
 
 def _sketches(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Per ``row``, the size and ``digest`` of its shingle set, and its ``postings``."""
+    """Per row, the size and ``digest`` of its shingle set, and its ``postings``."""
 
     def compute(piece: pa.RecordBatch) -> Columns:
         sets = shingle_sets(piece[TEXT], settings.shingle_words)
@@ -97,20 +104,19 @@ def _sketches(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         return list(map(len, sets)), list(map(xxh3_128_digest, sets)), postings
 
     sketched = annotate(docs, compute, "n_shingles long, digest binary, postings array<long>")
-    keys = {"doc": document_key(), "row": F.monotonically_increasing_id()}
-    return store(sketched.withColumns(keys).drop(TEXT))
+    return store(sketched.withColumn("doc", document_key()).drop(TEXT))
 
 
 def _neighbourhoods(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Rows of ``centre``, ``node`` and ``weight``. Nodes that collide enough share a centre."""
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
     postings = nodes.select("node", weight, F.explode("postings").alias("posting"))
-    shared = store(postings.groupBy("posting").count().where("count > 1"))
+    shared = postings.groupBy("posting").count().where("count > 1")
 
     # A node's unshared postings are its rarest, and fill the first places of its prefix.
     prefix_length = F.size("lists") - settings.min_matches + 1
     prefixes = store(
-        postings.join(shared.hint("shuffle_hash"), "posting")
+        join_summary(postings, shared.hint("shuffle_hash"), "posting")
         .groupBy("node", "weight")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "posting"))).alias("lists"),
@@ -120,12 +126,13 @@ def _neighbourhoods(nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
         .withColumn("posting", F.explode(F.slice("lists.posting", F.lit(1), prefix_length)))
         .drop("lists")
     )
-    centres = store(
+    centres = (
         prefixes.groupBy("posting")
         .agg(F.expr("max_by(node, (collisions, node)) AS centre"), F.expr("count(*) AS listed"))
         .where("listed > 1")
     )
-    return store(prefixes.join(centres, "posting").select("centre", "node", "weight").distinct())
+    members = join_summary(prefixes, centres, "posting").select("centre", "node", "weight")
+    return store(members.distinct())
 
 
 def _components(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -137,26 +144,19 @@ def _components(members: DataFrame, texts: DataFrame, settings: MinHashSettings)
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count))
 
-    sizes = store(members.groupBy("centre").agg(blocks(F.col("weight")).alias("blocks")))
-    members = members.join(sizes, "centre")
+    sizes = members.groupBy("centre").agg(blocks(F.col("weight")).alias("blocks"))
+    large = store(sizes.where("blocks > 1"))
+    members = members.join(large, "centre", "left").fillna({"blocks": 1})
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_tiles = F.when(F.col("in_core"), everywhere).otherwise(F.array(own_block("blocks")))
     tiled = members.withColumn("in_core", F.expr("node = centre"))
-    roots = connected_components(_links(tiled, own_tiles, texts, settings))
-    if sizes.where("blocks > 1").count() == 0:
-        return roots
+    within = store(_links(tiled, own_tiles, texts, settings))
 
     # The core of a neighbourhood is what is connected to its centre; the others stray.
-    centre_roots = roots.selectExpr("node AS centre", "root AS centre_root")
-    divided = store(
-        members.where("blocks > 1")
-        .join(roots, "node", "left")
-        .join(centre_roots, "centre", "left")
-        .withColumn("in_core", F.expr("coalesce(root, node) = coalesce(centre_root, centre)"))
-    )
+    divided = within.where("blocks > 1 AND (node != centre OR tile = 0)").drop("tile", "root")
     unsettled = divided.where("NOT in_core").select("centre")
     if unsettled.count() == 0:
-        return roots
+        return connected_components(within.select("node", "root"))
     divided = _linkable(divided.join(store(unsettled.distinct()), "centre"), texts, settings)
     sizes = divided.groupBy("centre").agg(
         blocks(F.expr("IF(in_core, NULL, weight)")).alias("stray_blocks"),
@@ -168,8 +168,9 @@ def _components(members: DataFrame, texts: DataFrame, settings: MinHashSettings)
     )
     others = "array_remove(sequence(0, stray_blocks + IF(in_core, 0, core_blocks) - 1), block)"
     met = f"IF(stray_blocks + core_blocks = 1, array(block), {others})"
-    pairings = F.expr(f"transform({met}, other -> sort_array(array(block, other)))")
-    return connected_components(roots.union(_links(tiled, pairings, texts, settings)))
+    pairing = "least(block, other) * (stray_blocks + core_blocks) + greatest(block, other)"
+    across = _links(tiled, F.expr(f"transform({met}, other -> {pairing})"), texts, settings)
+    return connected_components(within.union(across).select("node", "root"))
 
 
 def _linkable(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -203,27 +204,36 @@ def _linkable(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -
         F.expr("min(unshared) AS fewest"), F.expr("max(IF(in_core, NULL, slack)) AS most_slack")
     )
     is_linkable = "IF(in_core, unshared <= most_slack, fewest <= slack)"
-    return store(measured.join(store(bounds), "centre").where(is_linkable))
+    return measured.join(store(bounds), "centre").where(is_linkable)
 
 
 def _links(
     members: DataFrame, tiles: Column, texts: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """Send members to their ``tiles``, and link each to the least node that it reaches in one."""
+    """Send members to their ``tiles``, and give each a ``root`` that it is connected to there.
+
+    That is the least node that it reaches or, in a core that spans blocks, the centre. A member
+    that reaches the core is ``in_core`` afterwards.
+    """
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("in_core", "descending"), ("node", "ascending")])
         sets = shingle_sets(tile[TEXT].combine_chunks(), settings.shingle_words)
-        groups = group_sets(sets, tile["in_core"].to_numpy().sum(), settings)
+        n_core = tile["in_core"].to_numpy().sum()
+        groups = group_sets(sets, n_core, settings)
         nodes = tile["node"].to_numpy()
         least = np.full(len(nodes), nodes.max())
         np.minimum.at(least, groups, nodes)
-        return pa.table({"node": nodes, "root": least[groups]}).filter(nodes != least[groups])
+        found = {"root": least[groups], "in_core": (groups == groups[0]) & (n_core > 0)}
+        return pa.table({name: tile[name] for name in _TILED} | found)
 
+    schema = ", ".join([*(f"{name} long" for name in _TILED), "root long", "in_core boolean"])
     return (
         members.join(texts, "node")
-        .select("centre", F.explode(tiles).alias("tile"), "node", "in_core", TEXT)
+        .withColumn("tile", F.explode(tiles))
+        .select(*_TILED, "in_core", TEXT)
         .repartition(shuffle_partitions(texts), "centre", "tile")
         .groupBy("centre", "tile")
-        .applyInArrow(link_tile, "node long, root long")
+        .applyInArrow(link_tile, schema)
+        .withColumn("root", F.expr("IF(in_core AND blocks > 1, centre, root)"))
     )
