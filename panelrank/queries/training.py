@@ -149,7 +149,7 @@ def feature_importance(
     output_dir: str | None = None,
     round_limit: int | None = None,
 ) -> DataFrame:
-    """How often the final model splits on each feature, most important first."""
+    """Each feature's share of the gain of the final model's splits, most important first."""
     model = final_model(Market(spark, data_dir), output_dir, PRIMARY_FINAL.limited_to(round_limit))
     importance = model.importance(spark)
     write_importance(importance, output_folder(spark, output_dir, "feature_importance"))
