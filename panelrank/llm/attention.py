@@ -56,8 +56,10 @@ class Blocks(NamedTuple):
 
         opens_text = np.zeros(len(is_token), bool)
         opens_text[offsets_of(lengths + padding)[:-1] // size] = True
-        targets, supplied = laid_out(ids)[1:], laid_out(supplied)[1:]
-        return cls(laid_out(np.roll(ids, 1)), targets, supplied, is_token, opens_text)
+        targets = laid_out(ids)
+        inputs = np.roll(targets, 1)
+        inputs[1:, 0][opens_text] = ids[-1]
+        return cls(inputs, targets[1:], laid_out(supplied)[1:], is_token, opens_text)
 
     def batches(self, size: int) -> Iterator["Blocks"]:
         """Consecutive blocks, ``size`` at a time."""
@@ -86,7 +88,7 @@ def token_probabilities(weights: Weights, blocks: Blocks, batch_blocks: int) ->
     """The probability of every token, given those before it in its window."""
     totals = weights["emissions"].sum(axis=0, dtype=np.float64)
     found = [_Pass(weights, totals, batch).probability for batch in blocks.batches(batch_blocks)]
-    return np.concatenate(found)[blocks.is_token.ravel()]
+    return np.hstack(found).T.ravel()[blocks.is_token.ravel()]
 
 
 class Trainer:
@@ -109,47 +111,51 @@ class Trainer:
             dense, by_input, shares = _Pass(weights, totals, batch).backward()
             self._optimiser.step(dense, settings.learning_rate)
 
-            inputs = batch.inputs.ravel()
-            np.add.at(weights["embedding_squares"], inputs, _row_sums(by_input**2) / settings.width)
-            rates = -settings.embedding_rate / np.sqrt(weights["embedding_squares"].take(inputs))
-            _add_rows(weights["embeddings"], inputs, by_input * rates[:, None])
-            _add_rows(weights["emissions"], batch.targets.ravel(), shares[:-1].T)
-            totals += shares[:-1].sum(axis=1)
+            inputs, squares = batch.inputs.T.ravel(), weights["embedding_squares"]
+            mean_squares = np.einsum("idb,idb->ib", by_input, by_input) / settings.width
+            np.add.at(squares, inputs, mean_squares.ravel())
+            rates = -settings.embedding_rate / np.sqrt(squares.take(inputs))
+            by_input *= rates.reshape(settings.block, 1, -1)
+            _add_by_id(weights["embeddings"], inputs, by_input)
+            _add_by_id(weights["emissions"], batch.targets.T.ravel(), shares[:, :-1])
+            totals += np.einsum("idb->d", shares[:, :-1])
 
 
 class _Pass:
-    """The activations for one batch of windows."""
+    """The activations for one batch of windows.
+
+    Axes are ``i``, a token's place in its block; ``j``, a place in its window; ``d``, a feature or
+    distribution; and last ``b``, the block. Only that one is long, so NumPy loops along it, and
+    what belongs to one place stays in the processor's cache.
+    """
 
     def __init__(self, weights: Weights, totals: np.ndarray, blocks: Blocks) -> None:
         self.weights, self.blocks = weights, blocks
-        n_blocks, size = blocks.targets.shape
-        embedded = weights["embeddings"].take(blocks.inputs.ravel(), axis=0)
-        self.own = embedded[size:]
-        window_shape = (n_blocks, 2 * size, embedded.shape[1])
-        strides = (size * embedded.strides[0], *embedded.strides)
-        self.windows = np.ndarray(window_shape, embedded.dtype, embedded, strides=strides)
-        self.queries = (self.own @ weights["query"]).reshape(n_blocks, size, -1)
+        size = blocks.targets.shape[1]
+        embedded = weights["embeddings"].take(blocks.inputs.T, axis=0).mT.copy()
+        self.windows = np.concatenate([embedded[:, :, :-1], embedded[:, :, 1:]])
+        self.own = self.windows[size:]
+        self.queries = weights["query"].T @ self.own
 
         self.distances = np.arange(size, 2 * size)[:, None] - np.arange(2 * size)
         causal = np.exp(weights["distance_bias"])[self.distances] * (self.distances >= 0)
-        self.affinity = _exp(self.queries @ self.windows.transpose(0, 2, 1))
-        self.affinity *= causal
-        self.affinity[blocks.opens_text, :, :size] = 0
-        self.scale = 1 / _row_sums(self.affinity)
-        self.attended = (self.affinity @ self.windows).reshape(self.own.shape)
-
-        # Attention is normalised only here, where the tokens lie along the fast axis.
-        self.from_context = weights["output"][1].T @ self.attended.T
+        self.affinity = _exp(_products(self.queries, self.windows))
+        self.affinity *= causal[:, :, None]
+        self.affinity[:, :size, blocks.opens_text] = 0
+        self.scale = 1 / self.affinity.sum(axis=1, keepdims=True)
+        self.attended = _mixed(self.affinity, self.windows)
+
+        self.from_context = weights["output"][1].T @ self.attended
         self.from_context *= self.scale
-        logits = weights["output"][0].T @ self.own.T
+        logits = weights["output"][0].T @ self.own
         logits += self.from_context
         logits += weights["output_bias"][:, None]
         self.gates = _exp(logits)
-        self.gate_sums = self.gates.sum(axis=0)
-        self.per_count = np.array([*1 / totals, 1], logits.dtype)
-        self.joint = logits
-        self.joint[:-1] = weights["emissions"].take(blocks.targets.ravel(), axis=0).T
-        self.joint[-1] = blocks.supplied.ravel()
+        self.gate_sums = self.gates.sum(axis=1)
+        self.per_count = np.append(1 / totals, 1).astype(logits.dtype)
+        self.joint = np.empty_like(self.gates)
+        self.joint[:, :-1] = weights["emissions"].take(blocks.targets.T, axis=0).mT
+        self.joint[:, -1] = blocks.supplied.T
         self.joint *= self.gates
         self.probability = self.per_count @ self.joint / self.gate_sums
 
@@ -158,33 +164,61 @@ class _Pass:
 
         Gradients are by the dense weights, and by the embedding of each input.
         """
-        weights, shape = self.weights, self.queries.shape
-        counted = self.blocks.is_token.ravel() / self.gate_sums
-        shares = self.joint * (counted / self.probability)
+        weights, (size, width, n_blocks) = self.weights, self.own.shape
+        counted = self.blocks.is_token.T / self.gate_sums
+        shares = self.joint * (counted / self.probability)[:, None]
         shares *= self.per_count[:, None]
-        by_logit = (self.gates * counted - shares).T
-        by_context = by_logit * self.scale[:, None]
-
-        by_attended = by_context @ weights["output"][1].T
-        by_score = by_attended.reshape(shape) @ self.windows.transpose(0, 2, 1)
-        by_score -= (by_context.T * self.from_context).sum(axis=0).reshape(*shape[:2], 1)
+        by_logit = self.gates * counted[:, None]
+        by_logit -= shares
+        by_context = by_logit * self.scale
+        by_output = np.array([self.own @ by_logit.mT, self.attended @ by_context.mT])
+        dense = {"output": by_output.sum(axis=1), "output_bias": np.einsum("idb->d", by_logit)}
+
+        by_attended = weights["output"][1] @ by_context
+        by_score = _products(by_attended, self.windows)
+        by_score -= np.einsum("idb,idb->ib", by_context, self.from_context)[:, None]
         by_score *= self.affinity
-        by_query = (by_score @ self.windows).reshape(self.own.shape)
-        by_window = by_score.transpose(0, 2, 1) @ self.queries
-        by_window += self.affinity.transpose(0, 2, 1) @ by_attended.reshape(shape)
-
-        by_own = by_logit @ weights["output"][0].T + by_query @ weights["query"].T
-        by_input = np.zeros((shape[0] + 1, *shape[1:]), by_own.dtype)
-        by_input[1:] = by_window[:, shape[1] :] + by_own.reshape(shape)
-        by_input[:-1] += by_window[:, : shape[1]]
-        visible = self.distances >= 0
-        dense = {
-            "query": self.own.T @ by_query,
-            "distance_bias": np.bincount(self.distances[visible], by_score.sum(axis=0)[visible]),
-            "output": np.array([self.own.T @ by_logit, self.attended.T @ by_context]),
-            "output_bias": by_logit.sum(axis=0),
-        }
-        return dense, by_input.reshape(-1, shape[2]), shares
+        by_query = _mixed(by_score, self.windows)
+        visible, by_place = self.distances >= 0, np.einsum("ijb->ij", by_score)
+        dense["distance_bias"] = np.bincount(self.distances[visible], by_place[visible])
+        dense["query"] = (self.own @ by_query.mT).sum(axis=0)
+
+        by_window = _credited(by_score, self.queries)
+        by_window += _credited(self.affinity, by_attended)
+        by_window[size:] += weights["output"][0] @ by_logit
+        by_window[size:] += weights["query"] @ by_query
+        by_input = np.zeros((size, width, n_blocks + 1), by_window.dtype)
+        by_input[:, :, 1:] = by_window[size:]
+        by_input[:, :, :-1] += by_window[:size]
+        return dense, by_input, shares
+
+
+def _products(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Each token's vector times the embeddings that it may see in its window; 0 for later ones."""
+    size, _, n_blocks = vectors.shape
+    products = np.zeros((size, 2 * size, n_blocks), windows.dtype)
+    for i, seen in enumerate(range(size + 1, 2 * size + 1)):
+        np.einsum("db,jdb->jb", vectors[i], windows[:seen], out=products[i, :seen])
+    return products
+
+
+def _mixed(amounts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Per token, the weighted sum of the embeddings that it may see."""
+    size = len(amounts)
+    mixed = np.empty_like(windows[size:])
+    for i, seen in enumerate(range(size + 1, 2 * size + 1)):
+        np.einsum("jb,jdb->db", amounts[i, :seen], windows[:seen], out=mixed[i])
+    return mixed
+
+
+def _credited(amounts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per place in a window, the weighted sum of the vectors of the tokens that may see it."""
+    size = len(vectors)
+    credited = np.empty((2 * size, *vectors.shape[1:]), vectors.dtype)
+    for j in range(2 * size):
+        first = max(j - size, 0)
+        np.einsum("ib,idb->db", amounts[first:, j], vectors[first:], out=credited[j])
+    return credited
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -193,22 +227,18 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     Plain arithmetic is vectorised on every processor, unlike ``np.exp``. The result is within 0.3%
     up to ±10, and positive and finite beyond, so every softmax stays a distribution.
     """
-    even = np.square(logits)
-    even += 12 * 16**2
-    logits *= 6 * 16
-    ratio = even + logits
-    even -= logits
-    ratio /= even
+    denominator = logits - 3 * 16
+    denominator *= denominator
+    denominator += 3 * 16**2
+    logits /= denominator
+    logits *= 12 * 16
+    logits += 1
     for _ in range(4):
-        ratio *= ratio
-    return ratio
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over a short last axis, which a matrix product takes much faster than ``sum``."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+        logits *= logits
+    return logits
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    for column in range(table.shape[1]):
-        np.add.at(table[:, column], rows, values[:, column])
+def _add_by_id(table: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
+    """Add each token's values to the row of its id."""
+    for column, own in zip(table.T, values.swapaxes(0, 1).reshape(-1, len(ids))):
+        np.add.at(column, ids, own)

@@ -18,6 +18,8 @@ PIECE_BYTES = 2 << 20
 
 _CODE_POINTS = 0x110000
 _UNKNOWN = -1
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -125,9 +127,25 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    spelled = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    """A 64-bit hash of each string.
+
+    Nearly every word has 16 bytes at most. Those are read as one or two integers and hashed all at
+    once, which is many times faster than a call for each.
+    """
+    data, offsets = bytes_of(strings)
+    lengths, padded = np.diff(offsets), np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    heads = eight_from[offsets[:-1]] & _FIRST_BYTES.take(lengths, mode="clip")
+    hashes = scramble(heads + lengths.view(np.uint64) * _GOLDEN_RATIO)
+    longer = np.flatnonzero(lengths > 8)
+    tails = eight_from[offsets[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = scramble(hashes[longer] + tails)
+
+    longest = longer[lengths[longer] > 16]
+    spelled = strings.take(longest).cast(pa.binary()).to_pylist()
+    hashes[longest] = np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)
+    return hashes
 
 
 def code_points(text: str) -> np.ndarray:

@@ -184,16 +184,16 @@ class _Reader:
     def read(self, texts: pa.Array) -> _Read:
         """Look the frequent words up, and spell out the others."""
         words, n_words = split_words(texts)
-        distinct = words.cast(pa.binary()).dictionary_encode()
-        places = self._hashes.get_indexer(hashes_of(distinct.dictionary))
-        is_rare = places < 0
-        places[is_rare] = len(self._counts) + np.arange(is_rare.sum())
-        rare = self._spell(self._subwords_of(distinct.dictionary.filter(is_rare)))
+        places = self._hashes.get_indexer(hashes_of(words))
+        rare_at = np.flatnonzero(places < 0)
+        rare_words = words.take(rare_at).cast(pa.binary())
+        distinct = rare_words.dictionary_encode()
+        places[rare_at] = len(self._counts) + distinct.indices.to_numpy()
+        rare = self._spell(self._subwords_of(distinct.dictionary))
         known = _Spelled(*map(np.concatenate, zip(self._frequent, rare)))
 
-        places, word_offsets = places[distinct.indices.to_numpy()], offsets_of(n_words)
-        rare_at = np.flatnonzero(places >= len(self._counts))
-        rare_words = lists_of(words.take(rare_at), np.searchsorted(rare_at, word_offsets))
+        word_offsets = offsets_of(n_words)
+        rare_words = lists_of(rare_words, np.searchsorted(rare_at, word_offsets))
         entries = np.insert(places, word_offsets[1:], len(self._hashes))
 
         lengths = known.lengths[entries]

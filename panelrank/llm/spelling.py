@@ -61,6 +61,9 @@ class SpellingModel:
         offsets = offsets_of(lengths)
         nodes = np.full(len(ids), _OFF_TRIE)
         for depth, at in zip(range(self._depth), _by_depth(lengths)):
+            at = at[nodes[at - 1] != _OFF_TRIE] if depth else at
+            if len(at) == 0:
+                break
             arcs = (nodes[at - 1] if depth else _ROOT) * self._size + ids[at].astype(np.int64)
             nodes[at] = self._arcs.get_indexer(arcs) + 2
 

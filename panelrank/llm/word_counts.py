@@ -1,6 +1,7 @@
 """Word counts over a whole corpus, and the bounded list of its most frequent words."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from panelrank.llm.batches import pieces
 from panelrank.llm.corpus import TEXT, spread, store, whole_text
 
+# The more text is counted together, the fewer rows go back to the JVM for the same word.
+_PIECES_AT_ONCE = 8
+
 
 def count_words(docs: DataFrame, words_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """A stored table of each ``word``, as bytes, and its ``count`` in all texts."""
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            counted = pc.value_counts(words_of(piece[TEXT]).cast(pa.binary()))
+        for some in batched(pieces(batches), _PIECES_AT_ONCE):
+            words = [words_of(piece[TEXT]).cast(pa.binary()) for piece in some]
+            counted = pc.value_counts(pa.chunked_array(words))
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
     counts = spread(docs.select(whole_text())).mapInArrow(partial_counts, "word binary, count long")

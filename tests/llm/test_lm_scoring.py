@@ -64,7 +64,7 @@ def test_gradients_equal_finite_differences(weights):
     blocks = blocks_of([3, 1, 4, 1, 5, 2, 6, 5, 3], [2, 7])
     dense, by_input, _ = _Pass(weights, weights["emissions"].sum(axis=0), blocks).backward()
     by_embedding = np.zeros_like(weights["embeddings"])
-    np.add.at(by_embedding, blocks.inputs.ravel(), by_input)
+    np.add.at(by_embedding, blocks.inputs.T, by_input.mT)
 
     def loss(name: str, step: np.ndarray) -> float:
         return -np.log(token_probabilities(weights | {name: weights[name] + step}, blocks, 9)).sum()
