@@ -2,8 +2,9 @@
 
 Lines or paragraphs are normalised, their digests are grouped over the whole corpus, and all but the
 earliest occurrence go. That cannot see a passage pasted into the middle of a line, so the same is
-then done to sliding windows of words in the units that stay. There is a window for every word, too
-many to shuffle; only those whose anchor occurs twice are hashed, which loses no repeat.
+done to sliding windows of words over the whole original text, and what either finds is removed.
+There is a window for every word, too many to shuffle; only those whose anchor occurs twice are
+hashed, which loses no repeat.
 """
 
 import numpy as np
@@ -36,11 +37,10 @@ def remove_repeated_passages(
     ranked = docs.select(DOC_ID, TEXT, ranking.alias("rank"))
 
     units = _units(ranked, settings)
-    later = store(_later_units(units))
+    later = _later_units(units)
     cuts = later.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("units"))
     if settings.window_words:
-        suspects = _suspects(units.join(later, ["doc", "start"], "anti"), cuts)
-        cuts = cuts.join(_later_windows(docs, suspects, settings), "doc", "full")
+        cuts = cuts.join(_later_windows(docs, _suspects(units), settings), "doc", "full")
     else:
         cuts = cuts.withColumn("windows", F.array().cast("array<int>"))
     cuts = store(cuts.select("doc", F.struct("units", "windows").alias("removed_spans")))
@@ -62,15 +62,14 @@ def _later_units(units: DataFrame) -> DataFrame:
     return repeats.where(place != F.col("earliest")).select("doc", "start", "stop")
 
 
-def _suspects(staying: DataFrame, cuts: DataFrame) -> DataFrame:
+def _suspects(units: DataFrame) -> DataFrame:
     """The documents with ``anchors`` that occur twice, with their ``place`` in ranked order."""
-    anchors = staying.select("rank", "doc", F.explode("anchors").alias("anchor"))
+    anchors = units.select("rank", "doc", F.explode("anchors").alias("anchor"))
     shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     suspects = (
         anchors.join(shared.hint("shuffle_hash"), "anchor")
         .groupBy("doc")
         .agg(F.min("rank").alias("rank"), F.collect_set("anchor").alias("anchors"))
-        .join(cuts, "doc", "left")
     )
     ordered = store(suspects).orderBy("rank", "doc").drop("rank")
     return store(ordered.withColumn("place", F.monotonically_increasing_id()))
@@ -81,13 +80,13 @@ def _later_windows(docs: DataFrame, suspects: DataFrame, settings: PassageSettin
 
     def compute(piece: pa.RecordBatch) -> Columns:
         rows = zip(*(column.to_pylist() for column in piece.columns))
-        found = [Passages(text, settings).windows(own, _spans(gone)) for text, own, gone in rows]
+        found = [Passages(text, settings).windows(own) for text, own in rows]
         fields = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), list(_WINDOW))
         return [lists_of(fields, offsets_of([len(firsts) for firsts, *_ in found]))]
 
     schema = f"windows array<struct<{', '.join(map(': '.join, _WINDOW.items()))}>>"
     texts = join_documents(docs.select(DOC_ID, TEXT), suspects, "inner")
-    listed = annotate(texts, compute, schema, ["anchors", "units"])
+    listed = annotate(texts, compute, schema, ["anchors"])
     windows = store(listed.select("place", F.inline("windows")))
     return (
         _with_earliest(windows, ["digest", "anchor"], F.col("place"))

@@ -76,19 +76,14 @@ class Passages:
             units.append((self._bounds[n], self._bounds[n + 1], digest, own))
         return units
 
-    def windows(self, anchors: list[int], removed: list[Span]) -> tuple[np.ndarray, ...]:
-        """The windows with one of these anchors that touch no removed unit.
+    def windows(self, anchors: list[int]) -> tuple[np.ndarray, ...]:
+        """The windows with one of these anchors, whichever units they reach over.
 
         Returns the number of each one's first word, the two parts of its 96-bit digest, and whether
         it repeats an earlier one of them.
         """
         size, (_, own_anchors) = self._settings.window_words, self._anchors()
-        gone = np.zeros(len(self._words), bool)
-        for span in removed:
-            gone[slice(*np.searchsorted(self._starts, span))] = True
-        gone_before = offsets_of(gone)
-        intact = gone_before[size:] == gone_before[:-size]
-        firsts = np.flatnonzero(intact & np.isin(own_anchors, anchors)).astype(np.int32)
+        firsts = np.flatnonzero(np.isin(own_anchors, anchors)).astype(np.int32)
 
         digests = _sliding(_chained, self._words, size)[firsts].view(np.int64)
         again = np.ones(len(firsts), bool)

@@ -29,10 +29,10 @@ def brute_force(rows: list[tuple], min_words: int, size: int) -> dict[tuple, tup
         for line in map(words_of, (row[1] or "").split("\n")):
             kept += [None] * len(line) if len(line) >= min_words and line in lines else line
             lines.add(line)
-        gone = set()
+        original, gone = words_of(row[1]), set()
         for first in range(len(kept) - size + 1):
-            window = tuple(kept[first : first + size])
-            if None not in window and window in windows:
+            window = original[first : first + size]
+            if window in windows:
                 gone.update(range(first, first + size))
             windows.add(window)
         staying[row] = tuple(word for n, word in enumerate(kept) if word and n not in gone)
@@ -73,6 +73,18 @@ def test_a_passage_of_fifty_words_goes_from_the_middle_of_a_line_and_a_shorter_o
     assert dict(found.collect()) == dict(rows) | {2: "Then Again"}
 
 
+def test_a_repeated_passage_goes_whole_when_it_holds_a_long_line(spark):
+    rng = random.Random(31)
+    passage = "\n".join(prose(rng, count) for count in (12, 5, 25, 4, 12))
+    rows = [(1, passage), (2, passage), (3, f"Before {passage} after")]
+    found = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id")
+    assert found.select("text", "removed_spans").collect() == [
+        (passage, []),
+        ("", [(0, len(passage))]),
+        ("Before after", [(7, len(passage) + 8)]),
+    ]
+
+
 def test_a_text_without_repeats_lists_few_anchors_and_none_twice():
     rng = random.Random(28)
     units = Passages("\n".join(prose(rng, 10) for _ in range(300)), PassageSettings()).units()
