@@ -79,9 +79,10 @@ def initial_weights(frequencies: np.ndarray, settings: AttentionSettings) -> Wei
         "distance_bias": np.zeros(2 * settings.block),
         "output": random.normal(0, 0.3, (2, width, settings.distributions + 1)),
         "output_bias": np.zeros(settings.distributions + 1),
-        "emissions": 100 * frequencies[:, None] * noise,
     }
-    return {name: values.astype(np.float32) for name, values in weights.items()}
+    # Counts grow with the corpus, and in single precision a large one would take in no more tokens.
+    counts = {"emissions": 100 * frequencies[:, None] * noise}
+    return {name: values.astype(np.float32) for name, values in weights.items()} | counts
 
 
 def token_probabilities(weights: Weights, blocks: Blocks, batch_blocks: int) -> np.ndarray:
@@ -241,4 +242,4 @@ def _exp(logits: np.ndarray) -> np.ndarray:
 def _add_by_id(table: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
     """Add each token's values to the row of its id."""
     for column, own in zip(table.T, values.swapaxes(0, 1).reshape(-1, len(ids))):
-        np.add.at(column, ids, own)
+        np.add.at(column, ids, own.astype(table.dtype, copy=False))

@@ -4,8 +4,9 @@ A text is its words between ASCII white space, with A-Z in lower case, and then
 model reads each word as the byte-level subwords of a space and the word.
 
 Training takes every training document once. Documents are dealt by hash into shards; tasks train a
-copy of the weights on one shard each, and their changes are averaged after each wave of shards. So
-the model follows from the documents, not from how they are split or from the size of the cluster.
+copy of the weights on one shard each. After each wave of shards, what they counted is summed and
+their other changes are averaged. So the model follows from the documents, not from how they are
+split or from the size of the cluster.
 """
 
 import math
@@ -14,50 +15,34 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from panelrank.llm.attention import (
-    AttentionSettings,
-    Blocks,
-    Trainer,
-    initial_weights,
-    token_probabilities,
-)
-from panelrank.llm.batches import (
-    Columns,
-    annotate,
-    hashes_of,
-    list_lengths,
-    lists_of,
-    offsets_of,
-    pieces,
-    ranges,
-    regroup,
-    split_words,
-)
+from panelrank.llm.attention import AttentionSettings, Trainer, initial_weights, token_probabilities
+from panelrank.llm.batches import offsets_of, split_words
 from panelrank.llm.corpus import DOC_ID, TEXT, store, whole_text
 from panelrank.llm.learning import Weights
-from panelrank.llm.pretokens import WordSplitter
-from panelrank.llm.spelling import SpellingModel
-from panelrank.llm.vocabulary import SHORT_WORD_BYTES, Vocabulary, read_tokenizer
-from panelrank.llm.word_counts import count_words, most_frequent
+from panelrank.llm.lexicon import Lexicon, in_shards, read_shard
+from panelrank.llm.vocabulary import Vocabulary, read_tokenizer
+from panelrank.llm.word_counts import count_words
+from panelrank.storage import intermediate_scope
 
 FREQUENT_WORDS = 200_000
 SHARD_WORDS = 2_000_000
 WAVES = 3
 
+_SCORING_SHARD_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The attention weights, and the count of every word of the training documents."""
+    """The attention weights, and the count and spelling of every word of the training documents."""
 
-    reader: "_Reader"
+    lexicon: Lexicon
     weights: Weights
-    counts: DataFrame
+    totals: "_Totals"
     settings: AttentionSettings
 
     @classmethod
@@ -72,22 +57,25 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from all rows, repeated ones as often as they come. A null text is empty.
 
-        Tasks hold at most ``frequent_words`` words with their counts; the counts of the others
-        stay in a table. Without any document the model keeps its initial weights.
+        Every task holds at most ``frequent_words`` words, beside those of its own shard; that
+        saves lookups and changes no result. Without any document the model keeps its initial
+        weights.
         """
         counts = count_words(docs, lambda texts: split_words(texts)[0])
         n_distinct, n_words = counts.agg(F.count("*"), F.sum("count")).first()
         totals = _Totals(docs.count(), n_words or 0, n_distinct)
-        frequent = most_frequent(counts.where(F.length("word") <= SHORT_WORD_BYTES), frequent_words)
-        reader = _Reader(Vocabulary(read_tokenizer(tokenizer_path)), frequent, totals, settings)
+        vocabulary = Vocabulary(read_tokenizer(tokenizer_path))
+        lexicon = Lexicon.of(counts, totals.documents, vocabulary, frequent_words)
 
-        weights = initial_weights(reader.spelling.frequencies, settings)
+        weights = initial_weights(lexicon.spelling.frequencies, settings)
         n_shards = math.ceil(totals.tokens / shard_words)
-        draws = docs.select(F.xxhash64(DOC_ID, TEXT).alias("draw"), whole_text())
-        dealt = draws.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-        for shards in _waves(n_shards, waves):
-            weights = _train_wave(dealt, shards, reader, weights, settings)
-        return cls(reader, weights, counts, settings)
+        dealt = _dealt(docs, n_shards).drop(DOC_ID)
+        with intermediate_scope(docs.sparkSession):
+            entries = lexicon.known(lexicon.wanted(dealt))
+            for shards in _waves(n_shards, waves):
+                wave = in_shards(dealt, entries, shards)
+                weights = _train_wave(wave, len(shards), lexicon.frequent, weights, settings)
+        return cls(lexicon, weights, totals, settings)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of ``docs``, whatever its id. A null text is empty.
@@ -96,33 +84,36 @@ class LanguageModel:
         ``n_tokens`` tokens by their training counts plus one half; ``n_known`` of them were among
         the ``train_tokens`` training tokens.
         """
-        reader, weights, batch_blocks = self.reader, self.weights, self.settings.batch_blocks
-
-        def compute(piece: pa.RecordBatch) -> Columns:
-            read = reader.read(piece[TEXT])
-            logs = np.log10(token_probabilities(weights, read.blocks, batch_blocks))
-            scores = np.add.reduceat(logs.astype(np.float64), offsets_of(read.n_subwords)[:-1])
-            return *reader.frequent_counts(read), read.rare_words, scores
-
-        schema = "n_tokens long, n_known long, logs double, rare_words array<binary>, score double"
-        scored = annotate(docs.select(DOC_ID, TEXT), compute, schema)
-        scored = store(scored.drop(TEXT).withColumn("row", F.monotonically_increasing_id()))
-        rare = (
-            scored.select("row", F.explode("rare_words").alias("word"))
-            .join(self.counts.hint("shuffle_hash"), "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * count + 1)) AS rare_logs"))
-        )
-        totals = reader.totals
+        frequent, weights, settings = self.lexicon.frequent, self.weights, self.settings
+        added = StructType.fromDDL("n_tokens long, n_known long, logs double, score double")
+        schema = StructType([*docs.select(DOC_ID).schema.toNullable(), *added])
+
+        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for piece, read in read_shard(batches, frequent, settings.block):
+                logs = np.log10(token_probabilities(weights, read.blocks, settings.batch_blocks))
+                score = np.add.reduceat(logs.astype(np.float64), offsets_of(read.n_subwords)[:-1])
+                firsts = offsets_of(read.n_tokens)[:-1]
+                n_known = np.add.reduceat(read.counts > 0, firsts)
+                base = np.add.reduceat(np.log10(2 * read.counts + 1), firsts)
+                columns = [piece[DOC_ID], read.n_tokens.astype(np.int64), n_known, base, score]
+                yield pa.record_batch(columns, schema.names)
+
+        n_bytes = docs.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(math.ceil(n_bytes / _SCORING_SHARD_BYTES), cores)
+        dealt = _dealt(docs, n_shards)
+        wanted = self.lexicon.wanted(dealt)
+        entries = self.lexicon.known(wanted).unionByName(self.lexicon.unknown(wanted))
+        scored = in_shards(dealt, entries, range(n_shards)).mapInArrow(scores, schema)
+
         # With everything doubled, a token's numerator is 2c + 1, and an unknown one adds nothing.
-        log_denominator = math.log10(2 * totals.tokens + totals.distinct_tokens + 1)
-        logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-        return scored.join(rare, "row", "left").select(
+        log_denominator = math.log10(2 * self.totals.tokens + self.totals.distinct_tokens + 1)
+        return scored.select(
             DOC_ID,
             "n_tokens",
-            F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
-            F.lit(totals.tokens).cast("long").alias("train_tokens"),
-            (logs - F.col("n_tokens") * log_denominator).alias("base_score"),
+            "n_known",
+            F.lit(self.totals.tokens).cast("long").alias("train_tokens"),
+            (F.col("logs") - F.col("n_tokens") * log_denominator).alias("base_score"),
             "score",
         )
 
@@ -143,81 +134,9 @@ class _Totals(NamedTuple):
         return self.distinct_words + (self.documents > 0)
 
 
-class _Spelled(NamedTuple):
-    """Words as subwords, with the probabilities that :class:`SpellingModel` gives them."""
-
-    ids: np.ndarray
-    probabilities: np.ndarray
-    lengths: np.ndarray
-    stop_probabilities: np.ndarray
-
-
-class _Read(NamedTuple):
-    """Texts as model input. ``entries`` numbers the tokens, the frequent ones lowest."""
-
-    blocks: Blocks
-    n_subwords: np.ndarray
-    n_tokens: np.ndarray
-    entries: np.ndarray
-    rare_words: pa.ListArray
-
-
-class _Reader:
-    """Turns texts into subwords. It knows the frequent words, followed by the end token."""
-
-    def __init__(
-        self, vocabulary: Vocabulary, words: pa.Table, totals: _Totals, settings: AttentionSettings
-    ) -> None:
-        self.totals = totals
-        self._vocabulary, self._splitter, self._block = vocabulary, WordSplitter(), settings.block
-        frequent = words["word"].combine_chunks()
-        self._hashes = pd.Index(hashes_of(frequent))
-        self._counts = np.append(words["count"].to_numpy(), totals.documents)
-        end = pa.array([[vocabulary.size]], pa.list_(pa.int32()))
-        subwords = pa.concat_arrays([self._subwords_of(frequent), end])
-        opens_word = np.append(pc.starts_with(vocabulary.tokens, " "), True)
-        rare_share = 1 - self._counts.sum() / max(totals.tokens, 1)
-        self.spelling = SpellingModel(subwords, self._counts, opens_word, rare_share)
-        self._frequent = self._spell(subwords)
-        self._frequent.stop_probabilities[-1] = 1
-
-    def read(self, texts: pa.Array) -> _Read:
-        """Look the frequent words up, and spell out the others."""
-        words, n_words = split_words(texts)
-        places = self._hashes.get_indexer(hashes_of(words))
-        rare_at = np.flatnonzero(places < 0)
-        rare_words = words.take(rare_at).cast(pa.binary())
-        distinct = rare_words.dictionary_encode()
-        places[rare_at] = len(self._counts) + distinct.indices.to_numpy()
-        rare = self._spell(self._subwords_of(distinct.dictionary))
-        known = _Spelled(*map(np.concatenate, zip(self._frequent, rare)))
-
-        word_offsets = offsets_of(n_words)
-        rare_words = lists_of(rare_words, np.searchsorted(rare_at, word_offsets))
-        entries = np.insert(places, word_offsets[1:], len(self._hashes))
-
-        lengths = known.lengths[entries]
-        at, starts = ranges(offsets_of(known.lengths)[entries], lengths), offsets_of(lengths)
-        spelled = known.probabilities[at]
-        spelled[starts[1:-1]] *= known.stop_probabilities[entries[:-1]]
-        n_subwords = np.diff(starts[offsets_of(n_words + 1)])
-        blocks = Blocks.of(known.ids[at].astype(np.intp), spelled, n_subwords, self._block)
-        return _Read(blocks, n_subwords, n_words + 1, entries, rare_words)
-
-    def frequent_counts(self, read: _Read) -> Columns:
-        """Per text: its tokens; and over the frequent ones, those counted and log10(2c + 1)."""
-        counts = np.append(self._counts, 0).take(read.entries, mode="clip")
-        firsts = offsets_of(read.n_tokens)[:-1]
-        logs = np.add.reduceat(np.log10(2 * counts + 1), firsts)
-        return read.n_tokens, np.add.reduceat(counts > 0, firsts), logs
-
-    def _subwords_of(self, words: pa.Array) -> pa.ListArray:
-        parts, offsets = self._splitter.split(pc.binary_join_element_wise(b" ", words, b""))
-        return regroup(self._vocabulary.merge(parts), offsets)
-
-    def _spell(self, words: pa.ListArray) -> _Spelled:
-        following, stopping = self.spelling.probabilities(words)
-        return _Spelled(words.flatten().to_numpy(), following, list_lengths(words), stopping)
+def _dealt(docs: DataFrame, n_shards: int) -> DataFrame:
+    draws = docs.select(DOC_ID, F.xxhash64(DOC_ID, TEXT).alias("draw"), whole_text())
+    return draws.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
 
 
 def _waves(n_shards: int, waves: int) -> list[range]:
@@ -228,31 +147,28 @@ def _waves(n_shards: int, waves: int) -> list[range]:
 
 
 def _train_wave(
-    dealt: DataFrame, shards: range, reader: _Reader, weights: Weights, settings: AttentionSettings
+    wave: DataFrame, shards: int, frequent: pa.Table, weights: Weights, settings: AttentionSettings
 ) -> Weights:
-    """The weights plus the mean of the changes that training on each shard makes to them."""
+    """The weights plus the shards' changes to them: the sum for counts, the mean for the rest."""
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer = Trainer(weights, settings)
-        for piece in pieces(batches):
-            trainer.learn(reader.read(piece[TEXT]).blocks)
+        for _, read in read_shard(batches, frequent, settings.block):
+            trainer.learn(read.blocks)
         change = _flat(trainer.weights) - _flat(weights)
         moved = np.flatnonzero(change)
         yield pa.record_batch([moved, change[moved]], ["weight", "change"])
 
-    totals = (
-        dealt.where(F.col("shard").between(shards[0], shards[-1]))
-        .repartitionById(len(shards), F.col("shard") - shards[0])
-        .sortWithinPartitions("draw")
-        .mapInArrow(changes, "weight long, change float")
-        .groupBy("weight")
-        .agg(F.sum("change").alias("change"))
-        .toArrow()
-    )
-    flat = _flat(weights)
-    flat[totals["weight"].to_numpy()] += totals["change"].to_numpy() / len(shards)
-    parts = np.split(flat, offsets_of([values.size for values in weights.values()])[1:-1])
-    return {name: part.reshape(weights[name].shape) for name, part in zip(weights, parts)}
+    by_shard = wave.mapInArrow(changes, "weight long, change double")
+    totals = store(by_shard.groupBy("weight").agg(F.sum("change").alias("change"))).toArrow()
+    summed = np.zeros_like(_flat(weights))
+    summed[totals["weight"].to_numpy()] = totals["change"].to_numpy()
+    parts = np.split(summed, offsets_of([values.size for values in weights.values()])[1:-1])
+    trained = {}
+    for (name, values), part in zip(weights.items(), parts):
+        change = part if name == "emissions" else part / shards
+        trained[name] = (values + change.reshape(values.shape)).astype(values.dtype)
+    return trained
 
 
 def _flat(weights: Weights) -> np.ndarray:

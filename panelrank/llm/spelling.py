@@ -1,90 +1,145 @@
 """How words are spelled in subwords: a count-based distribution of the next subword.
 
-It follows the subwords of the current word down a trie of frequent words. Each node holds some
-probability back, in step with its ways to go on (Witten and Bell, 1991) and with the share of the
-corpus outside the trie. That goes to any subword, so every word has a probability.
+It follows the subwords of the current word down a trie of all training words. Each node holds some
+probability back, in step with its ways to go on (Witten and Bell, 1991). That goes to any subword,
+so every word has a probability. The trie grows with the corpus, so it is a table, in which a node
+goes by a hash of the subwords that lead to it.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelrank.llm.batches import list_lengths, offsets_of
+from panelrank.llm.batches import list_lengths, lists_of, offsets_of, ranges, scramble
+from panelrank.llm.corpus import store
 
-# Trie nodes are numbered from 2 on.
-_OFF_TRIE, _ROOT = 1, 0
+_ROOT, _STOP = 0, -1
+_NODE_COUNTS = ("visits", "ends", "ways")
 
 
+@dataclass(frozen=True)
 class SpellingModel:
-    """Built from the subword ids of frequent ``words`` and their ``counts``.
+    """The trie's ``nodes``, each with its ``visits``, the ``ends`` among them and its ``ways`` on.
 
-    ``opens_word`` marks the ids that start a word; no other id does. ``rare_share`` is the share of
-    the corpus's words that are not among the frequent ones.
+    Per subword id, ``frequencies`` is its share of the corpus, and ``within_kind`` its share of
+    what a node holds back for ids that open a word, or for the others.
     """
 
-    def __init__(
-        self, words: pa.ListArray, counts: np.ndarray, opens_word: np.ndarray, rare_share: float
-    ) -> None:
-        self._size = size = len(opens_word)
-        ids, lengths = words.flatten().to_numpy(), list_lengths(words)
-        weights = np.repeat(counts, lengths)
-        frequencies = np.bincount(ids, weights, size) + 0.1
-        self.frequencies = frequencies / frequencies.sum()
-
-        nodes = np.empty(len(ids), np.int64)
-        self._arcs = pd.Index([], dtype=np.int64)
-        for depth, at in enumerate(_by_depth(lengths)):
-            numbers, arcs = pd.factorize((nodes[at - 1] if depth else _ROOT) * size + ids[at])
-            nodes[at] = numbers + len(self._arcs) + 2
-            self._arcs = pd.Index(np.concatenate([self._arcs, arcs]))
-        self._depth = lengths.max(initial=0)
-
-        n_nodes = len(self._arcs) + 2
-        self._visits = np.bincount(nodes, weights, n_nodes)
-        self._visits[_ROOT] = counts.sum()
-        self._ends = np.bincount(nodes[offsets_of(lengths)[1:] - 1], counts, n_nodes)
-        parents, labels = np.divmod(self._arcs.to_numpy(), size)
-        self._held_back = rare_share * self._visits + np.bincount(parents, minlength=n_nodes) + 1
+    nodes: DataFrame
+    root: tuple[int, int, int]
+    frequencies: np.ndarray
+    within_kind: np.ndarray
 
+    @classmethod
+    def of(cls, words: DataFrame, opens_word: np.ndarray) -> "SpellingModel":
+        """Count over the subword ``ids`` of words, each as often as its ``count`` says.
+
+        ``opens_word`` marks the ids that start a word; no other id does.
+        """
+        steps = words.select("ids", "count").mapInArrow(_steps, "node long, id int, count long")
+        arcs = store(steps.groupBy("node", "id").agg(F.sum("count").alias("count")))
+        nodes = store(
+            arcs.groupBy("node").agg(
+                F.sum("count").alias("visits"),
+                F.expr(f"sum(IF(id = {_STOP}, count, 0)) AS ends"),
+                F.expr(f"count_if(id != {_STOP}) AS ways"),
+            )
+        )
+        root = nodes.where(F.col("node") == _ROOT).select(*_NODE_COUNTS).first() or (0, 0, 0)
+
+        by_id = arcs.where(F.col("id") != _STOP).groupBy("id").agg(F.sum("count"), F.count("*"))
+        ids, uses, prefixes = (column.to_numpy() for column in by_id.toArrow().columns)
+        frequencies = np.bincount(ids, uses, len(opens_word)) + 0.1
         # A new spelling is most likely to use the subwords that follow many different prefixes.
-        variety = np.bincount(labels, minlength=size) + 0.01
-        self._within_kind = variety / np.bincount(opens_word, variety)[1 * opens_word]
+        variety = np.bincount(ids, prefixes, len(opens_word)) + 0.01
+        within_kind = variety / np.bincount(opens_word, variety)[1 * opens_word]
+        return cls(nodes, tuple(root), frequencies / frequencies.sum(), within_kind)
 
-    def probabilities(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Per subword, its probability given the word so far; per word, that of stopping there.
+    def probabilities(self, words: DataFrame) -> DataFrame:
+        """Add ``following`` and ``stopping`` to rows of ``word``, ``count`` and ``ids``.
 
-        A word's first subword has its probability given that a new word starts.
+        They are each subword's probability given the word so far, and that of stopping after the
+        last. A word's first subword has its probability given that a new word starts. ``word`` is
+        a number that no other row has.
         """
-        ids, lengths = words.flatten().to_numpy(), list_lengths(words)
+        root, within_kind = self.root, self.within_kind
+
+        def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_along(paths, root, within_kind) for paths in _whole_words(batches))
+
+        schema = "word long, count long, ids array<int>, following array<float>, stopping float"
+        return (
+            words.mapInArrow(_prefixes, "word long, count long, depth int, id int, node long")
+            .join(self.nodes.hint("shuffle_hash"), "node", "left")
+            .drop("node")
+            .fillna(0, list(_NODE_COUNTS))
+            .repartition("word")
+            .sortWithinPartitions("word", "depth")
+            .mapInArrow(spelled, schema)
+        )
+
+
+def _walk(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per subword: its depth in its word, its id, and the node that it leads to."""
+    ids, lengths = words.flatten().to_numpy(), list_lengths(words)
+    depths = ranges(np.zeros_like(lengths), lengths)
+    marks = scramble((depths + 1 << 32 | ids).view(np.uint64))
+    sums = marks.cumsum()
+    nodes = sums - np.repeat((sums - marks)[offsets_of(lengths)[:-1]], lengths)
+    return depths.astype(np.int32), ids, nodes.view(np.int64)
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node that a word visits, from the root on, and the id by which it leaves or stops."""
+    for batch in batches:
+        (_, ids, nodes), lengths = _walk(batch["ids"]), list_lengths(batch["ids"])
         offsets = offsets_of(lengths)
-        nodes = np.full(len(ids), _OFF_TRIE)
-        for depth, at in zip(range(self._depth), _by_depth(lengths)):
-            at = at[nodes[at - 1] != _OFF_TRIE] if depth else at
-            if len(at) == 0:
-                break
-            arcs = (nodes[at - 1] if depth else _ROOT) * self._size + ids[at].astype(np.int64)
-            nodes[at] = self._arcs.get_indexer(arcs) + 2
-
-        parents = np.roll(nodes, 1)
-        parents[offsets[:-1]] = _ROOT
-        fallback = self._within_kind[ids] * np.where(parents == _ROOT, 1, 0.5)
-        last = nodes[offsets[1:] - 1]
-        following = self._smoothed(self._visits[nodes], parents, fallback)
-        return following, self._smoothed(self._ends[last], last, 0.5)
-
-    def _smoothed(
-        self, counts: np.ndarray, nodes: np.ndarray, fallback: np.ndarray | float
-    ) -> np.ndarray:
-        spare = self._held_back[nodes]
-        return ((counts + spare * fallback) / (self._visits[nodes] + spare)).astype(np.float32)
-
-
-def _by_depth(lengths: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of all words' first subwords, then of their second ones, and so on."""
-    offsets = offsets_of(lengths)
-    at, ends = offsets[:-1], offsets[1:]
-    while len(at):
-        yield at
-        at, ends = at[at + 1 < ends] + 1, ends[at + 1 < ends]
+        nodes, ids = np.insert(nodes, offsets[:-1], _ROOT), np.insert(ids, offsets[1:], _STOP)
+        counts = np.repeat(batch["count"].to_numpy(), lengths + 1)
+        yield pa.record_batch([nodes, ids, counts], ["node", "id", "count"])
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners = np.repeat(np.arange(len(batch)), list_lengths(batch["ids"]))
+        columns = [*batch.select(["word", "count"]).take(owners).columns, *_walk(batch["ids"])]
+        yield pa.record_batch(columns, ["word", "count", "depth", "id", "node"])
+
+
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by ``word``, in batches that end only where a word does."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        words = rows["word"].to_numpy()
+        last = int(np.searchsorted(words, words[-1]))
+        if last:
+            yield rows[:last]
+        rest = [rows[last:]]
+    yield from rest
+
+
+def _along(paths: pa.RecordBatch, root: tuple[int, ...], within_kind: np.ndarray) -> pa.RecordBatch:
+    """One row for each word, from a row for each node on its path."""
+    offsets = np.append(np.flatnonzero(paths["depth"].to_numpy() == 0), len(paths))
+    ids, nodes = paths["id"].to_numpy(), np.array([paths[name].to_numpy() for name in _NODE_COUNTS])
+
+    parents = np.roll(nodes, 1, axis=1)
+    parents[:, offsets[:-1]] = np.array(root)[:, None]
+    fallback = within_kind[ids] / 2
+    fallback[offsets[:-1]] *= 2
+    last = nodes[:, offsets[1:] - 1]
+    following, stopping = _smoothed(nodes[0], parents, fallback), _smoothed(last[1], last, 0.5)
+    words = paths.select(["word", "count"]).take(offsets[:-1])
+    columns = [*words.columns, lists_of(ids, offsets), lists_of(following, offsets), stopping]
+    return pa.record_batch(columns, ["word", "count", "ids", "following", "stopping"])
+
+
+def _smoothed(counts: np.ndarray, nodes: np.ndarray, fallback: np.ndarray | float) -> np.ndarray:
+    visits, _, ways = nodes
+    spare = ways + 1
+    return ((counts + spare * fallback) / (visits + spare)).astype(np.float32)

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -19,6 +18,7 @@ from panelrank.llm.attention import (
 )
 from panelrank.llm.lm_scoring import LanguageModel
 from panelrank.llm.spelling import SpellingModel
+from panelrank.session import local_frame
 from tests.llm.building import documents, prose
 
 SETTINGS = AttentionSettings(block=4, batch_blocks=64)
@@ -84,12 +84,44 @@ def test_attention_learns_what_the_previous_token_cannot_tell():
 
 
 @pytest.mark.parametrize("so_far", [[0], [0, 2], [1, 3, 3, 3]], ids=["inner", "leaf", "off"])
-def test_spelling_is_a_distribution_over_going_on_and_starting_anew(so_far):
+def test_spelling_is_a_distribution_over_going_on_and_starting_anew(spark, so_far):
+    def table(spellings: list, counts: list):
+        rows = zip(range(len(counts)), counts, spellings)
+        return local_frame(spark, rows, "word long, count long, ids array<int>")
+
     opens_word = np.array([True, True, False, False])
-    model = SpellingModel(pa.array([[0], [0, 2], [1, 2]]), np.array([5, 3, 2]), opens_word, 0.1)
-    following, stopping = model.probabilities(pa.array([[0], [1], so_far]))
-    going_on = [model.probabilities(pa.array([[*so_far, inner]]))[0][-1] for inner in (2, 3)]
-    assert stopping[2] * following[:2].sum() + sum(going_on) == approx(1)
+    model = SpellingModel.of(table([[0], [0, 2], [1, 2]], [5, 3, 2]), opens_word)
+    asked = table([[0], [1], so_far, [*so_far, 2], [*so_far, 3]], [0] * 5)
+    found = sorted(model.probabilities(asked).collect())
+    last = [row.following[-1] for row in found]
+    assert found[2].stopping * sum(last[:2]) + sum(last[3:]) == approx(1)
+    assert last[:2] == approx([(8 + 1.5) / 13, (2 + 1.5) / 13])
+
+
+def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark):
+    rng = random.Random(32)
+    train = [(n, "the cat " * 3 + prose(rng, 40)) for n in range(50)]
+    rows = [*train, (100, prose(rng, 200))]
+
+    def scores(session, frequent_words: int) -> dict:
+        model = LanguageModel.train(documents(session, train), None, SETTINGS, frequent_words, 900)
+        return dict(model.score(documents(session, rows)).select("doc_id", "score").collect())
+
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    assert scores(small_batches, 5) == approx(scores(spark, 10_000))
+
+
+def test_the_learned_distributions_count_the_tokens_of_every_shard(spark):
+    rng = random.Random(33)
+    docs = documents(spark, [(n, prose(rng, 40)) for n in range(60)])
+    # With the gates at rest, the distributions take about the same share of tokens in any shard.
+    settings = AttentionSettings(learning_rate=0, embedding_rate=0, batch_blocks=10_000)
+    whole, in_ten = (
+        LanguageModel.train(docs, None, settings, shard_words=size, waves=2).weights["emissions"]
+        for size in (10_000, 250)
+    )
+    assert in_ten.sum() == approx(whole.sum(), rel=0.2)
 
 
 def test_base_scores_equal_plain_counts_and_the_model_prefers_text_like_its_own(spark):
