@@ -8,13 +8,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions.numeric import finite
+from panelrank.storage import intermediate_scope, materialize
 
 VECTOR = "_features"
 
@@ -26,10 +26,11 @@ class FeatureBins:
     edges: dict[str, list[float]]
 
     @classmethod
-    def of(cls, sample: DataFrame, features: Sequence[str], max_bins: int) -> "FeatureBins":
-        """At most ``max_bins`` bins per feature, the gap's included, from a bounded sample."""
-        table = sample.select(*[_number(name).alias(name) for name in features]).toArrow()
-        return cls({name: _edges(table[name].to_numpy(), max_bins - 1) for name in features})
+    def of(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> "FeatureBins":
+        """At most ``max_bins`` bins per feature, the gap's included, from all the rows."""
+        with intermediate_scope(rows.sparkSession):
+            edges = dict(_edges(_sorted_values(rows, features), max_bins - 1).collect())
+        return cls({name: edges.get(n) or [0.0] for n, name in enumerate(features)})
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the vector of each row's bin numbers."""
@@ -52,11 +53,37 @@ def _number(feature: str) -> Column:
     return F.coalesce(finite(f"double({feature})"), F.lit(math.nan))
 
 
-def _edges(values: np.ndarray, n_bins: int) -> list[float]:
-    """Midpoints between neighbouring values: all of them, or those nearest to the quantiles."""
-    distinct, counts = np.unique(values[~np.isnan(values)], return_counts=True)
-    midpoints = distinct[:-1] / 2 + distinct[1:] / 2
-    if len(distinct) > n_bins:
-        quantiles = np.arange(1, n_bins) * counts.sum() / n_bins
-        midpoints = midpoints.take(np.searchsorted(counts.cumsum(), quantiles), mode="clip")
-    return np.unique(midpoints).tolist() or [0.0]
+def _sorted_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` of each numbered ``feature``, in consecutive ``slice``s."""
+    values = rows.select(F.posexplode(F.array(*map(_number, features))).alias("feature", "value"))
+    counts = values.where(~F.isnan("value")).groupBy("feature", "value").count()
+    ordered = counts.orderBy("feature", "value")
+    # Stored, since a second evaluation might choose other ranges.
+    return materialize(ordered.withColumn("slice", F.spark_partition_id()))
+
+
+def _edges(values: DataFrame, n_bins: int) -> DataFrame:
+    """Midpoints between neighbouring values: all of them, or those nearest to the quantiles.
+
+    The quantiles are exact, so they do not depend on how the rows are split. Windows over values
+    stay within a slice, which learns of the others from one row per slice and feature.
+    """
+    whole = Window.partitionBy("feature")
+    across, within = whole.orderBy("slice"), Window.partitionBy("feature", "slice").orderBy("value")
+    slices = values.groupBy("feature", "slice").agg(
+        F.sum(F.sum("count")).over(whole).alias("total"),
+        F.sum(F.count("*")).over(whole).alias("n_values"),
+        (F.sum(F.sum("count")).over(across) - F.sum("count")).alias("earlier"),
+        F.lag(F.max("value")).over(across).alias("below"),
+        F.lead(F.min("value")).over(across).alias("above"),
+    )
+    nearby = F.lead("value").over(within), "above", F.lag("value").over(within), "below"
+    reached = F.col("earlier") + F.sum("count").over(within)
+    passed = f"least(reached * {n_bins} DIV total, {n_bins - 1})"
+    return (
+        values.join(F.broadcast(slices), ["feature", "slice"])
+        .withColumns({"neighbour": F.coalesce(*nearby), "reached": reached})
+        .where(f"n_values <= {n_bins} OR {passed} > (reached - count) * {n_bins} DIV total")
+        .groupBy("feature")
+        .agg(F.expr("sort_array(collect_set(value / 2 + neighbour / 2)) AS edges"))
+    )

@@ -21,15 +21,12 @@ from panelrank.models.curves import Score, early_stop, scores_by_tree
 from panelrank.models.model import TREE_SUM, BoostedModel, ensemble_of
 from panelrank.models.presets import Preset
 from panelrank.models.rounds import grow_trees
-from panelrank.operators.splits import cap_rows, set_aside
+from panelrank.operators.splits import set_aside
 from panelrank.session import run_together
 from panelrank.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
-# The rows from which bin edges are taken. Trees are fitted to all rows.
-BIN_SAMPLE_ROWS = 50_000
-
 _ROUNDS_AT_ONCE = 100
 _MAX_ROWS_PER_TASK = 2_000_000
 
@@ -77,7 +74,7 @@ def boost(
 
     # Seven digits hide the order in which the labels were summed.
     base = float(f"{mean_label:.7g}")
-    bins = FeatureBins.of(cap_rows(train, BIN_SAMPLE_ROWS, preset.seed), features, preset.max_bins)
+    bins = FeatureBins.of(train, features, preset.max_bins)
     training = _Sample(_arranged(train, train_rows), bins, base, trace_training)
     validation = None if valid is None else _Sample(valid, bins, base, traced=True)
     samples = [sample for sample in (training, validation) if sample]

@@ -13,7 +13,7 @@ from pytest import approx
 from panelrank.columns import LABEL, PREDICTION
 from panelrank.functions.statistics import pearson, rmse
 from panelrank.models import boosting, presets
-from panelrank.models.bins import VECTOR
+from panelrank.models.bins import VECTOR, FeatureBins
 from panelrank.models.boosting import boost
 from panelrank.models.curves import early_stop
 from panelrank.models.model import FINAL, VALIDATION, BoostedModel, ensemble_of
@@ -106,6 +106,27 @@ def test_a_label_that_depends_only_on_a_rare_gap_is_learned(spark):
     assert predictions(model, history(spark, x=[5.0, 1e300, None])) == approx([0, 0, 1], abs=1e-9)
 
 
+def test_flags_that_a_single_row_of_many_sets_get_an_edge(spark):
+    flags = [f"flag_{n}" for n in range(5)]
+    values = [f"double(id = {n}) AS {name}" for n, name in enumerate(flags)]
+    bars = numbered_bars(spark, 200_000, *values, f"double(id < 5) AS {LABEL}")
+    model = boost(bars, flags, presets.Preset("flags", 1, 1, 4)).model
+    assert model.bins.edges == dict.fromkeys(flags, [0.5])
+
+
+def test_bin_edges_lie_at_the_exact_quantiles(either_spark):
+    rows = either_spark.range(1_000).selectExpr(
+        "id AS even", "least(id, 300) AS topped", "id % 3 AS few", "7 AS flat", "NULL AS gap"
+    )
+    assert FeatureBins.of(rows, rows.columns, 5).edges == {
+        "even": [249.5, 499.5, 749.5],
+        "topped": [249.5, 299.5],
+        "few": [0.5, 1.5],
+        "flat": [0.0],
+        "gap": [0.0],
+    }
+
+
 def test_prediction_stays_in_the_jvm(sides, fit, capsys):
     fit.model.predict(sides[1]).explain()
     assert "Python" not in capsys.readouterr().out
