@@ -14,16 +14,22 @@ from panelrank.llm.suffix_array import suffix_array, with_nearest
 
 MIN_LINES = 3
 MIN_CHARS = 30
+MIN_OCCURRENCES = 10
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_occurrences: int = MIN_OCCURRENCES,
 ) -> DataFrame:
     """Delete from ``text`` every run of whole lines that has also started somewhere earlier.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so that a closing brace
-    or a blank line goes only as part of a longer copy. Lines end at a line feed and are compared
-    exactly. Earlier means in a document with a smaller id, or further up in the same one.
+    A run counts if it has ``min_lines`` lines or ``min_chars`` characters. A shorter line counts on
+    its own, as boilerplate, if the corpus holds it ``min_occurrences`` times and it has a letter or
+    a digit; a closing brace or a blank line goes only as part of a longer copy. Lines end at a line
+    feed and are compared exactly. Earlier means in a document with a smaller id, or further up in
+    the same one.
 
     Every row is returned, with ``removed_runs``: the ``position`` of the first line of each maximal
     stretch deleted, counted from 0, and its number of lines ``n_lines``. A null text stays null,
@@ -32,7 +38,8 @@ def remove_repeated_runs(
     """
     if min_lines < 1:
         raise ValueError(f"a run needs at least one line, not {min_lines}")
-    suffixes = suffix_array(_line_ids(docs, min_lines, min_chars), max_lcp=min_lines)
+    symbols = _line_ids(docs, min_lines, min_chars, min_occurrences)
+    suffixes = suffix_array(symbols, max_lcp=min_lines)
     copied = _later_copies(suffixes, min_lines).select(
         "doc", F.explode(F.expr("sequence(position, position + depth - 1)")).alias("line")
     )
@@ -45,30 +52,43 @@ def remove_repeated_runs(
     return _without_runs(docs, stretches)
 
 
-def _line_ids(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Per repeated line, its id as ``symbol`` and the ``least_run`` from it that counts."""
+def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, min_occurrences: int) -> DataFrame:
+    """Per repeated line, its id as ``symbol`` and the ``least_run`` from it that counts.
+
+    A line marked as ``boilerplate`` also counts alone.
+    """
     # 128 bits, since 64 would confuse some different lines in a corpus of billions.
     digest = [F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")]
+    short_text = (F.length("line") < min_chars) & F.col("line").rlike(r"[\p{L}\p{N}]")
     lines = store(
         docs.select(document_key().alias("doc"), TEXT)
         .select("doc", F.posexplode(F.split(TEXT, "\n")).alias("position", "line"))
-        .select("doc", "position", *digest, F.length("line").alias("chars"))
+        .withColumn("short_text", short_text)
+        .select("doc", "position", *digest, F.length("line").alias("chars"), "short_text")
         .withColumn("number", F.monotonically_increasing_id())
     )
+    boilerplate = (
+        lines.where("short_text")
+        .groupBy("high", "low")
+        .agg((F.count_distinct("doc", "position") >= min_occurrences).alias("boilerplate"))
+        .where("boilerplate")
+    )
     ids = (
         lines.groupBy("high", "low")
         .agg(F.min("number").alias("symbol"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
+        .join(boilerplate, ["high", "low"], "left")
     )
     in_order = Window.partitionBy("doc").orderBy("position")
     too_short = [
         (F.sum("chars").over(in_order.rangeBetween(0, further)) < min_chars).cast("int")
         for further in range(min_lines - 1)
     ]
+    least_run = sum(too_short, F.lit(1)).alias("least_run")
     return (
         join_summary(lines, ids, "high", "low")
         .dropDuplicates(["doc", "position"])
-        .select("doc", "position", "symbol", sum(too_short, F.lit(1)).alias("least_run"))
+        .select("doc", "position", "symbol", least_run, "boilerplate")
     )
 
 
@@ -82,8 +102,10 @@ def _later_copies(suffixes: DataFrame, min_lines: int) -> DataFrame:
     next_lcp = F.lead("lcp", default=min_lines).over(Window.partitionBy("slice").orderBy("place"))
     members = (
         suffixes.withColumn("deepest", F.greatest("lcp", next_lcp))
-        .where("deepest >= least_run")
-        .withColumn("depth", F.explode(F.sequence("least_run", "deepest")))
+        .withColumn("shallowest", F.expr("IF(boilerplate, 1, least_run)"))
+        .where("deepest >= shallowest")
+        .withColumn("depth", F.explode(F.sequence("shallowest", "deepest")))
+        .where("depth = shallowest OR depth >= least_run")
         .select("doc", "position", "slice", "place", "lcp", "depth")
     )
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("place"))

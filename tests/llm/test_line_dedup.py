@@ -12,15 +12,20 @@ from panelrank.session import local_frame
 from tests.llm.building import assert_given_columns_are_kept, bag, documents, in_document_order
 
 
-def brute_force(rows: list[tuple], min_lines: int, min_chars: int) -> dict[tuple, str | None]:
+def brute_force(
+    rows: list[tuple], min_lines: int, min_chars: int, min_occurrences: int
+) -> dict[tuple, str | None]:
     """Hold the lines from each position on against those from every earlier position."""
     earlier, results = [], {}
+    counts = Counter(line for _, text in set(rows) for line in (text or "").split("\n"))
     for row in in_document_order(rows):
         lines, gone = row[1].split("\n") if row[1] is not None else [], set()
         for n in range(len(lines)):
             run = max((commonprefix([lines[n:], other]) for other in earlier), key=len, default=[])
             if len(run) >= min_lines or sum(map(len, run)) >= min_chars:
                 gone.update(range(n, n + len(run)))
+            if run and counts[lines[n]] >= min_occurrences and any(map(str.isalnum, lines[n])):
+                gone.add(n)
             earlier.append(lines[n:])
         results[row] = row[1] and "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return results
@@ -50,7 +55,8 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(wide_spark):
     assert len({row.slice for row in found}) > 1
 
 
-def test_deleted_lines_equal_a_brute_force_search(wide_spark):
+@pytest.mark.parametrize("min_occurrences", [10, 10_000], ids=["boilerplate", "runs only"])
+def test_deleted_lines_equal_a_brute_force_search(wide_spark, min_occurrences):
     rng = random.Random(11)
     lines = ["", "}", "}", "ab", "cdé", "twelve chars", "a line that counts on its own"]
 
@@ -63,14 +69,22 @@ def test_deleted_lines_equal_a_brute_force_search(wide_spark):
     rows += [(203, "long " * 400_000), (204, "long " * 400_000 + "\nown")]
     rng.shuffle(rows)
 
-    found = remove_repeated_runs(documents(wide_spark, rows), min_lines=3, min_chars=14).collect()
-    expected = brute_force(rows, 3, 14)
+    found = remove_repeated_runs(documents(wide_spark, rows), 3, 14, min_occurrences).collect()
+    expected = brute_force(rows, 3, 14, min_occurrences)
     assert bag(found, "doc_id", "text") == Counter((row[0], expected[row]) for row in rows)
     assert_given_columns_are_kept(found)
     runs = {row.doc_id: row.removed_runs for row in found}
     assert (runs[200], runs[202], runs[204]) == ([], [(1, 6)], [(0, 1)])
 
 
+def test_a_short_line_goes_if_it_is_frequent_and_not_mere_punctuation(spark):
+    rows = [(n, f"All rights reserved.\nown {n}\n}}\nmore {n}\n") for n in range(10)]
+    too_few = [(n, f"Thank you.\nown {n}") for n in range(10, 19)]
+    found = remove_repeated_runs(documents(spark, rows + too_few * 2)).collect()
+    shortened = [(n, text.removeprefix("All rights reserved.\n")) for n, text in rows[1:]]
+    assert bag(found, "doc_id", "text") == Counter([rows[0], *shortened, *too_few * 2])
+
+
 def test_suffixes_that_differ_only_after_several_rankings_are_told_apart(spark):
     shared = random.Random(30).choices(range(2), k=150)
     sequences = [[*shared, 1], [*shared, 0], shared[:64], shared[:129], [0] * 70]
