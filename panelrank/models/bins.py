@@ -2,42 +2,89 @@
 
 MLlib's trees take no missing values. In a bin of its own, a gap can be told from every number, so
 that a halted, new or unlisted security does not look like an average one.
+
+MLlib splits a numeric input only between values that it finds in a sample of the rows, but a
+nominal one between all its declared values. So only the bins that are sure to be in any such sample
+share a numeric *slot* of the feature vector. A flag, and every border of a rare gap or a rare
+value, gets a nominal slot of its own. The candidate splits then depend on no sample, at any size.
 """
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.functions.numeric import finite
-from panelrank.storage import intermediate_scope, materialize
+from panelrank.models.quantiles import Span, quantile_values
 
 VECTOR = "_features"
 
+# MLlib's ``maxBins``. It samples the square of that many rows.
+LEARNER_BINS = 320
+# At this share of the rows, the sample holds 30 on average, and none once in 10 ** 13 fits.
+_SURE_SHARE = 30 / LEARNER_BINS**2
+
+
+class Slot(NamedTuple):
+    """A place in the feature vector. Its value rises by one at each of the bins in ``starts``.
+
+    With one such border it is nominal, 0 or 1. Otherwise it counts from 1, since MLlib only
+    estimates whether there are zeros. ``median_bin`` is the bin of the feature's middle row.
+    """
+
+    feature: str
+    starts: list[int]
+    median_bin: int
+
+    @property
+    def is_nominal(self) -> bool:
+        """Whether the slot is declared to have two values."""
+        return len(self.starts) == 1
+
+    def value_in(self, bin_number: int) -> float:
+        """The slot's value for the rows of a bin."""
+        return float(bisect_right(self.starts, bin_number) + (not self.is_nominal))
+
 
 @dataclass(frozen=True)
 class FeatureBins:
-    """The features in order, each with the values at which a new bin starts."""
+    """The features in order, each with the values at which a new bin starts, and their slots."""
 
     edges: dict[str, list[float]]
+    slots: list[Slot]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], max_bins: int) -> "FeatureBins":
-        """At most ``max_bins`` bins per feature, the gap's included, from all the rows."""
-        with intermediate_scope(rows.sparkSession):
-            edges = dict(_edges(_sorted_values(rows, features), max_bins - 1).collect())
-        return cls({name: edges.get(n) or [0.0] for n, name in enumerate(features)})
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the vector of each row's bin numbers."""
+        """At most ``max_bins`` bins per feature, the gap's included, from all the rows.
+
+        Edges lie midway between neighbouring values: all of them, or those at the exact quantiles.
+        """
+        n_rows, edges, slots = rows.count(), {}, []
+        spans = quantile_values(rows, [_number(name) for name in features], max_bins - 1)
+        for number, name in enumerate(features):
+            own = [span for span in spans if span.feature == number]
+            n_values = own[0].total if own else 0
+            rows_below = dict(sorted(map(_edge_beside, own))) or {0.0: 0}
+            edges[name] = list(rows_below)
+            slots += _slots(name, [0, *rows_below.values(), n_values], n_rows)
+        return cls(edges, slots)
+
+    def with_vector(self, rows: DataFrame, spare: Sequence[int] = ()) -> DataFrame:
+        """Add the vector of each row's slots, with the attributes that declare the nominal ones.
+
+        ``spare`` gives the number of values of some further nominal slots, which are set to 0.
+        """
         absent = [feature for feature in self.edges if feature not in rows.columns]
         if absent:
             raise ValueError(f"the rows lack features of the model: {', '.join(absent)}")
-        numbers = {f"_number_{name}": _number(name) for name in self.edges}
+        gap = F.lit(math.nan)
+        numbers = {f"_number_{name}": F.coalesce(_number(name), gap) for name in self.edges}
         bins = [f"_bin_{name}" for name in self.edges]
         binning = Bucketizer(
             splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
@@ -45,45 +92,52 @@ class FeatureBins:
             outputCols=bins,
             handleInvalid="keep",
         )
-        binned = binning.transform(rows.withColumns(numbers))
-        return binned.withColumn(VECTOR, array_to_vector(F.array(*bins))).drop(*numbers, *bins)
+        values = ", ".join([*map(self._value, self.slots), *["0D"] * len(spare)])
+        vector = array_to_vector(F.expr(f"CAST(array({values}) AS array<double>)"))
+        binned = binning.transform(rows.drop(VECTOR).withColumns(numbers))
+        declared = vector.alias(VECTOR, metadata=self._attributes(spare))
+        return binned.select("*", declared).drop(*numbers, *bins)
+
+    def _value(self, slot: Slot) -> str:
+        by_bin = [f"{slot.value_in(n)}D" for n in range(len(self.edges[slot.feature]) + 2)]
+        return f"array({', '.join(by_bin)})[int(_bin_{slot.feature})]"
+
+    def _attributes(self, spare: Sequence[int]) -> dict:
+        """The column metadata from which MLlib learns the kind of each slot."""
+        sizes = [2 if slot.is_nominal else None for slot in self.slots] + list(spare)
+        kinds = {
+            "numeric": [{"idx": n} for n, size in enumerate(sizes) if not size],
+            "nominal": [{"idx": n, "num_vals": size} for n, size in enumerate(sizes) if size],
+        }
+        attributes = {kind: slots for kind, slots in kinds.items() if slots}
+        return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes)}}
 
 
 def _number(feature: str) -> Column:
-    return F.coalesce(finite(f"double({feature})"), F.lit(math.nan))
-
-
-def _sorted_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The ``count`` of each ``value`` of each numbered ``feature``, in consecutive ``slice``s."""
-    values = rows.select(F.posexplode(F.array(*map(_number, features))).alias("feature", "value"))
-    counts = values.where(~F.isnan("value")).groupBy("feature", "value").count()
-    ordered = counts.orderBy("feature", "value")
-    # Stored, since a second evaluation might choose other ranges.
-    return materialize(ordered.withColumn("slice", F.spark_partition_id()))
-
-
-def _edges(values: DataFrame, n_bins: int) -> DataFrame:
-    """Midpoints between neighbouring values: all of them, or those nearest to the quantiles.
-
-    The quantiles are exact, so they do not depend on how the rows are split. Windows over values
-    stay within a slice, which learns of the others from one row per slice and feature.
-    """
-    whole = Window.partitionBy("feature")
-    across, within = whole.orderBy("slice"), Window.partitionBy("feature", "slice").orderBy("value")
-    slices = values.groupBy("feature", "slice").agg(
-        F.sum(F.sum("count")).over(whole).alias("total"),
-        F.sum(F.count("*")).over(whole).alias("n_values"),
-        (F.sum(F.sum("count")).over(across) - F.sum("count")).alias("earlier"),
-        F.lag(F.max("value")).over(across).alias("below"),
-        F.lead(F.min("value")).over(across).alias("above"),
-    )
-    nearby = F.lead("value").over(within), "above", F.lag("value").over(within), "below"
-    reached = F.col("earlier") + F.sum("count").over(within)
-    passed = f"least(reached * {n_bins} DIV total, {n_bins - 1})"
-    return (
-        values.join(F.broadcast(slices), ["feature", "slice"])
-        .withColumns({"neighbour": F.coalesce(*nearby), "reached": reached})
-        .where(f"n_values <= {n_bins} OR {passed} > (reached - count) * {n_bins} DIV total")
-        .groupBy("feature")
-        .agg(F.expr("sort_array(collect_set(value / 2 + neighbour / 2)) AS edges"))
-    )
+    return finite(f"double({feature})")
+
+
+def _edge_beside(value: Span) -> tuple[float, int]:
+    """The edge after a value, or before the greatest, and the number of rows below that edge."""
+    neighbour = value.below if value.above is None else value.above
+    edge = 0.0 if neighbour is None else value.low / 2 + neighbour / 2
+    return edge, value.earlier + value.size * (value.low < edge)
+
+
+def _slots(feature: str, rows_before: Sequence[int], n_rows: int) -> Iterator[Slot]:
+    """Slots for every border between bins that have rows, given the rows before each bin."""
+    median_bin = bisect_right(rows_before, (n_rows - 1) // 2) - 1
+    sure, rare, level_start = [], [], 0
+    for start, before in enumerate(rows_before[1:], 1):
+        if not rows_before[start - 1] < before < n_rows:
+            continue
+        if before == rows_before[-1]:
+            # A number beyond all those seen in training is still no gap.
+            start = len(rows_before) - 1
+        if min(before - level_start, n_rows - before) >= _SURE_SHARE * n_rows:
+            sure.append(start)
+            level_start = before
+        else:
+            rare.append([start])
+    for starts in filter(None, [sure, *rare]):
+        yield Slot(feature, starts, median_bin)

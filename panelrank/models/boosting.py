@@ -1,8 +1,9 @@
 """Squared-error gradient boosting with early stopping, on MLlib's distributed tree learner.
 
 Every round adds one tree, fitted to the errors that all earlier rounds leave on all training rows.
-``GBTRegressor`` has no patience and no choice of metric, so it is run for a stretch of rounds at a
-time, and the validation curve decides whether another follows. The rows never leave the JVM.
+``GBTRegressor`` has no patience, no choice of metric and no way to resume, so it is run for a
+stretch of rounds at a time. Each stretch is recorded, and the validation curve decides whether
+another follows. The rows never leave the JVM.
 """
 
 import logging
@@ -11,16 +12,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.columns import CODE, DATE, LABEL
-from panelrank.models.bins import VECTOR, FeatureBins
-from panelrank.models.curves import Score, early_stop, scores_by_tree
-from panelrank.models.model import TREE_SUM, BoostedModel, ensemble_of
-from panelrank.models.presets import Preset
-from panelrank.models.rounds import grow_trees
+from panelrank.columns import KEY, LABEL
+from panelrank.models.bins import FeatureBins
+from panelrank.models.curves import Curve, Stop, early_stop, losses, scores_by_tree
+from panelrank.models.ensembles import TREE_SUM, joined
+from panelrank.models.journal import Journal, Stretch
+from panelrank.models.model import BoostedModel
+from panelrank.models.presets import Metric, Preset
+from panelrank.models.rounds import IS_REAL, TreeGrower, real_rows
 from panelrank.operators.splits import set_aside
 from panelrank.session import run_together
 from panelrank.storage import checkpoint
@@ -28,21 +31,23 @@ from panelrank.storage import checkpoint
 log = logging.getLogger(__name__)
 
 _ROUNDS_AT_ONCE = 100
-_MAX_ROWS_PER_TASK = 2_000_000
+# Starting a stretch costs as much as several rounds, so a shorter one would save nothing.
+_LEAST_ROUNDS_AT_ONCE = 20
+_MAX_ROWS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
 class Fit:
     """A model as of its best round, the rows it learned from and set aside, and its curves.
 
-    A curve has one score per round tried.
+    A curve has the preset's metric for every round up to the one at which boosting stopped.
     """
 
     model: BoostedModel
     train_rows: int
     aside_rows: int
-    train_curve: list[Score]
-    valid_curve: list[Score]
+    train_curve: Curve
+    valid_curve: Curve
 
     @property
     def best_round(self) -> int:
@@ -56,11 +61,14 @@ def boost(
     preset: Preset,
     valid: DataFrame | None = None,
     trace_training: bool = False,
+    folder: str | None = None,
 ) -> Fit:
     """Fit a model to labelled bars. Validation rows only decide which round is kept.
 
     The result depends neither on how the input is ordered or split, nor on the number of cores.
-    ``trace_training`` also records the curve on the training rows.
+    ``trace_training`` also records the curve on the training rows. With a ``folder``, progress is
+    kept there: if the fit is stopped, the same call goes on from its last stretch, in this or any
+    later application, and ends with the same model.
     """
     spark, aside_rows = train.sparkSession, 0
     if preset.set_aside_share:
@@ -68,67 +76,111 @@ def boost(
         aside_rows = valid.count()
     if preset.patience and valid is None:
         raise ValueError(f"the preset {preset.name} stops early and needs validation rows")
-    train_rows, mean_label = train.agg(F.count("*"), F.avg(LABEL)).first()
+    train_rows, mean, variance = train.agg(F.count("*"), F.avg(LABEL), F.var_pop(LABEL)).first()
     if train_rows == 0:
         raise ValueError(f"there are no rows to train the {preset.name} model on")
 
-    # Seven digits hide the order in which the labels were summed.
-    base = float(f"{mean_label:.7g}")
+    # Rounding hides the order in which the labels were summed.
+    base, variance = float(f"{mean:.7g}"), float(f"{variance:.2g}")
     bins = FeatureBins.of(train, features, preset.max_bins)
-    training = _Sample(_arranged(train, train_rows), bins, base, trace_training)
-    validation = None if valid is None else _Sample(valid, bins, base, traced=True)
-    samples = [sample for sample in (training, validation) if sample]
-
-    trees: list[DecisionTreeRegressionModel] = []
-    best_round = last_round = None
-    while len(trees) < preset.round_limit and last_round is None:
-        patience_ends = (best_round or 1) + (preset.patience or preset.round_limit)
-        until = min(len(trees) + _ROUNDS_AT_ONCE, preset.round_limit, patience_ends)
-        shape = (train_rows, len(features))
-        recent = grow_trees(training.rows, shape, preset, range(len(trees), until))
-        step = ensemble_of(spark, recent, preset.tree_weight)
-        run_together(spark, *[partial(sample.add, step) for sample in samples])
-        trees += recent
-        if preset.patience:
-            losses = (score.loss(preset.metric) for score in validation.curve)
-            best_round, last_round = early_stop(losses, preset.patience)
-        log.info("%s: %d rounds, keeping %d", preset.name, len(trees), best_round or len(trees))
-
-    ensemble = ensemble_of(spark, trees[:best_round], preset.tree_weight)
+    grower = TreeGrower(bins, preset, variance)
+    label = F.col(LABEL) - base
+    rows = grower.primed(_arranged(train, train_rows), label)
+    training = _Sample(rows, preset.metric if trace_training else None)
+    validation = _Sample(None, None)
+    if valid is not None:
+        validation = _Sample(real_rows(bins.with_vector(valid), label), preset.metric)
+
+    journal, stretches = None, []
+    if folder:
+        content = [_digest(bars, features) for bars in (train, valid) if bars is not None]
+        journal = Journal(spark, folder, (preset, base, bins, trace_training, content))
+        stretches = journal.stretches()
+    while rounds := _next_rounds(stretches, preset):
+        grown = [stretch.trees for stretch in stretches]
+        trees, _ = run_together(
+            spark,
+            lambda: grower.grow(training.after(grown), rounds),
+            partial(validation.after, grown),
+        )
+        traces = [partial(sample.trace, trees) for sample in (training, validation)]
+        stretches.append(Stretch(trees, *run_together(spark, *traces)))
+        if journal:
+            journal.record(len(stretches) - 1, stretches[-1])
+        log.info("%s: %d rounds", preset.name, rounds.start + trees.getNumTrees)
+    if journal:
+        journal.close()
+
+    best_round, last_round = _stop(stretches, preset)
+    ensemble = joined(spark, [s.trees for s in stretches], preset.tree_weight, slice(best_round))
     return Fit(
         BoostedModel(preset, bins, base, ensemble),
         train_rows,
         aside_rows,
-        training.curve,
-        validation.curve if validation else [],
+        [score for stretch in stretches for score in stretch.train_curve][:last_round],
+        [score for stretch in stretches for score in stretch.valid_curve][:last_round],
     )
 
 
 class _Sample:
-    """Binned rows with the model's ``fitted`` value so far and, if traced, its score by round.
+    """Binned rows, if there are any, with the ``error`` that the model leaves of their ``label``.
 
-    Labels and fitted values are relative to the model's base. They are checkpointed after every
-    stretch of rounds, so a lost executor costs no more than that stretch.
+    They are checkpointed once per stretch, so a lost executor costs no more than that stretch.
     """
 
-    def __init__(self, bars: DataFrame, bins: FeatureBins, base: float, traced: bool) -> None:
-        start = (VECTOR, f"{LABEL} - {base!r}D AS label", "0D AS fitted")
-        self.rows = checkpoint(bins.with_vector(bars).selectExpr(*start))
-        self.curve: list[Score] = []
-        self._traced = traced
+    def __init__(self, rows: DataFrame | None, traced: Metric | None) -> None:
+        self._rows, self._traced, self._n_stretches = rows, traced, 0
 
-    def add(self, trees: GBTRegressionModel) -> None:
-        if self._traced:
-            self.curve += scores_by_tree(self.rows, trees)
-        fitted = f"fitted + {TREE_SUM} AS fitted"
-        self.rows = checkpoint(trees.transform(self.rows).selectExpr(VECTOR, "label", fitted))
+    def after(self, stretches: Sequence[GBTRegressionModel]) -> DataFrame | None:
+        """Bring the errors up to date with the trees of all stretches so far."""
+        if self._rows is None:
+            return None
+        remaining = F.expr(f"IF({IS_REAL}, error - {TREE_SUM}, error)")
+        for trees in stretches[self._n_stretches :]:
+            self._rows = trees.transform(self._rows).withColumn("error", remaining).drop(TREE_SUM)
+        self._rows, self._n_stretches = checkpoint(self._rows), len(stretches)
+        return self._rows
+
+    def trace(self, trees: GBTRegressionModel) -> Curve:
+        """The scores as each of some further trees is added, unless no metric is traced."""
+        if self._traced is None:
+            return []
+        return scores_by_tree(self._rows.where(IS_REAL), trees, self._traced)
+
+
+def _stop(stretches: Sequence[Stretch], preset: Preset) -> Stop:
+    if not preset.patience:
+        return Stop(preset.round_limit, None)
+    curve = [score for stretch in stretches for score in stretch.valid_curve]
+    return early_stop(losses(curve, preset.metric), preset.patience)
+
+
+def _next_rounds(stretches: Sequence[Stretch], preset: Preset) -> range:
+    """The rounds of the next stretch, counted from 0, or none if the fit is over.
+
+    A stretch goes little further than patience is sure to last. After one that ended early, the
+    next is at most twice as long, which bounds the share of trees that are grown in vain.
+    """
+    lengths = [stretch.trees.getNumTrees for stretch in stretches]
+    done, (best_round, last_round) = sum(lengths), _stop(stretches, preset)
+    if last_round:
+        return range(0)
+    needed = max(best_round + (preset.patience or 0) - done, _LEAST_ROUNDS_AT_ONCE)
+    length = min(needed, _ROUNDS_AT_ONCE, *[2 * last for last in lengths[-1:]])
+    return range(done, min(done + length, preset.round_limit))
+
+
+def _digest(bars: DataFrame, features: Sequence[str]) -> int | None:
+    """A number that changes with any key, feature or label, whatever the order of the bars."""
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in features]
+    return bars.agg(F.bit_xor(F.xxhash64(*KEY, *values, LABEL))).first()[0]
 
 
 def _arranged(train: DataFrame, n_rows: int) -> DataFrame:
     """Lay the rows out by key, in a number of tasks that follows from the row count alone.
 
-    MLlib samples its candidate splits by position. Every task sends histograms for every tree
-    node, so tasks and their rows grow alike until a task is full.
+    Sums, and with them the choice between equal splits, follow the order of the rows. Every task
+    sends histograms for every tree node, so tasks grow more slowly than their rows until full.
     """
-    tasks = math.ceil(max(math.sqrt(n_rows / 10_000), n_rows / _MAX_ROWS_PER_TASK))
-    return train.repartition(tasks, CODE).sortWithinPartitions(CODE, DATE)
+    tasks = math.ceil(max(math.cbrt(n_rows / 1000), n_rows / _MAX_ROWS_PER_TASK))
+    return train.repartition(tasks, *KEY).sortWithinPartitions(*KEY)

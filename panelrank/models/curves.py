@@ -1,4 +1,4 @@
-"""Learning curves: the error and correlation of a model after each of its rounds."""
+"""Learning curves: the error or the correlation of a model after each of its rounds."""
 
 import math
 from collections.abc import Iterable
@@ -9,26 +9,16 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrank.models.presets import Metric
 from panelrank.session import run_together
 
+# One score per round. ``None`` stands for no rows or, in a correlation, for a constant side.
+Curve = list[float | None]
+
 # A variance this small beside the mean square is rounding noise: the series is constant.
 _NOISE = 1e-12
 
 
-class Score(NamedTuple):
-    """How well predictions fit. ``None`` stands for no rows or, in ``pearson``, a constant side."""
-
-    rmse: float | None = None
-    pearson: float | None = None
-
-    def loss(self, metric: str) -> float:
-        """The metric turned so that lower is better and undefined is worst."""
-        value = getattr(self, metric)
-        if value is None:
-            return math.inf
-        return value if metric == "rmse" else -value
-
-
 class Stop(NamedTuple):
     """The best round of a curve, counted from 1, and the round at which patience ran out."""
 
@@ -36,6 +26,12 @@ class Stop(NamedTuple):
     last_round: int | None
 
 
+def losses(curve: Curve, metric: Metric) -> list[float]:
+    """A curve turned so that lower is better and undefined is worst."""
+    sign = 1 if metric == "rmse" else -1
+    return [math.inf if score is None else sign * score for score in curve]
+
+
 def early_stop(losses: Iterable[float], patience: int) -> Stop:
     """Follow a curve until ``patience`` rounds pass without a strictly lower loss."""
     best_round, best_loss = 1, math.inf
@@ -47,29 +43,31 @@ def early_stop(losses: Iterable[float], patience: int) -> Stop:
     return Stop(best_round, None)
 
 
-def scores_by_tree(rows: DataFrame, trees: GBTRegressionModel) -> list[Score]:
+def scores_by_tree(rows: DataFrame, trees: GBTRegressionModel, metric: Metric) -> Curve:
     """Score the rows as each tree in turn is added to their predictions.
 
-    ``rows`` has the trees' feature vector, the ``label`` and the ``fitted`` value so far. MLlib
-    traces only a mean squared error. Taken from the label, from 0 and from another constant, that
-    also gives the moments of the predictions, and with them the correlation.
+    ``rows`` has the trees' feature vector, the ``label`` and the ``error`` so far. MLlib traces
+    only a mean squared error. Taken from the label, from 0 and from another constant, that also
+    gives the moments of the predictions, and with them the correlation.
     """
-    y, yy = rows.agg(F.avg("label"), F.expr("avg(label * label)")).first()
-    if y is None:
-        return [Score()] * trees.getNumTrees
-    scale = math.sqrt(yy) or 1.0
 
     def squared_distances(target: str) -> list[float]:
-        shifted = rows.withColumn("label", F.expr(f"{target} - fitted"))
+        shifted = rows.withColumn("label", F.expr(f"error + ({target} - label)"))
         return trees.evaluateEachIteration(shifted, "squared")
 
+    if rows.isEmpty():
+        return [None] * trees.getNumTrees
+    if metric == "rmse":
+        return [math.sqrt(error) for error in squared_distances("label")]
+
+    y, yy = rows.agg(F.avg("label"), F.expr("avg(label * label)")).first()
+    scale = math.sqrt(yy) or 1.0
     targets = ("label", "0D", f"{scale!r}D")
     traced = run_together(rows.sparkSession, *[partial(squared_distances, t) for t in targets])
-    scores = []
+    curve = []
     for error, pp, from_scale in zip(*traced):
         p = (scale * scale + pp - from_scale) / (2 * scale)
         y_spread, p_spread, covariance = yy - y * y, pp - p * p, (yy + pp - error) / 2 - y * p
         varies = y_spread > _NOISE * yy and p_spread > _NOISE * (pp + scale * math.sqrt(pp))
-        pearson = covariance / math.sqrt(y_spread * p_spread) if varies else None
-        scores.append(Score(math.sqrt(error), pearson))
-    return scores
+        curve.append(covariance / math.sqrt(y_spread * p_spread) if varies else None)
+    return curve

@@ -6,18 +6,18 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import PREDICTION
-from panelrank.models.bins import VECTOR, FeatureBins
+from panelrank.models.bins import VECTOR, FeatureBins, Slot
+from panelrank.models.ensembles import TREE_SUM
 from panelrank.models.presets import Preset
 from panelrank.session import local_frame
 from panelrank.storage import claim, exists, read_text, write_text
 
 MODEL_FILE = "model.json"
-TREE_SUM = "_tree_sum"
 
 _SAVED_MARKER = "_MODEL_SAVED"
 
@@ -25,7 +25,7 @@ _SAVED_MARKER = "_MODEL_SAVED"
 class Purpose(NamedTuple):
     """What a saved model was trained for, and whether its features ran over adjacent rows."""
 
-    role: Literal["validation", "final", "serving"]
+    role: Literal["validation", "final", "serving", "stage"]
     adjacent_rows: bool = False
 
 
@@ -33,19 +33,6 @@ VALIDATION = Purpose("validation")
 FINAL = Purpose("final")
 
 
-def ensemble_of(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """MLlib's model of the weighted sum of some trees. PySpark does not wrap its constructor."""
-    mllib = spark._jvm.org.apache.spark.ml.regression
-    members = spark.sparkContext._gateway.new_array(mllib.DecisionTreeRegressionModel, len(trees))
-    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        members[index], weights[index] = tree._java_obj, float(weight)
-    ensemble = mllib.GBTRegressionModel("boosted", members, weights)
-    return GBTRegressionModel(ensemble.setFeaturesCol(VECTOR).setPredictionCol(TREE_SUM))
-
-
 @dataclass(frozen=True)
 class BoostedModel:
     """Predicts ``base`` plus the output of an MLlib ensemble on the binned features, in the JVM.
@@ -86,7 +73,8 @@ class BoostedModel:
     def importance(self, spark: SparkSession) -> DataFrame:
         """Per feature, its share of the splits' gain and its ``place``, ties going by name."""
         gains = dict.fromkeys(self.features, 0.0)
-        gains |= zip(self.features, self.ensemble.featureImportances.toArray().tolist())
+        for slot, gain in zip(self.bins.slots, self.ensemble.featureImportances.toArray().tolist()):
+            gains[slot.feature] += gain
         ordered = sorted(gains, key=lambda name: (-gains[name], name))
         return local_frame(
             spark,
@@ -104,6 +92,7 @@ class BoostedModel:
             "preset": asdict(self.preset),
             "bin_edges": self.bins.edges,
             "gaps": "in a bin of their own, after the last",
+            "slots": [slot._asdict() for slot in self.bins.slots],
             "base": self.base,
             "trees": trees,
         }
@@ -132,4 +121,5 @@ class BoostedModel:
             if actual != expected:
                 raise ValueError(f"the model in {folder} has the {aspect} {actual}, not {expected}")
         ensemble = GBTRegressionModel.load(f"{folder}/{saved['trees']}")
-        return cls(found[-1], FeatureBins(saved["bin_edges"]), saved["base"], ensemble)
+        bins = FeatureBins(saved["bin_edges"], [Slot(**slot) for slot in saved["slots"]])
+        return cls(found[-1], bins, saved["base"], ensemble)

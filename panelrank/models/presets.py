@@ -5,6 +5,8 @@ from typing import Literal
 
 from panelrank.operators.splits import SEED
 
+Metric = Literal["rmse", "pearson"]
+
 
 @dataclass(frozen=True)
 class Preset:
@@ -22,7 +24,7 @@ class Preset:
     learning_rate: float
     max_leaves: int
     patience: int | None = None
-    metric: Literal["rmse", "pearson"] = "rmse"
+    metric: Metric = "rmse"
     set_aside_share: float | None = None
     feature_share: float = 1.0
     min_leaf_rows: int = 20

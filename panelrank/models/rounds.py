@@ -1,66 +1,133 @@
 """Further rounds of boosting for a model that already has some, from ``GBTRegressor``.
 
-``GBTRegressor`` adds its first tree whole, and only the later ones at the learning rate. So the
-first tree is given something else to do: it spends one level each on setting apart some *primer*
-rows, which have enormous labels and lie below every real bin, and leaves all real rows in one leaf.
-Their mean error is 0, as a model starts from the mean label. From then on the primers have no error
-and next to no weight. The later trees are therefore those of boosting the real rows at the stated
-rate, and the first is discarded. Primers do count towards the least size of the leaf they fall in.
-
-A separate fit for every tree gives the same model, but prepares the rows anew each time and takes
-several times as long.
+A separate fit for every tree would do, but prepares the rows anew each time and takes several times
+as long. A fit of many trees, however, adds its first tree whole and only the later ones at the
+learning rate. So the first tree is given something else to do: it spends one level each on setting
+apart some *primer* rows, which have enormous labels and are marked in spare slots of the feature
+vector, and leaves all real rows in one leaf. Their mean error is 0, as a model starts from the mean
+label. From then on the primers have no error and next to no weight, and the first tree is dropped.
+
+MLlib still counts primers towards the size of a leaf. They lie at the median of every feature,
+where a leaf is hardly ever short of rows, and the real rows in their leaf are counted afterwards.
+The first tree that needed them to fill a leaf is grown again without them, and ends the stretch.
+Every tree that is kept is therefore the one that a fit of its own would give.
 """
 
 import math
 import random
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.models.bins import VECTOR
+from panelrank.models.bins import LEARNER_BINS, VECTOR, FeatureBins
+from panelrank.models.ensembles import joined
 from panelrank.models.presets import Preset
-from panelrank.storage import checkpoint
-
-# MLlib takes candidate splits from a sample of 10,000 rows. At this share of the rows, the sample
-# holds 30 primers of each level on average, and lacks one less than once in 10 ** 12 fits.
-_PRIMER_SHARE = 0.003
-
-
-def grow_trees(
-    rows: DataFrame, shape: tuple[int, int], preset: Preset, rounds: range
-) -> list[DecisionTreeRegressionModel]:
-    """One tree per round, each fitted to the errors that all earlier ones leave on all rows.
-
-    ``rows`` has the feature vector, the ``label`` and the ``fitted`` value so far, and ``shape`` is
-    its number of rows and of features. Add each tree with the preset's ``tree_weight``.
-    """
-    learner = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol="error",
-        weightCol="weight",
-        maxIter=len(rounds) + 1,
-        stepSize=preset.tree_weight,
-        maxDepth=preset.max_depth,
-        maxBins=preset.max_bins + preset.max_depth,
-        minInstancesPerNode=preset.min_leaf_rows,
-        minInfoGain=4 * preset.min_gain,
-        featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
-        seed=random.Random(f"{preset.seed} {rounds.start}").getrandbits(62),
-    )
-    errors = rows.selectExpr(VECTOR, "label - fitted AS error", "1D AS weight")
-    # Every task of every tree level unpacks the plan behind the rows, so leave it none.
-    primed = checkpoint(errors.union(_primers(rows.sparkSession, *shape, preset)))
-    return learner.fit(primed).trees[1:]
-
-
-def _primers(spark: SparkSession, n_rows: int, n_features: int, preset: Preset) -> DataFrame:
-    """Labels and weights are powers of two, so that the first tree fits them without rounding."""
-    copies = max(preset.min_leaf_rows, preset.max_bins, math.ceil(_PRIMER_SHARE * n_rows))
-    level = F.col("id") % preset.max_depth + 1
-    return spark.range(0, copies * preset.max_depth, 1, math.ceil(copies / 100_000)).select(
-        array_to_vector(F.array_repeat(-level.cast("double"), n_features)).alias(VECTOR),
-        F.pow(2.0, 100 + 8 * level).alias("error"),
-        F.lit(2.0**-100).alias("weight"),
-    )
+
+IS_REAL = "weight = 1"
+
+# A gain of this share of the labels' variance is rounding noise.
+_NOISE = 1e-12
+# Every task unpacks all the trees since MLlib last checkpointed its predictions.
+_CHECKPOINT_ROUNDS = 4
+
+
+def real_rows(binned: DataFrame, label: Column) -> DataFrame:
+    """The vector, ``label``, ``error`` and ``weight`` of binned bars before the first round."""
+    return binned.select(VECTOR, label, label, F.lit(1.0)).toDF(VECTOR, "label", "error", "weight")
+
+
+@dataclass(frozen=True)
+class TreeGrower:
+    """Grows the trees of one model. ``label_variance`` tells real gains from rounding noise."""
+
+    bins: FeatureBins
+    preset: Preset
+    label_variance: float
+
+    def primed(self, bars: DataFrame, label: Column) -> DataFrame:
+        """The :func:`real_rows` of some bars, followed by the primers.
+
+        Primers' errors and weights are powers of two, so that a tree fits them without rounding.
+        """
+        depth = self.preset.max_depth
+        rows = self.bins.with_vector(bars, [depth + 1] * self._n_marks)
+        level = (F.col("id") % depth + 1).cast("double")
+        marked = F.concat(F.lit(self._median_slots), F.array_repeat(level, self._n_marks))
+        primers = bars.sparkSession.range(0, depth * self.preset.min_leaf_rows, 1, 1).select(
+            array_to_vector(marked), F.lit(0.0), -F.pow(2.0, 100 + 8 * level), F.lit(2.0**-100)
+        )
+        return real_rows(rows, label).union(primers)
+
+    def grow(self, rows: DataFrame, rounds: range) -> GBTRegressionModel:
+        """Trees for the first of the ``rounds``, and nearly always for all of them.
+
+        ``rows`` are :meth:`primed`, with the ``error`` that all earlier rounds leave. Every task of
+        every tree level unpacks the plan behind them, so they should come from a checkpoint.
+        """
+        spark, weight, real = rows.sparkSession, self.preset.tree_weight, rows.where(IS_REAL)
+        grown = self._learner(range(rounds.start - 1, rounds.stop)).fit(rows)
+        trees = joined(spark, [grown], weight, slice(1, None))
+        sound = self._sound_trees(trees, real)
+        if sound == len(rounds):
+            return trees
+
+        kept = [joined(spark, [trees], weight, slice(sound))] if sound else []
+        gradient = 2 * F.col("error")
+        if kept:
+            real = kept[0].transform(real)
+            gradient -= 2 * F.col(kept[0].getPredictionCol())
+        again = self._learner(rounds[sound : sound + 1]).fit(real.withColumn("error", gradient))
+        return joined(spark, [*kept, again], weight)
+
+    @property
+    def _median_slots(self) -> list[float]:
+        return [slot.value_in(slot.median_bin) for slot in self.bins.slots]
+
+    @property
+    def _n_marks(self) -> int:
+        """So many spare slots that the share of slots which a node may use always has one."""
+        n_slots, share = len(self.bins.slots), self.preset.feature_share
+        return next(n for n in count(1) if math.ceil(share * (n_slots + n)) > n_slots)
+
+    def _learner(self, rounds: range) -> GBTRegressor:
+        """MLlib adds one to its seed per tree, so a round draws the same slots in any stretch."""
+        preset = self.preset
+        return GBTRegressor(
+            featuresCol=VECTOR,
+            labelCol="error",
+            weightCol="weight",
+            maxIter=len(rounds),
+            stepSize=preset.tree_weight,
+            maxDepth=preset.max_depth,
+            maxBins=max(LEARNER_BINS, preset.max_bins + 1),
+            minInstancesPerNode=preset.min_leaf_rows,
+            minInfoGain=4 * max(preset.min_gain, _NOISE * self.label_variance),
+            featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
+            checkpointInterval=_CHECKPOINT_ROUNDS,
+            seed=random.Random(preset.seed).getrandbits(61) + rounds.start,
+        )
+
+    def _sound_trees(self, trees: GBTRegressionModel, real: DataFrame) -> int:
+        """How many trees, from the first, keep all primers in one leaf that real rows fill."""
+        shared, *by_level = (
+            trees.predictLeaf(Vectors.dense(self._median_slots + [level] * self._n_marks)).toArray()
+            for level in range(self.preset.max_depth + 1)
+        )
+        leaves = trees.transform(real, {trees.leafCol: "_leaves", trees.predictionCol: ""})
+        filling = dict(
+            leaves.select(F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
+            .where(f"leaf = array({', '.join(f'{leaf}D' for leaf in shared)})[tree]")
+            .groupBy("tree")
+            .count()
+            .collect()
+        )
+        for tree, leaf in enumerate(shared):
+            is_short = filling.get(tree, 0) < self.preset.min_leaf_rows
+            if is_short or any(own[tree] != leaf for own in by_level):
+                return tree
+        return len(shared)

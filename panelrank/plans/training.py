@@ -1,10 +1,13 @@
-"""Training jobs: validation on later dates, the final refit and the cohort model."""
+"""Training jobs: validation on later dates, the final refit and the cohort model.
 
-from collections.abc import Sequence
+A fit that is given a ``folder`` keeps its progress there, and resumes from it after a stop.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, DATE, KEY, LABEL, MODEL, PREDICTION
@@ -77,6 +80,7 @@ def validate_on_holdout(
     holdout_days: int = HOLDOUT_DAYS,
     row_cap: int | None = None,
     features: Sequence[str] = FEATURES,
+    folder: str | None = None,
 ) -> Validation:
     """Train on earlier dates and forecast the last ones. The cap never applies to the holdout.
 
@@ -84,15 +88,18 @@ def validate_on_holdout(
     all dates, no gap separates the two sides, and the primary preset stops on the holdout itself.
     """
     train, holdout = train_and_holdout(table, holdout_days)
-    fit = boost(cap_rows(train, row_cap, preset.seed), features, preset, holdout)
+    fit = boost(cap_rows(train, row_cap, preset.seed), features, preset, holdout, folder=folder)
     return Validation.of(fit, holdout)
 
 
 def fit_final_model(
-    table: DataFrame, preset: Preset = PRIMARY_FINAL, row_cap: int | None = None
+    table: DataFrame,
+    preset: Preset = PRIMARY_FINAL,
+    row_cap: int | None = None,
+    folder: str | None = None,
 ) -> Fit:
     """Fit on all labelled bars, holdout included. Nothing is reused from validation."""
-    return boost(cap_rows(table, row_cap, preset.seed), FEATURES, preset)
+    return boost(cap_rows(table, row_cap, preset.seed), FEATURES, preset, folder=folder)
 
 
 def split_by_cohort(table: DataFrame, train_cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -118,8 +125,8 @@ def fit_cohort_model(
     table = materialize(serving_features(prices, adjacent_rows))
     cohort = write_table(narrowest_cohort(label_ranges(table), cohort_size), folder, COHORT_TABLE)
     train, valid = split_by_cohort(table, cohort)
-    fit = boost(train, SERVING_FEATURES, preset, valid, trace_training)
-    kept = [(preset.name, fit.best_round, fit.valid_curve[fit.best_round - 1].pearson)]
+    fit = boost(train, SERVING_FEATURES, preset, valid, trace_training, folder)
+    kept = [(preset.name, fit.best_round, fit.valid_curve[fit.best_round - 1])]
     schema = f"{MODEL} string, best_round int, valid_pearson double"
     write_metrics(local_frame(spark, kept, schema), folder)
     fit.model.save(spark, folder, Purpose("serving", adjacent_rows))
@@ -134,6 +141,28 @@ def load_serving_model(
     return model, spark.read.schema(f"{CODE} bigint").parquet(f"{folder}/{COHORT_TABLE}")
 
 
+def with_effect(bars: DataFrame, model: BoostedModel, otherwise: Mapping[str, Column]) -> DataFrame:
+    """Add each bar's prediction, and the ``effect`` that some of its features have on it.
+
+    That is the prediction minus the one that the bar would get with the values in ``otherwise``.
+    """
+    scored = model.predict(bars).selectExpr("*", "struct(*) AS _bar")
+    compared = model.predict(scored.withColumns(dict(otherwise)), "_otherwise")
+    return compared.selectExpr("_bar.*", f"{PREDICTION} - _otherwise AS effect")
+
+
+def learned_effects(
+    table: DataFrame, usual: Mapping[str, float], preset: Preset = PRIMARY_FINAL
+) -> DataFrame:
+    """Try out further features: refit with them, and add their joint ``effect`` to every bar.
+
+    ``usual`` has each new feature's ordinary value, from which the effect is measured. This shows
+    what the final model would make of a rare event, such as a halt or a corporate action.
+    """
+    model = boost(table, (*FEATURES, *usual), preset).model
+    return with_effect(table, model, {name: F.lit(value) for name, value in usual.items()})
+
+
 def gap_segments(
     model: BoostedModel, train: DataFrame, holdout: DataFrame, stock_list: DataFrame
 ) -> DataFrame:
@@ -151,16 +180,15 @@ def gap_segments(
         ELSE 'none'
     END"""
     bars = holdout.join(stock_list.selectExpr(CODE, "true AS _listed"), CODE, "left")
-    scored = model.predict(bars.withColumn("gap_kind", F.expr(kind)))
     return (
-        model.predict(scored.withColumns(filled), "_if_filled")
+        with_effect(bars.withColumn("gap_kind", F.expr(kind)), model, filled)
         .groupBy("gap_kind")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"avg({LABEL}) AS mean_label"),
             F.expr(f"avg({PREDICTION}) AS mean_prediction"),
             rmse(LABEL, PREDICTION).alias("rmse"),
-            F.expr(f"avg(abs(_if_filled - {PREDICTION})) AS mean_shift"),
+            F.expr("avg(abs(effect)) AS mean_shift"),
         )
     )
 
@@ -169,7 +197,7 @@ def learning_curve(spark: SparkSession, fit: Fit, preset: Preset, valid_name: st
     """One row per round of a fit that traced its training rows, by the preset's metric."""
     metric = preset.metric
     rows = [
-        (n, preset.round_limit, getattr(train, metric), getattr(valid, metric), n == fit.best_round)
+        (n, preset.round_limit, train, valid, n == fit.best_round)
         for n, (train, valid) in enumerate(zip(fit.train_curve, fit.valid_curve, strict=True), 1)
     ]
     return local_frame(

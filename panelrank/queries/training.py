@@ -1,14 +1,16 @@
 """Training sets, model fits and the runs built on them.
 
-Every fit follows its preset in full, unless a run passes a lower ``round_limit``.
+Every fit follows its preset in full, unless a run passes a lower ``round_limit``. A job that was
+stopped in the middle of a fit goes on from there when it is run again with the same ``output_dir``.
 """
 
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import DATE, KEY, LABEL, PREDICTION
+from panelrank.columns import DATE, KEY, LABEL, PREDICTION, RANK
 from panelrank.models.boosting import boost
 from panelrank.models.model import FINAL, VALIDATION
 from panelrank.models.presets import (
@@ -19,6 +21,7 @@ from panelrank.models.presets import (
     PRIMARY_FINAL,
     SHALLOW,
 )
+from panelrank.models.stages import BoostedRegressor, DailyRanker
 from panelrank.operators import splits
 from panelrank.operators.bars import first_delivered, labelled, labelled_dates, union_all
 from panelrank.operators.portfolio import spread_summary
@@ -32,7 +35,7 @@ from panelrank.plans.saved_models import default_folder, final_model, serving_mo
 from panelrank.queries.features import history_bars
 from panelrank.sources.market import PRICES, STOCK_LIST, SUPPLEMENT, Market
 from panelrank.sources.reports import write_importance, write_metrics
-from panelrank.storage import materialize, output_folder, write_table
+from panelrank.storage import claim, materialize, output_folder, write_table
 
 ROW_CAPS = (1_000, QUICK_TRIAL_ROWS)
 
@@ -71,8 +74,9 @@ def holdout_backtest(
 ) -> DataFrame:
     """Train on earlier dates, then predict, rank and backtest the last 60 labelled dates."""
     table = training_table(Market(spark, data_dir))
-    validation = training.validate_on_holdout(table, PRIMARY.limited_to(round_limit))
-    validation.report(output_folder(spark, output_dir, "holdout_backtest"))
+    folder = output_folder(spark, output_dir, "holdout_backtest")
+    validation = training.validate_on_holdout(table, PRIMARY.limited_to(round_limit), folder=folder)
+    validation.report(folder)
     return validation.ranking()
 
 
@@ -83,9 +87,10 @@ def random_holdout_fit(
     round_limit: int | None = None,
 ) -> DataFrame:
     """The holdout backtest with the fallback preset, whose fit never sees the holdout."""
-    table = training_table(Market(spark, data_dir))
-    validation = training.validate_on_holdout(table, FALLBACK.limited_to(round_limit))
-    validation.report(output_folder(spark, output_dir, "random_holdout_fit"))
+    table, preset = training_table(Market(spark, data_dir)), FALLBACK.limited_to(round_limit)
+    folder = output_folder(spark, output_dir, "random_holdout_fit")
+    validation = training.validate_on_holdout(table, preset, folder=folder)
+    validation.report(folder)
     return validation.ranking()
 
 
@@ -124,8 +129,9 @@ def early_stopping_rmse(
     """Training and holdout error by boosting round. The model is saved as of the best one."""
     preset = PRIMARY.limited_to(round_limit)
     train, holdout = splits.train_and_holdout(training_table(Market(spark, data_dir)))
-    fit = boost(train, FEATURES, preset, holdout, trace_training=True)
-    fit.model.save(spark, output_folder(spark, output_dir, "early_stopping_rmse"), VALIDATION)
+    folder = output_folder(spark, output_dir, "early_stopping_rmse")
+    fit = boost(train, FEATURES, preset, holdout, trace_training=True, folder=folder)
+    fit.model.save(spark, folder, VALIDATION)
     return training.learning_curve(spark, fit, preset, "holdout")
 
 
@@ -139,7 +145,7 @@ def final_model_fit(
     market, preset = Market(spark, data_dir), PRIMARY_FINAL.limited_to(round_limit)
     table = training_table(market)
     folder = output_folder(spark, output_dir or default_folder(market, preset), "final_model_fit")
-    training.fit_final_model(table, preset).model.save(spark, folder, FINAL)
+    training.fit_final_model(table, preset, folder=folder).model.save(spark, folder, FINAL)
     return final_model(market, folder, preset).predict(table).select(*KEY, LABEL, PREDICTION)
 
 
@@ -309,8 +315,10 @@ def tail_trained_ranking(
 ) -> DataFrame:
     """Train on each day's highest and lowest labels only, then rank all holdout bars."""
     table = training_table(Market(spark, data_dir))
-    validation = experiments.train_on_tails(table, experiments.TAILS.limited_to(round_limit))
-    validation.report(output_folder(spark, output_dir, "tail_trained_ranking"))
+    preset = experiments.TAILS.limited_to(round_limit)
+    folder = output_folder(spark, output_dir, "tail_trained_ranking")
+    validation = experiments.train_on_tails(table, preset, folder=folder)
+    validation.report(folder)
     return validation.ranking()
 
 
@@ -338,5 +346,19 @@ def close_change_ranking(
     return validation.ranking()
 
 
+def saved_pipeline_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
+) -> DataFrame:
+    """Save a shallow model and its ranker as an MLlib pipeline; rank the holdout by that copy."""
+    train, holdout = splits.train_and_holdout(training_table(Market(spark, data_dir)))
+    regressor = BoostedRegressor(SHALLOW.limited_to(round_limit), inputCols=list(FEATURES))
+    path = claim(spark, output_folder(spark, output_dir, "saved_pipeline_ranking"), "pipeline")
+    Pipeline(stages=[regressor, DailyRanker()]).fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path).transform(holdout).select(*KEY, LABEL, PREDICTION, RANK)
+
+
 def _labels(market: Market) -> DataFrame:
     return labelled(first_delivered(market.read(PRICES))).select(*KEY, LABEL)

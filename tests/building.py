@@ -38,6 +38,12 @@ def cross_section(
     return local_frame(spark, rows, _with_doubles(f"{KEY_SCHEMA}, row_seq bigint", columns))
 
 
+def numbered_bars(spark: SparkSession, count: int, *values: str) -> DataFrame:
+    """Fifty days of as many securities as it takes, with SQL expressions of each bar's ``id``."""
+    key = f"date_add(DATE '{day(0)}', int(id % 50)) AS trade_date", "id DIV 50 AS securities_code"
+    return spark.range(count).selectExpr(*key, *values)
+
+
 def column(frame: DataFrame, name: str, *order: str) -> list:
     """A column's values, by default in the order of date and code."""
     order = order or ("trade_date", "securities_code")

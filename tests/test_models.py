@@ -1,7 +1,9 @@
 """Boosting, early stopping and the saved model, on a planted signal."""
 
 import math
+from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,10 +18,12 @@ from panelrank.models import boosting, presets
 from panelrank.models.bins import VECTOR, FeatureBins
 from panelrank.models.boosting import boost
 from panelrank.models.curves import early_stop
-from panelrank.models.model import FINAL, VALIDATION, BoostedModel, ensemble_of
+from panelrank.models.ensembles import joined
+from panelrank.models.model import FINAL, VALIDATION, BoostedModel
+from panelrank.models.rounds import TreeGrower
 from panelrank.operators.splits import train_and_holdout
 from panelrank.storage import materialize
-from tests.building import INF, NAN, column, day, history
+from tests.building import INF, NAN, column, day, history, numbered_bars
 
 FEATURES = ("noise", "signal", "empty")
 PRESET = presets.Preset("planted", 60, 0.2, 16, patience=6)
@@ -44,25 +48,40 @@ def fit(sides):
     return boost(sides[0], FEATURES, PRESET, sides[1], trace_training=True)
 
 
+@pytest.fixture(scope="module")
+def correlation_fit(sides):
+    preset = replace(PRESET, metric="pearson", round_limit=8)
+    return boost(sides[0], FEATURES, preset, sides[1], trace_training=True)
+
+
+@pytest.fixture
+def stretches(monkeypatch) -> list[tuple[range, int]]:
+    """The rounds asked for in each stretch of the test's fits, and the number of trees it gave."""
+    seen, grow = [], TreeGrower.grow
+
+    def watched(grower, rows, rounds):
+        trees = grow(grower, rows, rounds)
+        seen.append((rounds, trees.getNumTrees))
+        return trees
+
+    monkeypatch.setattr(TreeGrower, "grow", watched)
+    return seen
+
+
 def measured(model, bars) -> tuple[float, float]:
     scored = model.predict(bars)
     return tuple(scored.agg(rmse(LABEL, PREDICTION), pearson(LABEL, PREDICTION)).first())
 
 
 def cut_to(spark, model, rounds):
-    trees = model.ensemble.trees[:rounds]
-    return replace(model, ensemble=ensemble_of(spark, trees, model.preset.tree_weight))
+    trees = joined(spark, [model.ensemble], model.preset.tree_weight, slice(rounds))
+    return replace(model, ensemble=trees)
 
 
 def predictions(model, bars) -> list[float]:
     return column(model.predict(bars), PREDICTION)
 
 
-def numbered_bars(spark, count: int, *values: str):
-    key = f"date_add(DATE '{day(0)}', int(id % 50)) AS trade_date", "id DIV 50 AS securities_code"
-    return spark.range(count).selectExpr(*key, *values)
-
-
 @pytest.mark.parametrize(
     ("preset", "n_rows"),
     [
@@ -106,6 +125,104 @@ def test_a_label_that_depends_only_on_a_rare_gap_is_learned(spark):
     assert predictions(model, history(spark, x=[5.0, 1e300, None])) == approx([0, 0, 1], abs=1e-9)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 42])
+def test_25_gaps_flags_or_odd_values_among_half_a_million_rows_are_learned(spark, seed):
+    bars = numbered_bars(
+        spark,
+        500_000,
+        "IF(id % 20000 = 1, NULL, 5D) AS constant",
+        "IF(id % 20000 = 2, NULL, double(id % 1009)) AS varying",
+        "double(id % 20000 = 3) AS flag",
+        "CASE id % 20000 WHEN 4 THEN 0.5D WHEN 5 THEN 2D ELSE 1D END AS factor",
+        f"IF(id % 20000 < 6, double(id % 20000), 0D) AS {LABEL}",
+    )
+    features = ["constant", "varying", "flag", "factor"]
+    model = boost(bars, features, presets.Preset("rare", 1, 1, 32, seed=seed)).model
+    assert measured(model, bars)[0] < 1e-9
+    declared = model.bins.with_vector(bars).schema[VECTOR].metadata["ml_attr"]["attrs"]
+    assert (len(declared["numeric"]), len(declared["nominal"])) == (1, 5)
+
+
+@pytest.mark.parametrize("place", [-1.0, 9.0], ids=["lowest", "highest"])
+def test_a_lone_outlier_at_either_end_of_a_feature_gets_no_leaf(spark, place, stretches):
+    values = f"IF(id = 0, {place}D, id % 5) AS x", f"IF(id = 0, 100D, 0D) AS {LABEL}"
+    model = boost(numbered_bars(spark, 3_000, *values), ["x"], presets.Preset("one", 2, 1, 4)).model
+    assert predictions(model, history(spark, x=[place]))[0] < 1
+    assert stretches == [(range(2), 2)]
+
+
+def test_primers_fill_no_leaf_and_change_no_tree(spark, stretches, monkeypatch):
+    """Each feature has a bin for the one outlier, at its median, which is where the primers lie."""
+    bars = numbered_bars(
+        spark,
+        121,
+        "IF(id = 120, 4.5D, id % 10) AS x",
+        "IF(id = 120, 5.5D, id DIV 10) AS y",
+        f"IF(id = 120, 100D, sin(id)) AS {LABEL}",
+    )
+    preset = presets.Preset("middle", 4, 0.3, 8, feature_share=0.7)
+    model = boost(bars, ["x", "y"], preset).model
+    assert any(grown < len(asked) for asked, grown in stretches)
+    vectors = [row[VECTOR] for row in model.bins.with_vector(bars).collect()]
+    for tree in model.ensemble.trees:
+        sizes = Counter(map(tree.predictLeaf, vectors))
+        assert len(sizes) == tree.numNodes // 2 + 1 and min(sizes.values()) >= preset.min_leaf_rows
+
+    monkeypatch.setattr(TreeGrower, "_sound_trees", lambda *_: 0)
+    without_primers = boost(bars, ["x", "y"], preset).model
+    assert predictions(model, bars) == approx(predictions(without_primers, bars), abs=1e-6)
+
+
+def test_the_length_of_the_stretches_changes_no_tree(sides, monkeypatch):
+    preset = replace(PRESET, patience=None, round_limit=4, feature_share=0.5)
+    expected = predictions(boost(sides[0], FEATURES, preset).model, sides[1])
+    monkeypatch.setattr(boosting, "_ROUNDS_AT_ONCE", 2)
+    model = boost(sides[0], FEATURES, preset).model
+    assert predictions(model, sides[1]) == approx(expected, abs=1e-6)
+
+
+def test_a_stopped_fit_resumes_to_the_same_model(sides, folder, stretches, monkeypatch):
+    preset = replace(PRESET, round_limit=5, feature_share=0.7)
+    monkeypatch.setattr(boosting, "_ROUNDS_AT_ONCE", 2)
+    grow = TreeGrower.grow
+
+    def fit_in_folder(train=sides[0]):
+        stretches.clear()
+        return boost(train, FEATURES, preset, sides[1], folder=folder)
+
+    def stop_at(round_no: int):
+        def stopping(grower, rows, rounds):
+            if rounds.start >= round_no:
+                raise RuntimeError(f"stopped at round {rounds.start}")
+            return grow(grower, rows, rounds)
+
+        monkeypatch.setattr(TreeGrower, "grow", stopping)
+
+    stop_at(4)
+    with pytest.raises(RuntimeError, match="at round 4"):
+        fit_in_folder()
+    # A made-up record of the third stretch, cut off in the middle of its writing.
+    (attempt,) = Path(folder).glob("fit_progress/*")
+    (attempt / "2.json").write_text('{"trees": "tr')
+
+    stop_at(0)
+    with pytest.raises(RuntimeError, match="at round 0"):
+        fit_in_folder(sides[0].withColumn("securities_code", F.expr("securities_code + 1")))
+
+    stop_at(5)
+    resumed = fit_in_folder()
+    assert stretches == [(range(4, 5), 1)]
+    whole = fit_in_folder()
+    assert len(stretches) == 3 and resumed.valid_curve == approx(whole.valid_curve, rel=1e-12)
+    assert predictions(resumed.model, sides[1]) == predictions(whole.model, sides[1])
+
+
+def test_constant_features_leave_the_mean(spark):
+    bars = numbered_bars(spark, 100, "7D AS x", f"double(id) AS {LABEL}")
+    model = boost(bars, ["x"], presets.Preset("flat", 2, 0.5, 4)).model
+    assert predictions(model, history(spark, x=[7.0, None])) == approx([49.5, 49.5])
+
+
 def test_flags_that_a_single_row_of_many_sets_get_an_edge(spark):
     flags = [f"flag_{n}" for n in range(5)]
     values = [f"double(id = {n}) AS {name}" for n, name in enumerate(flags)]
@@ -141,16 +258,17 @@ def test_a_planted_signal_is_learned(spark, sides, fit):
 
 
 def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_round(fit):
-    errors = [score.rmse for score in fit.valid_curve]
+    errors = fit.valid_curve
     assert fit.best_round == errors.index(min(errors)) + 1
     assert len(fit.train_curve) == len(errors) == fit.best_round + PRESET.patience < 60
 
 
 @pytest.mark.parametrize("rounds", [1, 5, None])
-def test_curves_describe_the_model_cut_to_each_round(spark, sides, fit, rounds):
-    cut = cut_to(spark, fit.model, rounds)
-    for bars, curve in zip(sides, (fit.train_curve, fit.valid_curve)):
-        assert tuple(curve[cut.rounds - 1]) == approx(measured(cut, bars), rel=1e-9)
+def test_curves_describe_the_model_cut_to_each_round(spark, sides, fit, correlation_fit, rounds):
+    for metric, traced in enumerate([fit, correlation_fit]):
+        cut = cut_to(spark, traced.model, rounds)
+        for bars, curve in zip(sides, (traced.train_curve, traced.valid_curve)):
+            assert curve[cut.rounds - 1] == approx(measured(cut, bars)[metric], rel=1e-9)
 
 
 def test_trees_depend_on_neither_partitioning_nor_cores_nor_validation_rows(sides, monkeypatch):
@@ -168,13 +286,13 @@ def test_a_preset_that_sets_rows_aside_ignores_the_holdout(sides):
     spoiled = sides[1].withColumn(LABEL, F.lit(99.0))
     fit = boost(sides[0], FEATURES, preset, spoiled)
     assert 0.85 < fit.train_rows / sides[0].count() < 0.95
-    assert fit.valid_curve[-1].rmse < 1
+    assert fit.valid_curve[-1] < 1
 
 
 def test_constant_labels_have_no_correlation_and_keep_the_first_round(spark, sides):
     train, valid = (bars.withColumn(LABEL, F.lit(0.1)) for bars in sides)
     fit = boost(train, FEATURES, replace(PRESET, metric="pearson", patience=2), valid)
-    assert [score.pearson for score in fit.valid_curve] == [None] * 3 and fit.best_round == 1
+    assert fit.valid_curve == [None] * 3 and fit.best_round == 1
     assert np.isfinite(column(fit.model.importance(spark), "importance", "place")).all()
 
 
