@@ -8,7 +8,7 @@ check of the size.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelrank.sizes import expected_tasks, is_small, shuffle_partitions
@@ -135,6 +135,44 @@ def number_slices(
     )
 
 
+def with_total_before(
+    rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows that come before each in its group: a prefix sum.
+
+    The rows are sorted into ranges, which cuts a large group into consecutive slices.
+    """
+    sliced = rows.orderBy(*by, *order).withColumn("_slice", F.spark_partition_id())
+    return total_slices(sliced, by, ["_slice"], {name: F.col(value)}).drop("_slice")
+
+
+def total_slices(
+    rows: DataFrame, by: Sequence[str], slice_key: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """Add a prefix sum per entry of ``totals``, to rows in slices as in :func:`number_slices`.
+
+    Windows over the rows stay within a slice, which learns of the others from their sums.
+    """
+
+    def before(value: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    stored = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
+    run = F.struct(*slice_key, *by).alias("_run")
+    across = Window.partitionBy(*by).orderBy(*slice_key)
+    within = Window.partitionBy(*slice_key, *by).orderBy("_id")
+    earlier_slices = [before(F.sum(value), across).alias(name) for name, value in totals.items()]
+    offsets = stored.groupBy(*slice_key, *by).agg(F.struct(*earlier_slices).alias("_offsets"))
+    return (
+        stored.withColumns({name: before(value, within) for name, value in totals.items()})
+        .select("*", run)
+        .join(joinable_summary(offsets.select(run, "_offsets")), "_run")
+        .withColumns({name: F.col(name) + F.col("_offsets")[name] for name in totals})
+        .drop("_run", "_id", "_offsets")
+    )
+
+
 def top_rows(
     rows: DataFrame,
     by: Sequence[str],

@@ -8,6 +8,7 @@ from panelrank.functions.parsing import iso_date
 from panelrank.operators import ranking, template
 from panelrank.operators.bars import (
     ON_TIME,
+    bars_by_security,
     distinct_dates,
     first_delivered,
     on_dates,
@@ -15,11 +16,11 @@ from panelrank.operators.bars import (
     union_all,
 )
 from panelrank.operators.groups import materialize_if_large
-from panelrank.operators.reversal import RULE_FEATURES, lowest_scoring_quotes
+from panelrank.operators.reversal import RULE_FEATURES, lowest_scoring_quotes, with_rule_score
 from panelrank.plans import ensemble
 from panelrank.plans.batch_scoring import publish_scores, report_unmet
 from panelrank.plans.history import history_before_feed
-from panelrank.sources.csv_files import read_ranking_csv
+from panelrank.sources.csv_files import index_ranking_csv, read_ranking_csv
 from panelrank.sources.market import (
     BACKTEST_SCORES,
     FEED,
@@ -29,7 +30,7 @@ from panelrank.sources.market import (
     TEMPLATE,
     Market,
 )
-from panelrank.sources.reports import RANKING, write_ranking
+from panelrank.sources.reports import RANKING, RANKING_FILE, write_ranking
 from panelrank.storage import materialize, output_folder
 
 
@@ -123,3 +124,18 @@ def write_ranking_file(
     return read_ranking_csv(spark, f"{folder}/{RANKING}").select(
         F.expr(f"{SEQ} + 1 AS line_no"), iso_date(DATE).alias(DATE), CODE, RANK
     )
+
+
+def publish_ranking_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank all history by the reversal rule, and publish it as one CSV file in source order.
+
+    Returns the file's lines as read back, each with the byte at which it starts.
+    """
+    scored = with_rule_score(bars_by_security(Market(spark, data_dir).read(PRICES)))
+    scored = materialize_if_large(scored.selectExpr(*KEY, f"{SEQ} AS {TEMPLATE_SEQ}", "rule_score"))
+    ranks = ranking.rank_daily(scored, ["rule_score", CODE]).drop("rule_score")
+    folder = output_folder(spark, output_dir, "publish_ranking_history")
+    write_ranking(materialize(ranks), folder, single_file=True)
+    return index_ranking_csv(spark, f"{folder}/{RANKING_FILE}").withColumn(DATE, iso_date(DATE))

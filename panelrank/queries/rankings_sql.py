@@ -7,6 +7,7 @@ from panelrank.queries.features_sql import (
 )
 from panelrank.queries.loading_sql import SEED_HISTORY
 from panelrank.queries.shared_sql import (
+    BARS,
     KEY,
     LIVE_SCORES,
     MODEL_SCORES,
@@ -105,3 +106,14 @@ SELECT row_number() OVER (ORDER BY first_seq) AS line_no,
        {position(_BY_SCORE, "s.trade_date")} AS rank_no
 FROM ({LIVE_SCORES}) s
 JOIN (SELECT {KEY}, min(row_seq) AS first_seq FROM rank_template GROUP BY ALL) USING ({KEY})"""
+
+RULE_HISTORY_LINES = f"""
+WITH ranks AS (
+    SELECT row_seq, {KEY}, {position(_BY_RULE)} AS rank_no
+    FROM ({RULE_FEATURES_AS_KNOWN}) JOIN ({BARS}) USING ({KEY})),
+lines AS (SELECT *, length(concat_ws(',', {KEY}, rank_no)) + 1 AS n_bytes FROM ranks)
+SELECT row_number() OVER (ORDER BY row_seq) AS line_no,
+       (length('Date,SecuritiesCode,Rank') + 1 + sum(n_bytes) OVER (ORDER BY row_seq)
+           - n_bytes)::BIGINT AS byte_offset,
+       strftime(trade_date, '%Y-%m-%d') AS trade_date, securities_code, rank_no
+FROM lines"""

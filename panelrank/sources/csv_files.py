@@ -10,8 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import KEY, RANK, SEQ
-from panelrank.operators.groups import first_per_key, lookup, materialize_if_large, number_slices
+from panelrank.functions.parsing import csv_fields
+from panelrank.operators.groups import (
+    joinable_summary,
+    lookup,
+    materialize_if_large,
+    number_slices,
+    total_slices,
+)
 from panelrank.operators.validation import InvalidRankingError
+from panelrank.sources.csv_records import read_lines, read_records, with_split
 from panelrank.sources.layouts import (
     PRICE_LAYOUT,
     RANKING_LAYOUT,
@@ -21,21 +29,31 @@ from panelrank.sources.layouts import (
     CsvColumn,
     field_text,
 )
-from panelrank.sources.price_files import header_binding, parse_lines, with_header
+from panelrank.sources.price_files import header_binding, parse_lines
+
 
+def read_price_csv(
+    spark: SparkSession, path: str, with_label: bool = True, traced: bool = False
+) -> DataFrame:
+    """Read price files, each with its own layout. Known columns that a file lacks are NULL.
 
-def read_price_csv(spark: SparkSession, path: str, with_label: bool = True) -> DataFrame:
-    """Read price files, each with its own layout. Known columns that a file lacks are NULL."""
+    Quoted fields may span lines, and a large file is still shared by many tasks. ``traced`` adds
+    where each record came from: its ``file_path``, its ``record_no`` among that file's records
+    after the header, and the ``line_no`` on which it starts there, both from 1.
+    """
     layout = PRICE_LAYOUT if with_label else UNLABELLED_PRICE_LAYOUT
-    lines = _in_file_order(spark.read.text(path)).withColumnRenamed("value", "line")
-    headers = with_header(first_per_key(lines, ["_file"], SEQ), "line").select(
-        "_file", F.col(SEQ).alias("_header_seq"), header_binding()
+    records = read_records(spark, path, numbered=traced)
+    firsts = records.groupBy("_file").agg(F.min(SEQ).alias(SEQ))
+    headers = (
+        records.join(joinable_summary(firsts), ["_file", SEQ], "left_semi")
+        .withColumn("header", F.coalesce(csv_fields("line"), F.array()))
+        .select("_file", F.col(SEQ).alias("_header_seq"), header_binding())
     )
-    bound_lines = lookup(lines, materialize_if_large(headers), ["_file"], SEQ)
-    data_lines = bound_lines.where(f"{SEQ} > _header_seq AND line != ''")
-    problem = F.expr("concat(reason, ' in ', _file, ': ', line)")
+    bound = lookup(records, materialize_if_large(headers), ["_file"], SEQ)
+    problem = F.expr("concat(reason, ' in ', _file, ' on line ', line_no, ': ', left(line, 1000))")
     checked = [_failing(column.name, "reason IS NOT NULL", problem) for column in layout]
-    return parse_lines(data_lines, layout).select(SEQ, *checked)
+    origin = [F.col("_file").alias("file_path"), "record_no", "line_no"] if traced else []
+    return parse_lines(bound.where(f"{SEQ} > _header_seq"), layout).select(SEQ, *origin, *checked)
 
 
 def read_stock_list_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -50,12 +68,31 @@ def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ranking, whose header must be exactly date, code and rank."""
+    fields = _ranking_fields(spark, path)
+    ranking = _typed(_in_file_order(fields), RANKING_LAYOUT, keep=[SEQ])
+    return ranking.selectExpr(SEQ, *KEY, f"int({RANK}) AS {RANK}")
+
+
+def index_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read one ranking file, with each row's ``line_no``, from 1, and ``byte_offset`` in the file.
+
+    With the offsets, a reader can seek to a date or take up a transfer where it broke off.
+    """
+    headers = _ranking_fields(spark, path).columns
+    lines = read_lines(spark, path).drop("_file")
+    totals = {"line_no": F.lit(1), "byte_offset": F.octet_length("line") + 1}
+    rows = total_slices(lines, [], ["_split"], totals).where("line_no > 0")
+    fields = {header: F.get("_fields", place) for place, header in enumerate(headers)}
+    rows = rows.withColumn("_fields", csv_fields("line")).withColumns(fields)
+    return _typed(rows, RANKING_LAYOUT, keep=list(totals)).withColumn(RANK, F.expr(f"int({RANK})"))
+
+
+def _ranking_fields(spark: SparkSession, path: str) -> DataFrame:
     fields = _read_fields(spark, path)
     expected = [column.header for column in RANKING_LAYOUT]
     if fields.columns != expected:
         raise InvalidRankingError(f"a ranking has the header {expected}, not {fields.columns}")
-    ranking = _typed(_in_file_order(fields), RANKING_LAYOUT, keep=[SEQ])
-    return ranking.selectExpr(SEQ, *KEY, f"int({RANK}) AS {RANK}")
+    return fields
 
 
 def _read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -65,10 +102,7 @@ def _read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> Da
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
     """Add ``_file`` and ``row_seq`` to a file scan, within whose splits rows come in order."""
-    splits = scan.selectExpr(
-        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
-    )
-    return number_slices(splits, [], ["_file", "_split"], SEQ).drop("_split")
+    return number_slices(with_split(scan), [], ["_file", "_split"], SEQ).drop("_split")
 
 
 def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] = ()) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from panelrank.columns import KEY, RANK, TEMPLATE_SEQ
 from panelrank.operators.validation import CHECKS, ranking_checks, require_valid
 from panelrank.sources.layouts import RANKING_LAYOUT
+from panelrank.sources.single_file import write_single_file
 from panelrank.storage import claim, materialize, read_text, write_text
 
 RANKING = "ranking"
+RANKING_FILE = "ranking.csv"
 IMPORTANCE = "feature_importance"
 METRICS = "metrics"
 FEATURE_NAMES = "feature_names.json"
@@ -22,18 +24,19 @@ _NESTED_CHECKS = "submission_checks"
 def write_ranking(ranking: DataFrame, folder: str, single_file: bool = False) -> DataFrame:
     """Validate a ranking, write it as CSV in ``template_seq`` order and return its checks.
 
-    Nothing is written if a check fails. The order runs through the part files by name.
-    ``single_file`` sends all lines through one task, so it suits only small rankings.
+    Nothing is written if a check fails. The order runs by name through the part files of the folder
+    ``ranking``, or with ``single_file`` through the one file ``ranking.csv``, whatever its size.
     """
     checks = materialize(ranking_checks(ranking.select(*KEY, RANK)))
     require_valid(checks)
-    lines = ranking.orderBy(TEMPLATE_SEQ).selectExpr(
-        *[f"{column.name} AS {column.header}" for column in RANKING_LAYOUT]
-    )
-    path = claim(ranking.sparkSession, folder, RANKING)
-    (lines.coalesce(1) if single_file else lines).write.csv(
-        path, mode="overwrite", header=True, dateFormat="yyyy-MM-dd"
+    fields = ranking.orderBy(TEMPLATE_SEQ).selectExpr(
+        *[f"string({column.name}) AS {column.header}" for column in RANKING_LAYOUT]
     )
+    if single_file:
+        lines = fields.select(F.concat_ws(",", *fields.columns))
+        write_single_file(lines, ",".join(fields.columns), folder, RANKING_FILE)
+    else:
+        fields.write.csv(claim(ranking.sparkSession, folder, RANKING), "overwrite", header=True)
     return checks.select(*CHECKS)
 
 

@@ -68,7 +68,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "intermediate")
     frame.write.parquet(folder)
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.deleteOnExit(path)
     _scoped_tables.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -84,7 +84,7 @@ def intermediate_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_tables.reset(token)
         for folder in made:
-            file_system, path = _resolve(spark, folder)
+            file_system, path = resolve(spark, folder)
             file_system.cancelDeleteOnExit(path)
             file_system.delete(path, True)
 
@@ -116,6 +116,12 @@ def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def write_partitions(frame: DataFrame, folder: str, name: str, column: str) -> None:
+    """Add partitions by ``column`` to the table ``name``. One written again replaces itself."""
+    writer = frame.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(claim(frame.sparkSession, folder, name), "overwrite", partitionBy=column)
+
+
 class OwnTables:
     """New tables in a folder. It can remove the tables that it wrote itself, and no others."""
 
@@ -133,13 +139,13 @@ class OwnTables:
     def discard(self, name: str) -> None:
         """Remove the table, if it is one of those written here."""
         if name in self._made:
-            file_system, path = _resolve(self._spark, self._made.pop(name))
+            file_system, path = resolve(self._spark, self._made.pop(name))
             file_system.delete(path, True)
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> dict[str, list[str]]:
     """Per table in ``folder``, the values of ``column`` for which it has a partition."""
-    file_system, pattern = _resolve(spark, f"{folder}/*/{column}=*")
+    file_system, pattern = resolve(spark, f"{folder}/*/{column}=*")
     values = defaultdict(list)
     for found in file_system.globStatus(pattern) or []:
         table, partition = found.getPath().toString().split("/")[-2:]
@@ -154,23 +160,29 @@ def is_written(spark: SparkSession, folder: str, name: str) -> bool:
 
 def written_tables(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the tables in ``folder`` whose write ran to its end."""
-    file_system, markers = _resolve(spark, f"{folder}/*/_SUCCESS")
+    file_system, markers = resolve(spark, f"{folder}/*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
-    file_system, path = _resolve(spark, target)
+    file_system, path = resolve(spark, target)
     if file_system.exists(path):
         raise FileExistsError(target)
-    if not file_system.rename(_resolve(spark, source)[1], path):
+    if not file_system.rename(resolve(spark, source)[1], path):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -186,7 +198,7 @@ def distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
     """
     location = new_folder(spark, purpose)
     _write_bytes(spark, location, content)
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.deleteOnExit(path)
     spark.sparkContext.addFile(file_system.makeQualified(path).toString())
     return path.getName()
@@ -194,7 +206,7 @@ def distribute(spark: SparkSession, purpose: str, content: bytes) -> str:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a file made by :func:`write_text`."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         raise FileNotFoundError(location)
     stream = file_system.open(path)
@@ -205,7 +217,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path)
     try:
         stream.write(content)
@@ -213,6 +225,7 @@ def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system for a location, and the location as a Hadoop path."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

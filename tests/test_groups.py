@@ -14,6 +14,7 @@ from panelrank.operators.groups import (
     number_rows,
     top_rows,
     with_median,
+    with_total_before,
 )
 from panelrank.session import local_frame
 from panelrank.sizes import is_small
@@ -123,3 +124,13 @@ def test_the_size_threshold_may_have_a_unit(spark, threshold, small):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert is_small(session.range(1_000)) == small
+
+
+def test_prefix_sums_run_through_the_slices_of_a_group(either_spark, rows):
+    frame = local_frame(either_spark, rows, SCHEMA)
+    summed = with_total_before(frame, ["grp"], best_first(), "id", "before")
+    expected = {}
+    for group in {row[0] for row in rows}:
+        ids = in_order([row for row in rows if row[0] == group])
+        expected |= {own: sum(ids[:place]) for place, own in enumerate(ids)}
+    assert dict(summed.select("id", "before").collect()) == expected
