@@ -18,6 +18,7 @@ from panelrank.session import build_session
 from panelrank.sources.market import FEED, PRICES, SCHEMAS, STOCK_LIST, SUPPLEMENT, TEMPLATE, Market
 from panelrank.storage import write_table
 from panelrank.streaming.landing import Landing
+from panelrank.streaming.pairing import TEMPLATE_FEED_SCHEMA, PairedRanking, both_streams
 from panelrank.streaming.rankings import EnsembleRanking
 
 _CSV_TABLES = (PRICES, STOCK_LIST, SUPPLEMENT, FEED, TEMPLATE)
@@ -62,6 +63,9 @@ def _serve(market: Market, arguments: argparse.Namespace) -> None:
         market, arguments.output, model_dir, history, arguments.cutoff, arguments.adjacent_rows
     )
     feed = Landing(market.spark, arguments.landing, SCHEMAS[FEED]).stream()
+    if arguments.template_landing:
+        templates = Landing(market.spark, arguments.template_landing, TEMPLATE_FEED_SCHEMA)
+        job, feed = PairedRanking(job), both_streams(feed, templates.stream())
     job.start(feed, arguments.interval).awaitTermination()
 
 
@@ -105,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     date = datetime.date.fromisoformat
     serve = add("serve", _serve, "Publish the daily blend of model and rule as prices land.")
     serve.add_argument("--landing", required=True, help="folder in which the feed lands")
+    serve.add_argument("--template-landing", help="folder in which templates land, if streamed")
     serve.add_argument("--first-day", type=date, required=True, help="the first day served")
     serve.add_argument("--cutoff", type=date, default=HISTORY_CUTOFF, help="start of rule history")
     serve.add_argument("--interval", help="keep polling, for example every '1 minute'")

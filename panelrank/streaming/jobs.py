@@ -18,7 +18,8 @@ from panelrank.plans.ensemble import with_served_long_features
 from panelrank.sources.bar_table import BarTable
 from panelrank.sources.market import KEY_SCHEMA, VALUE_SCHEMA
 from panelrank.storage import materialize
-from panelrank.streaming.daily import Batch, CarriedState, DailyJob, FeedJob, ServedBatch
+from panelrank.streaming.daily import Batch, DailyJob, FeedJob, ServedBatch
+from panelrank.streaming.state import CarriedState
 
 CLOSES_SCHEMA = f"{KEY_SCHEMA}, {CLOSE} double"
 
@@ -56,7 +57,7 @@ class LongFeatures(FeedJob):
         self.closes.seed(history)
 
     def serve(self, batch: ServedBatch) -> None:
-        self.publish(with_served_long_features(batch.bars, self.closes.before(batch.id)))
+        self.publish(with_served_long_features(batch.bars, self.closes.stored_before(batch.id)))
 
 
 class AdjustedHistory(FeedJob):

@@ -11,6 +11,7 @@ from panelrank.queries.rankings_sql import ENSEMBLE_RANKS
 from panelrank.sources.layouts import PRICE_LAYOUT, STOCK_LIST_LAYOUT
 from panelrank.sources.market import FEED, PRICES, SCHEMAS, STOCK_LIST, SUPPLEMENT, TEMPLATE, Market
 from panelrank.streaming.landing import Landing
+from panelrank.streaming.pairing import TEMPLATE_FEED_SCHEMA
 from tests.comparing import assert_same_rows, run_sql
 from tests.rough_market import FEED_DAYS
 
@@ -27,7 +28,7 @@ def test_csv_files_go_through_import_and_the_batch_run(spark, tiny_market, folde
 
     options = "--preset fallback --round-limit 12 --holdout-days 20 --row-cap 2000 --single-file"
     main(["baseline", "--data", f"{folder}/data", "--output", f"{folder}/run", *options.split()])
-    (ranking,) = Path(folder).glob("run/ranking/*.csv")
+    ranking = Path(folder, "run/ranking.csv")
     report = json.loads("".join(p.read_text() for p in Path(folder).glob("run/metrics/*.json")))
     assert report["model_name"] == "fallback"
     assert report["submission_checks"]["n_rows"] == len(pd.read_csv(ranking)) > 0
@@ -54,6 +55,25 @@ def test_serving_publishes_what_has_landed_and_resumes_without_retraining(
     assert_same_rows(published, run_sql(ENSEMBLE_RANKS, rough_market).select(columns))
 
 
+def test_serving_takes_a_template_that_lands_after_its_prices(spark, rough_market, folder):
+    market = Market(spark, rough_market)
+    prices = Landing(spark, f"{folder}/prices", SCHEMAS[FEED])
+    templates = Landing(spark, f"{folder}/templates", TEMPLATE_FEED_SCHEMA)
+    command = f"""serve --data {rough_market} --landing {prices.folder} --output {folder}/run
+        --template-landing {templates.folder} --first-day {FEED_DAYS[0]} --round-limit 2"""
+
+    prices.deliver(market.read(FEED), FEED_DAYS[-1])
+    main(command.split())
+    assert not Path(folder, "run/published").exists()
+    late = market.read(TEMPLATE).selectExpr("*", f"DATE '{FEED_DAYS[-1]}' AS delivery_date")
+    templates.deliver(late, FEED_DAYS[-1])
+    main(command.split())
+
+    columns = ["trade_date", "securities_code", "rule_rank"]
+    published = spark.read.parquet(f"{folder}/run/published").select(columns)
+    assert_same_rows(published, run_sql(ENSEMBLE_RANKS, rough_market).select(columns))
+
+
 def test_a_ready_made_job_runs_by_name(spark, tiny_market, folder, capsys):
     main(["query", "backtests.reversal_backtest", "--data", tiny_market, "--output", folder])
     assert "spread_return" in capsys.readouterr().out
