@@ -17,6 +17,9 @@ JOBS = (
     queries.token_round_trip,
     queries.toxicity_scores,
     queries.deduplicated_passages,
+    queries.benchmark_search,
+    queries.embedding_codes,
+    queries.source_mix,
 )
 
 

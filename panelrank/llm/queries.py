@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 
 from panelrank.llm.bpe import BytePairCodec
 from panelrank.llm.chat import ChatFormatter
-from panelrank.llm.corpus import DOC_ID, TEXT, in_fold, read_table
+from panelrank.llm.corpus import DOC_ID, TEXT, in_fold, read_table, store
 from panelrank.llm.decontamination import find_contamination
+from panelrank.llm.lexical_search import search
 from panelrank.llm.line_dedup import remove_repeated_runs
 from panelrank.llm.lm_scoring import LanguageModel
+from panelrank.llm.mixing import plan_mix
 from panelrank.llm.near_dedup import near_duplicate_groups
 from panelrank.llm.neighbours import nearest_neighbours
 from panelrank.llm.passage_dedup import remove_repeated_passages
 from panelrank.llm.quality import QualityClassifier
+from panelrank.llm.quantisation import ProductQuantiser
 from panelrank.llm.toxicity import ToxicityLexicon
+from panelrank.operators.groups import joinable_summary
 
 CLASSIFIER_FOLD = 0
 LANGUAGE_MODEL_FOLD = 1
+# The weights of the sources in the order of their names, repeating.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +110,32 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select(DOC_ID, removed.alias("removed_chars"), "removed_spans", TEXT)
 
 
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's code of four bytes, with the error that it and its whole label are left."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    quantiser = ProductQuantiser.train(vectors)
+    coded = store(quantiser.encode(vectors).drop("embedding"))
+    coded = coded.withColumn("label", F.struct("label"))
+    by_label = joinable_summary(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return coded.join(by_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(quantiser.digest).alias("codebooks_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a weighted mix of 1.5 times the corpus."""
+    return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("doc", "draw")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(DOC_ID, TEXT)
 

@@ -59,3 +59,46 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets JOIN (SELECT doc_id, min(source) AS component_id FROM reached GROUP BY doc_id)
     USING (doc_id)
 """
+
+BEST_DOCUMENTS = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf, (sum(count(*)) OVER (PARTITION BY doc_id))::BIGINT AS n
+    FROM (SELECT doc_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM documents)
+    GROUP BY doc_id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM counts),
+gains AS (
+    SELECT doc_id, term, count(*) OVER (PARTITION BY term) AS df,
+        1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_documents // n_terms)) AS saturated,
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * saturated AS gain
+    FROM counts, corpus
+),
+scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT item_id, unnest({_ALPHANUMERIC_WORDS}) AS term FROM benchmark)
+    JOIN gains USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+MIX_TARGETS = f"""
+WITH sized AS (SELECT doc_id, source, len({_SPACED_WORDS}) AS size FROM documents),
+sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+),
+levels AS (
+    SELECT (2 * sum(source_size) OVER onward - 0.5 * sum(source_size) OVER ())
+        / sum(weight) OVER onward AS words_per_weight
+    FROM sources
+    WINDOW onward AS (ORDER BY source_size / weight DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+    least(2 * source_size, weight * (SELECT max(words_per_weight) FROM levels))::DOUBLE AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""

@@ -4,14 +4,13 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from panelrank.llm.corpus import SCHEMAS
 from panelrank.llm.neighbours import Forest, ForestSettings, nearest_neighbours
 from panelrank.session import local_frame
 from tests.building import INF, NAN
 
 
 def embeddings(spark, rows):
-    vectors = local_frame(spark, rows, SCHEMAS["embeddings"])
+    vectors = local_frame(spark, rows, "vec_id bigint, embedding array<float>")
     return vectors.selectExpr("*", "0 AS shard", "0 AS rank")
 
 
