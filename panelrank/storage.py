@@ -20,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's file listings pass over names that start with an underscore.
 _CLAIMS = "_claims"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Bytes take several times their size on the way into the JVM.
+_BYTES_PER_CALL = 1 << 20
 
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
@@ -220,7 +222,8 @@ def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     file_system, path = resolve(spark, location)
     stream = file_system.create(path)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _BYTES_PER_CALL):
+            stream.write(content[start : start + _BYTES_PER_CALL])
     finally:
         stream.close()
 
