@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,6 +24,7 @@ _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+T = TypeVar("T")
 
 
 def annotate(
@@ -51,6 +54,21 @@ def annotate(
     return rows.select("*", f"{name}.*").drop(name)
 
 
+def broadcast(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a value of bounded size to every executor once, with the code of its classes."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Spark pickles a broadcast value plainly, which would refer to this package by name."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that no piece has much more than ``PIECE_BYTES`` of text.
 

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.batches import Columns, annotate, lists_of, offsets_of, pieces, ranges
+from panelrank.llm.batches import broadcast, offsets_of, pieces, ranges
 from panelrank.llm.corpus import DOC_ID, TEXT, spread, store, whole_text
-from panelrank.llm.terms import ABSENT, KeyTable, term_hashes
+from panelrank.llm.terms import ABSENT, KeyTable, term_hashes, with_terms
 from panelrank.operators.groups import top_rows, with_total_before
 
 # The scores and posting visits that a task holds at once.
@@ -119,7 +119,7 @@ class _Scorer:
 
     @classmethod
     def over(cls, texts: DataFrame, index: ItemIndex, settings: SearchSettings) -> "_Scorer":
-        shared = texts.sparkSession.sparkContext.broadcast(index)
+        shared = broadcast(texts.sparkSession, index)
         size = index.terms.size
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,7 @@ class _Heaps:
 
 
 def _task_heaps(texts: DataFrame, scorer: _Scorer, k: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(scorer)
+    shared = broadcast(texts.sparkSession, scorer)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps = _Heaps(shared.value.index.items, k)
@@ -221,13 +221,8 @@ def _numbered_postings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     An item's number is the count of the postings before it, so it also says what fits an index.
     """
-
-    def hashed(piece: pa.RecordBatch) -> Columns:
-        hashes, lengths = term_hashes(piece[TEXT])
-        return [lists_of(hashes.view(np.int64), offsets_of(lengths))]
-
     postings = store(
-        annotate(items.select("item_id", TEXT).distinct(), hashed, "terms array<long>")
+        with_terms(items.select("item_id", TEXT).distinct())
         .select(F.struct("item_id").alias("id"), F.explode("terms").alias("term"))
         .groupBy("id", "term")
         .agg(F.count("*").alias("repeats"))

@@ -80,11 +80,12 @@ class ProductQuantiser:
 
         Ties go to the lower index. Columns of those two names are replaced, and all others kept.
         """
+        codebooks, settings = self.codebooks, self.settings
 
         @F.arrow_udf("code binary, error long")
         def codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for _, indexes, distances in self._assigned(batches):
-                offsets = np.arange(indexes.shape[1] + 1) * self.settings.parts
+            for _, indexes, distances in _assigned(batches, codebooks, settings):
+                offsets = np.arange(indexes.shape[1] + 1) * settings.parts
                 code = strings_of(indexes.T.astype(np.uint8).ravel(), offsets)
                 yield pa.StructArray.from_arrays([code, distances.sum(axis=0)], ["code", "error"])
 
@@ -94,31 +95,26 @@ class ProductQuantiser:
 
     def decode(self, coded: DataFrame) -> DataFrame:
         """Add ``approximation``, the vector that each ``code`` stands for; null for a null code."""
+        codebooks, scale = self.codebooks, self.settings.scale
 
         @F.arrow_udf("array<double>")
         def vectors(codes: pa.Array) -> pa.Array:
-            parts, _, width = self.codebooks.shape
+            parts, _, width = codebooks.shape
             indexes, offsets = bytes_of(codes.fill_null(b""))
-            entries = self.codebooks[np.arange(len(indexes)) % parts, indexes]
-            return lists_of(entries.ravel() / self.settings.scale, offsets * width)
+            entries = codebooks[np.arange(len(indexes)) % parts, indexes]
+            return lists_of(entries.ravel() / scale, offsets * width)
 
         return coded.withColumn("approximation", F.when(F.isnotnull("code"), vectors("code")))
 
-    def _assigned(self, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per batch, by part and row: the points, their nearest entries and their distances."""
-        caches = []
-        for embeddings in filter(len, batches):
-            caches = caches or [CellCache(entries) for entries in self.codebooks]
-            points = _in_parts(embeddings, self.codebooks.shape[2], self.settings)
-            yield points, *map(np.array, zip(*map(CellCache.nearest, caches, points)))
-
     def _refined(self, embeddings: DataFrame) -> "ProductQuantiser":
-        parts, entries, width = self.codebooks.shape
+        codebooks, settings = self.codebooks, self.settings
+        parts, entries, width = codebooks.shape
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Per entry, the sum of its points and then their number."""
             totals = np.zeros((parts, entries, width + 1), np.int64)
-            for points, indexes, _ in self._assigned(batch["embedding"] for batch in batches):
+            vectors = (batch["embedding"] for batch in batches)
+            for points, indexes, _ in _assigned(vectors, codebooks, settings):
                 for own, part, index in zip(totals, points, indexes):
                     for sums, components in zip(own.T, [*part.T, 1]):
                         np.add.at(sums, index, components)
@@ -131,7 +127,18 @@ class ProductQuantiser:
         totals.ravel()[summed["place"].to_numpy()] = summed["total"].to_numpy()
         sums, counts = totals[..., :-1], totals[..., -1:]
         means = sums // np.maximum(counts, 1)
-        return replace(self, codebooks=np.where(counts > 0, means, self.codebooks))
+        return replace(self, codebooks=np.where(counts > 0, means, codebooks))
+
+
+def _assigned(
+    batches: Iterator[pa.Array], codebooks: np.ndarray, settings: CodeSettings
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per batch, by part and row: the points, their nearest entries and their distances."""
+    caches = []
+    for embeddings in filter(len, batches):
+        caches = caches or [CellCache(entries) for entries in codebooks]
+        points = _in_parts(embeddings, codebooks.shape[2], settings)
+        yield points, *map(np.array, zip(*map(CellCache.nearest, caches, points)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

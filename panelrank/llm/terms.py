@@ -8,8 +8,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-from panelrank.llm.batches import bytes_of, hashes_of, runs_of, split_words, strings_of
+from pyspark.sql import DataFrame
+
+from panelrank.llm.batches import (
+    Columns,
+    annotate,
+    bytes_of,
+    hashes_of,
+    lists_of,
+    offsets_of,
+    runs_of,
+    split_words,
+    strings_of,
+)
+from panelrank.llm.corpus import TEXT
 
 ABSENT = -1
 
@@ -24,6 +36,16 @@ def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes_of(terms), counts
 
 
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``, the hashes of each text's terms in order."""
+
+    def hashed(piece: pa.RecordBatch) -> Columns:
+        hashes, lengths = term_hashes(piece[TEXT])
+        return [lists_of(hashes.view(np.int64), offsets_of(lengths))]
+
+    return annotate(rows, hashed, "terms array<long>")
+
+
 def term_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The code point offsets at which the terms of a UTF-8 text start and stop."""
     data = _blanked(text)
