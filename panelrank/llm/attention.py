@@ -3,11 +3,9 @@
 A text is cut into blocks. Each block is scored in a window together with the block before it, so
 windows overlap by half, and every token is scored once with at least a block of context. Windows
 go through masked attention in batches. With a single head, the key and value projections can be
-folded into the query and output weights, so the embeddings serve as both.
-
-A softmax over the whole vocabulary would cost a thousand times the rest. The network instead weighs
-a few distributions over the vocabulary: some that it learns, and one that the caller supplies
-(Neubig and Dyer, "Generalizing and Hybridizing Count-based and Neural Language Models", 2016).
+folded into the query and output weights, so the embeddings serve as both. What a place attends to
+is added to its own embedding and rectified, and a softmax tree turns that into the probability of
+every id that may come next.
 """
 
 from collections.abc import Iterator
@@ -15,231 +13,197 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from panelrank.llm.batches import offsets_of
-from panelrank.llm.learning import Adam, Weights
+from panelrank.llm.learning import Adam, Weights, adagrad_step, exponentiate, row_sums
+from panelrank.llm.softmax_tree import Choices, SoftmaxTree
+
+# Training shuffles runs of this many blocks. Each run costs one more, as its context.
+_RUN_BLOCKS = 31
 
 
 @dataclass(frozen=True)
 class AttentionSettings:
-    """The embedding ``width``, the tokens per ``block``, and the ``distributions`` learned."""
+    """The embedding ``width``, the tokens per ``block``, and the ``branching`` of the tree."""
 
-    width: int = 8
+    width: int = 16
     block: int = 8
-    distributions: int = 7
-    batch_blocks: int = 512
-    learning_rate: float = 0.01
-    embedding_rate: float = 0.2
+    branching: int = 32
+    batch_blocks: int = 1024
+    learning_rate: float = 0.005
+    embedding_rate: float = 0.25
+    tree_rate: float = 0.2
     seed: int = 42
 
 
 class Blocks(NamedTuple):
-    """Texts in rows of one block. ``inputs`` has one more row: the context of the first."""
+    """Texts in rows of one block, after a first row that is only context.
+
+    Each of the ``inputs`` is the token before the target in the same place. Rows are filled up at
+    the end of a text, with places that ``is_token`` does not mark.
+    """
 
     inputs: np.ndarray
     targets: np.ndarray
-    supplied: np.ndarray
     is_token: np.ndarray
     opens_text: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, supplied: np.ndarray, lengths: np.ndarray, size: int) -> "Blocks":
+    def of(cls, ids: np.ndarray, lengths: np.ndarray, size: int) -> "Blocks":
         """Lay out texts that each close with the end token, which thus also precedes each."""
         padding = -lengths % size
-        runs = np.column_stack([lengths, padding]).ravel()
-        is_token = np.repeat(np.tile([True, False], len(lengths)), runs).reshape(-1, size)
-
-        def laid_out(values: np.ndarray) -> np.ndarray:
-            rows = np.zeros((len(is_token) + 1, size), values.dtype)
-            rows[1:][is_token] = values
-            return rows
+        runs = np.append(size, np.column_stack([lengths, padding]))
+        is_token = np.repeat(np.arange(len(runs)) % 2 == 1, runs).reshape(-1, size)
+        targets = np.zeros(is_token.shape, ids.dtype)
+        targets[is_token] = ids
 
         opens_text = np.zeros(len(is_token), bool)
-        opens_text[offsets_of(lengths + padding)[:-1] // size] = True
-        targets = laid_out(ids)
+        opens_text[1 + offsets_of(lengths + padding)[:-1] // size] = True
         inputs = np.roll(targets, 1)
-        inputs[1:, 0][opens_text] = ids[-1]
-        return cls(inputs, targets[1:], laid_out(supplied)[1:], is_token, opens_text)
+        inputs[opens_text, 0] = ids[-1]
+        return cls(inputs, targets, is_token, opens_text)
 
     def batches(self, size: int) -> Iterator["Blocks"]:
         """Consecutive blocks, ``size`` at a time."""
-        for first in range(0, len(self.targets), size):
-            own = (rows[first : first + size] for rows in self[1:])
-            yield Blocks(self.inputs[first : first + size + 1], *own)
-
-
-def initial_weights(frequencies: np.ndarray, settings: AttentionSettings) -> Weights:
-    """Random weights. The learned distributions start as noisy copies of the id frequencies."""
-    random, width = np.random.default_rng(settings.seed), settings.width
-    noise = random.exponential(size=(len(frequencies), settings.distributions)) + 0.01
-    weights = {
-        "embeddings": random.normal(0, 0.3, (len(frequencies), width)),
-        "embedding_squares": np.full(len(frequencies), 0.01),
-        "query": random.normal(0, 0.1, (width, width)),
-        "distance_bias": np.zeros(2 * settings.block),
-        "output": random.normal(0, 0.3, (2, width, settings.distributions + 1)),
-        "output_bias": np.zeros(settings.distributions + 1),
-    }
-    # Counts grow with the corpus, and in single precision a large one would take in no more tokens.
-    counts = {"emissions": 100 * frequencies[:, None] * noise}
-    return {name: values.astype(np.float32) for name, values in weights.items()} | counts
-
-
-def token_probabilities(weights: Weights, blocks: Blocks, batch_blocks: int) -> np.ndarray:
-    """The probability of every token, given those before it in its window."""
-    totals = weights["emissions"].sum(axis=0, dtype=np.float64)
-    found = [_Pass(weights, totals, batch).probability for batch in blocks.batches(batch_blocks)]
-    return np.hstack(found).T.ravel()[blocks.is_token.ravel()]
-
-
-class Trainer:
-    """Updates its own copy of the weights, batch by batch.
-
-    Dense weights follow Adam, and embeddings AdaGrad, which touches only the ids seen. The learned
-    distributions are counts, to which each token adds its share in each (online EM).
-    """
+        for first in range(0, len(self.inputs) - 1, size):
+            yield Blocks(*[rows[first : first + size + 1] for rows in self])
 
-    def __init__(self, weights: Weights, settings: AttentionSettings) -> None:
-        self.weights = {name: values.copy() for name, values in weights.items()}
-        self._settings = settings
-        self._optimiser = Adam(self.weights)
-
-    def learn(self, blocks: Blocks) -> None:
-        """Take one step for each batch of the blocks."""
-        weights, settings = self.weights, self._settings
-        totals = weights["emissions"].sum(axis=0, dtype=np.float64)
-        for batch in blocks.batches(settings.batch_blocks):
-            dense, by_input, shares = _Pass(weights, totals, batch).backward()
-            self._optimiser.step(dense, settings.learning_rate)
-
-            inputs, squares = batch.inputs.T.ravel(), weights["embedding_squares"]
-            mean_squares = np.einsum("idb,idb->ib", by_input, by_input) / settings.width
-            np.add.at(squares, inputs, mean_squares.ravel())
-            rates = -settings.embedding_rate / np.sqrt(squares.take(inputs))
-            by_input *= rates.reshape(settings.block, 1, -1)
-            _add_by_id(weights["embeddings"], inputs, by_input)
-            _add_by_id(weights["emissions"], batch.targets.T.ravel(), shares[:, :-1])
-            totals += np.einsum("idb->d", shares[:, :-1])
-
-
-class _Pass:
-    """The activations for one batch of windows.
-
-    Axes are ``i``, a token's place in its block; ``j``, a place in its window; ``d``, a feature or
-    distribution; and last ``b``, the block. Only that one is long, so NumPy loops along it, and
-    what belongs to one place stays in the processor's cache.
-    """
+    def shuffled(self, size: int, random: np.random.Generator) -> Iterator["Blocks"]:
+        """Batches of about ``size`` rows from all over the texts, with every token in one."""
+        contexts = random.permutation(np.arange(0, len(self.inputs) - 1, _RUN_BLOCKS))
+        n_runs = max(size // (_RUN_BLOCKS + 1), 1)
+        for first in range(0, len(contexts), n_runs):
+            rows = (contexts[first : first + n_runs, None] + np.arange(_RUN_BLOCKS + 1)).ravel()
+            batch = Blocks(*[own.take(rows, axis=0, mode="clip") for own in self])
+            batch.is_token[:: _RUN_BLOCKS + 1] = batch.is_token[rows >= len(self.inputs)] = False
+            yield batch
 
-    def __init__(self, weights: Weights, totals: np.ndarray, blocks: Blocks) -> None:
-        self.weights, self.blocks = weights, blocks
-        size = blocks.targets.shape[1]
-        embedded = weights["embeddings"].take(blocks.inputs.T, axis=0).mT.copy()
-        self.windows = np.concatenate([embedded[:, :, :-1], embedded[:, :, 1:]])
-        self.own = self.windows[size:]
-        self.queries = weights["query"].T @ self.own
-
-        self.distances = np.arange(size, 2 * size)[:, None] - np.arange(2 * size)
-        causal = np.exp(weights["distance_bias"])[self.distances] * (self.distances >= 0)
-        self.affinity = _exp(_products(self.queries, self.windows))
-        self.affinity *= causal[:, :, None]
-        self.affinity[:, :size, blocks.opens_text] = 0
-        self.scale = 1 / self.affinity.sum(axis=1, keepdims=True)
-        self.attended = _mixed(self.affinity, self.windows)
-
-        self.from_context = weights["output"][1].T @ self.attended
-        self.from_context *= self.scale
-        logits = weights["output"][0].T @ self.own
-        logits += self.from_context
-        logits += weights["output_bias"][:, None]
-        self.gates = _exp(logits)
-        self.gate_sums = self.gates.sum(axis=1)
-        self.per_count = np.append(1 / totals, 1).astype(logits.dtype)
-        self.joint = np.empty_like(self.gates)
-        self.joint[:, :-1] = weights["emissions"].take(blocks.targets.T, axis=0).mT
-        self.joint[:, -1] = blocks.supplied.T
-        self.joint *= self.gates
-        self.probability = self.per_count @ self.joint / self.gate_sums
-
-    def backward(self) -> tuple[Weights, np.ndarray, np.ndarray]:
-        """The gradients of the negative log-likelihood, and the distributions' shares in tokens.
-
-        Gradients are by the dense weights, and by the embedding of each input.
+
+@dataclass(frozen=True)
+class Network:
+    """The weights of a model, among them AdaGrad's sums of squares, and the tree that they fit."""
+
+    weights: Weights
+    tree: SoftmaxTree
+    settings: AttentionSettings
+
+    @classmethod
+    def untrained(cls, counts: np.ndarray, settings: AttentionSettings) -> "Network":
+        """Random weights, with which each id has about its share of the ``counts``."""
+        random, width = np.random.default_rng(settings.seed), settings.width
+        tree = SoftmaxTree.of(counts, settings.branching)
+        branches = random.normal(0, 0.02, (len(tree.shares), width, settings.branching))
+        branches[:, -1] = np.log(tree.shares + 1e-9)
+        weights = {
+            "embeddings": random.normal(0, 0.3, (len(counts), width)),
+            "embedding_squares": np.full(len(counts), 0.01),
+            "query": random.normal(0, 0.3 / width, (width, width)),
+            "distance_bias": np.zeros(2 * settings.block),
+            "output": random.normal(0, width**-0.5, (width, width)),
+            "branches": branches,
+            "branch_squares": np.full(tree.shares.shape, 0.1),
+        }
+        return cls({name: own.astype(np.float32) for name, own in weights.items()}, tree, settings)
+
+    def log_probabilities(self, blocks: Blocks) -> np.ndarray:
+        """Each token's natural log-probability, given those before it in its window."""
+        passes = (Pass(self, batch) for batch in blocks.batches(self.settings.batch_blocks))
+        return np.concatenate([each.choices.log_probabilities() for each in passes])
+
+    def trained(self, blocks: Blocks, epochs: int = 1) -> "Network":
+        """A copy that has taken one step for each batch of the blocks.
+
+        Dense weights follow Adam. Embeddings and branches follow AdaGrad, which touches only the
+        rows that a batch has used.
         """
-        weights, (size, width, n_blocks) = self.weights, self.own.shape
-        counted = self.blocks.is_token.T / self.gate_sums
-        shares = self.joint * (counted / self.probability)[:, None]
-        shares *= self.per_count[:, None]
-        by_logit = self.gates * counted[:, None]
-        by_logit -= shares
-        by_context = by_logit * self.scale
-        by_output = np.array([self.own @ by_logit.mT, self.attended @ by_context.mT])
-        dense = {"output": by_output.sum(axis=1), "output_bias": np.einsum("idb->d", by_logit)}
-
-        by_attended = weights["output"][1] @ by_context
-        by_score = _products(by_attended, self.windows)
-        by_score -= np.einsum("idb,idb->ib", by_context, self.from_context)[:, None]
-        by_score *= self.affinity
-        by_query = _mixed(by_score, self.windows)
-        visible, by_place = self.distances >= 0, np.einsum("ijb->ij", by_score)
-        dense["distance_bias"] = np.bincount(self.distances[visible], by_place[visible])
-        dense["query"] = (self.own @ by_query.mT).sum(axis=0)
-
-        by_window = _credited(by_score, self.queries)
-        by_window += _credited(self.affinity, by_attended)
-        by_window[size:] += weights["output"][0] @ by_logit
-        by_window[size:] += weights["query"] @ by_query
-        by_input = np.zeros((size, width, n_blocks + 1), by_window.dtype)
-        by_input[:, :, 1:] = by_window[size:]
-        by_input[:, :, :-1] += by_window[:size]
-        return dense, by_input, shares
-
-
-def _products(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Each token's vector times the embeddings that it may see in its window; 0 for later ones."""
-    size, _, n_blocks = vectors.shape
-    products = np.zeros((size, 2 * size, n_blocks), windows.dtype)
-    for i, seen in enumerate(range(size + 1, 2 * size + 1)):
-        np.einsum("db,jdb->jb", vectors[i], windows[:seen], out=products[i, :seen])
-    return products
-
-
-def _mixed(amounts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Per token, the weighted sum of the embeddings that it may see."""
-    size = len(amounts)
-    mixed = np.empty_like(windows[size:])
-    for i, seen in enumerate(range(size + 1, 2 * size + 1)):
-        np.einsum("jb,jdb->db", amounts[i, :seen], windows[:seen], out=mixed[i])
-    return mixed
-
-
-def _credited(amounts: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Per place in a window, the weighted sum of the vectors of the tokens that may see it."""
-    size = len(vectors)
-    credited = np.empty((2 * size, *vectors.shape[1:]), vectors.dtype)
-    for j in range(2 * size):
-        first = max(j - size, 0)
-        np.einsum("ib,idb->db", amounts[first:, j], vectors[first:], out=credited[j])
-    return credited
-
-
-def _exp(logits: np.ndarray) -> np.ndarray:
-    """The exponential as the 16th power of a Padé approximant, overwriting its argument.
-
-    Plain arithmetic is vectorised on every processor, unlike ``np.exp``. The result is within 0.3%
-    up to ±10, and positive and finite beyond, so every softmax stays a distribution.
-    """
-    denominator = logits - 3 * 16
-    denominator *= denominator
-    denominator += 3 * 16**2
-    logits /= denominator
-    logits *= 12 * 16
-    logits += 1
-    for _ in range(4):
-        logits *= logits
-    return logits
-
-
-def _add_by_id(table: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
-    """Add each token's values to the row of its id."""
-    for column, own in zip(table.T, values.swapaxes(0, 1).reshape(-1, len(ids))):
-        np.add.at(column, ids, own.astype(table.dtype, copy=False))
+        weights, settings = {name: own.copy() for name, own in self.weights.items()}, self.settings
+        network, optimiser = Network(weights, self.tree, settings), Adam(weights)
+        embeddings = weights["embeddings"], weights["embedding_squares"]
+        branches = weights["branches"], weights["branch_squares"]
+        random = np.random.default_rng(settings.seed)
+        for _ in range(epochs):
+            for batch in blocks.shuffled(settings.batch_blocks, random):
+                gradients = Pass(network, batch).backward()
+                optimiser.step(gradients.dense, settings.learning_rate)
+                adagrad_step(*embeddings, gradients.ids, gradients.by_id, settings.embedding_rate)
+                adagrad_step(*branches, gradients.nodes, gradients.by_node, settings.tree_rate)
+        return network
+
+
+class Gradients(NamedTuple):
+    """Of the negative log-likelihood: by the dense weights, some embeddings and some tree nodes."""
+
+    dense: Weights
+    ids: np.ndarray
+    by_id: np.ndarray
+    nodes: np.ndarray
+    by_node: np.ndarray
+
+
+class Pass:
+    """The activations for one batch, by window, place in its block, and key or feature."""
+
+    def __init__(self, network: Network, blocks: Blocks) -> None:
+        weights, size, width = network.weights, network.settings.block, network.settings.width
+        self._weights, self._inputs = weights, blocks.inputs.ravel()
+        embedded = weights["embeddings"].take(self._inputs, axis=0)
+        self._own = embedded[size:]
+        self._windows = sliding_window_view(embedded, (2 * size, width))[::size, 0]
+        # Small matrix products are several times faster if no operand has to be transposed.
+        self._keys = sliding_window_view(embedded.T.copy(), (width, 2 * size))[0, ::size]
+        self._queries = (self._own @ weights["query"]).reshape(-1, size, width)
+
+        self._distances = np.arange(size, 2 * size)[:, None] - np.arange(2 * size)
+        causal_mask = np.exp(weights["distance_bias"])[self._distances] * (self._distances >= 0)
+        self._attention = exponentiate(self._queries @ self._keys)
+        self._attention *= causal_mask
+        self._attention[blocks.opens_text[1:], :, :size] = 0
+        self._attention *= 1 / row_sums(self._attention)[..., None]
+        self._attended = (self._attention @ self._windows).reshape(-1, width)
+
+        hidden = self._attended @ weights["output"]
+        hidden += self._own
+        self._is_active = hidden > 0
+        hidden *= self._is_active
+        # The last unit is constant, which makes the last weight of every branch its bias.
+        hidden[:, -1], self._is_active[:, -1] = 1, False
+        self._places = np.flatnonzero(blocks.is_token[1:])
+        states, targets = hidden.take(self._places, axis=0), blocks.targets[1:].take(self._places)
+        self.choices = Choices(network.tree, weights["branches"], states, targets)
+
+    def backward(self) -> Gradients:
+        """The gradients of the summed loss of the batch's tokens."""
+        weights, (_, size, width) = self._weights, self._queries.shape
+        by_state, by_node = self.choices.backward()
+        by_input = np.zeros((len(self._inputs), width), by_state.dtype)
+        by_own = by_input[size:]
+        by_own[self._places] = by_state
+        by_own *= self._is_active
+        dense = {"output": self._attended.T @ by_own}
+
+        by_attended = by_own @ weights["output"].T.copy()
+        expected = np.einsum("ij,ij->i", by_attended, self._attended).reshape(-1, size, 1)
+        by_attended = by_attended.reshape(-1, size, width)
+        by_score = by_attended @ self._keys
+        by_score -= expected
+        by_score *= self._attention
+        by_query = (by_score @ self._windows).reshape(-1, width)
+        seen = self._distances >= 0
+        dense["distance_bias"] = np.bincount(self._distances[seen], by_score.sum(axis=0)[seen])
+        dense["query"] = self._own.T @ by_query
+
+        by_own += by_query @ weights["query"].T.copy()
+        by_window = by_score.mT @ self._queries
+        by_window += self._attention.mT @ by_attended
+        by_block = by_input.reshape(-1, size, width)
+        by_block[:-1] += by_window[:, :size]
+        by_block[1:] += by_window[:, size:]
+        return Gradients(dense, *_sums_by_id(self._inputs, by_input), self.choices.nodes, by_node)
+
+
+def _sums_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(ids, kind="stable")
+    ids = ids.take(order)
+    firsts = np.append(0, np.flatnonzero(ids[1:] != ids[:-1]) + 1)
+    return ids[firsts], np.add.reduceat(rows.take(order, axis=0), firsts)

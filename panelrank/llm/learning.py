@@ -4,12 +4,35 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+# Within this, a softmax in single precision neither overflows nor gives a probability of 0.
+_LARGEST_LOGIT = 40
+
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
+def exponentiate(logits: np.ndarray) -> np.ndarray:
+    """The numerators of a softmax, in place. Clipping is cheaper than a maximum per row."""
+    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+
+
+def row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums along a short last axis. As a matrix product this is many times faster than ``sum``."""
+    ones = np.ones(values.shape[-1], values.dtype)
+    return (values.reshape(-1, len(ones)) @ ones).reshape(values.shape[:-1])
+
+
+def adagrad_step(
+    table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradients: np.ndarray, rate: float
+) -> None:
+    """Move distinct rows of a table. Each vector along its second axis has one sum of squares."""
+    sums = squares[rows] + np.einsum("ij...,ij...->i...", gradients, gradients) / table.shape[1]
+    squares[rows] = sums
+    table[rows] = table.take(rows, axis=0) - gradients * (rate / np.sqrt(sums))[:, None]
+
+
 class Adam:
     """Gradient descent with per-weight step sizes (Kingma and Ba, 2015), in place."""
 

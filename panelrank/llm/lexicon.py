@@ -1,192 +1,85 @@
-"""Every training word's count and spelling, and how they reach the tasks that read texts.
+"""Reading texts as subword ids inside a task, with a bounded table of frequent words at hand."""
 
-All tasks hold the entries of the most frequent words. The other entries that a shard of texts needs
-are looked up by a join, and arrive ahead of its texts. Either way a word gets the same entry.
-"""
-
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from panelrank.llm.attention import Blocks
 from panelrank.llm.batches import (
-    PIECE_BYTES,
     hashes_of,
     list_lengths,
+    lists_of,
     offsets_of,
-    pieces,
     ranges,
     regroup,
     split_words,
 )
-from panelrank.llm.corpus import TEXT, spread, store
 from panelrank.llm.pretokens import WordSplitter
-from panelrank.llm.spelling import SpellingModel
-from panelrank.llm.vocabulary import SHORT_WORD_BYTES, Vocabulary
-from panelrank.llm.word_counts import most_frequent
-from panelrank.session import local_frame
-
-_SUBWORDS = "word long, count long, ids array<int>"
-# The end token goes by the hash of the empty word, which no text holds.
-_END = 0
+from panelrank.llm.terms import ABSENT, KeyTable
+from panelrank.llm.vocabulary import Vocabulary
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """``entries`` has each word's hash, count and spelling; ``frequent`` is a copy of some."""
+class Speller:
+    """Spells a word as the byte-level subwords of a space and the word."""
 
     vocabulary: Vocabulary
-    spelling: SpellingModel
-    entries: DataFrame
-    frequent: pa.Table
-
-    @classmethod
-    def of(
-        cls, counts: DataFrame, documents: int, vocabulary: Vocabulary, frequent_words: int
-    ) -> "Lexicon":
-        """Spell every ``word`` of ``counts``, and the end token of so many ``documents``."""
-        end = local_frame(counts.sparkSession, [(_END, documents, [vocabulary.size])], _SUBWORDS)
-        words = store(_in_subwords(spread(counts), vocabulary).union(end))
-        spelling = SpellingModel.of(words, np.append(pc.starts_with(vocabulary.tokens, " "), True))
-        entries = store(spelling.probabilities(words))
-
-        is_end = F.col("word") == _END
-        short = entries.where(~is_end & (F.size("ids") <= SHORT_WORD_BYTES))
-        held = [most_frequent(short, frequent_words), entries.where(is_end).toArrow()]
-        return cls(vocabulary, spelling, entries, pa.concat_tables(held))
-
-    def wanted(self, dealt: DataFrame) -> DataFrame:
-        """A stored table of each ``shard`` and the words of its texts that tasks do not hold."""
-        held = pd.Index(self.frequent["word"].to_numpy())
-
-        def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches):
-                words, n_words = split_words(piece[TEXT])
-                hashes = _numbered(words)
-                at = np.flatnonzero(held.get_indexer(hashes) < 0)
-                shards = np.repeat(piece["shard"].to_numpy(), n_words)
-                at = at[~pd.DataFrame({"shard": shards[at], "word": hashes[at]}).duplicated()]
-                columns = [shards[at], hashes[at], words.take(at).cast(pa.binary())]
-                yield pa.record_batch(columns, ["shard", "word", "bytes"])
-
-        texts = spread(dealt.select("shard", TEXT))
-        return store(texts.mapInArrow(others, "shard int, word long, bytes binary"))
-
-    def known(self, wanted: DataFrame) -> DataFrame:
-        """Per ``shard``, the entries of the wanted words that were among the training words."""
-        return wanted.select("shard", "word").join(self.entries.hint("shuffle_hash"), "word")
-
-    def unknown(self, wanted: DataFrame) -> DataFrame:
-        """Per ``shard``, entries for the other wanted words, spelled by the same trie."""
-        new = store(wanted.join(self.entries.hint("shuffle_hash"), "word", "anti"))
-        counts = new.selectExpr("bytes AS word", "0L AS count").distinct()
-        # Stored, since two Python steps in one task would double the executors' Python workers.
-        entries = self.spelling.probabilities(store(_in_subwords(counts, self.vocabulary)))
-        return new.select("shard", "word").join(store(entries).hint("shuffle_hash"), "word")
-
-
-class Read(NamedTuple):
-    """Texts as model input, with the training count of each of their tokens."""
-
-    blocks: Blocks
-    n_subwords: np.ndarray
-    n_tokens: np.ndarray
-    counts: np.ndarray
-
-
-def in_shards(dealt: DataFrame, entries: DataFrame, shards: range) -> DataFrame:
-    """One partition for each ``shard``: its entries, then its texts in the order of ``draw``."""
-    return (
-        dealt.unionByName(entries, allowMissingColumns=True)
-        .where(F.col("shard").between(shards[0], shards[-1]))
-        .repartitionById(len(shards), F.col("shard") - shards[0])
-        .sortWithinPartitions(F.asc_nulls_first("draw"))
-    )
-
-
-def read_shard(
-    batches: Iterator[pa.RecordBatch], frequent: pa.Table, block: int
-) -> Iterator[tuple[pa.RecordBatch, Read]]:
-    """The texts of one partition of :func:`in_shards`, piece by piece."""
-    entries, first_texts = [frequent], []
-    for batch in batches:
-        n_entries = batch[TEXT].null_count
-        entries.append(pa.table(batch[:n_entries].select(frequent.column_names)))
-        if n_entries < len(batch):
-            first_texts.append(batch[n_entries:])
-            break
-    reader = _Reader(pa.concat_tables(entries, promote_options="permissive"), block)
-    entries.clear()
-    pa.default_memory_pool().release_unused()
-    for piece in _even_pieces(chain(first_texts, batches)):
-        yield piece, reader.read(piece[TEXT])
-
-
-class _Reader:
-    """Turns texts into subwords, given an entry for each of their words. Entries may repeat."""
-
-    def __init__(self, entries: pa.Table, block: int) -> None:
-        entries = entries.filter(~pd.Index(entries["word"].to_numpy()).duplicated())
-        ids = entries["ids"].combine_chunks()
-        self._block, self._words = block, pd.Index(entries["word"].to_numpy())
-        self._ids, self._lengths = ids.flatten().to_numpy(), list_lengths(ids)
-        self._offsets = offsets_of(self._lengths)
-        self._following = entries["following"].combine_chunks().flatten().to_numpy()
-        self._counts, self._stopping = entries["count"].to_numpy(), entries["stopping"].to_numpy()
-
-    def read(self, texts: pa.Array) -> Read:
-        words, n_words = split_words(texts)
-        tokens = np.insert(_numbered(words), offsets_of(n_words)[1:], _END)
-        entries = self._words.get_indexer(tokens)
-        if (entries < 0).any():
-            raise ValueError("a word has no entry: the documents changed between two readings")
+    splitter: WordSplitter = field(default_factory=WordSplitter)
 
-        lengths = self._lengths[entries]
-        at, starts = ranges(self._offsets[entries], lengths), offsets_of(lengths)
-        spelled = self._following[at]
-        spelled[starts[1:-1]] *= self._stopping[entries[:-1]]
-        n_subwords = np.diff(starts[offsets_of(n_words + 1)])
-        blocks = Blocks.of(self._ids[at].astype(np.intp), spelled, n_subwords, self._block)
-        return Read(blocks, n_subwords, n_words + 1, self._counts[entries])
+    @property
+    def end_id(self) -> int:
+        """The id that closes every text. It follows the vocabulary's own."""
+        return self.vocabulary.size
 
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        spaced = pc.binary_join_element_wise(b" ", words.cast(pa.binary()), b"")
+        parts, offsets = self.splitter.split(spaced)
+        return regroup(self.vocabulary.merge(parts), offsets)
 
-def _even_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces whose bounds follow from the texts alone, since training steps restart with each."""
 
-    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
-        before = 0
-        for batch in batches:
-            offsets = before + offsets_of(pc.binary_length(batch[TEXT]).to_numpy() + 1)
-            numbers, cuts = np.unique(offsets[:-1] // PIECE_BYTES, return_index=True)
-            for number, (start, stop) in zip(numbers, pairwise([*cuts.tolist(), len(batch)])):
-                yield number, batch[start:stop]
-            before = offsets[-1]
+class Reading(NamedTuple):
+    """Each text's ``subwords`` and ``n_words``; each word's hash and, if at hand, its count."""
 
-    for _, parts in groupby(numbered(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in parts])
-
-
-def _in_subwords(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    splitter = WordSplitter()
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            parts, offsets = splitter.split(pc.binary_join_element_wise(b" ", piece[TEXT], b""))
-            ids = regroup(vocabulary.merge(parts), offsets)
-            columns = [_numbered(piece[TEXT]), piece["count"], ids]
-            yield pa.record_batch(columns, ["word", "count", "ids"])
-
-    return counts.withColumnRenamed("word", TEXT).mapInArrow(split, _SUBWORDS)
+    subwords: pa.ListArray
+    n_words: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
 
 
-def _numbered(words: pa.Array) -> np.ndarray:
-    return hashes_of(words).view(np.int64)
+class Lexicon:
+    """The counts and spellings of some words. Any other word is spelled anew, to the same ids."""
+
+    def __init__(self, speller: Speller, entries: pa.Table) -> None:
+        """``entries`` has each word's hash as ``word``, its ``count`` and its ``ids``."""
+        entries = entries.take(np.argsort(entries["word"].to_numpy().view(np.uint64)))
+        spellings = entries["ids"].combine_chunks()
+        self._speller = speller
+        self._words = KeyTable.of(entries["word"].to_numpy().view(np.uint64))
+        self._counts = np.append(entries["count"].to_numpy(), 0)
+        self._offsets = spellings.offsets.to_numpy()
+        self._ids = spellings.flatten().to_numpy().astype(np.min_scalar_type(speller.end_id))
+
+    def read(self, texts: pa.Array) -> Reading:
+        """The words between ASCII white space, with A-Z in lower case, and then the end token."""
+        words, n_words = split_words(texts)
+        hashes = hashes_of(words)
+        places = self._words.places(hashes)
+        others = np.flatnonzero(places == ABSENT)
+        distinct = words.take(others).dictionary_encode()
+        spelled = self._speller.ids_of(distinct.dictionary).take(distinct.indices)
+
+        starts = self._offsets.take(places)
+        lengths = self._offsets.take(places + 1) - starts
+        lengths[others] = list_lengths(spelled)
+        starts[others] = len(self._ids) + offsets_of(lengths[others])[:-1]
+        further = np.append(spelled.flatten().to_numpy(), self._speller.end_id)
+        supply = np.append(self._ids, further.astype(self._ids.dtype))
+
+        ends = offsets_of(n_words)[1:]
+        starts, lengths = np.insert(starts, ends, len(supply) - 1), np.insert(lengths, ends, 1)
+        bounds = offsets_of(lengths)[offsets_of(n_words + 1)]
+        subwords = lists_of(supply.take(ranges(starts, lengths)), bounds)
+        return Reading(subwords, n_words, hashes, self._counts.take(places))

@@ -3,47 +3,64 @@
 A text is its words between ASCII white space, with A-Z in lower case, and then one end token. The
 model reads each word as the byte-level subwords of a space and the word.
 
-Training takes every training document once. Documents are dealt by hash into shards; tasks train a
-copy of the weights on one shard each. After each wave of shards, what they counted is summed and
-their other changes are averaged. So the model follows from the documents, not from how they are
-split or from the size of the cluster.
+Training takes every training document. Documents are dealt by hash into shards; tasks train a copy
+of the weights on one shard each, and after each wave of shards the copies are averaged. So the
+model follows from the documents, not from how they are split or from the size of the cluster.
+Scoring shuffles no text: only the rare words of each are joined with their counts.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelrank.llm.attention import AttentionSettings, Trainer, initial_weights, token_probabilities
-from panelrank.llm.batches import offsets_of, split_words
-from panelrank.llm.corpus import DOC_ID, TEXT, store, whole_text
+from panelrank.llm.attention import AttentionSettings, Blocks, Network
+from panelrank.llm.batches import (
+    Columns,
+    annotate,
+    broadcast,
+    hashes_of,
+    list_lengths,
+    lists_of,
+    offsets_of,
+    pieces,
+    split_words,
+)
+from panelrank.llm.corpus import DOC_ID, TEXT, spread, store, whole_text
 from panelrank.llm.learning import Weights
-from panelrank.llm.lexicon import Lexicon, in_shards, read_shard
+from panelrank.llm.lexicon import Lexicon, Speller
 from panelrank.llm.vocabulary import Vocabulary, read_tokenizer
-from panelrank.llm.word_counts import count_words
-from panelrank.storage import intermediate_scope
+from panelrank.llm.word_counts import count_words, most_frequent
 
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 1_000_000
 SHARD_WORDS = 2_000_000
 WAVES = 3
 
-_SCORING_SHARD_BYTES = 16 << 20
+# Longer words are never held, which bounds the lexicon at some 60 bytes a word.
+_HELD_SUBWORDS = 16
+# A corpus of less than a shard is read several times, up to this many, to take as many steps.
+_MOST_EPOCHS = 6
+# Changes to weights are whole multiples of this, so that their sum does not depend on its order.
+_UNIT = 2.0**-24
+_WEIGHTS_PER_ROW = 512
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The attention weights, and the count and spelling of every word of the training documents."""
+    """The attention network, and the ``count`` of every ``word`` of the training documents."""
 
-    lexicon: Lexicon
-    weights: Weights
+    network: Network
+    words: DataFrame
+    lexicon: Broadcast[Lexicon]
     totals: "_Totals"
-    settings: AttentionSettings
 
     @classmethod
     def train(
@@ -57,63 +74,65 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from all rows, repeated ones as often as they come. A null text is empty.
 
-        Every task holds at most ``frequent_words`` words, beside those of its own shard; that
-        saves lookups and changes no result. Without any document the model keeps its initial
-        weights.
+        Every task holds at most ``frequent_words`` words; that saves work and changes no result.
+        Without any document the model finds all subwords about equally likely.
         """
-        counts = count_words(docs, lambda texts: split_words(texts)[0])
-        n_distinct, n_words = counts.agg(F.count("*"), F.sum("count")).first()
+        speller = Speller(Vocabulary(read_tokenizer(tokenizer_path)))
+        words = store(_spelled(count_words(docs, lambda texts: split_words(texts)[0]), speller))
+        n_distinct, n_words = words.agg(F.count("*"), F.sum("count")).first()
         totals = _Totals(docs.count(), n_words or 0, n_distinct)
-        vocabulary = Vocabulary(read_tokenizer(tokenizer_path))
-        lexicon = Lexicon.of(counts, totals.documents, vocabulary, frequent_words)
+        held = most_frequent(words.where(F.size("ids") <= _HELD_SUBWORDS), frequent_words)
+        lexicon = broadcast(docs.sparkSession, Lexicon(speller, held))
 
-        weights = initial_weights(lexicon.spelling.frequencies, settings)
+        network = Network.untrained(_subword_counts(words, totals, speller), settings)
         n_shards = math.ceil(totals.tokens / shard_words)
-        dealt = _dealt(docs, n_shards).drop(DOC_ID)
-        with intermediate_scope(docs.sparkSession):
-            entries = lexicon.known(lexicon.wanted(dealt))
-            for shards in _waves(n_shards, waves):
-                wave = in_shards(dealt, entries, shards)
-                weights = _train_wave(wave, len(shards), lexicon.frequent, weights, settings)
-        return cls(lexicon, weights, totals, settings)
+        dealt = docs.select(F.xxhash64(DOC_ID, TEXT).alias("draw"), whole_text())
+        for shards in _waves(n_shards, waves):
+            shard = F.pmod("draw", F.lit(n_shards)).cast("int") - shards.start
+            wave = dealt.where(shard.between(0, len(shards) - 1))
+            wave = wave.repartitionById(len(shards), shard)
+            epochs = min(max(shard_words // totals.tokens, 1), _MOST_EPOCHS)
+            network = _averaged(network, _changes(wave, network, lexicon, epochs), len(shards))
+        return cls(network, words.drop("ids"), lexicon, totals)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row for each row of ``docs``, whatever its id. A null text is empty.
+        """One row for each row of ``docs``, whatever its id; other columns are dropped.
 
-        ``score`` is the model's log10 probability of the text. ``base_score`` is that of its
-        ``n_tokens`` tokens by their training counts plus one half; ``n_known`` of them were among
-        the ``train_tokens`` training tokens.
+        ``score`` is the network's log10 probability of the whole text, however long; a null text is
+        empty. ``base_score`` is that of its ``n_tokens`` tokens by their training counts plus one
+        half; ``n_known`` of them were among the ``train_tokens`` training tokens.
         """
-        frequent, weights, settings = self.lexicon.frequent, self.weights, self.settings
-        added = StructType.fromDDL("n_tokens long, n_known long, logs double, score double")
-        schema = StructType([*docs.select(DOC_ID).schema.toNullable(), *added])
-
-        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece, read in read_shard(batches, frequent, settings.block):
-                logs = np.log10(token_probabilities(weights, read.blocks, settings.batch_blocks))
-                score = np.add.reduceat(logs.astype(np.float64), offsets_of(read.n_subwords)[:-1])
-                firsts = offsets_of(read.n_tokens)[:-1]
-                n_known = np.add.reduceat(read.counts > 0, firsts)
-                base = np.add.reduceat(np.log10(2 * read.counts + 1), firsts)
-                columns = [piece[DOC_ID], read.n_tokens.astype(np.int64), n_known, base, score]
-                yield pa.record_batch(columns, schema.names)
-
-        n_bytes = docs.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(n_bytes / _SCORING_SHARD_BYTES), cores)
-        dealt = _dealt(docs, n_shards)
-        wanted = self.lexicon.wanted(dealt)
-        entries = self.lexicon.known(wanted).unionByName(self.lexicon.unknown(wanted))
-        scored = in_shards(dealt, entries, range(n_shards)).mapInArrow(scores, schema)
+        lexicon, network = self.lexicon, broadcast(docs.sparkSession, self.network)
 
         # With everything doubled, a token's numerator is 2c + 1, and an unknown one adds nothing.
-        log_denominator = math.log10(2 * self.totals.tokens + self.totals.distinct_tokens + 1)
-        return scored.select(
+        def compute(piece: pa.RecordBatch) -> Columns:
+            subwords, n_words, hashes, counts = lexicon.value.read(piece[TEXT])
+            logs = network.value.log_probabilities(_blocks(subwords, network.value))
+            score = np.add.reduceat(logs, subwords.offsets.to_numpy()[:-1]) / math.log(10)
+            rows = np.repeat(np.arange(len(piece)), n_words)
+            held_logs = np.bincount(rows, np.log10(2 * counts + 1), len(piece))
+            n_others = np.bincount(rows[counts == 0], minlength=len(piece))
+            others = lists_of(hashes[counts == 0].view(np.int64), offsets_of(n_others))
+            return n_words, n_words - n_others, held_logs, score, others
+
+        added = "n_words long, n_held long, held_logs double, score double, others array<long>"
+        scored = annotate(docs.select(DOC_ID, TEXT), compute, added).drop(TEXT)
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
+        rare = (
+            scored.select("row", F.explode("others").alias("word"))
+            .join(self.words.hint("shuffle_hash"), "word")
+            .groupBy("row")
+            .agg(F.expr("count(*) AS n_rare"), F.expr("sum(log10(2 * count + 1)) AS rare_logs"))
+        )
+        totals = self.totals
+        logs = F.expr("held_logs + coalesce(rare_logs, 0)") + math.log10(2 * totals.documents + 1)
+        log_denominator = math.log10(2 * totals.tokens + totals.distinct_tokens + 1)
+        return scored.join(rare, "row", "left").select(
             DOC_ID,
-            "n_tokens",
-            "n_known",
-            F.lit(self.totals.tokens).cast("long").alias("train_tokens"),
-            (F.col("logs") - F.col("n_tokens") * log_denominator).alias("base_score"),
+            F.expr("n_words + 1 AS n_tokens"),
+            F.expr(f"n_held + coalesce(n_rare, 0) + {int(totals.documents > 0)} AS n_known"),
+            F.lit(totals.tokens).cast("long").alias("train_tokens"),
+            (logs - (F.col("n_words") + 1) * log_denominator).alias("base_score"),
             "score",
         )
 
@@ -134,9 +153,27 @@ class _Totals(NamedTuple):
         return self.distinct_words + (self.documents > 0)
 
 
-def _dealt(docs: DataFrame, n_shards: int) -> DataFrame:
-    draws = docs.select(DOC_ID, F.xxhash64(DOC_ID, TEXT).alias("draw"), whole_text())
-    return draws.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
+def _spelled(counts: DataFrame, speller: Speller) -> DataFrame:
+    """Each counted word as its hash, with its subword ``ids``."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            hashes, ids = hashes_of(piece[TEXT]).view(np.int64), speller.ids_of(piece[TEXT])
+            yield pa.record_batch([hashes, piece["count"], ids], ["word", "count", "ids"])
+
+    words = spread(counts.withColumnRenamed("word", TEXT))
+    return words.mapInArrow(spell, "word long, count long, ids array<int>")
+
+
+def _subword_counts(words: DataFrame, totals: _Totals, speller: Speller) -> np.ndarray:
+    by_id = words.select(F.explode("ids").alias("id"), "count").groupBy("id").sum("count").toArrow()
+    counts = np.zeros(speller.end_id + 1, np.int64)
+    counts[by_id[0].to_numpy()], counts[speller.end_id] = by_id[1].to_numpy(), totals.documents
+    return counts
+
+
+def _blocks(subwords: pa.ListArray, network: Network) -> Blocks:
+    return Blocks.of(subwords.flatten().to_numpy(), list_lengths(subwords), network.settings.block)
 
 
 def _waves(n_shards: int, waves: int) -> list[range]:
@@ -146,30 +183,39 @@ def _waves(n_shards: int, waves: int) -> list[range]:
     return [range(1), *later] if n_shards else []
 
 
-def _train_wave(
-    wave: DataFrame, shards: int, frequent: pa.Table, weights: Weights, settings: AttentionSettings
-) -> Weights:
-    """The weights plus the shards' changes to them: the sum for counts, the mean for the rest."""
+def _changes(
+    wave: DataFrame, network: Network, lexicon: Broadcast[Lexicon], epochs: int
+) -> DataFrame:
+    """Per shard, the ``change`` that training on it makes to each ``row`` of the flat weights."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = [
+            pa.table({"draw": piece["draw"], "ids": lexicon.value.read(piece[TEXT]).subwords})
+            for piece in pieces(batches)
+        ]
+        if not read:
+            return
+        texts = pa.concat_tables(read).sort_by("draw")["ids"].combine_chunks()
+        trained = network.trained(_blocks(texts, network), epochs)
+        change = np.rint((_flat(trained.weights) - _flat(network.weights)) / _UNIT)
+        moved = np.flatnonzero(change.any(axis=1))
+        lists = lists_of(change[moved].ravel(), np.arange(len(moved) + 1) * _WEIGHTS_PER_ROW)
+        yield pa.record_batch([moved, lists], ["row", "change"])
+
+    return wave.mapInArrow(train, "row long, change array<float>")
 
-    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(weights, settings)
-        for _, read in read_shard(batches, frequent, settings.block):
-            trainer.learn(read.blocks)
-        change = _flat(trainer.weights) - _flat(weights)
-        moved = np.flatnonzero(change)
-        yield pa.record_batch([moved, change[moved]], ["weight", "change"])
 
-    by_shard = wave.mapInArrow(changes, "weight long, change double")
-    totals = store(by_shard.groupBy("weight").agg(F.sum("change").alias("change"))).toArrow()
-    summed = np.zeros_like(_flat(weights))
-    summed[totals["weight"].to_numpy()] = totals["change"].to_numpy()
-    parts = np.split(summed, offsets_of([values.size for values in weights.values()])[1:-1])
-    trained = {}
-    for (name, values), part in zip(weights.items(), parts):
-        change = part if name == "emissions" else part / shards
-        trained[name] = (values + change.reshape(values.shape)).astype(values.dtype)
-    return trained
+def _averaged(network: Network, changes: DataFrame, n_shards: int) -> Network:
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("change"))))
+    totals = store(changes.groupBy("row").agg(total.alias("change"))).toArrow()
+    summed = totals["change"].combine_chunks().flatten().to_numpy().reshape(-1, _WEIGHTS_PER_ROW)
+    flat = _flat(network.weights)
+    flat[totals["row"].to_numpy()] += np.rint(summed) * _UNIT / n_shards
+    parts = np.split(flat.ravel(), np.cumsum([own.size for own in network.weights.values()]))
+    named = zip(network.weights.items(), parts)
+    return replace(network, weights={name: part.reshape(own.shape) for (name, own), part in named})
 
 
 def _flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([values.ravel() for values in weights.values()])
+    values = np.concatenate([own.ravel() for own in weights.values()])
+    return np.pad(values, (0, -len(values) % _WEIGHTS_PER_ROW)).reshape(-1, _WEIGHTS_PER_ROW)

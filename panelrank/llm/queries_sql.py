@@ -5,6 +5,21 @@ _LOWER_CASE = """translate(coalesce(text, ''),
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+')"
 
+# DuckDB has no crc32 of its own; register zlib's under that name.
+WORD_FREQUENCY_SCORES = f"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(words, '')) AS token
+    FROM (SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, {_SPACED_WORDS} AS words
+          FROM documents)
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+corpus AS (SELECT sum(c)::BIGINT AS train_tokens, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (train_tokens + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), corpus
+GROUP BY doc_id, held_out, train_tokens
+"""
+
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 
@@ -52,6 +53,7 @@ def in_document_order(rows: Iterable[tuple[int | None, str | None]]) -> list[tup
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the corpus tables of a folder."""
     with duckdb.connect() as connection:
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(sql).to_arrow_table()

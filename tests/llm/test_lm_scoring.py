@@ -1,110 +1,129 @@
 """The attention model and the scores of documents, against plain counts and held-out text."""
 
 import math
+import os
 import random
+import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
-from panelrank.llm.attention import (
-    AttentionSettings,
-    Blocks,
-    Trainer,
-    _Pass,
-    initial_weights,
-    token_probabilities,
-)
+from panelrank.llm import queries
+from panelrank.llm.attention import AttentionSettings, Blocks, Network, Pass
+from panelrank.llm.corpus import in_fold, read_table
 from panelrank.llm.lm_scoring import LanguageModel
-from panelrank.llm.spelling import SpellingModel
-from panelrank.session import local_frame
-from tests.llm.building import documents, prose
+from panelrank.llm.queries_sql import WORD_FREQUENCY_SCORES
+from tests.comparing import assert_same_rows
+from tests.llm.building import documents, prose, run_sql
+from tests.llm.test_bpe import library_ids
 
-SETTINGS = AttentionSettings(block=4, batch_blocks=64)
+SETTINGS = AttentionSettings(width=6, block=4, branching=3, batch_blocks=2)
 END = 9
 
 
 @pytest.fixture
-def weights() -> dict:
+def network() -> Network:
+    """A small network with random weights in double precision."""
     rng = np.random.default_rng(22)
-    start = initial_weights(np.full(END + 1, 0.1), SETTINGS)
-    return {name: values + rng.uniform(0, 0.3, values.shape) for name, values in start.items()}
+    start = Network.untrained(np.arange(END + 1) ** 2, SETTINGS)
+    noisy = {name: own + rng.normal(0, 0.3, own.shape) for name, own in start.weights.items()}
+    return replace(start, weights=noisy)
 
 
-def blocks_of(*texts: list[int]) -> Blocks:
-    ids = np.concatenate([[*text, END] for text in texts])
-    lengths = np.array([len(text) + 1 for text in texts])
-    return Blocks.of(ids, np.full(len(ids), 0.1, np.float32), lengths, SETTINGS.block)
+def blocks_of(*texts: list[int], end: int = END, size: int = SETTINGS.block) -> Blocks:
+    ids = np.concatenate([[*text, end] for text in texts])
+    return Blocks.of(ids, np.array([len(text) + 1 for text in texts]), size)
 
 
-def test_every_token_is_scored_once_from_the_earlier_tokens_of_its_window(weights):
+def test_every_token_is_scored_once_from_the_earlier_tokens_of_its_window(network):
+    weights, tree = network.weights, network.tree
+
+    def softmax(logits: np.ndarray) -> np.ndarray:
+        return np.exp(logits) / np.exp(logits).sum()
+
     def one_at_a_time(text: list[int], at: int) -> float:
         seen = weights["embeddings"][[END, *text][max(at // 4 * 4 - 4, 0) : at + 1]]
         bias = weights["distance_bias"][: len(seen)][::-1]
-        attention = np.exp(seen @ (seen[-1] @ weights["query"]) + bias)
-        own, attended = weights["output"]
-        logits = seen[-1] @ own + attention @ seen / attention.sum() @ attended
-        gates = np.exp(logits + weights["output_bias"])
-        learned = weights["emissions"][[*text, END][at]] / weights["emissions"].sum(axis=0)
-        return gates @ [*learned, 0.1] / gates.sum()
+        attended = softmax(seen @ (seen[-1] @ weights["query"]) + bias) @ seen
+        hidden = [*np.maximum(seen[-1] + attended @ weights["output"], 0)[:-1], 1]
+        target = [*text, END][at]
+        path = list(zip(tree.nodes[:, target], tree.branches[:, target]))[: tree.depths[target]]
+        return math.prod(softmax(hidden @ weights["branches"][node])[taken] for node, taken in path)
 
     rng = random.Random(23)
     texts = [rng.choices(range(END), k=length) for length in (21, 0, 3, 8)]
     expected = [one_at_a_time(text, at) for text in texts for at in range(len(text) + 1)]
-    assert token_probabilities(weights, blocks_of(*texts), batch_blocks=2) == approx(expected)
+    assert np.exp(network.log_probabilities(blocks_of(*texts))) == approx(expected)
 
 
-def test_the_probabilities_of_the_next_token_sum_to_one(weights):
+def test_the_probabilities_of_the_next_token_sum_to_one(network):
     texts = [[3, 1, 4, 1, 5, following] for following in range(END + 1)]
-    assert token_probabilities(weights, blocks_of(*texts), 64)[5::7].sum() == approx(1)
+    assert np.exp(network.log_probabilities(blocks_of(*texts)))[5::7].sum() == approx(1)
+
 
+def test_shuffled_batches_hold_every_token_once_with_its_context(network):
+    rng = random.Random(28)
+    blocks = blocks_of(*[rng.choices(range(END), k=length) for length in (700, 0, 5, 333)])
+    batches = blocks.shuffled(64, np.random.default_rng(29))
+    logs = np.concatenate([Pass(network, batch).choices.log_probabilities() for batch in batches])
+    assert np.sort(logs) == approx(np.sort(network.log_probabilities(blocks)))
 
-def test_gradients_equal_finite_differences(weights):
-    blocks = blocks_of([3, 1, 4, 1, 5, 2, 6, 5, 3], [2, 7])
-    dense, by_input, _ = _Pass(weights, weights["emissions"].sum(axis=0), blocks).backward()
-    by_embedding = np.zeros_like(weights["embeddings"])
-    np.add.at(by_embedding, blocks.inputs.T, by_input.mT)
+
+def test_gradients_equal_finite_differences(network):
+    blocks, weights = blocks_of([3, 1, 4, 1, 5, 2, 6, 5, 3], [2, 7]), network.weights
+    found = Pass(network, blocks).backward()
+    sparse = {name: np.zeros_like(weights[name]) for name in ("embeddings", "branches")}
+    sparse["embeddings"][found.ids], sparse["branches"][found.nodes] = found.by_id, found.by_node
 
     def loss(name: str, step: np.ndarray) -> float:
-        return -np.log(token_probabilities(weights | {name: weights[name] + step}, blocks, 9)).sum()
+        moved = replace(network, weights=weights | {name: weights[name] + step})
+        return -moved.log_probabilities(blocks).sum()
 
-    for name, gradient in (dense | {"embeddings": by_embedding}).items():
+    for name, gradient in (found.dense | sparse).items():
         step = np.random.default_rng(24).normal(0, 1e-6, gradient.shape)
         assert (loss(name, step) - loss(name, -step)) / 2 == approx((gradient * step).sum(), 1e-4)
 
 
 def test_attention_learns_what_the_previous_token_cannot_tell():
     rng = random.Random(25)
-    trainer = Trainer(initial_weights(np.full(END + 1, 0.1), SETTINGS), SETTINGS)
-    trainer.learn(blocks_of(*[[cue, 2, 2, cue + 3] for cue in rng.choices([0, 1], k=20_000)]))
+    texts = [[cue, 2, 2, cue + 3] for cue in rng.choices([0, 1], k=20_000)]
+    untrained = Network.untrained(np.ones(END + 1), replace(SETTINGS, batch_blocks=64))
     asked = blocks_of([0, 2, 2, 3], [1, 2, 2, 3])
-    right, wrong = token_probabilities(trainer.weights, asked, 9)[3::5]
-    assert right > 5 * wrong
+    right, wrong = np.exp(untrained.trained(blocks_of(*texts)).log_probabilities(asked))[3::5]
+    assert right > 0.9 and wrong < 0.1
+
 
+def test_held_out_scores_rest_on_word_order_and_on_context(spark, data_root):
+    docs = read_table(spark, os.path.join(data_root, "sf0.1"), "documents")
+    model, unseen = LanguageModel.train(docs.where(~in_fold(1))), docs.where(in_fold(1))
 
-@pytest.mark.parametrize("so_far", [[0], [0, 2], [1, 3, 3, 3]], ids=["inner", "leaf", "off"])
-def test_spelling_is_a_distribution_over_going_on_and_starting_anew(spark, so_far):
-    def table(spellings: list, counts: list):
-        rows = zip(range(len(counts)), counts, spellings)
-        return local_frame(spark, rows, "word long, count long, ids array<int>")
+    def per_token(scoring: LanguageModel, rows) -> pd.Series:
+        totals = scoring.score(rows).toPandas().sum()
+        return totals / totals.n_tokens
 
-    opens_word = np.array([True, True, False, False])
-    model = SpellingModel.of(table([[0], [0, 2], [1, 2]], [5, 3, 2]), opens_word)
-    asked = table([[0], [1], so_far, [*so_far, 2], [*so_far, 3]], [0] * 5)
-    found = sorted(model.probabilities(asked).collect())
-    last = [row.following[-1] for row in found]
-    assert found[2].stopping * sum(last[:2]) + sum(last[3:]) == approx(1)
-    assert last[:2] == approx([(8 + 1.5) / 13, (2 + 1.5) / 13])
+    rng = random.Random(35)
+    texts = [row.text.split() for row in unseen.collect()]
+    shuffled = documents(spark, [(1, " ".join(rng.sample(words, len(words)))) for words in texts])
+    only_itself = np.append(0, np.full(2 * AttentionSettings.block - 1, -np.inf)).astype(np.float32)
+    blind = replace(model.network, weights=model.network.weights | {"distance_bias": only_itself})
+
+    plain = per_token(model, unseen)
+    assert plain.score > plain.base_score + 0.05
+    assert plain.score > per_token(model, shuffled).score + 0.05
+    assert plain.score > per_token(replace(model, network=blind), unseen).score + 0.5
 
 
 def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark):
     rng = random.Random(32)
     train = [(n, "the cat " * 3 + prose(rng, 40)) for n in range(50)]
-    rows = [*train, (100, prose(rng, 200))]
+    rows, settings = [*train, (100, prose(rng, 200))], AttentionSettings(batch_blocks=64)
 
     def scores(session, frequent_words: int) -> dict:
-        model = LanguageModel.train(documents(session, train), None, SETTINGS, frequent_words, 900)
+        model = LanguageModel.train(documents(session, train), None, settings, frequent_words, 900)
         return dict(model.score(documents(session, rows)).select("doc_id", "score").collect())
 
     small_batches = spark.newSession()
@@ -112,16 +131,13 @@ def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark):
     assert scores(small_batches, 5) == approx(scores(spark, 10_000))
 
 
-def test_the_learned_distributions_count_the_tokens_of_every_shard(spark):
+def test_every_shard_adds_to_the_averaged_model(spark):
     rng = random.Random(33)
-    docs = documents(spark, [(n, prose(rng, 40)) for n in range(60)])
-    # With the gates at rest, the distributions take about the same share of tokens in any shard.
-    settings = AttentionSettings(learning_rate=0, embedding_rate=0, batch_blocks=10_000)
-    whole, in_ten = (
-        LanguageModel.train(docs, None, settings, shard_words=size, waves=2).weights["emissions"]
-        for size in (10_000, 250)
-    )
-    assert in_ten.sum() == approx(whole.sum(), rel=0.2)
+    docs = documents(spark, [(n, f"{prose(rng, 40)} {n}") for n in range(60)])
+    model = LanguageModel.train(docs, shard_words=250, waves=2)
+    own_subwords = [library_ids(f" {n}")[-1] for n in range(60)]
+    squares = model.network.weights["embedding_squares"]
+    assert squares[own_subwords].min() > squares.min()
 
 
 def test_base_scores_equal_plain_counts_and_the_model_prefers_text_like_its_own(spark):
@@ -150,9 +166,23 @@ def test_base_scores_equal_plain_counts_and_the_model_prefers_text_like_its_own(
     by_id = {row.doc_id: row for row in found}
     assert by_id[100].score > by_id[100].base_score > by_id[101].score
 
+    for doc_id in (None, 0, 91, 101):
+        words = tokens(dict(rows)[doc_id])[:-1]
+        ids = [n for word in words for n in library_ids(f" {word.decode()}")]
+        blocks = blocks_of(ids, end=len(model.network.tree.depths) - 1, size=settings.block)
+        expected = model.network.log_probabilities(blocks).sum() / math.log(10)
+        assert by_id[doc_id].score == approx(expected, rel=1e-4)
+
 
 def test_a_model_of_no_documents_still_gives_finite_scores(spark):
     model = LanguageModel.train(documents(spark, []))
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()
     assert row[:5] == (1, 3, 0, 0, 0.0) and -math.inf < row.score < 0
     assert model.score(documents(spark, [])).count() == 0
+
+
+def test_the_job_equals_its_statement_and_holds_the_stated_fold_out(spark, small_market):
+    found = queries.language_model_scores(spark, small_market).toArrow()
+    ids = found["doc_id"].to_pylist()
+    assert found["held_out"].to_pylist() == [zlib.crc32(b"%d" % n) % 5 == 1 for n in ids]
+    assert_same_rows(found.drop(["score"]), run_sql(WORD_FREQUENCY_SCORES, small_market))
