@@ -2,129 +2,99 @@
 
 Texts are normalised to words: runs of ASCII letters, digits and anything outside ASCII, with A-Z in
 lower case. A *window* is a fixed number of consecutive words of a benchmark item, or all the words
-of a shorter item. The automaton holds every window, so one scan of a document finds them all, and
-nothing is shuffled.
+of a shorter item. One automaton holds every window. It is sent to each executor once and
+memory-mapped, and one scan of the documents finds all windows. No text is shuffled or stored.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelrank.llm.batches import Columns, annotate, offsets_of, runs_of
-from panelrank.llm.corpus import TEXT, store, whole_text
+from panelrank.llm.batches import Columns, annotate, list_lengths, lists_of, offsets_of, runs_of
+from panelrank.llm.corpus import TEXT
+from panelrank.llm.terms import term_bounds, term_hashes, with_terms
+from panelrank.llm.window_automaton import WindowAutomaton
+from panelrank.operators.groups import total_slices
+from panelrank.storage import distribute
 
 WINDOW_WORDS = 10
-AUTOMATON_BYTES = 1 << 19
+AUTOMATON_WORDS = 5_000_000
 
 _SPANS = "array<struct<start: int, stop: int>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<long>, hit_spans {_SPANS}"
-_SPACE = ord(" ")
-_NORMALISED = bytes(b if b > 0x7F or chr(b).isalnum() else _SPACE for b in range(256)).lower()
-
-_Item = tuple[int | None, str]
+_LONGEST_WINDOW = 1000
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_words: int = AUTOMATON_WORDS,
 ) -> DataFrame:
     """Add to every row what it has in common with the ``benchmark`` (``item_id``, ``text``).
 
     The columns are ``n_words``; ``n_hit``, the words inside any occurrence of a window; the sorted
     distinct ``item_ids`` of those windows; ``hit_spans``, the runs of hit words as code point
-    offsets ``[start, stop)`` into the original text; and ``contaminated``. A null text has no
-    words. An item with a null id hits words but is not listed. A question and its answer may be
-    one text, or two rows with one id.
-
-    Tasks receive no more benchmark text at once than ``automaton_bytes``, or one item; an automaton
-    takes several hundred times that in memory. A larger benchmark takes one scan for each such
-    share, with the same result.
+    offsets ``[start, stop)`` into the original text; and ``contaminated``. Texts are scanned whole,
+    however long, and repeated rows each on their own. A null text has no words. An item with a null
+    id hits words but is not listed. A question and its answer may be one text, or two rows with one
+    id. An empty benchmark contaminates nothing, and no documents give no rows.
+
+    The automaton is compiled where the job is submitted, from at most ``automaton_words`` words and
+    one more item: by default some 30 MB of text, which needs about 1 GB of memory. A still larger
+    benchmark is compiled in sections, which run side by side within the same single scan.
     """
-    if window_words < 1:
-        raise ValueError(f"a window needs at least one word, not {window_words}")
-    rows = docs.withColumns(
-        {"item_ids": F.array().cast("array<long>"), "hit_spans": F.array().cast(_SPANS)}
+    if not 1 <= window_words <= _LONGEST_WINDOW:
+        raise ValueError(f"a window has from 1 to {_LONGEST_WINDOW} words, not {window_words}")
+    files = [
+        distribute(docs.sparkSession, "automaton", _compiled(items, window_words).to_bytes())
+        for items in _sections(benchmark, automaton_words)
+    ]
+    found = annotate(docs, partial(_findings, files), _FINDINGS)
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
+
+
+def _sections(benchmark: DataFrame, max_words: int) -> Iterator[pa.Table]:
+    hashed = with_terms(benchmark.select("item_id", TEXT)).selectExpr(
+        "bigint(item_id) AS item_id", "terms", "spark_partition_id() AS slice"
     )
-    for number, items in enumerate(_shares(benchmark, automaton_bytes)):
-        rows = store(rows) if number else rows
-        rows = annotate(rows, _Scanner(items, window_words), _FINDINGS, ["item_ids", "hit_spans"])
-    return rows.withColumn("contaminated", F.col("n_hit") > 0)
-
-
-def _shares(benchmark: DataFrame, max_bytes: int) -> Iterator[list[_Item]]:
-    items, size = [], 0
-    for item_id, text in benchmark.select("item_id", whole_text()).toLocalIterator():
-        n_bytes = len(text.encode())
-        if items and size + n_bytes > max_bytes:
-            yield items
-            items, size = [], 0
-        items.append((item_id, text))
-        size += n_bytes
-    yield items
-
-
-class _Scanner:
-    """Scans documents for the windows of some items, adding to what earlier scans found."""
-
-    def __init__(self, items: list[_Item], window_words: int) -> None:
-        self._items = items
-        self._window_words = window_words
-
-    def __call__(self, piece: pa.RecordBatch) -> Columns:
-        texts = piece[TEXT].cast(pa.binary()).to_pylist()
-        earlier = piece["item_ids"].to_pylist(), piece["hit_spans"].to_pylist()
-        return list(zip(*map(self._scan, texts, *earlier)))
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self._items:
-            words = text.encode().translate(_NORMALISED).split()
-            size = min(len(words), self._window_words)
-            for first in range(len(words) - size + 1 if words else 0):
-                owners[_spaced(words[first : first + size]), size].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (window, size), item_ids in owners.items():
-            automaton.add_word(window, (size, frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
-
-    def _scan(self, text: bytes, item_ids: list[int], spans: list[dict]) -> tuple:
-        normalised = text.translate(_NORMALISED)
-        words = normalised.split()
-        matches = list(self._automaton.iter(_spaced(words))) if len(self._automaton) else []
-        if not matches and not spans:
-            return len(words), 0, [], []
-
-        starts, stops = _word_bounds(normalised)
-        hit = np.zeros(len(words), bool)
-        for span in spans:
-            hit[slice(*np.searchsorted(starts, [span["start"], span["stop"]]))] = True
-        spaces = offsets_of([len(word) + 1 for word in words])
-        words_before = np.searchsorted(spaces, [closing_space for closing_space, _ in matches])
-        for stop, (_, (size, _)) in zip(words_before.tolist(), matches):
-            hit[stop - size : stop] = True
-
-        found = set(item_ids).union(*{owners for _, (_, owners) in matches})
-        first, after = runs_of(hit)
-        runs = zip(starts[first].tolist(), stops[after - 1].tolist())
-        return len(words), int(hit.sum()), sorted(found), list(runs)
-
-
-def _spaced(words: list[bytes]) -> str:
-    """Words between single spaces, so that only whole words match. Each byte is one letter."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _word_bounds(normalised: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's code point offsets, which normalising byte by byte has left as they were."""
-    data = np.frombuffer(normalised, np.uint8)
-    return runs_of(data[data & 0xC0 != 0x80] != _SPACE)
+    items = total_slices(hashed, [], ["slice"], {"words_before": F.size("terms")})
+    section = F.expr(f"words_before DIV {max_words}")
+    for (number,) in items.select(section).distinct().collect():
+        yield items.where(section == number).toArrow()
+
+
+def _compiled(items: pa.Table, window_words: int) -> WindowAutomaton:
+    terms, ids = items["terms"].combine_chunks(), items["item_id"]
+    item_ids = np.ma.masked_array(ids.fill_null(0).to_numpy(), ids.is_null().to_numpy())
+    hashes = terms.flatten().to_numpy().view(np.uint64)
+    return WindowAutomaton.compile(hashes, list_lengths(terms), item_ids, window_words)
+
+
+def _findings(files: Sequence[str], piece: pa.RecordBatch) -> Columns:
+    hashes, n_words = term_hashes(piece[TEXT])
+    bounds = offsets_of(n_words)
+    opening, held = np.zeros(len(hashes) + 1, np.int64), [np.empty((2, 0), np.int64)]
+    for name in files:
+        automaton = WindowAutomaton.open(SparkFiles.get(name))
+        matches = automaton.scan(hashes, n_words)
+        np.add.at(opening, matches.stops - matches.sizes, 1)
+        np.add.at(opening, matches.stops, -1)
+        rows = np.searchsorted(bounds, matches.stops) - 1
+        rows, windows = np.divmod(np.unique(rows << 32 | matches.windows), 1 << 32)
+        item_ids, counts = automaton.owners_of(windows)
+        held.append([np.repeat(rows, counts), item_ids])
+
+    is_hit = np.cumsum(opening[:-1]) > 0
+    n_hit, spans = np.diff(offsets_of(is_hit)[bounds]), [[] for _ in n_words]
+    for row in np.flatnonzero(n_hit).tolist():
+        starts, stops = term_bounds(piece[TEXT][row].as_buffer().to_pybytes())
+        first, after = runs_of(is_hit[bounds[row] : bounds[row + 1]])
+        spans[row] = list(zip(starts[first].tolist(), stops[after - 1].tolist()))
+    rows, item_ids = np.unique(np.hstack(held), axis=1)
+    return n_words, n_hit, lists_of(item_ids, np.searchsorted(rows, range(len(bounds)))), spans

@@ -3,15 +3,22 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from panelrank.llm import queries
+from panelrank.llm.batches import scramble
 from panelrank.llm.decontamination import find_contamination
 from panelrank.llm.queries_sql import BENCHMARK_OVERLAP
+from panelrank.llm.window_automaton import WindowAutomaton
 from panelrank.session import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.building import assert_given_columns_are_kept, documents, run_sql
 
+SEQUENCES = st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=6)
+
 
 def benchmark(spark, items):
     return local_frame(spark, items, "item_id bigint, text string")
@@ -34,8 +41,8 @@ def brute_force(text: str | None, items: list[tuple], size: int) -> tuple:
     return len(words), len(hit), sorted(found - {None}), bool(hit)
 
 
-@pytest.mark.parametrize("automaton_bytes", [10**6, 70], ids=["one automaton", "several"])
-def test_hits_equal_a_brute_force_search(spark, automaton_bytes):
+@pytest.mark.parametrize("automaton_words", [10**6, 15], ids=["one automaton", "in sections"])
+def test_hits_equal_a_brute_force_search(spark, automaton_words):
     rng = random.Random(4)
 
     def text(count: int) -> str:
@@ -46,7 +53,7 @@ def test_hits_equal_a_brute_force_search(spark, automaton_bytes):
     items += [(None, "b b b"), (20, None), (21, "?!"), items[0]]
     rows = [(n, text(rng.randint(0, 60))) for n in range(60)]
     rows += [(None, None), (70, ""), (71, text(20_000)), rows[5]]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), 4, automaton_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), 4, automaton_words)
     found = found.collect()
     assert len(found) == len(rows) and {row.contaminated for row in found} == {True, False}
     assert_given_columns_are_kept(found)
@@ -55,6 +62,42 @@ def test_hits_equal_a_brute_force_search(spark, automaton_bytes):
         assert actual == brute_force(row.text, items, 4)
 
 
+@settings(max_examples=300, deadline=None)
+@given(SEQUENCES, SEQUENCES, st.integers(1, 6))
+def test_the_automaton_reports_every_occurrence_of_every_window(items, texts, window):
+    def flat(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        words = np.array([word for sequence in sequences for word in sequence], np.uint64)
+        return scramble(words), np.array(list(map(len, sequences)), np.int64)
+
+    texts = [*texts, [3], [word for part in [*items, *texts] for word in part] * 5]
+    expected, before = set(), 0
+    for text in texts:
+        for item_id, item in enumerate(items):
+            size = min(len(item), window)
+            windows = [item[n : n + size] for n in range(len(item) - size + 1) if item]
+            stops = [n for n in range(size, len(text) + 1) if text[n - size : n] in windows]
+            expected |= {(before + stop, size, item_id) for stop in stops}
+        before += len(text)
+
+    automaton = WindowAutomaton.compile(*flat(items), np.ma.arange(len(items)), window)
+    stops, sizes, windows = automaton.scan(*flat(texts))
+    owners, counts = automaton.owners_of(windows)
+    assert set(zip(stops.repeat(counts), sizes.repeat(counts), owners)) == expected
+
+
+def test_a_benchmark_of_20_megabytes_takes_one_scan_of_the_unstored_texts(spark, capsys):
+    words = "transform(sequence(1, 50), n -> conv(xxhash64(id, n) % 250000 + 2000000, 10, 36))"
+    items = spark.range(70_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 20e6
+    leaked = " ".join(items.where("item_id = 69999").first().text.split()[7:19])
+
+    found = find_contamination(documents(spark, [(1, f"so {leaked} it is"), (2, "clean")]), items)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "FileScan" not in plan
+    assert sorted(found.select("n_hit", "item_ids").collect()) == [(0, []), (12, [69_999])]
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "Ünï 😀 intro. WHAT is -- two   plus two? Filler. Four (4)!"
     items = [(7, "What is two plus two"), (7, "four: 4")]
