@@ -1,49 +1,72 @@
-"""Approximate search for the largest inner products, with hash-prefix forests.
+"""Approximate search for the largest inner products, with a hash-prefix forest.
 
-Each tree gives every vector a string of random-hyperplane bits and keeps those strings sorted. A
-query descends every tree to its longest matching prefix. All trees then ascend together, a bit at a
-time, until they have gathered enough candidates, and these are scored exactly (Bawa, Condie and
-Ganesan, "LSH Forest", 2005).
+Each tree gives every vector a long string of random-hyperplane bits, and is the sorted array of
+those strings (Bawa, Condie and Ganesan, "LSH Forest", 2005). The arrays are cut into *ranges* of
+bounded size, and a query goes only to the ranges that its prefixes cover:
 
-Rows are dealt by id into shards of bounded size, each with a forest of its own, so a vector with
-very many copies is spread like any other. Queries visit every shard in blocks. How many candidates
-are enough depends on the data, and is measured against brute force on a sample of the queries.
+1. It *descends* every tree to its own range, and learns how many rows share each of its prefixes.
+2. It *ascends* all trees together, to the longest prefix that gathers enough candidates. How many
+   are enough depends on the data, and is measured against brute force on a sample of the queries.
+3. It visits the ranges under those prefixes, where its candidates are scored exactly.
+
+Where vectors form clusters, a query meets about one range per tree, however many rows there are.
+Vectors that are spread evenly in many dimensions need short prefixes, as they do in any index.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from panelrank.llm.batches import ranges
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from panelrank.llm.batches import broadcast, lists_of, offsets_of
+from panelrank.llm.corpus import spread, store
+from panelrank.llm.forest import (
+    HASH_BITS,
+    KEY_BITS,
+    Hyperplanes,
+    Vectors,
+    best_matches,
+    matching_rows,
+    matrix_of,
+)
+from panelrank.operators.groups import joinable_summary, number_rows, top_rows
+from panelrank.session import local_frame
 from panelrank.sizes import shuffle_partitions
 
-HASH_BITS = 32
-
-_FOUND = "query_id long, vec_id long, score double, effort long"
-_QUERIES_AT_ONCE = 256
+log = logging.getLogger(__name__)
 
-# For one query: the rows found, their scores, and the candidates it takes to reach each.
-_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Tasks hold 16 bytes per range and tree. Beyond this many, ranges grow instead.
+_MOST_RANGES = 1 << 18
+# The borders of the ranges are fitted to a sample of this many rows for each.
+_SAMPLE_PER_RANGE = 32
+_RANGE = ["tree", "range"]
+_MATCH = ["query_id", "vec_id", "score"]
+_MATCH_SCHEMA = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of the index.
 
-    A task holds about ``shard_rows`` vectors and ``block_queries`` queries. The candidates per
-    query and shard are the fewest that reach ``target_recall`` on ``sample_queries`` queries.
+    A task holds about ``range_rows`` vectors and ``block_queries`` queries. Each tree takes one
+    shuffle of the vectors, and ``trees_at_once`` of them are on disk together. The candidates per
+    query are the fewest that reach ``target_recall`` on ``sample_queries`` queries.
     """
 
-    trees: int = 128
-    shard_rows: int = 16_384
-    block_queries: int = 16_384
+    trees: int = 12
+    range_rows: int = 8192
+    block_queries: int = 8192
+    trees_at_once: int = 3
     target_recall: float = 0.96
-    sample_queries: int = 128
+    sample_queries: int = 256
     seed: int = 42
 
 
@@ -52,107 +75,195 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` best matches found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both frames have ``vec_id`` and ``embedding``. The score is the inner product in double
-    precision. Ranks start at 1, ties go to the smaller id, and no query matches its own id. With
-    fewer than ``k`` other rows, all are returned.
+    Both frames have ``vec_id`` and ``embedding``; other columns are ignored. The score is the inner
+    product in double precision. Ranks start at 1, ties go to the smaller id, and no query matches
+    its own id. With fewer than ``k`` other rows, all are returned; an empty table gives no rows.
 
     Null ids take no part, nor do vectors that are null, zero or have a null or non-finite
-    component. Of an id's several vectors the least counts. Only vectors of one length match.
+    component. Of an id's several vectors the least counts. Only vectors of one length match. Of the
+    copies of a vector, only the ``k + 1`` with the least ids can be anyone's match, so they stand
+    for all the others in the index.
     """
     if k < 1:
         raise ValueError(f"at least one neighbour must be asked for, not {k}")
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = math.ceil(vectors.count() / settings.shard_rows) or 1
-    blocks = math.ceil(queries.count() / settings.block_queries) or 1
-
-    sample = queries.orderBy(F.xxhash64("vec_id")).limit(settings.sample_queries)
-    exact = _search(vectors, sample, shards, 1, k, settings, Forest.brute_force)
-    enough = exact.agg(F.percentile("effort", settings.target_recall)).first()[0]
-    candidates = max(math.ceil(enough or settings.shard_rows), k + 1)
-
-    def ascend(forest: Forest, ids: np.ndarray, block: np.ndarray, k: int) -> Iterator[_Found]:
-        return forest.search(ids, block, k, candidates)
-
-    return _search(vectors, queries, shards, blocks, k, settings, ascend).drop("effort")
-
-
-class Forest:
-    """The trees over one shard: per tree, the sorted hash strings and the row of each."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings) -> None:
-        self.ids, self.vectors = ids, vectors
-        # Centring shifts all scores of a query alike. One more coordinate then gives all rows the
-        # same norm, so that the smallest angle is the largest inner product.
-        centred = _scaled(vectors - vectors.mean(axis=0), axis=None)
-        squares = np.square(centred).sum(axis=1)
-        lifted = np.column_stack([centred, np.sqrt(squares.max() - squares)])
-        shape = (settings.trees, lifted.shape[1], HASH_BITS)
-        self._planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        self._hashes = self._hash(lifted)
-        self._rows = np.argsort(self._hashes, axis=1).astype(np.int32)
-        self._sorted = np.take_along_axis(self._hashes, self._rows, axis=1)
-
-    def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, candidates: int
-    ) -> Iterator[_Found]:
-        """Per query, the best ``k`` among at least ``candidates`` rows with the longest matches."""
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            paths = self._descend(self._hash(_scaled(queries[some], axis=1)))
-            for own_id, query, starts, sizes in zip(ids[some], queries[some], *paths):
-                rows = self._ascend(starts, sizes, candidates)
-                best, scores = self._best(own_id, query, rows, k)
-                yield best, scores, np.full(len(best), len(rows))
-
-    def brute_force(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[_Found]:
-        """Per query, the true best ``k``, and the least ``candidates`` that would find each."""
-        everything = np.arange(len(self.ids))
-        for own_id, query, hashes in zip(ids, queries, self._hash(_scaled(queries, axis=1)).T):
-            best, scores = self._best(own_id, query, everything, k)
-            _, unmatched_bits = np.frexp((self._hashes ^ hashes[:, None]).min(axis=0))
-            yield best, scores, np.searchsorted(np.sort(unmatched_bits), unmatched_bits[best]) + 1
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of hash strings per tree. Queries have 0 in the added coordinate."""
-        sides = (vectors @ planes[: vectors.shape[1]] > 0 for planes in self._planes)
-        return np.array([np.packbits(bits).view(">u4") for bits in sides], np.uint32)
-
-    def _descend(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of the matching range, by query, number of bits ignored and tree."""
-        ignored = (2 ** np.arange(HASH_BITS + 1) - 1).astype(np.uint32)
-        starts, stops = [], []
-        for tree, (strings, own) in enumerate(zip(self._sorted, hashes[:, :, None])):
-            starts.append(tree * len(strings) + np.searchsorted(strings, own & ~ignored, "left"))
-            stops.append(tree * len(strings) + np.searchsorted(strings, own | ignored, "right"))
-        starts = np.stack(starts, axis=2)
-        return starts, np.stack(stops, axis=2) - starts
-
-    def _ascend(self, starts: np.ndarray, sizes: np.ndarray, candidates: int) -> np.ndarray:
-        gathered = np.zeros(len(self.ids), bool)
-        candidates = min(candidates, len(gathered))
-        for level in range(np.searchsorted(sizes.sum(axis=1), candidates), HASH_BITS + 1):
-            gathered[self._rows.take(ranges(starts[level], sizes[level]))] = True
-            if np.count_nonzero(gathered) >= candidates:
-                break
-        return np.flatnonzero(gathered)
-
-    def _best(
-        self, own_id: int, query: np.ndarray, rows: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows[self.ids[rows] != own_id]
-        # Unlike a matrix product, this sums every row in the same order, so that copies tie.
-        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-        if len(rows) > k:
-            high = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[high], scores[high]
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[order], scores[order]
-
-
-def _scaled(vectors: np.ndarray, axis: int | None) -> np.ndarray:
-    """Vectors in single precision, whatever their magnitude; hashes need only their direction."""
-    largest = np.abs(vectors).max(axis=axis, keepdims=True)
-    return (vectors / np.where(largest > 0, largest, 1)).astype(np.float32)
+    vectors, queries, size = _usable(vectors), _usable(queries), F.size("embedding").alias("length")
+    norm = F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))")
+    kinds = vectors.groupBy(size).agg(F.max(norm)).join(queries.select(size).distinct(), "length")
+
+    found = local_frame(vectors.sparkSession, [], f"{_MATCH_SCHEMA}, place long")
+    for length, largest_norm in kinds.collect():
+        planes = Hyperplanes(settings.trees, length, settings.seed)
+        rows, asking = (_one_per_id(side).where(size == length) for side in (vectors, queries))
+        rows = top_rows(rows, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+        indexed = store(_with_keys(rows, planes, largest_norm))
+        asking = store(_with_keys(asking, planes, 0))
+        if not asking.isEmpty():
+            found = found.union(_Forest(indexed, settings).search(asking, k))
+    return found.selectExpr("query_id", "int(place + 1) AS rank", "vec_id", "score")
+
+
+class _Forest:
+    """Rows with their ``keys``, and per tree the keys at which a new range starts."""
+
+    def __init__(self, indexed: DataFrame, settings: ForestSettings) -> None:
+        self._indexed, self._settings = indexed, settings
+        range_rows = max(settings.range_rows, math.ceil(indexed.count() / _MOST_RANGES))
+        stride = math.ceil(range_rows / _SAMPLE_PER_RANGE)
+        sample = indexed.where(F.xxhash64("vec_id") % stride == 0)
+        keys = sample.select(F.posexplode("keys").alias("tree", "key"))
+        starting = number_rows(keys, ["tree"], ["key"], "place").where(
+            f"place > 0 AND place % {math.ceil(range_rows / stride)} = 0"
+        )
+        self._borders = broadcast(indexed.sparkSession, self._by_tree(starting, "place", "key"))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The best matches of queries with ``keys``, each with its ``place`` from 0."""
+        gathered = self._descend(queries)
+        # Then at least one tree holds enough rows besides the query's own.
+        enough = max(self._enough_candidates(queries, gathered, k), self._settings.trees * (k + 1))
+        log.info("gathering %d candidates per query, over all trees", enough)
+        length = f"greatest(size(filter(gathered, n -> n >= {enough})) - 1, 0)"
+        ignored = F.expr(f"shiftright({2**KEY_BITS - 1}L, {length})")
+        ascended = queries.join(gathered, "vec_id").withColumn("ignored", ignored)
+        return self._score(self._visits(ascended.drop("gathered")), k)
+
+    def _descend(self, queries: DataFrame) -> DataFrame:
+        """Per query, the rows ``gathered`` over all trees by each length of prefix."""
+        rows = store(self._placed(self._indexed).drop("embedding", "vec_id"))
+        sizes = self._by_tree(rows.groupBy(*_RANGE).count(), "range", "count")
+        borders, before = self._borders, broadcast(rows.sparkSession, list(map(offsets_of, sizes)))
+
+        def count(held: pa.Table, asking: pa.Table) -> pa.Table:
+            tree, own = (held[name][0].as_py() for name in _RANGE)
+            keys = held["key"].to_numpy(), asking["key"].to_numpy()
+            counts = matching_rows(*keys, own, borders.value[tree], before.value[tree])
+            return pa.table({"vec_id": asking["vec_id"], "counts": _rows_of(counts)})
+
+        visits, schema = self._placed(queries.drop("embedding")), "vec_id long, counts array<long>"
+        by_tree = _meet(rows, visits, self._blocks(visits), count, schema)
+        summed = f"""aggregate(collect_list(counts), array_repeat(0L, {HASH_BITS + 1}),
+            (sums, own) -> zip_with(sums, own, (a, b) -> a + b)) AS gathered"""
+        return store(by_tree.groupBy("vec_id").agg(F.expr(summed)))
+
+    def _enough_candidates(self, queries: DataFrame, gathered: DataFrame, k: int) -> int:
+        """A true neighbour is found if prefixes longer than the one it shares gather too few."""
+        drawn = queries.orderBy(F.xxhash64("vec_id")).limit(self._settings.sample_queries).toArrow()
+        sample = broadcast(queries.sparkSession, (Vectors.of(drawn), matrix_of(drawn["keys"])))
+
+        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asking, own_keys = sample.value
+            for batch in filter(len, batches):
+                rows, keys = Vectors.of(batch), matrix_of(batch["keys"])
+                for query, row, scores in best_matches(asking, rows, k):
+                    differing = (own_keys[query] ^ keys[row]).min(axis=1) >> KEY_BITS - HASH_BITS
+                    shared = HASH_BITS - np.frexp(differing)[1]
+                    columns = [asking.ids[query], rows.ids[row], scores, shared]
+                    yield pa.record_batch(columns, [*_MATCH, "shared"])
+
+        matches = spread(self._indexed).mapInArrow(brute_force, f"{_MATCH_SCHEMA}, shared int")
+        exact = _nearest(matches, k).selectExpr("query_id AS vec_id", "shared")
+        effort = F.expr("coalesce(get(gathered, shared + 1), 0) + 1")
+        needed = F.percentile(effort, self._settings.target_recall)
+        return math.ceil(gathered.join(F.broadcast(exact), "vec_id").agg(needed).first()[0] or 0)
+
+    def _visits(self, queries: DataFrame) -> DataFrame:
+        """One row per query, tree and range under its prefix, the keys from ``low`` to ``high``."""
+        ends = {"low": "key & ~ignored", "high": "key | ignored"}
+        ends = {name: F.expr(f"transform(keys, key -> {end})") for name, end in ends.items()}
+        reach = {"first": self._ranges_of("low"), "last": self._ranges_of("high")}
+        by_tree = F.posexplode(F.arrays_zip(*ends, *reach)).alias("tree", "own")
+        return (
+            store(queries.withColumns(ends).withColumns(reach))
+            .select("vec_id", "embedding", by_tree)
+            .withColumn("range", F.explode(F.sequence("own.first", "own.last")))
+            .select(*_RANGE, "vec_id", "embedding", "own.low", "own.high")
+        )
+
+    def _score(self, visits: DataFrame, k: int) -> DataFrame:
+        def score(held: pa.Table, asking: pa.Table) -> pa.Table:
+            rows, queries, keys = Vectors.of(held), Vectors.of(asking), held["key"].to_numpy()
+            starts = np.searchsorted(keys, asking["low"].to_numpy(), "left")
+            stops = np.searchsorted(keys, asking["high"].to_numpy(), "right")
+            order = np.lexsort((stops, starts))
+            changes = np.flatnonzero(np.diff(starts[order]) | np.diff(stops[order])) + 1
+            found = [(rows.ids[:0], rows.ids[:0], np.empty(0))]
+            for alike in np.split(order, changes):
+                some, under = queries.at(alike), rows.at(slice(starts[alike[0]], stops[alike[0]]))
+                for query, row, scores in best_matches(some, under, k) if len(under.ids) else ():
+                    found.append((some.ids[query], under.ids[row], scores))
+            return pa.table(list(map(np.concatenate, zip(*found))), _MATCH)
+
+        rows, blocks = self._placed(self._indexed), self._blocks(visits)
+        best = local_frame(visits.sparkSession, [], _MATCH_SCHEMA)
+        for trees in batched(range(self._settings.trees), self._settings.trees_at_once):
+            sides = [side.where(F.col("tree").isin(*trees)) for side in (rows, visits)]
+            matches = _meet(*sides, blocks, score, _MATCH_SCHEMA).union(best.select(_MATCH))
+            best = store(_nearest(matches.distinct(), k))
+        return best
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """One row per tree, with the ``key`` there and the ``range`` in which it lies."""
+        own = F.arrays_zip(F.col("keys").alias("key"), F.col("ranges").alias("range"))
+        return (
+            rows.withColumn("ranges", self._ranges_of("keys"))
+            .select("*", F.posexplode(own).alias("tree", "own"))
+            .select("*", "own.*")
+            .drop("keys", "ranges", "own")
+        )
+
+    def _ranges_of(self, keys: str) -> Column:
+        borders = self._borders
+
+        @F.arrow_udf("array<long>")
+        def located(lists: pa.Array) -> pa.Array:
+            by_tree = zip(borders.value, matrix_of(lists).T)
+            return _rows_of(np.column_stack([np.searchsorted(*own, "right") for own in by_tree]))
+
+        return located.asNondeterministic()(keys)
+
+    def _blocks(self, visits: DataFrame) -> DataFrame:
+        """Per visited range, the number of ``blocks`` among which its visitors are dealt."""
+        blocks = F.ceil(F.count("*") / self._settings.block_queries).alias("blocks")
+        return joinable_summary(visits.groupBy(*_RANGE).agg(blocks))
+
+    def _by_tree(self, summary: DataFrame, order: str, value: str) -> list[np.ndarray]:
+        table = summary.toArrow().sort_by(order)
+        trees, values = table["tree"].to_numpy(), table[value].to_numpy()
+        return [values[trees == tree] for tree in range(self._settings.trees)]
+
+
+def _meet(
+    rows: DataFrame,
+    visits: DataFrame,
+    blocks: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to the rows of each range, sorted by key, and each block of its visitors.
+
+    Only a range with more visitors than a block is copied, and one without any is not sent at all.
+    """
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def meeting(held: pa.Table, asking: pa.Table) -> pa.Table:
+        return work(held.sort_by("key"), asking) if len(held) and len(asking) else nothing
+
+    held, asking = (
+        side.join(blocks, _RANGE)
+        .withColumn("block", F.expr(block))
+        .drop("blocks")
+        .repartition(shuffle_partitions(side), *_RANGE, "block")
+        .groupBy(*_RANGE, "block")
+        for side, block in (
+            (rows, "explode(sequence(0L, blocks - 1))"),
+            (visits, "pmod(xxhash64(vec_id), blocks)"),
+        )
+    )
+    return held.cogroup(asking).applyInArrow(meeting, schema)
+
+
+def _nearest(matches: DataFrame, k: int) -> DataFrame:
+    return top_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "place")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -160,54 +271,20 @@ def _usable(vectors: DataFrame) -> DataFrame:
         vectors.select(F.col("vec_id").cast("long"), "embedding")
         .where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
         .where("forall(embedding, x -> abs(x) < double('inf'))")
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
     )
 
 
-def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    shards: int,
-    blocks: int,
-    k: int,
-    settings: ForestSettings,
-    method: Callable[[Forest, np.ndarray, np.ndarray, int], Iterator[_Found]],
-) -> DataFrame:
-    """Run ``method`` for each block of queries on each shard, and merge the shards' answers."""
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count))
-
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search_cell(cell: pa.Table) -> pa.Table:
-        ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy()
-        values = cell["embedding"].combine_chunks().flatten().to_numpy()
-        matrix = values.astype(np.float64).reshape(len(ids), -1)
-        found = [(ids[:0], ids[:0], np.empty(0), ids[:0])]
-        if is_query.any() and not is_query.all():
-            indexed = np.flatnonzero(~is_query)[np.argsort(ids[~is_query])]
-            forest = Forest(ids[indexed], matrix[indexed], settings)
-            answers = method(forest, ids[is_query], matrix[is_query], k)
-            for own_id, (rows, scores, efforts) in zip(ids[is_query], answers):
-                found.append((np.full(len(rows), own_id), forest.ids[rows], scores, efforts))
-        columns = [np.concatenate(column) for column in zip(*found)]
-        return pa.table(columns, ["query_id", "vec_id", "score", "effort"])
-
-    indexed = vectors.select("*", own(shards).alias("shard"), each(blocks).alias("block"))
-    asking = queries.select("*", each(shards).alias("shard"), own(blocks).alias("block"))
-    cells = indexed.withColumn("is_query", F.lit(False)).unionByName(
-        asking.withColumn("is_query", F.lit(True))
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        cells.withColumn("length", F.size("embedding"))
-        .repartition(shuffle_partitions(cells), "shard", "block")
-        .groupBy("shard", "block", "length")
-        .applyInArrow(search_cell, _FOUND)
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score", "effort")
-    )
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def _with_keys(vectors: DataFrame, planes: Hyperplanes, lifted_to: float) -> DataFrame:
+    @F.arrow_udf("array<long>")
+    def keys(ids: pa.Array, embeddings: pa.Array) -> pa.Array:
+        return _rows_of(planes.keys_of(ids.to_numpy(), matrix_of(embeddings), lifted_to))
+
+    return vectors.withColumn("keys", keys("vec_id", "embedding"))
+
+
+def _rows_of(matrix: np.ndarray) -> pa.ListArray:
+    return lists_of(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -1,30 +1,37 @@
 """Nearest neighbours by inner product, against brute force."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
-from panelrank.llm.neighbours import Forest, ForestSettings, nearest_neighbours
+from panelrank.llm import neighbours, queries
+from panelrank.llm.neighbours import ForestSettings, nearest_neighbours
 from panelrank.session import local_frame
 from tests.building import INF, NAN
 
 
 def embeddings(spark, rows):
     vectors = local_frame(spark, rows, "vec_id bigint, embedding array<float>")
-    return vectors.selectExpr("*", "0 AS shard", "0 AS rank")
+    return vectors.selectExpr("*", "0 AS tree", "0 AS keys", "0 AS rank")
 
 
 def true_neighbours(matrix: np.ndarray, query: int, k: int) -> set[int]:
     return set([n for n in np.argsort(-matrix @ matrix[query]).tolist() if n != query][:k])
 
 
+def recall(found: pd.DataFrame, matrix: np.ndarray, k: int) -> float:
+    by_query = found.groupby("query_id").vec_id
+    return np.mean([len(true_neighbours(matrix, n, k) & set(ids)) / k for n, ids in by_query])
+
+
 @pytest.mark.parametrize("spread_of_norms", [0.0, 0.7], ids=["similar norms", "uneven norms"])
 def test_recall_is_high_and_scores_are_exact(spark, spread_of_norms):
     rng = np.random.default_rng(15)
     matrix = rng.normal(0.2, 1, (3000, 24)) * rng.lognormal(0, spread_of_norms, (3000, 1))
     matrix = matrix.astype(np.float32).astype(float)
     vectors = embeddings(spark, enumerate(matrix.tolist()))
-    settings = ForestSettings(trees=32, shard_rows=1000, block_queries=80, sample_queries=40)
+    settings = ForestSettings(range_rows=1000, block_queries=80, sample_queries=40)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, settings).toPandas()
 
     recalls = []
@@ -35,14 +42,32 @@ def test_recall_is_high_and_scores_are_exact(spark, spread_of_norms):
     assert len(recalls) == 150 and np.mean(recalls) >= 0.9
 
 
-def test_in_clustered_data_a_few_candidates_are_enough():
-    rng = np.random.default_rng(16)
-    matrix = rng.normal(size=(100, 32)).repeat(40, axis=0) + rng.normal(0, 0.2, (4000, 32))
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    ids, asking = np.arange(4000), np.arange(0, 4000, 100)
-    answers = Forest(ids, matrix, ForestSettings()).search(asking, matrix[asking], 10, 60)
-    for query, (rows, _, examined) in zip(asking, answers, strict=True):
-        assert set(rows) == true_neighbours(matrix, query, 10) and examined[0] < 400
+def test_in_clustered_data_the_shuffles_grow_with_the_rows_not_their_square(spark, monkeypatch):
+    sent, meet = [], neighbours._meet
+
+    def counting(rows, visits, blocks, *work):
+        copies = rows.join(blocks, ["tree", "range"]).selectExpr("sum(blocks)").first()[0]
+        sent[-1] += copies + visits.count()
+        return meet(rows, visits, blocks, *work)
+
+    monkeypatch.setattr(neighbours, "_meet", counting)
+    rng, settings = np.random.default_rng(16), ForestSettings(range_rows=128, trees_at_once=12)
+    for n_clusters in (50, 200):
+        matrix = rng.normal(rng.normal(size=(n_clusters, 32)).repeat(40, axis=0), 0.2)
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        vectors = embeddings(spark, enumerate(matrix.tolist()))
+        sent.append(0)
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0"), 10, settings)
+        assert recall(found.toPandas(), matrix, 10) >= 0.9
+    assert sent[1] < 4.5 * sent[0]
+
+
+def test_the_job_finds_nine_tenths_of_the_true_neighbours(spark, small_market):
+    given = pd.read_parquet(f"{small_market}/embeddings.parquet").sort_values("vec_id")
+    assert given.vec_id.tolist() == list(range(len(given)))
+    found = queries.embedding_neighbours(spark, small_market).toPandas()
+    assert found.groupby("query_id").size().to_dict() == dict.fromkeys(given.vec_id[::20], 20)
+    assert recall(found, np.stack(given.embedding).astype(float), 20) >= 0.9
 
 
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -54,7 +79,7 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert found.orderBy("rank").collect() == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]
 
 
-def test_very_many_copies_of_a_vector_tie_across_shards(spark):
+def test_very_many_copies_of_a_vector_tie_by_their_ids(spark):
     vectors = embeddings(spark, [(n, [0.1, 0.7, -0.3]) for n in range(600)])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, ForestSettings(8, 100))
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [0, 1, 3, 4]
