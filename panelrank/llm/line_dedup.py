@@ -15,6 +15,7 @@ from panelrank.llm.suffix_array import suffix_array, with_nearest
 MIN_LINES = 3
 MIN_CHARS = 30
 MIN_OCCURRENCES = 10
+MIN_SHARE = 0.002
 
 
 def remove_repeated_runs(
@@ -22,23 +23,25 @@ def remove_repeated_runs(
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
     min_occurrences: int = MIN_OCCURRENCES,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """Delete from ``text`` every run of whole lines that has also started somewhere earlier.
 
     A run counts if it has ``min_lines`` lines or ``min_chars`` characters. A shorter line counts on
-    its own, as boilerplate, if the corpus holds it ``min_occurrences`` times and it has a letter or
-    a digit; a closing brace or a blank line goes only as part of a longer copy. Lines end at a line
-    feed and are compared exactly. Earlier means in a document with a smaller id, or further up in
-    the same one.
+    its own, as boilerplate, if it has a letter or a digit and the corpus holds it
+    ``min_occurrences`` times, and ``min_share`` times per document; so a larger corpus loses no
+    more of its chance repeats. A closing brace or a blank line goes only as part of a longer copy.
+    Lines end at a line feed and are compared exactly, however long. Earlier means in a document
+    with a smaller id, or further up in the same one.
 
     Every row is returned, with ``removed_runs``: the ``position`` of the first line of each maximal
     stretch deleted, counted from 0, and its number of lines ``n_lines``. A null text stays null,
     and a text that loses every line becomes empty. Null ids come last. Rows with the same id and
-    text are one document, and get the same result.
+    text are one document, and get the same result. An empty table stays empty.
     """
     if min_lines < 1:
         raise ValueError(f"a run needs at least one line, not {min_lines}")
-    symbols = _line_ids(docs, min_lines, min_chars, min_occurrences)
+    symbols = _line_ids(docs, min_lines, min_chars, min_occurrences, min_share)
     suffixes = suffix_array(symbols, max_lcp=min_lines)
     copied = _later_copies(suffixes, min_lines).select(
         "doc", F.explode(F.expr("sequence(position, position + depth - 1)")).alias("line")
@@ -52,7 +55,9 @@ def remove_repeated_runs(
     return _without_runs(docs, stretches)
 
 
-def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, min_occurrences: int) -> DataFrame:
+def _line_ids(
+    docs: DataFrame, min_lines: int, min_chars: int, min_occurrences: int, min_share: float
+) -> DataFrame:
     """Per repeated line, its id as ``symbol`` and the ``least_run`` from it that counts.
 
     A line marked as ``boilerplate`` also counts alone.
@@ -67,10 +72,12 @@ def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, min_occurrences:
         .select("doc", "position", *digest, F.length("line").alias("chars"), "short_text")
         .withColumn("number", F.monotonically_increasing_id())
     )
+    n_documents = lines.where("position = 0").select("doc").distinct().count()
+    frequent = max(min_occurrences, min_share * n_documents)
     boilerplate = (
         lines.where("short_text")
         .groupBy("high", "low")
-        .agg((F.count_distinct("doc", "position") >= min_occurrences).alias("boilerplate"))
+        .agg((F.count_distinct("doc", "position") >= frequent).alias("boilerplate"))
         .where("boilerplate")
     )
     ids = (

@@ -85,6 +85,17 @@ def test_a_short_line_goes_if_it_is_frequent_and_not_mere_punctuation(spark):
     assert bag(found, "doc_id", "text") == Counter([rows[0], *shortened, *too_few * 2])
 
 
+def test_a_short_line_must_also_be_in_a_share_of_the_documents(spark):
+    rows = [(n, f"own {n}" + "\nIt." * (n < 11) + "\nFooter." * (n > 5900)) for n in range(6000)]
+    found = remove_repeated_runs(documents(spark, rows)).collect()
+    lines = Counter(line for row in found for line in row.text.split("\n"))
+    assert (lines["It."], lines["Footer."]) == (11, 1)
+
+
+def test_an_empty_table_stays_empty(spark):
+    assert remove_repeated_runs(documents(spark, [])).isEmpty()
+
+
 def test_suffixes_that_differ_only_after_several_rankings_are_told_apart(spark):
     shared = random.Random(30).choices(range(2), k=150)
     sequences = [[*shared, 1], [*shared, 0], shared[:64], shared[:129], [0] * 70]
