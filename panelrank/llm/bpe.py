@@ -61,7 +61,11 @@ class Encoder:
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Encodes and decodes the rows of frames."""
+    """Encodes and decodes the rows of frames.
+
+    Every row is taken on its own, repeated ones too, and every text whole, however long. An empty
+    table stays empty.
+    """
 
     encoder: Encoder
 

@@ -118,6 +118,7 @@ class ChatFormatter:
 
         Every row is a turn, repeated ones too. Null turn numbers come last, and ties go by role
         and text. A null role or text is empty. Rows with a null ``conv_id`` are one conversation.
+        No text is shortened, however long. Other columns are dropped, and no rows give none.
         """
         turns = conversations.select(
             F.col("conv_id").cast("long"),

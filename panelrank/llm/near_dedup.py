@@ -45,7 +45,8 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a
     shingle has them as its only shingle. A null or wordless text has none, and is linked with
     nothing. A null id is the ``component_id`` only of a group that has no other. Repeated rows are
-    returned as often as they come, with the same result.
+    returned as often as they come, with the same result. Texts are compared whole, however long.
+    Other columns are dropped, and an empty table gives no rows.
     """
     return _grouped(docs, settings).select(
         DOC_ID, "n_shingles", "component_id", F.equal_null(DOC_ID, "component_id").alias("kept")

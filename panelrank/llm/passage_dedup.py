@@ -31,6 +31,7 @@ def remove_repeated_passages(
     Every row is returned, with ``removed_spans``: code point offsets ``[start, stop)`` into the
     original text. A null text stays null, and a text that loses everything becomes empty. Rows with
     the same id and text are one document, get the same result and must have the same rank.
+    Texts are searched whole, however long, and an empty table stays empty.
     """
     rank = F.lit(0) if rank is None else rank
     ranking = F.struct(rank.isNull().alias("absent"), rank.alias("value"))

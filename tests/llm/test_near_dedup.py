@@ -129,3 +129,15 @@ def test_the_job_equals_its_statement(spark, small_market):
     expected = run_sql(NEAR_DUPLICATES, small_market)
     assert not all(expected["kept"].to_pylist())
     assert_same_rows(queries.near_duplicates(spark, small_market), expected)
+
+
+def test_very_long_texts_are_compared_to_their_ends(spark):
+    rng = random.Random(39)
+    opening, ending = prose(rng, 100_000), prose(rng, 60_000)
+    texts = [f"{opening} {ending}", f"{opening} {ending} more", f"{opening} {prose(rng, 60_000)}"]
+    found = near_duplicate_groups(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0, 0, 2]
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()

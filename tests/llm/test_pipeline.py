@@ -11,6 +11,7 @@ from panelrank.session import local_frame
 from tests.llm.test_bpe import library_ids
 
 JUNK, CLEAN, COPY, QUOTING, NEAR_COPY, LEAK = range(10_000, 10_006)
+NULL, EMPTY, LONG = range(20_000, 20_003)
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +34,10 @@ def steps(spark, small_market) -> list[list]:
         NEAR_COPY: f"{clean} {line(3)}",
         LEAK: f"{line()} {tables['benchmark'].text[0]}",
         None: line(),
+        LONG: "\n".join(line() for _ in range(1_000)),
     }
     rows = [(n, text, None, None, len(text)) for n, text in texts.items()]
-    rows += [rows[1], (20_000, None, None, None, None), (20_001, "", "en", "", 0)]
+    rows += [rows[1], (NULL, None, None, None, None), (EMPTY, "", "en", "", 0)]
     added = local_frame(spark, rows, SCHEMAS["documents"])
     docs = read_table(spark, small_market, "documents").where("n_chars < 600").union(added)
     frames = [docs.selectExpr("*", "'given' AS score", "1 AS removed_runs", "2 AS contaminated")]
@@ -58,6 +60,21 @@ def test_shortened_texts_have_their_new_length_and_other_columns_are_untouched(s
     assert after[QUOTING].n_chars == len(after[QUOTING].text) and after[CLEAN] == before[CLEAN]
 
 
+def test_a_very_long_clean_text_comes_through_whole(steps):
+    before, after = ([row for row in rows if row.doc_id == LONG] for rows in (steps[0], steps[-2]))
+    assert before == after
+
+
+def test_null_and_empty_texts_are_judged_alike_and_pass_all_later_stages(
+    spark, small_market, steps
+):
+    assert len({row.doc_id for row in steps[1]} & {NULL, EMPTY}) != 1
+    docs = local_frame(spark, [(NULL, None), (EMPTY, "")], "doc_id bigint, text string")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = store(stage(spark, docs, small_market))
+    assert sorted(docs.collect()) == [(NULL, 0, [], True), (EMPTY, 0, [], True)]
+
+
 def test_the_last_stage_encodes_what_the_others_left(steps):
     expected = {row.doc_id: library_ids(row.text) for row in steps[-2]}
     assert {row.doc_id: row.token_ids for row in steps[-1]} == expected

@@ -1,6 +1,9 @@
 """The byte-level network and the classifier around it. The junk texts are made up."""
 
+import math
 import random
+import zlib
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -27,6 +30,29 @@ def network() -> ByteNetwork:
     return network
 
 
+def test_probabilities_equal_a_plain_loop_over_bytes_and_chunks(network):
+    weights = network.weights
+
+    def one_at_a_time(text: str) -> float:
+        padded = b"\xff" * 3 + text.encode()
+        n_halves = max(math.ceil(len(padded) / 8), 2)
+        padded = padded.ljust(8 * n_halves + 3, b"\xff")
+        responses = [
+            sum(weights["filters"][shift, byte] for shift, byte in enumerate(padded[at : at + 4]))
+            for at in range(8 * n_halves)
+        ]
+        described = []
+        for first, second in pairwise(np.max(half, axis=0) for half in batched(responses, 8)):
+            echo = (first == second).sum() / math.sqrt(len(first)) * weights["echo"]
+            pooled = np.maximum(first, second) @ weights["hidden"]
+            described.append(np.tanh(pooled + echo + weights["hidden_bias"]))
+        summary = np.append(np.mean(described, axis=0), np.max(described, axis=0))
+        return 1 / (1 + math.exp(-summary @ weights["output"] - weights["output_bias"][0]))
+
+    texts = ["", "é", "x" * 13, "echo " * 20, prose(random.Random(36), 150)]
+    assert network.probabilities(pa.array(texts)) == approx(list(map(one_at_a_time, texts)))
+
+
 def test_gradients_equal_finite_differences(network):
     texts = pa.array([prose(random.Random(18), 12), "", "é!"])
     labels = np.array([1.0, 0.0, 1.0])
@@ -53,6 +79,7 @@ def test_held_out_documents_are_classified_well(spark, small_market):
     scores = queries.quality_scores(spark, small_market).toPandas()
     assert len(scores) == 1000 and scores.score.between(0, 1).all()
     assert scores.predicted.tolist() == (scores.score >= 0.3).tolist()
+    assert scores.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scores.doc_id]
     unseen = scores[scores.held_out].merge(pd.read_parquet(f"{small_market}/labels.parquet"))
     assert (unseen.predicted == unseen.quality).groupby(unseen.quality).mean().min() >= 0.85
 
