@@ -2,7 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
 tables. All but the last return the documents that they keep, with the columns that they were given,
-whatever their names. No documents in means none out.
+whatever their names. Texts are taken whole, however long. No documents in means none out.
 """
 
 from collections.abc import Callable
@@ -63,7 +63,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row, ``token_ids``, ``n_tokens`` and whether they decode to the text (null: empty)."""
+    """Per row, ``token_ids``, ``n_tokens`` and whether they decode to the text (null: empty).
+
+    A repeated row is encoded as often as it comes, and other columns are dropped.
+    """
     encoded = BytePairCodec.compile(docs).round_trip(docs.select(DOC_ID, TEXT))
     round_trips = (F.col("decoded") == whole_text()).alias("round_trips")
     return encoded.select(DOC_ID, "n_tokens", "token_ids", round_trips)
