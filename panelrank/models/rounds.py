@@ -32,8 +32,6 @@ IS_REAL = "weight = 1"
 
 # A gain of this share of the labels' variance is rounding noise.
 _NOISE = 1e-12
-# Every task unpacks all the trees since MLlib last checkpointed its predictions.
-_CHECKPOINT_ROUNDS = 4
 
 
 def real_rows(binned: DataFrame, label: Column) -> DataFrame:
@@ -108,7 +106,6 @@ class TreeGrower:
             minInstancesPerNode=preset.min_leaf_rows,
             minInfoGain=4 * max(preset.min_gain, _NOISE * self.label_variance),
             featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
-            checkpointInterval=_CHECKPOINT_ROUNDS,
             seed=random.Random(preset.seed).getrandbits(61) + rounds.start,
         )
 
