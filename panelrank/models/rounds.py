@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.models.bins import LEARNER_BINS, VECTOR, FeatureBins
-from panelrank.models.ensembles import joined
+from panelrank.models.ensembles import TREE_SUM, joined
 from panelrank.models.presets import Preset
 
 IS_REAL = "weight = 1"
@@ -78,7 +78,7 @@ class TreeGrower:
         gradient = 2 * F.col("error")
         if kept:
             real = kept[0].transform(real)
-            gradient -= 2 * F.col(kept[0].getPredictionCol())
+            gradient -= 2 * F.col(TREE_SUM)
         again = self._learner(rounds[sound : sound + 1]).fit(real.withColumn("error", gradient))
         return joined(spark, [*kept, again], weight)
 

@@ -33,8 +33,12 @@ def file_with(folder: str, text: str, name: str = "input.csv") -> str:
     return str(path)
 
 
+def ranking_files(folder: str) -> list[Path]:
+    return sorted([*Path(folder).glob("ranking/*.csv"), *Path(folder).glob("ranking.csv")])
+
+
 def ranking_lines(folder: str) -> list[str]:
-    files = [path.read_text().splitlines() for path in sorted(Path(folder).rglob("*.csv"))]
+    files = [path.read_text().splitlines() for path in ranking_files(folder)]
     assert all(lines[0] == "Date,SecuritiesCode,Rank" for lines in files)
     return [line for lines in files for line in lines[1:]]
 
@@ -118,7 +122,7 @@ def test_a_ranking_is_published_in_template_order(wide_spark, folder, single_fil
     template = cross_section(wide_spark, codes=[4, 1, 7, 3, 1], x=[0.0] * 5)
     publish_scores(scores, template, folder, single_file=single_file)
     assert ranking_lines(folder) == ["2022-01-03,4,2", "2022-01-03,1,1", "2022-01-03,3,0"]
-    assert (list(Path(folder).rglob("*.csv")) == [Path(folder, "ranking.csv")]) == single_file
+    assert (ranking_files(folder) == [Path(folder, "ranking.csv")]) == single_file
     assert column(wide_spark.read.parquet(f"{folder}/unranked_keys"), "securities_code") == [7]
 
 

@@ -181,6 +181,14 @@ def test_the_length_of_the_stretches_changes_no_tree(sides, monkeypatch):
     assert predictions(model, sides[1]) == approx(expected, abs=1e-6)
 
 
+def test_growing_a_tree_again_in_the_middle_of_a_stretch_changes_nothing(sides, monkeypatch):
+    preset = replace(PRESET, patience=None, round_limit=4, feature_share=0.7)
+    expected = predictions(boost(sides[0], FEATURES, preset).model, sides[1])
+    monkeypatch.setattr(TreeGrower, "_sound_trees", lambda *_: 1)
+    model = boost(sides[0], FEATURES, preset).model
+    assert predictions(model, sides[1]) == approx(expected, abs=1e-6)
+
+
 def test_a_stopped_fit_resumes_to_the_same_model(sides, folder, stretches, monkeypatch):
     preset = replace(PRESET, round_limit=5, feature_share=0.7)
     monkeypatch.setattr(boosting, "_ROUNDS_AT_ONCE", 2)
