@@ -3,10 +3,10 @@
 The items' terms form a small inverted index, which every task receives. A first scan counts in how
 many documents each of those terms occurs. In a second, each document's term counts go through the
 index and update a bounded heap per item. The tasks' heaps are then merged. No text, and no posting
-of a document, is ever shuffled or stored, so a frequent term makes no hot key.
+of a document, is ever shuffled or stored, so a frequent term makes no hot key. A document costs the
+postings that it visits; items with which it shares no term add nothing.
 """
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 
 from panelrank.llm.batches import broadcast, offsets_of, pieces, ranges
 from panelrank.llm.corpus import DOC_ID, TEXT, spread, store, whole_text
+from panelrank.llm.heaps import ItemHeaps
 from panelrank.llm.terms import ABSENT, KeyTable, term_hashes, with_terms
 from panelrank.operators.groups import top_rows, with_total_before
 
-# The scores and posting visits that a task holds at once.
-_CELLS_AT_ONCE = 1 << 18
+# The postings that a task visits at once.
+_VISITS_AT_ONCE = 1 << 18
+# Up to this many cells per visit, a table of all rows and items is quicker than sorting the visits.
+_CELLS_PER_VISIT = 8
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """BM25's ``k1`` in tenths and ``b`` in percent, and the size of the index that is broadcast.
 
-    An index holds ``index_postings`` pairs of item and term, or one item more. The default is some
-    100,000 items of 40 terms, and under 150 MB. Further items are searched for in further blocks.
+    An index holds ``index_postings`` pairs of item and term, or one item more, where each place in
+    an item's heap counts as a pair too. The default is some 80,000 items of 40 terms, and under
+    150 MB. Further items are searched for in further blocks.
     """
 
     k1_tenths: int = 8
@@ -57,7 +61,7 @@ def search(
     """
     if k < 1:
         raise ValueError(f"at least one document must be asked for, not {k}")
-    numbers, postings = _numbered_postings(items)
+    numbers, postings = _numbered_postings(items, k)
     block = F.expr(f"item DIV {settings.index_postings}")
     blocks = [row[0] for row in numbers.select(block).distinct().collect()] or [0]
     texts = spread(docs.select(F.col(DOC_ID).cast("long"), whole_text()))
@@ -142,24 +146,24 @@ class _Scorer:
         weights = np.floor(1000 * np.array(rarities)).astype(np.int64)
         return cls(index, weights, n_documents, n_terms, settings)
 
-    def scores(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """The scores of a few rows at a time, with one column per item."""
+    def hits(self, texts: pa.Array, floors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The rows, items and scores that reach the items' ``floors``, a few rows at a time."""
         index, counts = self.index, self.index.counts_in(texts)
         gains = self.weights[counts.term] * self._saturated(counts)
         starts = index.offsets[counts.term]
-        visits, n_items = index.offsets[counts.term + 1] - starts, len(index.items)
+        visits = index.offsets[counts.term + 1] - starts
 
         firsts = np.searchsorted(counts.row, np.arange(len(texts) + 1))
-        cells_before = offsets_of(visits)[firsts[:-1]] + n_items * np.arange(len(texts))
-        cuts = np.flatnonzero(np.diff(cells_before // _CELLS_AT_ONCE, prepend=-1)).tolist()
+        visits_before = offsets_of(visits)[firsts[:-1]]
+        cuts = np.flatnonzero(np.diff(visits_before // _VISITS_AT_ONCE, prepend=-1)).tolist()
         for first, stop in pairwise([*cuts, len(texts)]):
             own = slice(firsts[first], firsts[stop])
             postings = ranges(starts[own], visits[own])
-            cells = np.repeat((counts.row[own] - first) * n_items, visits[own])
+            cells = np.repeat((counts.row[own] - first) * len(floors), visits[own])
+            cells += index.holders[postings]
             added = np.repeat(gains[own], visits[own]) * index.repeats[postings]
-            scores = np.zeros((stop - first, n_items), np.int64)
-            np.add.at(scores.ravel(), cells + index.holders[postings], added)
-            yield slice(first, stop), scores
+            rows, items, scores = _sums_reaching(floors, stop - first, cells, added)
+            yield rows + first, items, scores
 
     def _saturated(self, counts: TermCounts) -> np.ndarray:
         """A million times ``tf / (tf + k1 * (1 - b + b * length / mean length))``."""
@@ -170,56 +174,42 @@ class _Scorer:
         return 10**9 * counts.count // (1000 * counts.count + damping[counts.row])
 
 
-class _Heaps:
-    """Per item, the best ``k`` documents so far, with the worst of them on top."""
-
-    def __init__(self, items: np.ndarray, k: int) -> None:
-        self._items, self._k = items, k
-        self._heaps: list[list[tuple[int, float]]] = [[] for _ in items]
-        self._floors = np.ones(len(items), np.int64)
-
-    def offer(self, doc_ids: list[int | None], scores: np.ndarray) -> None:
-        """Only scores that reach a heap's top, and the best ``k`` of these rows, are looked at."""
-        floors = self._floors
-        if len(scores) > self._k:
-            floors = np.maximum(floors, np.partition(scores, -self._k, axis=0)[-self._k])
-        rows, items = np.nonzero(scores >= floors)
-        for row, item, score in zip(rows.tolist(), items.tolist(), scores[rows, items].tolist()):
-            heap, doc_id = self._heaps[item], doc_ids[row]
-            push = heapq.heappush if len(heap) < self._k else heapq.heappushpop
-            push(heap, (score, -math.inf if doc_id is None else -doc_id))
-            if len(heap) == self._k:
-                self._floors[item] = heap[0][0]
-
-    def rows(self) -> pa.RecordBatch:
-        entries = [entry for heap in self._heaps for entry in heap]
-        columns = [
-            np.repeat(self._items, [len(heap) for heap in self._heaps]),
-            [None if order == -math.inf else -order for _, order in entries],
-            [score for score, _ in entries],
-        ]
-        arrays = [pa.array(column, pa.int64()) for column in columns]
-        return pa.record_batch(arrays, ["item", DOC_ID, "score"])
+def _sums_reaching(
+    floors: np.ndarray, n_rows: int, cells: np.ndarray, added: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The row, column and sum of the cells of a table that add up to their column's floor."""
+    if n_rows * len(floors) <= _CELLS_PER_VISIT * len(cells):
+        sums = np.zeros((n_rows, len(floors)), np.int64)
+        np.add.at(sums.ravel(), cells, added)
+        rows, columns = np.nonzero(sums >= floors)
+        return rows, columns, sums[rows, columns]
+    visited, places = np.unique(cells, return_inverse=True)
+    sums = np.zeros(len(visited), np.int64)
+    np.add.at(sums, places, added)
+    rows, columns = np.divmod(visited, len(floors))
+    reaches = sums >= floors[columns]
+    return rows[reaches], columns[reaches], sums[reaches]
 
 
 def _task_heaps(texts: DataFrame, scorer: _Scorer, k: int) -> DataFrame:
     shared = broadcast(texts.sparkSession, scorer)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heaps = _Heaps(shared.value.index.items, k)
+        numbers = shared.value.index.items
+        heaps = ItemHeaps(len(numbers), k)
         for piece in pieces(batches):
-            doc_ids = piece[DOC_ID].to_pylist()
-            for rows, scores in shared.value.scores(piece[TEXT]):
-                heaps.offer(doc_ids[rows], scores)
-        yield heaps.rows()
+            for rows, items, scores in shared.value.hits(piece[TEXT], heaps.floors):
+                heaps.offer(items, piece[DOC_ID].take(rows), scores)
+        items, doc_ids, scores = heaps.contents()
+        yield pa.record_batch([numbers[items], doc_ids, scores], ["item", DOC_ID, "score"])
 
     return texts.mapInArrow(best, f"item long, {DOC_ID} long, score long")
 
 
-def _numbered_postings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered_postings(items: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """Each ``item_id`` with a number, ``item``, and its ``repeats`` of each ``term``.
 
-    An item's number is the count of the postings before it, so it also says what fits an index.
+    An item's number counts the postings and heap places before it, so it says what fits a task.
     """
     postings = store(
         with_terms(items.select("item_id", TEXT).distinct())
@@ -227,6 +217,7 @@ def _numbered_postings(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy("id", "term")
         .agg(F.count("*").alias("repeats"))
     )
-    numbers = with_total_before(postings.groupBy("id").count(), [], ["id"], "count", "item")
+    sizes = postings.groupBy("id").agg((F.count("*") + k).alias("size"))
+    numbers = with_total_before(sizes, [], ["id"], "size", "item")
     numbered = postings.join(numbers, "id").select("item", "term", "repeats")
     return numbers.select("id.item_id", "item"), numbered

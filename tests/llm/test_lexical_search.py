@@ -6,11 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelrank.llm import queries
 from panelrank.llm.batches import scramble
 from panelrank.llm.corpus import SCHEMAS
+from panelrank.llm.heaps import ItemHeaps
 from panelrank.llm.lexical_search import SearchSettings, search
 from panelrank.llm.queries_sql import BEST_DOCUMENTS
 from panelrank.llm.terms import ABSENT, KeyTable
@@ -74,6 +76,33 @@ def test_results_equal_a_brute_force_search(spark, index_postings):
     assert sorted(row.doc_id for row in found if row.item_id == 10) == [201, 202, 203, 204, 205]
 
 
+def test_many_short_items_that_meet_few_documents_equal_a_brute_force_search(spark):
+    rng = random.Random(35)
+
+    def text(count: int) -> str:
+        return " ".join(f"term{rng.randrange(2_000)}" for _ in range(count))
+
+    rows = [(n, text(rng.randint(0, 12))) for n in range(400)]
+    items = [(n, text(rng.randint(1, 3))) for n in range(600)]
+    found = search(documents(spark, rows), items_of(spark, items), 2).collect()
+    assert Counter(map(tuple, found)) == brute_force(rows, items, 2)
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 10, 400])
+def test_heaps_keep_what_sorting_all_offers_keeps(k):
+    rng, heaps, offers = random.Random(k), ItemHeaps(8, k), []
+    ids = [None, -(2**63), 2**63 - 1, *range(-9, 9)]
+    for size in (0, 1, 5, 900, 30, 900):
+        items, doc_ids, scores = (rng.choices(own, k=size) for own in (range(7), ids, range(12)))
+        heaps.offer(np.array(items, int), pa.array(doc_ids, pa.int64()), np.array(scores, int))
+        offers += [offer for offer in zip(items, doc_ids, scores) if offer[2]]
+        offers.sort(key=lambda offer: (-offer[2], offer[1] is None, offer[1] or 0))
+        best = [[offer for offer in offers if offer[0] == item][:k] for item in range(8)]
+        kept = zip(*(column.tolist() for column in heaps.contents()))
+        assert Counter(kept) == Counter(offer for own in best for offer in own)
+        assert heaps.floors.tolist() == [own[-1][2] if len(own) == k else 1 for own in best]
+
+
 def test_a_term_that_every_document_holds_weighs_nothing(spark):
     docs = documents(spark, [(n, "everywhere") for n in range(600)])
     assert search(docs, items_of(spark, [(1, "everywhere")])).isEmpty()
