@@ -8,18 +8,22 @@ is the same however the rows are split.
 """
 
 import hashlib
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm.batches import bytes_of, list_lengths, lists_of, strings_of
+from panelrank.llm.batches import bytes_of, list_lengths, offsets_of, strings_of
 from panelrank.llm.corpus import spare_name, spread
 from panelrank.llm.grid_cells import CellCache
+from panelrank.storage import claim, read_text, write_text
+
+CODEBOOKS_FILE = "codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -75,10 +79,32 @@ class ProductQuantiser:
         listed = ",".join(map(str, self.codebooks.ravel().tolist()))
         return hashlib.sha256(listed.encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the codebooks in ``folder``, so that later jobs can decode and add to the codes."""
+        description = {
+            "settings": asdict(self.settings),
+            "shape": self.codebooks.shape,
+            "components": self.codebooks.ravel().tolist(),
+        }
+        write_text(spark, claim(spark, folder, CODEBOOKS_FILE), json.dumps(description))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, digest: str | None = None
+    ) -> "ProductQuantiser":
+        """Load saved codebooks. Given the ``digest`` kept with some codes, others are an error."""
+        saved = json.loads(read_text(spark, f"{folder}/{CODEBOOKS_FILE}"))
+        codebooks = np.array(saved["components"], np.int64).reshape(saved["shape"])
+        quantiser = cls(codebooks, CodeSettings(**saved["settings"]))
+        if digest not in (None, quantiser.digest):
+            raise ValueError(f"{folder} holds the codebooks {quantiser.digest}, not {digest}")
+        return quantiser
+
     def encode(self, vectors: DataFrame) -> DataFrame:
         """Add the binary ``code`` and its squared ``error``, in scaled units, to each usable row.
 
         Ties go to the lower index. Columns of those two names are replaced, and all others kept.
+        Both are null for a vector longer than the codebooks cover, or if those have no entries.
         """
         codebooks, settings = self.codebooks, self.settings
 
@@ -89,22 +115,36 @@ class ProductQuantiser:
                 code = strings_of(indexes.T.astype(np.uint8).ravel(), offsets)
                 yield pa.StructArray.from_arrays([code, distances.sum(axis=0)], ["code", "error"])
 
+        parts, entries, width = codebooks.shape
+        coded = F.lit(None).cast("struct<code: binary, error: long>")
+        if entries:
+            # Spark runs a Python function on every row, whatever the condition around it.
+            covered = codes(F.slice("embedding", 1, parts * width))
+            coded = F.when(F.size("embedding") <= parts * width, covered)
         name = spare_name(vectors, "coded")
-        rows = spread(_usable(vectors)).withColumn(name, codes("embedding")).drop("code", "error")
+        rows = spread(_usable(vectors)).withColumn(name, coded).drop("code", "error")
         return rows.select("*", f"{name}.*").drop(name)
 
     def decode(self, coded: DataFrame) -> DataFrame:
-        """Add ``approximation``, the vector that each ``code`` stands for; null for a null code."""
+        """Add ``approximation``, the vector that each ``code`` stands for.
+
+        It is null for a code that is null, has another length or names an entry that is not there.
+        """
         codebooks, scale = self.codebooks, self.settings.scale
 
         @F.arrow_udf("array<double>")
         def vectors(codes: pa.Array) -> pa.Array:
-            parts, _, width = codebooks.shape
-            indexes, offsets = bytes_of(codes.fill_null(b""))
-            entries = codebooks[np.arange(len(indexes)) % parts, indexes]
-            return lists_of(entries.ravel() / scale, offsets * width)
-
-        return coded.withColumn("approximation", F.when(F.isnotnull("code"), vectors("code")))
+            parts, entries, width = codebooks.shape
+            data, offsets = bytes_of(codes.fill_null(b""))
+            rows = np.flatnonzero(np.diff(offsets) == parts)
+            indexes = data[offsets[rows, None] + np.arange(parts)].astype(np.intp)
+            is_known = (indexes < entries).all(axis=1)
+            components = codebooks[np.arange(parts), indexes[is_known]].ravel() / scale
+            lengths = np.bincount(rows[is_known], minlength=len(codes)) * parts * width
+            bounds = pa.array(offsets_of(lengths), pa.int32())
+            return pa.ListArray.from_arrays(bounds, components, mask=pa.array(lengths == 0))
+
+        return coded.withColumn("approximation", vectors("code"))
 
     def _refined(self, embeddings: DataFrame) -> "ProductQuantiser":
         codebooks, settings = self.codebooks, self.settings
