@@ -1,4 +1,4 @@
-"""Mixing sources to target weights, to the word.
+"""Mixing sources to target weights, to the word or to the token.
 
 Every document draws a random key from a hash. A range sort puts each source in the order of those
 keys, and a distributed prefix sum gives the words before each document. A source's budget is then
@@ -33,7 +33,12 @@ class MixSettings:
     seed: int = 42
 
 
-def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> DataFrame:
+def plan_mix(
+    docs: DataFrame,
+    weights: Weights,
+    settings: MixSettings = MixSettings(),
+    size_column: str | None = None,
+) -> DataFrame:
     """For every row, how many of its words the mix takes, repeats counted.
 
     The columns are ``doc_id``; ``size``, its words between ASCII white space; the ``source_size``
@@ -45,13 +50,12 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     null source is one like any other, and comes last. A repeated row counts as often as it comes.
     Other columns are ignored, and an empty table gives none. The same rows and seed give the same
     plan, however they are split.
-    """
-
-    def sizes(piece: pa.RecordBatch) -> Columns:
-        return [split_words(piece[TEXT])[1]]
 
+    With a ``size_column``, such as a tokenizer's ``n_tokens``, its unit takes the place of words
+    throughout. A null or negative value there is 0.
+    """
     sized = store(
-        annotate(docs.select(DOC_ID, SOURCE, TEXT), sizes, "size long")
+        _with_size(docs, size_column)
         .select(DOC_ID, F.struct(SOURCE).alias("origin"), "size", document_key().alias("doc"))
         .withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc"))
         # Sets repeated rows apart, so that the range sort can spread even those.
@@ -75,18 +79,43 @@ def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     The one document per source in which the budget ends is cut after its last word taken. Sorting
     by ``draw`` shuffles sources and epochs together.
     """
-    taken = plan.where("taken > 0")
-    texts = docs.select(document_key().alias("doc"), TEXT).dropDuplicates(["doc"])
     first_words = rf"regexp_extract({TEXT}, concat(r'\A(?>\s*\S+){{', n_words, '}}'), 0)"
+    return _by_epoch(docs, plan, TEXT, "n_words", F.expr(first_words))
+
+
+def mixed_tokens(encoded: DataFrame, plan: DataFrame) -> DataFrame:
+    """As :func:`mixed_documents`, with ``n_tokens`` and ``token_ids`` in place of words and text.
+
+    ``encoded`` has the documents with their ``token_ids``, and the plan was made from the number of
+    those. Each source then gives a model exactly its budget, however its words break into tokens.
+    """
+    first_ids = F.expr("slice(token_ids, 1, int(n_tokens))")
+    return _by_epoch(encoded, plan, "token_ids", "n_tokens", first_ids)
+
+
+def _by_epoch(docs: DataFrame, plan: DataFrame, content: str, count: str, cut: Column) -> DataFrame:
+    """A row per epoch that takes of a document, with its ``content`` whole or ``cut`` short."""
+    contents = docs.select(document_key().alias("doc"), content).dropDuplicates(["doc"])
     return (
-        taken.join(texts, "doc")
+        plan.where("taken > 0")
+        .join(contents, "doc")
         .withColumn("epoch", F.explode(F.expr("sequence(0, int((taken - 1) DIV size))")))
-        .withColumn("n_words", F.expr("least(size, taken - epoch * size)"))
-        .withColumn(TEXT, F.expr(f"IF(n_words < size, {first_words}, {TEXT})"))
-        .select(DOC_ID, SOURCE, "epoch", "n_words", TEXT, F.xxhash64("draw", "epoch").alias("draw"))
+        .withColumn(count, F.expr("least(size, taken - epoch * size)"))
+        .withColumn(content, F.when(F.col(count) < F.col("size"), cut).otherwise(F.col(content)))
+        .select(DOC_ID, SOURCE, "epoch", count, content, F.xxhash64("draw", "epoch").alias("draw"))
     )
 
 
+def _with_size(docs: DataFrame, size_column: str | None) -> DataFrame:
+    def word_counts(piece: pa.RecordBatch) -> Columns:
+        return [split_words(piece[TEXT])[1]]
+
+    if size_column is None:
+        return annotate(docs.select(DOC_ID, SOURCE, TEXT), word_counts, "size long")
+    size = F.greatest(F.col(size_column).cast("long"), F.lit(0))
+    return docs.select(DOC_ID, SOURCE, TEXT, size.alias("size"))
+
+
 def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:

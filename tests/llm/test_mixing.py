@@ -9,11 +9,14 @@ import pytest
 from pytest import approx
 
 from panelrank.llm import queries
-from panelrank.llm.mixing import MixSettings, mixed_documents, plan_mix
+from panelrank.llm.bpe import BytePairCodec
+from panelrank.llm.corpus import store
+from panelrank.llm.mixing import MixSettings, mixed_documents, mixed_tokens, plan_mix
 from panelrank.llm.queries_sql import MIX_TARGETS
 from panelrank.session import local_frame
 from tests.comparing import assert_same_rows
 from tests.llm.building import bag, prose, run_sql
+from tests.llm.test_bpe import library_ids
 
 
 def sourced(spark, rows):
@@ -96,6 +99,26 @@ def test_the_mixed_texts_hold_exactly_the_planned_words(spark, rows):
     assert {row.epoch for row in mixed if row.source == "B"} == set(range(5))
 
 
+def test_a_mix_of_token_ids_meets_its_budgets_to_the_token(spark, rows):
+    docs = sourced(spark, rows)
+    encoded = store(BytePairCodec.compile(docs).encode(docs))
+    plan = plan_mix(encoded, (1,), size_column="n_tokens")
+    ids = {doc_id: library_ids(text) for doc_id, _, text in rows}
+    sizes, taken = Counter(), Counter()
+    for doc_id, source, _ in rows:
+        sizes[source] += len(ids[doc_id])
+    for row in mixed_tokens(encoded, plan).collect():
+        assert row.token_ids == ids[row.doc_id][: row.n_tokens]
+        taken[row.source] += len(row.token_ids)
+    assert taken == approx(reshared(sizes, dict.fromkeys(sizes, 1)), abs=0.5)
+
+
+def test_null_and_negative_given_sizes_are_nothing(spark):
+    docs = sourced(spark, [(n, "a", "word") for n in (-3, 0, 4)])
+    plan = plan_mix(docs.selectExpr("*", "nullif(doc_id, 0) AS n"), (1,), size_column="n")
+    assert bag(plan.collect(), "size", "taken") == {(0, 0): 2, (4, 6): 1}
+
+
 def test_a_mix_larger_than_the_sources_allow_takes_all_it_may(spark):
     docs = sourced(spark, [(1, "a", "one"), (2, "b", "two words"), (3, "c", "left out")])
     plan = plan_mix(docs, (1, 9, 0), MixSettings(share=10))
