@@ -12,6 +12,7 @@ _INTEGER = r"[+-]?[0-9]++"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _CSV_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_CSV_FIELD_WITH_BARE_QUOTES = r'(?:(?:"[^"]*+")++|(?!")[^,]*+)'
 
 
 def parse_text(text: str) -> Column:
@@ -53,18 +54,20 @@ def iso_date(date: str) -> Column:
     return F.expr(f"CAST({date} AS string)")
 
 
-def csv_fields(line: str) -> Column:
+def csv_fields(line: str, bare_quotes: bool = False) -> Column:
     """The unquoted fields of one CSV line, or NULL if its quoting is broken.
 
     ``from_csv`` needs one layout for all rows and repairs bad quoting silently, so it can
-    neither read files of mixed layouts nor tell which lines to set aside.
+    neither read files of mixed layouts nor tell which lines to set aside. With ``bare_quotes``, a
+    field that does not start with a quote may hold some as plain text, such as an inch mark.
     """
-    well_formed = _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+    pattern = _CSV_FIELD_WITH_BARE_QUOTES if bare_quotes else _CSV_FIELD
+    well_formed = _matches(line, f"{pattern}(?:,{pattern})*+")
     return F.expr(
         f"""CASE
             WHEN NOT contains({line}, '"') THEN split({line}, ',')
             WHEN {well_formed} THEN transform(
-                regexp_extract_all(concat({line}, ','), r'({_CSV_FIELD}),'),
+                regexp_extract_all(concat({line}, ','), r'({pattern}),'),
                 field -> IF(
                     startswith(field, '"'),
                     replace(substring(field, 2, length(field) - 2), '""', '"'),
@@ -73,5 +76,11 @@ def csv_fields(line: str) -> Column:
     )
 
 
+def ends_in_quotes(line: str) -> Column:
+    """Whether the last field of a CSV line opens with a quote that the line does not close."""
+    opened = '"(?:[^"]++|"")*+'
+    return F.expr(_matches(line, f'(?:(?:{opened}"|(?!"))[^,]*+,)*+{opened}'))
+
+
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"

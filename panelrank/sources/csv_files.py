@@ -2,6 +2,9 @@
 
 A path may be a file, a folder or a pattern. Where order matters, ``row_seq`` counts the lines
 from 0, files being taken in name order. An invalid value fails the job that reads it.
+
+In prices, security lists and templates, every file has its own order of columns, quoted fields may
+span lines, and a quote inside an unquoted field is plain text. Many tasks share even a single file.
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from panelrank.operators.groups import (
     joinable_summary,
     lookup,
     materialize_if_large,
+    number_rows,
     number_slices,
     total_slices,
 )
@@ -30,6 +34,7 @@ from panelrank.sources.layouts import (
     field_text,
 )
 from panelrank.sources.price_files import header_binding, parse_lines
+from panelrank.storage import materialize
 
 
 def read_price_csv(
@@ -37,33 +42,27 @@ def read_price_csv(
 ) -> DataFrame:
     """Read price files, each with its own layout. Known columns that a file lacks are NULL.
 
-    Quoted fields may span lines, and a large file is still shared by many tasks. ``traced`` adds
-    where each record came from: its ``file_path``, its ``record_no`` among that file's records
-    after the header, and the ``line_no`` on which it starts there, both from 1.
+    ``traced`` adds where each record came from: its ``file_path``, its ``record_no`` among that
+    file's records after the header, and the ``line_no`` on which it starts there, both from 1.
     """
     layout = PRICE_LAYOUT if with_label else UNLABELLED_PRICE_LAYOUT
     records = read_records(spark, path, numbered=traced)
-    firsts = records.groupBy("_file").agg(F.min(SEQ).alias(SEQ))
-    headers = (
-        records.join(joinable_summary(firsts), ["_file", SEQ], "left_semi")
-        .withColumn("header", F.coalesce(csv_fields("line"), F.array()))
-        .select("_file", F.col(SEQ).alias("_header_seq"), header_binding())
-    )
-    bound = lookup(records, materialize_if_large(headers), ["_file"], SEQ)
-    problem = F.expr("concat(reason, ' in ', _file, ' on line ', line_no, ': ', left(line, 1000))")
-    checked = [_failing(column.name, "reason IS NOT NULL", problem) for column in layout]
+    bound = _under_headers(records, materialize_if_large(_headers(records, PRICE_LAYOUT)))
+    checked = [_failing(column.name, "reason IS NOT NULL", _located("reason")) for column in layout]
     origin = [F.col("_file").alias("file_path"), "record_no", "line_no"] if traced else []
-    return parse_lines(bound.where(f"{SEQ} > _header_seq"), layout).select(SEQ, *origin, *checked)
+    return parse_lines(bound, layout, bare_quotes=True).select(SEQ, *origin, *checked)
 
 
 def read_stock_list_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the security list. All seven of its columns must be there; others are ignored."""
-    return _typed(_read_fields(spark, path, multi_line=True), STOCK_LIST_LAYOUT)
+    return _typed(_read_fields(spark, path, STOCK_LIST_LAYOUT), STOCK_LIST_LAYOUT)
 
 
 def read_template_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the dates and codes to be ranked, in order. Other columns are ignored."""
-    return _typed(_in_file_order(_read_fields(spark, path)), TEMPLATE_LAYOUT, keep=[SEQ])
+    """Read the dates and codes to be ranked, numbered without gaps. Other columns are ignored."""
+    fields = _read_fields(spark, path, TEMPLATE_LAYOUT).withColumnRenamed(SEQ, "_line")
+    numbered = number_rows(fields, [], [F.asc("_line")], SEQ)
+    return _typed(numbered.withColumn(SEQ, F.expr(f"bigint({SEQ})")), TEMPLATE_LAYOUT, keep=[SEQ])
 
 
 def read_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -88,16 +87,53 @@ def index_ranking_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _ranking_fields(spark: SparkSession, path: str) -> DataFrame:
-    fields = _read_fields(spark, path)
+    # Without enforceSchema=False a file with another header would be read by position.
+    fields = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
     expected = [column.header for column in RANKING_LAYOUT]
     if fields.columns != expected:
         raise InvalidRankingError(f"a ranking has the header {expected}, not {fields.columns}")
     return fields
 
 
-def _read_fields(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    # Without enforceSchema=False a file with another header would be read by position.
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+def _headers(records: DataFrame, known: Sequence[CsvColumn]) -> DataFrame:
+    """Per file, where its first record lies and the ``binding`` of the known columns by it."""
+    firsts = records.groupBy("_file").agg(F.min(SEQ).alias(SEQ))
+    return (
+        records.join(joinable_summary(firsts), ["_file", SEQ], "left_semi")
+        .withColumn("header", F.coalesce(csv_fields("line", bare_quotes=True), F.array()))
+        .select("_file", F.col(SEQ).alias("_header_seq"), header_binding(known))
+    )
+
+
+def _under_headers(records: DataFrame, headers: DataFrame) -> DataFrame:
+    return lookup(records, headers, ["_file"], SEQ).where(f"{SEQ} > _header_seq")
+
+
+def _read_fields(spark: SparkSession, path: str, layout: Sequence[CsvColumn]) -> DataFrame:
+    """``row_seq`` and, under its header name, the text of each column that every file must have.
+
+    A record may leave out its last fields. One with too many would shift values, and is refused.
+    """
+    records = read_records(spark, path)
+    headers = materialize(_headers(records, layout))
+    places = {column.header: F.col("binding.places")[n] for n, column in enumerate(layout)}
+    least = headers.agg(*map(F.min, places.values())).first()
+    absent = [name for name, place in zip(places, least) if place in (None, -1)]
+    if absent:
+        raise ValueError(f"a CSV header in {path} lacks {', '.join(absent)}")
+
+    is_bad = "_fields IS NULL OR size(_fields) > binding.n_fields"
+    problem = _located("IF(_fields IS NULL, 'broken quoting', 'too many fields')")
+    return (
+        _under_headers(records, headers)
+        .withColumn("_fields", csv_fields("line", bare_quotes=True))
+        .withColumn("_fields", _failing("_fields", is_bad, problem))
+        .select(SEQ, *[F.get("_fields", place).alias(name) for name, place in places.items()])
+    )
+
+
+def _located(reason: str) -> Column:
+    return F.expr(f"concat({reason}, ' in ', _file, ' on line ', line_no, ': ', left(line, 1000))")
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
@@ -106,9 +142,6 @@ def _in_file_order(scan: DataFrame) -> DataFrame:
 
 
 def _typed(fields: DataFrame, layout: Sequence[CsvColumn], keep: Sequence[str] = ()) -> DataFrame:
-    absent = [column.header for column in layout if column.header not in fields.columns]
-    if absent:
-        raise ValueError(f"the CSV header lacks {', '.join(absent)}")
     texts = [f"{field_text(f'`{column.header}`')} AS {column.raw}" for column in layout]
     values = {column.name: column.parse(column.raw) for column in layout}
     typed = fields.selectExpr(*keep, *texts).withColumns(values)

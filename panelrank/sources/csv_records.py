@@ -1,23 +1,26 @@
 """The records of CSV files whose quoted fields may span lines, read by many tasks at once.
 
 Spark's ``multiLine`` option gives each file to one task, since a task that starts in the middle
-cannot tell whether it is inside quotes. But a line feed is quoted exactly if an odd number of
-quotes comes before it, as an inner quote is doubled. So the files are read as plain lines, in
-splits. Each split's count of quotes shows which splits start inside a field, and those hand their
-first lines back to the split in which the record began. No text is ever guessed to be a record.
+cannot tell whether it is inside quotes. So the files are read as plain lines, in splits, and each
+line is tried both ways: whether it ``opens`` a quoted field if it starts outside one, and whether it
+``closes`` one if it starts inside. Chaining those answers, first within splits and then across
+them, shows which splits start inside a field. Those hand their first lines back to the split in
+which the record began. No text is ever guessed to be a record, and a quote in the middle of an
+unquoted field is plain text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelrank.columns import SEQ
+from panelrank.functions.parsing import ends_in_quotes
 from panelrank.operators.groups import joinable_summary, number_slices
 from panelrank.storage import materialize
 
 # A longer record is taken for the work of a stray quote, before it can fill a task's memory.
 MAX_RECORD_LINES = 100_000
 
-_HAS_ODD_QUOTES = """(octet_length(line) - octet_length(replace(line, '"', ''))) % 2 = 1"""
+_SPLIT = ["_file", "_split"]
 _WITHOUT_RETURN = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line)"
 
 
@@ -42,23 +45,26 @@ def read_records(
     of all files in name order, counted from 0. With ``numbered``, ``record_no`` counts each file's
     records from 0. The lines are shuffled once, and only if they need joining or numbering.
     """
+    has_quote = F.col("line").contains('"')
     lines = materialize(
-        read_lines(spark, path).selectExpr(
-            "*", f"{_HAS_ODD_QUOTES} AS toggles", "monotonically_increasing_id() AS id"
-        )
+        read_lines(spark, path)
+        .withColumn("opens", has_quote & ends_in_quotes("line"))
+        .withColumn("closes", has_quote & ~ends_in_quotes("""concat('"', line)"""))
+        .withColumn("id", F.monotonically_increasing_id())
     )
     splits = joinable_summary(_splits(lines))
-    records = lines.join(splits, ["_file", "_split"]).selectExpr(
+    records = lines.join(splits, _SPLIT).selectExpr(
         "file_start",
         "IF(id <= continued_through, earlier_home, split_start) AS home",
         f"split_start + id - first_id AS {SEQ}",
         "line",
-        "toggles",
+        "opens",
+        "closes",
     )
     if numbered:
         in_order = _non_empty(_joined(records, max_lines)).sortWithinPartitions(SEQ)
         records = number_slices(in_order, ["file_start"], ["home"], "record_no")
-    elif splits.where("n_toggles > 0").isEmpty():
+    elif splits.where("spans_lines").isEmpty():
         records = _non_empty(records)
     else:
         records = materialize(_non_empty(_joined(records, max_lines)))
@@ -66,7 +72,7 @@ def read_records(
     return (
         records.join(files, "file_start")
         .withColumn("line_no", F.expr(f"{SEQ} - file_start + 1"))
-        .drop("file_start", "home", "toggles")
+        .drop("file_start", "home", "opens", "closes")
     )
 
 
@@ -83,38 +89,57 @@ def _splits(lines: DataFrame) -> DataFrame:
     before = (Window.unboundedPreceding, -1)
     in_all = Window.orderBy("_file", "_split").rowsBetween(*before)
     in_file = Window.partitionBy("_file").orderBy("_split").rowsBetween(*before)
-
-    def so_far(name: str, window: WindowSpec) -> Column:
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
-
-    continued = "IF(starts_quoted, coalesce(first_toggle, last_id), first_id - 1)"
-    home = F.expr("IF(continued_through < last_id, split_start, NULL)")
-    return (
-        lines.groupBy("_file", "_split")
+    last_resets = lines.where("opens != closes").groupBy(*_SPLIT).agg(F.max("id").alias("reset"))
+    splits = (
+        lines.join(joinable_summary(last_resets), _SPLIT, "left")
+        .groupBy(*_SPLIT)
         .agg(
             F.expr("count(*) AS n_lines"),
-            F.expr("count_if(toggles) AS n_toggles"),
             F.expr("min(id) AS first_id"),
             F.expr("max(id) AS last_id"),
-            F.expr("min(id) FILTER (WHERE toggles) AS first_toggle"),
+            F.expr("min(id) FILTER (WHERE closes) AS first_closing"),
+            F.expr("bool_or(opens) AS spans_lines"),
+            F.expr("bool_or(opens != closes) AS resets"),
+            F.expr("count_if(opens AND id >= coalesce(reset, 0)) AS flips"),
         )
-        .withColumn("split_start", so_far("n_lines", in_all))
-        .withColumn("file_start", F.col("split_start") - so_far("n_lines", in_file))
-        .withColumn("starts_quoted", so_far("n_toggles", in_file) % 2 == 1)
+    )
+    continued = "IF(starts_quoted, coalesce(first_closing, last_id), first_id - 1)"
+    home = F.expr("IF(continued_through < last_id, split_start, NULL)")
+    return (
+        _with_starts_quoted(splits, in_file)
+        .withColumn("split_start", _total("n_lines", in_all))
+        .withColumn("file_start", F.col("split_start") - _total("n_lines", in_file))
         .withColumn("continued_through", F.expr(continued))
         .withColumn("earlier_home", F.max(home).over(in_file))
     )
 
 
+def _with_starts_quoted(steps: DataFrame, before: WindowSpec) -> DataFrame:
+    """Add whether each line or split starts inside a quoted field, given those ``before`` it.
+
+    A step that ``resets`` ends the same way wherever it starts, so it can be taken to start outside
+    quotes. From there on, every one of the ``flips`` leads in or out.
+    """
+    at_reset = F.coalesce(F.max(F.when(F.col("resets"), F.col("flipped"))).over(before), F.lit(0))
+    steps = steps.withColumn("flipped", _total("flips", before))
+    return steps.withColumn("starts_quoted", (F.col("flipped") - at_reset) % 2 == 1)
+
+
+def _total(name: str, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(name).over(window), F.lit(0))
+
+
 def _joined(lines: DataFrame, max_lines: int) -> DataFrame:
     """Join the lines of each record. The lines of one ``home`` hold only whole records."""
-    so_far = Window.partitionBy("home").orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0)
-    starts_record = (F.count_if("toggles").over(so_far) % 2 == 1) == F.col("toggles")
+    in_order = Window.partitionBy("home").orderBy(SEQ)
+    before, so_far = (in_order.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
     runaway = f"""concat('the record on line ', start - file_start + 1,
         ' has over {max_lines} lines; a quote may be missing')"""
     bounded = f"IF({SEQ} - start < {max_lines}, line, raise_error({runaway})) AS line"
     return (
-        lines.withColumn("start", F.when(starts_record, F.col(SEQ)))
+        lines.selectExpr("*", "opens != closes AS resets", "int(opens) AS flips")
+        .transform(_with_starts_quoted, before)
+        .withColumn("start", F.when(~F.col("starts_quoted"), F.col(SEQ)))
         .withColumn("start", F.max("start").over(so_far))
         .groupBy("home", "start", "file_start")
         .agg(F.expr(f"sort_array(collect_list(struct({SEQ}, {bounded}))) AS lines"))

@@ -24,10 +24,10 @@ def with_header(files: DataFrame, text: str) -> DataFrame:
     return lines.withColumn("header", F.coalesce(csv_fields("header"), F.array()))
 
 
-def header_binding() -> Column:
+def header_binding(known: Sequence[CsvColumn] = PRICE_LAYOUT) -> Column:
     """How to read the lines under ``header``: their field count and each known name's place."""
-    places = f"transform({_KNOWN_HEADERS}, name -> int(array_position(header, name)) - 1)"
-    return F.expr(f"struct(size(header) AS n_fields, {places} AS places) AS binding")
+    places = ", ".join(f"int(array_position(header, '{column.header}')) - 1" for column in known)
+    return F.expr(f"struct(size(header) AS n_fields, array({places}) AS places) AS binding")
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -43,7 +43,9 @@ def file_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, layout: Sequence[CsvColumn] = PRICE_LAYOUT) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layout: Sequence[CsvColumn] = PRICE_LAYOUT, bare_quotes: bool = False
+) -> DataFrame:
     """Add the typed columns of ``layout`` to lines, and the ``reason`` if one must be rejected."""
     known_fields = f"transform(binding.places, place -> {field_text('get(_fields, place)')})"
     texts = {column.raw: F.expr(f"_known[{PRICE_LAYOUT.index(column)}]") for column in layout}
@@ -54,7 +56,7 @@ def parse_lines(lines: DataFrame, layout: Sequence[CsvColumn] = PRICE_LAYOUT) ->
         {bad_values}
     END"""
     return (
-        lines.withColumn("_fields", csv_fields("line"))
+        lines.withColumn("_fields", csv_fields("line", bare_quotes))
         .withColumn("_known", F.expr(known_fields))
         .withColumns(texts)
         .withColumns({column.name: column.parse(column.raw) for column in layout})

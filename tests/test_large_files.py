@@ -9,8 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from panelrank.sources import single_file
-from panelrank.sources.csv_files import index_ranking_csv, read_price_csv
+from panelrank.sources.csv_files import (
+    index_ranking_csv,
+    read_price_csv,
+    read_stock_list_csv,
+    read_template_csv,
+)
 from panelrank.sources.csv_records import read_records
+from panelrank.sources.layouts import STOCK_LIST_LAYOUT
 from panelrank.sources.reports import write_ranking
 from panelrank.sources.single_file import write_single_file
 from tests.building import cross_section, day
@@ -64,6 +70,52 @@ def test_quoted_line_breaks_start_no_record_wherever_a_split_begins(spark, folde
     assert plain == [(row.row_seq, row.close_price) for row in traced]
 
 
+def test_records_start_where_a_sequential_reader_starts_them(spark, folder):
+    text = "".join(random.Random(6).choices('a,"\n', [2, 3, 3, 3], k=6_000))
+    Path(folder, "noise.csv").write_text(text)
+    reader, expected, lines_read = csv.reader(io.StringIO(text)), [], 0
+    for fields in reader:
+        if fields:
+            lines = text.split("\n")[lines_read : reader.line_num]
+            expected.append((lines_read + 1, "\n".join(lines)))
+        lines_read = reader.line_num
+    records = read_records(in_splits_of(spark, 97), folder)
+    assert sorted(records.select("line_no", "line").collect()) == expected
+
+
+def test_inch_marks_open_no_field_and_quoted_lines_add_no_keys(spark, folder):
+    remarks = ['12" wafers', '"two\n2022-01-03,x,999\nlines"', '8" and 6""', '"a ""b"""'] * 10
+    lines = [f"{day(0)},{remark},{code}" for code, remark in enumerate(remarks)]
+    Path(folder, "a.csv").write_text("\n".join(["Date,Remark,SecuritiesCode", *lines]))
+    Path(folder, "b.csv").write_text(f"SecuritiesCode,Date\r\n\r\n40,{day(0)}\r\n")
+    session = in_splits_of(spark, 97)
+    prices = sorted(read_price_csv(session, folder).collect())
+    assert [row.securities_code for row in prices] == list(range(41))
+    template = sorted(read_template_csv(session, folder).collect())
+    assert template == [(code, day(0), code) for code in range(41)]
+
+
+def test_a_security_list_with_names_of_several_lines_is_read_in_splits(spark, folder):
+    with Path(folder, "list.csv").open("w", newline="") as file:
+        writer = csv.writer(file)
+        writer.writerow(["Name", *[column.header for column in STOCK_LIST_LAYOUT]])
+        writer.writerows([name, n, 50, 1, "-", n / 2, 7, True] for n, name in enumerate(REMARKS))
+        writer.writerow(["cut short", -1])
+    found = sorted(read_stock_list_csv(in_splits_of(spark, 211), folder).collect())
+    assert found[0] == (-1, *[None] * 6)
+    assert found[1:] == [(n, "50", "1", "-", n / 2, 7, True) for n in range(len(REMARKS))]
+
+
+@pytest.mark.parametrize(
+    ("remark", "problem"), [('"open', "broken quoting"), ("one,two", "too many fields")]
+)
+def test_a_template_never_loses_or_shifts_keys_silently(spark, folder, remark, problem):
+    lines = ["Date,SecuritiesCode,Note", f"{day(0)},1,{remark}", f'{day(0)},2,"closed"']
+    Path(folder, "keys.csv").write_text("\n".join(lines))
+    with pytest.raises(PySparkException, match=f"{problem} in .*keys.csv on line 2"):
+        read_template_csv(spark, folder).collect()
+
+
 def test_a_quote_that_never_closes_fails_with_its_line(spark, folder):
     lines = ["Date,SecuritiesCode,Note", "2022-01-03,1,", '2022-01-03,2,"open', *["more"] * 20]
     Path(folder, "prices.csv").write_text("\n".join(lines))
