@@ -66,7 +66,7 @@ class FeatureBins:
         Edges lie midway between neighbouring values: all of them, or those at the exact quantiles.
         """
         n_rows, edges, slots = rows.count(), {}, []
-        spans = quantile_values(rows, [_number(name) for name in features], max_bins - 1)
+        spans = quantile_values(rows, list(map(feature_value, features)), max_bins - 1)
         for number, name in enumerate(features):
             own = [span for span in spans if span.feature == number]
             n_values = own[0].total if own else 0
@@ -84,8 +84,9 @@ class FeatureBins:
         if absent:
             raise ValueError(f"the rows lack features of the model: {', '.join(absent)}")
         gap = F.lit(math.nan)
-        numbers = {f"_number_{name}": F.coalesce(_number(name), gap) for name in self.edges}
-        bins = [f"_bin_{name}" for name in self.edges]
+        given = [F.coalesce(feature_value(name), gap) for name in self.edges]
+        numbers = {f"_number_{n}": number for n, number in enumerate(given)}
+        bins = [f"_bin_{n}" for n in range(len(given))]
         binning = Bucketizer(
             splitsArray=[[-math.inf, *edges, math.inf] for edges in self.edges.values()],
             inputCols=list(numbers),
@@ -100,7 +101,7 @@ class FeatureBins:
 
     def _value(self, slot: Slot) -> str:
         by_bin = [f"{slot.value_in(n)}D" for n in range(len(self.edges[slot.feature]) + 2)]
-        return f"array({', '.join(by_bin)})[int(_bin_{slot.feature})]"
+        return f"array({', '.join(by_bin)})[int(_bin_{list(self.edges).index(slot.feature)})]"
 
     def _attributes(self, spare: Sequence[int]) -> dict:
         """The column metadata from which MLlib learns the kind of each slot."""
@@ -113,8 +114,9 @@ class FeatureBins:
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes)}}
 
 
-def _number(feature: str) -> Column:
-    return finite(f"double({feature})")
+def feature_value(name: str) -> Column:
+    """A numeric column as a finite double or NULL, whatever characters its name has."""
+    return finite(f"double(`{name.replace('`', '``')}`)")
 
 
 def _edge_beside(value: Span) -> tuple[float, int]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import KEY, LABEL
-from panelrank.models.bins import FeatureBins
+from panelrank.models.bins import FeatureBins, feature_value
 from panelrank.models.curves import Curve, Stop, early_stop, losses, scores_by_tree
 from panelrank.models.ensembles import TREE_SUM, joined
 from panelrank.models.journal import Journal, Stretch
@@ -170,10 +170,11 @@ def _next_rounds(stretches: Sequence[Stretch], preset: Preset) -> range:
     return range(done, min(done + length, preset.round_limit))
 
 
-def _digest(bars: DataFrame, features: Sequence[str]) -> int | None:
-    """A number that changes with any key, feature or label, whatever the order of the bars."""
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in features]
-    return bars.agg(F.bit_xor(F.xxhash64(*KEY, *values, LABEL))).first()[0]
+def _digest(bars: DataFrame, features: Sequence[str]) -> int:
+    """A number that changes with any key, feature, label or repeat, whatever the bars' order."""
+    values = [F.coalesce(feature_value(name), F.lit(math.nan)) for name in features]
+    hashes = F.xxhash64(*KEY, *values, LABEL).cast("decimal(38)")
+    return int(bars.agg(F.sum(hashes)).first()[0] or 0)
 
 
 def _arranged(train: DataFrame, n_rows: int) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import LABEL, PREDICTION, RANK
-from panelrank.functions.numeric import finite
+from panelrank.models.bins import feature_value
 from panelrank.models.boosting import boost
 from panelrank.models.model import BoostedModel, Purpose
 from panelrank.models.presets import PRIMARY_FINAL, Preset
@@ -100,7 +100,9 @@ class BoostedRegressor(Estimator, _BoostingParams, DefaultParamsReadable, Defaul
         return Preset(**fields | unused)
 
     def _fit(self, dataset: DataFrame) -> "BoostedRegressionModel":
-        train = labelled(dataset.withColumn(LABEL, finite(f"double(`{self.getLabelCol()}`)")))
+        if LABEL in self.getInputCols():
+            raise ValueError(f"the label takes the name {LABEL} in a fit; rename that input")
+        train = labelled(dataset.withColumn(LABEL, feature_value(self.getLabelCol())))
         valid = None
         if self.isDefined(self.validationIndicatorCol):
             is_valid = F.col(self.getValidationIndicatorCol()).eqNullSafe(True)

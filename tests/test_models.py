@@ -225,6 +225,12 @@ def test_a_stopped_fit_resumes_to_the_same_model(sides, folder, stretches, monke
     assert predictions(resumed.model, sides[1]) == predictions(whole.model, sides[1])
 
 
+def test_repeated_bars_do_not_cancel_in_the_identity_of_a_fit(spark):
+    tables = [numbered_bars(spark, 9, f"{x} AS x", f"0D AS {LABEL}") for x in ("id", "8 - id")]
+    first, second = (boosting._digest(bars.union(bars), ["x"]) for bars in tables)
+    assert first != second
+
+
 def test_constant_features_leave_the_mean(spark):
     bars = numbered_bars(spark, 100, "7D AS x", f"double(id) AS {LABEL}")
     model = boost(bars, ["x"], presets.Preset("flat", 2, 0.5, 4)).model

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
-from panelrank.columns import LABEL
+from panelrank.columns import KEY, LABEL, PREDICTION
 from panelrank.models.boosting import boost
 from panelrank.models.presets import FALLBACK, Preset
 from panelrank.models.stages import BoostedRegressionModel, BoostedRegressor, DailyRanker
@@ -63,6 +63,17 @@ def test_an_estimator_is_saved_with_its_preset_and_params(spark, folder):
     assert (loaded.getMaxIter(), loaded.getOrDefault("maxLeaves")) == (FALLBACK.round_limit, 8)
 
 
+def test_inputs_may_have_any_name_but_that_of_the_label(bars, folder):
+    names = ["52-week high", "price.to.book", "`beta`"]
+    renamed = bars.withColumns(dict.fromkeys(names, bars.x))
+    plain = BoostedRegressor(PRESET, inputCols=["x"], labelCol="gain", patience=0, maxIter=1)
+    expected = plain.fit(bars).transform(bars).select(*KEY, PREDICTION).toArrow()
+    model = plain.fit(renamed, {plain.inputCols: names, plain.progressDir: folder})
+    assert_same_rows(model.transform(renamed).select(*KEY, PREDICTION), expected)
+    with pytest.raises(ValueError, match="rename that input"):
+        plain.fit(bars.withColumnRenamed("x", LABEL), {plain.inputCols: [LABEL]})
+
+
 def test_a_tuner_finds_the_better_learning_rate(bars):
     regressor = BoostedRegressor(PRESET, inputCols=["x"], labelCol="gain", patience=0, maxIter=1)
     tuner = TrainValidationSplit(
