@@ -5,7 +5,7 @@ tables. All but the last return the documents that they keep, with the columns t
 whatever their names. Texts are taken whole, however long. No documents in means none out.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from panelrank.llm.near_dedup import drop_near_duplicates
 from panelrank.llm.queries import quality_classifier
 from panelrank.storage import intermediate_scope, output_folder, write_table
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier, learned from the folder's labelled documents, rejects.
@@ -81,15 +83,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    stages: Sequence[Stage] | None = None,
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return the table of the last.
 
     Each stage writes a Parquet table under its name, which the next one reads, and then drops its
     working tables. Without an ``output_dir`` they go to a new folder on shared storage.
+
+    In the order of ``STAGES``, a near copy loses its unchanged lines before documents are compared,
+    so its changed lines mostly stay. To drop it whole, give ``stages`` with ``near_dedup`` first.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages or STAGES:
         with intermediate_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
