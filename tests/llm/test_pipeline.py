@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from panelrank.llm.corpus import SCHEMAS, read_table, store
 from panelrank.session import local_frame
+from tests.llm.building import prose
 from tests.llm.test_bpe import library_ids
 
 JUNK, CLEAN, COPY, QUOTING, NEAR_COPY, LEAK = range(10_000, 10_006)
@@ -81,6 +82,17 @@ def test_the_last_stage_encodes_what_the_others_left(steps):
     assert all(row.round_trips for row in steps[-1])
 
 
+def test_a_near_copy_of_several_lines_goes_whole_if_documents_are_compared_first(spark, folder):
+    rng = random.Random(36)
+    *shared, last, other = (prose(rng, 40) for _ in range(7))
+    texts = [[*shared, last], [*shared, f"{last} edited"], [shared[0], other]]
+    rows = [(n, "\n".join(lines), None, None, None) for n, lines in enumerate(texts)]
+    local_frame(spark, rows, SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
+    stages = [(name, dict(corpus_pipeline.STAGES)[name]) for name in ("near_dedup", "line_dedup")]
+    kept = corpus_pipeline.run(spark, folder, stages=stages).select("doc_id", "text")
+    assert sorted(kept.collect()) == [rows[0][:2], (2, other)]
+
+
 def test_empty_tables_pass_through_every_stage(spark, folder):
     for name in ("documents", "labels", "benchmark"):
         local_frame(spark, [], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
