@@ -2,8 +2,8 @@
 
 Spark's ``multiLine`` option gives each file to one task, since a task that starts in the middle
 cannot tell whether it is inside quotes. So the files are read as plain lines, in splits, and each
-line is tried both ways: whether it ``opens`` a quoted field if it starts outside one, and whether it
-``closes`` one if it starts inside. Chaining those answers, first within splits and then across
+line is tried both ways: whether it ``opens`` a quoted field if it starts outside one, and whether
+it ``closes`` one if it starts inside. Chaining those answers, first within splits and then across
 them, shows which splits start inside a field. Those hand their first lines back to the split in
 which the record began. No text is ever guessed to be a record, and a quote in the middle of an
 unquoted field is plain text.
