@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelrank.llm.batches import Columns, annotate, split_words
 from panelrank.llm.corpus import DOC_ID, TEXT, document_key, store
-from panelrank.operators.groups import joinable_summary, number_rows, with_total_before
+from panelrank.operators.groups import lookup, number_rows, with_total_before
 
 SOURCE = "source"
 
@@ -62,13 +62,13 @@ def plan_mix(
         .withColumn("row", F.monotonically_increasing_id())
     )
     totals = store(sized.groupBy("origin").agg(F.sum("size").alias("source_size")))
-    targets = joinable_summary(_with_target(_with_weight(totals, weights), settings))
+    targets = store(_with_target(_with_weight(totals, weights), settings))
     budget = "CAST(round(target) AS bigint)"
     last_epoch = f"least(greatest({budget} % source_size - words_before, 0), size)"
     taken = f"IF(size = 0, 0, {budget} DIV source_size * size + {last_epoch}) AS taken"
     return (
         with_total_before(sized, ["origin"], ["draw", "doc", "row"], "size", "words_before")
-        .join(targets, "origin")
+        .transform(lookup, targets, ["origin"], spread_by="row")
         .selectExpr(DOC_ID, "size", "source_size", "target", taken, "origin.*", "doc", "draw")
     )
 

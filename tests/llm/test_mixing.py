@@ -86,6 +86,18 @@ def test_the_plan_follows_the_seed_but_not_the_partitions(spark, wide_spark, row
     assert first != taken(sourced(spark, rows), 2)
 
 
+def test_a_hot_source_among_very_many_is_spread_over_the_tasks(wide_spark):
+    docs = wide_spark.range(240_000).selectExpr(
+        "id AS doc_id", "IF(id % 2 = 0, NULL, string(id)) AS source", "'two words' AS text"
+    )
+    plan = plan_mix(docs, (1,)).selectExpr("*", "spark_partition_id() AS task").drop("doc")
+    found = plan.toArrow().to_pandas()
+    hot, others = found[found.source.isna()], found.dropna()
+    # The small sources run out after two epochs, and the hot one supplies the rest.
+    assert others.taken.tolist() == [4] * 120_000 and hot.taken.sum() == 720_000 - 480_000
+    assert hot.task.value_counts(normalize=True).max() < 0.5
+
+
 def test_the_mixed_texts_hold_exactly_the_planned_words(spark, rows):
     docs = sourced(spark, rows)
     plan = plan_mix(docs, {"B": 0.3, "é": 0.6, None: 0.1}, MixSettings(0.3, 5))
