@@ -20,7 +20,7 @@ from panelrank.llm.passage_dedup import remove_repeated_passages
 from panelrank.llm.quality import QualityClassifier
 from panelrank.llm.quantisation import ProductQuantiser
 from panelrank.llm.toxicity import ToxicityLexicon
-from panelrank.operators.groups import joinable_summary
+from panelrank.operators.groups import lookup
 
 CLASSIFIER_FOLD = 0
 LANGUAGE_MODEL_FOLD = 1
@@ -121,8 +121,8 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     quantiser = ProductQuantiser.train(vectors)
     coded = store(quantiser.encode(vectors).drop("embedding"))
     coded = coded.withColumn("label", F.struct("label"))
-    by_label = joinable_summary(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
-    return coded.join(by_label, "label").select(
+    by_label = store(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup(coded, by_label, ["label"], spread_by="vec_id").select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),
         "error",

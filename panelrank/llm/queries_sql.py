@@ -100,6 +100,48 @@ SELECT item_id,
 FROM scores WHERE score > 0 QUALIFY rank <= 10
 """
 
+_NEAREST = """nearest_{0} AS MATERIALIZED (
+    SELECT vec_id, label, part, point, entry,
+        list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(point, centre)])
+            AS distance
+    FROM points JOIN entries_{0} USING (part)
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)""".format
+
+_MOVED_ENTRIES = """entries_{1} AS MATERIALIZED (
+    SELECT part, entry, coalesce(list(mean ORDER BY place) FILTER (place > 0), centre) AS centre
+    FROM entries_{0} LEFT JOIN (
+        SELECT part, entry, place, floor(sum(point[place]) / count(*))::BIGINT AS mean
+        FROM (SELECT *, generate_subscripts(point, 1) AS place FROM nearest_{0})
+        GROUP BY part, entry, place
+    ) USING (part, entry)
+    GROUP BY part, entry, entries_{0}.centre
+)""".format
+
+# For vectors of one length, which is a multiple of four.
+EMBEDDING_CODES = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, label, part,
+        [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding[part * width + 1:(part + 1) * width]]
+            AS point
+    FROM (SELECT *, len(embedding) // 4 AS width, unnest(range(4)) AS part FROM embeddings)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+entries_0 AS (
+    SELECT part, row_number() OVER (PARTITION BY part ORDER BY vec_id) - 1 AS entry, point AS centre
+    FROM points QUALIFY entry < 256
+),
+{", ".join(f"{_NEAREST(n)}, {_MOVED_ENTRIES(n, n + 1)}" for n in range(4))},
+{_NEAREST(4)}
+SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+    sum(distance)::BIGINT AS error,
+    (sum(sum(distance)) OVER (PARTITION BY label))::BIGINT AS label_error,
+    (SELECT sha256(string_agg(array_to_string(centre, ','), ',' ORDER BY part, entry))
+        FROM entries_4) AS codebooks_sha256
+FROM nearest_4
+GROUP BY vec_id, label
+"""
+
 MIX_TARGETS = f"""
 WITH sized AS (SELECT doc_id, source, len({_SPACED_WORDS}) AS size FROM documents),
 sources AS (
