@@ -9,11 +9,12 @@ another follows. The rows never leave the JVM.
 import logging
 import math
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import KEY, LABEL
@@ -26,7 +27,7 @@ from panelrank.models.presets import Metric, Preset
 from panelrank.models.rounds import IS_REAL, TreeGrower, real_rows
 from panelrank.operators.splits import set_aside
 from panelrank.session import run_together
-from panelrank.storage import checkpoint
+from panelrank.storage import RollingCheckpoint
 
 log = logging.getLogger(__name__)
 
@@ -91,25 +92,12 @@ def boost(
     if valid is not None:
         validation = _Sample(real_rows(bins.with_vector(valid), label), preset.metric)
 
-    journal, stretches = None, []
+    journal = None
     if folder:
         content = [_digest(bars, features) for bars in (train, valid) if bars is not None]
         journal = Journal(spark, folder, (preset, base, bins, trace_training, content))
-        stretches = journal.stretches()
-    while rounds := _next_rounds(stretches, preset):
-        grown = [stretch.trees for stretch in stretches]
-        trees, _ = run_together(
-            spark,
-            lambda: grower.grow(training.after(grown), rounds),
-            partial(validation.after, grown),
-        )
-        traces = [partial(sample.trace, trees) for sample in (training, validation)]
-        stretches.append(Stretch(trees, *run_together(spark, *traces)))
-        if journal:
-            journal.record(len(stretches) - 1, stretches[-1])
-        log.info("%s: %d rounds", preset.name, rounds.start + trees.getNumTrees)
-    if journal:
-        journal.close()
+    with closing(training), closing(validation):
+        stretches = _all_stretches(spark, grower, training, validation, journal)
 
     best_round, last_round = _stop(stretches, preset)
     ensemble = joined(spark, [s.trees for s in stretches], preset.tree_weight, slice(best_round))
@@ -126,10 +114,12 @@ class _Sample:
     """Binned rows, if there are any, with the ``error`` that the model leaves of their ``label``.
 
     They are checkpointed once per stretch, so a lost executor costs no more than that stretch.
+    Each copy replaces the one before, so a long fit needs no more storage than a short one.
     """
 
     def __init__(self, rows: DataFrame | None, traced: Metric | None) -> None:
         self._rows, self._traced, self._n_stretches = rows, traced, 0
+        self._checkpoint = RollingCheckpoint()
 
     def after(self, stretches: Sequence[GBTRegressionModel]) -> DataFrame | None:
         """Bring the errors up to date with the trees of all stretches so far."""
@@ -138,7 +128,7 @@ class _Sample:
         remaining = F.expr(f"IF({IS_REAL}, error - {TREE_SUM}, error)")
         for trees in stretches[self._n_stretches :]:
             self._rows = trees.transform(self._rows).withColumn("error", remaining).drop(TREE_SUM)
-        self._rows, self._n_stretches = checkpoint(self._rows), len(stretches)
+        self._rows, self._n_stretches = self._checkpoint.take(self._rows), len(stretches)
         return self._rows
 
     def trace(self, trees: GBTRegressionModel) -> Curve:
@@ -147,6 +137,36 @@ class _Sample:
             return []
         return scores_by_tree(self._rows.where(IS_REAL), trees, self._traced)
 
+    def close(self) -> None:
+        """Remove the stored rows."""
+        self._checkpoint.close()
+
+
+def _all_stretches(
+    spark: SparkSession,
+    grower: TreeGrower,
+    training: _Sample,
+    validation: _Sample,
+    journal: Journal | None,
+) -> list[Stretch]:
+    """The stretches that the journal holds, followed by those that it takes to end the fit."""
+    stretches = journal.stretches() if journal else []
+    while rounds := _next_rounds(stretches, grower.preset):
+        grown = [stretch.trees for stretch in stretches]
+        trees, _ = run_together(
+            spark,
+            lambda: grower.grow(training.after(grown), rounds),
+            partial(validation.after, grown),
+        )
+        traces = [partial(sample.trace, trees) for sample in (training, validation)]
+        stretches.append(Stretch(trees, *run_together(spark, *traces)))
+        if journal:
+            journal.record(len(stretches) - 1, stretches[-1])
+        log.info("%s: %d rounds", grower.preset.name, rounds.start + trees.getNumTrees)
+    if journal:
+        journal.close()
+    return stretches
+
 
 def _stop(stretches: Sequence[Stretch], preset: Preset) -> Stop:
     if not preset.patience:

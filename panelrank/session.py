@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Long fits checkpoint their rows again and again; superseded copies are of no use.
+    # A fit that fails inside MLlib leaves the learner's own checkpoints behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # Recording a call site for every column expression dominates the planning of wide tables.

@@ -5,6 +5,7 @@ Every path goes through Hadoop's file system layer, so it may name HDFS or an ob
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _BYTES_PER_CALL = 1 << 20
 
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+# Actions that run side by side may claim one name, and HDFS lets only one of them write its mark.
+_claiming = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,10 +94,31 @@ def intermediate_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(path, True)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut a frame's lineage in the shared folder, keeping its partitions and row order."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+class RollingCheckpoint:
+    """A series of checkpoints in the shared folder, of which only the latest is kept.
+
+    Spark itself keeps every checkpoint, or at best removes it after some garbage collection. The
+    pieces of one whose writing fails do stay, since Spark never tells where it put them.
+    """
+
+    def __init__(self) -> None:
+        self._latest: DataFrame | None = None
+
+    def take(self, frame: DataFrame) -> DataFrame:
+        """Cut a frame's lineage, keeping its partitions and row order, then drop the last cut."""
+        shared_folder(frame.sparkSession)
+        stored = frame.checkpoint()
+        self.close()
+        self._latest = stored
+        return stored
+
+    def close(self) -> None:
+        """Remove the checkpoint that was taken last. Its frame can no longer be read."""
+        if self._latest is not None:
+            made = self._latest._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+            file_system, path = resolve(self._latest.sparkSession, made)
+            file_system.delete(path, True)
+            self._latest = None
 
 
 def claim(spark: SparkSession, folder: str, name: str) -> str:
@@ -104,7 +128,9 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
     to someone else, and raises ``FileExistsError`` instead of being replaced.
     """
     path, mark = f"{folder}/{name}", f"{folder}/{_CLAIMS}/{name}"
-    if not exists(spark, mark):
+    with _claiming:
+        if exists(spark, mark):
+            return path
         if exists(spark, path):
             raise FileExistsError(f"{path} is not an output of these jobs; choose another folder")
         write_text(spark, mark, "")

@@ -3,6 +3,7 @@
 import datetime
 import shutil
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -50,6 +51,12 @@ def column(frame: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in sorted(frame.collect(), key=lambda r: [r[key] for key in order])]
 
 
+def checkpoints(spark: SparkSession) -> set[Path]:
+    """The folders of the session's checkpoints that hold rows."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {part.parent for part in shared.glob("*/rdd-*/part-*")}
+
+
 def write_input(folder: str, table: str, rows: Iterable[dict]) -> None:
     """Write an input table. Columns that a row lacks are NULL."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))

@@ -23,7 +23,7 @@ from panelrank.models.model import FINAL, VALIDATION, BoostedModel
 from panelrank.models.rounds import TreeGrower
 from panelrank.operators.splits import train_and_holdout
 from panelrank.storage import materialize
-from tests.building import INF, NAN, column, day, history, numbered_bars
+from tests.building import INF, NAN, checkpoints, column, day, history, numbered_bars
 
 FEATURES = ("noise", "signal", "empty")
 PRESET = presets.Preset("planted", 60, 0.2, 16, patience=6)
@@ -225,6 +225,22 @@ def test_a_stopped_fit_resumes_to_the_same_model(sides, folder, stretches, monke
     assert predictions(resumed.model, sides[1]) == predictions(whole.model, sides[1])
 
 
+def test_a_fit_holds_one_copy_of_its_rows_and_leaves_none_if_it_fails(spark, sides, monkeypatch):
+    before, held, grow = checkpoints(spark), [], TreeGrower.grow
+
+    def counting(grower, rows, rounds):
+        held.append(len(checkpoints(spark) - before))
+        if rounds.start == 2:
+            raise RuntimeError("stopped")
+        return grow(grower, rows, rounds)
+
+    monkeypatch.setattr(boosting, "_ROUNDS_AT_ONCE", 1)
+    monkeypatch.setattr(TreeGrower, "grow", counting)
+    with pytest.raises(RuntimeError, match="stopped"):
+        boost(sides[0], FEATURES, replace(PRESET, patience=None))
+    assert held == [1, 1, 1] and checkpoints(spark) <= before
+
+
 def test_repeated_bars_do_not_cancel_in_the_identity_of_a_fit(spark):
     tables = [numbered_bars(spark, 9, f"{x} AS x", f"0D AS {LABEL}") for x in ("id", "8 - id")]
     first, second = (boosting._digest(bars.union(bars), ["x"]) for bars in tables)

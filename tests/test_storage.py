@@ -5,10 +5,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
 from panelrank.session import run_together
 from panelrank.storage import (
     SHARED_FOLDER_SETTING,
+    RollingCheckpoint,
     intermediate_scope,
     materialize,
     move,
@@ -17,6 +19,7 @@ from panelrank.storage import (
     write_table,
     write_text,
 )
+from tests.building import checkpoints
 
 
 def location(frame) -> Path:
@@ -42,6 +45,21 @@ def test_a_scope_drops_only_the_tables_made_inside_it(spark):
     assert not inside.exists() and before.count() == 3
 
 
+def test_a_rolling_checkpoint_keeps_its_last_whole_copy_and_touches_no_other(spark):
+    other = RollingCheckpoint().take(spark.range(2))
+    before, series, rows = checkpoints(spark), RollingCheckpoint(), spark.range(3)
+    for _ in range(3):
+        rows = series.take(rows.selectExpr("id + 1 AS id"))
+        (latest,) = checkpoints(spark) - before
+    with pytest.raises(PySparkException, match="made-up failure"):
+        series.take(rows.selectExpr("raise_error('made-up failure')"))
+    assert [row.id for row in rows.collect()] == [3, 4, 5]
+    series.close()
+    assert not latest.exists() and other.count() == 2
+    assert series.take(other.limit(0)).isEmpty()
+    series.close()
+
+
 def test_a_move_never_replaces_anything(spark, folder):
     write_text(spark, f"{folder}/a", "終値")
     write_text(spark, f"{folder}/b", "kept")
