@@ -102,6 +102,21 @@ def fit_final_model(
     return boost(cap_rows(table, row_cap, preset.seed), FEATURES, preset, folder=folder)
 
 
+def boost_each(
+    train: DataFrame,
+    features: Sequence[str],
+    presets: Sequence[Preset],
+    valid: DataFrame | None = None,
+    folder: str | None = None,
+) -> list[Fit]:
+    """One fit per preset on the same rows, side by side."""
+    fits = [
+        partial(boost, train, features, preset, valid, folder=folder and f"{folder}/fit-{number}")
+        for number, preset in enumerate(presets, 1)
+    ]
+    return run_together(train.sparkSession, *fits)
+
+
 def split_by_cohort(table: DataFrame, train_cohort: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the cohort's securities, and those of all others."""
     rows = with_cohort(table, train_cohort)
@@ -152,14 +167,17 @@ def with_effect(bars: DataFrame, model: BoostedModel, otherwise: Mapping[str, Co
 
 
 def learned_effects(
-    table: DataFrame, usual: Mapping[str, float], preset: Preset = PRIMARY_FINAL
+    table: DataFrame,
+    usual: Mapping[str, float],
+    preset: Preset = PRIMARY_FINAL,
+    folder: str | None = None,
 ) -> DataFrame:
     """Try out further features: refit with them, and add their joint ``effect`` to every bar.
 
     ``usual`` has each new feature's ordinary value, from which the effect is measured. This shows
     what the final model would make of a rare event, such as a halt or a corporate action.
     """
-    model = boost(table, (*FEATURES, *usual), preset).model
+    model = boost(table, (*FEATURES, *usual), preset, folder=folder).model
     return with_effect(table, model, {name: F.lit(value) for name, value in usual.items()})
 
 
@@ -209,14 +227,15 @@ def learning_curve(spark: SparkSession, fit: Fit, preset: Preset, valid_name: st
 
 
 def compare_presets(
-    table: DataFrame, presets: Sequence[Preset], holdout_days: int = HOLDOUT_DAYS
+    table: DataFrame,
+    presets: Sequence[Preset],
+    holdout_days: int = HOLDOUT_DAYS,
+    folder: str | None = None,
 ) -> DataFrame:
     """Measure presets on one holdout, beside a ``constant`` forecast of the mean training label."""
     train, holdout = train_and_holdout(table, holdout_days)
     train_rows, mean_label = train.agg(F.count("*"), F.avg(LABEL)).first()
-    fits = run_together(
-        table.sparkSession, *[partial(boost, train, FEATURES, each, holdout) for each in presets]
-    )
+    fits = boost_each(train, FEATURES, presets, holdout, folder)
     candidates = [(fit.model.name, fit.best_round, fit.model.predict(holdout)) for fit in fits]
     candidates.append(("constant", 0, holdout.withColumn(PREDICTION, F.lit(mean_label))))
     forecasts = union_all(
@@ -236,14 +255,16 @@ def compare_presets(
     )
 
 
-def walk_forward(table: DataFrame, preset: Preset = PRIMARY, days: int = HOLDOUT_DAYS) -> DataFrame:
+def walk_forward(
+    table: DataFrame, preset: Preset = PRIMARY, days: int = HOLDOUT_DAYS, folder: str | None = None
+) -> DataFrame:
     """Validate on successive blocks of dates, each time training on everything earlier."""
     spark = table.sparkSession
 
     def validate(fold: Fold) -> tuple:
         train = table.where(F.col(DATE) < fold.start)
         valid = table.where(F.col(DATE).between(fold.start, fold.end))
-        fit = boost(train, FEATURES, preset, valid)
+        fit = boost(train, FEATURES, preset, valid, folder=folder and f"{folder}/fit-{fold.number}")
         metrics = Validation.of(fit, valid).metrics()
         measured = metrics.select("validation_rows", "validation_rmse", "validation_sharpe").first()
         return (*fold, fit.train_rows, *measured)

@@ -2,6 +2,7 @@
 
 Every fit follows its preset in full, unless a run passes a lower ``round_limit``. A job that was
 stopped in the middle of a fit goes on from there when it is run again with the same ``output_dir``.
+Of a job with several fits, those that had already finished are made again.
 """
 
 from collections.abc import Sequence
@@ -20,8 +21,10 @@ from panelrank.models.presets import (
     PRIMARY,
     PRIMARY_FINAL,
     SHALLOW,
+    Preset,
 )
 from panelrank.models.stages import BoostedRegressor, DailyRanker
+from panelrank.models.tuning import SpreadSharpeEvaluator, walk_forward_search
 from panelrank.operators import splits
 from panelrank.operators.bars import first_delivered, labelled, labelled_dates, union_all
 from panelrank.operators.portfolio import spread_summary
@@ -38,6 +41,7 @@ from panelrank.sources.reports import write_importance, write_metrics
 from panelrank.storage import claim, materialize, output_folder, write_table
 
 ROW_CAPS = (1_000, QUICK_TRIAL_ROWS)
+TUNED_LEAVES = (2, 4, 8)
 
 
 def holdout_split(
@@ -95,28 +99,38 @@ def random_holdout_fit(
 
 
 def preset_comparison(
-    spark: SparkSession, data_dir: str, round_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """The two validation presets and a constant forecast on the same holdout."""
     presets = [preset.limited_to(round_limit) for preset in (PRIMARY, FALLBACK)]
-    return training.compare_presets(training_table(Market(spark, data_dir)), presets)
+    table = training_table(Market(spark, data_dir))
+    return training.compare_presets(table, presets, folder=output_dir)
 
 
 def walk_forward_validation(
-    spark: SparkSession, data_dir: str, round_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """The holdout backtest over successive 60-date periods, each trained on earlier dates only."""
     table = training_table(Market(spark, data_dir))
-    return training.walk_forward(table, PRIMARY.limited_to(round_limit))
+    return training.walk_forward(table, PRIMARY.limited_to(round_limit), folder=output_dir)
 
 
 def gap_segment_validation(
-    spark: SparkSession, data_dir: str, round_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """How the validation model forecasts untraded, new and unlisted securities in the holdout."""
     market = Market(spark, data_dir)
     train, holdout = splits.train_and_holdout(training_table(market))
-    fit = boost(train, FEATURES, PRIMARY.limited_to(round_limit), holdout)
+    fit = boost(train, FEATURES, PRIMARY.limited_to(round_limit), holdout, folder=output_dir)
     return training.gap_segments(fit.model, train, holdout, market.read(STOCK_LIST))
 
 
@@ -323,12 +337,15 @@ def tail_trained_ranking(
 
 
 def multi_seed_ranking(
-    spark: SparkSession, data_dir: str, round_limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
 ) -> DataFrame:
     """Rank the holdout bars by the mean of shallow models on price differences, one per seed."""
     table = experiments.difference_table(Market(spark, data_dir).read(PRICES))
-    preset = SHALLOW.limited_to(round_limit)
-    forecasts = experiments.average_over_seeds(table, experiments.DIFFERENCES, preset)
+    preset, features = SHALLOW.limited_to(round_limit), experiments.DIFFERENCES
+    forecasts = experiments.average_over_seeds(table, features, preset, folder=output_dir)
     return rank_by_score(forecasts, PREDICTION)
 
 
@@ -340,9 +357,10 @@ def close_change_ranking(
 ) -> DataFrame:
     """Rank the holdout bars by a model whose only feature is the last change of the close."""
     table = experiments.difference_table(Market(spark, data_dir).read(PRICES))
-    preset = SHALLOW.limited_to(round_limit)
-    validation = training.validate_on_holdout(table, preset, features=[experiments.CLOSE_CHANGE])
-    validation.report(output_folder(spark, output_dir, "close_change_ranking"))
+    preset, features = SHALLOW.limited_to(round_limit), [experiments.CLOSE_CHANGE]
+    folder = output_folder(spark, output_dir, "close_change_ranking")
+    validation = training.validate_on_holdout(table, preset, features=features, folder=folder)
+    validation.report(folder)
     return validation.ranking()
 
 
@@ -354,10 +372,40 @@ def saved_pipeline_ranking(
 ) -> DataFrame:
     """Save a shallow model and its ranker as an MLlib pipeline; rank the holdout by that copy."""
     train, holdout = splits.train_and_holdout(training_table(Market(spark, data_dir)))
-    regressor = BoostedRegressor(SHALLOW.limited_to(round_limit), inputCols=list(FEATURES))
-    path = claim(spark, output_folder(spark, output_dir, "saved_pipeline_ranking"), "pipeline")
-    Pipeline(stages=[regressor, DailyRanker()]).fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path).transform(holdout).select(*KEY, LABEL, PREDICTION, RANK)
+    folder = output_folder(spark, output_dir, "saved_pipeline_ranking")
+    pipeline = Pipeline(stages=[_regressor(SHALLOW.limited_to(round_limit), folder), DailyRanker()])
+    return _rank_by_saved_copy(pipeline.fit(train), holdout, folder)
+
+
+def tuned_holdout_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    round_limit: int | None = None,
+    leaves: Sequence[int] = TUNED_LEAVES,
+) -> DataFrame:
+    """Choose a shallow model's tree size by walk-forward Sharpe ratio, then rank the holdout.
+
+    The holdout has no say in the choice. Every trial is kept in the table ``trials``, and the
+    chosen model, refitted on all training dates, in ``pipeline``.
+    """
+    train, holdout = splits.train_and_holdout(training_table(Market(spark, data_dir)))
+    folder = output_folder(spark, output_dir, "tuned_holdout_ranking")
+    regressor = _regressor(SHALLOW.limited_to(round_limit), folder)
+    candidates = [{regressor.maxLeaves: count} for count in leaves]
+    search = walk_forward_search(train, regressor, candidates, SpreadSharpeEvaluator())
+    write_table(search.trials, folder, "trials")
+    return _rank_by_saved_copy(PipelineModel([search.model, DailyRanker()]), holdout, folder)
+
+
+def _regressor(preset: Preset, folder: str) -> BoostedRegressor:
+    return BoostedRegressor(preset, inputCols=list(FEATURES), progressDir=folder)
+
+
+def _rank_by_saved_copy(pipeline: PipelineModel, bars: DataFrame, folder: str) -> DataFrame:
+    path = claim(bars.sparkSession, folder, "pipeline")
+    pipeline.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(bars).select(*KEY, LABEL, PREDICTION, RANK)
 
 
 def _labels(market: Market) -> DataFrame:
