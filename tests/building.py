@@ -4,6 +4,7 @@ import datetime
 import shutil
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,8 +54,8 @@ def column(frame: DataFrame, name: str, *order: str) -> list:
 
 def checkpoints(spark: SparkSession) -> set[Path]:
     """The folders of the session's checkpoints that hold rows."""
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    return {part.parent for part in shared.glob("*/rdd-*/part-*")}
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    return {part.parent for part in folder.glob("rdd-*/part-*")}
 
 
 def write_input(folder: str, table: str, rows: Iterable[dict]) -> None:
