@@ -1,7 +1,7 @@
 """Learning curves: the error or the correlation of a model after each of its rounds."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -67,7 +67,18 @@ def scores_by_tree(rows: DataFrame, trees: GBTRegressionModel, metric: Metric) -
     curve = []
     for error, pp, from_scale in zip(*traced):
         p = (scale * scale + pp - from_scale) / (2 * scale)
-        y_spread, p_spread, covariance = yy - y * y, pp - p * p, (yy + pp - error) / 2 - y * p
-        varies = y_spread > _NOISE * yy and p_spread > _NOISE * (pp + scale * math.sqrt(pp))
-        curve.append(covariance / math.sqrt(y_spread * p_spread) if varies else None)
+        curve.append(_correlation(y, yy, p, pp, (yy + pp - error) / 2))
     return curve
+
+
+def score_from_sums(sums: Sequence[float], metric: Metric) -> float | None:
+    """A score from a number of rows, followed by their squared error or by their five moments."""
+    means = [total / sums[0] for total in sums[1:]]
+    return math.sqrt(*means) if metric == "rmse" else _correlation(*means)
+
+
+def _correlation(y: float, yy: float, p: float, pp: float, py: float) -> float | None:
+    """From the means of labels y, predictions p and their products."""
+    scale, y_spread, p_spread = math.sqrt(yy) or 1.0, yy - y * y, pp - p * p
+    varies = y_spread > _NOISE * yy and p_spread > _NOISE * (pp + scale * math.sqrt(pp))
+    return (py - y * p) / math.sqrt(y_spread * p_spread) if varies else None

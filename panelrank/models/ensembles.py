@@ -1,14 +1,37 @@
-"""Cutting and joining MLlib's tree ensembles, for which PySpark wraps no constructor."""
+"""Cutting, joining, reading and making MLlib's tree ensembles, which PySpark has no calls for."""
 
-from collections.abc import Iterable
+import json
+import math
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
-from panelrank.models.bins import VECTOR
+from panelrank.models.bins import VECTOR, Slot
+from panelrank.models.blocks import Tree
+from panelrank.session import local_frame
+from panelrank.storage import new_folder, resolve, write_text
 
 TREE_SUM = "_tree_sum"
 
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) (?:<= (\S+)|in \{(\S+)\})\)|Predict: (\S+)")
+_SAVED_NODES = """treeID int, nodeData struct<id: int, prediction: double, impurity: double,
+    impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
+    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>,
+    numCategories: int>>"""
+_SAVED_TREES = "treeID int, metadata string, weights double"
+
+
+class Node(NamedTuple):
+    """The rows of a tree node and their mean label. A ``split`` is a slot and a level of it."""
+
+    n_rows: int
+    mean: float
+    split: tuple[int, int] | None = None
+    gain: float = -1.0
+
 
 def joined(
     spark: SparkSession,
@@ -25,3 +48,61 @@ def joined(
         members[index], weights[index] = tree, float(weight)
     ensemble = mllib.GBTRegressionModel("boosted", members, weights)
     return GBTRegressionModel(ensemble.setFeaturesCol(VECTOR).setPredictionCol(TREE_SUM))
+
+
+def plain_trees(ensemble: GBTRegressionModel) -> list[Tree]:
+    """The splits and weighted leaves of each tree, from its description, which runs depth first."""
+    described = (node.groups() for node in _DESCRIBED_NODE.finditer(ensemble.toDebugString))
+    trees = []
+    for weight in ensemble.treeWeights:
+        splits, steps, waiting = {}, {}, [1]
+        while waiting:
+            node, (slot, threshold, category, prediction) = waiting.pop(), next(described)
+            if prediction:
+                steps[node] = weight * float(prediction)
+                continue
+            splits[node] = int(slot), math.floor(float(threshold)) - 1 if threshold else 0
+            children = [2 * node, 2 * node + 1]
+            waiting += children if category == "1.0" else reversed(children)
+        trees.append((splits, steps))
+    return trees
+
+
+def from_nodes(
+    spark: SparkSession, trees: Sequence[Mapping[int, Node]], slots: Sequence[Slot]
+) -> GBTRegressionModel:
+    """An ensemble of some trees, loaded from the tables in which MLlib saves one."""
+
+    def metadata(kind: str, **fields: int) -> str:
+        params = {"paramMap": {"impurity": "variance"}, "defaultParamMap": {}}
+        origin = {"timestamp": 0, "sparkVersion": spark.version, "uid": "boosted"}
+        name = {"class": f"org.apache.spark.ml.regression.{kind}RegressionModel"}
+        return json.dumps(name | origin | params | fields)
+
+    nodes = [(n, node) for n, tree in enumerate(trees) for node in _saved_nodes(tree, slots)]
+    members = [(n, metadata("DecisionTree"), 1.0) for n in range(len(trees))]
+    whole = metadata("GBT", numFeatures=len(slots), numTrees=len(trees))
+    folder = new_folder(spark, "trees")
+    try:
+        local_frame(spark, nodes, _SAVED_NODES).coalesce(1).write.parquet(f"{folder}/data")
+        listed = local_frame(spark, members, _SAVED_TREES)
+        listed.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+        write_text(spark, f"{folder}/metadata/part-00000", whole)
+        return GBTRegressionModel.load(folder)
+    finally:
+        file_system, path = resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def _saved_nodes(tree: Mapping[int, Node], slots: Sequence[Slot]) -> Iterator[tuple]:
+    """The nodes, parents first. Neither scores nor importances need a node's own variance."""
+    ids = {number: place for place, number in enumerate(sorted(tree))}
+    for number, place in ids.items():
+        n_rows, mean, split, gain = tree[number]
+        children, rule = (-1, -1), (-1, [], -1)
+        if split:
+            slot, level = split
+            children = ids[2 * number], ids[2 * number + 1]
+            rule = (slot, [0.0], 2) if slots[slot].is_nominal else (slot, [level + 1.5], -1)
+        sums = [float(n_rows), n_rows * mean, math.nan]
+        yield place, mean, math.nan, sums, n_rows, gain, *children, rule

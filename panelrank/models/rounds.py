@@ -40,22 +40,41 @@ def real_rows(binned: DataFrame, label: Column) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class TreeGrower:
-    """Grows the trees of one model. ``label_variance`` tells real gains from rounding noise."""
+class Growth:
+    """How the trees of one model grow. ``label_variance`` tells real gains from rounding noise."""
 
     bins: FeatureBins
     preset: Preset
     label_variance: float
 
+    @property
+    def min_gain(self) -> float:
+        """The least variance that a split must remove of the gradient, which is twice the error."""
+        return 4 * max(self.preset.min_gain, _NOISE * self.label_variance)
+
+    @property
+    def n_marks(self) -> int:
+        """So many spare slots that the share of slots which a node may use always has one."""
+        n_slots, share = len(self.bins.slots), self.preset.feature_share
+        return next(n for n in count(1) if math.ceil(share * (n_slots + n)) > n_slots)
+
+    def seed_of(self, round_no: int) -> int:
+        """The seed from which the nodes of a round's tree draw their slots."""
+        return random.Random(self.preset.seed).getrandbits(61) + round_no
+
+
+class TreeGrower(Growth):
+    """Grows the trees of one model with MLlib's learner."""
+
     def primed(self, bars: DataFrame, label: Column) -> DataFrame:
         """The :func:`real_rows` of some bars, followed by the primers.
 
         Primers' errors and weights are powers of two, so that a tree fits them without rounding.
         """
         depth = self.preset.max_depth
-        rows = self.bins.with_vector(bars, [depth + 1] * self._n_marks)
+        rows = self.bins.with_vector(bars, [depth + 1] * self.n_marks)
         level = (F.col("id") % depth + 1).cast("double")
-        marked = F.concat(F.lit(self._median_slots), F.array_repeat(level, self._n_marks))
+        marked = F.concat(F.lit(self._median_slots), F.array_repeat(level, self.n_marks))
         primers = bars.sparkSession.range(0, depth * self.preset.min_leaf_rows, 1, 1).select(
             array_to_vector(marked), F.lit(0.0), -F.pow(2.0, 100 + 8 * level), F.lit(2.0**-100)
         )
@@ -86,12 +105,6 @@ class TreeGrower:
     def _median_slots(self) -> list[float]:
         return [slot.value_in(slot.median_bin) for slot in self.bins.slots]
 
-    @property
-    def _n_marks(self) -> int:
-        """So many spare slots that the share of slots which a node may use always has one."""
-        n_slots, share = len(self.bins.slots), self.preset.feature_share
-        return next(n for n in count(1) if math.ceil(share * (n_slots + n)) > n_slots)
-
     def _learner(self, rounds: range) -> GBTRegressor:
         """MLlib adds one to its seed per tree, so a round draws the same slots in any stretch."""
         preset = self.preset
@@ -104,15 +117,15 @@ class TreeGrower:
             maxDepth=preset.max_depth,
             maxBins=max(LEARNER_BINS, preset.max_bins + 1),
             minInstancesPerNode=preset.min_leaf_rows,
-            minInfoGain=4 * max(preset.min_gain, _NOISE * self.label_variance),
+            minInfoGain=self.min_gain,
             featureSubsetStrategy="all" if preset.feature_share == 1 else str(preset.feature_share),
-            seed=random.Random(preset.seed).getrandbits(61) + rounds.start,
+            seed=self.seed_of(rounds.start),
         )
 
     def _sound_trees(self, trees: GBTRegressionModel, real: DataFrame) -> int:
         """How many trees, from the first, keep all primers in one leaf that real rows fill."""
         shared, *by_level = (
-            trees.predictLeaf(Vectors.dense(self._median_slots + [level] * self._n_marks)).toArray()
+            trees.predictLeaf(Vectors.dense(self._median_slots + [level] * self.n_marks)).toArray()
             for level in range(self.preset.max_depth + 1)
         )
         leaves = trees.transform(real, {trees.leafCol: "_leaves", trees.predictionCol: ""})

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -102,21 +103,29 @@ class RollingCheckpoint:
     """
 
     def __init__(self) -> None:
-        self._latest: DataFrame | None = None
+        self._latest: tuple[SparkSession, str] | None = None
 
     def take(self, frame: DataFrame) -> DataFrame:
         """Cut a frame's lineage, keeping its partitions and row order, then drop the last cut."""
         shared_folder(frame.sparkSession)
         stored = frame.checkpoint()
         self.close()
-        self._latest = stored
+        made = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._latest = frame.sparkSession, made
         return stored
 
+    def take_rdd(self, spark: SparkSession, cached: RDD) -> None:
+        """Cut the lineage of a cached RDD that no job has used yet, then drop the last cut."""
+        shared_folder(spark)
+        cached.checkpoint()
+        cached.count()
+        self.close()
+        self._latest = spark, cached.getCheckpointFile()
+
     def close(self) -> None:
         """Remove the checkpoint that was taken last. Its frame can no longer be read."""
         if self._latest is not None:
-            made = self._latest._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-            file_system, path = resolve(self._latest.sparkSession, made)
+            file_system, path = resolve(*self._latest)
             file_system.delete(path, True)
             self._latest = None
 
