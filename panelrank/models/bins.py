@@ -10,6 +10,7 @@ value, gets a nominal slot of its own. The candidate splits then depend on no sa
 """
 
 import math
+import threading
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -114,6 +115,25 @@ class FeatureBins:
         return {"ml_attr": {"attrs": attributes, "num_attrs": len(sizes)}}
 
 
+class SharedBins:
+    """Bins for several fits, which may run side by side. The same rows are binned only once."""
+
+    def __init__(self) -> None:
+        self._found: list[tuple[DataFrame, tuple, FeatureBins]] = []
+        self._finding = threading.Lock()
+
+    def of(self, rows: DataFrame, features: Sequence[str], max_bins: int) -> FeatureBins:
+        """What :meth:`FeatureBins.of` gives."""
+        wanted = tuple(features), max_bins
+        with self._finding:
+            for binned, settings, bins in self._found:
+                if settings == wanted and binned.sameSemantics(rows):
+                    return bins
+            bins = FeatureBins.of(rows, features, max_bins)
+            self._found.append((rows, wanted, bins))
+            return bins
+
+
 def feature_value(name: str) -> Column:
     """A numeric column as a finite double or NULL, whatever characters its name has."""
     return finite(f"double(`{name.replace('`', '``')}`)")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.columns import KEY, LABEL
-from panelrank.models.bins import FeatureBins, feature_value
+from panelrank.models.bins import FeatureBins, SharedBins, feature_value
 from panelrank.models.curves import Curve, Stop, early_stop, losses, scores_by_tree
 from panelrank.models.ensembles import TREE_SUM, joined
 from panelrank.models.histograms import HistogramGrower
@@ -70,6 +70,7 @@ def boost(
     valid: DataFrame | None = None,
     trace_training: bool = False,
     folder: str | None = None,
+    shared_bins: SharedBins | None = None,
 ) -> Fit:
     """Fit a model to labelled bars. Validation rows only decide which round is kept.
 
@@ -90,7 +91,7 @@ def boost(
 
     # Rounding hides the order in which the labels were summed.
     base, variance = float(f"{mean:.7g}"), float(f"{variance:.2g}")
-    bins = FeatureBins.of(train, features, preset.max_bins)
+    bins = (shared_bins or SharedBins()).of(train, features, preset.max_bins)
     label, traced = F.col(LABEL) - base, preset.metric if trace_training else None
     if train_rows > _PACKED_ROWS and bins.slots:
         first_rmse = math.hypot(math.sqrt(variance), 1e-6 * base)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, DATE, KEY, LABEL, MODEL, PREDICTION
 from panelrank.functions.statistics import rmse
+from panelrank.models.bins import SharedBins
 from panelrank.models.boosting import Fit, boost
 from panelrank.models.model import VALIDATION, BoostedModel, Purpose
 from panelrank.models.presets import COHORT, PRIMARY, PRIMARY_FINAL, Preset
@@ -110,8 +111,9 @@ def boost_each(
     folder: str | None = None,
 ) -> list[Fit]:
     """One fit per preset on the same rows, side by side."""
+    fit = partial(boost, train, features, valid=valid, shared_bins=SharedBins())
     fits = [
-        partial(boost, train, features, preset, valid, folder=folder and f"{folder}/fit-{number}")
+        partial(fit, preset, folder=folder and f"{folder}/fit-{number}")
         for number, preset in enumerate(presets, 1)
     ]
     return run_together(train.sparkSession, *fits)

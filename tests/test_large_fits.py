@@ -10,10 +10,12 @@ from pytest import approx
 
 from panelrank.columns import LABEL, PREDICTION
 from panelrank.models import blocks, boosting, packed
+from panelrank.models.bins import FeatureBins
 from panelrank.models.boosting import boost
 from panelrank.models.histograms import HistogramGrower
 from panelrank.models.model import FINAL, BoostedModel
 from panelrank.models.presets import Preset
+from panelrank.plans import training
 from panelrank.storage import materialize
 from tests.building import INF, NAN, checkpoints, column, history, numbered_bars
 
@@ -38,6 +40,19 @@ def sides(spark):
     return bars.where("securities_code < 55"), bars.where("securities_code >= 55")
 
 
+@pytest.fixture
+def binned(monkeypatch) -> list:
+    """The rows for which the test's fits looked for bins."""
+    seen, find = [], FeatureBins.of
+
+    def watched(rows, *settings):
+        seen.append(rows)
+        return find(rows, *settings)
+
+    monkeypatch.setattr(FeatureBins, "of", watched)
+    return seen
+
+
 def predictions(model, bars) -> list[float]:
     return column(model.predict(bars), PREDICTION)
 
@@ -108,3 +123,11 @@ def test_a_packed_fit_keeps_one_copy_and_resumes_on_other_tasks(spark, sides, fo
     resumed = boost(train.repartition(3), FEATURES, preset, trace_training=True, folder=folder)
     assert predictions(resumed.model, valid) == predictions(whole.model, valid)
     assert resumed.train_curve == approx(whole.train_curve, rel=1e-12)
+
+
+def test_fits_with_several_seeds_bin_their_rows_once(sides, binned):
+    one = Preset("one", 1, 1, 2)
+    presets = [one, replace(one, seed=1), replace(one, max_bins=4)]
+    fits = training.boost_each(sides[0], ["wave"], presets)
+    assert [len(fit.model.bins.edges["wave"]) for fit in fits] == [30, 30, 2]
+    assert len(binned) == 2
