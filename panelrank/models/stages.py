@@ -4,6 +4,7 @@ They work with MLlib's tuners and evaluators, and are saved and loaded with thei
 ``PipelineModel``. Their input is a panel: one row per ``trade_date`` and ``securities_code``.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -33,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.columns import LABEL, PREDICTION, RANK
-from panelrank.models.bins import feature_value
+from panelrank.models.bins import SharedBins, feature_value
 from panelrank.models.boosting import boost
 from panelrank.models.model import BoostedModel, Purpose
 from panelrank.models.presets import PRIMARY_FINAL, Preset
@@ -94,12 +95,22 @@ class BoostedRegressor(Estimator, _BoostingParams, DefaultParamsReadable, Defaul
         self._setDefault(labelCol=LABEL, predictionCol=PREDICTION, progressDir="", **settings)
         self._set(**params)
 
+    def fitMultiple(
+        self, dataset: DataFrame, paramMaps: Sequence[dict]
+    ) -> Iterator[tuple[int, "BoostedRegressionModel"]]:
+        """A numbered model for each param map. Those that bin the rows alike share that work."""
+        estimator, bins = self.copy(), SharedBins()
+        # Unlike a generator, a map can be advanced by several threads at once.
+        return map(
+            lambda n: (n, estimator.copy(paramMaps[n])._fit(dataset, bins)), range(len(paramMaps))
+        )
+
     def _preset(self) -> Preset:
         fields = {field: self.getOrDefault(param) for field, param in _PRESET_PARAMS.items()}
         unused = {field: None for field in ("patience", "set_aside_share") if not fields[field]}
         return Preset(**fields | unused)
 
-    def _fit(self, dataset: DataFrame) -> "BoostedRegressionModel":
+    def _fit(self, dataset: DataFrame, bins: SharedBins | None = None) -> "BoostedRegressionModel":
         if LABEL in self.getInputCols():
             raise ValueError(f"the label takes the name {LABEL} in a fit; rename that input")
         train = labelled(dataset.withColumn(LABEL, feature_value(self.getLabelCol())))
@@ -107,8 +118,8 @@ class BoostedRegressor(Estimator, _BoostingParams, DefaultParamsReadable, Defaul
         if self.isDefined(self.validationIndicatorCol):
             is_valid = F.col(self.getValidationIndicatorCol()).eqNullSafe(True)
             train, valid = train.where(~is_valid), train.where(is_valid)
-        folder = self.getOrDefault(self.progressDir)
-        fit = boost(train, self.getInputCols(), self._preset(), valid, folder=folder)
+        preset, folder = self._preset(), self.getOrDefault(self.progressDir)
+        fit = boost(train, self.getInputCols(), preset, valid, folder=folder, shared_bins=bins)
         return self._copyValues(BoostedRegressionModel(fit.model)._resetUid(self.uid))
 
 

@@ -95,16 +95,20 @@ def walk_forward_search(
     if not folds:
         raise ValueError(f"a search needs {2 * days} dates, but the rows have {len(dates)}")
     train_ends = {fold: dates[dates.index(fold.start) - gap - 1] for fold in folds}
+    models = {
+        fold: estimator.fitMultiple(bars.where(F.col(DATE) <= end), candidates)
+        for fold, end in train_ends.items()
+    }
 
-    def measure(number: int, fold: Fold) -> float | None:
-        model = estimator.fit(bars.where(F.col(DATE) <= train_ends[fold]), candidates[number])
+    def try_next(fold: Fold) -> tuple[tuple[int, Fold], float | None]:
+        number, model = next(models[fold])
         later = bars.where(F.col(DATE).between(fold.start, fold.end))
         metric = evaluator.evaluate(model.transform(later))
-        return metric if math.isfinite(metric) else None
+        return (number, fold), metric if math.isfinite(metric) else None
 
     numbers = range(len(candidates))
     trials = list(product(numbers, folds))
-    metrics = dict(zip(trials, run_together(spark, *[partial(measure, *t) for t in trials])))
+    metrics = dict(run_together(spark, *[partial(try_next, fold) for _, fold in trials]))
     by_candidate = {number: [metrics[number, fold] for fold in folds] for number in numbers}
     means = {number: fmean(own) for number, own in by_candidate.items() if None not in own}
     if not means:

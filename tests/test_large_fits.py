@@ -15,6 +15,8 @@ from panelrank.models.boosting import boost
 from panelrank.models.histograms import HistogramGrower
 from panelrank.models.model import FINAL, BoostedModel
 from panelrank.models.presets import Preset
+from panelrank.models.stages import BoostedRegressor
+from panelrank.models.tuning import SpreadSharpeEvaluator, walk_forward_search
 from panelrank.plans import training
 from panelrank.storage import materialize
 from tests.building import INF, NAN, checkpoints, column, history, numbered_bars
@@ -131,3 +133,10 @@ def test_fits_with_several_seeds_bin_their_rows_once(sides, binned):
     fits = training.boost_each(sides[0], ["wave"], presets)
     assert [len(fit.model.bins.edges["wave"]) for fit in fits] == [30, 30, 2]
     assert len(binned) == 2
+
+
+def test_a_search_bins_each_block_once_and_then_all_rows(sides, binned):
+    regressor = BoostedRegressor(Preset("one", 1, 1, 2), inputCols=["wave"])
+    candidates = [{regressor.maxLeaves: count} for count in (2, 4)]
+    search = walk_forward_search(sides[0], regressor, candidates, SpreadSharpeEvaluator(), days=25)
+    assert search.trials.count() == 2 and len(binned) == 2
