@@ -9,10 +9,11 @@ from panelrank.columns import CODE, DATE, LABEL, SUBMISSION
 from panelrank.functions.parsing import iso_date
 from panelrank.functions.statistics import sharpe_ratio
 from panelrank.operators.bars import distinct_dates, on_dates, union_all, with_labels
-from panelrank.operators.groups import number_rows
+from panelrank.operators.groups import materialize_if_large, number_rows
 from panelrank.operators.portfolio import (
     PORTFOLIO_SIZE,
     WEIGHT_RATIO,
+    contenders,
     daily_spreads,
     portfolio_legs,
     spread_summary,
@@ -78,7 +79,9 @@ def forecast_metrics(labelled: DataFrame, forecast: str, by: Sequence[str] = ())
 def signal_summary(labelled: DataFrame, signals: Sequence[str]) -> DataFrame:
     """Backtest each column in ``signals`` on its own, higher being better."""
     values = F.posexplode(F.array(*signals)).alias("signal_no", "value")
-    spreads = spreads_by(labelled.select(DATE, CODE, LABEL, values), "-value", ["signal_no"])
+    bars = materialize_if_large(labelled.select(*dict.fromkeys([DATE, CODE, LABEL, *signals])))
+    ends = contenders(bars.select(DATE, CODE, LABEL, values), "-value", ["signal_no"])
+    spreads = spreads_by(ends, "-value", ["signal_no"])
     named = spreads.withColumn("feature", F.get(F.lit(list(signals)), "signal_no"))
     return _summary_by(named, "feature", always=signals)
 
