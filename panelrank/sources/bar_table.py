@@ -7,15 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.columns import CODE, KEY
+from panelrank.columns import CODE, DATE, KEY
 from panelrank.operators.bars import union_all
 from panelrank.operators.groups import first_per_key
 from panelrank.session import local_frame
+from panelrank.sizes import is_small
 from panelrank.storage import OwnTables, partition_values, written_tables
 
 _BUCKET = "code_bucket"
 # A snapshot replaces the table, a fold the buckets that it holds, and changes their own keys.
 _SNAPSHOT, _FOLD, _CHANGES = "snapshot", "fold", "changes"
+# Securities share this many spans of changed dates at most, which bounds their broadcast.
+_SPANS = 1 << 20
 
 
 class _Bucket(NamedTuple):
@@ -119,7 +122,7 @@ class BarTable:
         if not changes:
             return base
         changed = _newest_per_key(changes) if len(changes) > 1 else changes[0]
-        return changed.unionByName(base.join(changed, [*KEY], "left_anti"))
+        return changed.unionByName(_unchanged(base, changed))
 
     def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
         if not parts:
@@ -137,6 +140,22 @@ class BarTable:
         return written.drop(_BUCKET)
 
 
+def _unchanged(base: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows of ``base`` whose key is not in ``changed``.
+
+    Changes too large to broadcast would have the whole table shuffled and sorted. So only the rows
+    within their security's span of changed dates are joined, and the others are passed on as read.
+    """
+    if is_small(changed):
+        return base.join(changed, [*KEY], "left_anti")
+    span = F.pmod(F.xxhash64(CODE), F.lit(_SPANS)).alias("_span")
+    spans = changed.groupBy(span).agg(F.min(DATE).alias("_first"), F.max(DATE).alias("_last"))
+    rows = base.select("*", span).join(F.broadcast(spans), "_span", "left")
+    is_within = F.expr(f"({DATE} >= _first AND {DATE} <= _last) IS TRUE")
+    within, outside = (rows.where(side).select(*base.columns) for side in (is_within, ~is_within))
+    return within.join(changed, [*KEY], "left_anti").unionByName(outside)
+
+
 def _newest_per_key(changes: list[DataFrame]) -> DataFrame:
     aged = (rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(reversed(changes)))
     return first_per_key(union_all(aged), KEY, "_age").drop("_age")
