@@ -89,7 +89,7 @@ def validate_on_holdout(
     all dates, no gap separates the two sides, and the primary preset stops on the holdout itself.
     """
     train, holdout = train_and_holdout(table, holdout_days)
-    fit = boost(cap_rows(train, row_cap, preset.seed), features, preset, holdout, folder=folder)
+    fit = boost(_drawn(train, row_cap, preset.seed), features, preset, holdout, folder=folder)
     return Validation.of(fit, holdout)
 
 
@@ -100,7 +100,7 @@ def fit_final_model(
     folder: str | None = None,
 ) -> Fit:
     """Fit on all labelled bars, holdout included. Nothing is reused from validation."""
-    return boost(cap_rows(table, row_cap, preset.seed), FEATURES, preset, folder=folder)
+    return boost(_drawn(table, row_cap, preset.seed), FEATURES, preset, folder=folder)
 
 
 def boost_each(
@@ -274,3 +274,9 @@ def walk_forward(
     folds = walk_forward_folds(distinct_dates(table), days)
     results = run_together(spark, *[partial(validate, fold) for fold in folds])
     return local_frame(spark, results, _FOLD_SCHEMA)
+
+
+def _drawn(bars: DataFrame, cap: int | None, seed: int) -> DataFrame:
+    """Capped rows are stored, or every pass of a fit would draw them from the whole table again."""
+    drawn = cap_rows(bars, cap, seed)
+    return bars if drawn is bars else materialize(drawn)

@@ -140,3 +140,9 @@ def test_a_search_bins_each_block_once_and_then_all_rows(sides, binned):
     candidates = [{regressor.maxLeaves: count} for count in (2, 4)]
     search = walk_forward_search(sides[0], regressor, candidates, SpreadSharpeEvaluator(), days=25)
     assert search.trials.count() == 2 and len(binned) == 2
+
+
+def test_a_capped_fit_does_not_go_back_to_the_whole_table(sides, binned):
+    training.validate_on_holdout(sides[0], Preset("one", 1, 1, 2), 10, 500, ["wave"])
+    (drawn,) = binned
+    assert drawn.count() == 500 and set(drawn.inputFiles()).isdisjoint(sides[0].inputFiles())
