@@ -121,8 +121,10 @@ def weight_sweep(ranks: DataFrame, by: Sequence[str], blends: Sequence[BlendWeig
         for blend in blends
     ]
     settings = [*by, "model_weight_pct"]
-    scores = ranks.select(*by, DATE, CODE, LABEL, F.inline(F.array(*options)))
-    return spread_summary(spreads_by(scores, "blend_score", settings), settings)
+    stored = materialize_if_large(ranks.select(*by, DATE, CODE, LABEL, "model_rank", "rule_rank"))
+    scores = stored.select(*by, DATE, CODE, LABEL, F.inline(F.array(*options)))
+    ends = contenders(scores, "blend_score", settings)
+    return spread_summary(spreads_by(ends, "blend_score", settings), settings)
 
 
 def submitted_legs(submissions: DataFrame) -> DataFrame:
