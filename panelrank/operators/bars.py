@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelrank.columns import CODE, DATE, DELIVERY, KEY, LABEL, SEQ, TRADE_VALUES
 from panelrank.functions.numeric import finite, finite_or_zero
 from panelrank.operators.groups import first_per_key, hot_values
-from panelrank.sizes import is_small
+from panelrank.sizes import is_small, tasks_for
 from panelrank.storage import materialize
 
 OLDEST_FIRST = f"PARTITION BY {CODE} ORDER BY {DATE}"
@@ -23,6 +23,8 @@ ON_TIME = f"{DELIVERY} = {DATE}"
 
 # More rows than any security has trading days, so most of them must be repeats.
 HOT_SECURITY_ROWS = 50_000
+# The stored prices that one task takes. In the sorts of its windows they are many times as large.
+PRICE_BYTES_PER_TASK = 12 << 20
 
 
 def null_non_finite(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
@@ -58,12 +60,15 @@ def bars_by_security(
     Per key the source listed first wins, whole, and within a source the least ``row_seq``.
     Repeats are dropped in the shuffle that the windows need anyway, and in their sort too if they
     follow the same ``sequence``. Only securities with more than about ``hot_rows`` rows are
-    reduced to bars beforehand, so that none floods a task.
+    reduced to bars beforehand, so that none floods a task. The number of tasks grows with the
+    prices, so the memory of one does not.
     """
     rows = union_all(
         _without_hot_repeats(source.drop("row_id"), hot_rows).selectExpr("*", f"{n} AS _priority")
         for n, source in enumerate(sources)
     )
+    if tasks := tasks_for(rows, PRICE_BYTES_PER_TASK):
+        rows = rows.repartition(tasks, CODE)
     previous_date = F.expr(f"lag({DATE}) OVER ({sequence}, _priority, {SEQ})")
     bars = rows.withColumn("_previous", previous_date).where(f"_previous IS DISTINCT FROM {DATE}")
     return null_non_finite(bars.drop("_priority", "_previous"))

@@ -1,11 +1,14 @@
 """What is known of a frame's size before any job runs. Operators choose their plans by it."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame
 
 _BYTES = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -27,6 +30,17 @@ def full_splits(frame: DataFrame) -> int:
     return _largest_source_bytes(frame) // _bytes(frame, "spark.sql.files.maxPartitionBytes")
 
 
+def tasks_for(frame: DataFrame, task_bytes: int) -> int | None:
+    """Whole waves of tasks that each get at most ``task_bytes`` of a frame's largest table.
+
+    ``None`` if that table fits one task or its size is unknown.
+    """
+    size, cores = _largest_source_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    if not task_bytes < size < _UNKNOWN_BYTES:
+        return None
+    return cores * math.ceil(size / (task_bytes * cores))
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions into which the frame's session shuffles."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
