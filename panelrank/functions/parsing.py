@@ -63,9 +63,15 @@ def csv_fields(line: str, bare_quotes: bool = False) -> Column:
     """
     pattern = _CSV_FIELD_WITH_BARE_QUOTES if bare_quotes else _CSV_FIELD
     well_formed = _matches(line, f"{pattern}(?:,{pattern})*+")
+    # Most lines with quotes have them around one inner field, and need no match per field.
+    has_one_quoted_field = _matches(line, '[^"]*+(?<=,)"[^"]*+",[^"]*+')
     return F.expr(
         f"""CASE
             WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN {has_one_quoted_field} THEN concat(
+                split(substring_index({line}, ',"', 1), ','),
+                array(substring_index(substring_index({line}, '"', 2), '"', -1)),
+                split(substring(substring_index({line}, '"', -1), 2), ','))
             WHEN {well_formed} THEN transform(
                 regexp_extract_all(concat({line}, ','), r'({pattern}),'),
                 field -> IF(

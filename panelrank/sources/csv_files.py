@@ -48,9 +48,12 @@ def read_price_csv(
     layout = PRICE_LAYOUT if with_label else UNLABELLED_PRICE_LAYOUT
     records = read_records(spark, path, numbered=traced)
     bound = _under_headers(records, materialize_if_large(_headers(records, PRICE_LAYOUT)))
-    checked = [_failing(column.name, "reason IS NOT NULL", _located("reason")) for column in layout]
+    # A message per column would swell the generated code beyond the size that the JVM compiles.
+    problem = F.when(F.isnotnull("reason"), _located("reason"))
+    parsed = parse_lines(bound, layout, bare_quotes=True).withColumn("_problem", problem)
+    checked = [_failing(c.name, "_problem IS NOT NULL", F.col("_problem")) for c in layout]
     origin = [F.col("_file").alias("file_path"), "record_no", "line_no"] if traced else []
-    return parse_lines(bound, layout, bare_quotes=True).select(SEQ, *origin, *checked)
+    return parsed.select(SEQ, *origin, *checked)
 
 
 def read_stock_list_csv(spark: SparkSession, path: str) -> DataFrame:
