@@ -6,8 +6,10 @@ A slot's *level* is its value counted from 0. The levels of a few slots share on
 The nodes of a tree are numbered from 1, and ``n`` has the children ``2 * n`` and ``2 * n + 1``.
 """
 
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -22,12 +24,18 @@ Layout = Sequence[tuple[int, int, int]]
 Splits = Mapping[int, tuple[int, int]]
 # The splits, and what each leaf adds to a prediction.
 Tree = tuple[Splits, Mapping[int, float]]
+# The rows of a node. Per split on the way to it: the slot, the level, and whether they lie above it.
+Region = frozenset[tuple[int, int, bool]]
+# One array per word.
+Words = Sequence[np.ndarray]
 # The rows' words, errors and, if kept, labels, and the sums over them after each recent tree.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray | None, list[list[float]]]
+Block = tuple[Words, np.ndarray, np.ndarray | None, list[list[float]]]
 
 # The counts of such a word for a whole tree level still fit the processor's cache.
 _WORD_BITS = 10
 _PIECES_PER_BLOCK = 8
+# Far more objects than a task leaves behind, and far fewer than its libraries consist of.
+_LIBRARY_OBJECTS = 20_000
 
 
 def layout_of(highest_levels: Iterable[int]) -> Layout:
@@ -69,7 +77,18 @@ def assembled(
             for piece, own in zip(some, labels)
         ]
         label = np.concatenate(labels)
-        yield np.hstack(words), label, label if keep_labels else None, []
+        yield list(np.hstack(words)), label, label if keep_labels else None, []
+
+
+def records(block: Block) -> list:
+    """A block as it is stored. Short records reach a worker faster than a single long one."""
+    return [*block[0], block[1:]]
+
+
+def from_records(stored: Iterable, layout: Layout) -> Iterator[Block]:
+    """The blocks whose :func:`records` follow one another."""
+    for *words, rest in batched(stored, len(_word_bits(layout)) + 1):
+        yield words, *rest
 
 
 def with_trees(block: Block, layout: Layout, trees: Sequence[Tree], kept_sums: int) -> Block:
@@ -93,34 +112,57 @@ def with_trees(block: Block, layout: Layout, trees: Sequence[Tree], kept_sums: i
 
 
 def histograms(
-    blocks: Iterable[Block], layout: Layout, splits: Splits, leaves: Sequence[int], unit: float
+    blocks: Iterable[Block], layout: Layout, regions: Sequence[Region], unit: float
 ) -> np.ndarray:
-    """By leaf, slot and level: the errors in whole ``unit``s, and as imaginary part the rows.
+    """By region, slot and level: the errors in whole ``unit``s, and as imaginary part the rows.
 
-    One complex addition is faster than two real ones.
+    One complex addition is faster than two real ones. Regions may overlap, and that of all rows
+    can only be the first.
     """
-    word_bits = _word_bits(layout)
-    by_word = [np.zeros(len(leaves) << bits, complex) for bits in word_bits]
+    _spare_libraries_from_collection()
+    word_bits, n_whole = _word_bits(layout), int(not regions[0])
+    by_word = [np.zeros(len(regions) << bits, complex) for bits in word_bits]
+    sides = frozenset().union(*regions)
     for words, error, *_ in blocks:
-        if splits:
-            places = _places(words, layout, splits, leaves)
-            rows = np.flatnonzero(places != 0)
-            words, error = words.take(rows, axis=1), error.take(rows)
-            leaf = places.take(rows).astype(np.intp) - 1
-            starts = {bits: leaf << bits for bits in set(word_bits)}
-        counted = np.rint(error / unit) + 1j
-        for totals, word, bits in zip(by_word, words, word_bits):
-            np.add.at(totals, starts[bits] + word if splits else word.astype(np.intp), counted)
+        if n_whole:
+            counted = np.rint(error / unit) + 1j
+            for totals, word in zip(by_word, words):
+                np.add.at(totals, word.astype(np.intp), counted)
+        if sides:
+            is_on = {side: _is_on_side(words, layout, *side) for side in sides}
+            members = [
+                reduce(np.logical_and, map(is_on.get, region)).nonzero()[0]
+                for region in regions[n_whole:]
+            ]
+            rows = np.concatenate(members)
+            place = np.arange(n_whole, len(regions)).repeat(list(map(len, members)))
+            starts = {bits: place << bits for bits in set(word_bits)}
+            counted = np.rint(error.take(rows) / unit) + 1j
+            for totals, word, bits in zip(by_word, words, word_bits):
+                np.add.at(totals, starts[bits] + word.take(rows), counted)
 
     n_levels = 1 << max(bits for *_, bits in layout)
-    by_slot = np.zeros((len(leaves), len(layout), n_levels), complex)
+    by_slot = np.zeros((len(regions), len(layout), n_levels), complex)
     for slot, (word, shift, bits) in enumerate(layout):
-        totals = by_word[word].reshape(len(leaves), -1, 1 << bits, 1 << shift)
+        totals = by_word[word].reshape(len(regions), -1, 1 << bits, 1 << shift)
         by_slot[:, slot, : 1 << bits] = totals.sum(axis=(1, 3))
     return by_slot
 
 
-def _places(words: np.ndarray, layout: Layout, splits: Splits, leaves: Sequence[int]) -> np.ndarray:
+def _spare_libraries_from_collection() -> None:
+    """A worker collects garbage after every task. Searching its libraries outlasts a short one."""
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
+def _is_on_side(words: Words, layout: Layout, slot: int, level: int, above: bool) -> np.ndarray:
+    word, shift, bits = layout[slot]
+    compare = np.greater if above else np.less_equal
+    return compare(words[word] & (((1 << bits) - 1) << shift), level << shift)
+
+
+def _places(words: Words, layout: Layout, splits: Splits, leaves: Sequence[int]) -> np.ndarray:
     """The place of each row's leaf among ``leaves``, from 1, or 0 if it is none of them."""
     number = np.min_scalar_type(len(leaves)).type
     below = {leaf: number(place) for place, leaf in enumerate(leaves, 1)}
@@ -128,9 +170,7 @@ def _places(words: np.ndarray, layout: Layout, splits: Splits, leaves: Sequence[
     for node in sorted(splits, key=bin, reverse=True):
         if 2 * node in below or 2 * node + 1 in below:
             first, second = (below.pop(2 * node + side, number(0)) for side in (0, 1))
-            slot, level = splits[node]
-            word, shift, bits = layout[slot]
-            is_second = words[word] & (((1 << bits) - 1) << shift) > level << shift
+            is_second = _is_on_side(words, layout, *splits[node], above=True)
             below[node] = first ^ (is_second.view(np.uint8) * (first ^ second))
     return below[1]
 

@@ -1,8 +1,10 @@
 """Rounds of boosting on many rows, from sums of their errors by bin.
 
-For each level of a tree, one Spark job sums the errors of all rows by node, slot and bin. Only the
-smaller of two siblings is counted, as the other has the rest of their parent. Errors are summed in
-whole units, so no sum depends on the order of the rows or on the number of tasks.
+For a level of a tree, one Spark job sums the errors of all rows by node, slot and bin. Only the
+smaller of two siblings is counted, as the other has the rest of their parent. The job also counts
+the nodes that are likely to follow, and a level whose nodes are all among those needs no job.
+Errors are summed in whole units, so no sum depends on the order of the rows or on the number of
+tasks.
 
 The candidate splits, their gains and the slots that a node may use are those of ``GBTRegressor``.
 So are the trees, up to rounding and the choice between equal splits, and they are handed to MLlib
@@ -12,20 +14,25 @@ for scoring and storage.
 import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, repeat
+from itertools import batched, chain, islice, repeat
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from panelrank.models import blocks
+from panelrank.models.blocks import Region
 from panelrank.models.ensembles import Node, from_nodes, joined
+from panelrank.models.lookahead import Cut, Lookahead
 from panelrank.models.packed import PackedRows
 from panelrank.models.rounds import Growth
 
+_ALL_ROWS: Region = frozenset()
 _NODES_AT_ONCE = 64
+_GUESSES_AT_ONCE = 32
+_GUESSED_ROOTS = 4
 # Sums of whole units stay exact below 2 ** 53. The errors' mean square only ever falls.
 _MOST_UNITS = 2.0**51
 
@@ -35,12 +42,17 @@ class HistogramGrower(Growth):
     """Grows the trees of one model. ``error_bound`` is the rows times their first RMSE."""
 
     error_bound: float
+    _lookahead: Lookahead = field(default_factory=Lookahead, init=False, compare=False)
 
     def grow(self, rows: PackedRows, rounds: range) -> GBTRegressionModel:
         """A tree for each of the ``rounds``. The rows' errors are updated as they grow."""
-        weight, trees = self.preset.tree_weight, []
+        weight, trees, root_sums = self.preset.tree_weight, [], None
         for round_no in rounds:
-            nodes = self._tree(rows, self._slot_draws(rows.spark, round_no))
+            draws = self._slot_draws(rows.spark, round_no)
+            root_slots = next(draws)
+            if root_sums is not None:
+                self._expect_root(root_sums, root_slots)
+            nodes, root_sums = self._tree(rows, chain([root_slots], draws))
             steps = {n: weight * node.mean for n, node in nodes.items() if node.split is None}
             rows.add([(_splits(nodes), steps)])
             trees.append(nodes)
@@ -50,25 +62,52 @@ class HistogramGrower(Growth):
     def _unit(self) -> float:
         return 2.0 ** math.frexp(self.error_bound)[1] / _MOST_UNITS
 
-    def _tree(self, rows: PackedRows, draws: Iterator[list[int]]) -> dict[int, Node]:
-        level = self._counted(rows, {}, [1])
-        nodes = {1: self._leaf(level[1][0].sum())}
-        for depth in range(1, self.preset.max_depth + 1):
-            siblings = []
-            for (number, sums), slots in zip(level.items(), draws):
+    def _tree(
+        self, rows: PackedRows, draws: Iterator[list[int]]
+    ) -> tuple[dict[int, Node], np.ndarray]:
+        """The nodes of the next tree, and an estimate of the sums that it leaves of all rows."""
+        known = self._counted(rows, [_ALL_ROWS], [_ALL_ROWS], self.preset.max_depth - 1)
+        nodes = {1: self._leaf(known[_ALL_ROWS][0].sum())}
+        regions, level = {1: _ALL_ROWS}, [1]
+        for levels_left in reversed(range(self.preset.max_depth)):
+            sides = {}
+            for number, slots in zip(level, draws):
+                region = regions[number]
+                sums = known[region]
                 if best := self._best_split(sums, slots):
                     slot, border, gain = best
                     nodes[number] = nodes[number]._replace(split=(slot, border), gain=gain)
                     nodes[2 * number] = self._leaf(sums[slot, : border + 1].sum())
                     nodes[2 * number + 1] = self._leaf(sums[slot, border + 1 :].sum())
-                    siblings.append(self._children(nodes, number))
-            if depth == self.preset.max_depth:
-                break
-            smaller = [min(pair, key=lambda child: nodes[child].n_rows) for pair in siblings]
-            counted = self._counted(rows, _splits(nodes), smaller)
-            counted |= {child ^ 1: level[child // 2] - counted[child] for child in smaller}
-            level = {child: counted[child] for pair in siblings[::-1] for child in pair[::-1]}
-        return nodes
+                    if levels_left:
+                        self._lookahead.record(region, cut := _cut(sums, slot, border))
+                        sides[number] = cut.sides(region)
+                        for above in (False, True):
+                            regions[2 * number + above] = region | {(slot, border, above)}
+            level = [child for number in sides for child in self._children(nodes, number)][::-1]
+            if missing := [smaller for smaller, _ in sides.values() if smaller not in known]:
+                known |= self._counted(rows, missing, [regions[n] for n in level], levels_left - 1)
+            for number, (smaller, larger) in sides.items():
+                known[larger] = known[regions[number]] - known[smaller]
+        return nodes, self._root_after(nodes, {n: known[region] for n, region in regions.items()})
+
+    def _root_after(self, nodes: dict[int, Node], sums: dict[int, np.ndarray]) -> np.ndarray:
+        """About the sums of all rows after a tree, from those of the nodes that were counted."""
+        taken = np.zeros(sums[1].shape)
+        for number in (number for number in sums if 2 * number not in sums):
+            means = np.full(taken.shape, nodes[number].mean)
+            if nodes[number].split:
+                slot, border = nodes[number].split
+                means[slot, : border + 1] = nodes[2 * number].mean
+                means[slot, border + 1 :] = nodes[2 * number + 1].mean
+            taken += means * sums[number].imag
+        return sums[1] - taken * self.preset.tree_weight / self._unit
+
+    def _expect_root(self, sums: np.ndarray, slots: list[int]) -> None:
+        gains = self._gains(sums, slots)
+        best = [n for n in np.argsort(-gains, axis=None)[:_GUESSED_ROOTS].tolist() if gains.flat[n]]
+        places = (divmod(n, gains.shape[1]) for n in best)
+        self._lookahead.expect(_ALL_ROWS, [_cut(sums, slots[n], border) for n, border in places])
 
     def _children(self, nodes: dict[int, Node], number: int) -> list[int]:
         """Left and right, which decides who draws first. MLlib orders categories by their mean."""
@@ -78,13 +117,16 @@ class HistogramGrower(Growth):
         return children
 
     def _counted(
-        self, rows: PackedRows, splits: blocks.Splits, leaves: Sequence[int]
-    ) -> dict[int, np.ndarray]:
-        count = partial(blocks.histograms, layout=rows.layout, splits=splits, unit=self._unit)
+        self, rows: PackedRows, needed: Sequence[Region], level: Sequence[Region], ahead: int
+    ) -> dict[Region, np.ndarray]:
+        """The sums of some regions, and of those likely to follow a level within ``ahead`` more."""
+        room = min(_GUESSES_AT_ONCE, -len(needed) % _NODES_AT_ONCE)
+        guesses = islice(self._lookahead.below(level, ahead, rows.costs), room)
+        count = partial(blocks.histograms, layout=rows.layout, unit=self._unit)
         return {
-            leaf: sums
-            for some in batched(leaves, _NODES_AT_ONCE)
-            for leaf, sums in zip(some, rows.total(partial(count, leaves=some)))
+            region: sums
+            for some in batched(dict.fromkeys([*needed, *guesses]), _NODES_AT_ONCE)
+            for region, sums in zip(some, rows.total(partial(count, regions=some)))
         }
 
     def _leaf(self, total: complex) -> Node:
@@ -93,14 +135,19 @@ class HistogramGrower(Growth):
     def _mean_gradient(self, sums: np.ndarray) -> np.ndarray:
         return 2 * self._unit * sums.real / np.maximum(sums.imag, 1)
 
-    def _best_split(self, sums: np.ndarray, slots: list[int]) -> tuple[int, int, float] | None:
-        """The slot and level of the allowed split that removes most variance, and that gain."""
+    def _gains(self, sums: np.ndarray, slots: list[int]) -> np.ndarray:
+        """By allowed slot and level, the variance that a split removes; 0 if a side is short."""
         lower = sums[slots].cumsum(axis=1)
         whole = lower[:, -1:]
         upper = whole - lower
         distance = self._mean_gradient(lower) - self._mean_gradient(upper)
         gains = lower.imag * upper.imag * (distance / whole.imag) ** 2
         gains[np.minimum(lower.imag, upper.imag) < self.preset.min_leaf_rows] = 0
+        return gains
+
+    def _best_split(self, sums: np.ndarray, slots: list[int]) -> tuple[int, int, float] | None:
+        """The slot and level of the allowed split that removes most variance, and that gain."""
+        gains = self._gains(sums, slots)
         gain = float(gains.max(initial=0))
         if gain == 0 or gain < self.min_gain:
             return None
@@ -124,5 +171,11 @@ class HistogramGrower(Growth):
             yield [slot for slot in json.loads(as_text(drawn)) if slot < n_slots]
 
 
+def _cut(sums: np.ndarray, slot: int, border: int) -> Cut:
+    counts = sums[slot].imag
+    first, second = int(counts[: border + 1].sum()), int(counts[border + 1 :].sum())
+    return Cut(slot, border, second < first, min(first, second))
+
+
 def _splits(nodes: dict[int, Node]) -> blocks.Splits:
     return {number: node.split for number, node in nodes.items() if node.split}

@@ -20,6 +20,7 @@ from panelrank.models import blocks
 from panelrank.models.bins import FeatureBins, feature_value
 from panelrank.models.curves import Curve, score_from_sums
 from panelrank.models.ensembles import plain_trees
+from panelrank.models.lookahead import Costs
 from panelrank.models.presets import Metric
 from panelrank.storage import RollingCheckpoint
 
@@ -28,13 +29,19 @@ _MOST_ROWS_PER_TASK = 4_000_000
 # The sums of more tasks than this are merged on the executors first.
 _FAN_IN = 64
 _UPDATES_PER_CHECKPOINT = 20
+# Trees with fewer leaves in all are walked again by each job, which is less than storing the rows.
+_LEAVES_PER_UPDATE = 40
+# The words that a task could count in the time that it takes to start a job.
+_START_WORDS = 8_000_000
+# Counting a row takes as long as reading this many, or as testing this many for a region.
+_READS_PER_COUNT, _TESTS_PER_COUNT = 6, 64
 
 
 class PackedRows:
     """About ``n_rows`` bars, binned, with the error that the trees so far leave of ``label``.
 
-    Each update replaces the cached blocks. Now and then they are also checkpointed, which bounds
-    the work that a lost executor costs.
+    An update, for one large tree or a few small ones, replaces the cached blocks. Now and then they
+    are also checkpointed, which bounds the work that a lost executor costs.
     """
 
     def __init__(
@@ -45,11 +52,15 @@ class PackedRows:
         cores = self.spark.sparkContext.defaultParallelism
         waves = math.ceil(n_rows / (cores * _MOST_ROWS_PER_TASK))
         self._n_tasks = min(cores * waves, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+        start_rows = _START_WORDS / (1 + max((word for word, *_ in self.layout), default=0))
+        job_rows = self._n_tasks * start_rows + n_rows / _READS_PER_COUNT
+        self.costs = Costs(job_rows, n_rows / _TESTS_PER_COUNT)
         pieces = _pieces(bars, bins, label, self.layout).repartition(self._n_tasks)
         assemble = partial(blocks.assembled, layout=self.layout, keep_labels=traced == "pearson")
-        self._blocks = pieces.rdd.mapPartitions(assemble)
+        self._blocks = pieces.rdd.mapPartitions(assemble).flatMap(blocks.records)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._replaced: list[RDD] = []
+        self._pending: list[blocks.Tree] = []
         self._checkpoint = RollingCheckpoint()
         self._traced = traced
         self._n_updates = self._n_trees = self._stretch_start = 0
@@ -61,25 +72,21 @@ class PackedRows:
             if n_trees >= self._n_trees:
                 missing += plain_trees(trees)
             n_trees += trees.getNumTrees
-        if missing:
-            self.add(missing)
+        self.add(missing)
+        self._update()
         self._stretch_start = n_trees
         return self
 
     def add(self, trees: Sequence[blocks.Tree]) -> None:
         """Take some further trees off the errors."""
-        kept = self._n_trees - self._stretch_start
-        update = partial(blocks.with_trees, layout=self.layout, trees=trees, kept_sums=kept)
-        self._replaced.append(self._blocks)
-        self._blocks = self._blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._pending += trees
         self._n_trees += len(trees)
-        self._n_updates += 1
-        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
-            self._checkpoint.take_rdd(self.spark, self._blocks)
+        if sum(len(steps) for _, steps in self._pending) >= _LEAVES_PER_UPDATE:
+            self._update()
 
     def total(self, measure: Callable[[Iterable[blocks.Block]], np.ndarray]) -> np.ndarray:
         """The sum of what ``measure`` makes of each task's blocks."""
-        measured = self._blocks.mapPartitions(lambda own: [measure(own)])
+        measured = self._current().mapPartitions(lambda own: [measure(own)])
         total = measured.treeReduce(operator.add, depth=1 if self._n_tasks <= _FAN_IN else 2)
         while self._replaced:
             self._replaced.pop().unpersist()
@@ -91,6 +98,7 @@ class PackedRows:
             return []
         if self._n_trees == self._stretch_start:
             self.add(plain_trees(trees))
+        self._update()
         by_tree = self.total(lambda own: sum(np.array(sums) for *_, sums in own))
         return [score_from_sums(sums, self._traced) for sums in by_tree.tolist()]
 
@@ -100,6 +108,27 @@ class PackedRows:
             cached.unpersist()
         self._checkpoint.close()
 
+    def _current(self) -> RDD:
+        """The blocks after all trees, also those that the cached ones still lack."""
+        cached = self._blocks.mapPartitions(partial(blocks.from_records, layout=self.layout))
+        if not self._pending:
+            return cached
+        trees = tuple(self._pending)
+        kept = self._n_trees - len(trees) - self._stretch_start
+        update = partial(blocks.with_trees, layout=self.layout, trees=trees, kept_sums=kept)
+        return cached.map(update)
+
+    def _update(self) -> None:
+        if not self._pending:
+            return
+        self._replaced.append(self._blocks)
+        self._blocks = self._current().flatMap(blocks.records)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._pending = []
+        self._n_updates += 1
+        if self._n_updates % _UPDATES_PER_CHECKPOINT == 0:
+            self._checkpoint.take_rdd(self.spark, self._blocks)
+
 
 def _pieces(bars: DataFrame, bins: FeatureBins, label: Column, layout: blocks.Layout) -> DataFrame:
     """One row per Arrow batch of bars, with their packed words and their labels."""
