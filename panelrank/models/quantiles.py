@@ -1,27 +1,28 @@
 """Exact quantiles of many columns at once, by refining histograms.
 
 One pass counts the values in narrow ranges of their logarithm. The running counts show which few
-ranges hold a quantile, and each further pass divides only those, until one distinct value is left
-in each. A trillion rows take about four passes. Only counts are shuffled, no value is sorted or
-stored, and the result does not depend on how the rows are split.
+ranges hold a quantile, and a second pass stores the values in those. Further passes read only
+these, and divide their ranges until one distinct value is left in each. So the table is read twice
+at any size. Only counts are shuffled, and the result does not depend on how the rows are split.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.models import tallies
 from panelrank.session import local_frame
+from panelrank.storage import intermediate_scope, materialize
 
 # The parts into which a pass divides a range. One with no more rows is divided into its values.
 PARTS = 4096
 
-# 128 ranges for every factor of e. The offset exceeds 128 times the logarithm of any double.
-_COARSE = "IF({0} = 0, 0, int(signum({0})) * (floor(128 * ln(abs({0}))) + 100000)) AS coarse".format
-_SPAN_SCHEMA = """span int, feature int, low double, high double, earlier bigint, size bigint,
-    total bigint, below double, above double"""
+_SPAN_SCHEMA = """span int, coarse bigint, feature int, low double, high double, earlier bigint,
+    size bigint, total bigint, below double, above double"""
 
 
 class Span(NamedTuple):
@@ -49,11 +50,15 @@ def quantile_values(
     A feature with at most ``n_bins`` distinct values yields them all. Each value comes once, as a
     span with equal ends, in order. Features must be finite doubles; nulls take no part.
     """
-    values = rows.select(F.posexplode(F.array(*features)).alias("feature", "value"))
-    values = values.where("value IS NOT NULL").selectExpr("*", _COARSE("value"))
+    with intermediate_scope(rows.sparkSession):
+        return _refined(rows, features, n_bins, parts)
+
+
+def _refined(rows: DataFrame, features: Sequence[Column], n_bins: int, parts: int) -> list[Span]:
+    columns = rows.select(*[feature.alias(f"_{n}") for n, feature in enumerate(features)])
     settled: list[tuple[Span, bool]] = []
     n_spans: Counter[int] = Counter()
-    histogram = _coarse_histogram(values)
+    histogram, values = _coarse_histogram(columns), None
     while True:
         found = _worth_keeping(histogram, n_bins).collect()
         for feature, _, n_parts in {(row.feature, row.span, row.n_parts) for row in found}:
@@ -65,18 +70,32 @@ def quantile_values(
         if not unsettled:
             return sorted(span for span, _ in settled)
         n_spans.subtract(span.feature for span in unsettled)
+        if values is None:
+            values = materialize(_values_in(columns, unsettled))
         histogram = _finer_histogram(values, unsettled, parts)
 
 
-def _counted(values: DataFrame, part: Column) -> DataFrame:
-    return values.groupBy("span", part).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
-    )
+def _values_in(columns: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The values of spans that each fill a range, from just the columns of their features."""
+    ranges = defaultdict(list)
+    for span, coarse in zip(spans, _ranges(spans)):
+        ranges[span.feature].append(coarse)
+    needed = columns.select(*[f"_{feature}" for feature in ranges])
+    return needed.mapInArrow(partial(tallies.values_in, ranges=ranges), tallies.VALUE_SCHEMA)
+
 
+def _ranges(spans: Sequence[Span]) -> list[int]:
+    return tallies.range_of([span.low for span in spans]).tolist()
 
-def _coarse_histogram(values: DataFrame) -> DataFrame:
+
+def _coarse_histogram(columns: DataFrame) -> DataFrame:
     """The parts of each feature's whole range, which has nothing before, below or above it."""
-    return _counted(values.withColumnRenamed("feature", "span"), F.col("coarse")).selectExpr(
+    count = partial(tallies.range_counts, n_features=len(columns.columns))
+    ranges = columns.mapInArrow(count, tallies.RANGE_SCHEMA).withColumnRenamed("feature", "span")
+    counted = ranges.groupBy("span", "coarse").agg(
+        F.expr("min(low) AS low"), F.expr("max(high) AS high"), F.expr("sum(size) AS size")
+    )
+    return counted.selectExpr(
         "*",
         "span AS feature",
         "0L AS earlier",
@@ -88,12 +107,15 @@ def _coarse_histogram(values: DataFrame) -> DataFrame:
 
 def _finer_histogram(values: DataFrame, spans: Sequence[Span], parts: int) -> DataFrame:
     """The parts of some spans. A span's ends fall in different parts, so every pass gains."""
-    numbered = [(number, *span) for number, span in enumerate(spans)]
+    numbered = [(n, coarse, *span) for n, (span, coarse) in enumerate(zip(spans, _ranges(spans)))]
     wholes = local_frame(values.sparkSession, numbered, _SPAN_SCHEMA)
-    bounds = wholes.selectExpr("span", "feature", "low", "high", "size", _COARSE("low"))
+    bounds = wholes.select("span", "feature", "low", "high", "size", "coarse")
     inside = values.join(F.broadcast(bounds), ["feature", "coarse"])
     part = F.expr(f"IF(size <= {parts}, value, floor((value - low) / (high - low) * {parts}))")
-    counted = _counted(inside.where("value BETWEEN low AND high"), part)
+    divided = inside.where("value BETWEEN low AND high").groupBy("span", part)
+    counted = divided.agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("sum(copies) AS size")
+    )
     return counted.join(F.broadcast(wholes.drop("low", "high", "size")), "span")
 
 

@@ -52,3 +52,15 @@ def test_values_ranks_and_neighbours_equal_those_of_a_sort(either_spark, parts):
 
 def test_an_empty_table_has_no_quantiles(spark):
     assert quantile_values(local_frame(spark, [], "x double"), [F.col("x")], N_BINS) == []
+
+
+def test_the_table_is_read_twice_however_often_its_ranges_are_divided(spark):
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    n_read, close = spark.sparkContext.accumulator(0), [1 + n * 1e-9 for n in range(300)]
+    rows = local_frame(spark, zip(close), "x double").coalesce(1).mapInArrow(counted, "x double")
+    assert quantile_values(rows, [F.col("x")], N_BINS, 16) == by_sorting(0, close)
+    assert n_read.value == 2 * len(close)
