@@ -14,6 +14,7 @@ for scoring and storage.
 import json
 import math
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched, chain, islice, repeat
@@ -47,8 +48,7 @@ class HistogramGrower(Growth):
     def grow(self, rows: PackedRows, rounds: range) -> GBTRegressionModel:
         """A tree for each of the ``rounds``. The rows' errors are updated as they grow."""
         weight, trees, root_sums = self.preset.tree_weight, [], None
-        for round_no in rounds:
-            draws = self._slot_draws(rows.spark, round_no)
+        for draws in self._draws_by_round(rows.spark, rounds):
             root_slots = next(draws)
             if root_sums is not None:
                 self._expect_root(root_sums, root_slots)
@@ -154,6 +154,19 @@ class HistogramGrower(Growth):
         place, border = np.unravel_index(gains.argmax(), gains.shape)
         return slots[place], int(border), gain
 
+    def _draws_by_round(self, spark: SparkSession, rounds: range) -> Iterator[Iterator[list[int]]]:
+        """Each draw takes several calls to the JVM, which are made while the tree before grows."""
+
+        def fetched(round_no: int) -> Iterator[list[int]]:
+            draws = self._slot_draws(spark, round_no)
+            return chain(list(islice(draws, min(self.preset.max_leaves, _NODES_AT_ONCE))), draws)
+
+        with ThreadPoolExecutor(1) as pool:
+            following = pool.submit(fetched, rounds.start)
+            for round_no in rounds:
+                own, following = following, pool.submit(fetched, round_no + 1)
+                yield own.result()
+
     def _slot_draws(self, spark: SparkSession, round_no: int) -> Iterator[list[int]]:
         """The slots that each node in turn may use, from MLlib's sampler and the round's seed."""
         n_slots = len(self.bins.slots)

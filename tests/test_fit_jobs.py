@@ -1,5 +1,8 @@
 """How many Spark jobs and stored copies the rounds of a large fit take."""
 
+import threading
+from dataclasses import replace
+
 import pytest
 
 from panelrank.columns import LABEL
@@ -46,3 +49,22 @@ def test_similar_trees_share_jobs_and_stored_rows_and_stay_the_same(trees_of, jo
     monkeypatch.setattr(histograms, "_GUESSES_AT_ONCE", 0)
     monkeypatch.setattr(packed, "_LEAVES_PER_UPDATE", 1)
     assert trees_of(PRESET) == trees and len(jobs) == n_levels
+
+
+def test_slots_are_drawn_beside_the_jobs_and_not_between_them(trees_of, monkeypatch):
+    threads, slot_draws = set(), histograms.HistogramGrower._slot_draws
+    growing, total = set(), packed.PackedRows.total
+
+    def drawing(*arguments):
+        for slots in slot_draws(*arguments):
+            threads.add(threading.current_thread())
+            yield slots
+
+    def counting(*arguments):
+        growing.add(threading.current_thread())
+        return total(*arguments)
+
+    monkeypatch.setattr(histograms.HistogramGrower, "_slot_draws", drawing)
+    monkeypatch.setattr(packed.PackedRows, "total", counting)
+    trees_of(replace(PRESET, round_limit=2, feature_share=0.5))
+    assert threads and growing and threads.isdisjoint(growing)
