@@ -7,14 +7,15 @@ another follows.
 
 Many validation rows are scored in the compact blocks of :mod:`panelrank.models.packed`.
 Many training rows are kept in them too, and :mod:`panelrank.models.histograms` grows their trees.
+It also takes over a fit of few rows that runs for very many rounds.
 """
 
 import logging
 import math
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,8 @@ _LEAST_ROUNDS_AT_ONCE = 20
 _MAX_ROWS_PER_TASK = 500_000
 # Only more rows than this repay the way to the Python workers and back.
 _PACKED_ROWS = 200_000
+# So do more rounds than this, since MLlib needs a job for every level of every tree.
+_PACKED_ROUNDS = 600
 
 
 @dataclass(frozen=True)
@@ -93,21 +96,29 @@ def boost(
     base, variance = float(f"{mean:.7g}"), float(f"{variance:.2g}")
     bins = (shared_bins or SharedBins()).of(train, features, preset.max_bins)
     label, traced = F.col(LABEL) - base, preset.metric if trace_training else None
-    if train_rows > _PACKED_ROWS and bins.slots:
-        first_rmse = math.hypot(math.sqrt(variance), 1e-6 * base)
-        grower = HistogramGrower(bins, preset, variance, train_rows * first_rmse)
-        training = PackedRows(train, train_rows, bins, label, traced)
-    else:
-        grower = TreeGrower(bins, preset, variance)
-        training = _Sample(grower.primed(_arranged(train, train_rows), label), traced)
-    validation = _validation_sample(valid, bins, label, preset.metric)
+    samples = ExitStack()
+
+    @cache
+    def learner(is_packed: bool) -> _Learner:
+        if is_packed:
+            first_rmse = math.hypot(math.sqrt(variance), 1e-6 * base)
+            grower = HistogramGrower(bins, preset, variance, train_rows * first_rmse)
+            training = PackedRows(train, train_rows, bins, label, traced)
+        else:
+            grower = TreeGrower(bins, preset, variance)
+            training = _Sample(grower.primed(_arranged(train, train_rows), label), traced)
+        return grower, samples.enter_context(closing(training))
+
+    def learner_from(round_no: int) -> _Learner:
+        repays = train_rows > _PACKED_ROWS or round_no >= _PACKED_ROUNDS
+        return learner(repays and bool(bins.slots))
 
     journal = None
     if folder:
         content = [_digest(bars, features) for bars in (train, valid) if bars is not None]
         journal = Journal(spark, folder, (preset, base, bins, trace_training, content))
-    with closing(training), closing(validation):
-        stretches = _all_stretches(spark, grower, training, validation, journal)
+    with samples, closing(_validation_sample(valid, bins, label, preset.metric)) as validation:
+        stretches = _all_stretches(spark, preset, learner_from, validation, journal)
 
     best_round, last_round = _stop(stretches, preset)
     ensemble = joined(spark, [s.trees for s in stretches], preset.tree_weight, slice(best_round))
@@ -152,6 +163,10 @@ class _Sample:
         self._checkpoint.close()
 
 
+# A grower, and the training rows in the form that it takes.
+_Learner = tuple[TreeGrower, _Sample] | tuple[HistogramGrower, PackedRows]
+
+
 def _validation_sample(
     valid: DataFrame | None, bins: FeatureBins, label: Column, metric: Metric
 ) -> _Sample | PackedRows:
@@ -165,14 +180,15 @@ def _validation_sample(
 
 def _all_stretches(
     spark: SparkSession,
-    grower: TreeGrower | HistogramGrower,
-    training: _Sample | PackedRows,
+    preset: Preset,
+    learner_from: Callable[[int], _Learner],
     validation: _Sample | PackedRows,
     journal: Journal | None,
 ) -> list[Stretch]:
     """The stretches that the journal holds, followed by those that it takes to end the fit."""
     stretches = journal.stretches() if journal else []
-    while rounds := _next_rounds(stretches, grower.preset):
+    while rounds := _next_rounds(stretches, preset):
+        grower, training = learner_from(rounds.start)
         grown = [stretch.trees for stretch in stretches]
         trees, _ = run_together(
             spark,
@@ -183,7 +199,7 @@ def _all_stretches(
         stretches.append(Stretch(trees, *run_together(spark, *traces)))
         if journal:
             journal.record(len(stretches) - 1, stretches[-1])
-        log.info("%s: %d rounds", grower.preset.name, rounds.start + trees.getNumTrees)
+        log.info("%s: %d rounds", preset.name, rounds.start + trees.getNumTrees)
     if journal:
         journal.close()
     return stretches
