@@ -1,8 +1,11 @@
 """Fits whose packed rows lie in the shared folder."""
 
+import pickle
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark import RDD
 
 from panelrank.columns import LABEL
 from panelrank.models import boosting, packed
@@ -64,3 +67,17 @@ def test_files_change_no_tree_stay_few_and_go_with_the_fit(spark, fitted, withou
 def test_a_fit_survives_the_loss_of_its_cache(spark, fitted, without_files):
     assert fitted(lambda rows: rows._blocks._jrdd.unpersist(True)) == without_files
     assert not folders(spark)
+
+
+def test_long_sums_arrive_whole_in_short_results(spark, fitted, monkeypatch):
+    def watched(rdd):
+        results = collect(rdd)
+        sizes.extend(len(pickle.dumps(result)) for result in results)
+        return results
+
+    sums, totals, sizes = np.arange(60_000).reshape(3, -1) + 1j, [], []
+    collect, total = RDD.collect, packed.PackedRows.total
+    monkeypatch.setattr(RDD, "collect", watched)
+    fitted(lambda rows: totals.append(total(rows, lambda own: len(list(own)) * sums)))
+    assert totals and all(np.array_equal(found, sums) for found in totals)
+    assert max(sizes) < 30_000 and not folders(spark)
