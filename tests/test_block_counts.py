@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from panelrank.models import blocks
 
@@ -31,3 +32,20 @@ def test_the_nodes_of_a_level_share_one_search_and_get_exact_sums(monkeypatch):
             for slot, own in enumerate(levels):
                 expected[place, slot, own[row]] += errors[row] + 1j
     assert np.array_equal(sums, expected) and searches == [32, 1]
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_errors_too_large_to_share_an_integer_with_their_count_stay_exact(sign, monkeypatch):
+    draw, n_rows, layout = np.random.default_rng(2), 100_001, blocks.layout_of([1, 31])
+    levels = [draw.integers(0, top + 1, n_rows) for top in (1, 31)]
+    errors = sign * draw.integers(0, 2**35, n_rows).astype(float)
+    errors[7] = sign * 2.0**50
+    assert len(list(blocks._exact_runs(errors, range(n_rows)))) > 4
+
+    monkeypatch.setattr(blocks, "_spare_libraries_from_collection", lambda: None)
+    piece = blocks.packed(levels, n_rows, layout), errors.tobytes()
+    regions = {frozenset(): levels[0] >= 0, frozenset({(1, 3, True)}): levels[1] > 3}
+    sums = blocks.histograms(blocks.assembled([piece], layout, False), layout, list(regions), 1.0)
+    for (place, inside), (slot, own) in product(enumerate(regions.values()), enumerate(levels)):
+        assert np.array_equal(sums[place, slot].real, np.bincount(own[inside], errors[inside], 32))
+        assert np.array_equal(sums[place, slot].imag, np.bincount(own[inside], minlength=32))
