@@ -2,6 +2,7 @@
 
 A slot's *level* is its value counted from 0. The levels of a few slots share one small integer, a
 *word*, so that a row takes about a byte per feature and one count serves all slots of a word.
+Each bit of a level is also kept in a *plane*, eight rows to a byte, where splits are tested.
 
 The nodes of a tree are numbered from 1, and ``n`` has the children ``2 * n`` and ``2 * n + 1``.
 """
@@ -28,8 +29,10 @@ Tree = tuple[Splits, Mapping[int, float]]
 Region = frozenset[tuple[int, int, bool]]
 # One array per word.
 Words = Sequence[np.ndarray]
-# The rows' words, errors and, if kept, labels, and the sums over them after each recent tree.
-Block = tuple[Words, np.ndarray, np.ndarray | None, list[list[float]]]
+# Sets of rows as bits: one for each bit of each slot's level, lowest first, and last that of all.
+Planes = np.ndarray
+# The rows' words, planes, errors and, if kept, labels, and their sums after each recent tree.
+Block = tuple[Words, Planes, np.ndarray, np.ndarray | None, list[list[float]]]
 
 # The counts of such a word for a whole tree level still fit the processor's cache.
 _WORD_BITS = 10
@@ -83,7 +86,8 @@ def assembled(
         ]
         order = np.random.default_rng(0).permutation(sum(map(len, labels)))
         label = np.concatenate(labels).take(order)
-        yield list(np.hstack(words).take(order, axis=1)), label, label if keep_labels else None, []
+        words = list(np.hstack(words).take(order, axis=1))
+        yield words, _planes(words, len(label), layout), label, label if keep_labels else None, []
 
 
 def records(block: Block) -> list:
@@ -103,7 +107,7 @@ def with_trees(block: Block, layout: Layout, trees: Sequence[Tree], kept_sums: i
     Sums are those of 1 and the squared error or, where labels y are kept, those of 1, y, yy, p, pp
     and py for the predictions p.
     """
-    words, error, label, sums = block
+    words, planes, error, label, sums = block
     error, sums = error.copy(), sums[len(sums) - kept_sums :]
     fixed = [len(error)] if label is None else [len(error), label.sum(), _dot(label, label)]
     for splits, steps in trees:
@@ -114,7 +118,7 @@ def with_trees(block: Block, layout: Layout, trees: Sequence[Tree], kept_sums: i
             prediction = label - error
             moments = [prediction.sum(), _dot(prediction, prediction), _dot(prediction, label)]
         sums.append(list(map(float, fixed + moments)))
-    return words, error, label, sums
+    return words, planes, error, label, sums
 
 
 def histograms(
@@ -127,11 +131,11 @@ def histograms(
     _spare_libraries_from_collection()
     layers = _layers(regions)
     by_slot = np.zeros((len(regions), len(layout), _n_levels(layout)), complex)
-    for words, error, *_ in blocks:
+    for words, planes, error, *_ in blocks:
         for layer in layers:
             rows = places = None
             if all(layer.values()):
-                rows, places = _members(words, layout, list(layer.values()))
+                rows, places = _members(planes, layout, list(layer.values()))
             # No row is out of range, and this mode is faster than the one that raises.
             units = (error if rows is None else error.take(rows, mode="wrap")) / unit
             np.rint(units, out=units)
@@ -206,28 +210,51 @@ def _layers(regions: Sequence[Region]) -> list[dict[int, Region]]:
     return layers
 
 
+def _planes(words: Words, n_rows: int, layout: Layout) -> Planes:
+    planes = [
+        np.packbits(words[word] & (1 << bit) != 0)
+        for word, shift, bits in layout
+        for bit in range(shift, shift + bits)
+    ]
+    return np.array([*planes, np.packbits(np.ones(n_rows, bool))])
+
+
+def _above(planes: Planes, layout: Layout, slot: int, level: int) -> np.ndarray:
+    """The set of rows above a level of a slot. The highest bit in which they differ decides."""
+    first, above = sum(bits for *_, bits in layout[:slot]), np.zeros_like(planes[-1])
+    for bit, plane in enumerate(planes[first : first + layout[slot][2]]):
+        (np.bitwise_and if level >> bit & 1 else np.bitwise_or)(above, plane, out=above)
+    return above
+
+
+def _numbers(digits: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
+    """A number per row, from the sets of rows that have each binary digit, the highest first."""
+    numbers = np.zeros(n_rows, np.min_scalar_type((1 << len(digits)) - 1))
+    for digit in digits:
+        numbers += numbers
+        numbers += np.unpackbits(digit, count=n_rows)
+    return numbers
+
+
 def _members(
-    words: Words, layout: Layout, layer: Sequence[Region]
+    planes: Planes, layout: Layout, layer: Sequence[Region]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of some regions that share none, and the place of each row's region.
 
     Regions are intersected as sets of bits, and the rows of all are listed in one search.
     """
-    n_rows, is_on = len(words[0]), {}
+    is_on = {}
     for slot, level in {side[:2] for region in layer for side in region}:
-        above = np.packbits(_is_above(words, layout, slot, level))
-        is_on[slot, level, True], is_on[slot, level, False] = above, ~above
-    is_in = {place: reduce(np.bitwise_and, map(is_on.get, own)) for place, own in enumerate(layer)}
-
-    def in_any(chosen: Iterable[int]) -> np.ndarray:
-        nothing = np.zeros_like(above)
-        return np.unpackbits(reduce(np.bitwise_or, map(is_in.get, chosen), nothing), count=n_rows)
-
-    places = np.zeros(n_rows, np.min_scalar_type(max(is_in)))
-    for bit in reversed(range(max(is_in).bit_length())):
-        places += places + in_any(place for place in is_in if place >> bit & 1)
-    rows = np.flatnonzero(in_any(is_in).view(bool))
-    return rows, places.take(rows)
+        above = _above(planes, layout, slot, level)
+        is_on[slot, level, True], is_on[slot, level, False] = above, above ^ planes[-1]
+    is_in = [reduce(np.bitwise_and, map(is_on.get, region)) for region in layer]
+    digits = [
+        reduce(np.bitwise_or, (own for place, own in enumerate(is_in) if place >> bit & 1))
+        for bit in reversed(range((len(layer) - 1).bit_length()))
+    ]
+    in_any = np.unpackbits(reduce(np.bitwise_or, is_in)).view(bool)
+    rows = np.flatnonzero(in_any)
+    return rows, _numbers(digits, len(in_any)).take(rows, mode="wrap")
 
 
 def _is_above(words: Words, layout: Layout, slot: int, level: int) -> np.ndarray:

@@ -49,3 +49,16 @@ def test_errors_too_large_to_share_an_integer_with_their_count_stay_exact(sign,
     for (place, inside), (slot, own) in product(enumerate(regions.values()), enumerate(levels)):
         assert np.array_equal(sums[place, slot].real, np.bincount(own[inside], errors[inside], 32))
         assert np.array_equal(sums[place, slot].imag, np.bincount(own[inside], minlength=32))
+
+
+def test_the_rows_on_either_side_of_every_split_are_found_without_their_words():
+    highest, n_rows = [31, 1, 6, 300], 1_003
+    levels, layout = [np.arange(n_rows) % (top + 1) for top in highest], blocks.layout_of(highest)
+    piece = blocks.packed(levels, n_rows, layout), np.arange(float(n_rows)).tobytes()
+    ((_, planes, numbers, *_),) = blocks.assembled([piece], layout, False)
+    for slot, top in enumerate(highest):
+        for level in range(top + 1):
+            sides = [frozenset({(slot, level, above)}) for above in (False, True)]
+            rows, places = blocks._members(planes, layout, sides)
+            assert np.array_equal(rows, np.arange(n_rows))
+            assert np.array_equal(places, levels[slot][numbers.astype(int)] > level)
