@@ -110,14 +110,14 @@ def with_trees(block: Block, layout: Layout, trees: Sequence[Tree], kept_sums: i
     words, planes, error, label, sums = block
     error, sums = error.copy(), sums[len(sums) - kept_sums :]
     fixed = [len(error)] if label is None else [len(error), label.sum(), _dot(label, label)]
-    for splits, steps in trees:
-        error -= np.array([0.0, *steps.values()]).take(_places(words, layout, splits, list(steps)))
-        if label is None:
-            moments = [_dot(error, error)]
-        else:
-            prediction = label - error
-            moments = [prediction.sum(), _dot(prediction, prediction), _dot(prediction, label)]
-        sums.append(list(map(float, fixed + moments)))
+    for tree in trees:
+        paths, steps = _walk(planes, len(error), layout, tree)
+        moments = []
+        for part in _parts(range(len(error))):
+            left = error[part]
+            left -= steps.take(paths[part], mode="wrap")
+            moments.append([_dot(left, left)] if label is None else _moments(label[part], left))
+        sums.append(list(map(float, [*fixed, *np.sum(moments, axis=0)])))
     return words, planes, error, label, sums
 
 
@@ -257,22 +257,29 @@ def _members(
     return rows, _numbers(digits, len(in_any)).take(rows, mode="wrap")
 
 
-def _is_above(words: Words, layout: Layout, slot: int, level: int) -> np.ndarray:
-    word, shift, bits = layout[slot]
-    return words[word] & (((1 << bits) - 1) << shift) > level << shift
-
-
-def _places(words: Words, layout: Layout, splits: Splits, leaves: Sequence[int]) -> np.ndarray:
-    """The place of each row's leaf among ``leaves``, from 1, or 0 if it is none of them."""
-    number = np.min_scalar_type(len(leaves)).type
-    below = {leaf: number(place) for place, leaf in enumerate(leaves, 1)}
-    # In this order a node directly follows its subtrees, so few arrays exist at a time.
-    for node in sorted(splits, key=bin, reverse=True):
-        if 2 * node in below or 2 * node + 1 in below:
-            first, second = (below.pop(2 * node + side, number(0)) for side in (0, 1))
-            is_second = _is_above(words, layout, *splits[node])
-            below[node] = first ^ (is_second.view(np.uint8) * (first ^ second))
-    return below[1]
+def _walk(planes: Planes, n_rows: int, layout: Layout, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's path through a tree, with a binary digit per depth, and the step of each path."""
+    splits, steps = tree
+    depth = max(steps).bit_length() - 1
+    reached, turns = {1: planes[-1]}, np.zeros((depth, planes.shape[1]), np.uint8)
+    # In this order a node's subtrees directly follow it, so few sets exist at a time.
+    for node in sorted(splits, key=bin):
+        own = reached.pop(node)
+        second = own & _above(planes, layout, *splits[node])
+        turns[node.bit_length() - 1] |= second
+        if 2 * node in splits:
+            reached[2 * node] = own ^ second
+        if 2 * node + 1 in splits:
+            reached[2 * node + 1] = second
+    by_path = np.zeros(1 << depth)
+    for leaf, step in steps.items():
+        by_path[(leaf << (depth + 1 - leaf.bit_length())) - len(by_path)] = step
+    return _numbers(turns, n_rows), by_path
+
+
+def _moments(label: np.ndarray, error: np.ndarray) -> list[float]:
+    prediction = label - error
+    return [prediction.sum(), _dot(prediction, prediction), _dot(prediction, label)]
 
 
 def _dot(left: np.ndarray, right: np.ndarray) -> float:

@@ -1,5 +1,6 @@
 """The sums that a task takes of its blocks."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -62,3 +63,27 @@ def test_the_rows_on_either_side_of_every_split_are_found_without_their_words():
             rows, places = blocks._members(planes, layout, sides)
             assert np.array_equal(rows, np.arange(n_rows))
             assert np.array_equal(places, levels[slot][numbers.astype(int)] > level)
+
+
+def test_trees_of_any_shape_are_scored_with_one_copy_of_the_errors():
+    draw, n_rows, layout = np.random.default_rng(3), 400_003, blocks.layout_of([31])
+    level = draw.integers(0, 32, n_rows)
+    label = level + draw.random(n_rows)
+    ladder = {2**depth: (0, 20 - depth) for depth in range(9)}
+    rungs = {2 * node + 1: float(border) for node, (_, border) in ladder.items()} | {2**9: -1.0}
+    trees = [({}, {1: 0.5}), ({1: (0, 7)}, {2: -2.0, 3: 3.0}), (ladder, rungs)]
+    steps = [0.5, np.where(level > 7, 3, -2), np.where(level > 12, np.minimum(level - 1, 20), -1)]
+    piece = blocks.packed([level], n_rows, layout), label.tobytes()
+    (block,) = blocks.assembled([piece], layout, True)
+
+    tracemalloc.start()
+    *_, sums = blocks.with_trees(block, layout, trees, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    p = np.zeros(n_rows)
+    for found, step in zip(sums, steps, strict=True):
+        p += step
+        expected = [n_rows, label.sum(), label @ label, p.sum(), p @ p, p @ label]
+        assert found == pytest.approx(expected, rel=1e-10)
+    assert peak < 2.5 * label.nbytes
