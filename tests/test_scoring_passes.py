@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from panelrank.columns import CLOSE, CODE, PREDICTION, SEQ, TRADE_VALUES
+from panelrank.columns import CLOSE, CODE, KEY, PREDICTION, RANK, SEQ, TRADE_VALUES
+from panelrank.plans.batch_scoring import publish_scores
 from panelrank.streaming import rankings
 from panelrank.streaming.daily import ServedBatch
 from tests.building import column, day, numbered_bars
@@ -17,7 +18,7 @@ class CountingModel:
 
     def predict(self, rows):
         passed = self.passed
-        counted = F.udf(lambda value: passed.add(1) or float(value), "double")
+        counted = F.udf(lambda value: passed.add(1) or float(value), "double").asNondeterministic()
         return rows.withColumn(PREDICTION, counted(self._source))
 
 
@@ -33,3 +34,12 @@ def test_a_served_bar_is_scored_once(wide_spark, bars, folder, monkeypatch):
     job = rankings.ModelRanking(wide_spark, folder, folder, bars.where(bars.trade_date < day(49)))
     job.serve(ServedBatch(0, bars.where(bars.trade_date == day(49)), [day(49)]))
     assert column(job.published(), "model_rank") == [1, 2, 0] and model.passed.value == 3
+
+
+def test_a_requested_bar_is_scored_once(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model, keys = CountingModel(session), numbered_bars(session, 150, f"id AS {SEQ}").coalesce(1)
+    scores = model.predict(keys.select(*KEY)).where(f"{PREDICTION} >= 0")
+    ranking, _ = publish_scores(scores, keys, folder, PREDICTION)
+    assert column(ranking, RANK) == [2, 1, 0] * 50 and model.passed.value == 150
