@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, KEY, PREDICTION, RANK, SEQ, TRADE_VALUES
 from panelrank.plans.batch_scoring import publish_scores
+from panelrank.queries import training
+from panelrank.sources.market import PRICES, STOCK_LIST, SUPPLEMENT
 from panelrank.streaming import rankings
 from panelrank.streaming.daily import ServedBatch
-from tests.building import column, day, numbered_bars
+from tests.building import column, day, numbered_bars, write_input
 
 
 class CountingModel:
@@ -43,3 +45,14 @@ def test_a_requested_bar_is_scored_once(spark, folder):
     scores = model.predict(keys.select(*KEY)).where(f"{PREDICTION} >= 0")
     ranking, _ = publish_scores(scores, keys, folder, PREDICTION)
     assert column(ranking, RANK) == [2, 1, 0] * 50 and model.passed.value == 150
+
+
+def test_a_later_bar_is_scored_once(wide_spark, folder, monkeypatch):
+    for number, table in enumerate((PRICES, SUPPLEMENT)):
+        rows = [{SEQ: code, "trade_date": day(number), CODE: code, CLOSE: 9.0} for code in range(3)]
+        write_input(folder, table, rows)
+    write_input(folder, STOCK_LIST, [{CODE: 0}])
+    model = CountingModel(wide_spark)
+    monkeypatch.setattr(training, "final_model", lambda *_: model)
+    assert column(training.saved_model_scoring(wide_spark, folder), RANK) == [2, 1, 0]
+    assert model.passed.value == 3
