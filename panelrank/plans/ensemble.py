@@ -20,7 +20,7 @@ from panelrank.operators.bars import (
     union_all,
 )
 from panelrank.operators.groups import joinable_summary, materialize_if_large
-from panelrank.operators.long_horizon import with_long_features
+from panelrank.operators.long_horizon import recent_closes, with_long_features
 from panelrank.operators.ranking import (
     DEFAULT_BLEND,
     BlendWeights,
@@ -99,7 +99,8 @@ def replay(
 
     The model's features draw on all of ``history`` and the rule on the part from ``cutoff`` on.
     """
-    scored = with_prediction(with_served_long_features(bars.drop(LABEL), history), model)
+    featured = with_served_long_features(bars.drop(LABEL), recent_closes(history))
+    scored = with_prediction(featured, model)
     scored = with_served_rule_score(scored, history.where(F.col(DATE) >= cutoff))
     ranks = blended_ranking(scored, cohort, bars, PREDICTION)
     return bars.join(ranks, [*KEY]).select(*KEY, LABEL, PREDICTION, *RANKINGS.values())

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelrank.columns import CLOSE, CODE, KEY, PREDICTION, RANK, SEQ, TRADE_VALUES
+from panelrank.operators.long_horizon import LONG_FEATURES, LONG_LOOKBACK
+from panelrank.plans import ensemble
 from panelrank.plans.batch_scoring import publish_scores
 from panelrank.queries import training
 from panelrank.sources.market import PRICES, STOCK_LIST, SUPPLEMENT
 from panelrank.streaming import rankings
 from panelrank.streaming.daily import ServedBatch
-from tests.building import column, day, numbered_bars, write_input
+from tests.building import column, day, history, numbered_bars, write_input
 
 
 class CountingModel:
@@ -21,7 +23,7 @@ class CountingModel:
     def predict(self, rows):
         passed = self.passed
         counted = F.udf(lambda value: passed.add(1) or float(value), "double").asNondeterministic()
-        return rows.withColumn(PREDICTION, counted(self._source))
+        return rows.withColumn(PREDICTION, counted(F.expr(self._source)))
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,22 @@ def test_a_later_bar_is_scored_once(wide_spark, folder, monkeypatch):
     monkeypatch.setattr(training, "final_model", lambda *_: model)
     assert column(training.saved_model_scoring(wide_spark, folder), RANK) == [2, 1, 0]
     assert model.passed.value == 3
+
+
+def test_a_replay_gets_the_features_of_all_history_from_its_last_months(spark, monkeypatch):
+    def watched(rows):
+        sizes.append(rows.count())
+        return with_long_features(rows)
+
+    values = dict.fromkeys(TRADE_VALUES, [100.0 + n * n % 17 for n in range(200)])
+    rows = history(spark, **values, adjustment_factor=[1.0] * 200, expected_dividend=[None] * 200)
+    earlier = rows.where(rows.trade_date < day(198))
+    later = rows.where(rows.trade_date >= day(198))
+    later = later.selectExpr("*", f"0L AS {SEQ}", "0D AS target_return")
+    model = CountingModel(spark, f"hash({', '.join(LONG_FEATURES)})")
+    expected = column(model.predict(ensemble.with_served_long_features(later, earlier)), PREDICTION)
+
+    sizes, with_long_features = [], ensemble.with_long_features
+    monkeypatch.setattr(ensemble, "with_long_features", watched)
+    replayed = ensemble.replay(later, earlier, day(0), model, spark.range(0).toDF(CODE))
+    assert column(replayed, PREDICTION) == expected and sizes == [LONG_LOOKBACK + 2]
