@@ -94,7 +94,10 @@ def boost(
 
     # Rounding hides the order in which the labels were summed.
     base, variance = float(f"{mean:.7g}"), float(f"{variance:.2g}")
-    bins = (shared_bins or SharedBins()).of(train, features, preset.max_bins)
+    # The later passes of the search for bins leave most cores idle.
+    digests = [partial(_digest, b, features) for b in (train, valid) if folder and b is not None]
+    find_bins = partial((shared_bins or SharedBins()).of, train, features, preset.max_bins)
+    bins, *content = run_together(spark, find_bins, *digests)
     label, traced = F.col(LABEL) - base, preset.metric if trace_training else None
     samples = ExitStack()
 
@@ -115,7 +118,6 @@ def boost(
 
     journal = None
     if folder:
-        content = [_digest(bars, features) for bars in (train, valid) if bars is not None]
         journal = Journal(spark, folder, (preset, base, bins, trace_training, content))
     with samples, closing(_validation_sample(valid, bins, label, preset.metric)) as validation:
         stretches = _all_stretches(spark, preset, learner_from, validation, journal)

@@ -6,6 +6,7 @@ import pytest
 
 from panelrank.columns import LABEL
 from panelrank.models import boosting
+from panelrank.models.bins import FeatureBins
 from panelrank.models.journal import Journal
 from panelrank.models.presets import Preset
 from panelrank.models.rounds import TreeGrower
@@ -40,3 +41,18 @@ def test_a_stretch_is_recorded_beside_the_next_even_if_that_fails(bars, folder,
         boosting.boost(bars, ["x"], preset, folder=folder)
     assert boosting.boost(bars, ["x"], preset, folder=folder).best_round == 2
     assert starts == [0, 1, 1]
+
+
+def test_the_rows_are_digested_while_their_bins_are_found(bars, folder, monkeypatch):
+    def meeting(step):
+        def met(*arguments):
+            both.wait()
+            return step(*arguments)
+
+        return met
+
+    both = threading.Barrier(2, timeout=WAIT_SECONDS)
+    monkeypatch.setattr(FeatureBins, "of", meeting(FeatureBins.of))
+    monkeypatch.setattr(boosting, "_digest", meeting(boosting._digest))
+    fit = boosting.boost(bars, ["x"], Preset("one", 1, 0.5, 2), folder=folder)
+    assert fit.model.bins.edges == {"x": [0.5, 1.5, 2.5, 3.5]}
